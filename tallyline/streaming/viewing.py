@@ -1,0 +1,157 @@
+"""Streams over the viewing events: playbacks, completions and trending movies.
+
+Their tables only grow, so a batch writes in proportion to its own size.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyline.functions.times import epoch_seconds, from_epoch_seconds
+from tallyline.operators.joins import lookup, stack
+from tallyline.operators.versions import latest_version
+from tallyline.operators.viewing import playback
+from tallyline.operators.viewing.events import IS_FINISH, IS_START, without_copies
+from tallyline.operators.viewing.metrics import TOP_MOVIES, rank_movies
+from tallyline.operators.viewing.playback import VIEWING
+from tallyline.sources.event_table import append_events, with_event_date
+from tallyline.sources.scratch import materialize, output_folder
+from tallyline.sources.snapshots import Change, SnapshotStore
+from tallyline.sources.tables import stream_table
+from tallyline.streaming.ingest import first_copies
+from tallyline.streaming.runner import CATCH_UP, Batch, Pace, commit_batches
+
+TREND_WINDOW_HOURS = 24
+TREND_SLIDE_HOURS = 6
+
+
+def _earliest(rows: DataFrame, time: str, less_seconds: int = 0) -> Column:
+    """A batch's first time as a scalar, which the scan of a stored table uses to skip older files."""
+    return rows.select(F.min(time) - F.lit(timedelta(seconds=less_seconds))).scalar()
+
+
+def _of_same_viewings(stored: DataFrame, events: DataFrame) -> DataFrame:
+    return lookup(stored, events.select(*VIEWING).distinct(), VIEWING, "left_semi")
+
+
+def stream_playback_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    gap_seconds: int = playback.PLAYBACK_GAP_SECONDS,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Keep a table of playbacks current on the event stream and return it.
+
+    New events are merged with the stored playbacks near them, which they supersede. So a late event
+    can extend a playback at either end or join two into one.
+    """
+    root = output_folder(spark, output_dir, "playbacks")
+    store = SnapshotStore(spark, root)
+    seen_table = f"{root}/playback_events"
+    identity = [*VIEWING, "ended_at", "version"]
+
+    def current(ending: Column) -> DataFrame:
+        stored = store.read("playbacks").where(ending)
+        if store.holds("superseded_playbacks"):
+            stored = stored.join(store.read("superseded_playbacks").where(ending), identity, "left_anti")
+        return stored
+
+    def change_for(batch: Batch) -> Change:
+        events = materialize(first_copies(batch.rows, seen_table, batch.load))
+        append_events(events, seen_table, batch.load)
+        spans, appended = playback.event_spans(events), {}
+        if store.holds("playbacks"):
+            near = current(F.col("ended_at") >= _earliest(events, "event_time", gap_seconds))
+            near = materialize(_of_same_viewings(near, events))
+            spans, appended = spans.unionByName(near.drop("version")), {"superseded_playbacks": near.select(*identity)}
+        merged = playback.merge_spans(spans, gap_seconds, playback.SPAN_DETAILS)
+        return Change(append={"playbacks": merged.withColumn("version", F.lit(store.version)), **appended})
+
+    events = with_event_date(stream_table(spark, data_dir, "movie_events", pace.source_options))
+    commit_batches(events.where(playback.IS_PLAYBACK), f"{root}/checkpoints/playbacks", store, change_for, pace)
+    return playback.describe_playbacks(current(F.lit(True)))
+
+
+def stream_view_completions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    within_seconds: int = playback.FINISH_WITHIN_SECONDS,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Match each start on the event stream with its finish; returns all starts, matched or not.
+
+    A batch matches the starts of its viewings again. More finishes can only make a match earlier,
+    so readers take each start's earliest.
+    """
+    root = output_folder(spark, output_dir, "completions")
+    store = SnapshotStore(spark, root)
+
+    def change_for(batch: Batch) -> Change:
+        new = known = materialize(without_copies(batch.rows, *VIEWING, "event_type", "event_time"))
+        if store.holds("starts_and_finishes"):
+            near = store.read("starts_and_finishes").where(F.col("event_time") >= _earliest(new, "event_time", within_seconds))
+            known = materialize(new.unionByName(_of_same_viewings(near, new)))
+        return Change(append={"starts_and_finishes": new, "completions": playback.view_completions(known, within_seconds)})
+
+    events = stream_table(spark, data_dir, "movie_events", pace.source_options).where(f"{IS_START} OR {IS_FINISH}")
+    commit_batches(events, f"{root}/checkpoints/completions", store, change_for, pace)
+    return (
+        store.read("completions")
+        .groupBy("event_id", "user_id", "movie_id", "started_at")
+        .agg(F.min("finished_at").alias("finished_at"), F.min("seconds_to_finish").alias("seconds_to_finish"))
+    )
+
+
+def _views_per_window(starts: DataFrame) -> DataFrame:
+    """How often each user started each movie in each sliding window. Starts are counted per slide first."""
+    slide = TREND_SLIDE_HOURS * 3600
+    slides = starts.groupBy(F.floor(epoch_seconds("event_time") / slide).alias("slide"), "movie_id", "user_id").count()
+    return (
+        slides.withColumn("back", F.expr(f"explode(sequence(0, {TREND_WINDOW_HOURS // TREND_SLIDE_HOURS - 1}))"))
+        .groupBy(from_epoch_seconds(f"(slide - back) * {slide}").alias("window_start"), "movie_id", "user_id")
+        .agg(F.sum("count").alias("views"))
+    )
+
+
+def stream_trending_movies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = TOP_MOVIES, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep the top movies of every sliding 24-hour window current on the event stream; returns the rankings.
+
+    A batch adds its views, and the viewers not seen in that window before, to per-movie tallies, and
+    ranks the windows that it touched again from those.
+    """
+    root = output_folder(spark, output_dir, "trending")
+    store = SnapshotStore(spark, root)
+    viewer = ["window_start", "movie_id", "user_id"]
+
+    def summed(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy("window_start", "movie_id").agg(F.sum("viewers").alias("viewers"), F.sum("views").alias("views"))
+
+    def change_for(batch: Batch) -> Change:
+        views = materialize(_views_per_window(batch.rows)).withColumn("viewers", F.lit(1))
+        earlier_tallies = []
+        if store.holds("window_viewers"):
+            is_recent = F.col("window_start") >= _earliest(views, "window_start")
+            known = store.read("window_viewers").where(is_recent).join(views, viewer, "left_semi").withColumn("viewers", F.lit(0))
+            views = materialize(views.drop("viewers").join(known, viewer, "left").fillna(1))
+            touched = views.select("window_start").distinct()
+            earlier_tallies = [lookup(store.read("window_tallies").where(is_recent), touched, "window_start", "left_semi")]
+        added = summed(views)
+        ranking = rank_movies(summed(stack([added, *earlier_tallies])), ["window_start"], k)
+        return Change(
+            append={
+                "window_viewers": views.where("viewers = 1").select(*viewer),
+                "window_tallies": added,
+                "trending": ranking.withColumn("version", F.lit(store.version)),
+            }
+        )
+
+    starts = stream_table(spark, data_dir, "movie_events", pace.source_options).where(IS_START)
+    commit_batches(starts, f"{root}/checkpoints/trending", store, change_for, pace)
+    return latest_version(store.read("trending"), ["window_start", "movie_rank"], ["version"]).drop("version")
