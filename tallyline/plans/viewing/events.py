@@ -39,7 +39,7 @@ def publish_events(spark: SparkSession, data_dir: str, output_dir: str | None =
     root = output_folder(spark, output_dir, "publish")
     topic = topic or Location(f"{root}/topic")
     validated = publish_requests(read_requests(spark, data_dir, "PUBLISH_EVENT"), topic, f"{root}/rejected_events")
-    published = decode_messages(read_topic(spark, topic).select("msg_key", "payload").distinct())
+    published = decode_messages(read_topic(spark, topic).select("msg_key", "payload").distinct(), check_time=False)
     requests = validated.select("seq", "bad_fields", request_uuid("event").alias("expected_id"))
     return requests.join(published, F.expr("expected_id = event_id"), "left").select("seq", "bad_fields", "msg_key", "payload", *WIRE_FIELDS)
 

@@ -84,7 +84,7 @@ def encoded_event() -> Column:
     return F.arrow_udf(_serialize, "binary")(F.expr(f"struct({', '.join(fields)})"))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, *, check_time: bool = True) -> DataFrame:
     """Add ``reject_reason`` and the ``WIRE_FIELDS`` to a table or stream with a ``payload`` column.
 
     An accepted message has no reason and no null field, because protobuf leaves zeros and empty
@@ -97,7 +97,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     reason = f"""CASE WHEN payload IS NULL THEN 'NULL_PAYLOAD'
                       WHEN event IS NULL THEN 'MALFORMED'
                       WHEN {unknown_enum} THEN 'UNKNOWN_ENUM'
-                      WHEN event.timestamp_ms < 0 OR event.timestamp_ms >= {END_OF_TIME_MS} THEN 'BAD_TIME'
+                      WHEN {check_time} AND event.timestamp_ms NOT BETWEEN 0 AND {END_OF_TIME_MS - 1} THEN 'BAD_TIME'
                  END AS reject_reason"""
     values = {name: f"{_names(_ENUMS[name])}[event.{name}]" if name in _ENUMS else f"event.{name}" for name in WIRE_FIELDS}
     return (

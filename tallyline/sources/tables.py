@@ -12,8 +12,9 @@ from tallyline.sources.files import Folder
 
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
-# What the text formats need to keep microseconds, line breaks, outer spaces, and null apart from ''.
+# What some formats need to keep exact times, line breaks, outer spaces, and null apart from ''.
 _LOSSLESS_OPTIONS = {
+    "jdbc": {"preferTimestampNTZ": "true"},
     "json": {**_MICROSECONDS, "ignoreNullFields": "false", "primitivesAsString": "true", "mode": "FAILFAST"},
     "csv": {
         **_MICROSECONDS,
@@ -21,7 +22,8 @@ _LOSSLESS_OPTIONS = {
         "multiLine": "true",
         "lineSep": "\n",
         "escape": '"',
-        "nullValue": r"\N",
+        # A code point that Unicode sets aside never to appear in text.
+        "nullValue": "\ufdd0",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "mode": "FAILFAST",

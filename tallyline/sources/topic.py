@@ -3,10 +3,13 @@
 A Kafka location carries the connector's options, such as ``kafka.bootstrap.servers``, and ``topic``.
 """
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.schemas import TABLES, column_names
-from tallyline.sources.tables import Location, append_new, read_if_present, stream_files
+from tallyline.sources.tables import Location, append_new, read_if_present, stream_files, table_path
 
 # A stand-in folder spreads its keys over as many partitions as the topic has.
 TOPIC_PARTITIONS = 3
@@ -30,11 +33,12 @@ def _consumer_options(topic: Location) -> dict[str, str]:
     return options
 
 
-def stream_topic(spark: SparkSession, topic: Location) -> DataFrame:
-    """Follow the topic from its beginning."""
+def stream_messages(spark: SparkSession, data_dir: str, topic: Location | None, file_options: Mapping[str, str]) -> DataFrame:
+    """Follow the topic from its beginning; without one, the data folder's ``event_messages`` stands in."""
+    topic = topic or Location(table_path(data_dir, "event_messages"))
     if topic.format == "kafka":
         return from_kafka_records(spark.readStream.format("kafka").options(**_consumer_options(topic)).load())
-    return stream_files(spark, topic, TABLES["event_messages"])
+    return stream_files(spark, replace(topic, options={**file_options, **topic.options}), TABLES["event_messages"])
 
 
 def read_topic(spark: SparkSession, topic: Location) -> DataFrame:

@@ -1,6 +1,5 @@
 """Streams that fill the event table."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +12,11 @@ from tallyline.sources.event_codec import decode_messages
 from tallyline.sources.event_table import append_events, scan_events, with_event_date
 from tallyline.sources.files import Folder
 from tallyline.sources.scratch import materialize, output_folder
-from tallyline.sources.tables import Location, read_requests, stream_table, table_path, write_load
-from tallyline.sources.topic import stream_topic
+from tallyline.sources.tables import Location, read_requests, stream_table, write_load
+from tallyline.sources.topic import stream_messages
 from tallyline.streaming.runner import CATCH_UP, Batch, Pace, run_batches
 
 
-def stream_messages(spark: SparkSession, data_dir: str, topic: Location | None, pace: Pace) -> DataFrame:
-    """The given topic as a stream, or else the data folder's ``event_messages``."""
-    topic = topic or Location(table_path(data_dir, "event_messages"))
-    return stream_topic(spark, replace(topic, options={**pace.source_options, **topic.options}))
-
-
 def ingest_batch(messages: Batch, event_table: str, quarantine: str) -> DataFrame:
     """Decode a batch once, append its events, quarantine the rest, and return the events."""
     decoded = materialize(decode_messages(messages.rows).selectExpr("* EXCEPT (payload)", "IF(reject_reason IS NULL, NULL, payload) AS payload"))
@@ -65,7 +58,7 @@ def ingest_event_stream(
     root = output_folder(spark, output_dir, "ingest")
     event_table = event_table or f"{root}/events"
     handle = partial(ingest_batch, event_table=event_table, quarantine=f"{root}/quarantine")
-    run_batches(stream_messages(spark, data_dir, topic, pace), checkpoint or f"{root}/checkpoints/ingest", handle, pace)
+    run_batches(stream_messages(spark, data_dir, topic, pace.source_options), checkpoint or f"{root}/checkpoints/ingest", handle, pace)
     return scan_events(spark, event_table)
 
 

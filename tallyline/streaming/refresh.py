@@ -21,7 +21,8 @@ from tallyline.sources.files import Folder
 from tallyline.sources.metric_tables import CELL_KEY, MetricTables
 from tallyline.sources.scratch import output_folder
 from tallyline.sources.tables import Location, read_if_present, write_load
-from tallyline.streaming.ingest import ingest_batch, stream_messages
+from tallyline.sources.topic import stream_messages
+from tallyline.streaming.ingest import ingest_batch
 from tallyline.streaming.runner import CATCH_UP, Batch, Pace, run_batches
 
 _FIRST_VIEWS = "user_id string, cohort_date date, load string"
@@ -93,7 +94,7 @@ def stream_refresh_metrics(
         days = arrival.event_days | tables.stored_days(arrival.cohort_days - arrival.event_days)
         publish(arrival.events, days, arrival.known_starts)
 
-    messages = stream_messages(spark, data_dir, topic, pace)
+    messages = stream_messages(spark, data_dir, topic, pace.source_options)
     _follow(messages, read_events(spark, data_dir), f"{root}/metric_stream", (1, 7), publish, refresh, pace)
     return tables.metrics().drop("computed_at")
 
@@ -116,6 +117,6 @@ def stream_refresh_cohorts(
         stored = tables.newest_cohorts().where(on_days("cohort_date", arrival.cohort_days)).select(*CELL_KEY)
         tables.append_cohorts(cells.join(stored, list(CELL_KEY), "full").fillna(0), utc_now())
 
-    messages = stream_messages(spark, data_dir, topic, pace)
+    messages = stream_messages(spark, data_dir, topic, pace.source_options)
     _follow(messages, read_events(spark, data_dir), f"{root}/cohort_stream", range(LAST_DAY_NUMBER + 1), compute_all, refresh, pace)
     return tables.newest_cohorts().drop("computed_at")
