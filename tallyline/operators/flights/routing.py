@@ -1,4 +1,4 @@
-"""Cheapest connections over the timetable.
+"""The cheapest way from one airport to all others over the timetable.
 
 A connection is never formed by pairing an airport's arrivals with its departures, which is quadratic
 at a hub. Both are merged in time order instead, and each departure reads the cheapest arrival so far.
@@ -6,21 +6,15 @@ at a hub. Both are merged in time order instead, and each departure reads the ch
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import AMOUNT
-from tallyline.functions.times import epoch_micros
-from tallyline.operators.flights.search import ROUTE_DAY
-from tallyline.operators.joins import lookup, stack
+from tallyline.operators.joins import stack
 from tallyline.operators.ordered import running, time_block
-from tallyline.sources.scratch import materialize, materialize_measured, materialize_together
+from tallyline.sources.scratch import materialize_measured
 
 MIN_LAYOVER = timedelta(minutes=45)
-MAX_LAYOVER = timedelta(hours=24)
-MAX_LEGS = 3
-
-_MICROSECOND = timedelta(microseconds=1)
 
 
 def usable_flights(flights: DataFrame) -> DataFrame:
@@ -67,89 +61,3 @@ def cheapest_fares(flights: DataFrame, source: str | None, min_layover: timedelt
         .agg(F.min("journey").alias("best"), F.min("arrival_time").alias("earliest_arrival"))
         .selectExpr("airport", "best.price AS total_price", "best.legs", "earliest_arrival")
     )
-
-
-def _useful_hops(reached: DataFrame, wanted: DataFrame, routes: DataFrame) -> DataFrame:
-    """Per ``origin``, the routes from an airport that it has reached to one that it wants.
-
-    Each reached airport is paired with the shorter of two lists, its own routes or the origin's wanted
-    airports, and checked against the other. So a hub's routes are not listed for every origin that gets there.
-    """
-    sized = lookup(reached, routes.groupBy("leaves").agg(F.count("*").alias("routes")), "leaves", "inner")
-    sized = lookup(sized, wanted.groupBy("origin").agg(F.count("*").alias("wants")), "origin", "inner")
-    by_route = lookup(sized.where("routes <= wants"), routes, "leaves", "inner")
-    by_want = lookup(sized.where("routes > wants"), wanted, "origin", "inner")
-    hops = [lookup(by_route, wanted, ["origin", "lands"], "left_semi"), lookup(by_want, routes, ["leaves", "lands"], "left_semi")]
-    return stack(hops).select("origin", "leaves", "lands")
-
-
-def _extend(trips: DataFrame, onward: DataFrame, min_layover: timedelta, max_layover: timedelta) -> DataFrame:
-    """Add one of the flights ``onward`` of their origin to the trips, keeping the cheapest trip per flight.
-
-    Time is cut into blocks as long as the range of allowed layovers. The arrivals that suit a
-    departure are then the end of one block and the beginning of the next: two running minima.
-    """
-    stop = ["origin", "travel_date", "visited", "leaves"]
-    shortest, longest = min_layover // _MICROSECOND, max_layover // _MICROSECOND
-    width = longest - shortest + 1
-    landed, departs = epoch_micros("arrival_time"), epoch_micros("departure_time")
-
-    arrivals = trips.select(
-        "origin", "travel_date", "visited", F.col("lands").alias("leaves"), landed.alias("earliest"), landed.alias("latest"), F.col("price").alias("paid")
-    )
-    waiting = arrivals.groupBy(*stop).agg(F.min("earliest").alias("first"), F.max("latest").alias("last"))
-    waiting = waiting.selectExpr(*stop, f"explode(sequence(floor(first / {width}), floor(last / {width}) + 1)) AS block")
-    timed = onward.withColumns({"earliest": departs - longest, "latest": departs - shortest}).withColumn("block", F.floor(F.col("latest") / width))
-    departures = lookup(timed, waiting, ["origin", "leaves", "block"], "inner").where("NOT array_contains(visited, lands)")
-
-    until_latest = Window.partitionBy(*stop, F.expr(f"latest - pmod(latest, {width})")).orderBy("latest")
-    from_earliest = Window.partitionBy(*stop, F.expr(f"earliest - pmod(earliest, {width})")).orderBy(F.desc("earliest"))
-    return (
-        stack([departures, arrivals])
-        .withColumn("paid", F.least(F.min("paid").over(until_latest), F.min("paid").over(from_earliest)))
-        .where("lands IS NOT NULL AND paid IS NOT NULL")
-        .selectExpr(*stop, "lands", "arrival_time", f"CAST(paid + price AS {AMOUNT}) AS price")
-    )
-
-
-def cheapest_itineraries(
-    searches: DataFrame,
-    flights: DataFrame,
-    max_legs: int = MAX_LEGS,
-    min_layover: timedelta = MIN_LAYOVER,
-    max_layover: timedelta = MAX_LAYOVER,
-) -> DataFrame:
-    """The best itinerary for each distinct route and day: by price, then legs, then arrival. No airport repeats.
-
-    Searches of one origin and day share their trips, which grow a leg at a time and only toward
-    airports from which a searched destination is still within reach.
-    """
-    searches, timetable = materialize_together(searches.select(*ROUTE_DAY).distinct(), usable_flights(flights).where("leaves != lands"))
-    routes = timetable.select("leaves", "lands").distinct()
-
-    # wanted[n] holds, per origin, the airports at most n legs from one of its destinations.
-    wanted = [searches.selectExpr("origin", "destination AS lands").distinct()]
-    for _ in range(max_legs - 2):
-        feeders = lookup(wanted[-1], routes, "lands", "inner").selectExpr("origin", "leaves AS lands")
-        wanted.append(materialize(wanted[-1].unionByName(feeders).distinct()))
-
-    first_legs = timetable.selectExpr("*", "leaves AS origin", "CAST(departure_time AS date) AS travel_date", "CAST(array() AS array<string>) AS visited")
-    trips = materialize(lookup(first_legs, searches.select("origin", "travel_date").distinct(), ["origin", "travel_date"], "left_semi"))
-    found = [trips.withColumn("legs", F.lit(1))]
-    for legs in range(2, max_legs + 1):
-        hops = _useful_hops(trips.selectExpr("origin", "lands AS leaves").distinct(), wanted[max_legs - legs], routes)
-        onward = lookup(timetable, hops.where("lands != origin"), ["leaves", "lands"], "inner")
-        trips = _extend(trips, onward, min_layover, max_layover)
-        # Coming back to a stop matters only if the trip goes on from there: as its end, the first visit was cheaper.
-        if legs + 2 <= max_legs:
-            trips = trips.withColumn("visited", F.expr("sort_array(array_append(visited, leaves))"))
-        if legs < max_legs:
-            trips = materialize(trips)
-        found.append(trips.withColumn("legs", F.lit(legs)))
-
-    best = (
-        stack(found)
-        .groupBy("origin", F.col("lands").alias("destination"), "travel_date")
-        .agg(F.expr("min(struct(price AS total_price, legs, arrival_time)) AS best"))
-    )
-    return searches.join(best, list(ROUTE_DAY), "left").select(*ROUTE_DAY, "best.*")

@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     long chain takes few passes (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020).
     """
     edges, measured = materialize_measured(edges.where("a != b").distinct(), edges="count(*)")
-    components = edges.selectExpr("a AS node", "a AS component").limit(0)
+    components = edges.selectExpr("a AS node", "a AS component").where("false")
     levels = []
     for seed in count():
         if not measured["edges"]:

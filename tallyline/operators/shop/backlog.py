@@ -126,7 +126,7 @@ def prepare_backlog(tables: ShopTables, requests: DataFrame, edits: DataFrame |
 
     def only_if(needed: str, table: DataFrame) -> DataFrame:
         """An empty table, which the optimizer drops with its joins, if no request has use for it."""
-        return table if counted[needed] else table.limit(0)
+        return table if counted[needed] else table.where("false")
 
     cancellations = (
         checked.where("is_valid AND operation = 'CANCEL_ORDER'")
@@ -141,7 +141,7 @@ def prepare_backlog(tables: ShopTables, requests: DataFrame, edits: DataFrame |
     named_orders = checked.select("order_id").dropna().distinct()
     held = only_if("with_order", held_quantities(lookup(tables.order_items, named_orders, "order_id", "left_semi")))
     if edits is None:
-        restocks = tables.products.selectExpr("id AS product_id", "0L AS seq", "stock").limit(0)
+        restocks = tables.products.selectExpr("id AS product_id", "0L AS seq", "stock").where("false")
     else:
         restocks = edits.select("product_id", "seq", "stock").dropna()
     products = materialize(_products_in_play(tables.products, lines, held, restocks))

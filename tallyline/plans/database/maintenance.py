@@ -8,10 +8,15 @@ from tallyline.operators import constraints
 from tallyline.plans.steps import keep_table
 from tallyline.schemas import ENTITY_TABLES
 from tallyline.session import run_together
+from tallyline.sources.files import Folder
 from tallyline.sources.scratch import output_folder
 from tallyline.sources.tables import Location, load_table, read_table, save_table
 
 
+def _address(spark: SparkSession, location: Location) -> tuple[str, str]:
+    return location.format, location.options["url"] if location.format == "jdbc" else Folder(spark, location.path).uri
+
+
 def check_constraints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return every violation of the tables' declared constraints."""
     tables = {name: read_table(spark, data_dir, name) for name in ENTITY_TABLES}
@@ -24,7 +29,7 @@ def copy_entity_tables(
     """Copy the tables between any two formats, by default from and to Parquet; returns a check of every column."""
     source = source or Location(data_dir)
     target = target or Location(output_folder(spark, output_dir, "copy"))
-    if source == target:
+    if _address(spark, source) == _address(spark, target):
         raise ValueError("the copy would replace its own source")
 
     def copy(name: str) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.operators.flights import routing, search
+from tallyline.operators.flights import itineraries, routing, search
 from tallyline.sources.tables import read_requests, read_table, read_tables
 
 
@@ -37,13 +37,13 @@ def cheapest_itineraries(
     spark: SparkSession,
     data_dir: str,
     *,
-    max_legs: int = routing.MAX_LEGS,
+    max_legs: int = itineraries.MAX_LEGS,
     min_layover: timedelta = routing.MIN_LAYOVER,
-    max_layover: timedelta = routing.MAX_LAYOVER,
+    max_layover: timedelta = itineraries.MAX_LAYOVER,
 ) -> DataFrame:
     """The cheapest itinerary, connections allowed, for every route and day that was searched."""
     searches = search.dated_searches(read_requests(spark, data_dir, "SEARCH_FLIGHTS"))
-    return routing.cheapest_itineraries(searches, read_table(spark, data_dir, "flights"), max_legs, min_layover, max_layover)
+    return itineraries.cheapest_itineraries(searches, read_table(spark, data_dir, "flights"), max_legs, min_layover, max_layover)
 
 
 def cheapest_fares_from_hub(spark: SparkSession, data_dir: str, *, source: str | None = None) -> DataFrame:

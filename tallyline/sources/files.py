@@ -5,6 +5,7 @@ They go through Hadoop's file system, so they work on every location that Spark
 
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -17,10 +18,18 @@ class Folder:
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._at().getFileSystem(self._settings)
+        if is_instance_of(spark.sparkContext._gateway, self._files, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            # On a local disk, this keeps checksum files from appearing beside the finished ones.
+            self._files = self._files.getRawFileSystem()
 
     def _at(self, name: str = ""):
         return self._path_class(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path in full, which is equal for all ways of spelling it."""
+        return self._files.makeQualified(self._at()).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
@@ -50,10 +59,9 @@ class Folder:
     def rename(self, name: str, new_name: str, *, replace: bool = False) -> None:
         """Give a finished file its final name, so that readers never see it half written."""
         source, target = self._at(name), self._at(new_name)
-        if not self._files.exists(target):
-            self._files.mkdirs(target.getParent())
-        elif not replace:
+        if not replace and self._files.exists(target):
             raise FileExistsError(f"{self.path}/{new_name}")
+        self._files.mkdirs(target.getParent())
         if self._files.rename(source, target):
             return
         if not replace:

@@ -84,7 +84,7 @@ class SnapshotStore:
     def _appended(self, name: str, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """What to write for an append, and the folders that stay. The first one takes over the seed's rows."""
         if self.holds(name):
-            stored_types = self.read(name).limit(0)
+            stored_types = self.read(name).where("false")
             return stored_types.unionByName(rows), self._snapshot["tables"][name]["folders"]
         if self._seed_dir is not None and name in TABLES:
             return self.read(name).unionByName(rows), []

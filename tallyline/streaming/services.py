@@ -41,7 +41,7 @@ def _ledgers(store: SnapshotStore, commands: DataFrame) -> FlightTables:
         )
         named = stack([reservations, changes]).join(commands.selectExpr("target_id AS booking_id").distinct(), "booking_id", "left_semi")
         flights, reservations = with_current_seats(flights, outcomes), latest_version(named, ["flight_id", "booking_id"], ["seq"])
-    return FlightTables(flights, reservations, store.read("bookings").limit(0))
+    return FlightTables(flights, reservations, store.read("bookings").where("false"))
 
 
 def stream_seat_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:

@@ -94,6 +94,12 @@ def test_missing_column_is_an_error(spark, sample_dir, tmp_path):
         load_table(spark, Location(str(tmp_path)), "flights")
 
 
+def test_copy_never_replaces_its_source(spark, tmp_path):
+    data_dir = make_data(tmp_path, products=AWKWARD_PRODUCTS)
+    with pytest.raises(ValueError, match="own source"):
+        maintenance.copy_entity_tables(spark, data_dir, f"file://{data_dir}/")
+
+
 def test_differences_between_copies_are_counted(spark):
     source = spark.createDataFrame([(1, None), (2, "a"), (2, "a")], "id int, text string")
     copy = spark.createDataFrame([(1, ""), (2, "a")], "id int, text string")
