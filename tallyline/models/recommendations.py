@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.times import between_days
 from tallyline.models import Fitted
 from tallyline.operators.joins import lookup, stack
-from tallyline.operators.ordered import running, time_block, trailing, with_range_block
+from tallyline.operators.ordered import running, trailing
 from tallyline.operators.ranking import top_k
 from tallyline.operators.viewing.events import IS_START, last_event_day
 from tallyline.sources.scratch import materialize, materialize_measured, materialize_together
@@ -32,7 +32,6 @@ def _neighbours(seen: DataFrame) -> DataFrame:
         seen,
         ["user_id"],
         ["first_start", "movie_id"],
-        time_block("first_start"),
         CONTEXT,
         lambda window: {"context": F.collect_list("movie_id").over(window.rowsBetween(-CONTEXT, -1))},
     )
@@ -52,9 +51,8 @@ def _neighbours(seen: DataFrame) -> DataFrame:
 
 def _most_popular_unseen(seen: DataFrame, length: int) -> DataFrame:
     """Each user's most started unseen movies. They lie within the overall top ``length`` plus seen."""
-    by_popularity = [F.desc("starters"), F.asc("movie_id")]
-    movies = with_range_block(seen.groupBy("movie_id").agg(F.count("*").alias("starters")), *by_popularity)
-    chart = running(movies, [], by_popularity, F.col("block"), {"place": (F.sum, F.expr("1L"))})
+    movies = seen.groupBy("movie_id").agg(F.count("*").alias("starters"))
+    chart = running(movies, [], [F.desc("starters"), "movie_id"], {"place": (F.sum, F.expr("1L"))})
     places = seen.groupBy("user_id").count().selectExpr("user_id", f"explode(sequence(1L, count + {length})) AS place")
     unseen = lookup(places, chart, "place", "inner").join(seen, ["user_id", "movie_id"], "left_anti")
     return top_k(unseen, ["user_id"], ["place"], length, "movie_rank").select("user_id", "movie_id", "starters")

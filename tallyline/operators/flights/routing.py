@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.money import AMOUNT
 from tallyline.operators.joins import stack
-from tallyline.operators.ordered import running, time_block
+from tallyline.operators.ordered import running
 from tallyline.sources.scratch import materialize_measured
 
 MIN_LAYOVER = timedelta(minutes=45)
@@ -45,7 +45,7 @@ def cheapest_fares(flights: DataFrame, source: str | None, min_layover: timedelt
         )
         departures = journeys.selectExpr("*", "leaves AS airport", "departure_time AS at")
         # An offer has no departure time, which puts it before a departure at the same moment.
-        boarded = running(stack([departures, offers]), ["airport"], ["at", "departure_time"], time_block("at"), {"offer": (F.min, F.col("offer"))})
+        boarded = running(stack([departures, offers]), ["airport"], ["at", "departure_time"], {"offer": (F.min, F.col("offer"))})
         journeys, measured = materialize_measured(
             boarded.where("departure_time IS NOT NULL")
             .selectExpr(*timetable.columns, "journey", f"struct(CAST(offer.price + price AS {AMOUNT}) AS price, offer.legs + 1 AS legs) AS extended")

@@ -4,23 +4,18 @@ Flights are independent except where one booking id is tried on several of them:
 success counts. Without such ids, one pass decides everything.
 """
 
-import logging
-from itertools import count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import stack
 from tallyline.operators.ledger import GIVE, LOOK, TAKE, UNCLAIMED, UNLIMITED, Ledger, balance_after_sql, entry_sql, largest_group
-from tallyline.operators.ordered import id_block, running
+from tallyline.operators.ordered import running
 from tallyline.sources.scratch import materialize_measured
 
-log = logging.getLogger(__name__)
-
 _BEFORE_ALL = -(2**63)
 
 
-def _with_entry(commands: DataFrame, seats_found: str, block: Column | None) -> DataFrame:
+def _with_entry(commands: DataFrame, seats_found: str, has_hot_key: bool) -> DataFrame:
     """Add the reservation that each command finds under its booking id, its ``holder``, and its ``entry``."""
     attempt = "named_struct('seq', {}, 'flight_id', flight_id, 'seats', seats, 'total_seats', total_seats)"
     earlier = {
@@ -40,7 +35,7 @@ def _with_entry(commands: DataFrame, seats_found: str, block: Column | None) ->
     )
     take = entry_sql("flight_id", f"IF(holder.flight_id != flight_id, {LOOK}, role)", "coalesce(seats, 0)", 0, "booking_key", held)
     return (
-        running(commands, ["booking_key"], ["seq"], block, earlier, inclusive=False)
+        running(commands, ["booking_key"], ["seq"], earlier, inclusive=False, split=has_hot_key)
         .withColumn("holder", F.expr(f"IF(is_stored, {attempt.format(f'{_BEFORE_ALL}L')}, holder)"))
         .selectExpr("* EXCEPT (last_attempt, last_release)", f"IF(role = {GIVE}, {give}, {take}) AS entry")
     )
@@ -59,24 +54,20 @@ def allocate_seats(commands: DataFrame, block_entries: int) -> DataFrame:
     """
     commands, measured = materialize_measured(commands, commands="count(*)")
     has_hot_key = measured["commands"] > block_entries and largest_group(commands, "booking_key") > block_entries
-    key_block = id_block("seq") if has_hot_key else None
 
     on_flights = commands.where("flight_id IS NOT NULL").selectExpr("CAST(flight_id AS string) AS account", "available_seats AS balance")
-    guesses = _with_entry(commands, "available_seats", key_block)
+    guesses = _with_entry(commands, "available_seats", has_hot_key)
     ledger = Ledger(on_flights.distinct(), guesses.select("entry.account", "seq").dropna(), measured["commands"], block_entries)
-    for pass_no in count(1):
-        entries = guesses.select(*commands.columns, "entry.*")
+
+    def one_pass(guessed: DataFrame) -> DataFrame:
+        entries = guessed.select(*commands.columns, "entry.*")
         posted = stack([ledger.post(entries.where("account IS NOT NULL")), entries.where("account IS NULL")])
-        verdicts = _with_entry(posted.select(*commands.columns, "account", "before", "after"), "before", key_block)
-        had_its_effect = f"""IF(account <=> entry.account,
-                                after <=> {balance_after_sql("entry", "before")},
-                                after <=> before AND entry.held IN (0, {UNCLAIMED}))"""
-        guesses, measured = materialize_measured(verdicts, mistakes=f"count_if(NOT {had_its_effect})")
-        log.info("seat pass %d left %d mistakes", pass_no, measured["mistakes"])
-        if measured["mistakes"] == 0 and ledger.aligned:
-            break
+        return _with_entry(posted.select(*commands.columns, "account", "before", "after"), "before", has_hot_key)
 
-    return guesses.selectExpr(
+    had_its_effect = f"""IF(account <=> entry.account,
+                            after <=> {balance_after_sql("entry", "before")},
+                            after <=> before AND entry.held IN (0, {UNCLAIMED}))"""
+    return ledger.settle(guesses, one_pass, had_its_effect).selectExpr(
         *commands.columns,
         "holder",
         f"(role = {TAKE} AND holder IS NULL AND before >= seats) <=> true AS granted",

@@ -1,7 +1,5 @@
 """Graph algorithms as joins and aggregations. Neighbours are never collected, so hubs do no harm."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,29 +9,30 @@ from tallyline.sources.scratch import materialize, materialize_measured
 _STEPS_PER_CHECK = 5
 
 
+def _merges(edges: DataFrame, seed: int) -> DataFrame:
+    """Where each node goes: twice to the neighbour, or itself, that has the least hash."""
+    best_end = "least(" + ", ".join(f"struct(xxhash64({seed}, {end}) AS draw, {end} AS id)" for end in "ab") + ")"
+    steps = edges.selectExpr("explode(array(a, b)) AS node", f"{best_end} AS best").groupBy("node").agg(F.expr("min(best).id AS via"))
+    return lookup(steps, steps.toDF("via", "merged"), "via", "inner").select("node", "merged")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with a ``component`` that is one of its nodes.
 
-    Every pass merges each node into the neighbour with the least hash, or leaves it if that is its
-    own. The graph shrinks by a constant factor per pass in expectation whatever its shape, so even a
-    long chain takes few passes (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020).
+    Every pass merges nodes along edges chosen by hash. The graph shrinks by a constant factor per pass
+    in expectation whatever its shape, so even a long chain takes few passes (randomised contraction;
+    Bögeholz, Brand and Todor, ICDE 2020).
     """
-    edges, measured = materialize_measured(edges.where("a != b").distinct(), edges="count(*)")
     components = edges.selectExpr("a AS node", "a AS component").where("false")
     levels = []
-    for seed in count():
+    while True:
+        edges, measured = materialize_measured(edges.where("a != b").distinct(), edges="count(*)")
         if not measured["edges"]:
             break
-        merges = materialize(
-            edges.selectExpr("explode(array(a, b)) AS node", f"least(struct(xxhash64({seed}, a) AS draw, a AS id), struct(xxhash64({seed}, b) AS draw, b AS id)) AS best")
-            .groupBy("node")
-            .agg(F.expr("min(best).id AS merged"))
-        )
-        levels.append(merges)
-        for end in ("a", "b"):
-            edges = lookup(edges, merges.toDF(end, f"new_{end}"), end, "inner")
-        contracted = edges.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        edges, measured = materialize_measured(contracted.distinct(), edges="count(*)")
+        levels.append(materialize(_merges(edges, seed=len(levels))))
+        for end in "ab":
+            edges = lookup(edges, levels[-1].toDF(end, f"new_{end}"), end, "inner")
+        edges = edges.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
 
     for merges in reversed(levels):
         components = lookup(merges, components.toDF("merged", "component"), "merged").selectExpr(
@@ -42,6 +41,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _walk(scores: DataFrame, outgoing: DataFrame, damping: float, jump: float) -> DataFrame:
+    """Take some steps of ``score = jump + damping * inflow``; adds each node's score before the last as ``previous``."""
+    jumps = scores.select("node", "in_weight", "out_weight", F.lit(jump).alias("score"))
+    totals = [F.expr(f"sum({column}) AS {column}") for column in ("in_weight", "out_weight", "score")]
+    for _ in range(_STEPS_PER_CHECK):
+        previous = scores
+        inflow = lookup(outgoing, previous, "node", "inner").selectExpr("target AS node", f"score * {damping}D * weight / out_weight AS score")
+        scores = stack([jumps, inflow]).groupBy("node").agg(*totals)
+    return scores.join(previous.selectExpr("node", "score AS previous"), "node")
+
+
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Weighted PageRank of the links ``(source, target, weight)``, each score within ``tolerance`` of its limit.
 
@@ -64,20 +74,9 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         return nodes
 
     outgoing = links.dropna().withColumnRenamed("source", "node")
-
-    def step(scores: DataFrame, jump: float, base: DataFrame) -> DataFrame:
-        shares = scores.where("out_weight > 0").select("node", (F.col("score") * damping / F.col("out_weight")).alias("share"))
-        inflow = lookup(outgoing, shares, "node", "inner").selectExpr("target AS node", "weight * share AS score")
-        kept = [F.max(column).alias(column) for column in ("in_weight", "out_weight", "previous")]
-        jumps = base.withColumns({"previous": F.col("score"), "score": F.lit(jump)})
-        return stack([jumps, inflow]).groupBy("node").agg(*kept, F.sum("score").alias("score"))
-
     scores = nodes
     while True:
         jump = ((1 - damping) * measured["total"] + damping * measured["stranded"]) / measured["nodes"]
-        base = scores
-        for _ in range(_STEPS_PER_CHECK):
-            scores = step(scores, jump, base)
-        scores, measured = materialize_measured(scores, moved="max(abs(score - previous))", **totals)
+        scores, measured = materialize_measured(_walk(scores, outgoing, damping, jump), moved="max(abs(score - previous))", **totals)
         if measured["moved"] <= jump * tolerance / 2:
             return scores.select("node", "in_weight", "out_weight", (F.col("score") / measured["total"]).alias("score"))

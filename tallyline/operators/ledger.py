@@ -25,8 +25,10 @@ An entry is a row with these columns:
     Earlier entries of the same claim overrule the guess, which saves passes. ``claim`` may be null.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import count
 
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
@@ -40,6 +42,8 @@ from tallyline.sources.scratch import materialize, materialize_measured
 
 ship_with_tasks(__name__)
 
+log = logging.getLogger(__name__)
+
 LOOK, TAKE, GIVE, SET = range(4)
 
 # The balance of an account that was given no opening balance.
@@ -50,6 +54,9 @@ UNCLAIMED = -UNLIMITED
 BLOCK_ENTRIES = 1_000_000
 MAX_BLOCKS = 10_000
 
+# The earliest mistake is gone after at most this many passes, unless the entries contradict their verdicts.
+_PASSES_PER_MISTAKE = 4
+
 _ENTRY_FIELDS = ("action", "amount", "level", "claim", "held")
 
 
@@ -137,12 +144,12 @@ class Ledger:
     of the entries to expect; it is only counted if the backlog of ``requests`` could fill a block.
 
     Hot accounts are cut into blocks at quantiles of ``seq``. Their blocks are posted in parallel from
-    predicted opening balances, and ``aligned`` tells whether in the last pass each block opened with
-    the balance that the one before it left. A pass counts only if it is aligned.
+    predicted opening balances, and a pass is final only if each block opened with the balance that the
+    one before it left.
     """
 
     def __init__(self, openings: DataFrame, traffic: DataFrame, requests: int, block_entries: int = BLOCK_ENTRIES):
-        self.aligned = True
+        self._aligned = True
         self._openings = set_balances(openings)
         self._hot_accounts = None
         if requests > block_entries:
@@ -162,6 +169,21 @@ class Ledger:
             "account", f"coalesce(balance, {UNLIMITED}) AS balance", f"explode(sequence(1, {len(cuts)})) AS block"
         )
 
+    def settle(self, guesses: DataFrame, one_pass: Callable[[DataFrame], DataFrame], is_right: str) -> DataFrame:
+        """Repeat ``one_pass``, which posts once and returns new guesses, until ``is_right`` holds on all rows."""
+        earliest_mistakes = []
+        for pass_no in count(1):
+            guesses, measured = materialize_measured(
+                one_pass(guesses), mistakes=f"count_if(NOT ({is_right}))", earliest=f"min(IF(NOT ({is_right}), seq, NULL))"
+            )
+            log.info("ledger pass %d left %d mistakes", pass_no, measured["mistakes"])
+            if self._aligned and not measured["mistakes"]:
+                break
+            earliest_mistakes = [*earliest_mistakes, measured["earliest"]] if self._aligned else []
+            if earliest_mistakes.count(measured["earliest"]) > _PASSES_PER_MISTAKE:
+                raise RuntimeError(f"request {measured['earliest']} does not settle; is its seq unique?")
+        return guesses
+
     def post(self, entries: DataFrame) -> DataFrame:
         """Add the balance ``before`` and ``after`` each entry. Other columns pass through."""
         if self._hot_accounts is None:
@@ -196,5 +218,5 @@ class Ledger:
         chained = _fold(blocks, ["account"], "block", _cross_block, list(summary)).where("block > 0")
         chained, measured = materialize_measured(chained, misaligned="count_if(before != opening)")
         self._block_openings = chained.selectExpr("account", "block", "before AS balance")
-        self.aligned = measured["misaligned"] == 0
+        self._aligned = measured["misaligned"] == 0
         return posted

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import lookup, stack
-from tallyline.operators.ordered import id_block, running, trailing
+from tallyline.operators.ordered import running, trailing
 from tallyline.operators.ranking import top_k
 from tallyline.sources.scratch import materialize
 
@@ -32,8 +32,8 @@ def rolling_failures(calls: DataFrame, size: int = WINDOW_CALLS, threshold: int
             "window_failures": _failures(window, 1 - size, 0),
         }
 
-    calls = calls.select("line_id", "instance_id", "failed")
-    measured = trailing(calls, ["instance_id"], ["line_id"], id_block("line_id"), size - 1, measures)
+    calls = materialize(calls.select("line_id", "instance_id", "failed"))
+    measured = trailing(calls, ["instance_id"], ["line_id"], size - 1, measures)
     return measured.selectExpr("*", f"failed AND window_failures >= {threshold} AS tripped")
 
 
@@ -58,10 +58,10 @@ def failure_alerts(
     calls = calls.withColumn("is_new", F.lit(True))
     if earlier_calls is not None:
         calls = stack([calls, earlier_calls])
-    measured = trailing(calls, ["instance_id"], ["line_id"], id_block("line_id"), size, measures)
-    changes = materialize(measured.where("is_new AND is_failing != was_failing"))
+    measured = trailing(calls, ["instance_id"], ["line_id"], size, measures)
+    changes = measured.where("is_new AND is_failing != was_failing")
     raised = {"alert_no": (F.sum, F.col("is_failing").cast("bigint"))}
-    numbered = running(changes, ["instance_id"], ["line_id"], id_block("line_id"), raised)
+    numbered = running(changes, ["instance_id"], ["line_id"], raised)
     if earlier_alerts is not None:
         counts = earlier_alerts.groupBy("instance_id").agg(F.max("alert_no").alias("raised_before"))
         numbered = lookup(numbered, counts, "instance_id").withColumn("alert_no", F.expr("alert_no + coalesce(raised_before, 0)"))

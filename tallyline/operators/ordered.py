@@ -1,8 +1,8 @@
 """Window computations that never put all rows of a key into one task.
 
-A plain window does, which fails when one user, server or product holds a third of a table. Here the
-caller cuts the order into blocks, with an expression that never decreases along it. Rows are
-processed per key and block, and only a summary of each block crosses the block boundaries.
+A plain window does, which fails when one user, server or product holds a third of a table. Here rows
+are first cut into equal blocks along key and order, so a hot key spans many blocks while small keys
+stay whole. Each block is processed on its own, and only a summary of it crosses its boundary.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,29 +10,16 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyline.functions.times import epoch_seconds
 from tallyline.operators.joins import stack
+from tallyline.operators.ranking import top_k
 from tallyline.sources.scratch import materialize
 
 # ``F.sum``, ``F.min`` or ``F.max``, and what it aggregates.
 Running = tuple[Callable[[Column | str], Column], Column]
 
-ID_BLOCK_BITS = 20
-TIME_BLOCK_BITS = 8
-
-
-def id_block(unique_id: str) -> Column:
-    """Blocks of a unique integer column: at most about a million rows each, however it is spread."""
-    return F.shiftright(unique_id, ID_BLOCK_BITS)
-
-
-def time_block(time: str) -> Column:
-    """Blocks of about four minutes."""
-    return F.shiftright(epoch_seconds(time), TIME_BLOCK_BITS)
-
 
 def with_range_block(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Add ``block`` for an order of any type, from Spark's sampled range partitioning.
+    """Add a ``block`` number that rises along ``order``, from Spark's sampled range partitioning.
 
     The rows are stored, since a second evaluation would sample other boundaries.
     """
@@ -43,61 +30,73 @@ def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    block: Column | None,
     aggregates: Mapping[str, Running],
     *,
     inclusive: bool = True,
+    split: bool = True,
 ) -> DataFrame:
     """Add running sums, minima or maxima per key, up to each row or, if not ``inclusive``, before it.
 
-    Every block gets one extra row in front with the aggregate of the blocks before it. ``rows`` is
-    read twice for that. Pass no ``block`` only where the keys have been measured to be small.
+    Where a key continues in another block, an extra row in front carries over the aggregate so far.
+    Turn ``split`` off only where all keys have been measured to be small.
     """
     rows = rows.withColumns({name: value for name, (_, value) in aggregates.items()})
+    combined = {name: combine(name) for name, (combine, _) in aggregates.items()}
 
     def over(window: WindowSpec, last_row: int) -> dict[str, Column]:
         frame = window.rowsBetween(Window.unboundedPreceding, last_row)
-        return {name: combine(name).over(frame) for name, (combine, _) in aggregates.items()}
+        return {name: aggregate.over(frame) for name, aggregate in combined.items()}
 
     last_row = 0 if inclusive else -1
-    if block is None:
+    if not split:
         return rows.withColumns(over(Window.partitionBy(*keys).orderBy(*order), last_row))
 
-    rows = rows.withColumns({"_block": block, "_is_row": F.lit(True)})
+    rows = with_range_block(rows, *keys, *order)
     carried = (
-        rows.groupBy(*keys, "_block")
-        .agg(*(combine(name).alias(name) for name, (combine, _) in aggregates.items()))
-        .withColumns(over(Window.partitionBy(*keys).orderBy("_block"), -1))
-        .where(" OR ".join(f"{name} IS NOT NULL" for name in aggregates))
+        rows.groupBy(*keys, "block")
+        .agg(*(aggregate.alias(name) for name, aggregate in combined.items()))
+        .withColumns(over(Window.partitionBy(*keys).orderBy("block"), -1))
+        .dropna(how="all", subset=list(aggregates))
+    )
+    within_block = Window.partitionBy(*keys, "block").orderBy(F.asc_nulls_first("_is_row"), *order)
+    return (
+        stack([rows.withColumn("_is_row", F.lit(True)), carried])
+        .withColumns(over(within_block, last_row))
+        .where("_is_row")
+        .drop("block", "_is_row")
     )
-    within_block = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first("_is_row"), *order)
-    return stack([rows, carried]).withColumns(over(within_block, last_row)).where("_is_row").drop("_block", "_is_row")
 
 
 def trailing(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
     reach: int,
     measures: Callable[[WindowSpec], Mapping[str, Column]],
 ) -> DataFrame:
     """Add window ``measures`` that look back at most ``reach`` rows of the same key.
 
-    Only the first ``reach`` rows of a block look beyond it. They are measured again in the much
-    shorter sequence made of every block's first and last ``reach`` rows.
+    The last ``reach`` rows before a block are copied to its front, and dropped again afterwards.
+    They are found among the last rows of the blocks before it.
     """
-    within_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    placed = rows.withColumn("_block", block).withColumns(
-        {
-            "_is_head": F.row_number().over(within_block) <= reach,
-            "_is_tail": F.lead("_block", reach).over(within_block).isNull(),
-        }
+    blocks = with_range_block(rows, *keys, *order)
+    row = F.struct(*keys, *order, *(column for column in rows.columns if column not in (*keys, *order)))
+    last_first = [F.desc(column) for column in (*keys, *order)]
+    tails = top_k(blocks, ["block"], last_first, max(reach, 1), "_from_end").select(*keys, "block", row.alias("_row"))
+    earlier_tails = F.collect_list("_tail").over(Window.partitionBy(*keys).orderBy("block").rowsBetween(-max(reach, 1), -1))
+    lead_ins = (
+        stack([tails, blocks.select(*keys, "block").distinct()])
+        .groupBy(*keys, "block")
+        .agg(F.collect_list("_row").alias("_tail"))
+        .withColumn("_earlier", earlier_tails)
+        .selectExpr("block", f"inline(slice(sort_array(flatten(_earlier), false), 1, {reach}))")
+    )
+    return (
+        stack([blocks.withColumn("_is_row", F.lit(True)), lead_ins])
+        .withColumns(measures(Window.partitionBy(*keys, "block").orderBy(*order)))
+        .where("_is_row")
+        .drop("block", "_is_row")
     )
-    inner = placed.withColumns(measures(within_block)).where("NOT _is_head")
-    edges = placed.where("_is_head OR _is_tail")
-    heads = edges.withColumns(measures(Window.partitionBy(*keys).orderBy(*order))).where("_is_head")
-    return inner.unionByName(heads).drop("_block", "_is_head", "_is_tail")
 
 
 def asof_join(
@@ -110,16 +109,13 @@ def asof_join(
     """
     details = [column for column in facts.columns if column not in (*keys, fact_time)]
     fact = f"struct({', '.join([fact_time, *details])})" if details else fact_time
+    # Facts come before the probes of their time. Those have any order, so that even they can be split.
     timeline = stack(
         [
-            probes.selectExpr("*", f"{probe_time} AS _at", "true AS _is_probe"),
-            facts.dropna(subset=[*keys, fact_time]).selectExpr(
-                *keys, f"{fact_time} AS _at", "false AS _is_probe", f"{fact} AS _fact"
-            ),
+            probes.selectExpr("*", f"{probe_time} AS _at", "hash(*) AS _probe_order"),
+            facts.dropna(subset=[*keys, fact_time]).distinct().selectExpr(*keys, f"{fact_time} AS _at", f"{fact} AS _fact"),
         ]
     )
-    order, block, nearest = F.asc("_at"), time_block("_at"), F.max
-    if forward:
-        order, block, nearest = F.desc("_at"), -block, F.min
-    matched = running(timeline, keys, [order, "_is_probe"], block, {"_fact": (nearest, F.col("_fact"))})
-    return matched.where("_is_probe").selectExpr(*probes.columns, "_fact.*" if details else f"_fact AS {fact_time}")
+    by_time, nearest = (F.desc_nulls_first("_at"), F.min) if forward else (F.asc_nulls_first("_at"), F.max)
+    matched = running(timeline, keys, [by_time, F.asc_nulls_first("_probe_order")], {"_fact": (nearest, F.col("_fact"))})
+    return matched.where("_probe_order IS NOT NULL").selectExpr(*probes.columns, "_fact.*" if details else f"_fact AS {fact_time}")

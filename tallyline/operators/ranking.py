@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import lookup
-from tallyline.operators.ordered import id_block
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
@@ -25,7 +24,9 @@ def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, percent:
     Rows shrink to a histogram first. The counts of coarse value blocks tell which block holds the
     answer, and only that block is sorted.
     """
-    histogram = rows.groupBy(*keys, value).count().withColumn("_block", id_block(value))
+    # Both the number of blocks and the values in one grow only with the square root of the range.
+    block = F.expr(f"floor(signum({value}) * sqrt(abs(CAST({value} AS double))))")
+    histogram = rows.groupBy(*keys, value).count().withColumn("_block", block)
     per_key = Window.partitionBy(*keys)
     deciding_block = (
         histogram.groupBy(*keys, "_block")

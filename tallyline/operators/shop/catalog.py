@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.ids import request_uuid
 from tallyline.operators.joins import lookup, stack
-from tallyline.operators.ordered import id_block, running
+from tallyline.operators.ordered import running
 from tallyline.operators.validation import Rule, one_of, uuid, validate
 from tallyline.operators.versions import patch_rows
 from tallyline.schemas import PRODUCT_STATUSES
-from tallyline.sources.scratch import materialize, materialize_measured
+from tallyline.sources.scratch import materialize_measured
 from tallyline.sources.snapshots import Change
 
 PRODUCT_OPERATIONS = ("CREATE_PRODUCT", "UPDATE_PRODUCT", "ARCHIVE_PRODUCT")
@@ -121,7 +121,7 @@ def catalog_change(products: DataFrame, requests: DataFrame) -> Change:
 def with_edited_values(rows: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     """Add ``edited_<field>``: the last non-null value among the earlier rows of the product, by ``seq``."""
     last_set = {f"edited_{name}": (F.max, F.expr(f"IF({name} IS NULL, NULL, struct(seq, {name}))")) for name in fields}
-    carried = running(rows, ["product_id"], ["seq"], id_block("seq"), last_set, inclusive=False)
+    carried = running(rows, ["product_id"], ["seq"], last_set, inclusive=False)
     return carried.withColumns({f"edited_{name}": F.col(f"edited_{name}.{name}") for name in fields})
 
 
@@ -129,7 +129,7 @@ def product_history(products: DataFrame, edits: DataFrame) -> DataFrame:
     """Every version of each product's ``TRACKED_FIELDS``, with the requests and times that bound it."""
     originals = products.selectExpr("id AS product_id", *(f"{name} AS original_{name}" for name in TRACKED_FIELDS))
     timeline = with_edited_values(edits.select("product_id", "seq", "requested_at", *TRACKED_FIELDS), TRACKED_FIELDS)
-    changes = materialize(
+    changes = (
         lookup(timeline, originals, "product_id", "inner")
         .where(" OR ".join(f"{name} != coalesce(edited_{name}, original_{name})" for name in TRACKED_FIELDS))
         .selectExpr(
@@ -139,7 +139,7 @@ def product_history(products: DataFrame, edits: DataFrame) -> DataFrame:
             "requested_at AS valid_from",
         )
     )
-    numbered = running(changes, ["product_id"], ["from_seq"], id_block("from_seq"), {"version_no": (F.sum, F.expr("1L"))})
+    numbered = running(changes, ["product_id"], ["from_seq"], {"version_no": (F.sum, F.expr("1L"))})
     first_versions = products.selectExpr("id AS product_id", "0L AS version_no", *TRACKED_FIELDS, "updated_at AS valid_from")
     endings = numbered.selectExpr("product_id", "version_no - 1 AS version_no", "from_seq AS to_seq", "valid_from AS valid_to")
     return (

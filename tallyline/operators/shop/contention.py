@@ -5,11 +5,9 @@ of uses left. A user has one account per operation type, whose balance records t
 the time remaining to a far horizon, so that "long enough ago" reads "balance high enough".
 """
 
-import logging
 from datetime import timedelta
-from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.times import epoch_micros
@@ -26,11 +24,9 @@ from tallyline.operators.ledger import (
     largest_group,
     set_balances,
 )
-from tallyline.operators.ordered import id_block, running
+from tallyline.operators.ordered import running
 from tallyline.operators.shop.backlog import Backlog
-from tallyline.sources.scratch import materialize_measured, materialize_together
-
-log = logging.getLogger(__name__)
+from tallyline.sources.scratch import materialize_together
 
 _HORIZON_MICROS = UNLIMITED // 4
 
@@ -67,14 +63,14 @@ def _contenders(backlog: Backlog) -> DataFrame:
     )
 
 
-def _with_order_state(verdicts: DataFrame, block: Column | None) -> DataFrame:
+def _with_order_state(verdicts: DataFrame, has_hot_order: bool) -> DataFrame:
     """Add what earlier verdicts did to each request's order: its ``last_update`` and whether it ``lost_promo``."""
     drops_promo = f"{_IS_ACCEPTED} AND NOT (may_keep_promo AND uses_left > 0)"
     earlier = {
         "last_update": (F.max, F.expr(f"IF({_IS_ACCEPTED}, struct(seq, map_entries(wanted) AS lines), NULL)")),
         "lost_promo": (F.max, F.expr(f"IF({drops_promo}, true, NULL)")),
     }
-    return running(verdicts, ["order_id"], ["seq"], block, earlier, inclusive=False)
+    return running(verdicts, ["order_id"], ["seq"], earlier, inclusive=False, split=has_hot_order)
 
 
 def _entries(guesses: DataFrame, stored_lines: DataFrame, cooldown_micros: int) -> DataFrame:
@@ -83,7 +79,7 @@ def _entries(guesses: DataFrame, stored_lines: DataFrame, cooldown_micros: int)
     Each has its ``kind`` and, as ``intent``, itself as it is posted for an accepted request.
     """
     is_new = "operation = 'CREATE_ORDER'"
-    new_order_of = f"IF({is_new}, user_id, NULL)"
+    new_order_of = f"IF({is_new}, {_USER_ACCOUNT}, NULL)"
     # A new order stays open for the rest of the backlog, so no later creation ever finds enough.
     user = entry_sql(_USER_ACCOUNT, SET, f"IF({is_new}, {UNLIMITED}, stamp + {cooldown_micros})", "stamp")
     use_promo = entry_sql(_PROMO_ACCOUNT, TAKE, 1, claim=new_order_of)
@@ -147,7 +143,6 @@ def settle_contention(backlog: Backlog, cooldown: timedelta, block_entries: int)
     cooldown_micros = cooldown // timedelta(microseconds=1)
     contenders = _contenders(backlog)
     has_hot_order = backlog.size > block_entries and largest_group(contenders, "order_id") > block_entries
-    order_block = id_block("seq") if has_hot_order else None
     no_refusals = F.expr("CAST(array() AS array<struct<kind: string, account: string, missing: bigint>>)")
 
     scarce = backlog.products.where("scarce")
@@ -157,30 +152,26 @@ def settle_contention(backlog: Backlog, cooldown: timedelta, block_entries: int)
             backlog.requests.selectExpr(f"{_PROMO_ACCOUNT} AS account", "max_uses - current_uses AS balance").dropna().distinct(),
         ]
     )
-    first_guess = _with_order_state(contenders.withColumns({"refusals": no_refusals, "uses_left": F.lit(1)}), order_block)
+    first_guess = _with_order_state(contenders.withColumns({"refusals": no_refusals, "uses_left": F.lit(1)}), has_hot_order)
     guesses, stored_lines, openings = materialize_together(first_guess, backlog.stored_lines.where("scarce"), openings)
     restocks = set_balances(backlog.restocks.selectExpr("product_id AS account", "seq", "stock AS balance"))
 
-    entries = stack([_entries(guesses, stored_lines, cooldown_micros), restocks])
-    ledger = Ledger(openings, entries, backlog.size, block_entries)
-    for pass_no in count(1):
+    def entries(guessed: DataFrame) -> DataFrame:
+        return stack([_entries(guessed, stored_lines, cooldown_micros), restocks])
+
+    def one_pass(guessed: DataFrame) -> DataFrame:
         verdicts = (
-            guesses.selectExpr(*contenders.columns, f"struct({_IS_ACCEPTED} AS accepted, last_update.seq, lost_promo) AS guessed")
-            .join(_findings(ledger.post(entries)), "seq", "left")
+            guessed.selectExpr(*contenders.columns, f"struct({_IS_ACCEPTED} AS accepted, last_update.seq, lost_promo) AS guessed")
+            .join(_findings(ledger.post(entries(guessed))), "seq", "left")
             .withColumn("refusals", F.coalesce("refusals", no_refusals))
         )
-        # An order's stored lines were only freed if its request had been guessed to succeed.
-        had_its_effect = f"IF({_IS_ACCEPTED}, all_applied AND (guessed.accepted OR operation = 'CREATE_ORDER'), none_applied)"
-        saw_its_order = "guessed.seq <=> last_update.seq AND guessed.lost_promo <=> lost_promo"
-        guesses, measured = materialize_measured(
-            _with_order_state(verdicts, order_block), mistakes=f"count_if(NOT ({had_its_effect} AND {saw_its_order}))"
-        )
-        log.info("order pass %d left %d mistakes", pass_no, measured["mistakes"])
-        if measured["mistakes"] == 0 and ledger.aligned:
-            break
-        entries = stack([_entries(guesses, stored_lines, cooldown_micros), restocks])
+        return _with_order_state(verdicts, has_hot_order)
 
-    return guesses.selectExpr(
+    # An order's stored lines were only freed if its request had been guessed to succeed.
+    had_its_effect = f"IF({_IS_ACCEPTED}, all_applied AND (guessed.accepted OR operation = 'CREATE_ORDER'), none_applied)"
+    saw_its_order = "guessed.seq <=> last_update.seq AND guessed.lost_promo <=> lost_promo"
+    ledger = Ledger(openings, entries(guesses), backlog.size, block_entries)
+    return ledger.settle(guesses, one_pass, f"{had_its_effect} AND {saw_its_order}").selectExpr(
         "seq",
         f"last_stamp < stamp + {cooldown_micros} AS repeats_too_soon",
         f"operation = 'CREATE_ORDER' AND last_stamp < {UNLIMITED} AS ordered_before",

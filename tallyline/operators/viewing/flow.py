@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.graphs import page_rank
-from tallyline.operators.ordered import time_block, trailing
+from tallyline.operators.ordered import trailing
 from tallyline.operators.viewing.events import IS_START, without_copies
 
 
@@ -18,7 +18,6 @@ def movie_transitions(events: DataFrame) -> DataFrame:
         starts,
         ["user_id"],
         ["event_time", "event_id"],
-        time_block("event_time"),
         reach=1,
         measures=lambda window: {"previous": F.lag("movie_id").over(window)},
     )

@@ -36,10 +36,11 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._files.isFile(self._at(name))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among those matching a glob pattern."""
+    def find(self, pattern: str) -> list[str]:
+        """The files that match a glob pattern, sorted."""
         found = self._files.globStatus(self._at(pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
+        paths = [found[place].getPath().toString() for place in range(len(found))] if found else []
+        return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))

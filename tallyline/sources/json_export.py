@@ -1,11 +1,14 @@
 """Each day's metrics as one JSON document at ``daily/<date>/aggregates.json``."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.times import iso_micros
 from tallyline.sources.files import Folder, WorkFolder
 
+# A day's metrics are a handful of rows, so a few tasks write all days whatever the size of the cluster.
+DAY_WRITERS = 8
+
 _DOCUMENT = "array<struct<date: date, metric_name: string, metric_value: double, computed_at: string>>"
 
 
@@ -28,25 +31,18 @@ def export_days(metrics: DataFrame, export_root: str) -> None:
     )
     document = """to_json(sort_array(collect_list(struct(date, metric_name, metric_value, computed_at))),
                           map('ignoreNullFields', 'false')) AS document"""
-    written = Observation()
-    documents = (
-        entries.repartition(spark.sparkContext.defaultParallelism, "date")
-        .groupBy("date")
-        .agg(F.expr(document))
-        .observe(written, F.collect_set("date").alias("days"))
-    )
+    documents = entries.repartition(DAY_WRITERS, "date").groupBy("date").agg(F.expr(document))
     root = Folder(spark, export_root)
     with WorkFolder(spark, export_root, "_staging") as staging:
-        documents.write.mode("append").partitionBy("date").text(staging.path, compression="none")
-        for day in written.get["days"]:
-            part = staging.last_name(f"date={day}/part-*")
-            root.rename(f"{staging.name}/date={day}/{part}", _file_path(day), replace=True)
+        documents.write.partitionBy("date").text(f"{staging.path}/days", compression="none")
+        for file in staging.find("days/date=*/part-*"):
+            day = file.split("/")[1].removeprefix("date=")
+            root.rename(f"{staging.name}/{file}", _file_path(day), replace=True)
 
 
 def read_export(spark: SparkSession, export_root: str) -> DataFrame:
     """The exported documents, one row per array element."""
-    pattern = _file_path("*")
-    paths = [f"{export_root}/daily"] if Folder(spark, export_root).last_name(pattern) else []
+    paths = [f"{export_root}/daily"] if Folder(spark, export_root).exists("daily") else []
     files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True, pathGlobFilter="aggregates.json")
     location = "substring_index(_metadata.file_path, '/', -3)" if paths else "value"
     return files.selectExpr(

@@ -36,10 +36,10 @@ class SnapshotStore:
         self._spark = spark
         self._root = Folder(spark, root)
         self._seed_dir = seed_dir
-        newest = self._root.last_name("_snapshots/*.json")
+        published = self._root.find("_snapshots/*.json")
         self._snapshot = {"version": 0, "batches": {}, "tables": {}}
-        if newest:
-            self._snapshot = json.loads(self._root.read_text(f"_snapshots/{newest}"))
+        if published:
+            self._snapshot = json.loads(self._root.read_text(published[-1]))
 
     @property
     def version(self) -> int:
@@ -81,6 +81,10 @@ class SnapshotStore:
         self._root.rename(f"_snapshots/{attempt}.pending", f"_snapshots/{version:010d}.json")
         self._snapshot = snapshot
 
+    def consolidate(self, *names: str) -> None:
+        """Rewrite tables that many appends have spread over many folders; their rows stay the same."""
+        self.commit(Change(replace={name: self.read(name).hint("rebalance") for name in names}))
+
     def _appended(self, name: str, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """What to write for an append, and the folders that stay. The first one takes over the seed's rows."""
         if self.holds(name):

@@ -43,7 +43,7 @@ class Batch(NamedTuple):
 
 
 def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[Batch], object], pace: Pace = CATCH_UP) -> None:
-    """Call ``handle`` for every batch. It must leave the same result when it gets a batch twice."""
+    """Call ``handle`` with every batch's new or changed rows. It must leave the same result when it gets a batch twice."""
     spark = stream.sparkSession
 
     def handle_batch(rows: DataFrame, number: int) -> None:
@@ -51,7 +51,8 @@ def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[Batch], ob
             handle(Batch(rows, spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
+    writer.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
 
 
 def commit_batches(

@@ -1,4 +1,4 @@
-"""Streams over the viewing events: playbacks, completions and trending movies.
+"""Streams over the viewing events: hourly activity, playbacks, completions and trending movies.
 
 Their tables only grow, so a batch writes in proportion to its own size.
 """
@@ -18,13 +18,16 @@ from tallyline.operators.viewing.playback import VIEWING
 from tallyline.sources.event_table import append_events, with_event_date
 from tallyline.sources.scratch import materialize, output_folder
 from tallyline.sources.snapshots import Change, SnapshotStore
-from tallyline.sources.tables import stream_table
+from tallyline.sources.tables import read_if_present, stream_table, write_load
 from tallyline.streaming.ingest import first_copies
-from tallyline.streaming.runner import CATCH_UP, Batch, Pace, commit_batches
+from tallyline.streaming.runner import CATCH_UP, Batch, Pace, commit_batches, run_batches
 
 TREND_WINDOW_HOURS = 24
 TREND_SLIDE_HOURS = 6
 
+# Clients that were offline deliver their events up to nine days late.
+MAX_LATENESS = timedelta(days=10)
+
 
 def _earliest(rows: DataFrame, time: str, less_seconds: int = 0) -> Column:
     """A batch's first time as a scalar, which the scan of a stored table uses to skip older files."""
@@ -35,6 +38,34 @@ def _of_same_viewings(stored: DataFrame, events: DataFrame) -> DataFrame:
     return lookup(stored, events.select(*VIEWING).distinct(), VIEWING, "left_semi")
 
 
+def stream_hourly_activity(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    max_lateness: timedelta = MAX_LATENESS,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Keep live counts of events, starts and finishes per hour and device, for monitoring; returns them.
+
+    The counts live in Spark's state store, so a batch reads no table and can run every few seconds.
+    In exchange an hour is final once the stream is ``max_lateness`` past it: later events are not counted.
+    """
+    root = output_folder(spark, output_dir, "hourly-activity")
+    table = f"{root}/hourly_activity"
+    counts = (
+        stream_table(spark, data_dir, "movie_events", pace.source_options)
+        .withColumn("instant", F.timestamp_seconds(epoch_seconds("event_time")))
+        .withWatermark("instant", f"{max_lateness // timedelta(seconds=1)} seconds")
+        .groupBy(F.window("instant", "1 hour"), "device_type")
+        .agg(F.count("*").alias("events"), F.expr(f"count_if({IS_START}) AS starts"), F.expr(f"count_if({IS_FINISH}) AS finishes"))
+        .select(from_epoch_seconds("unix_seconds(window.start)").alias("hour_start"), "device_type", "events", "starts", "finishes")
+    )
+    run_batches(counts, f"{root}/checkpoints/hourly-activity", lambda batch: write_load(batch.rows, table, batch.load), pace)
+    # Counts only grow, so the greatest is the newest.
+    return latest_version(read_if_present(spark, table, counts.schema).drop("load"), ["hour_start", "device_type"], ["events"])
+
+
 def stream_playback_sessions(
     spark: SparkSession,
     data_dir: str,

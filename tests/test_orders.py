@@ -107,6 +107,14 @@ def test_later_runs_apply_only_new_requests(spark, tmp_path):
     assert_job_is_serial(spark, orders.replay_shop_requests, ALL_OPERATIONS, data_dir, output_dir)
 
 
+def test_user_and_order_may_share_an_id(spark, tmp_path):
+    create = {"operation": "CREATE_ORDER", "user_id": uid(1), "cart": cart((1, 1)), "promo_code": "CODE_1"}
+    requests = in_order({"operation": "CANCEL_ORDER", "user_id": uid(2), "target_id": uid(1)}, create, create)
+    stored = {"products": [product(1)], "promo_codes": [promo(1, current_uses=5)], "shop_orders": [order(1, user=2, promo_code_id=uid(1))]}
+    data_dir = make_data(tmp_path / "data", **stored, api_requests=requests)
+    assert_job_is_serial(spark, orders.replay_shop_requests, ALL_OPERATIONS, data_dir, tmp_path / "out")
+
+
 def test_worked_examples(spark, tmp_path):
     def create(user, *lines, **values):
         return {"operation": "CREATE_ORDER", "user_id": uid(user), "cart": cart(*lines), **values}

@@ -22,6 +22,15 @@ def test_failed_change_leaves_no_trace(spark, tmp_path):
     assert (reader.version, reader.read("a").count(), reader.read("b").count()) == (2, 5, 7)
 
 
+def test_consolidation_keeps_the_rows_in_fewer_files(spark, tmp_path):
+    store = SnapshotStore(spark, tmp_path)
+    for batch_no in range(3):
+        store.commit(Change(append={"a": spark.range(2)}), {"stream": batch_no})
+    store.consolidate("a")
+    assert (store.read("a").count(), len(store.read("a").inputFiles())) == (6, 1)
+    assert store.has_applied("stream", 2) and not store.has_applied("stream", 3)
+
+
 def test_reader_keeps_its_version_and_cannot_overwrite_a_newer_one(spark, tmp_path):
     SnapshotStore(spark, tmp_path).commit(Change(replace={"a": spark.range(1)}))
     stale = SnapshotStore(spark, tmp_path)

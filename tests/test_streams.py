@@ -1,7 +1,8 @@
 """Each stream ends with the batch result, however its input is split and wherever it is stopped."""
 
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -54,6 +55,17 @@ def test_event_streams(feed, job):
     assert_matches_statement(*feed(job, "movie_events", movie_events=random_events(2)), job.__name__)
 
 
+def test_hourly_activity_within_its_lateness(feed):
+    job = partial(viewing.stream_hourly_activity, max_lateness=timedelta(days=50))
+    assert_matches_statement(*feed(job, "movie_events", movie_events=random_events(2)), "stream_hourly_activity")
+
+
+def test_hourly_activity_closes_old_hours(feed):
+    events = [event("u", "LIKED", f"2025-01-{day}") for day in (10, 30, 30, 30, 21, 10)]
+    result, _ = feed(viewing.stream_hourly_activity, "movie_events", movie_events=events)
+    assert {row["hour_start"].day: row["events"] for row in rows_of(result)} == {10: 1, 21: 1, 30: 3}
+
+
 def test_catalog_changes(feed):
     assert_matches_statement(*feed(services.stream_catalog_changes, "api_requests", **crowded_shop(2)), "stream_catalog_changes")
 
