@@ -27,7 +27,10 @@ _READERS = {
     datetime: (datetime.fromisoformat, "ISO time in UTC"),
     timedelta: (lambda text: timedelta(seconds=float(text)), "seconds"),
     Sequence[str]: (lambda text: text.split(","), "comma-separated list"),
-    Location: (lambda text: Location(**json.loads(text)) if text.startswith("{") else Location(text), 'path or {"format", "path", "options"}'),
+    Location: (
+        lambda text: Location(**json.loads(text)) if text.startswith("{") else Location(text),
+        'path or {"format", "path", "options"}',
+    ),
     Pace: (lambda text: Pace(**json.loads(text)), '{"every", "files_per_batch"}'),
 }
 
@@ -61,7 +64,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     described = " or ".join(form for _, form in readers)
     if not is_required and parameter.default is not None:
         described += f" (default: {parameter.default})"
-    command.add_argument(f"--{parameter.name.replace('_', '-')}", type=option, required=is_required, default=argparse.SUPPRESS, help=described)
+    command.add_argument(
+        f"--{parameter.name.replace('_', '-')}",
+        type=option,
+        required=is_required,
+        default=argparse.SUPPRESS,
+        help=described,
+    )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

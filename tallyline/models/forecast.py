@@ -34,14 +34,20 @@ def forecast_daily_users(events: DataFrame) -> Fitted:
         .agg(F.expr("map_from_entries(collect_list(struct(day, users))) AS users"))
         .selectExpr("device_type", "users", f"explode(sequence({-TRAINING_DAYS}, {HORIZON_DAYS - 1})) AS day")
         .selectExpr("device_type", "day", "coalesce(users[day], 0) AS actual_users")
-        .selectExpr("*", "IF(day < 0 AND actual_users > 0, day, NULL) AS x", "IF(x IS NULL, NULL, ln(actual_users)) AS y")
+        .selectExpr(
+            "*", "IF(day < 0 AND actual_users > 0, day, NULL) AS x", "IF(x IS NULL, NULL, ln(actual_users)) AS y"
+        )
     )
 
     whole = Window.partitionBy("device_type")
     weekday = Window.partitionBy("device_type", F.pmod("day", F.lit(7)))
-    slope = F.try_divide(F.sum(F.expr("(x - mean_x) * (y - mean_y)")).over(whole), F.sum(F.expr("pow(x - mean_x, 2)")).over(whole))
+    slope = F.try_divide(
+        F.sum(F.expr("(x - mean_x) * (y - mean_y)")).over(whole), F.sum(F.expr("pow(x - mean_x, 2)")).over(whole)
+    )
     forecast = materialize(
-        series.withColumns({f"mean_{axis}": F.coalesce(F.avg(axis).over(weekday), F.avg(axis).over(whole)) for axis in "xy"})
+        series.withColumns(
+            {f"mean_{axis}": F.coalesce(F.avg(axis).over(weekday), F.avg(axis).over(whole)) for axis in "xy"}
+        )
         .withColumn("slope", F.coalesce(slope, F.lit(0)) * TREND_DAMPING)
         .where("day >= 0")
         .select(

@@ -24,7 +24,9 @@ TEST_BOOKING_DAYS = 7
 _REGULARISATION = 0.001
 
 
-def _predict(examples: DataFrame, features: Mapping[str, str], label: str, shown: list[str], probability: str) -> Fitted:
+def _predict(
+    examples: DataFrame, features: Mapping[str, str], label: str, shown: list[str], probability: str
+) -> Fitted:
     """Learn ``label`` from the rows where ``is_training`` holds, and score the others."""
     vector = f"CAST(array({', '.join(features.values())}) AS array<double>) AS features"
     examples, counted = materialize_measured(
@@ -69,12 +71,17 @@ def predict_viewer_return(events: DataFrame) -> Fitted:
         .groupBy("user_id", "event_date")
         .agg(F.expr(f"struct(event_date AS cohort_date, count(*) AS events, {', '.join(counts)}) AS day"))
         .groupBy("user_id")
-        .agg(F.expr("min(IF(day.VIEW_STARTED > 0, day, NULL)) AS first_day"), F.collect_list("event_date").alias("active_days"))
+        .agg(
+            F.expr("min(IF(day.VIEW_STARTED > 0, day, NULL)) AS first_day"),
+            F.collect_list("event_date").alias("active_days"),
+        )
         .select("user_id", "active_days", "first_day.*")
         .where(between_days("cohort_date", None, last_cohort))
         .withColumns(
             {
-                "returned": F.expr(f"exists(active_days, day -> datediff(day, cohort_date) BETWEEN 1 AND {RETURN_WITHIN_DAYS})"),
+                "returned": F.expr(
+                    f"exists(active_days, day -> datediff(day, cohort_date) BETWEEN 1 AND {RETURN_WITHIN_DAYS})"
+                ),
                 "is_training": between_days("cohort_date", None, last_cohort - timedelta(days=TEST_COHORT_DAYS)),
             }
         )

@@ -79,15 +79,22 @@ def recommend_movies(events: DataFrame, length: int = LIST_LENGTH, test_days: in
     in_history = between_days("event_date", None, last_event_day(events) - timedelta(days=test_days))
     starts = events.where(IS_START)
     seen, measured = materialize_measured(
-        starts.where(in_history).groupBy("user_id", "movie_id").agg(F.min("event_time").alias("first_start")), rows="count(*)"
+        starts.where(in_history).groupBy("user_id", "movie_id").agg(F.min("event_time").alias("first_start")),
+        rows="count(*)",
     )
     neighbours, popular = materialize_together(_neighbours(seen), _most_popular_unseen(seen, length))
     votes = [
         lookup(seen, neighbours, "movie_id", "inner").selectExpr("user_id", "related AS movie_id", "affinity AS score"),
-        popular.select("user_id", "movie_id", (F.col("starters") * POPULARITY_WEIGHT / max(measured["rows"], 1)).alias("score")),
+        popular.select(
+            "user_id", "movie_id", (F.col("starters") * POPULARITY_WEIGHT / max(measured["rows"], 1)).alias("score")
+        ),
         seen.selectExpr("user_id", "movie_id", "true AS is_seen"),
     ]
-    scores = stack(votes).groupBy("user_id", "movie_id").agg(F.expr("round(sum(score), 12) AS score"), F.max("is_seen").alias("is_seen"))
+    scores = (
+        stack(votes)
+        .groupBy("user_id", "movie_id")
+        .agg(F.expr("round(sum(score), 12) AS score"), F.max("is_seen").alias("is_seen"))
+    )
     ranked = top_k(scores.where("is_seen IS NULL"), ["user_id"], [F.desc("score"), "movie_id"], length, "movie_rank")
     lists = materialize(ranked.select("user_id", "movie_rank", "movie_id", "score"))
     return Fitted(lists, _hits({"model": lists, "popularity": popular}, seen, starts.where(~in_history)))

@@ -21,6 +21,10 @@ _COORDINATES = ("finish_share", "like_share", "search_share", "ln(active_days)")
 _STARTS = ("k-means||", "k-means||", "random")
 
 
+def _per_coordinate(aggregate: str) -> str:
+    return f"array({', '.join(map(aggregate.format, _COORDINATES))})"
+
+
 def _fit(points: DataFrame, segments: int, seed: int, start: str) -> tuple[int, float, KMeansModel]:
     model = KMeans(k=segments, seed=seed, initMode=start, maxIter=100, tol=1e-3, weightCol="count").fit(points)
     unused = segments - sum(size > 0 for size in model.summary.clusterSizes)
@@ -41,18 +45,25 @@ def segment_viewers(events: DataFrame, segments: int = SEGMENTS) -> Fitted:
             F.expr("count_if(event_type = 'SEARCHED') / count(*) AS search_share"),
             F.expr("size(collect_set(event_date)) AS active_days"),
         ),
-        means=f"array({', '.join(f'coalesce(avg({value}), 0)' for value in _COORDINATES)})",
-        scales=f"array({', '.join(f'IF(min({value}) < max({value}), 1 / stddev_pop({value}), 0)' for value in _COORDINATES)})",
+        means=_per_coordinate("coalesce(avg({0}), 0)"),
+        scales=_per_coordinate("IF(min({0}) < max({0}), 1 / stddev_pop({0}), 0)"),
     )
     if any(measured["scales"]):
-        scaled = ((F.expr(value) - mean) * scale for value, mean, scale in zip(_COORDINATES, measured["means"], measured["scales"]))
+        scaled = (
+            (F.expr(value) - mean) * scale
+            for value, mean, scale in zip(_COORDINATES, measured["means"], measured["scales"])
+        )
         point = array_to_vector(F.array(*scaled))
         points, counted = materialize_measured(users.groupBy(*_TRAITS).count(), points="count(*)")
         fit = partial(_fit, points.withColumn("features", point), min(segments, counted["points"]))
         fits = run_together(events.sparkSession, [partial(fit, seed, start) for seed, start in enumerate(_STARTS)])
         *_, model = min(fits, key=lambda fitted: fitted[:2])
-        segmented = model.transform(users.withColumn("features", point)).selectExpr(*users.columns, "prediction AS segment")
+        segmented = model.transform(users.withColumn("features", point)).selectExpr(
+            *users.columns, "prediction AS segment"
+        )
     else:
         segmented = users.withColumn("segment", F.lit(0))
-    report = segmented.groupBy("segment").agg(F.count("*").alias("users"), *(F.avg(name).alias(f"mean_{name}") for name in _TRAITS))
+    report = segmented.groupBy("segment").agg(
+        F.count("*").alias("users"), *(F.avg(name).alias(f"mean_{name}") for name in _TRAITS)
+    )
     return Fitted(segmented, report)

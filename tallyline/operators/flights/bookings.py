@@ -19,6 +19,7 @@ from tallyline.sources.snapshots import Change
 SEAT_OPERATIONS = ("RESERVE_SEATS", "RELEASE_SEATS", "CREATE_BOOKING", "CANCEL_BOOKING")
 
 _TOTAL_PRICE = f"CAST(price * seat_count AS {AMOUNT})"
+_STAMPS = ("requested_at AS created_at", "requested_at AS updated_at")
 
 
 @dataclass(frozen=True)
@@ -39,8 +40,16 @@ def validate_seat_requests(requests: DataFrame) -> DataFrame:
     for_bookings = [
         not_blank("user_id"),
         Rule("flight_id", F.isnotnull("flight_id"), "must be given"),
-        Rule("passenger_name", ~is_blank("passenger_name") & (F.length("passenger_name") <= 255), "must have 1 to 255 characters and not be blank"),
-        Rule("passenger_email", is_email("passenger_email") & (F.length("passenger_email") <= 255), "must be an email address of at most 255 characters"),
+        Rule(
+            "passenger_name",
+            ~is_blank("passenger_name") & (F.length("passenger_name") <= 255),
+            "must have 1 to 255 characters and not be blank",
+        ),
+        Rule(
+            "passenger_email",
+            is_email("passenger_email") & (F.length("passenger_email") <= 255),
+            "must be an email address of at most 255 characters",
+        ),
     ]
     rules = [
         Rule("seat_count", F.expr("seat_count >= 1"), "must be at least 1").only_for("CREATE_BOOKING", "RESERVE_SEATS"),
@@ -54,7 +63,11 @@ def price_bookings(requests: DataFrame, flights: DataFrame) -> DataFrame:
     valid, _ = split_valid(validate_seat_requests(requests))
     fares = flights.selectExpr("id AS flight_id", "price")
     return lookup(valid.select("seq", "flight_id", "seat_count"), fares, "flight_id").selectExpr(
-        "seq", "IF(price IS NULL, 'NOT_FOUND', 'OK') AS outcome", "flight_id", "seat_count", f"{_TOTAL_PRICE} AS total_price"
+        "seq",
+        "IF(price IS NULL, 'NOT_FOUND', 'OK') AS outcome",
+        "flight_id",
+        "seat_count",
+        f"{_TOTAL_PRICE} AS total_price",
     )
 
 
@@ -62,16 +75,23 @@ def find_replays(requests: DataFrame, reservations: DataFrame) -> DataFrame:
     """Whether each valid reservation request repeats a stored one, and whether it does so with other arguments."""
     valid, _ = split_valid(validate_seat_requests(requests))
     asked = valid.selectExpr("seq", "target_id AS booking_id", "struct(flight_id, seat_count) AS asked")
-    stored = reservations.selectExpr("booking_id", "id AS reservation_id", "status AS reservation_status", "struct(flight_id, seat_count) AS stored")
+    stored = reservations.selectExpr(
+        "booking_id", "id AS reservation_id", "status AS reservation_status", "struct(flight_id, seat_count) AS stored"
+    )
     return lookup(asked, stored, "booking_id").selectExpr(
-        "seq", "booking_id", "stored IS NOT NULL AS is_replay", "reservation_id", "reservation_status", "asked != stored AS arguments_differ"
+        "seq",
+        "booking_id",
+        "stored IS NOT NULL AS is_replay",
+        "reservation_id",
+        "reservation_status",
+        "asked != stored AS arguments_differ",
     )
 
 
-def _commands(tables: FlightTables, requests: DataFrame, per_flight: bool) -> DataFrame:
-    """Join requests to the stored reservations, bookings and flights, and give each its role."""
+def _checked(requests: DataFrame) -> DataFrame:
+    """Validated requests, each with the ``booking_id`` that it names or would create."""
     is_booking = F.expr("operation = 'CREATE_BOOKING'")
-    checked = validate_seat_requests(requests).select(
+    return validate_seat_requests(requests).select(
         "seq",
         "requested_at",
         "operation",
@@ -82,21 +102,31 @@ def _commands(tables: FlightTables, requests: DataFrame, per_flight: bool) -> Da
         F.col("flight_id").alias("asked_flight_id"),
         "seat_count",
     )
-    first_cancellations = (
+
+
+def _first_cancellations(requests: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The stored bookings that someone cancels, with the ``cancel_seq`` of the only attempt that can succeed."""
+    return (
         requests.where("operation = 'CANCEL_BOOKING'")
         .groupBy(F.col("target_id").alias("id"))
         .agg(F.min("seq").alias("cancel_seq"))
-        .join(tables.bookings, "id")
+        .join(bookings, "id")
         .selectExpr("id AS booking_id", "status AS booking_status", "cancel_seq")
     )
+
+
+def _commands(tables: FlightTables, requests: DataFrame, per_flight: bool) -> DataFrame:
+    """Join requests to the stored reservations, bookings and flights, and give each its role."""
+    checked = lookup(_checked(requests), _first_cancellations(requests, tables.bookings), "booking_id")
     stored = tables.seat_reservations.selectExpr("booking_id", "struct(flight_id, seat_count, status) AS stored")
-    reservation_key = ["booking_id"]
+    reservation_key, booking_key = ["booking_id"], "'/' || booking_id"
     if per_flight:
         stored = stored.selectExpr("*", "stored.flight_id AS asked_flight_id")
         reservation_key.append("asked_flight_id")
+        booking_key = f"concat_ws('', asked_flight_id, {booking_key})"
 
     takes = "operation IN ('RESERVE_SEATS', 'CREATE_BOOKING')"
-    joined = lookup(lookup(checked, first_cancellations, "booking_id"), stored, reservation_key).selectExpr(
+    joined = lookup(checked, stored, reservation_key).selectExpr(
         "*",
         "(booking_status = 'CONFIRMED' AND seq = cancel_seq) <=> true AS cancels",
         f"IF({takes} OR {per_flight}, asked_flight_id, stored.flight_id) AS id",
@@ -104,7 +134,6 @@ def _commands(tables: FlightTables, requests: DataFrame, per_flight: bool) -> Da
     flights = tables.flights.selectExpr("id", "id AS flight_id", "total_seats", "available_seats", "price")
     return lookup(joined, flights, "id").selectExpr(
         *checked.columns,
-        "booking_status",
         "cancels",
         "stored.status AS stored_status",
         f"{_TOTAL_PRICE} AS total_price",
@@ -118,7 +147,7 @@ def _commands(tables: FlightTables, requests: DataFrame, per_flight: bool) -> Da
                  WHEN operation = 'CANCEL_BOOKING' AND NOT cancels THEN {LOOK}
                  WHEN NOT is_stored OR stored.status = 'ACTIVE' AND flight_id IS NOT NULL THEN {GIVE}
                  ELSE {LOOK} END AS role""",
-        f"IF(role = {LOOK}, CAST(seq AS string), concat_ws(' ', 'id', {'asked_flight_id, ' if per_flight else ''}'is', booking_id)) AS booking_key",
+        f"IF(is_valid AND booking_id IS NOT NULL, {booking_key}, CAST(seq AS string)) AS booking_key",
     )
 
 
@@ -130,12 +159,13 @@ def decide_seat_requests(
     A booking id has one reservation across all flights. With ``per_flight`` every flight keeps its
     own ids instead, a request sees only the flight that it names, and always learns the seats left.
     """
-    is_lost = f"{per_flight} AND flight_id IS NULL"
     outcome = f"""CASE
         WHEN NOT is_valid THEN IF(operation = 'CREATE_BOOKING', 'VALIDATION_ERROR', 'INVALID_ARGUMENT')
-        WHEN operation = 'CANCEL_BOOKING' THEN IF(cancels, 'CANCELLED', IF(booking_status IS NULL, 'NOT_FOUND', 'CONFLICT'))
+        WHEN cancels THEN 'CANCELLED'
+        WHEN operation = 'CANCEL_BOOKING' THEN IF(booking_status IS NULL, 'NOT_FOUND', 'CONFLICT')
         WHEN operation = 'RELEASE_SEATS' THEN IF(released, 'RELEASED', 'NOT_FOUND')
-        WHEN holder IS NOT NULL AND NOT ({is_lost}) THEN 'REPLAYED'
+        WHEN {per_flight} AND flight_id IS NULL THEN 'NOT_FOUND'
+        WHEN holder IS NOT NULL THEN 'REPLAYED'
         WHEN flight_id IS NULL THEN 'NOT_FOUND'
         WHEN NOT granted THEN 'RESOURCE_EXHAUSTED'
         ELSE IF(operation = 'CREATE_BOOKING', 'CONFIRMED', 'RESERVED') END"""
@@ -151,7 +181,7 @@ def decide_seat_requests(
         "IF(released, holder.seats, NULL) AS seats_released",
         f"IF(granted OR released OR outcome = 'RESOURCE_EXHAUSTED' OR {per_flight}, seats_left, NULL) AS seats_left",
         """CASE WHEN granted THEN 'ACTIVE' WHEN released THEN 'RELEASED'
-                WHEN outcome = 'REPLAYED' THEN coalesce(stored_status, IF(still_held, 'ACTIVE', 'RELEASED'))
+                WHEN outcome = 'REPLAYED' THEN IF(was_released, 'RELEASED', coalesce(stored_status, 'ACTIVE'))
            END AS reservation_status""",
         "IF(outcome = 'CONFIRMED', total_price, NULL) AS total_price",
         "IF(outcome = 'CONFIRMED', passenger, NULL) AS passenger",
@@ -168,6 +198,27 @@ def with_current_seats(flights: DataFrame, outcomes: DataFrame) -> DataFrame:
     return patch_rows(flights, closing)
 
 
+def _new_reservations(stored: DataFrame, outcomes: DataFrame, first_seq: int) -> DataFrame:
+    """The granted reservations. Their ids continue the stored ones, with the gaps that ``seq`` has."""
+    last_id = stored.selectExpr("coalesce(max(id), 0)").scalar()
+    return (
+        outcomes.where("seats_taken IS NOT NULL")
+        .withColumn("id", F.col("seq") - first_seq + 1 + last_id)
+        .selectExpr("id", "flight_id", "booking_id", "seats_taken AS seat_count", "'ACTIVE' AS status", *_STAMPS)
+    )
+
+
+def _new_bookings(outcomes: DataFrame) -> DataFrame:
+    booked = ("flight_id", "seats_taken AS seat_count", "total_price", "'CONFIRMED' AS status")
+    return outcomes.where("outcome = 'CONFIRMED'").selectExpr("booking_id AS id", "passenger.*", *booked, *_STAMPS)
+
+
+def _with_status(table: DataFrame, key: str, outcomes: DataFrame, status: str) -> DataFrame:
+    """Give the rows of some outcomes' booking ids a new status, and stamp them."""
+    patches = outcomes.selectExpr(f"booking_id AS {key}", f"'{status}' AS status", "requested_at AS updated_at")
+    return patch_rows(table, patches, [key])
+
+
 def flight_change(tables: FlightTables, outcomes: DataFrame) -> Change:
     """The new tables and the ``seat_outcomes``. A table that only gains rows is appended to, not rewritten."""
     happened = outcomes.selectExpr(
@@ -179,26 +230,18 @@ def flight_change(tables: FlightTables, outcomes: DataFrame) -> Change:
     ).first()
     replace = {"flights": with_current_seats(tables.flights, outcomes)}
     append = {"seat_outcomes": outcomes.drop("passenger")}
-    stamps = ("requested_at AS created_at", "requested_at AS updated_at")
 
-    last_id = tables.seat_reservations.selectExpr("coalesce(max(id), 0)").scalar()
-    granted = (
-        outcomes.where("seats_taken IS NOT NULL")
-        .withColumn("id", F.col("seq") - happened.first_seq + 1 + last_id)
-        .selectExpr("id", "flight_id", "booking_id", "seats_taken AS seat_count", "'ACTIVE' AS status", *stamps)
-    )
+    granted = _new_reservations(tables.seat_reservations, outcomes, happened.first_seq)
     if happened.releases:
-        released = outcomes.where("seats_released IS NOT NULL").selectExpr("booking_id", "'RELEASED' AS status", stamps[1])
-        replace["seat_reservations"] = patch_rows(tables.seat_reservations.unionByName(granted), released, ["booking_id"])
+        reservations = tables.seat_reservations.unionByName(granted)
+        releases = outcomes.where("seats_released IS NOT NULL")
+        replace["seat_reservations"] = _with_status(reservations, "booking_id", releases, "RELEASED")
     elif happened.grants:
         append["seat_reservations"] = granted
 
-    booked = outcomes.where("outcome = 'CONFIRMED'").selectExpr(
-        "booking_id AS id", "passenger.*", "flight_id", "seats_taken AS seat_count", "total_price", "'CONFIRMED' AS status", *stamps
-    )
     if happened.cancellations:
-        cancelled = outcomes.where("outcome = 'CANCELLED'").selectExpr("booking_id AS id", "'CANCELLED' AS status", stamps[1])
-        replace["bookings"] = patch_rows(tables.bookings, cancelled).unionByName(booked)
+        bookings = _with_status(tables.bookings, "id", outcomes.where("outcome = 'CANCELLED'"), "CANCELLED")
+        replace["bookings"] = bookings.unionByName(_new_bookings(outcomes))
     elif happened.bookings:
-        append["bookings"] = booked
+        append["bookings"] = _new_bookings(outcomes)
     return Change(replace, append)

@@ -24,12 +24,23 @@ _ISSUES = {
 
 def reconcile_bookings(bookings: DataFrame, reservations: DataFrame) -> DataFrame:
     """One row per booking id and way in which its booking and its reservation disagree."""
-    booked = bookings.selectExpr("id AS booking_id", "status AS booking_status", "flight_id AS booked_flight", "seat_count AS booked_seats")
-    reserved = reservations.selectExpr("booking_id", "status AS reservation_status", "flight_id AS reserved_flight", "seat_count AS reserved_seats")
+    booked = bookings.selectExpr(
+        "id AS booking_id", "status AS booking_status", "flight_id AS booked_flight", "seat_count AS booked_seats"
+    )
+    reserved = reservations.selectExpr(
+        "booking_id", "status AS reservation_status", "flight_id AS reserved_flight", "seat_count AS reserved_seats"
+    )
     issues = ", ".join(f"IF({condition}, '{issue}', NULL)" for issue, condition in _ISSUES.items())
     return (
         booked.join(reserved, "booking_id", "full")
-        .selectExpr("booking_id", f"explode(array({issues})) AS issue", "booking_status", "reservation_status", "booked_seats", "reserved_seats")
+        .selectExpr(
+            "booking_id",
+            f"explode(array({issues})) AS issue",
+            "booking_status",
+            "reservation_status",
+            "booked_seats",
+            "reserved_seats",
+        )
         .where("issue IS NOT NULL")
     )
 
@@ -42,9 +53,13 @@ def reconcile_flight_seats(tables: FlightTables) -> DataFrame:
             tables.bookings.where("status = 'CONFIRMED'").selectExpr("flight_id", "seat_count AS booked"),
         ]
     )
-    sums = seats.groupBy("flight_id").agg(F.sum("reserved").alias("seats_reserved"), F.sum("booked").alias("seats_booked"))
+    sums = seats.groupBy("flight_id").agg(
+        F.sum("reserved").alias("seats_reserved"), F.sum("booked").alias("seats_booked")
+    )
     return (
-        tables.flights.selectExpr("id AS flight_id", "total_seats", "CAST(total_seats - available_seats AS bigint) AS seats_taken")
+        tables.flights.selectExpr(
+            "id AS flight_id", "total_seats", "CAST(total_seats - available_seats AS bigint) AS seats_taken"
+        )
         .join(sums, "flight_id", "left")
         .fillna(0)
         .selectExpr(
@@ -62,9 +77,11 @@ def repair_seat_drift(tables: FlightTables, repaired_at: datetime) -> Change:
 
     Besides the two tables, the change holds ``seat_repairs``: what it did to each flight.
     """
+    booked = tables.bookings.selectExpr("id AS booking_id", "status AS booking_status")
     reservations = materialize(
-        tables.seat_reservations.join(tables.bookings.selectExpr("id AS booking_id", "status AS booking_status"), "booking_id", "left").selectExpr(
-            *tables.seat_reservations.columns, "status = 'ACTIVE' AND coalesce(booking_status = 'CANCELLED', true) AS is_stale"
+        tables.seat_reservations.join(booked, "booking_id", "left").selectExpr(
+            *tables.seat_reservations.columns,
+            "status = 'ACTIVE' AND (booking_status IS NULL OR booking_status = 'CANCELLED') AS is_stale",
         )
     )
     per_flight = (
@@ -98,7 +115,9 @@ def repair_seat_drift(tables: FlightTables, repaired_at: datetime) -> Change:
     return Change(
         replace={
             "seat_reservations": released.drop("is_stale"),
-            "flights": patch_rows(tables.flights, repairs.selectExpr("flight_id AS id", "available_after AS available_seats")),
+            "flights": patch_rows(
+                tables.flights, repairs.selectExpr("flight_id AS id", "available_after AS available_seats")
+            ),
             "seat_repairs": repairs,
         }
     )

@@ -36,7 +36,8 @@ def _both_ways(flights: DataFrame) -> DataFrame:
         .groupBy("leaves", "lands", "departure_time", "arrival_time")
         .agg(F.min("price").alias("price"))
     )
-    return cheapest.withColumns({"departs": epoch_micros("departure_time"), "arrives": epoch_micros("arrival_time")}).selectExpr(
+    timed = cheapest.withColumns({"departs": epoch_micros("departure_time"), "arrives": epoch_micros("arrival_time")})
+    return timed.selectExpr(
         """stack(2, false, leaves, lands, departs, arrives,
                     true, lands, leaves, -arrives, -departs) AS (backward, leaves, lands, departs, arrives)""",
         "price",
@@ -48,8 +49,15 @@ def _both_ways(flights: DataFrame) -> DataFrame:
 def _goals(searches: DataFrame, routes: DataFrame) -> DataFrame:
     """The searched routes, each as its root and the far end at which its trips must land."""
     degrees = routes.groupBy("backward", "leaves").count()
-    sized = lookup(searches, degrees.where("NOT backward").selectExpr("leaves AS origin", "count AS outgoing"), "origin", "inner")
-    sized = lookup(sized, degrees.where("backward").selectExpr("leaves AS destination", "count AS incoming"), "destination", "inner")
+    sized = lookup(
+        searches, degrees.where("NOT backward").selectExpr("leaves AS origin", "count AS outgoing"), "origin", "inner"
+    )
+    sized = lookup(
+        sized,
+        degrees.where("backward").selectExpr("leaves AS destination", "count AS incoming"),
+        "destination",
+        "inner",
+    )
     return sized.selectExpr(
         "incoming > outgoing AS backward",
         "IF(backward, destination, origin) AS root",
@@ -106,14 +114,22 @@ def _extend(trips: DataFrame, hops: DataFrame, timetable: DataFrame, shortest: i
         "arrives AS latest",
         "struct(price, arrival_time, leaves AS came_from) AS trip",
     ).withColumns(blocks)
-    waiting = arrivals.selectExpr(*stop, f"explode(array(latest_block, latest_block + {width})) AS latest_block").distinct()
-    timed = timetable.selectExpr("*", f"departs - {longest} AS earliest", f"departs - {shortest} AS latest").withColumns(blocks)
+    waiting = arrivals.selectExpr(
+        *stop, f"explode(array(latest_block, latest_block + {width})) AS latest_block"
+    ).distinct()
+    timed = timetable.selectExpr(
+        "*", f"departs - {longest} AS earliest", f"departs - {shortest} AS latest"
+    ).withColumns(blocks)
     departures = lookup(lookup(hops, waiting, [*_ROOT, "leaves"], "inner"), timed, [*_ROUTE, "latest_block"], "inner")
 
     rows = stack([departures.where("NOT array_contains(visited, lands)"), arrivals])
     arrivals_first = F.asc_nulls_first("lands")
-    rows = _cheapest_from_elsewhere(rows, Window.partitionBy(*stop, "latest_block").orderBy("latest", arrivals_first), "late")
-    rows = _cheapest_from_elsewhere(rows, Window.partitionBy(*stop, "earliest_block").orderBy(F.desc("earliest"), arrivals_first), "early")
+    rows = _cheapest_from_elsewhere(
+        rows, Window.partitionBy(*stop, "latest_block").orderBy("latest", arrivals_first), "late"
+    )
+    rows = _cheapest_from_elsewhere(
+        rows, Window.partitionBy(*stop, "earliest_block").orderBy(F.desc("earliest"), arrivals_first), "early"
+    )
     return (
         rows.withColumn("trip", F.least("early", "late"))
         .where("lands IS NOT NULL AND trip IS NOT NULL")
@@ -142,7 +158,9 @@ def cheapest_itineraries(
         raise ValueError("an itinerary needs at least one leg and a layover range that is not empty")
     layovers = [layover // timedelta(microseconds=1) for layover in (min_layover, max_layover)]
     timetable = _both_ways(flights)
-    searches, timetable, routes = materialize_together(searches.select(*ROUTE_DAY).distinct(), timetable, timetable.select(*_ROUTE).distinct())
+    searches, timetable, routes = materialize_together(
+        searches.select(*ROUTE_DAY).distinct(), timetable, timetable.select(*_ROUTE).distinct()
+    )
 
     # wanted[n] holds, per root, the airports at most n legs from one of its far ends.
     wanted = [materialize(_goals(searches, routes))]
@@ -164,7 +182,11 @@ def cheapest_itineraries(
 
     best = (
         stack(found)
-        .groupBy(F.expr("IF(backward, lands, root) AS origin"), F.expr("IF(backward, root, lands) AS destination"), "travel_date")
+        .groupBy(
+            F.expr("IF(backward, lands, root) AS origin"),
+            F.expr("IF(backward, root, lands) AS destination"),
+            "travel_date",
+        )
         .agg(F.expr("min(struct(price AS total_price, legs, arrival_time)) AS best"))
     )
     return searches.join(best, list(ROUTE_DAY), "left").select(*ROUTE_DAY, "best.*")

@@ -20,7 +20,11 @@ MIN_LAYOVER = timedelta(minutes=45)
 def usable_flights(flights: DataFrame) -> DataFrame:
     """The flights that a traveller can still take, from ``leaves`` to ``lands``."""
     return flights.where("status = 'SCHEDULED' AND available_seats > 0 AND arrival_time > departure_time").selectExpr(
-        "origin AS leaves", "destination AS lands", "departure_time", "arrival_time", f"CAST(price AS {AMOUNT}) AS price"
+        "origin AS leaves",
+        "destination AS lands",
+        "departure_time",
+        "arrival_time",
+        f"CAST(price AS {AMOUNT}) AS price",
     )
 
 
@@ -38,17 +42,27 @@ def cheapest_fares(flights: DataFrame, source: str | None, min_layover: timedelt
     """
     from_source = F.col("leaves").eqNullSafe(source)
     timetable = usable_flights(flights).where(~F.col("lands").eqNullSafe(source))
-    journeys = timetable.withColumns({"journey": F.when(from_source, F.expr("struct(price, 1 AS legs)")), "improved": from_source})
+    journeys = timetable.withColumns(
+        {"journey": F.when(from_source, F.expr("struct(price, 1 AS legs)")), "improved": from_source}
+    )
     while True:
         offers = journeys.where("improved").select(
-            F.col("lands").alias("airport"), (F.col("arrival_time") + F.lit(min_layover)).alias("at"), F.col("journey").alias("offer")
+            F.col("lands").alias("airport"),
+            (F.col("arrival_time") + F.lit(min_layover)).alias("at"),
+            F.col("journey").alias("offer"),
         )
         departures = journeys.selectExpr("*", "leaves AS airport", "departure_time AS at")
         # An offer has no departure time, which puts it before a departure at the same moment.
-        boarded = running(stack([departures, offers]), ["airport"], ["at", "departure_time"], {"offer": (F.min, F.col("offer"))})
+        boarded = running(
+            stack([departures, offers]), ["airport"], ["at", "departure_time"], {"offer": (F.min, F.col("offer"))}
+        )
         journeys, measured = materialize_measured(
             boarded.where("departure_time IS NOT NULL")
-            .selectExpr(*timetable.columns, "journey", f"struct(CAST(offer.price + price AS {AMOUNT}) AS price, offer.legs + 1 AS legs) AS extended")
+            .selectExpr(
+                *timetable.columns,
+                "journey",
+                f"struct(CAST(offer.price + price AS {AMOUNT}) AS price, offer.legs + 1 AS legs) AS extended",
+            )
             .selectExpr("*", "extended.legs IS NOT NULL AND (journey IS NULL OR extended < journey) AS improved")
             .selectExpr(*timetable.columns, "IF(improved, extended, journey) AS journey", "improved"),
             improved="count_if(improved)",

@@ -37,7 +37,9 @@ def search_flights(requests: DataFrame, flights: DataFrame) -> DataFrame:
         *shown,
         "CAST(price AS decimal(12,2)) AS price",
     )
-    searches = parse_searches(requests).withColumn("day", F.expr("IF(is_valid, coalesce(CAST(travel_date AS string), 'any'), NULL)"))
+    searches = parse_searches(requests).withColumn(
+        "day", F.expr("IF(is_valid, coalesce(CAST(travel_date AS string), 'any'), NULL)")
+    )
     return lookup(searches, offers, ["origin", "destination", "day"]).selectExpr(
         "seq", "flight_id", "IF(is_valid, 'OK', 'INVALID_ARGUMENT') AS outcome", *shown, "price"
     )
@@ -67,7 +69,9 @@ def served_bookings(bookings: DataFrame) -> DataFrame:
 
 
 def _fetch(requests: DataFrame, request_key: str, served: DataFrame, key: str) -> DataFrame:
-    found = lookup(requests.selectExpr("seq", f"{request_key} AS wanted"), served.selectExpr(f"{key} AS wanted", "*"), "wanted")
+    found = lookup(
+        requests.selectExpr("seq", f"{request_key} AS wanted"), served.selectExpr(f"{key} AS wanted", "*"), "wanted"
+    )
     return found.selectExpr("seq", f"IF({key} IS NULL, 'NOT_FOUND', 'OK') AS outcome", *served.columns)
 
 
@@ -89,8 +93,17 @@ def list_user_bookings(requests: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def route_demand(flights: DataFrame, bookings: DataFrame, search_requests: DataFrame) -> DataFrame:
     """Per route and day: capacity, load, revenue and searches, and whether searches found no open seat."""
-    revenue = bookings.where("status = 'CONFIRMED'").groupBy(F.col("flight_id").alias("id")).agg(F.sum("total_price").alias("revenue"))
-    supply = flights.where("status != 'CANCELLED'").join(revenue, "id", "left").withColumn("travel_date", F.expr("CAST(departure_time AS date)"))
+    revenue = (
+        bookings.where("status = 'CONFIRMED'")
+        .groupBy(F.col("flight_id").alias("id"))
+        .agg(F.sum("total_price").alias("revenue"))
+    )
+    supply = (
+        flights.where("status != 'CANCELLED'")
+        .join(revenue, "id", "left")
+        .withColumn("travel_date", F.expr("CAST(departure_time AS date)"))
+    )
+    open_fare = "IF(status = 'SCHEDULED' AND available_seats > 0, price, NULL)"
     return (
         stack([supply, dated_searches(search_requests)])
         .groupBy(*ROUTE_DAY)
@@ -100,7 +113,7 @@ def route_demand(flights: DataFrame, bookings: DataFrame, search_requests: DataF
             F.expr("coalesce(sum(total_seats - available_seats), 0) AS seats_taken"),
             F.expr("sum(total_seats - available_seats) / sum(total_seats) AS load_factor"),
             F.expr("CAST(coalesce(sum(revenue), 0) AS decimal(38,2)) AS revenue"),
-            F.expr("CAST(min(IF(status = 'SCHEDULED' AND available_seats > 0, price, NULL)) AS decimal(12,2)) AS lowest_open_fare"),
+            F.expr(f"CAST(min({open_fare}) AS decimal(12,2)) AS lowest_open_fare"),
             F.expr("count_if(id IS NULL) AS searches"),
         )
         .selectExpr("*", "searches > 0 AND lowest_open_fare IS NULL AS unmet")

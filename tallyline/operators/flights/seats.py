@@ -7,37 +7,44 @@ success counts. Without such ids, one pass decides everything.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators import ledger
 from tallyline.operators.joins import stack
-from tallyline.operators.ledger import GIVE, LOOK, TAKE, UNCLAIMED, UNLIMITED, Ledger, balance_after_sql, entry_sql, largest_group
+from tallyline.operators.ledger import GIVE, TAKE, UNCLAIMED
 from tallyline.operators.ordered import running
 from tallyline.sources.scratch import materialize_measured
 
-_BEFORE_ALL = -(2**63)
+# A stored reservation counts as made before every request.
+_BEFORE_ALL = f"{-(2**63)}L"
+
+
+def _reservation(seq: str = "seq") -> str:
+    return f"struct({seq} AS seq, flight_id, seats, total_seats)"
 
 
 def _with_entry(commands: DataFrame, seats_found: str, has_hot_key: bool) -> DataFrame:
     """Add the reservation that each command finds under its booking id, its ``holder``, and its ``entry``."""
-    attempt = "named_struct('seq', {}, 'flight_id', flight_id, 'seats', seats, 'total_seats', total_seats)"
     earlier = {
-        "holder": (F.min, F.expr(f"IF(role = {TAKE} AND {seats_found} >= seats, {attempt.format('seq')}, NULL)")),
-        "last_attempt": (F.max, F.expr(f"IF(role = {TAKE} AND flight_id IS NOT NULL, {attempt.format('seq')}, NULL)")),
+        "holder": (F.min, F.expr(f"IF(role = {TAKE} AND {seats_found} >= seats, {_reservation()}, NULL)")),
+        "last_attempt": (F.max, F.expr(f"IF(role = {TAKE} AND flight_id IS NOT NULL, {_reservation()}, NULL)")),
         "last_release": (F.max, F.expr(f"IF(role = {GIVE}, seq, NULL)")),
     }
-    held = f"CASE WHEN holder IS NULL THEN {UNCLAIMED} WHEN last_release > holder.seq THEN 0 ELSE holder.seats END"
+    held = f"CASE WHEN holder IS NULL THEN {UNCLAIMED} WHEN was_released THEN 0 ELSE holder.seats END"
+    take = ledger.take("flight_id", "seats", claim="booking_key", held=held)
     # Without a known holder, a release goes where one may yet turn up.
-    give = entry_sql(
+    give = ledger.give(
         "coalesce(holder.flight_id, flight_id, last_attempt.flight_id)",
-        GIVE,
-        UNLIMITED,
-        "coalesce(holder.total_seats, total_seats, last_attempt.total_seats)",
-        "booking_key",
         held,
+        ceiling="coalesce(holder.total_seats, total_seats, last_attempt.total_seats)",
+        claim="booking_key",
     )
-    take = entry_sql("flight_id", f"IF(holder.flight_id != flight_id, {LOOK}, role)", "coalesce(seats, 0)", 0, "booking_key", held)
+    entry = f"""CASE WHEN role = {GIVE} THEN {give}
+                     WHEN role = {TAKE} AND (holder IS NULL OR holder.flight_id = flight_id) THEN {take}
+                     ELSE {ledger.look("flight_id")} END"""
     return (
         running(commands, ["booking_key"], ["seq"], earlier, inclusive=False, split=has_hot_key)
-        .withColumn("holder", F.expr(f"IF(is_stored, {attempt.format(f'{_BEFORE_ALL}L')}, holder)"))
-        .selectExpr("* EXCEPT (last_attempt, last_release)", f"IF(role = {GIVE}, {give}, {take}) AS entry")
+        .withColumn("holder", F.expr(f"IF(is_stored, {_reservation(_BEFORE_ALL)}, holder)"))
+        .withColumn("was_released", F.expr("(last_release > holder.seq) <=> true"))
+        .selectExpr("* EXCEPT (last_attempt, last_release)", f"{entry} AS entry")
     )
 
 
@@ -49,29 +56,32 @@ def allocate_seats(commands: DataFrame, block_entries: int) -> DataFrame:
     ``is_stored`` already, the command names its flight and seats. ``LOOK`` only reads. A known
     flight comes with its ``total_seats`` and ``available_seats``; an unknown one is null.
 
-    Adds the ``holder`` found (its ``flight_id`` and ``seats``) and whether it was ``still_held``,
+    Adds the ``holder`` found (its ``flight_id`` and ``seats``) and whether it ``was_released`` before,
     whether seats were ``granted`` or ``released``, and the ``seats_left`` on the flight concerned.
     """
     commands, measured = materialize_measured(commands, commands="count(*)")
-    has_hot_key = measured["commands"] > block_entries and largest_group(commands, "booking_key") > block_entries
+    is_large = measured["commands"] > block_entries
+    has_hot_key = is_large and ledger.largest_group(commands, "booking_key") > block_entries
+    first_guesses = _with_entry(commands, "available_seats", has_hot_key)
 
-    on_flights = commands.where("flight_id IS NOT NULL").selectExpr("CAST(flight_id AS string) AS account", "available_seats AS balance")
-    guesses = _with_entry(commands, "available_seats", has_hot_key)
-    ledger = Ledger(on_flights.distinct(), guesses.select("entry.account", "seq").dropna(), measured["commands"], block_entries)
+    openings = commands.selectExpr("CAST(flight_id AS string) AS account", "available_seats AS balance")
+    flights = ledger.Ledger(openings.dropna().distinct())
+    if is_large:
+        flights.cut_hot_accounts(first_guesses.select("entry.account", "seq").dropna(), block_entries)
 
-    def one_pass(guessed: DataFrame) -> DataFrame:
-        entries = guessed.select(*commands.columns, "entry.*")
-        posted = stack([ledger.post(entries.where("account IS NOT NULL")), entries.where("account IS NULL")])
+    def one_pass(guesses: DataFrame) -> DataFrame:
+        entries = guesses.select(*commands.columns, "entry.*")
+        posted = stack([flights.post(entries.where("account IS NOT NULL")), entries.where("account IS NULL")])
         return _with_entry(posted.select(*commands.columns, "account", "before", "after"), "before", has_hot_key)
 
     had_its_effect = f"""IF(account <=> entry.account,
-                            after <=> {balance_after_sql("entry", "before")},
+                            after <=> {ledger.balance_after("entry", "before")},
                             after <=> before AND entry.held IN (0, {UNCLAIMED}))"""
-    return ledger.settle(guesses, one_pass, had_its_effect).selectExpr(
+    return flights.settle(first_guesses, one_pass, had_its_effect).selectExpr(
         *commands.columns,
         "holder",
+        "was_released",
         f"(role = {TAKE} AND holder IS NULL AND before >= seats) <=> true AS granted",
-        "entry.held > 0 AS still_held",
-        f"role = {GIVE} AND still_held AS released",
+        f"role = {GIVE} AND holder IS NOT NULL AND NOT was_released AS released",
         "CAST(after AS int) AS seats_left",
     )

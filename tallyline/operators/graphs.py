@@ -12,7 +12,11 @@ _STEPS_PER_CHECK = 5
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
     """Where each node goes: twice to the neighbour, or itself, that has the least hash."""
     best_end = "least(" + ", ".join(f"struct(xxhash64({seed}, {end}) AS draw, {end} AS id)" for end in "ab") + ")"
-    steps = edges.selectExpr("explode(array(a, b)) AS node", f"{best_end} AS best").groupBy("node").agg(F.expr("min(best).id AS via"))
+    steps = (
+        edges.selectExpr("explode(array(a, b)) AS node", f"{best_end} AS best")
+        .groupBy("node")
+        .agg(F.expr("min(best).id AS via"))
+    )
     return lookup(steps, steps.toDF("via", "merged"), "via", "inner").select("node", "merged")
 
 
@@ -42,12 +46,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _walk(scores: DataFrame, outgoing: DataFrame, damping: float, jump: float) -> DataFrame:
-    """Take some steps of ``score = jump + damping * inflow``; adds each node's score before the last as ``previous``."""
+    """Take some steps of ``score = jump + damping * inflow``; ``previous`` is the score before the last."""
     jumps = scores.select("node", "in_weight", "out_weight", F.lit(jump).alias("score"))
     totals = [F.expr(f"sum({column}) AS {column}") for column in ("in_weight", "out_weight", "score")]
     for _ in range(_STEPS_PER_CHECK):
         previous = scores
-        inflow = lookup(outgoing, previous, "node", "inner").selectExpr("target AS node", f"score * {damping}D * weight / out_weight AS score")
+        inflow = lookup(outgoing, previous, "node", "inner").selectExpr(
+            "target AS node", f"score * {damping}D * weight / out_weight AS score"
+        )
         scores = stack([jumps, inflow]).groupBy("node").agg(*totals)
     return scores.join(previous.selectExpr("node", "score AS previous"), "node")
 
@@ -67,7 +73,11 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     ends = links.selectExpr(
         "stack(2, target, IF(source IS NULL, 0L, weight), 0L, source, 0L, weight) AS (node, in_weight, out_weight)"
     )
-    degrees = ends.dropna().groupBy("node").agg(F.sum("in_weight").alias("in_weight"), F.sum("out_weight").alias("out_weight"))
+    degrees = (
+        ends.dropna()
+        .groupBy("node")
+        .agg(F.sum("in_weight").alias("in_weight"), F.sum("out_weight").alias("out_weight"))
+    )
     totals = {"total": "sum(score)", "stranded": "sum(IF(out_weight = 0, score, 0))", "nodes": "count(*)"}
     nodes, measured = materialize_measured(degrees.selectExpr("*", "in_weight + 1D AS score"), **totals)
     if not measured["nodes"]:
@@ -77,6 +87,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     scores = nodes
     while True:
         jump = ((1 - damping) * measured["total"] + damping * measured["stranded"]) / measured["nodes"]
-        scores, measured = materialize_measured(_walk(scores, outgoing, damping, jump), moved="max(abs(score - previous))", **totals)
+        scores, measured = materialize_measured(
+            _walk(scores, outgoing, damping, jump), moved="max(abs(score - previous))", **totals
+        )
         if measured["moved"] <= jump * tolerance / 2:
             return scores.select("node", "in_weight", "out_weight", (F.col("score") / measured["total"]).alias("score"))

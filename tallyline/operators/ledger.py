@@ -11,18 +11,12 @@ the entries met, and stop once each entry had the effect that its verdict calls
 at least the earliest mistake, it is always reached. Mistakes on unrelated accounts are corrected in
 the same pass, so few passes are needed.
 
-An entry is a row with these columns:
-
-``account``, ``seq``
-    Where and when it is posted. An account has at most one entry per ``seq``.
-``action``, ``amount``, ``level``
-    ``LOOK`` only reads the balance. ``TAKE`` subtracts ``amount`` if the balance covers it. ``SET``
-    moves the balance to ``level`` if it is at least ``amount``. ``GIVE`` returns what the claim
-    holds, up to a balance of ``level``, if the balance is below ``amount``.
-``claim``, ``held``
-    A claim, such as a booking id, takes from an account once and gives back once. ``held`` is the
-    caller's guess of what it holds there: ``UNCLAIMED``, a number of units, or 0 once given back.
-    Earlier entries of the same claim overrule the guess, which saves passes. ``claim`` may be null.
+An entry is a row with a ``seq`` and the fields of a struct made by ``look``, ``take``, ``give`` or
+``set_to``, which all take and return SQL. An account has at most one entry per ``seq``.
+
+An entry may belong to a ``claim``, such as a booking id, which takes from an account once and gives
+back once. ``held`` is the caller's guess of what the claim holds there: ``UNCLAIMED``, a number of
+units, or 0 once given back. Earlier entries of the same claim overrule the guess, which saves passes.
 """
 
 import logging
@@ -59,15 +53,38 @@ _PASSES_PER_MISTAKE = 4
 
 _ENTRY_FIELDS = ("action", "amount", "level", "claim", "held")
 
+Sql = str | int
+
+
+def _entry(
+    account: str, action: int, amount: Sql = 0, level: Sql = 0, claim: str = "NULL", held: Sql = UNCLAIMED
+) -> str:
+    return f"""struct(
+        CAST({account} AS string) AS account, {action} AS action, CAST({amount} AS bigint) AS amount,
+        CAST({level} AS bigint) AS level, CAST({claim} AS string) AS claim, CAST({held} AS bigint) AS held)"""
+
+
+def look(account: str) -> str:
+    """An entry that only reads the balance."""
+    return _entry(account, LOOK)
+
+
+def take(account: str, amount: Sql, *, claim: str = "NULL", held: Sql = UNCLAIMED) -> str:
+    """An entry that subtracts ``amount`` if the balance covers it and the claim has taken nothing yet."""
+    return _entry(account, TAKE, amount, claim=claim, held=held)
 
-def entry_sql(account: str, action: str | int, amount: str | int, level: str | int = 0, claim: str = "NULL", held: str | int = UNCLAIMED) -> str:
-    """SQL for an entry as a struct, from SQL for its fields."""
-    return f"""named_struct(
-        'account', CAST({account} AS string), 'action', {action}, 'amount', CAST({amount} AS bigint),
-        'level', CAST({level} AS bigint), 'claim', CAST({claim} AS string), 'held', CAST({held} AS bigint))"""
 
+def give(account: str, held: Sql, *, ceiling: Sql = UNLIMITED, claim: str = "NULL", if_below: Sql = UNLIMITED) -> str:
+    """An entry that returns what the claim holds, up to a balance of ``ceiling``, if the balance is low enough."""
+    return _entry(account, GIVE, if_below, ceiling, claim, held)
 
-def balance_after_sql(entry: str, before: str) -> str:
+
+def set_to(account: str, level: Sql, if_at_least: Sql) -> str:
+    """An entry that moves the balance to ``level`` if it is high enough."""
+    return _entry(account, SET, if_at_least, level)
+
+
+def balance_after(entry: str, before: str) -> str:
     """SQL for the balance that an entry should leave, for checking a pass against its verdicts."""
     return f"""CASE
         WHEN {entry}.action = {TAKE} AND {entry}.held = {UNCLAIMED} AND {before} >= {entry}.amount
@@ -79,9 +96,9 @@ def balance_after_sql(entry: str, before: str) -> str:
 
 
 def set_balances(balances: DataFrame) -> DataFrame:
-    """Turn rows with a ``balance`` into entries that set it unconditionally."""
-    fields = (f"{SET} AS action", f"{-UNLIMITED} AS amount", "CAST(balance AS bigint) AS level", f"{UNCLAIMED}L AS held")
-    return balances.selectExpr("* EXCEPT (balance)", *fields)
+    """Turn rows with an ``account`` and a ``balance`` into entries that set it unconditionally."""
+    entries = balances.selectExpr("* EXCEPT (account, balance)", f"{set_to('account', 'balance', -UNLIMITED)} AS entry")
+    return entries.select("*", "entry.*").drop("entry")
 
 
 def _post_entry(balance: int, claims: dict, action: int, amount: int, level: int, claim: str | None, held: int) -> int:
@@ -99,10 +116,15 @@ def _post_entry(balance: int, claims: dict, action: int, amount: int, level: int
     return balance
 
 
-def _cross_block(balance: int, _: dict, opening: int, closing: int, pinned: bool, lowest: int, shortfall: int, refused: int) -> int:
+def _cross_block(
+    balance: int, _: dict, opening: int, closing: int, pinned: bool, lowest: int, shortfall: int, refused: int
+) -> int:
     """Predict how a block that went from ``opening`` to ``closing`` ends if it opens with ``balance``.
 
-    The prediction only has to be exact for an unchanged opening; a better one saves passes.
+    A block is ``pinned`` if its balance was set or capped on the way. Otherwise a lower opening carries
+    through until its ``lowest`` balance hits zero. A higher one carries through if it is less than the
+    least ``shortfall`` of a refused entry, and else goes to the ``refused`` demand first. The prediction
+    only has to be exact for an unchanged opening; a better one saves passes.
     """
     shift = balance - opening
     if pinned:
@@ -112,7 +134,9 @@ def _cross_block(balance: int, _: dict, opening: int, closing: int, pinned: bool
     return closing + (shift if shift < shortfall else max(shift - refused, 0))
 
 
-def _fold(rows: DataFrame, keys: Sequence[str], order: str, step: Callable[..., int], fields: Sequence[str]) -> DataFrame:
+def _fold(
+    rows: DataFrame, keys: Sequence[str], order: str, step: Callable[..., int], fields: Sequence[str]
+) -> DataFrame:
     """Add the balance ``before`` and ``after`` each row, streaming every key's rows through ``step``."""
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +150,8 @@ def _fold(rows: DataFrame, keys: Sequence[str], order: str, step: Callable[...,
                 before.append(balance)
                 balance = step(balance, memory, *values)
                 after.append(balance)
-            yield batch.append_column("before", pa.array(before, pa.int64())).append_column("after", pa.array(after, pa.int64()))
+            balances = [pa.array(before, pa.int64()), pa.array(after, pa.int64())]
+            yield pa.record_batch([*batch.columns, *balances], names=[*batch.schema.names, "before", "after"])
 
     schema = StructType(list(rows.schema)).add("before", "long").add("after", "long")
     return rows.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(fold_partition, schema)
@@ -140,32 +165,32 @@ def largest_group(rows: DataFrame, key: str) -> int:
 class Ledger:
     """Posts the entries of one backlog, pass after pass.
 
-    ``openings`` has an ``account`` and its ``balance``. ``traffic`` has the ``account`` and ``seq``
-    of the entries to expect; it is only counted if the backlog of ``requests`` could fill a block.
-
-    Hot accounts are cut into blocks at quantiles of ``seq``. Their blocks are posted in parallel from
-    predicted opening balances, and a pass is final only if each block opened with the balance that the
-    one before it left.
+    ``openings`` has an ``account`` and its ``balance``.
     """
 
-    def __init__(self, openings: DataFrame, traffic: DataFrame, requests: int, block_entries: int = BLOCK_ENTRIES):
-        self._aligned = True
+    def __init__(self, openings: DataFrame):
+        self._balances = openings
         self._openings = set_balances(openings)
-        self._hot_accounts = None
-        if requests > block_entries:
-            self._cut_hot_accounts(openings, traffic, requests, block_entries)
+        self._aligned = True
+        self._hot_accounts = self._blocks = self._block_openings = None
+
+    def cut_hot_accounts(self, expected: DataFrame, block_entries: int = BLOCK_ENTRIES) -> None:
+        """Cut the accounts with too many ``expected`` entries into blocks, at quantiles of their ``seq``.
 
-    def _cut_hot_accounts(self, openings: DataFrame, traffic: DataFrame, requests: int, block_entries: int) -> None:
+        Blocks are posted in parallel from predicted opening balances, and a pass is final only if
+        each block opened with the balance that the one before it left.
+        """
+        traffic = materialize(expected.select("account", "seq"))
         sizes = traffic.groupBy("account").count().where(F.col("count") > block_entries)
         hot, measured = materialize_measured(sizes, entries="sum(count)")
         if not measured["entries"]:
             return
-        blocks = min(math.ceil(min(measured["entries"], requests) / block_entries), MAX_BLOCKS)
+        blocks = min(math.ceil(measured["entries"] / block_entries), MAX_BLOCKS)
         shares = [block / blocks for block in range(1, blocks)]
         cuts = sorted(set(lookup(traffic, hot, "account", "left_semi").approxQuantile("seq", shares, 0.1 / blocks)))
         self._hot_accounts = hot.selectExpr("account", "true AS is_hot")
         self._blocks = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="seq", outputCol="block")
-        self._block_openings = hot.join(openings, "account", "left").selectExpr(
+        self._block_openings = hot.join(self._balances, "account", "left").selectExpr(
             "account", f"coalesce(balance, {UNLIMITED}) AS balance", f"explode(sequence(1, {len(cuts)})) AS block"
         )
 
@@ -174,7 +199,9 @@ class Ledger:
         earliest_mistakes = []
         for pass_no in count(1):
             guesses, measured = materialize_measured(
-                one_pass(guesses), mistakes=f"count_if(NOT ({is_right}))", earliest=f"min(IF(NOT ({is_right}), seq, NULL))"
+                one_pass(guesses),
+                mistakes=f"count_if(NOT ({is_right}))",
+                earliest=f"min(IF(NOT ({is_right}), seq, NULL))",
             )
             log.info("ledger pass %d left %d mistakes", pass_no, measured["mistakes"])
             if self._aligned and not measured["mistakes"]:

@@ -64,9 +64,15 @@ def failure_alerts(
     numbered = running(changes, ["instance_id"], ["line_id"], raised)
     if earlier_alerts is not None:
         counts = earlier_alerts.groupBy("instance_id").agg(F.max("alert_no").alias("raised_before"))
-        numbered = lookup(numbered, counts, "instance_id").withColumn("alert_no", F.expr("alert_no + coalesce(raised_before, 0)"))
+        numbered = lookup(numbered, counts, "instance_id").withColumn(
+            "alert_no", F.expr("alert_no + coalesce(raised_before, 0)")
+        )
     return numbered.selectExpr(
-        "line_id", "instance_id", "IF(is_failing, 'RAISED', 'CLEARED') AS alert", "CAST(alert_no AS int) AS alert_no", "logged_at"
+        "line_id",
+        "instance_id",
+        "IF(is_failing, 'RAISED', 'CLEARED') AS alert",
+        "CAST(alert_no AS int) AS alert_no",
+        "logged_at",
     )
 
 

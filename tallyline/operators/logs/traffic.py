@@ -53,7 +53,15 @@ def approx_latency_percentiles(entries: DataFrame) -> DataFrame:
             F.percentile_approx("duration_ms", [0.5, 0.95, 0.99], _PERCENTILE_ACCURACY).alias("estimates"),
             F.max("duration_ms").alias("max_ms"),
         )
-        .selectExpr("log_date", "method", "requests", "estimates[0] AS p50_ms", "estimates[1] AS p95_ms", "estimates[2] AS p99_ms", "max_ms")
+        .selectExpr(
+            "log_date",
+            "method",
+            "requests",
+            "estimates[0] AS p50_ms",
+            "estimates[1] AS p95_ms",
+            "estimates[2] AS p99_ms",
+            "max_ms",
+        )
     )
 
 

@@ -83,7 +83,9 @@ def trailing(
     row = F.struct(*keys, *order, *(column for column in rows.columns if column not in (*keys, *order)))
     last_first = [F.desc(column) for column in (*keys, *order)]
     tails = top_k(blocks, ["block"], last_first, max(reach, 1), "_from_end").select(*keys, "block", row.alias("_row"))
-    earlier_tails = F.collect_list("_tail").over(Window.partitionBy(*keys).orderBy("block").rowsBetween(-max(reach, 1), -1))
+    earlier_tails = F.collect_list("_tail").over(
+        Window.partitionBy(*keys).orderBy("block").rowsBetween(-max(reach, 1), -1)
+    )
     lead_ins = (
         stack([tails, blocks.select(*keys, "block").distinct()])
         .groupBy(*keys, "block")
@@ -113,9 +115,15 @@ def asof_join(
     timeline = stack(
         [
             probes.selectExpr("*", f"{probe_time} AS _at", "hash(*) AS _probe_order"),
-            facts.dropna(subset=[*keys, fact_time]).distinct().selectExpr(*keys, f"{fact_time} AS _at", f"{fact} AS _fact"),
+            facts.dropna(subset=[*keys, fact_time])
+            .distinct()
+            .selectExpr(*keys, f"{fact_time} AS _at", f"{fact} AS _fact"),
         ]
     )
     by_time, nearest = (F.desc_nulls_first("_at"), F.min) if forward else (F.asc_nulls_first("_at"), F.max)
-    matched = running(timeline, keys, [by_time, F.asc_nulls_first("_probe_order")], {"_fact": (nearest, F.col("_fact"))})
-    return matched.where("_probe_order IS NOT NULL").selectExpr(*probes.columns, "_fact.*" if details else f"_fact AS {fact_time}")
+    matched = running(
+        timeline, keys, [by_time, F.asc_nulls_first("_probe_order")], {"_fact": (nearest, F.col("_fact"))}
+    )
+    return matched.where("_probe_order IS NOT NULL").selectExpr(
+        *probes.columns, "_fact.*" if details else f"_fact AS {fact_time}"
+    )

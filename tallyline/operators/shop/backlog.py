@@ -2,7 +2,7 @@
 
 That is most of it. Catalog edits never depend on orders, so every line's price and status are known
 as of its ``seq``. Amendments never change a status, so the first cancellation by an open order's
-owner always succeeds, and with it the moment when a user is free to order again.
+owner always succeeds, which also fixes the moment when a user is free to order again.
 """
 
 from collections.abc import Callable
@@ -56,6 +56,7 @@ class Backlog:
 
 
 def _products_in_play(products: DataFrame, lines: DataFrame, held: DataFrame, restocks: DataFrame) -> DataFrame:
+    """The products that the backlog touches. One is ``scarce`` if all demand exceeds the least stock it is given."""
     pressure = (
         stack(
             [
@@ -81,8 +82,9 @@ def _carts(lines: DataFrame, products: DataFrame, held: DataFrame, edits: DataFr
         lines = with_edited_values(timeline, edited).where("line_no IS NOT NULL").drop(*edited)
         as_edited = {name: F.coalesce(f"edited_{name}", name) for name in edited}
     resolved = lookup(lookup(lines, products, "product_id"), held, ["order_id", "product_id"]).withColumns(as_edited)
+    line = "struct(line_no, product_id, quantity, earlier, total, price, scarce, held)"
     return resolved.groupBy("seq").agg(
-        F.expr("sort_array(collect_list(struct(line_no, product_id, quantity, earlier, total, price, scarce, held))) AS lines"),
+        F.expr(f"sort_array(collect_list({line})) AS lines"),
         F.expr(f"CAST(sum(price * quantity) AS {AMOUNT}) AS subtotal"),
         F.expr(f"{FIRST_LINE_ERROR} AS product_error"),
     )
@@ -100,87 +102,95 @@ def _users(requests: DataFrame, orders: DataFrame, operations: DataFrame) -> Dat
     return (
         stack(facts)
         .groupBy("user_id", "operation")
-        .agg(F.sum("attempts").alias("attempts"), F.max("last_operation_at").alias("last_operation_at"), F.max("busy_until").alias("busy_until"))
+        .agg(
+            F.sum("attempts").alias("attempts"),
+            F.max("last_operation_at").alias("last_operation_at"),
+            F.max("busy_until").alias("busy_until"),
+        )
         .where("attempts > 0")
     )
 
 
-def prepare_backlog(tables: ShopTables, requests: DataFrame, edits: DataFrame | None, cooldown: timedelta) -> Backlog:
-    """Validate order requests and join each to all that it needs from the tables and the catalog ``edits``."""
-    checked, counted = materialize_measured(
-        validate_order_requests(requests).selectExpr(
-            "seq",
-            "requested_at",
-            "operation",
-            "is_valid",
-            "errors",
-            "IF(is_valid, lower(user_id), NULL) AS user_id",
-            "IF(is_valid AND operation != 'CREATE_ORDER', lower(target_id), NULL) AS order_id",
-            "IF(is_valid AND operation != 'CANCEL_ORDER', cart, NULL) AS cart",
-            "IF(is_valid AND operation = 'CREATE_ORDER', promo_code, NULL) AS promo_code",
-        ),
-        requests="count(*)",
-        with_order="count(order_id)",
-        with_cart="count(cart)",
+def _checked(requests: DataFrame) -> DataFrame:
+    """Validated requests, with only the fields that their operation uses and none if they are invalid."""
+    return validate_order_requests(requests).selectExpr(
+        "seq",
+        "requested_at",
+        "operation",
+        "is_valid",
+        "errors",
+        "IF(is_valid, lower(user_id), NULL) AS user_id",
+        "IF(is_valid AND operation != 'CREATE_ORDER', lower(target_id), NULL) AS order_id",
+        "IF(is_valid AND operation != 'CANCEL_ORDER', cart, NULL) AS cart",
+        "IF(is_valid AND operation = 'CREATE_ORDER', promo_code, NULL) AS promo_code",
     )
 
-    def only_if(needed: str, table: DataFrame) -> DataFrame:
-        """An empty table, which the optimizer drops with its joins, if no request has use for it."""
-        return table if counted[needed] else table.where("false")
 
+def _orders(shop_orders: DataFrame, requests: DataFrame) -> DataFrame:
+    """The stored orders, each with the ``cancel_seq`` of its owner's first cancellation."""
     cancellations = (
-        checked.where("is_valid AND operation = 'CANCEL_ORDER'")
+        requests.where("operation = 'CANCEL_ORDER'")
         .groupBy("order_id", F.col("user_id").alias("owner_id"))
         .agg(F.min("seq").alias("cancel_seq"))
     )
-    orders = tables.shop_orders.selectExpr(
-        "id AS order_id", "user_id AS owner_id", "status AS order_status", "promo_code_id", "total_amount AS stored_total", "discount_amount AS stored_discount"
-    ).join(only_if("with_order", cancellations), ["order_id", "owner_id"], "left")
+    orders = shop_orders.selectExpr(
+        "id AS order_id",
+        "user_id AS owner_id",
+        "status AS order_status",
+        "struct(promo_code_id, discount_amount, total_amount) AS stored_amounts",
+    )
+    return orders.join(cancellations, ["order_id", "owner_id"], "left")
 
-    lines = only_if("with_cart", cart_lines(checked, "order_id"))
-    named_orders = checked.select("order_id").dropna().distinct()
-    held = only_if("with_order", held_quantities(lookup(tables.order_items, named_orders, "order_id", "left_semi")))
-    if edits is None:
-        restocks = tables.products.selectExpr("id AS product_id", "0L AS seq", "stock").where("false")
-    else:
-        restocks = edits.select("product_id", "seq", "stock").dropna()
-    products = materialize(_products_in_play(tables.products, lines, held, restocks))
 
-    # A new order names its promo by code, a stored order by id.
-    promos = promo_terms(tables.promo_codes).selectExpr("* EXCEPT (promo_code)", "explode(array('code ' || promo_code, 'id ' || promo_id)) AS promo_key")
-    joined = checked.drop("cart").join(_carts(lines, products, held, edits), "seq", "left")
-    joined = lookup(joined, only_if("with_cart", _users(checked, orders, tables.user_operations)), ["user_id", "operation"])
-    joined = lookup(joined, only_if("with_order", orders), "order_id").withColumns(
-        {
-            "order_status": F.expr("IF(cancel_seq < seq, 'CANCELED', order_status)"),
-            "promo_key": F.expr("coalesce('code ' || promo_code, 'id ' || promo_code_id)"),
-            "too_soon": (F.col("requested_at") - F.col("last_operation_at") < F.lit(cooldown)).eqNullSafe(True),
-        }
+def _with_promo(requests: DataFrame, promo_codes: DataFrame) -> DataFrame:
+    """Add the terms of the promo that a new order names by code, or a stored order by id."""
+    promos = promo_terms(promo_codes).selectExpr(
+        "* EXCEPT (promo_code)", "explode(array('code ' || promo_code, 'id ' || promo_id)) AS promo_key"
     )
-    prepared = lookup(joined, promos, "promo_key").selectExpr(
-        "seq",
-        "requested_at",
-        "operation",
-        "is_valid",
-        "errors",
-        "user_id",
-        "order_id",
-        "lines",
-        "subtotal",
-        "product_error",
+    promo_key = F.expr("coalesce('code ' || promo_code, 'id ' || stored_amounts.promo_code_id)")
+    return lookup(requests.withColumn("promo_key", promo_key), promos, "promo_key")
+
+
+def _verdicts_so_far(joined: DataFrame, cooldown: timedelta) -> DataFrame:
+    """Reduce the joined context to what the stored tables alone say for or against each request."""
+    at_its_moment = {
+        "order_status": F.expr("IF(cancel_seq < seq, 'CANCELED', order_status)"),
+        "too_soon": (F.col("requested_at") - F.col("last_operation_at") < F.lit(cooldown)).eqNullSafe(True),
+    }
+    return joined.withColumns(at_its_moment).selectExpr(
+        *("seq", "requested_at", "operation", "is_valid", "errors", "user_id", "order_id", "stored_amounts"),
+        *("lines", "subtotal", "promo_id", "discount_type", "discount_value", "max_uses", "current_uses"),
         "too_soon",
         "(attempts > 1) <=> true AS is_repeated",
         "(busy_until > seq) <=> true AS has_open_order",
         f"IF(order_id IS NULL, NULL, {ACCESS_ERROR}) AS access_error",
-        "struct(promo_code_id, stored_discount AS discount_amount, stored_total AS total_amount) AS stored_amounts",
-        "promo_id",
+        "product_error",
         f"""CASE WHEN promo_key IS NULL THEN NULL
                  WHEN NOT {PROMO_IS_CURRENT} THEN 'PROMO_CODE_INVALID'
                  WHEN NOT {REACHES_MINIMUM} THEN 'PROMO_CODE_MIN_AMOUNT' END AS promo_error""",
-        "discount_type",
-        "discount_value",
-        "max_uses",
-        "current_uses",
     )
+
+
+def prepare_backlog(tables: ShopTables, requests: DataFrame, edits: DataFrame | None, cooldown: timedelta) -> Backlog:
+    """Validate order requests and join each to all that it needs from the tables and the catalog ``edits``."""
+    requests, counted = materialize_measured(
+        _checked(requests), requests="count(*)", with_order="count(order_id)", with_cart="count(cart)"
+    )
+    # A constant false filter makes the optimizer drop the tables for which no request has any use.
+    any_order, any_cart = F.lit(counted["with_order"] > 0), F.lit(counted["with_cart"] > 0)
+    changes = requests.where("order_id IS NOT NULL").where(any_order)
+    orders = _orders(tables.shop_orders, changes)
+    held = held_quantities(lookup(tables.order_items, changes.select("order_id").distinct(), "order_id", "left_semi"))
+    lines = cart_lines(requests.where(any_cart), "order_id")
+    if edits is None:
+        restocks = tables.products.selectExpr("id AS product_id", "0L AS seq", "stock").where("false")
+    else:
+        restocks = edits.select("product_id", "seq", "stock").dropna()
+    products = materialize(_products_in_play(tables.products, lines, held, restocks))
+
+    joined = requests.drop("cart").join(_carts(lines, products, held, edits), "seq", "left")
+    joined = lookup(joined, _users(requests, orders, tables.user_operations).where(any_cart), ["user_id", "operation"])
+    joined = _with_promo(lookup(joined, orders.where(any_order), "order_id"), tables.promo_codes)
+    prepared = materialize(_verdicts_so_far(joined, cooldown))
     stored_lines = lookup(held, products.select("product_id", "scarce"), "product_id", "inner")
-    return Backlog(materialize(prepared), counted["requests"], products, stored_lines, restocks)
+    return Backlog(prepared, counted["requests"], products, stored_lines, restocks)

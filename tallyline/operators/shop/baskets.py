@@ -38,7 +38,11 @@ def _add_oversized(pairs: DataFrame, contents: DataFrame, k: int, min_together:
     """
     signatures = materialize(contents.groupBy("product_id").agg(F.expr("sort_array(collect_list(order_id)) AS own")))
     frequent = signatures.where(f"size(own) >= {min_together}")
-    groups = top_k(frequent, ["own"], ["product_id"], k + 1, "place").groupBy("own").agg(F.collect_list("product_id").alias("least_ids"))
+    groups = (
+        top_k(frequent, ["own"], ["product_id"], k + 1, "place")
+        .groupBy("own")
+        .agg(F.collect_list("product_id").alias("least_ids"))
+    )
     # Signatures that share enough baskets share one before their last few.
     by_basket = groups.selectExpr("*", f"explode(slice(own, 1, size(own) - {min_together - 1})) AS order_id")
     partners = (
@@ -48,10 +52,18 @@ def _add_oversized(pairs: DataFrame, contents: DataFrame, k: int, min_together:
         .selectExpr("own", "explode(least_ids) AS companion_id", "size(shared) AS together")
     )
     best_partners = top_k(partners, ["own"], [F.desc("together"), "companion_id"], k + 1, "place")
-    candidates = lookup(frequent, best_partners, "own", "inner").selectExpr("product_id", "companion_id", "0L AS together")
-    known = stack([pairs, candidates.where("product_id != companion_id")]).groupBy("product_id", "companion_id").agg(F.max("together").alias("together"))
+    candidates = lookup(frequent, best_partners, "own", "inner").selectExpr(
+        "product_id", "companion_id", "0L AS together"
+    )
+    known = (
+        stack([pairs, candidates.where("product_id != companion_id")])
+        .groupBy("product_id", "companion_id")
+        .agg(F.max("together").alias("together"))
+    )
     signed = lookup(lookup(known, signatures, "product_id"), signatures.toDF("companion_id", "other"), "companion_id")
-    return signed.selectExpr("product_id", "companion_id", "together + coalesce(array_size(array_intersect(own, other)), 0) AS together")
+    return signed.selectExpr(
+        "product_id", "companion_id", "together + coalesce(array_size(array_intersect(own, other)), 0) AS together"
+    )
 
 
 def products_bought_together(
@@ -67,7 +79,9 @@ def products_bought_together(
     admits. Larger ones still count in full, by another route; ``cart_size`` never changes the result.
     """
     live = orders.where(IS_LIVE).selectExpr("id AS order_id")
-    contents = materialize(lookup(order_items, live, "order_id", "left_semi").select("order_id", "product_id").distinct())
+    contents = materialize(
+        lookup(order_items, live, "order_id", "left_semi").select("order_id", "product_id").distinct()
+    )
     sizes, measured = materialize_measured(
         contents.groupBy("order_id").count(), baskets="count(*)", oversized=f"count_if(count > {cart_size})"
     )
@@ -78,7 +92,13 @@ def products_bought_together(
     else:
         pairs = _pairs_in_carts(contents)
 
-    ranked = top_k(pairs.where(f"together >= {min_together}"), ["product_id"], [F.desc("together"), "companion_id"], k, "companion_rank")
+    ranked = top_k(
+        pairs.where(f"together >= {min_together}"),
+        ["product_id"],
+        [F.desc("together"), "companion_id"],
+        k,
+        "companion_rank",
+    )
     support = contents.groupBy("product_id").count()
     ranked = ranked.join(support.toDF("product_id", "own_baskets"), "product_id")
     return lookup(ranked, support.toDF("companion_id", "companion_baskets"), "companion_id", "inner").selectExpr(

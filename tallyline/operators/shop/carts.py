@@ -28,7 +28,11 @@ def validate_order_requests(requests: DataFrame) -> DataFrame:
             F.size("cart").between(1, MAX_CART_LINES) & sound_lines,
             f"must have 1 to {MAX_CART_LINES} lines, each with a product UUID and a quantity of 1 to {MAX_QUANTITY}",
         ),
-        Rule("promo_code", F.isnull("promo_code") | matches("promo_code", PROMO_CODE_PATTERN), f"must match {PROMO_CODE_PATTERN}"),
+        Rule(
+            "promo_code",
+            F.isnull("promo_code") | matches("promo_code", PROMO_CODE_PATTERN),
+            f"must match {PROMO_CODE_PATTERN}",
+        ),
     ]
     rules = [uuid("user_id"), uuid("target_id").only_for("UPDATE_ORDER", "CANCEL_ORDER")]
     return validate(requests, rules + [rule.only_for("CREATE_ORDER", "UPDATE_ORDER") for rule in with_cart])
@@ -48,7 +52,8 @@ def cart_lines(valid_requests: DataFrame, *columns: str) -> DataFrame:
     """
 
     def quantity_in(lines: str) -> str:
-        return f"aggregate({lines}, 0, (units, other) -> units + IF(other.product_id = line.product_id, other.quantity, 0))"
+        same_product = "IF(other.product_id = line.product_id, other.quantity, 0)"
+        return f"aggregate({lines}, 0, (units, other) -> units + {same_product})"
 
     cart = "transform(cart, line -> struct(lower(line.product_id) AS product_id, line.quantity AS quantity))"
     return (
@@ -112,8 +117,15 @@ def stock_shortages(valid_requests: DataFrame, products: DataFrame, order_items:
     stocked = lookup(lines, products.selectExpr("id AS product_id", "stock"), "product_id", "inner")
     return (
         lookup(stocked, held_quantities(order_items), ["order_id", "product_id"])
-        .selectExpr("seq", "operation", "struct(line_no, product_id, quantity, earlier, total) AS line", "stock + coalesce(held, 0) AS supply")
+        .selectExpr(
+            "seq",
+            "operation",
+            "struct(line_no, product_id, quantity, earlier, total) AS line",
+            "stock + coalesce(held, 0) AS supply",
+        )
         .selectExpr("seq", "operation", f"{shortage_sql('line', 'supply')} AS shortage")
         .where("shortage IS NOT NULL")
-        .select("seq", "shortage.line_no", "operation", "shortage.product_id", "shortage.requested", "shortage.available")
+        .select(
+            "seq", "shortage.line_no", "operation", "shortage.product_id", "shortage.requested", "shortage.available"
+        )
     )

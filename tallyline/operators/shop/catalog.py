@@ -23,7 +23,11 @@ def validate_product_requests(requests: DataFrame) -> DataFrame:
     """Check catalog requests. A creation needs every field but the description; a patch needs none."""
     on_values = [
         Rule("name", F.expr("length(name) BETWEEN 1 AND 255"), "must have 1 to 255 characters"),
-        Rule("description", F.expr("description IS NULL OR length(description) <= 4000"), "must have at most 4000 characters"),
+        Rule(
+            "description",
+            F.expr("description IS NULL OR length(description) <= 4000"),
+            "must have at most 4000 characters",
+        ),
         Rule("price", F.expr("price >= 0.01"), "must be at least 0.01"),
         Rule("stock", F.expr("stock >= 0"), "must be at least 0"),
         Rule("category", F.expr("length(category) BETWEEN 1 AND 100"), "must have 1 to 100 characters"),
@@ -42,7 +46,8 @@ def decide_catalog_requests(products: DataFrame, requests: DataFrame) -> DataFra
     No catalog request depends on another: products are never removed, and new ids match no request.
     """
     targeted = validate_product_requests(requests).withColumn(
-        "product_id", F.when(F.expr("operation = 'CREATE_PRODUCT'"), request_uuid("product")).otherwise(F.lower("target_id"))
+        "product_id",
+        F.when(F.expr("operation = 'CREATE_PRODUCT'"), request_uuid("product")).otherwise(F.lower("target_id")),
     )
     outcome = """CASE WHEN NOT is_valid THEN 'VALIDATION_ERROR'
                       WHEN operation = 'CREATE_PRODUCT' OR is_known THEN 'OK'
@@ -91,8 +96,13 @@ def apply_edits(products: DataFrame, edits: DataFrame) -> DataFrame:
     Edits may carry a ``stock_change`` too; these are added to the resulting stock.
     """
     changes_stock = "stock_change" in edits.columns
-    merged = [f"max_by({name}, IF({name} IS NULL, NULL, seq)) AS {name}" for name in PRODUCT_FIELDS if name in edits.columns]
-    merged += ["max_by(requested_at, seq) AS updated_at", f"{'sum(stock_change)' if changes_stock else '0L'} AS stock_change"]
+    merged = [
+        f"max_by({name}, IF({name} IS NULL, NULL, seq)) AS {name}" for name in PRODUCT_FIELDS if name in edits.columns
+    ]
+    merged += [
+        "max_by(requested_at, seq) AS updated_at",
+        f"{'sum(stock_change)' if changes_stock else '0L'} AS stock_change",
+    ]
     patches = edits.groupBy(F.col("product_id").alias("id")).agg(*map(F.expr, merged))
     return (
         patch_rows(products.withColumn("stock_change", F.lit(0)), patches)
@@ -103,8 +113,13 @@ def apply_edits(products: DataFrame, edits: DataFrame) -> DataFrame:
 
 def catalog_log(decided: DataFrame) -> dict[str, DataFrame]:
     """The rows to keep about decided requests: every outcome, and the refused requests as they came."""
-    refused = decided.where("outcome != 'OK'").select("seq", "requested_at", "operation", "outcome", "errors", "refused_request.*")
-    return {"catalog_outcomes": decided.select("seq", "requested_at", "operation", "outcome", "product_id"), "catalog_rejects": refused}
+    refused = decided.where("outcome != 'OK'").select(
+        "seq", "requested_at", "operation", "outcome", "errors", "refused_request.*"
+    )
+    return {
+        "catalog_outcomes": decided.select("seq", "requested_at", "operation", "outcome", "product_id"),
+        "catalog_rejects": refused,
+    }
 
 
 def catalog_change(products: DataFrame, requests: DataFrame) -> Change:
@@ -140,10 +155,22 @@ def product_history(products: DataFrame, edits: DataFrame) -> DataFrame:
         )
     )
     numbered = running(changes, ["product_id"], ["from_seq"], {"version_no": (F.sum, F.expr("1L"))})
-    first_versions = products.selectExpr("id AS product_id", "0L AS version_no", *TRACKED_FIELDS, "updated_at AS valid_from")
-    endings = numbered.selectExpr("product_id", "version_no - 1 AS version_no", "from_seq AS to_seq", "valid_from AS valid_to")
+    first_versions = products.selectExpr(
+        "id AS product_id", "0L AS version_no", *TRACKED_FIELDS, "updated_at AS valid_from"
+    )
+    endings = numbered.selectExpr(
+        "product_id", "version_no - 1 AS version_no", "from_seq AS to_seq", "valid_from AS valid_to"
+    )
     return (
         stack([first_versions, numbered])
         .join(endings, ["product_id", "version_no"], "left")
-        .selectExpr("product_id", "CAST(version_no AS int) AS version_no", *TRACKED_FIELDS, "from_seq", "to_seq", "valid_from", "valid_to")
+        .selectExpr(
+            "product_id",
+            "CAST(version_no AS int) AS version_no",
+            *TRACKED_FIELDS,
+            "from_seq",
+            "to_seq",
+            "valid_from",
+            "valid_to",
+        )
     )

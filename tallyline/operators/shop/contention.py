@@ -1,8 +1,10 @@
 """Step two of replaying order requests: settle what they compete for, in passes over a ledger.
 
 Three kinds of account are involved. A scarce product's balance is its stock. A promo's is the number
-of uses left. A user has one account per operation type, whose balance records their last success as
-the time remaining to a far horizon, so that "long enough ago" reads "balance high enough".
+of uses left. A user has one account per operation type, whose balance is the ``stamp`` of their last
+success: the time from then to a far horizon, so that "long enough ago" reads "balance high enough".
+
+A request is accepted if it is ``admissible``, which the backlog already knows, and no account refuses it.
 """
 
 from datetime import timedelta
@@ -11,19 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.times import epoch_micros
+from tallyline.operators import ledger
 from tallyline.operators.joins import lookup, stack
-from tallyline.operators.ledger import (
-    GIVE,
-    LOOK,
-    SET,
-    TAKE,
-    UNLIMITED,
-    Ledger,
-    balance_after_sql,
-    entry_sql,
-    largest_group,
-    set_balances,
-)
+from tallyline.operators.ledger import GIVE, LOOK, UNLIMITED
 from tallyline.operators.ordered import running
 from tallyline.operators.shop.backlog import Backlog
 from tallyline.sources.scratch import materialize_together
@@ -32,37 +24,54 @@ _HORIZON_MICROS = UNLIMITED // 4
 
 _PROMO_ACCOUNT = "'promo ' || promo_id"
 _USER_ACCOUNT = "operation || ' ' || user_id"
+
+_IS_NEW = "operation = 'CREATE_ORDER'"
 _IS_ACCEPTED = "admissible AND size(refusals) = 0"
+_NO_REFUSALS = "CAST(array() AS array<struct<kind: string, account: string, missing: bigint>>)"
+
+# A user gets at most one new order, so all their attempts share one claim.
+_NEW_ORDER_CLAIM = f"IF({_IS_NEW}, {_USER_ACCOUNT}, NULL)"
 
 
 def _contenders(backlog: Backlog) -> DataFrame:
-    """The requests that read or move a balance, with only the columns that the passes need."""
-    reaches_stock = "NOT too_soon AND NOT has_open_order AND access_error IS NULL AND product_error IS NULL"
+    """The requests that read or move a balance, with only the columns that the passes need.
+
+    ``wanted`` maps the cart's scarce products to their quantities, and ``stored`` maps them to what
+    the stored order holds. A request that changes no stored order gets an ``order_id`` of its own.
+    """
 
-    def scarce(quantity: str) -> str:
-        chosen = f"filter(coalesce(lines, array()), line -> line.scarce AND line.earlier = 0 AND {reaches_stock})"
+    def per_scarce_product(quantity: str) -> str:
+        chosen = "filter(coalesce(lines, array()), line -> passes_guards AND line.scarce AND line.earlier = 0)"
         return f"map_from_entries(transform({chosen}, line -> (line.product_id, CAST({quantity} AS bigint))))"
 
+    passes_guards = F.expr("NOT has_open_order AND access_error IS NULL AND product_error IS NULL")
+    has_account = "user_id IS NOT NULL OR promo_id IS NOT NULL OR size(wanted) > 0"
     return (
         backlog.requests.where("is_valid AND NOT too_soon")
-        .withColumn("stamp", _HORIZON_MICROS - epoch_micros("requested_at"))
+        .withColumns({"stamp": _HORIZON_MICROS - epoch_micros("requested_at"), "passes_guards": passes_guards})
         .selectExpr(
             "seq",
             "operation",
             "IF(is_repeated, user_id, NULL) AS user_id",
             "stamp",
-            f"{reaches_stock} AND (operation != 'CREATE_ORDER' OR promo_error IS NULL) AS admissible",
-            "coalesce(IF(admissible, order_id, NULL), CAST(seq AS string)) AS order_id",
-            f"{scarce('line.total')} AS wanted",
-            f"{scarce('coalesce(line.held, 0)')} AS stored",
-            f"IF({reaches_stock}, promo_id, NULL) AS promo_id",
+            f"passes_guards AND (NOT {_IS_NEW} OR promo_error IS NULL) AS admissible",
+            "coalesce(IF(passes_guards, order_id, NULL), CAST(seq AS string)) AS order_id",
+            f"{per_scarce_product('line.total')} AS wanted",
+            f"{per_scarce_product('coalesce(line.held, 0)')} AS stored",
+            "IF(passes_guards, promo_id, NULL) AS promo_id",
             "operation = 'UPDATE_ORDER' AND promo_error IS NULL AS may_keep_promo",
             "max_uses",
         )
-        .where("user_id IS NOT NULL OR promo_id IS NOT NULL OR size(wanted) > 0 OR admissible AND operation != 'CREATE_ORDER'")
+        .where(f"{has_account} OR admissible AND NOT {_IS_NEW}")
     )
 
 
+def _opening_balances(backlog: Backlog) -> DataFrame:
+    stock = backlog.products.where("scarce").selectExpr("product_id AS account", "stock AS balance")
+    uses = backlog.requests.selectExpr(f"{_PROMO_ACCOUNT} AS account", "max_uses - current_uses AS balance")
+    return stock.unionByName(uses.dropna().distinct())
+
+
 def _with_order_state(verdicts: DataFrame, has_hot_order: bool) -> DataFrame:
     """Add what earlier verdicts did to each request's order: its ``last_update`` and whether it ``lost_promo``."""
     drops_promo = f"{_IS_ACCEPTED} AND NOT (may_keep_promo AND uses_left > 0)"
@@ -73,45 +82,52 @@ def _with_order_state(verdicts: DataFrame, has_hot_order: bool) -> DataFrame:
     return running(verdicts, ["order_id"], ["seq"], earlier, inclusive=False, split=has_hot_order)
 
 
-def _entries(guesses: DataFrame, stored_lines: DataFrame, cooldown_micros: int) -> DataFrame:
-    """The entries of all requests. One acts only if no other account refuses its request; else it looks.
+def _intents(rows: DataFrame, kind: str, entry: str) -> DataFrame:
+    """One entry per row, as it is posted if its request is accepted."""
+    return rows.selectExpr("seq", "admissible", "refusals", f"'{kind}' AS kind", f"{entry} AS intent")
 
-    Each has its ``kind`` and, as ``intent``, itself as it is posted for an accepted request.
-    """
-    is_new = "operation = 'CREATE_ORDER'"
-    new_order_of = f"IF({is_new}, {_USER_ACCOUNT}, NULL)"
-    # A new order stays open for the rest of the backlog, so no later creation ever finds enough.
-    user = entry_sql(_USER_ACCOUNT, SET, f"IF({is_new}, {UNLIMITED}, stamp + {cooldown_micros})", "stamp")
-    use_promo = entry_sql(_PROMO_ACCOUNT, TAKE, 1, claim=new_order_of)
-    free_promo = entry_sql(
-        _PROMO_ACCOUNT, GIVE, f"IF(may_keep_promo, 1, {UNLIMITED})", "max_uses", "order_id", "IF(lost_promo, 0, 1)"
-    )
-    take_stock = entry_sql("product_id", TAKE, "quantity - coalesce(held, 0)", claim=new_order_of)
-    free_stock = entry_sql("product_id", GIVE, UNLIMITED, UNLIMITED, held="held")
-
-    def tagged(kind: str, entry: str) -> str:
-        return f"named_struct('kind', '{kind}', 'intent', {entry})"
-
-    stock = f"""map_values(map_zip_with(
-        wanted, coalesce(map_from_entries(last_update.lines), stored),
-        (product_id, quantity, held) -> IF(quantity IS NULL, {tagged("stock", free_stock)}, {tagged("stock", take_stock)})))"""
-    others = f"array({tagged('user', user)}, IF({is_new}, {tagged('promo', use_promo)}, {tagged('promo', free_promo)}))"
-    own = guesses.selectExpr("seq", "admissible", "refusals", f"inline(concat({stock}, {others}))")
-
-    # Stored lines are joined, not carried along as a list: nothing validated bounds their number.
-    first_changes = guesses.where(f"{_IS_ACCEPTED} AND NOT {is_new} AND last_update IS NULL")
-    freed = (
-        lookup(stored_lines, first_changes, "order_id", "inner")
-        .where("NOT map_contains_key(wanted, product_id)")
-        .selectExpr("seq", "admissible", "refusals", "'stock' AS kind", f"{free_stock} AS intent")
+
+def _user_intents(guesses: DataFrame, cooldown_micros: int) -> DataFrame:
+    # A new order stays open for the rest of the backlog, so only an untouched account admits one.
+    needed = f"IF({_IS_NEW}, {UNLIMITED}, stamp + {cooldown_micros})"
+    return _intents(guesses.where("user_id IS NOT NULL"), "user", ledger.set_to(_USER_ACCOUNT, "stamp", needed))
+
+
+def _promo_intents(guesses: DataFrame) -> DataFrame:
+    use = ledger.take(_PROMO_ACCOUNT, 1, claim=_NEW_ORDER_CLAIM)
+    # An amendment that otherwise qualifies gives up its use only if no other is left.
+    free = ledger.give(
+        _PROMO_ACCOUNT,
+        held="IF(lost_promo, 0, 1)",
+        ceiling="max_uses",
+        claim="order_id",
+        if_below=f"IF(may_keep_promo, 1, {UNLIMITED})",
     )
+    return _intents(guesses.where("promo_id IS NOT NULL"), "promo", f"IF({_IS_NEW}, {use}, {free})")
+
+
+def _stock_intents(guesses: DataFrame, stored_lines: DataFrame) -> DataFrame:
+    """A request takes what it wants beyond what its order holds, and gives back what it no longer wants."""
+    take = ledger.take("product_id", "quantity - coalesce(held, 0)", claim=_NEW_ORDER_CLAIM)
+    free = ledger.give("product_id", "held")
+    holdings = "coalesce(map_from_entries(last_update.lines), stored)"
+    compared = f"map_zip_with(wanted, {holdings}, (product, quantity, held) -> struct(quantity, held))"
+    own = guesses.selectExpr("*", f"explode({compared}) AS (product_id, line)").select("*", "line.*")
+
+    # The other stored lines are joined, not carried along: no validation bounds their number.
+    first_changes = guesses.where(f"{_IS_ACCEPTED} AND NOT {_IS_NEW} AND last_update IS NULL")
+    dropped = lookup(stored_lines, first_changes, "order_id", "inner").where("NOT map_contains_key(wanted, product_id)")
+    return stack([_intents(own, "stock", f"IF(quantity IS NULL, {free}, {take})"), _intents(dropped, "stock", free)])
+
+
+def _entries(guesses: DataFrame, stored_lines: DataFrame, cooldown_micros: int) -> DataFrame:
+    """The entries of all requests. One acts only if no other account refuses its request; else it looks."""
+    intents = [_user_intents(guesses, cooldown_micros), _promo_intents(guesses), _stock_intents(guesses, stored_lines)]
     acts = "admissible AND forall(refusals, refusal -> refusal.account = intent.account)"
     return (
-        own.unionByName(freed)
-        .where("intent.account IS NOT NULL")
-        .selectExpr("seq", "kind", "intent.*", "intent.action AS intended_action", f"{acts} AS acts")
-        .withColumn("action", F.expr(f"IF(acts, action, {LOOK})"))
-        .drop("acts")
+        stack(intents)
+        .selectExpr("seq", "kind", "intent.*", f"{acts} AS acts")
+        .selectExpr("* EXCEPT (action, acts)", "action AS intended_action", f"IF(acts, action, {LOOK}) AS action")
     )
 
 
@@ -127,7 +143,7 @@ def _findings(posted: DataFrame) -> DataFrame:
             F.expr("max(IF(kind = 'user', before, NULL)) AS last_stamp"),
             F.expr("max(IF(kind = 'promo', before, NULL)) AS uses_left"),
             F.expr("max(IF(kind = 'promo', after, NULL)) AS uses_left_after"),
-            F.expr(f"bool_and(after = {balance_after_sql('intent', 'before')}) AS all_applied"),
+            F.expr(f"bool_and(after = {ledger.balance_after('intent', 'before')}) AS all_applied"),
             F.expr("bool_and(after = before) AS none_applied"),
         )
     )
@@ -142,40 +158,38 @@ def settle_contention(backlog: Backlog, cooldown: timedelta, block_entries: int)
     """
     cooldown_micros = cooldown // timedelta(microseconds=1)
     contenders = _contenders(backlog)
-    has_hot_order = backlog.size > block_entries and largest_group(contenders, "order_id") > block_entries
-    no_refusals = F.expr("CAST(array() AS array<struct<kind: string, account: string, missing: bigint>>)")
-
-    scarce = backlog.products.where("scarce")
-    openings = stack(
-        [
-            scarce.selectExpr("product_id AS account", "CAST(stock AS bigint) AS balance"),
-            backlog.requests.selectExpr(f"{_PROMO_ACCOUNT} AS account", "max_uses - current_uses AS balance").dropna().distinct(),
-        ]
+    has_hot_order = backlog.size > block_entries and ledger.largest_group(contenders, "order_id") > block_entries
+    all_succeed = contenders.selectExpr("*", f"{_NO_REFUSALS} AS refusals", "1 AS uses_left")
+    first_guesses, stored_lines, openings = materialize_together(
+        _with_order_state(all_succeed, has_hot_order), backlog.stored_lines.where("scarce"), _opening_balances(backlog)
     )
-    first_guess = _with_order_state(contenders.withColumns({"refusals": no_refusals, "uses_left": F.lit(1)}), has_hot_order)
-    guesses, stored_lines, openings = materialize_together(first_guess, backlog.stored_lines.where("scarce"), openings)
-    restocks = set_balances(backlog.restocks.selectExpr("product_id AS account", "seq", "stock AS balance"))
+    restocks = ledger.set_balances(backlog.restocks.selectExpr("product_id AS account", "seq", "stock AS balance"))
+
+    def entries(guesses: DataFrame) -> DataFrame:
+        return stack([_entries(guesses, stored_lines, cooldown_micros), restocks])
 
-    def entries(guessed: DataFrame) -> DataFrame:
-        return stack([_entries(guessed, stored_lines, cooldown_micros), restocks])
+    accounts = ledger.Ledger(openings)
+    if backlog.size > block_entries:
+        accounts.cut_hot_accounts(entries(first_guesses), block_entries)
 
-    def one_pass(guessed: DataFrame) -> DataFrame:
+    def one_pass(guesses: DataFrame) -> DataFrame:
+        guessed = f"struct({_IS_ACCEPTED} AS accepted, last_update.seq, lost_promo) AS guessed"
         verdicts = (
-            guessed.selectExpr(*contenders.columns, f"struct({_IS_ACCEPTED} AS accepted, last_update.seq, lost_promo) AS guessed")
-            .join(_findings(ledger.post(entries(guessed))), "seq", "left")
-            .withColumn("refusals", F.coalesce("refusals", no_refusals))
+            guesses.selectExpr(*contenders.columns, guessed)
+            .join(_findings(accounts.post(entries(guesses))), "seq", "left")
+            .withColumn("refusals", F.expr(f"coalesce(refusals, {_NO_REFUSALS})"))
         )
         return _with_order_state(verdicts, has_hot_order)
 
     # An order's stored lines were only freed if its request had been guessed to succeed.
-    had_its_effect = f"IF({_IS_ACCEPTED}, all_applied AND (guessed.accepted OR operation = 'CREATE_ORDER'), none_applied)"
+    had_its_effect = f"IF({_IS_ACCEPTED}, all_applied AND (guessed.accepted OR {_IS_NEW}), none_applied)"
     saw_its_order = "guessed.seq <=> last_update.seq AND guessed.lost_promo <=> lost_promo"
-    ledger = Ledger(openings, entries(guesses), backlog.size, block_entries)
-    return ledger.settle(guesses, one_pass, f"{had_its_effect} AND {saw_its_order}").selectExpr(
+    short = "filter(refusals, refusal -> refusal.kind = 'stock')"
+    return accounts.settle(first_guesses, one_pass, f"{had_its_effect} AND {saw_its_order}").selectExpr(
         "seq",
         f"last_stamp < stamp + {cooldown_micros} AS repeats_too_soon",
-        f"operation = 'CREATE_ORDER' AND last_stamp < {UNLIMITED} AS ordered_before",
-        "map_from_entries(transform(filter(refusals, one -> one.kind = 'stock'), one -> (one.account, one.missing))) AS missing",
+        f"{_IS_NEW} AND last_stamp < {UNLIMITED} AS ordered_before",
+        f"map_from_arrays({short}.account, {short}.missing) AS missing",
         "uses_left",
         "uses_left_after",
         "last_update.seq AS last_update_seq",

@@ -32,8 +32,12 @@ def lookup_products(requests: DataFrame, products: DataFrame) -> DataFrame:
     """One row per request: the product that its ``target_id`` names, or why there is none."""
     shown = public_products(products)
     keys = requests.select("seq", is_uuid("target_id").alias("is_valid"), F.lower("target_id").alias("id"))
-    outcome = "CASE WHEN NOT is_valid THEN 'VALIDATION_ERROR' WHEN product_id IS NULL THEN 'PRODUCT_NOT_FOUND' ELSE 'OK' END"
-    return lookup(keys, shown.selectExpr("product_id AS id", "*"), "id").selectExpr("seq", f"{outcome} AS outcome", *shown.columns)
+    outcome = """CASE WHEN NOT is_valid THEN 'VALIDATION_ERROR'
+                      WHEN product_id IS NULL THEN 'PRODUCT_NOT_FOUND'
+                      ELSE 'OK' END"""
+    return lookup(keys, shown.selectExpr("product_id AS id", "*"), "id").selectExpr(
+        "seq", f"{outcome} AS outcome", *shown.columns
+    )
 
 
 def _listing(status: str, category: str) -> str:
@@ -41,52 +45,54 @@ def _listing(status: str, category: str) -> str:
     return f"concat(coalesce({status}, ''), coalesce('/' || {category}, ''))"
 
 
+def _numbered(members: DataFrame, matches: DataFrame, pages: DataFrame) -> DataFrame:
+    """The members of listings with their ``position``, in those blocks that one of the pages touches."""
+    up_to_block = F.sum("count").over(Window.partitionBy("listing").orderBy("block"))
+    blocks = matches.withColumn("start", up_to_block - F.col("count"))
+
+    def spans(first: str, length: str) -> str:
+        """The stretches of positions that a range overlaps, which turns overlap into an equi-join."""
+        return f"explode(sequence({first} div {MAX_PAGE_SIZE}, ({first} + {length} - 1) div {MAX_PAGE_SIZE})) AS span"
+
+    asked_for = pages.where("is_valid").selectExpr("listing", spans("skipped", "size")).distinct()
+    touched = (
+        blocks.selectExpr("*", spans("start", "count"))
+        .join(asked_for, ["listing", "span"], "left_semi")
+        .select("listing", "block", "start")
+        .distinct()
+    )
+    position = F.col("start") + F.row_number().over(Window.partitionBy("listing", "block").orderBy("product_id"))
+    return members.join(touched, ["listing", "block"]).select("listing", position.alias("position"), *_LISTED)
+
+
 def list_product_pages(requests: DataFrame, products: DataFrame) -> DataFrame:
     """For each request, its page of the matching products in id order, and the number of all matches.
 
-    Products are cut into ranges of ids. Counting each listing's matches per range tells at which
-    position every range begins, so only the ranges that a page touches are numbered, each on its
+    Products are cut into blocks of ids. Counting each listing's matches per block tells at which
+    position every block begins, so only the blocks that a page touches are numbered, each on its
     own. Requests then fetch their positions with an equi-join.
     """
+    has_sound_filter = f"(status IS NULL OR status IN {PRODUCT_STATUSES})"
     pages = requests.selectExpr(
         "seq",
         f"{_listing('status', 'category')} AS listing",
         f"coalesce(page_size, {DEFAULT_PAGE_SIZE}) AS size",
         "CAST(coalesce(page_no, 0) AS bigint) * size AS skipped",
-        f"size BETWEEN 1 AND {MAX_PAGE_SIZE} AND skipped >= 0 AND (status IS NULL OR status IN {PRODUCT_STATUSES}) AS is_valid",
+        f"size BETWEEN 1 AND {MAX_PAGE_SIZE} AND skipped >= 0 AND {has_sound_filter} AS is_valid",
     )
 
-    filters = ", ".join(_listing(status, category) for status in ("status", "NULL") for category in ("category", "NULL"))
-    ranged = with_range_block(public_products(products).select(*_LISTED), "product_id")
-    members = ranged.selectExpr("*", f"explode(array({filters})) AS listing")
+    listings = [_listing(status, category) for status in ("status", "NULL") for category in ("category", "NULL")]
+    in_blocks = with_range_block(public_products(products).select(*_LISTED), "product_id")
+    members = in_blocks.selectExpr("*", f"explode(array({', '.join(listings)})) AS listing")
     matches = members.groupBy("listing", "block").count()
-    blocks = matches.withColumn("start", F.sum("count").over(Window.partitionBy("listing").orderBy("block")) - F.col("count"))
-
-    # Positions are grouped by hundreds only to tell the touched ranges with an equi-join.
-    touched = pages.where("is_valid").selectExpr(
-        "listing", f"explode(array(skipped div {MAX_PAGE_SIZE}, (skipped + size - 1) div {MAX_PAGE_SIZE})) AS hundred"
-    )
-    touched_blocks = (
-        blocks.selectExpr("*", f"explode(sequence(start div {MAX_PAGE_SIZE}, (start + count - 1) div {MAX_PAGE_SIZE})) AS hundred")
-        .join(touched.distinct(), ["listing", "hundred"], "left_semi")
-        .select("listing", "block", "start")
-        .distinct()
-    )
-    within_block = F.row_number().over(Window.partitionBy("listing", "block").orderBy("product_id"))
-    numbered = members.join(touched_blocks, ["listing", "block"]).select(
-        "listing", (F.col("start") + within_block).alias("position"), *_LISTED
-    )
 
-    totals = matches.groupBy("listing").agg(F.sum("count").alias("matches"))
+    entries = "sequence(1, CAST(least(size, total_elements - skipped) AS int))"
     slots = (
-        lookup(pages, totals, "listing")
+        lookup(pages, matches.groupBy("listing").agg(F.sum("count").alias("matches")), "listing")
         .selectExpr("*", "IF(is_valid, coalesce(matches, 0), NULL) AS total_elements")
-        .selectExpr(
-            "*",
-            "explode(IF(total_elements > skipped, sequence(1, CAST(least(size, total_elements - skipped) AS int)), array(0))) AS entry_no",
-        )
+        .selectExpr("*", f"explode(IF(total_elements > skipped, {entries}, array(0))) AS entry_no")
         .withColumn("position", F.expr("IF(entry_no > 0, skipped + entry_no, NULL)"))
     )
-    return lookup(slots, numbered, ["listing", "position"]).selectExpr(
+    return lookup(slots, _numbered(members, matches, pages), ["listing", "position"]).selectExpr(
         "seq", "entry_no", "IF(is_valid, 'OK', 'VALIDATION_ERROR') AS outcome", "total_elements", *_LISTED
     )

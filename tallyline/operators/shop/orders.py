@@ -1,7 +1,7 @@
 """Creating, amending and cancelling orders in bulk, exactly as if requests came one at a time.
 
 ``backlog`` prepares the requests, ``contention`` settles what they compete for, and this module
-names the outcomes and derives the new tables. A refused request changes nothing.
+names the outcomes. ``effects`` derives the new tables from them.
 """
 
 from dataclasses import dataclass
@@ -16,13 +16,10 @@ from tallyline.operators.joins import lookup, stack
 from tallyline.operators.ledger import BLOCK_ENTRIES
 from tallyline.operators.shop.backlog import Backlog, ShopTables, prepare_backlog
 from tallyline.operators.shop.carts import shortage_sql
-from tallyline.operators.shop.catalog import apply_edits, catalog_log, new_products, product_edits
+from tallyline.operators.shop.catalog import product_edits
 from tallyline.operators.shop.contention import settle_contention
 from tallyline.operators.shop.guards import COOLDOWN
-from tallyline.operators.versions import latest_version, patch_rows
-from tallyline.schemas import column_names
-from tallyline.sources.scratch import materialize_measured, materialize_together
-from tallyline.sources.snapshots import Change
+from tallyline.sources.scratch import materialize, materialize_measured
 
 # The first refusal that applies. Each condition is null or false for the operations that lack it.
 _OUTCOME = """CASE
@@ -36,6 +33,12 @@ _OUTCOME = """CASE
     WHEN operation = 'CREATE_ORDER' AND promo_error IS NOT NULL THEN promo_error
     ELSE 'OK' END"""
 
+# A new order merges its repeated products; an amended one keeps its lines apart.
+_ORDER_LINES = """transform(
+    filter(lines, line -> operation = 'UPDATE_ORDER' OR line.earlier = 0),
+    line -> struct(line.line_no, line.product_id, line.price AS price_at_order,
+                   IF(operation = 'UPDATE_ORDER', line.quantity, line.total) AS quantity))"""
+
 
 @dataclass(frozen=True)
 class OrderDecisions:
@@ -55,13 +58,22 @@ class OrderDecisions:
 def _judge(backlog: Backlog, contention: DataFrame) -> DataFrame:
     has_promo = "promo_id IS NOT NULL AND promo_error IS NULL AND uses_left > 0 AND lost_promo IS NULL"
     discount, total = discount_and_total(F.expr(has_promo))
-    amounts = F.struct(F.expr(f"IF({has_promo}, promo_id, NULL) AS promo_code_id"), discount.alias("discount_amount"), total.alias("total_amount"))
+    amounts = F.struct(
+        F.expr(f"IF({has_promo}, promo_id, NULL) AS promo_code_id"),
+        discount.alias("discount_amount"),
+        total.alias("total_amount"),
+    )
     shortage = shortage_sql("line", "(line.total - try_element_at(missing, line.product_id))")
-    # A new order merges its repeated products; an amended one keeps its lines apart.
-    order_lines = """transform(
-        filter(lines, line -> operation = 'UPDATE_ORDER' OR line.earlier = 0),
-        line -> struct(line.line_no, line.product_id, IF(operation = 'UPDATE_ORDER', line.quantity, line.total) AS quantity,
-                       line.price AS price_at_order))"""
+    shortages = f"array_compact(transform(lines, line -> {shortage}))"
+    moves_counter = "uses_left_after IS NOT NULL AND lost_promo IS NULL"
+    if_accepted = {
+        "order_id": "coalesce(order_id, new_id)",
+        "lines": _ORDER_LINES,
+        "amounts": "IF(operation = 'CANCEL_ORDER', stored_amounts, amounts)",
+        "counted_promo_id": f"IF({moves_counter}, promo_id, NULL)",
+        "promo_uses_after": f"IF({moves_counter}, CAST(max_uses - uses_left_after AS int), NULL)",
+        "last_update_seq": "last_update_seq",
+    }
     return (
         backlog.requests.join(contention, "seq", "left")
         .withColumns({"outcome": F.expr(_OUTCOME), "amounts": amounts, "new_id": request_uuid("order")})
@@ -69,20 +81,40 @@ def _judge(backlog: Backlog, contention: DataFrame) -> DataFrame:
             "seq",
             "requested_at",
             "operation",
+            "user_id",
             "outcome",
             "errors",
-            f"IF(outcome = 'INSUFFICIENT_STOCK', array_compact(transform(lines, line -> {shortage})), NULL) AS shortages",
-            "user_id",
-            "IF(outcome = 'OK', coalesce(order_id, new_id), NULL) AS order_id",
-            f"IF(outcome = 'OK', {order_lines}, NULL) AS lines",
-            "IF(outcome = 'OK', IF(operation = 'CANCEL_ORDER', stored_amounts, amounts), NULL) AS amounts",
-            "IF(outcome = 'OK' AND lost_promo IS NULL, CAST(max_uses - uses_left_after AS int), NULL) AS promo_uses_after",
-            "IF(promo_uses_after IS NULL, NULL, promo_id) AS counted_promo_id",
-            "IF(outcome = 'OK', last_update_seq, NULL) AS last_update_seq",
+            f"IF(outcome = 'INSUFFICIENT_STOCK', {shortages}, NULL) AS shortages",
+            *(f"IF(outcome = 'OK', {value}, NULL) AS {name}" for name, value in if_accepted.items()),
         )
     )
 
 
+def _movements(accepted: DataFrame, stored_lines: DataFrame) -> DataFrame:
+    """An accepted request takes its lines, and returns its order's last amendment's or else the stored ones."""
+    request = ("seq", "requested_at")
+    successors = accepted.where("last_update_seq IS NOT NULL").select(*request, "last_update_seq")
+    replaced = successors.join(accepted.selectExpr("seq AS last_update_seq", "lines"), "last_update_seq")
+    first_changes = accepted.where("operation != 'CREATE_ORDER' AND last_update_seq IS NULL")
+    moved = [
+        accepted.selectExpr(*request, "inline(lines)").withColumnRenamed("quantity", "taken"),
+        replaced.selectExpr(*request, "inline(lines)").withColumnRenamed("quantity", "returned"),
+        lookup(stored_lines, first_changes, "order_id", "inner").selectExpr(*request, "product_id", "held AS returned"),
+    ]
+    sums = (F.expr(f"coalesce(sum({units}), 0) AS {units}") for units in ("taken", "returned"))
+    return stack(moved).groupBy(*request, "product_id").agg(*sums)
+
+
+def _with_final_amounts(judged: DataFrame) -> DataFrame:
+    """Spread out the ``amounts``. A cancelled order keeps those of its last amendment, if it had one."""
+    updates = judged.where("outcome = 'OK' AND operation = 'UPDATE_ORDER'")
+    return (
+        lookup(judged, updates.selectExpr("seq AS last_update_seq", "amounts AS amended"), "last_update_seq")
+        .withColumn("amounts", F.expr("IF(operation = 'CANCEL_ORDER', coalesce(amended, amounts), amounts)"))
+        .selectExpr("* EXCEPT (amounts, amended, last_update_seq)", "amounts.*")
+    )
+
+
 def decide_orders(
     tables: ShopTables,
     requests: DataFrame,
@@ -98,117 +130,5 @@ def decide_orders(
         _judge(backlog, settle_contention(backlog, cooldown, block_entries)),
         accepted="collect_set(IF(outcome = 'OK', operation, NULL))",
     )
-    accepted = judged.where("outcome = 'OK'")
-    updates = accepted.where("operation = 'UPDATE_ORDER'").selectExpr("seq AS last_update_seq", "lines AS old_lines", "amounts AS old_amounts")
-
-    request = ("seq", "requested_at")
-    first_changes = accepted.where("operation != 'CREATE_ORDER' AND last_update_seq IS NULL")
-    movements = stack(
-        [
-            accepted.selectExpr(*request, "inline(lines)").selectExpr(*request, "product_id", "quantity AS taken"),
-            accepted.join(updates, "last_update_seq").selectExpr(*request, "inline(old_lines)").selectExpr(*request, "product_id", "quantity AS returned"),
-            lookup(backlog.stored_lines, first_changes, "order_id", "inner").selectExpr(*request, "product_id", "held AS returned"),
-        ]
-    ).fillna(0, ["taken", "returned"])
-    movements = movements.groupBy(*request, "product_id").agg(F.sum("taken").alias("taken"), F.sum("returned").alias("returned"))
-
-    with_amounts = lookup(judged, updates.drop("old_lines"), "last_update_seq").withColumn(
-        "amounts", F.expr("IF(operation = 'CANCEL_ORDER', coalesce(old_amounts, amounts), amounts)")
-    )
-    outcomes = with_amounts.selectExpr("* EXCEPT (amounts, old_amounts, last_update_seq)", "amounts.*")
-    return OrderDecisions(*materialize_together(outcomes, movements), frozenset(measured["accepted"]))
-
-
-def _new_catalog(products: DataFrame, movements: DataFrame, catalog_decisions: DataFrame | None) -> DataFrame:
-    changes = movements.where("taken != returned").selectExpr("product_id", "seq", "requested_at", "returned - taken AS stock_change")
-    if catalog_decisions is None:
-        return apply_edits(products, changes)
-    edits = product_edits(catalog_decisions)
-    restocked = edits.where("stock IS NOT NULL").groupBy("product_id").agg(F.max("seq").alias("restock_seq"))
-    lasting = lookup(changes, restocked, "product_id").where("restock_seq IS NULL OR seq > restock_seq")
-    return apply_edits(products, stack([edits, lasting])).unionByName(new_products(catalog_decisions))
-
-
-def _new_promos(promos: DataFrame, accepted: DataFrame) -> DataFrame:
-    keeps_promo = "operation = 'UPDATE_ORDER' AND promo_code_id IS NOT NULL"
-    counters = (
-        accepted.where(f"counted_promo_id IS NOT NULL AND NOT ({keeps_promo})")
-        .groupBy(F.col("counted_promo_id").alias("id"))
-        .agg(F.expr("max_by(promo_uses_after, seq) AS current_uses"))
-    )
-    return patch_rows(promos, counters)
-
-
-def _item_rows(accepted: DataFrame) -> DataFrame:
-    lines = accepted.selectExpr("seq", "requested_at", "order_id", "inline(lines)")
-    return lines.withColumn("id", request_uuid("order item", "line_no")).select(*column_names("order_items"))
-
-
-def shop_change(tables: ShopTables, decisions: OrderDecisions, catalog_decisions: DataFrame | None = None) -> Change:
-    """The new tables and the ``order_outcomes``. A table that only gains rows is appended to, not rewritten."""
-    accepted = decisions.outcomes.where("outcome = 'OK'")
-    created = accepted.where("operation = 'CREATE_ORDER'")
-    amounts = ("promo_code_id", "total_amount", "discount_amount")
-
-    returned = decisions.movements.groupBy("seq").agg(F.sum("returned").alias("units_returned"))
-    outcomes = (
-        decisions.outcomes.drop("lines", "counted_promo_id")
-        .join(returned, "seq", "left")
-        .withColumn("units_returned", F.expr("IF(outcome = 'OK', coalesce(units_returned, 0), NULL)"))
-    )
-    replace = {
-        "products": _new_catalog(tables.products, decisions.movements, catalog_decisions),
-        "promo_codes": _new_promos(tables.promo_codes, accepted),
-    }
-    append = {"order_outcomes": outcomes}
-    if catalog_decisions is not None:
-        append.update(catalog_log(catalog_decisions))
-
-    if decisions.accepted - {"CANCEL_ORDER"}:
-        append["user_operations"] = accepted.where("operation != 'CANCEL_ORDER'").select(
-            request_uuid("operation").alias("id"), "user_id", F.expr("operation AS operation_type"), F.expr("requested_at AS created_at")
-        )
-
-    new_orders = created.selectExpr(
-        "order_id AS id", "user_id", "'CREATED' AS status", *amounts, "requested_at AS created_at", "requested_at AS updated_at"
-    )
-    if decisions.accepted - {"CREATE_ORDER"}:
-        changes = accepted.where("operation != 'CREATE_ORDER'").selectExpr(
-            "order_id AS id", "seq", "IF(operation = 'CANCEL_ORDER', 'CANCELED', 'CREATED') AS status", *amounts, "requested_at AS updated_at"
-        )
-        last_changes = latest_version(changes, ["id"], ["seq"]).drop("seq")
-        replace["shop_orders"] = patch_rows(tables.shop_orders, last_changes, nulls_keep=False).unionByName(new_orders)
-    elif decisions.accepted:
-        append["shop_orders"] = new_orders
-
-    if "UPDATE_ORDER" in decisions.accepted:
-        updates = accepted.where("operation = 'UPDATE_ORDER'").select("order_id", "seq", "requested_at", "lines")
-        last_updates = latest_version(updates, ["order_id"], ["seq"])
-        kept = lookup(tables.order_items, last_updates, "order_id", "left_anti")
-        replace["order_items"] = stack([_item_rows(last_updates), _item_rows(created), kept])
-    elif "CREATE_ORDER" in decisions.accepted:
-        append["order_items"] = _item_rows(created)
-    return Change(replace, append)
-
-
-def stock_ledger(products: DataFrame, decisions: OrderDecisions) -> DataFrame:
-    """Per product: opening stock, units taken and returned, closing stock, and the requests that it refused."""
-    refusals = decisions.outcomes.selectExpr("explode(array_distinct(shortages.product_id)) AS product_id", "1 AS refused")
-    totals = (
-        stack([decisions.movements, refusals])
-        .groupBy("product_id")
-        .agg(F.sum("taken").alias("units_taken"), F.sum("returned").alias("units_returned"), F.count("refused").alias("short_requests"))
-    )
-    return (
-        products.selectExpr("id AS product_id", "CAST(stock AS bigint) AS opening_stock")
-        .join(totals, "product_id", "left")
-        .fillna(0)
-        .selectExpr(
-            "product_id",
-            "opening_stock",
-            "units_taken",
-            "units_returned",
-            "opening_stock - units_taken + units_returned AS closing_stock",
-            "short_requests",
-        )
-    )
+    movements = materialize(_movements(judged.where("outcome = 'OK'"), backlog.stored_lines))
+    return OrderDecisions(_with_final_amounts(judged), movements, frozenset(measured["accepted"]))

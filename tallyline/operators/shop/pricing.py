@@ -35,7 +35,10 @@ def _priced_carts(valid_requests: DataFrame, products: DataFrame, *columns: str)
     return (
         lookup(cart_lines(valid_requests, "requested_at", *columns), prices, "product_id")
         .groupBy("seq", "requested_at", *columns)
-        .agg(F.expr(f"CAST(sum(price * quantity) AS {AMOUNT}) AS subtotal"), F.expr("count(price) = count(*) AS is_complete"))
+        .agg(
+            F.expr(f"CAST(sum(price * quantity) AS {AMOUNT}) AS subtotal"),
+            F.expr("count(price) = count(*) AS is_complete"),
+        )
         .where("is_complete")
     )
 
@@ -52,18 +55,27 @@ def quote_orders(valid_requests: DataFrame, products: DataFrame, promos: DataFra
     return (
         lookup(carts, promo_terms(promos), "promo_code")
         .withColumn("outcome", F.expr(outcome))
-        .select("seq", "outcome", "subtotal", F.when(is_ok, discount).alias("discount_amount"), F.when(is_ok, total).alias("total_amount"))
+        .select(
+            "seq",
+            "outcome",
+            "subtotal",
+            F.when(is_ok, discount).alias("discount_amount"),
+            F.when(is_ok, total).alias("total_amount"),
+        )
     )
 
 
-def revalidate_promos(valid_requests: DataFrame, orders: DataFrame, products: DataFrame, promos: DataFrame) -> DataFrame:
+def revalidate_promos(
+    valid_requests: DataFrame, orders: DataFrame, products: DataFrame, promos: DataFrame
+) -> DataFrame:
     """Reprice each amended order. Its own promo is kept if it would still be granted, its own use counting."""
     carts = _priced_carts(valid_requests, products, "order_id")
     amended = lookup(carts, orders.selectExpr("id AS order_id", "promo_code_id AS promo_id"), "order_id", "inner")
     outcome = f"""CASE WHEN promo_id IS NULL THEN 'NONE'
                        WHEN {PROMO_IS_CURRENT} AND {PROMO_HAS_USES} AND {REACHES_MINIMUM} THEN 'KEPT'
                        ELSE 'DROPPED' END"""
-    uses_after = "IF(promo_outcome = 'DROPPED' AND current_uses IS NOT NULL, greatest(current_uses - 1, 0), current_uses)"
+    uses_after = """CASE WHEN promo_outcome = 'KEPT' THEN current_uses
+                         WHEN current_uses IS NOT NULL THEN greatest(current_uses - 1, 0) END"""
     discount, total = discount_and_total(F.expr("promo_outcome = 'KEPT'"))
     return (
         lookup(amended, promo_terms(promos), "promo_id")

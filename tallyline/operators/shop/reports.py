@@ -31,9 +31,14 @@ def order_documents(orders: DataFrame, order_items: DataFrame) -> DataFrame:
 
 def audit_order_totals(orders: DataFrame, order_items: DataFrame, promos: DataFrame) -> DataFrame:
     """The orders that have no lines, or whose amounts differ from what their lines and promo give."""
-    subtotals = order_items.groupBy("order_id").agg(F.count("*").alias("line_count"), F.expr("sum(price_at_order * quantity) AS subtotal"))
+    subtotals = order_items.groupBy("order_id").agg(
+        F.count("*").alias("line_count"), F.expr("sum(price_at_order * quantity) AS subtotal")
+    )
     stored = orders.selectExpr(
-        "id AS order_id", "promo_code_id AS promo_id", "coalesce(discount_amount, 0) AS stored_discount", "total_amount AS stored_total"
+        "id AS order_id",
+        "promo_code_id AS promo_id",
+        "coalesce(discount_amount, 0) AS stored_discount",
+        "total_amount AS stored_total",
     )
     discount, total = discount_and_total(F.expr("discount_type IS NOT NULL"), _SUM)
     return (
@@ -71,14 +76,21 @@ def promo_usage(promos: DataFrame, orders: DataFrame) -> DataFrame:
         promo_terms(promos)
         .join(usage, "promo_id", "left")
         .fillna(0, figures)
-        .selectExpr("promo_code AS code", *figures, "current_uses - live_orders AS counter_drift", "live_orders > max_uses AS overdrawn")
+        .selectExpr(
+            "promo_code AS code",
+            *figures,
+            "current_uses - live_orders AS counter_drift",
+            "live_orders > max_uses AS overdrawn",
+        )
     )
 
 
 def category_revenue(orders: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Per day and product category: orders, buyers, units, revenue before discounts and the best seller."""
     keys = ["order_date", "category"]
-    dated = orders.where(f"{IS_LIVE} AND created_at IS NOT NULL").selectExpr("id AS order_id", "user_id", "CAST(created_at AS date) AS order_date")
+    dated = orders.where(f"{IS_LIVE} AND created_at IS NOT NULL").selectExpr(
+        "id AS order_id", "user_id", "CAST(created_at AS date) AS order_date"
+    )
     categorised = lookup(order_items, products.selectExpr("id AS product_id", "category"), "product_id", "inner")
     sales = materialize(lookup(categorised, dated, "order_id", "inner").drop("id"))
     buyers = (

@@ -21,7 +21,9 @@ def upsert(current: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataF
     return current.join(updates, list(keys), "left_anti").unionByName(updates)
 
 
-def patch_rows(table: DataFrame, patches: DataFrame, keys: Sequence[str] = ("id",), *, nulls_keep: bool = True) -> DataFrame:
+def patch_rows(
+    table: DataFrame, patches: DataFrame, keys: Sequence[str] = ("id",), *, nulls_keep: bool = True
+) -> DataFrame:
     """Overwrite columns of ``table`` from at most one patch per key.
 
     A null in a patch keeps the stored value, unless ``nulls_keep`` is off. A patch that carries

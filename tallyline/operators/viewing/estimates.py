@@ -51,7 +51,9 @@ def approx_retention_matrix(events: DataFrame) -> DataFrame:
 
 def daily_user_summaries(events: DataFrame) -> DataFrame:
     """Per day and device, the number of events and a mergeable sketch of the users."""
-    return events.groupBy("event_date", "device_type").agg(F.expr(f"{_USER_SKETCH} AS users"), F.count("*").alias("events"))
+    return events.groupBy("event_date", "device_type").agg(
+        F.expr(f"{_USER_SKETCH} AS users"), F.count("*").alias("events")
+    )
 
 
 def period_users(summaries: DataFrame) -> DataFrame:

@@ -103,9 +103,13 @@ def daily_metrics(
         retention_rates(events, days, known_starts=known_starts).selectExpr(
             "cohort_date AS event_date", "retention_d1", "retention_d7"
         ),
-        top_movies_daily(of_days).selectExpr("event_date", "struct(movie_rank, struct(movie_id, viewers, views) AS entry) AS top"),
+        top_movies_daily(of_days).selectExpr(
+            "event_date", "struct(movie_rank, struct(movie_id, viewers, views) AS entry) AS top"
+        ),
+    ]
+    numeric = [
+        f"struct('{name}', CAST(coalesce(max({name}), 0) AS double), CAST(NULL AS string))" for name in NUMERIC_METRICS
     ]
-    numeric = [f"struct('{name}', CAST(coalesce(max({name}), 0) AS double), CAST(NULL AS string))" for name in NUMERIC_METRICS]
     top_movies = "struct('top_movies', CAST(NULL AS double), to_json(sort_array(collect_list(top)).entry))"
     return (
         stack(parts)

@@ -85,7 +85,13 @@ def retention_matrix(
         .agg(F.count("*").alias("cohort_size"), F.expr(f"array({', '.join(map(_retained, day_numbers))}) AS retained"))
         .selectExpr("cohort_date", "cohort_size", "posexplode(retained) AS (day_number, retained_users)")
         .where("retained_users > 0")
-        .selectExpr("cohort_date", "day_number", "cohort_size", "retained_users", "retained_users / cohort_size AS retention_pct")
+        .selectExpr(
+            "cohort_date",
+            "day_number",
+            "cohort_size",
+            "retained_users",
+            "retained_users / cohort_size AS retention_pct",
+        )
     )
 
 

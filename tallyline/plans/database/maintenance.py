@@ -10,7 +10,8 @@ from tallyline.schemas import ENTITY_TABLES
 from tallyline.session import run_together
 from tallyline.sources.files import Folder
 from tallyline.sources.scratch import output_folder
-from tallyline.sources.tables import Location, load_table, read_table, save_table
+from tallyline.sources.tables import Location, read_table
+from tallyline.sources.transfer import load_table, save_table
 
 
 def _address(spark: SparkSession, location: Location) -> tuple[str, str]:
@@ -24,7 +25,12 @@ def check_constraints(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def copy_entity_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, source: Location | None = None, target: Location | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    source: Location | None = None,
+    target: Location | None = None,
 ) -> DataFrame:
     """Copy the tables between any two formats, by default from and to Parquet; returns a check of every column."""
     source = source or Location(data_dir)

@@ -23,8 +23,10 @@ def reconcile_flight_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.reconcile_flight_seats(FlightTables.read(partial(read_table, spark, data_dir)))
 
 
-def repair_seat_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, repaired_at: datetime | None = None) -> DataFrame:
-    """Free the seats that failed bookings and releases left held, and rebuild the counters; returns each flight's repair."""
+def repair_seat_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, repaired_at: datetime | None = None
+) -> DataFrame:
+    """Free the seats that failed bookings and releases left held, and rebuild every flight's counter."""
     store = SnapshotStore(spark, output_folder(spark, output_dir, "flights"), data_dir)
     store.commit(drift.repair_seat_drift(FlightTables.read(store.read), repaired_at or utc_now()))
     return store.read("seat_repairs")

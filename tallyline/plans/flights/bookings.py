@@ -27,43 +27,61 @@ def validate_booking_requests(spark: SparkSession, data_dir: str, output_dir: st
     fields = ("user_id", "flight_id", "seat_count", "passenger_name", "passenger_email")
     validated = bookings.validate_seat_requests(read_requests(spark, data_dir, "CREATE_BOOKING"))
     validated = validated.select("seq", "requested_at", *fields, "is_valid", "bad_fields", "errors")
-    return deliver_apart(validated, output_folder(spark, output_dir, "validation"), "booking_requests").select("seq", "is_valid", "bad_fields")
+    return deliver_apart(validated, output_folder(spark, output_dir, "validation"), "booking_requests").select(
+        "seq", "is_valid", "bad_fields"
+    )
 
 
 def price_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every valid booking request would cost."""
-    return bookings.price_bookings(read_requests(spark, data_dir, "CREATE_BOOKING"), read_table(spark, data_dir, "flights"))
+    return bookings.price_bookings(
+        read_requests(spark, data_dir, "CREATE_BOOKING"), read_table(spark, data_dir, "flights")
+    )
 
 
 def find_reservation_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which reservation requests repeat a stored reservation, and which of those changed their arguments."""
-    return bookings.find_replays(read_requests(spark, data_dir, "RESERVE_SEATS"), read_table(spark, data_dir, "seat_reservations"))
+    return bookings.find_replays(
+        read_requests(spark, data_dir, "RESERVE_SEATS"), read_table(spark, data_dir, "seat_reservations")
+    )
 
 
 def reserve_seats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Allocate seats in arrival order, once per booking id and without overselling."""
-    return _replay(spark, data_dir, output_dir, "RESERVE_SEATS").select("seq", "outcome", "reservation_status", "seats_left")
+    return _replay(spark, data_dir, output_dir, "RESERVE_SEATS").select(
+        "seq", "outcome", "reservation_status", "seats_left"
+    )
 
 
 def release_reservations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Release reservations and return their seats to the flights."""
     outcomes = _replay(spark, data_dir, output_dir, "RELEASE_SEATS")
     return outcomes.selectExpr(
-        "seq", "outcome", "IF(outcome = 'RELEASED', flight_id, NULL) AS flight_id", "seats_released AS seat_count", "seats_left"
+        "seq",
+        "outcome",
+        "IF(outcome = 'RELEASED', flight_id, NULL) AS flight_id",
+        "seats_released AS seat_count",
+        "seats_left",
     )
 
 
 def create_bookings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate and price booking requests, and confirm those that get their seats."""
-    return _replay(spark, data_dir, output_dir, "CREATE_BOOKING").select("seq", "outcome", "booking_id", "total_price", "seats_left")
+    return _replay(spark, data_dir, output_dir, "CREATE_BOOKING").select(
+        "seq", "outcome", "booking_id", "total_price", "seats_left"
+    )
 
 
 def cancel_bookings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cancel confirmed bookings, and release their seats where that is possible."""
     outcomes = _replay(spark, data_dir, output_dir, "CANCEL_BOOKING")
-    return outcomes.selectExpr("seq", "outcome", "IF(outcome = 'CANCELLED', coalesce(seats_released, 0), NULL) AS seats_released", "seats_left")
+    return outcomes.selectExpr(
+        "seq", "outcome", "IF(outcome = 'CANCELLED', coalesce(seats_released, 0), NULL) AS seats_released", "seats_left"
+    )
 
 
 def replay_flight_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the mixed backlog of bookings, cancellations, reservations and releases in arrival order."""
-    return _replay(spark, data_dir, output_dir, *bookings.SEAT_OPERATIONS).select("seq", "operation", "outcome", "seats_left")
+    return _replay(spark, data_dir, output_dir, *bookings.SEAT_OPERATIONS).select(
+        "seq", "operation", "outcome", "seats_left"
+    )

@@ -10,7 +10,9 @@ from tallyline.sources.tables import read_requests, read_table, read_tables
 
 def search_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every search with the scheduled flights of its route, optionally on one day."""
-    return search.search_flights(read_requests(spark, data_dir, "SEARCH_FLIGHTS"), read_table(spark, data_dir, "flights"))
+    return search.search_flights(
+        read_requests(spark, data_dir, "SEARCH_FLIGHTS"), read_table(spark, data_dir, "flights")
+    )
 
 
 def lookup_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,17 +22,23 @@ def lookup_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request for one booking."""
-    return search.lookup_bookings(read_requests(spark, data_dir, "GET_BOOKING"), read_table(spark, data_dir, "bookings"))
+    return search.lookup_bookings(
+        read_requests(spark, data_dir, "GET_BOOKING"), read_table(spark, data_dir, "bookings")
+    )
 
 
 def list_user_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bookings of the users who asked for theirs, cancelled ones too."""
-    return search.list_user_bookings(read_requests(spark, data_dir, "LIST_BOOKINGS"), read_table(spark, data_dir, "bookings"))
+    return search.list_user_bookings(
+        read_requests(spark, data_dir, "LIST_BOOKINGS"), read_table(spark, data_dir, "bookings")
+    )
 
 
 def route_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches against capacity, load and revenue per route and day."""
-    return search.route_demand(*read_tables(spark, data_dir, "flights", "bookings"), read_requests(spark, data_dir, "SEARCH_FLIGHTS"))
+    return search.route_demand(
+        *read_tables(spark, data_dir, "flights", "bookings"), read_requests(spark, data_dir, "SEARCH_FLIGHTS")
+    )
 
 
 def cheapest_itineraries(
@@ -43,7 +51,9 @@ def cheapest_itineraries(
 ) -> DataFrame:
     """The cheapest itinerary, connections allowed, for every route and day that was searched."""
     searches = search.dated_searches(read_requests(spark, data_dir, "SEARCH_FLIGHTS"))
-    return itineraries.cheapest_itineraries(searches, read_table(spark, data_dir, "flights"), max_legs, min_layover, max_layover)
+    return itineraries.cheapest_itineraries(
+        searches, read_table(spark, data_dir, "flights"), max_legs, min_layover, max_layover
+    )
 
 
 def cheapest_fares_from_hub(spark: SparkSession, data_dir: str, *, source: str | None = None) -> DataFrame:

@@ -32,7 +32,11 @@ def load_access_log(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def rolling_failures(
-    spark: SparkSession, data_dir: str, *, size: int = failures.WINDOW_CALLS, threshold: int = failures.FAILURE_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    size: int = failures.WINDOW_CALLS,
+    threshold: int = failures.FAILURE_THRESHOLD,
 ) -> DataFrame:
     """Failures among each server's last calls, and the calls at which a circuit breaker would trip."""
     return failures.rolling_failures(failures.counted_calls(_entries(spark, data_dir)), size, threshold)
@@ -50,4 +54,6 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_logged_rate_limits(spark: SparkSession, data_dir: str, *, cooldown: timedelta = COOLDOWN) -> DataFrame:
     """Whether each logged rate-limit refusal was justified by the user's operations at that moment."""
-    return traffic.audit_rate_limits(_entries(spark, data_dir), read_table(spark, data_dir, "user_operations"), cooldown)
+    return traffic.audit_rate_limits(
+        _entries(spark, data_dir), read_table(spark, data_dir, "user_operations"), cooldown
+    )

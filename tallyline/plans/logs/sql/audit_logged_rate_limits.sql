@@ -6,5 +6,6 @@ WITH refusals AS (
 )
 SELECT request_id, started_at, max(created_at) AS last_operation_at,
        coalesce(max(created_at) > started_at - INTERVAL 60 SECOND, false) AS justified
-FROM refusals LEFT JOIN user_operations ON user_id = caller AND operation_type = 'CREATE_ORDER' AND created_at <= started_at
+FROM refusals
+LEFT JOIN user_operations ON user_id = caller AND operation_type = 'CREATE_ORDER' AND created_at <= started_at
 GROUP BY request_id, started_at

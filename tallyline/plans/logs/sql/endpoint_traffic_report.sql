@@ -1,5 +1,6 @@
 SELECT logged_at::DATE AS log_date, method,
-       array_to_string([if(regexp_full_match(piece, '[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}'), '{id}', piece)
+       array_to_string([if(regexp_full_match(piece, '[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}'),
+                           '{id}', piece)
                         FOR piece IN string_split(endpoint, '/')], '/') AS route,
        count(*) AS requests,
        count(*) FILTER (status_code BETWEEN 400 AND 499) AS client_errors,

@@ -21,7 +21,9 @@ def _reported(fitted: Fitted, output_dir: str | None, name: str) -> DataFrame:
 
 def recommend_movies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ten unseen movies for every viewer; reports their hits in the last week against the most popular movies."""
-    return _reported(recommendations.recommend_movies(read_events(spark, data_dir)), output_dir, "recommendation_report")
+    return _reported(
+        recommendations.recommend_movies(read_events(spark, data_dir)), output_dir, "recommendation_report"
+    )
 
 
 def predict_viewer_return(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,7 +33,9 @@ def predict_viewer_return(spark: SparkSession, data_dir: str, output_dir: str |
 
 def predict_booking_cancellation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The chance that each booking of the last week is cancelled; reports the area under the ROC curve."""
-    fitted = propensity.predict_booking_cancellation(read_table(spark, data_dir, "bookings"), read_table(spark, data_dir, "flights"))
+    fitted = propensity.predict_booking_cancellation(
+        read_table(spark, data_dir, "bookings"), read_table(spark, data_dir, "flights")
+    )
     return _reported(fitted, output_dir, "cancellation_report")
 
 

@@ -13,14 +13,18 @@ from tallyline.sources.tables import read_requests, read_table
 def _apply(spark: SparkSession, data_dir: str, output_dir: str | None, operation: str) -> SnapshotStore:
     store = SnapshotStore(spark, output_folder(spark, output_dir, "catalog"), data_dir)
     requests = read_requests(spark, data_dir, operation)
-    apply_pending(store, requests, ["catalog_outcomes"], lambda pending: catalog.catalog_change(store.read("products"), pending))
+    apply_pending(
+        store, requests, ["catalog_outcomes"], lambda pending: catalog.catalog_change(store.read("products"), pending)
+    )
     return store
 
 
 def validate_product_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split product creations and patches into valid and rejected ones; returns each one's verdict."""
     requests = read_requests(spark, data_dir, "CREATE_PRODUCT", "UPDATE_PRODUCT")
-    validated = catalog.validate_product_requests(requests.select("seq", "requested_at", "operation", "target_id", *catalog.PRODUCT_FIELDS))
+    validated = catalog.validate_product_requests(
+        requests.select("seq", "requested_at", "operation", "target_id", *catalog.PRODUCT_FIELDS)
+    )
     stored = deliver_apart(validated, output_folder(spark, output_dir, "validation"), "product_requests")
     return stored.select("seq", "operation", "is_valid", "bad_fields")
 
@@ -46,21 +50,31 @@ def archive_products(spark: SparkSession, data_dir: str, output_dir: str | None
 def product_change_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return every version of each product's price, category and status under the pending edits."""
     products = read_table(spark, data_dir, "products")
-    decided = catalog.decide_catalog_requests(products, read_requests(spark, data_dir, "UPDATE_PRODUCT", "ARCHIVE_PRODUCT"))
-    edits = materialize(catalog.product_edits(decided).select("product_id", "seq", "requested_at", *catalog.TRACKED_FIELDS))
+    decided = catalog.decide_catalog_requests(
+        products, read_requests(spark, data_dir, "UPDATE_PRODUCT", "ARCHIVE_PRODUCT")
+    )
+    edits = materialize(
+        catalog.product_edits(decided).select("product_id", "seq", "requested_at", *catalog.TRACKED_FIELDS)
+    )
     return keep_table(catalog.product_history(products, edits), output_dir, "product_history")
 
 
-def filter_products(spark: SparkSession, data_dir: str, *, status: str | None = "ACTIVE", category: str | None = None) -> DataFrame:
+def filter_products(
+    spark: SparkSession, data_dir: str, *, status: str | None = "ACTIVE", category: str | None = None
+) -> DataFrame:
     """The public form of the products with a status and category; by default all that can be ordered."""
     return listing.public_products(listing.filter_products(read_table(spark, data_dir, "products"), status, category))
 
 
 def list_product_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every catalog listing with its page and the number of all matches."""
-    return listing.list_product_pages(read_requests(spark, data_dir, "LIST_PRODUCTS"), read_table(spark, data_dir, "products"))
+    return listing.list_product_pages(
+        read_requests(spark, data_dir, "LIST_PRODUCTS"), read_table(spark, data_dir, "products")
+    )
 
 
 def lookup_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request for one product."""
-    return listing.lookup_products(read_requests(spark, data_dir, "GET_PRODUCT"), read_table(spark, data_dir, "products"))
+    return listing.lookup_products(
+        read_requests(spark, data_dir, "GET_PRODUCT"), read_table(spark, data_dir, "products")
+    )

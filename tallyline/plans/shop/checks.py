@@ -17,14 +17,18 @@ def _valid_requests(spark: SparkSession, data_dir: str, *operations: str) -> Dat
 def validate_order_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split order requests into valid and rejected ones; returns each one's verdict."""
     requests = read_requests(spark, data_dir, *carts.ORDER_OPERATIONS)
-    validated = carts.validate_order_requests(requests.select("seq", "requested_at", "operation", "user_id", "target_id", "cart", "promo_code"))
+    validated = carts.validate_order_requests(
+        requests.select("seq", "requested_at", "operation", "user_id", "target_id", "cart", "promo_code")
+    )
     stored = deliver_apart(validated, output_folder(spark, output_dir, "validation"), "order_requests")
     return stored.select("seq", "operation", "is_valid", "bad_fields")
 
 
 def resolve_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged lines of every new order, each with its price or its product error."""
-    return carts.resolve_order_lines(_valid_requests(spark, data_dir, "CREATE_ORDER"), read_table(spark, data_dir, "products"))
+    return carts.resolve_order_lines(
+        _valid_requests(spark, data_dir, "CREATE_ORDER"), read_table(spark, data_dir, "products")
+    )
 
 
 def stock_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +39,9 @@ def stock_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_order_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which new orders come from users who still have an open one."""
-    return guards.active_order_guard(read_requests(spark, data_dir, "CREATE_ORDER"), read_table(spark, data_dir, "shop_orders"))
+    return guards.active_order_guard(
+        read_requests(spark, data_dir, "CREATE_ORDER"), read_table(spark, data_dir, "shop_orders")
+    )
 
 
 def rate_limit_guard(spark: SparkSession, data_dir: str, *, cooldown: timedelta = guards.COOLDOWN) -> DataFrame:
@@ -52,7 +58,9 @@ def order_access_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subtotal, promo verdict, discount and total of every new order's cart."""
-    return pricing.quote_orders(_valid_requests(spark, data_dir, "CREATE_ORDER"), *read_tables(spark, data_dir, "products", "promo_codes"))
+    return pricing.quote_orders(
+        _valid_requests(spark, data_dir, "CREATE_ORDER"), *read_tables(spark, data_dir, "products", "promo_codes")
+    )
 
 
 def revalidate_promos(spark: SparkSession, data_dir: str) -> DataFrame:

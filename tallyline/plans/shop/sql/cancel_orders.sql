@@ -1,7 +1,8 @@
 WITH judged AS (
     SELECT seq, lower(target_id) AS order_id,
            CASE WHEN guard.outcome IS NULL THEN 'VALIDATION_ERROR'
-                WHEN guard.outcome = 'OK' AND row_number() OVER (PARTITION BY lower(target_id), guard.outcome ORDER BY seq) > 1
+                WHEN guard.outcome = 'OK'
+                     AND row_number() OVER (PARTITION BY lower(target_id), guard.outcome ORDER BY seq) > 1
                     THEN 'INVALID_STATE_TRANSITION'
                 ELSE guard.outcome END AS outcome
     FROM api_requests LEFT JOIN {{order_access_guard}} AS guard USING (seq)
@@ -13,7 +14,8 @@ SELECT seq, outcome, total_amount,
            WHERE order_items.order_id = judged.order_id AND product_id IN (SELECT id FROM products)),
           NULL) AS units_returned,
        if(code IS NULL, NULL,
-          greatest(coalesce(current_uses, 0) - row_number() OVER (PARTITION BY code ORDER BY seq), 0))::INTEGER AS promo_uses_after
+          greatest(coalesce(current_uses, 0) - row_number() OVER (PARTITION BY code ORDER BY seq), 0))::INTEGER
+              AS promo_uses_after
 FROM judged
 LEFT JOIN shop_orders ON shop_orders.id = order_id AND outcome = 'OK'
 LEFT JOIN promo_codes ON promo_codes.id = promo_code_id

@@ -1,6 +1,7 @@
 WITH asked AS (
     SELECT seq, status, category, coalesce(page_no, 0)::BIGINT AS page, coalesce(page_size, 20) AS size,
-           page >= 0 AND size BETWEEN 1 AND 100 AND coalesce(status IN ('ACTIVE', 'INACTIVE', 'ARCHIVED'), true) AS is_valid
+           page >= 0 AND size BETWEEN 1 AND 100
+               AND coalesce(status IN ('ACTIVE', 'INACTIVE', 'ARCHIVED'), true) AS is_valid
     FROM api_requests
     WHERE operation = 'LIST_PRODUCTS'
 ),

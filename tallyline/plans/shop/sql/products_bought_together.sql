@@ -7,13 +7,15 @@ WITH contents AS (
     )
 ),
 pairs AS (
-    SELECT own.product_id, other.product_id AS companion_id, own.baskets, other.baskets AS companion_baskets, count(*) AS together
+    SELECT own.product_id, other.product_id AS companion_id, own.baskets, other.baskets AS companion_baskets,
+           count(*) AS together
     FROM contents AS own JOIN contents AS other ON own.order_id = other.order_id AND own.product_id != other.product_id
     GROUP BY ALL
     HAVING together >= 2
 )
 SELECT product_id,
-       CAST(row_number() OVER (PARTITION BY product_id ORDER BY together DESC, companion_id) AS INTEGER) AS companion_rank,
+       CAST(row_number() OVER (PARTITION BY product_id ORDER BY together DESC, companion_id) AS INTEGER)
+           AS companion_rank,
        companion_id, together, together / baskets AS confidence,
        confidence / (companion_baskets / (SELECT count(DISTINCT order_id) FROM contents)) AS lift
 FROM pairs

@@ -19,5 +19,6 @@ judged AS (
 SELECT seq, promo_outcome, subtotal,
        round(discount, 2)::DECIMAL(20, 2) AS discount_amount,
        round(subtotal - discount, 2)::DECIMAL(20, 2) AS total_amount,
-       CASE WHEN promo_outcome != 'DROPPED' THEN uses WHEN uses > 0 THEN uses - 1 WHEN uses <= 0 THEN 0 END AS promo_uses_after
+       CASE WHEN promo_outcome != 'DROPPED' THEN uses WHEN uses > 0 THEN uses - 1 WHEN uses <= 0 THEN 0 END
+           AS promo_uses_after
 FROM judged

@@ -1,6 +1,7 @@
 WITH line AS {{cart_lines}}
 SELECT * FROM (
-    SELECT seq, min(line_no) AS line_no, operation, product_id, sum(quantity)::BIGINT AS requested, stock::BIGINT AS available
+    SELECT seq, min(line_no) AS line_no, operation, product_id, sum(quantity)::BIGINT AS requested,
+           stock::BIGINT AS available
     FROM line
     WHERE operation = 'CREATE_ORDER'
     GROUP BY ALL

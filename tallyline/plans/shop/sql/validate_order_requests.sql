@@ -11,7 +11,8 @@ FROM (
     SELECT seq, operation,
            concat_ws(',',
                if(operation != 'CANCEL_ORDER' AND seq NOT IN (SELECT seq FROM sound_carts), 'cart', NULL),
-               if(operation != 'CANCEL_ORDER' AND NOT regexp_full_match(promo_code, '[A-Z0-9_]{4,20}'), 'promo_code', NULL),
+               if(operation != 'CANCEL_ORDER' AND NOT regexp_full_match(promo_code, '[A-Z0-9_]{4,20}'),
+                  'promo_code', NULL),
                if(operation != 'CREATE_ORDER' AND target_uuid IS NULL, 'target_id', NULL),
                if(user_uuid IS NULL, 'user_id', NULL)) AS bad_fields
     FROM {{requests_with_uuids}}

@@ -22,7 +22,12 @@ def serve_retention_heatmap(spark: SparkSession, metrics_dir: str) -> DataFrame:
 
 
 def dashboard_top_movies(
-    spark: SparkSession, data_dir: str, *, as_of: date | None = None, k: int = metrics.TOP_MOVIES, event_table: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date | None = None,
+    k: int = metrics.TOP_MOVIES,
+    event_table: str | None = None,
 ) -> DataFrame:
     """The most watched movies since a week before ``as_of``, by default the last event day."""
     events = read_events(spark, data_dir, event_table)

@@ -19,19 +19,35 @@ from tallyline.sources.snapshots import Change, SnapshotStore
 from tallyline.sources.tables import Location, append_new, read_requests, read_table
 from tallyline.sources.topic import read_topic, write_topic
 
-_SUBMITTED = ("seq", "requested_at", "user_id", "movie_id", "event_type", "device_type", "session_id", "progress_seconds")
+_SUBMITTED = (
+    "seq",
+    "requested_at",
+    "user_id",
+    "movie_id",
+    "event_type",
+    "device_type",
+    "session_id",
+    "progress_seconds",
+)
 
 
 def publish_requests(requests: DataFrame, topic: Location, rejects_path: str) -> DataFrame:
     """Send the valid ones of some submitted events to the topic and set the others aside; returns all, validated."""
     validated = event_ops.validate_events(requests.select(*_SUBMITTED))
     valid, rejected = split_valid(validated)
-    messages = event_ops.envelope_events(valid).select("seq", "requested_at", F.col("user_id").alias("msg_key"), encoded_event().alias("payload"))
-    run_together(requests.sparkSession, [partial(write_topic, messages, topic), partial(append_new, rejected, rejects_path, ["seq"])])
+    messages = event_ops.envelope_events(valid).select(
+        "seq", "requested_at", F.col("user_id").alias("msg_key"), encoded_event().alias("payload")
+    )
+    run_together(
+        requests.sparkSession,
+        [partial(write_topic, messages, topic), partial(append_new, rejected, rejects_path, ["seq"])],
+    )
     return validated
 
 
-def publish_events(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, topic: Location | None = None) -> DataFrame:
+def publish_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, topic: Location | None = None
+) -> DataFrame:
     """Validate submitted events and publish them as protobuf messages keyed by user.
 
     Returns one row per request: its bad fields, or its message as read back from the topic.
@@ -41,7 +57,9 @@ def publish_events(spark: SparkSession, data_dir: str, output_dir: str | None =
     validated = publish_requests(read_requests(spark, data_dir, "PUBLISH_EVENT"), topic, f"{root}/rejected_events")
     published = decode_messages(read_topic(spark, topic).select("msg_key", "payload").distinct(), check_time=False)
     requests = validated.select("seq", "bad_fields", request_uuid("event").alias("expected_id"))
-    return requests.join(published, F.expr("expected_id = event_id"), "left").select("seq", "bad_fields", "msg_key", "payload", *WIRE_FIELDS)
+    return requests.join(published, F.expr("expected_id = event_id"), "left").select(
+        "seq", "bad_fields", "msg_key", "payload", *WIRE_FIELDS
+    )
 
 
 def decode_event_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,7 +71,9 @@ def decode_event_messages(spark: SparkSession, data_dir: str, output_dir: str |
         "decoded_events": decoded.where("reject_reason IS NULL").select(*position, *WIRE_FIELDS),
         "rejected_messages": event_ops.rejected_messages(decoded),
     }
-    stored = run_together(spark, [partial(append_new, rows, f"{root}/{name}", position) for name, rows in parts.items()])
+    stored = run_together(
+        spark, [partial(append_new, rows, f"{root}/{name}", position) for name, rows in parts.items()]
+    )
     return stack(stored).select(*position, "reject_reason", *WIRE_FIELDS)
 
 
@@ -77,14 +97,20 @@ def scan_event_range(
     """
     table = f"{output_folder(spark, output_dir, 'backfill')}/events"
     events = read_events(spark, data_dir)
-    _, newest = run_together(spark, [partial(append_events, events, table, "backfill"), partial(event_ops.last_event_day, events)])
+    _, newest = run_together(
+        spark, [partial(append_events, events, table, "backfill"), partial(event_ops.last_event_day, events)]
+    )
     first, last = (newest + timedelta(days=end) if isinstance(end, int) else end for end in (first_day, last_day))
     return scan_events(spark, table, first, last, event_types)
 
 
-def compact_event_table(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, event_table: str | None = None) -> DataFrame:
+def compact_event_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, event_table: str | None = None
+) -> DataFrame:
     """Rewrite the events with one row per event and its number of ``copies``; readers switch over at once."""
     store = SnapshotStore(spark, output_folder(spark, output_dir, "compact"), data_dir)
-    compacted = by_day(event_ops.count_copies(read_events(spark, data_dir, event_table))).sortWithinPartitions("event_date", *FILE_ORDER)
+    compacted = by_day(event_ops.count_copies(read_events(spark, data_dir, event_table))).sortWithinPartitions(
+        "event_date", *FILE_ORDER
+    )
     store.commit(Change(replace={"movie_events": compacted}), partition_by=("event_date",))
     return store.read("movie_events").select(*EVENT_COLUMNS, "copies")

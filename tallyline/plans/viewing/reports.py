@@ -14,7 +14,11 @@ def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _every_day(spark: SparkSession, data_dir: str, *figures: str) -> DataFrame:
     events = read_events(spark, data_dir)
-    return metrics.calendar(events).join(metrics.engagement(events).selectExpr("event_date", *figures), "event_date", "left").fillna(0)
+    return (
+        metrics.calendar(events)
+        .join(metrics.engagement(events).selectExpr("event_date", *figures), "event_date", "left")
+        .fillna(0)
+    )
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +66,9 @@ def retention_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.retention_rates(read_events(spark, data_dir))
 
 
-def retention_matrix(spark: SparkSession, data_dir: str, *, last_day_number: int = retention.LAST_DAY_NUMBER) -> DataFrame:
+def retention_matrix(
+    spark: SparkSession, data_dir: str, *, last_day_number: int = retention.LAST_DAY_NUMBER
+) -> DataFrame:
     """Retention of every cohort on each of its first days."""
     return retention.retention_matrix(read_events(spark, data_dir), last_day_number=last_day_number)
 
@@ -88,12 +94,16 @@ def detect_abnormal_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.abnormal_viewers(read_events(spark, data_dir))
 
 
-def playback_sessions(spark: SparkSession, data_dir: str, *, gap_seconds: int = playback.PLAYBACK_GAP_SECONDS) -> DataFrame:
+def playback_sessions(
+    spark: SparkSession, data_dir: str, *, gap_seconds: int = playback.PLAYBACK_GAP_SECONDS
+) -> DataFrame:
     """Every playback: who watched what, how far, and in which state they left it."""
     return playback.playback_sessions(read_events(spark, data_dir), gap_seconds)
 
 
-def peak_concurrent_playbacks(spark: SparkSession, data_dir: str, *, gap_seconds: int = playback.PLAYBACK_GAP_SECONDS) -> DataFrame:
+def peak_concurrent_playbacks(
+    spark: SparkSession, data_dir: str, *, gap_seconds: int = playback.PLAYBACK_GAP_SECONDS
+) -> DataFrame:
     """Each day's peak of playbacks open at the same time, for capacity planning."""
     return playback.peak_concurrent_playbacks(read_events(spark, data_dir), gap_seconds)
 
@@ -103,7 +113,9 @@ def movie_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return playback.movie_funnel(read_events(spark, data_dir))
 
 
-def search_to_view(spark: SparkSession, data_dir: str, *, within_seconds: int = playback.SEARCH_WITHIN_SECONDS) -> DataFrame:
+def search_to_view(
+    spark: SparkSession, data_dir: str, *, within_seconds: int = playback.SEARCH_WITHIN_SECONDS
+) -> DataFrame:
     """Each search with the movie that the viewer started next."""
     return playback.search_to_view(read_events(spark, data_dir), within_seconds)
 

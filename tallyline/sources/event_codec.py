@@ -99,7 +99,9 @@ def decode_messages(messages: DataFrame, *, check_time: bool = True) -> DataFram
                       WHEN {unknown_enum} THEN 'UNKNOWN_ENUM'
                       WHEN {check_time} AND event.timestamp_ms NOT BETWEEN 0 AND {END_OF_TIME_MS - 1} THEN 'BAD_TIME'
                  END AS reject_reason"""
-    values = {name: f"{_names(_ENUMS[name])}[event.{name}]" if name in _ENUMS else f"event.{name}" for name in WIRE_FIELDS}
+    values = {
+        name: f"{_names(_ENUMS[name])}[event.{name}]" if name in _ENUMS else f"event.{name}" for name in WIRE_FIELDS
+    }
     return (
         messages.withColumn("event", parse("payload"))
         .selectExpr("*", reason)

@@ -62,7 +62,9 @@ class SnapshotStore:
         folders = [f"{self._root.path}/{folder}" for folder in table["folders"]]
         return self._spark.read.schema(StructType.fromJson(table["schema"])).parquet(*folders)
 
-    def commit(self, change: Change, batches: Mapping[str, int] | None = None, partition_by: tuple[str, ...] = ()) -> None:
+    def commit(
+        self, change: Change, batches: Mapping[str, int] | None = None, partition_by: tuple[str, ...] = ()
+    ) -> None:
         """Write all tables of a change and make them visible at once, noting the stream ``batches`` behind it."""
         version = self.version + 1
         attempt = f"{version:010d}-{uuid4().hex[:12]}"

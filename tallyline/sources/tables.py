@@ -7,29 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyline.schemas import TABLES, column_types
+from tallyline.schemas import TABLES
 from tallyline.sources.files import Folder
 
-_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
-
-# What some formats need to keep exact times, line breaks, outer spaces, and null apart from ''.
-_LOSSLESS_OPTIONS = {
-    "jdbc": {"preferTimestampNTZ": "true"},
-    "json": {**_MICROSECONDS, "ignoreNullFields": "false", "primitivesAsString": "true", "mode": "FAILFAST"},
-    "csv": {
-        **_MICROSECONDS,
-        "header": "true",
-        "multiLine": "true",
-        "lineSep": "\n",
-        "escape": '"',
-        # A code point that Unicode sets aside never to appear in text.
-        "nullValue": "\ufdd0",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "mode": "FAILFAST",
-    },
-}
-
 
 @dataclass(frozen=True)
 class Location:
@@ -90,52 +70,12 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str], partition_by: Seq
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def write_load(rows: DataFrame, path: str, load: str, partition_by: Sequence[str] = (), order: Sequence[str] = ()) -> None:
+def write_load(
+    rows: DataFrame, path: str, load: str, partition_by: Sequence[str] = (), order: Sequence[str] = ()
+) -> None:
     """Add one named load to a Parquet table. Writing the same load again replaces its files only."""
     layout = [*partition_by, "load"]
     rows = rows.withColumn("load", F.lit(load))
     if order:
         rows = rows.sortWithinPartitions(*layout, *order)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*layout).parquet(path)
-
-
-def _table_options(location: Location, name: str) -> dict[str, str]:
-    where = {"dbtable": name} if location.format == "jdbc" else {"path": table_path(location.path, name, location.format)}
-    return {**_LOSSLESS_OPTIONS.get(location.format, {}), **location.options, **where}
-
-
-def _read_jdbc(spark: SparkSession, name: str, options: dict[str, str]) -> DataFrame:
-    """Scan a database table over ``numPartitions`` connections, each taking one range of its ids."""
-    parts = int(options.get("numPartitions", 1))
-    if column_types(name)["id"] == "string":
-        cuts = [f"'{part * 0x10000 // parts:04x}'" for part in range(1, parts)]
-    else:
-        ids = spark.read.format("jdbc").options(**options).load()
-        low, high = ids.selectExpr("coalesce(min(id), 0)", "coalesce(max(id), 0)").first()
-        cuts = [str(low + part * (high - low) // parts) for part in range(1, parts)]
-    column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(options["url"]).quoteIdentifier("id")
-    ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])]
-    ends = [f"{column} < {cuts[0]} OR {column} IS NULL", f"{column} >= {cuts[-1]}"] if cuts else ["1 = 1"]
-    return spark.read.jdbc(options["url"], name, predicates=ranges + ends, properties=options)
-
-
-def load_table(spark: SparkSession, source: Location, name: str) -> DataFrame:
-    """Read a table from any format and cast it to its declared types; a missing column is an error."""
-    options = _table_options(source, name)
-    if source.format == "jdbc":
-        found = _read_jdbc(spark, name, options)
-    else:
-        found = spark.read.format(source.format).options(**options).load()
-    if not found.columns:
-        # A JSON file without rows names no columns.
-        return spark.createDataFrame([], TABLES[name])
-    declared = column_types(name)
-    missing = sorted(declared.keys() - {column.lower() for column in found.columns})
-    if missing:
-        raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
-    return found.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in declared.items()))
-
-
-def save_table(rows: DataFrame, target: Location, name: str) -> None:
-    """Save a table in any format, in place of an earlier copy of it."""
-    rows.write.format(target.format).options(**_table_options(target, name)).mode("overwrite").save()

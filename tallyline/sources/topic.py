@@ -33,7 +33,9 @@ def _consumer_options(topic: Location) -> dict[str, str]:
     return options
 
 
-def stream_messages(spark: SparkSession, data_dir: str, topic: Location | None, file_options: Mapping[str, str]) -> DataFrame:
+def stream_messages(
+    spark: SparkSession, data_dir: str, topic: Location | None, file_options: Mapping[str, str]
+) -> DataFrame:
     """Follow the topic from its beginning; without one, the data folder's ``event_messages`` stands in."""
     topic = topic or Location(table_path(data_dir, "event_messages"))
     if topic.format == "kafka":

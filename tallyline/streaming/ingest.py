@@ -19,9 +19,16 @@ from tallyline.streaming.runner import CATCH_UP, Batch, Pace, run_batches
 
 def ingest_batch(messages: Batch, event_table: str, quarantine: str) -> DataFrame:
     """Decode a batch once, append its events, quarantine the rest, and return the events."""
-    decoded = materialize(decode_messages(messages.rows).selectExpr("* EXCEPT (payload)", "IF(reject_reason IS NULL, NULL, payload) AS payload"))
+    decoded = materialize(
+        decode_messages(messages.rows).selectExpr(
+            "* EXCEPT (payload)", "IF(reject_reason IS NULL, NULL, payload) AS payload"
+        )
+    )
     events = accepted_events(decoded)
-    writes = [partial(append_events, events, event_table, messages.load), partial(write_load, rejected_messages(decoded), quarantine, messages.load)]
+    writes = [
+        partial(append_events, events, event_table, messages.load),
+        partial(write_load, rejected_messages(decoded), quarantine, messages.load),
+    ]
     run_together(decoded.sparkSession, writes)
     return events
 
@@ -58,11 +65,18 @@ def ingest_event_stream(
     root = output_folder(spark, output_dir, "ingest")
     event_table = event_table or f"{root}/events"
     handle = partial(ingest_batch, event_table=event_table, quarantine=f"{root}/quarantine")
-    run_batches(stream_messages(spark, data_dir, topic, pace.source_options), checkpoint or f"{root}/checkpoints/ingest", handle, pace)
+    run_batches(
+        stream_messages(spark, data_dir, topic, pace.source_options),
+        checkpoint or f"{root}/checkpoints/ingest",
+        handle,
+        pace,
+    )
     return scan_events(spark, event_table)
 
 
-def publish_and_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, topic: Location | None = None) -> DataFrame:
+def publish_and_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, topic: Location | None = None
+) -> DataFrame:
     """Carry the submitted events over the topic into the event table and return that table."""
     root = output_folder(spark, output_dir, "publish-and-ingest")
     topic = topic or Location(f"{root}/topic")
@@ -70,7 +84,9 @@ def publish_and_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     return ingest_event_stream(spark, data_dir, root, topic=topic)
 
 
-def stream_dedup_events(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_dedup_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Append each event of the stream once, however long after it a copy arrives, and return the table."""
     root = output_folder(spark, output_dir, "dedup")
     table = f"{root}/distinct_events"

@@ -61,7 +61,9 @@ def _follow(
 
     def handle(batch: Batch) -> None:
         new_events = ingest_batch(batch, event_table, f"{root}/quarantine")
-        earlier_starts = read_if_present(spark, starts_table, _FIRST_VIEWS).where(f"load != '{batch.load}'").drop("load")
+        earlier_starts = (
+            read_if_present(spark, starts_table, _FIRST_VIEWS).where(f"load != '{batch.load}'").drop("load")
+        )
         event_days, cohort_days, events, _ = run_together(
             spark,
             [
@@ -71,13 +73,20 @@ def _follow(
                 partial(write_load, first_views(new_events), starts_table, batch.load),
             ],
         )
-        refresh(_Arrival(events, read_if_present(spark, starts_table, _FIRST_VIEWS).drop("load"), event_days, cohort_days))
+        refresh(
+            _Arrival(events, read_if_present(spark, starts_table, _FIRST_VIEWS).drop("load"), event_days, cohort_days)
+        )
 
     run_batches(messages, f"{root}/checkpoint", handle, pace)
 
 
 def stream_refresh_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, topic: Location | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    topic: Location | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the daily metrics, their history and their exports current on the topic; returns the metrics.
 
@@ -100,7 +109,12 @@ def stream_refresh_metrics(
 
 
 def stream_refresh_cohorts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, topic: Location | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    topic: Location | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the retention matrix current on the topic; returns the cells that readers see.
 
@@ -118,5 +132,13 @@ def stream_refresh_cohorts(
         tables.append_cohorts(cells.join(stored, list(CELL_KEY), "full").fillna(0), utc_now())
 
     messages = stream_messages(spark, data_dir, topic, pace.source_options)
-    _follow(messages, read_events(spark, data_dir), f"{root}/cohort_stream", range(LAST_DAY_NUMBER + 1), compute_all, refresh, pace)
+    _follow(
+        messages,
+        read_events(spark, data_dir),
+        f"{root}/cohort_stream",
+        range(LAST_DAY_NUMBER + 1),
+        compute_all,
+        refresh,
+        pace,
+    )
     return tables.newest_cohorts().drop("computed_at")

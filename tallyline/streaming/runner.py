@@ -43,7 +43,7 @@ class Batch(NamedTuple):
 
 
 def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[Batch], object], pace: Pace = CATCH_UP) -> None:
-    """Call ``handle`` with every batch's new or changed rows. It must leave the same result when it gets a batch twice."""
+    """Call ``handle`` with every batch's new or changed rows. Getting a batch twice must do no harm."""
     spark = stream.sparkSession
 
     def handle_batch(rows: DataFrame, number: int) -> None:
@@ -56,7 +56,11 @@ def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[Batch], ob
 
 
 def commit_batches(
-    stream: DataFrame, checkpoint: str, store: SnapshotStore, change_for: Callable[[Batch], Change], pace: Pace = CATCH_UP
+    stream: DataFrame,
+    checkpoint: str,
+    store: SnapshotStore,
+    change_for: Callable[[Batch], Change],
+    pace: Pace = CATCH_UP,
 ) -> None:
     """Commit one change per batch, exactly once. A stream without any batch still creates its tables."""
 

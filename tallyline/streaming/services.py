@@ -19,7 +19,9 @@ def _stream_requests(spark: SparkSession, data_dir: str, pace: Pace, *operations
     return requests.where(requests.operation.isin(*operations))
 
 
-def stream_catalog_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_catalog_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Merge a stream of product patches and archive requests into a stored catalog and return it.
 
     Invalid requests and those for unknown products go to ``catalog_rejects``.
@@ -27,7 +29,13 @@ def stream_catalog_changes(spark: SparkSession, data_dir: str, output_dir: str |
     root = output_folder(spark, output_dir, "catalog-stream")
     store = SnapshotStore(spark, root, data_dir)
     requests = _stream_requests(spark, data_dir, pace, "UPDATE_PRODUCT", "ARCHIVE_PRODUCT")
-    commit_batches(requests, f"{root}/checkpoints/catalog", store, lambda batch: catalog_change(store.read("products"), batch.rows), pace)
+    commit_batches(
+        requests,
+        f"{root}/checkpoints/catalog",
+        store,
+        lambda batch: catalog_change(store.read("products"), batch.rows),
+        pace,
+    )
     return store.read("products")
 
 
@@ -37,14 +45,24 @@ def _ledgers(store: SnapshotStore, commands: DataFrame) -> FlightTables:
     if store.holds("seat_ledger"):
         outcomes = store.read("seat_ledger").where("outcome IN ('RESERVED', 'RELEASED')")
         changes = outcomes.selectExpr(
-            "flight_id", "booking_id", "seq", "coalesce(seats_taken, seats_released) AS seat_count", "reservation_status AS status"
+            "flight_id",
+            "booking_id",
+            "seq",
+            "coalesce(seats_taken, seats_released) AS seat_count",
+            "reservation_status AS status",
+        )
+        named = stack([reservations, changes]).join(
+            commands.selectExpr("target_id AS booking_id").distinct(), "booking_id", "left_semi"
+        )
+        flights, reservations = with_current_seats(flights, outcomes), latest_version(
+            named, ["flight_id", "booking_id"], ["seq"]
         )
-        named = stack([reservations, changes]).join(commands.selectExpr("target_id AS booking_id").distinct(), "booking_id", "left_semi")
-        flights, reservations = with_current_seats(flights, outcomes), latest_version(named, ["flight_id", "booking_id"], ["seq"])
     return FlightTables(flights, reservations, store.read("bookings").where("false"))
 
 
-def stream_seat_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_seat_ledger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Answer a stream of reserve and release commands from each flight's own ledger; returns the answers.
 
     The answers are the ledger: applied to the starting tables, they give the state for the next batch.

@@ -58,12 +58,26 @@ def stream_hourly_activity(
         .withColumn("instant", F.timestamp_seconds(epoch_seconds("event_time")))
         .withWatermark("instant", f"{max_lateness // timedelta(seconds=1)} seconds")
         .groupBy(F.window("instant", "1 hour"), "device_type")
-        .agg(F.count("*").alias("events"), F.expr(f"count_if({IS_START}) AS starts"), F.expr(f"count_if({IS_FINISH}) AS finishes"))
-        .select(from_epoch_seconds("unix_seconds(window.start)").alias("hour_start"), "device_type", "events", "starts", "finishes")
+        .agg(
+            F.count("*").alias("events"),
+            F.expr(f"count_if({IS_START}) AS starts"),
+            F.expr(f"count_if({IS_FINISH}) AS finishes"),
+        )
+        .select(
+            from_epoch_seconds("unix_seconds(window.start)").alias("hour_start"),
+            "device_type",
+            "events",
+            "starts",
+            "finishes",
+        )
+    )
+    run_batches(
+        counts, f"{root}/checkpoints/hourly-activity", lambda batch: write_load(batch.rows, table, batch.load), pace
     )
-    run_batches(counts, f"{root}/checkpoints/hourly-activity", lambda batch: write_load(batch.rows, table, batch.load), pace)
     # Counts only grow, so the greatest is the newest.
-    return latest_version(read_if_present(spark, table, counts.schema).drop("load"), ["hour_start", "device_type"], ["events"])
+    return latest_version(
+        read_if_present(spark, table, counts.schema).drop("load"), ["hour_start", "device_type"], ["events"]
+    )
 
 
 def stream_playback_sessions(
@@ -125,9 +139,13 @@ def stream_view_completions(
     def change_for(batch: Batch) -> Change:
         new = known = materialize(without_copies(batch.rows, *VIEWING, "event_type", "event_time"))
         if store.holds("starts_and_finishes"):
-            near = store.read("starts_and_finishes").where(F.col("event_time") >= _earliest(new, "event_time", within_seconds))
+            near = store.read("starts_and_finishes").where(
+                F.col("event_time") >= _earliest(new, "event_time", within_seconds)
+            )
             known = materialize(new.unionByName(_of_same_viewings(near, new)))
-        return Change(append={"starts_and_finishes": new, "completions": playback.view_completions(known, within_seconds)})
+        return Change(
+            append={"starts_and_finishes": new, "completions": playback.view_completions(known, within_seconds)}
+        )
 
     events = stream_table(spark, data_dir, "movie_events", pace.source_options).where(f"{IS_START} OR {IS_FINISH}")
     commit_batches(events, f"{root}/checkpoints/completions", store, change_for, pace)
@@ -162,17 +180,26 @@ def stream_trending_movies(
     viewer = ["window_start", "movie_id", "user_id"]
 
     def summed(tallies: DataFrame) -> DataFrame:
-        return tallies.groupBy("window_start", "movie_id").agg(F.sum("viewers").alias("viewers"), F.sum("views").alias("views"))
+        return tallies.groupBy("window_start", "movie_id").agg(
+            F.sum("viewers").alias("viewers"), F.sum("views").alias("views")
+        )
 
     def change_for(batch: Batch) -> Change:
         views = materialize(_views_per_window(batch.rows)).withColumn("viewers", F.lit(1))
         earlier_tallies = []
         if store.holds("window_viewers"):
             is_recent = F.col("window_start") >= _earliest(views, "window_start")
-            known = store.read("window_viewers").where(is_recent).join(views, viewer, "left_semi").withColumn("viewers", F.lit(0))
+            known = (
+                store.read("window_viewers")
+                .where(is_recent)
+                .join(views, viewer, "left_semi")
+                .withColumn("viewers", F.lit(0))
+            )
             views = materialize(views.drop("viewers").join(known, viewer, "left").fillna(1))
             touched = views.select("window_start").distinct()
-            earlier_tallies = [lookup(store.read("window_tallies").where(is_recent), touched, "window_start", "left_semi")]
+            earlier_tallies = [
+                lookup(store.read("window_tallies").where(is_recent), touched, "window_start", "left_semi")
+            ]
         added = summed(views)
         ranking = rank_movies(summed(stack([added, *earlier_tallies])), ["window_start"], k)
         return Change(

@@ -29,7 +29,15 @@ def product(number: int, stock: int = 100, price: str = "10.00", **values) -> di
 
 def promo(number: int, value: str = "10", **values) -> dict:
     row = {"id": uid(number), "code": f"CODE_{number}", "discount_type": "PERCENTAGE", "discount_value": Decimal(value)}
-    return {**row, "max_uses": 100, "current_uses": 0, "valid_from": LONG_AGO, "valid_until": at(86_400), "active": True, **values}
+    return {
+        **row,
+        "max_uses": 100,
+        "current_uses": 0,
+        "valid_from": LONG_AGO,
+        "valid_until": at(86_400),
+        "active": True,
+        **values,
+    }
 
 
 def order(number: int, user: int, **values) -> dict:
@@ -43,7 +51,12 @@ def item(order_no: int, product_no: int, quantity: int = 1, price: str = "10.00"
 
 
 def operation(user: int, kind: str, seconds: float | None) -> dict:
-    return {"id": uid(next(_row_numbers)), "user_id": uid(user), "operation_type": kind, "created_at": None if seconds is None else at(seconds)}
+    return {
+        "id": uid(next(_row_numbers)),
+        "user_id": uid(user),
+        "operation_type": kind,
+        "created_at": None if seconds is None else at(seconds),
+    }
 
 
 def cart(*lines: tuple[int, int]) -> list[dict]:
@@ -56,9 +69,23 @@ def in_order(*requests: dict) -> list[dict]:
 
 
 def flight(number: int, seats: int = 5, **values) -> dict:
-    row = {"id": number, "flight_number": f"XX{number}", "airline": "Example Air", "origin": "AAA", "destination": "BBB"}
+    row = {
+        "id": number,
+        "flight_number": f"XX{number}",
+        "airline": "Example Air",
+        "origin": "AAA",
+        "destination": "BBB",
+    }
     times = {"departure_time": at(3600), "arrival_time": at(7200)}
-    return {**row, **times, "total_seats": max(seats, 1), "available_seats": seats, "price": Decimal("100.00"), "status": "SCHEDULED", **values}
+    return {
+        **row,
+        **times,
+        "total_seats": max(seats, 1),
+        "available_seats": seats,
+        "price": Decimal("100.00"),
+        "status": "SCHEDULED",
+        **values,
+    }
 
 
 def reservation(booking_id: str, flight_no: int, seats: int = 1, status: str = "ACTIVE") -> dict:
@@ -72,14 +99,27 @@ def passenger(flight_no: int | None, seats: int = 1, **values) -> dict:
 
 
 def booking(booking_id: str, flight_no: int = 1, seats: int = 1, **values) -> dict:
-    row = {"id": booking_id, "total_price": Decimal("100.00"), "status": "CONFIRMED", "created_at": LONG_AGO, "updated_at": LONG_AGO}
+    row = {
+        "id": booking_id,
+        "total_price": Decimal("100.00"),
+        "status": "CONFIRMED",
+        "created_at": LONG_AGO,
+        "updated_at": LONG_AGO,
+    }
     return {**passenger(flight_no, seats), **row, **values}
 
 
 def event(user: str, kind: str, time: str | datetime, movie: str = "m1", progress: int = 0, **values) -> dict:
     row = {"event_id": f"e{next(_row_numbers)}", "user_id": user, "movie_id": movie, "event_type": kind}
     event_time = datetime.fromisoformat(time) if isinstance(time, str) else time
-    return {**row, "event_time": event_time, "device_type": "TV", "session_id": "s", "progress_seconds": progress, **values}
+    return {
+        **row,
+        "event_time": event_time,
+        "device_type": "TV",
+        "session_id": "s",
+        "progress_seconds": progress,
+        **values,
+    }
 
 
 def random_events(seed: int, size: int = 600) -> list[dict]:
@@ -89,7 +129,9 @@ def random_events(seed: int, size: int = 600) -> list[dict]:
     events = []
     for _ in range(size):
         # The span includes the night on which daylight saving begins in the test session's zone.
-        time = datetime(2025, 3, 3) + timedelta(days=rng.choice([0, 1, 2, 5, 6, 7, 8, 9, 17, 40]), hours=rng.choice([0, 2, 3, 6, 21]))
+        time = datetime(2025, 3, 3) + timedelta(
+            days=rng.choice([0, 1, 2, 5, 6, 7, 8, 9, 17, 40]), hours=rng.choice([0, 2, 3, 6, 21])
+        )
         time += timedelta(seconds=rng.choice([-1, 0, 0, 1, 600, 601]))
         kind = rng.choice(EVENT_TYPES + ("VIEW_STARTED",))
         movie = "search" if kind == "SEARCHED" else rng.choice(["m1", "m1", "M1", 'quo"te\\', "é"])
@@ -103,7 +145,11 @@ def random_events(seed: int, size: int = 600) -> list[dict]:
 def _spread(rng: random.Random, requests: list[dict], seconds_apart: int) -> list[dict]:
     """Number requests with wide gaps, at times that tie and sometimes run backwards."""
     return [
-        {"seq": 300_000 * place - 5_000_000, "requested_at": at(seconds_apart * (place + rng.randint(-3, 3))), **request}
+        {
+            "seq": 300_000 * place - 5_000_000,
+            "requested_at": at(seconds_apart * (place + rng.randint(-3, 3))),
+            **request,
+        }
         for place, request in enumerate(requests)
     ]
 
@@ -122,7 +168,10 @@ def crowded_shop(seed: int, size: int = 250) -> dict[str, list[dict]]:
     ]
     owners = {number: rng.choice([0, 0, 0, *range(16)]) for number in range(24)}
     statuses = ["CREATED"] * 6 + ["PAYMENT_PENDING", "PAID"]
-    orders = [order(number, user, status=rng.choice(statuses), promo_code_id=rng.choice([None, *map(uid, range(6))])) for number, user in owners.items()]
+    orders = [
+        order(number, user, status=rng.choice(statuses), promo_code_id=rng.choice([None, *map(uid, range(6))]))
+        for number, user in owners.items()
+    ]
 
     def some_cart() -> list[dict]:
         choices = [0, 0, 0, *range(7)] * 4 + [7, 8]
@@ -130,9 +179,14 @@ def crowded_shop(seed: int, size: int = 250) -> dict[str, list[dict]]:
 
     def some_request() -> dict:
         number = rng.choice([0, 0, 0, *range(25)])
-        target = {"target_id": rng.choice([uid(number), uid(number).upper()]), "user_id": uid(owners.get(number, 0) if rng.random() < 0.95 else 99)}
+        target = {
+            "target_id": rng.choice([uid(number), uid(number).upper()]),
+            "user_id": uid(owners.get(number, 0) if rng.random() < 0.95 else 99),
+        }
         code = rng.choice([None, None, "bad", *(f"CODE_{number}" for number in [0, 0, 1, 1, 2, 3, 4, 5])])
-        patch = rng.choice([{"stock": rng.randint(0, 12)}, {"price": Decimal("3.33")}, {"status": "ACTIVE"}, {"stock": -1}])
+        patch = rng.choice(
+            [{"stock": rng.randint(0, 12)}, {"price": Decimal("3.33")}, {"status": "ACTIVE"}, {"stock": -1}]
+        )
         kinds = {
             "CREATE_ORDER": (40, {"user_id": uid(rng.randint(0, 50)).upper(), "cart": some_cart(), "promo_code": code}),
             "UPDATE_ORDER": (40, {**target, "cart": some_cart()}),
@@ -148,8 +202,15 @@ def crowded_shop(seed: int, size: int = 250) -> dict[str, list[dict]]:
         "products": products,
         "promo_codes": promos,
         "shop_orders": orders,
-        "order_items": [item(rng.randint(0, 25), rng.randint(0, 8), rng.choice([-1, 0, 1, 1, 2, 3, 5])) for _ in range(50)],
-        "user_operations": [operation(rng.randint(0, 20), rng.choice(["CREATE_ORDER", "UPDATE_ORDER"]), rng.choice([None, -60, -1, 300])) for _ in range(12)],
+        "order_items": [
+            item(rng.randint(0, 25), rng.randint(0, 8), rng.choice([-1, 0, 1, 1, 2, 3, 5])) for _ in range(50)
+        ],
+        "user_operations": [
+            operation(
+                rng.randint(0, 20), rng.choice(["CREATE_ORDER", "UPDATE_ORDER"]), rng.choice([None, -60, -1, 300])
+            )
+            for _ in range(12)
+        ],
         "api_requests": _spread(rng, [some_request() for _ in range(size)], 10),
     }
 
@@ -164,13 +225,22 @@ def crowded_flights(seed: int, size: int = 300) -> dict[str, list[dict]]:
     def some_request() -> dict:
         kind = rng.choice(["RESERVE_SEATS"] * 5 + ["RELEASE_SEATS"] * 5 + ["CANCEL_BOOKING"] * 2 + ["CREATE_BOOKING"])
         target = rng.choice([None, " ", "B1", *["b50"] * 12, *(f"b{number}" for number in range(60))])
-        return {"operation": kind, "target_id": target, **passenger(some_flight(), rng.choice([0, 1, 1, 1, 2, 2, 3, 5, 2**31 - 1]))}
+        return {
+            "operation": kind,
+            "target_id": target,
+            **passenger(some_flight(), rng.choice([0, 1, 1, 1, 2, 2, 3, 5, 2**31 - 1])),
+        }
 
     statuses = ["ACTIVE", "ACTIVE", "ACTIVE", "RELEASED", "EXPIRED"]
     return {
         "flights": [flight(number, rng.randint(0, 8), total_seats=8) for number in range(1, 5)],
-        "seat_reservations": [reservation(f"b{number}", some_flight() or 9, rng.randint(1, 6), rng.choice(statuses)) for number in range(15)],
-        "bookings": [booking(f"b{number}", status=rng.choice(["CONFIRMED"] * 3 + ["CANCELLED"])) for number in range(5, 30)],
+        "seat_reservations": [
+            reservation(f"b{number}", some_flight() or 9, rng.randint(1, 6), rng.choice(statuses))
+            for number in range(15)
+        ],
+        "bookings": [
+            booking(f"b{number}", status=rng.choice(["CONFIRMED"] * 3 + ["CANCELLED"])) for number in range(5, 30)
+        ],
         "api_requests": _spread(rng, [some_request() for _ in range(size)], 1),
     }
 
@@ -189,13 +259,21 @@ def random_log(seed: int, size: int = 400) -> list[dict]:
         text = log_line(
             f"r{rng.randrange(size)}",
             method=rng.choice(["GET", "POST", "POST"]),
-            endpoint=rng.choice(["/orders", "/orders", "/orders/", f"/a/{uid(1)}/{uid(2).upper()}", f"/a/{uid(1)}x", uid(3)]),
+            endpoint=rng.choice(
+                ["/orders", "/orders", "/orders/", f"/a/{uid(1)}/{uid(2).upper()}", f"/a/{uid(1)}x", uid(3)]
+            ),
             status_code=rng.choice([503, 504, 503, 200] if number // 40 % 2 else [200, 201, 429, 429, 500, 503]),
             duration_ms=rng.choice([0, 1, 7, 250, 3_000_000, 90_000_000]) + rng.randrange(5),
             timestamp=f"{at(rng.randint(-90, 400)).isoformat()}{rng.choice(['', '.5', '.123456789'])}Z",
             user_id=rng.choice([None, uid(rng.randint(0, 20)), uid(rng.randint(0, 20)).upper()]),
         )
-        lines.append({"line_id": line_id, "instance_id": rng.choice("aaabc"), "line_text": rng.choice([text] * 20 + [text[:-1], ""])})
+        lines.append(
+            {
+                "line_id": line_id,
+                "instance_id": rng.choice("aaabc"),
+                "line_text": rng.choice([text] * 20 + [text[:-1], ""]),
+            }
+        )
     return lines
 
 
@@ -206,9 +284,24 @@ def random_timetable(seed: int, size: int = 160) -> list[dict]:
     flights = []
     for number in range(100, 100 + size):
         departure = at(3600 * rng.randrange(0, 120, 3))
-        times = {"departure_time": departure, "arrival_time": departure + timedelta(minutes=rng.choice([-5, 135, 135, 136, 179, 180, 180]))}
-        route = {"origin": rng.choice(airports), "destination": rng.choice(airports), "price": Decimal(rng.choice([10, 10, 20, 30, 500]))}
-        flights.append(flight(number, rng.randint(0, 9), status=rng.choice(["SCHEDULED"] * 9 + ["scheduled", "CANCELLED"]), **times, **route))
+        times = {
+            "departure_time": departure,
+            "arrival_time": departure + timedelta(minutes=rng.choice([-5, 135, 135, 136, 179, 180, 180])),
+        }
+        route = {
+            "origin": rng.choice(airports),
+            "destination": rng.choice(airports),
+            "price": Decimal(rng.choice([10, 10, 20, 30, 500])),
+        }
+        flights.append(
+            flight(
+                number,
+                rng.randint(0, 9),
+                status=rng.choice(["SCHEDULED"] * 9 + ["scheduled", "CANCELLED"]),
+                **times,
+                **route,
+            )
+        )
     return flights
 
 
@@ -235,20 +328,50 @@ def _odd_requests(rng: random.Random, size: int) -> list[dict]:
         "status": ["ACTIVE", None, None, "INACTIVE", "active", ""],
         "page_no": [None, 0, 1, 2, -1, 2**31 - 1],
         "page_size": [None, 1, 3, 100, 0, 101],
-        "cart": [cart((1, 999)), cart(*[(2, 1)] * 50), None, [], [None], cart((1, None)), cart((1, 1000)), cart(*[(2, 1)] * 51)],
+        "cart": [
+            cart((1, 999)),
+            cart(*[(2, 1)] * 50),
+            None,
+            [],
+            [None],
+            cart((1, None)),
+            cart((1, 1000)),
+            cart(*[(2, 1)] * 51),
+        ],
         "promo_code": [None, "CODE_0", "", "code_0", "CODE_0\n"],
         "flight_id": [1, 101, 102, 9, None],
         "seat_count": [1, 2**31 - 1, 0, None],
         "passenger_name": ["Pat Example", " ", "n" * 256, " ", None],
-        "passenger_email": ["pat@example.test", "Ü@host", "a..b@c", "a@b@c", "a b@c", "a@c.", "a@c\n", "a." * 9000 + "a@c", None],
+        "passenger_email": [
+            "pat@example.test",
+            "Ü@host",
+            "a..b@c",
+            "a@b@c",
+            "a b@c",
+            "a@c.",
+            "a@c\n",
+            "a." * 9000 + "a@c",
+            None,
+        ],
         "origin": ["HUB", "AAA", " ", None],
         "destination": ["BBB", "HUB", "bbb", ""],
         "travel_date": ["2025-04-14", None, " ", "2025-02-30", "2025-4-14", "2025-04-14 ", "any"],
     }
-    operations = [f"{verb}_PRODUCT" for verb in ("CREATE", "UPDATE", "ARCHIVE", "GET")] + ["LIST_PRODUCTS", "SEARCH_FLIGHTS", "GET_FLIGHT"]
-    operations += [f"{verb}_ORDER" for verb in ("CREATE", "UPDATE", "CANCEL")] + ["CREATE_BOOKING", "GET_BOOKING", "LIST_BOOKINGS"]
+    operations = [f"{verb}_PRODUCT" for verb in ("CREATE", "UPDATE", "ARCHIVE", "GET")] + [
+        "LIST_PRODUCTS",
+        "SEARCH_FLIGHTS",
+        "GET_FLIGHT",
+    ]
+    operations += [f"{verb}_ORDER" for verb in ("CREATE", "UPDATE", "CANCEL")] + [
+        "CREATE_BOOKING",
+        "GET_BOOKING",
+        "LIST_BOOKINGS",
+    ]
     return [
-        {"operation": rng.choice(operations), **{name: values[0] if rng.random() < 0.5 else rng.choice(values) for name, values in choices.items()}}
+        {
+            "operation": rng.choice(operations),
+            **{name: values[0] if rng.random() < 0.5 else rng.choice(values) for name, values in choices.items()},
+        }
         for _ in range(size)
     ]
 
@@ -256,7 +379,9 @@ def _odd_requests(rng: random.Random, size: int) -> list[dict]:
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     """All tables but the topic, small and full of awkward rows."""
     shop, flights, timetable = crowded_shop(seed), crowded_flights(seed), random_timetable(seed)
-    requests = shop["api_requests"] + flights["api_requests"] + in_order(*_odd_requests(random.Random(seed), 900), *all_searches(timetable))
+    requests = shop["api_requests"] + flights["api_requests"] + in_order(
+        *_odd_requests(random.Random(seed), 900), *all_searches(timetable)
+    )
     return {
         **shop,
         **flights,

@@ -56,7 +56,8 @@ class Shop(Service):
     def __init__(self, data_dir):
         super().__init__(data_dir)
         self.products, self.promos, self.orders = (
-            {row["id"]: row for row in read_rows(data_dir, table)} for table in ("products", "promo_codes", "shop_orders")
+            {row["id"]: row for row in read_rows(data_dir, table)}
+            for table in ("products", "promo_codes", "shop_orders")
         )
         self.codes = {promo["code"]: promo for promo in self.promos.values()}
         self.lines, self.operations = defaultdict(list), defaultdict(list)
@@ -112,7 +113,9 @@ class Shop(Service):
         cart = request["cart"] or []
         sound = [line and is_uuid(line["product_id"]) and 1 <= (line["quantity"] or 0) <= 999 for line in cart]
         require(is_uuid(request["user_id"]) and 1 <= len(cart) <= 50 and all(sound), "VALIDATION_ERROR")
-        require(request["promo_code"] is None or re.fullmatch("[A-Z0-9_]{4,20}", request["promo_code"]), "VALIDATION_ERROR")
+        require(
+            request["promo_code"] is None or re.fullmatch("[A-Z0-9_]{4,20}", request["promo_code"]), "VALIDATION_ERROR"
+        )
         since = request["requested_at"] - timedelta(seconds=60)
         earlier = self.operations[request["user_id"].lower(), request["operation"]]
         require(not any(one["created_at"] and one["created_at"] > since for one in earlier), "ORDER_LIMIT_EXCEEDED")
@@ -167,20 +170,35 @@ class Shop(Service):
         if promo:
             promo["current_uses"] = max((promo["current_uses"] or 0) - 1, 0)
 
-    def _fill(self, order: dict, request: dict, cart: list[tuple[str, int]], subtotal: Decimal, promo: dict | None) -> dict:
+    def _fill(
+        self, order: dict, request: dict, cart: list[tuple[str, int]], subtotal: Decimal, promo: dict | None
+    ) -> dict:
         discount = 0
         if promo and promo["discount_type"] == "PERCENTAGE":
             discount = subtotal * min(promo["discount_value"], 70) / 100
         elif promo:
             discount = min(promo["discount_value"], subtotal)
-        amounts = {"promo_code_id": promo and promo["id"], "discount_amount": cents(discount), "total_amount": cents(subtotal - discount)}
+        amounts = {
+            "promo_code_id": promo and promo["id"],
+            "discount_amount": cents(discount),
+            "total_amount": cents(subtotal - discount),
+        }
         self._move_stock(request, self._held(order), cart)
         order.update(amounts, updated_at=request["requested_at"])
         self.lines[order["id"]] = [
-            {"order_id": order["id"], "product_id": product, "quantity": quantity, "price_at_order": self.products[product]["price"]}
+            {
+                "order_id": order["id"],
+                "product_id": product,
+                "quantity": quantity,
+                "price_at_order": self.products[product]["price"],
+            }
             for product, quantity in cart
         ]
-        logged = {"user_id": order["user_id"], "operation_type": request["operation"], "created_at": request["requested_at"]}
+        logged = {
+            "user_id": order["user_id"],
+            "operation_type": request["operation"],
+            "created_at": request["requested_at"],
+        }
         self.operations[order["user_id"], request["operation"]].append(logged)
         return {"outcome": "OK", **amounts}
 
@@ -189,14 +207,22 @@ class Shop(Service):
         for product, quantity in self._admit(request):
             merged[product] += quantity
         user = request["user_id"].lower()
-        require(not any(order["user_id"] == user and order["status"] in OPEN for order in self.orders.values()), "ORDER_HAS_ACTIVE")
+        require(
+            not any(order["user_id"] == user and order["status"] in OPEN for order in self.orders.values()),
+            "ORDER_HAS_ACTIVE",
+        )
         subtotal = self._subtotal(list(merged.items()), Counter())
         promo = self.codes.get(request["promo_code"])
         if request["promo_code"]:
             require(self._is_usable(promo, request), "PROMO_CODE_INVALID")
             require(subtotal >= (promo["min_order_amount"] or 0), "PROMO_CODE_MIN_AMOUNT")
             promo["current_uses"] = (promo["current_uses"] or 0) + 1
-        order = {"id": f"new {request['seq']}", "user_id": user, "status": "CREATED", "created_at": request["requested_at"]}
+        order = {
+            "id": f"new {request['seq']}",
+            "user_id": user,
+            "status": "CREATED",
+            "created_at": request["requested_at"],
+        }
         self.orders[order["id"]] = order
         return self._fill(order, request, list(merged.items()), subtotal, promo)
 
@@ -234,15 +260,25 @@ class Airline(Service):
         self.bookings = {row["id"]: row for row in read_rows(data_dir, "bookings")}
 
     def tables(self) -> dict[str, list[dict]]:
-        return {"flights": list(self.flights.values()), "seat_reservations": list(self.reservations.values()), "bookings": list(self.bookings.values())}
+        return {
+            "flights": list(self.flights.values()),
+            "seat_reservations": list(self.reservations.values()),
+            "bookings": list(self.bookings.values()),
+        }
 
     def _take(self, request: dict, booking_id) -> dict:
         flight = self.flights.get(request["flight_id"])
         require(flight, "NOT_FOUND")
-        require(flight["available_seats"] >= request["seat_count"], "RESOURCE_EXHAUSTED", seats_left=flight["available_seats"])
+        require(
+            flight["available_seats"] >= request["seat_count"],
+            "RESOURCE_EXHAUSTED",
+            seats_left=flight["available_seats"],
+        )
         flight["available_seats"] -= request["seat_count"]
         now = request["requested_at"]
-        self.reservations[booking_id] = dict(request, booking_id=booking_id, status="ACTIVE", created_at=now, updated_at=now)
+        self.reservations[booking_id] = dict(
+            request, booking_id=booking_id, status="ACTIVE", created_at=now, updated_at=now
+        )
         return {"reservation_status": "ACTIVE", "seats_left": flight["available_seats"]}
 
     def _release(self, request: dict, booking_id) -> dict | None:
@@ -252,7 +288,12 @@ class Airline(Service):
         held.update(status="RELEASED", updated_at=request["requested_at"])
         flight = self.flights[held["flight_id"]]
         flight["available_seats"] = min(flight["available_seats"] + held["seat_count"], flight["total_seats"])
-        return {"flight_id": flight["id"], "seat_count": held["seat_count"], "seats_released": held["seat_count"], "seats_left": flight["available_seats"]}
+        return {
+            "flight_id": flight["id"],
+            "seat_count": held["seat_count"],
+            "seats_released": held["seat_count"],
+            "seats_left": flight["available_seats"],
+        }
 
     def _booking_key(self, request: dict):
         return request["target_id"]
@@ -274,7 +315,10 @@ class Airline(Service):
         name, email = request["passenger_name"] or "", request["passenger_email"] or ""
         sound_email = email.count("@") == 1 and min(email) > " " and all(re.split("[@.]", email)) and len(email) <= 255
         sound_trip = request["flight_id"] is not None and (request["seat_count"] or 0) >= 1
-        require(has_text(request["user_id"]) and has_text(name) and len(name) <= 255 and sound_email and sound_trip, "VALIDATION_ERROR")
+        require(
+            has_text(request["user_id"]) and has_text(name) and len(name) <= 255 and sound_email and sound_trip,
+            "VALIDATION_ERROR",
+        )
         new_id = f"new {request['seq']}"
         granted = self._take(request, new_id)
         price = self.flights[request["flight_id"]]["price"] * request["seat_count"]

@@ -70,7 +70,10 @@ def assert_same_rows(actual, expected, columns: Sequence[str] | None = None) ->
     columns = columns or (list(actual[0]) if actual else [])
 
     def counted(rows: list[dict]) -> Counter:
-        return Counter(tuple(f"{row[name]:.10e}" if isinstance(row[name], float) else row[name] for name in columns) for row in rows)
+        return Counter(
+            tuple(f"{row[name]:.10e}" if isinstance(row[name], float) else row[name] for name in columns)
+            for row in rows
+        )
 
     unexpected, missing = counted(actual) - counted(expected), counted(expected) - counted(actual)
     assert not unexpected and not missing, (
@@ -82,5 +85,7 @@ def assert_same_rows(actual, expected, columns: Sequence[str] | None = None) ->
 def assert_matches_statement(result: DataFrame, data_dir: str | Path, name: str) -> None:
     """A result has the columns, types and rows of the SQL statement of this name."""
     actual, expected = result.toArrow(), run_sql(data_dir, "FROM {{" + name + "}}")
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert_same_rows(actual, expected)

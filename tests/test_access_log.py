@@ -38,10 +38,20 @@ OTHER_LINES = [
 
 
 def test_only_complete_entries_are_loaded(spark, tmp_path):
-    lines = [{"line_id": number, "instance_id": "a", "line_text": text} for number, text in enumerate(ENTRIES + OTHER_LINES)]
+    lines = [
+        {"line_id": number, "instance_id": "a", "line_text": text} for number, text in enumerate(ENTRIES + OTHER_LINES)
+    ]
     data_dir = make_data(tmp_path / "data", access_log=lines)
     access.load_access_log(spark, data_dir, tmp_path / "out")
-    loaded = by_key(access.load_access_log(spark, data_dir, tmp_path / "out"), "line_id", "is_entry", "duration_ms", "logged_at", "body", "corrupt_line")
+    loaded = by_key(
+        access.load_access_log(spark, data_dir, tmp_path / "out"),
+        "line_id",
+        "is_entry",
+        "duration_ms",
+        "logged_at",
+        "body",
+        "corrupt_line",
+    )
     assert loaded == {
         0: (True, 5, datetime(2025, 3, 9, 2, 30, 0, 123_456), '{"broken": "é\n', None),
         1: (True, 2**40, datetime(2025, 4, 14), "", None),
@@ -52,5 +62,9 @@ def test_only_complete_entries_are_loaded(spark, tmp_path):
 @pytest.mark.parametrize("size, threshold", [(1, 1), (3, 2)])
 def test_other_window_sizes(spark, tmp_path, size, threshold):
     data_dir = make_data(tmp_path, access_log=random_log(11))
-    sql = statement("rolling_failures").replace("ROWS 9", f"ROWS {size - 1}").replace("window_failures >= 5", f"window_failures >= {threshold}")
+    sql = (
+        statement("rolling_failures")
+        .replace("ROWS 9", f"ROWS {size - 1}")
+        .replace("window_failures >= 5", f"window_failures >= {threshold}")
+    )
     assert_same_rows(access.rolling_failures(spark, data_dir, size=size, threshold=threshold), run_sql(data_dir, sql))

@@ -25,9 +25,12 @@ JOBS = [
 
 def assert_job_is_serial(spark, job, operations, data_dir, output_dir) -> None:
     airline = Airline(data_dir)
-    assert_same_rows(job(spark, data_dir, output_dir).drop("booking_id"), airline.apply(*operations))
+    outcomes = airline.apply(*operations)
+    assert_same_rows(job(spark, data_dir, output_dir).drop("booking_id"), outcomes)
 
     store = SnapshotStore(spark, output_dir, data_dir)
+    replays = store.read("seat_outcomes").where("outcome = 'REPLAYED'").select("seq", "reservation_status")
+    assert_same_rows(replays, [row for row in outcomes if row["outcome"] == "REPLAYED"])
     confirmed = by_key(store.read("seat_outcomes").where("outcome = 'CONFIRMED'"), "booking_id", "seq")
     assert all(map(is_uuid, confirmed))
     new_ids = {booking_id: f"new {seq}" for booking_id, seq in confirmed.items()}
@@ -97,15 +100,24 @@ def test_worked_examples(spark, tmp_path):
         ({"operation": "CANCEL_BOOKING", "target_id": "unreserved"}, "CONFLICT", None),
     ]
     requests = in_order(*(case[0] for case in cases))
-    data_dir = make_data(tmp_path, flights=[flight(1), flight(2)], bookings=[booking("unreserved")], api_requests=requests)
-    assert by_key(decide(spark, data_dir), "seq", "outcome", "seats_left") == {seq: case[1:] for seq, case in enumerate(cases, 1)}
+    data_dir = make_data(
+        tmp_path, flights=[flight(1), flight(2)], bookings=[booking("unreserved")], api_requests=requests
+    )
+    assert by_key(decide(spark, data_dir), "seq", "outcome", "seats_left") == {
+        seq: case[1:] for seq, case in enumerate(cases, 1)
+    }
 
 
 def test_repair_releases_stale_reservations_once(spark, tmp_path):
     data_dir = make_data(
         tmp_path / "data",
         flights=[flight(1, seats=0, total_seats=6), flight(2, seats=2)],
-        seat_reservations=[reservation("live", 1, 2), reservation("orphan", 1, 3), reservation("cancelled", 1), reservation("big", 2, 5)],
+        seat_reservations=[
+            reservation("live", 1, 2),
+            reservation("orphan", 1, 3),
+            reservation("cancelled", 1),
+            reservation("big", 2, 5),
+        ],
         bookings=[booking("live"), booking("cancelled", status="CANCELLED"), booking("big")],
     )
     figures = ("seats_released", "available_before", "available_after", "oversold_seats")
@@ -113,7 +125,8 @@ def test_repair_releases_stale_reservations_once(spark, tmp_path):
     assert by_key(first, "flight_id", *figures) == {1: (4, 0, 4, 0), 2: (0, 2, 0, 3)}
     second = audits.repair_seat_drift(spark, data_dir, tmp_path / "out")
     assert by_key(second, "flight_id", *figures) == {1: (0, 4, 4, 0), 2: (0, 0, 0, 3)}
-    assert by_key(SnapshotStore(spark, tmp_path / "out").read("seat_reservations"), "booking_id", "status", "updated_at") == {
+    reservations = SnapshotStore(spark, tmp_path / "out").read("seat_reservations")
+    assert by_key(reservations, "booking_id", "status", "updated_at") == {
         "live": ("ACTIVE", LONG_AGO),
         "big": ("ACTIVE", LONG_AGO),
         "orphan": ("RELEASED", at(0)),

@@ -10,10 +10,22 @@ from tests.support import by_key, make_data
 
 
 def test_options_reach_the_job(spark, tmp_path):
-    events = [event(f"{kind} {day}", kind, f"2025-01-0{day}") for day in (1, 2, 3) for kind in ("LIKED", "VIEW_STARTED")]
-    options = {"data-dir": make_data(tmp_path / "data", movie_events=events), "first-day": "none", "last-day": "-1", "event-types": "LIKED,SEARCHED"}
-    cli.main(["scan_event_range", f"--save={tmp_path}/result", *(f"--{name}={value}" for name, value in options.items())])
-    assert by_key(spark.read.parquet(f"{tmp_path}/result"), "user_id", "event_date") == {"LIKED 1": date(2025, 1, 1), "LIKED 2": date(2025, 1, 2)}
+    events = [
+        event(f"{kind} {day}", kind, f"2025-01-0{day}") for day in (1, 2, 3) for kind in ("LIKED", "VIEW_STARTED")
+    ]
+    options = {
+        "data-dir": make_data(tmp_path / "data", movie_events=events),
+        "first-day": "none",
+        "last-day": "-1",
+        "event-types": "LIKED,SEARCHED",
+    }
+    cli.main(
+        ["scan_event_range", f"--save={tmp_path}/result", *(f"--{name}={value}" for name, value in options.items())]
+    )
+    assert by_key(spark.read.parquet(f"{tmp_path}/result"), "user_id", "event_date") == {
+        "LIKED 1": date(2025, 1, 1),
+        "LIKED 2": date(2025, 1, 2),
+    }
 
 
 def test_help_lists_every_job(capsys):

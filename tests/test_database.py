@@ -8,7 +8,8 @@ import pytest
 from tallyline.operators.constraints import compare_copies
 from tallyline.plans.database import maintenance
 from tallyline.schemas import ENTITY_TABLES, column_names
-from tallyline.sources.tables import Location, load_table, read_table, save_table
+from tallyline.sources.tables import Location, read_table
+from tallyline.sources.transfer import load_table, save_table
 from tests.builders import booking, flight, item, operation, order, product, promo, reservation, uid
 from tests.support import assert_same_rows, by_key, make_data, read_rows, rows_of
 
@@ -21,15 +22,31 @@ AWKWARD_PRODUCTS = [
 
 
 def test_every_kind_of_violation_is_reported(spark, tmp_path):
-    orphan, unnamed, twin, other_twin = item(8, 9), operation(1, "DELETE", None), reservation("x", 1), reservation("x", 7, seats=0)
+    orphan, unnamed, twin, other_twin = item(8, 9), operation(1, "DELETE", None), reservation("x", 1), reservation(
+        "x", 7, seats=0
+    )
     data_dir = make_data(
         tmp_path,
-        products=[product(1, name="😀" * 255), product(2, stock=-1, price="0", name="n" * 256, status=None), product(3), product(3)],
-        promo_codes=[promo(1, code="SAME"), promo(2, code="SAME", active=None), promo(3, code=None), promo(4, code=None)],
+        products=[
+            product(1, name="😀" * 255),
+            product(2, stock=-1, price="0", name="n" * 256, status=None),
+            product(3),
+            product(3),
+        ],
+        promo_codes=[
+            promo(1, code="SAME"),
+            promo(2, code="SAME", active=None),
+            promo(3, code=None),
+            promo(4, code=None),
+        ],
         shop_orders=[order(1, 1), order(2, 1, status="created", promo_code_id=uid(9))],
         order_items=[item(1, 3), orphan],
         user_operations=[unnamed],
-        flights=[flight(1), flight(2, flight_number="XX1", available_seats=6), flight(3, origin="LONG", total_seats=None)],
+        flights=[
+            flight(1),
+            flight(2, flight_number="XX1", available_seats=6),
+            flight(3, origin="LONG", total_seats=None),
+        ],
         seat_reservations=[twin, other_twin],
         bookings=[booking("sound"), booking("b", 7, total_price=Decimal(0))],
     )
@@ -61,7 +78,11 @@ def test_copy_is_measured_per_column_and_replaced_on_a_rerun(spark, sample_dir,
         rows = read_rows(sample_dir, table)
         for column in column_names(table):
             values = [row[column] for row in rows]
-            counts = {"row_count": len(rows), "null_count": values.count(None), "distinct_count": len(set(values) - {None})}
+            counts = {
+                "row_count": len(rows),
+                "null_count": values.count(None),
+                "distinct_count": len(set(values) - {None}),
+            }
             expected.append({"table_name": table, "column_name": column, "differing_rows": 0, **counts})
     assert_same_rows(maintenance.copy_entity_tables(spark, sample_dir, tmp_path / "copy"), expected)
 
@@ -69,9 +90,14 @@ def test_copy_is_measured_per_column_and_replaced_on_a_rerun(spark, sample_dir,
 @pytest.mark.parametrize("file_format", ["orc", "json", "csv"])
 def test_other_formats_lose_nothing(spark, tmp_path, file_format):
     target = Location(str(tmp_path / "copy"), file_format)
-    checked = rows_of(maintenance.copy_entity_tables(spark, make_data(tmp_path / "data", products=AWKWARD_PRODUCTS), target=target))
+    checked = rows_of(
+        maintenance.copy_entity_tables(spark, make_data(tmp_path / "data", products=AWKWARD_PRODUCTS), target=target)
+    )
     assert_same_rows(load_table(spark, target, "products"), read_rows(tmp_path / "data", "products"))
-    assert {(row["table_name"] == "products", row["row_count"], row["differing_rows"]) for row in checked} == {(True, 4, 0), (False, 0, 0)}
+    assert {(row["table_name"] == "products", row["row_count"], row["differing_rows"]) for row in checked} == {
+        (True, 4, 0),
+        (False, 0, 0),
+    }
 
 
 @pytest.mark.parametrize("table", ["shop_orders", "flights"])
@@ -103,4 +129,7 @@ def test_copy_never_replaces_its_source(spark, tmp_path):
 def test_differences_between_copies_are_counted(spark):
     source = spark.createDataFrame([(1, None), (2, "a"), (2, "a")], "id int, text string")
     copy = spark.createDataFrame([(1, ""), (2, "a")], "id int, text string")
-    assert by_key(compare_copies({"t": source}, {"t": copy}), "column_name", "row_count", "differing_rows") == {"id": (2, 3), "text": (2, 3)}
+    assert by_key(compare_copies({"t": source}, {"t": copy}), "column_name", "row_count", "differing_rows") == {
+        "id": (2, 3),
+        "text": (2, 3),
+    }

@@ -15,13 +15,18 @@ from tests.support import make_data, read_rows, rows_of, run_sql
 def data_dir(spark, sample_dir, tmp_path_factory):
     """The sample events, odd ones, and one day with more users than a sketch can list."""
     crowd = [event(f"visitor {number}", "VIEW_STARTED", "2025-03-01") for number in range(60_000)]
-    events = read_rows(sample_dir, "movie_events") + random_events(9) + crowd + [event("", "VIEW_STARTED", "2025-05-01")]
+    events = read_rows(sample_dir, "movie_events") + random_events(9) + crowd + [
+        event("", "VIEW_STARTED", "2025-05-01")
+    ]
     return make_data(tmp_path_factory.mktemp("estimates"), movie_events=events)
 
 
 def assert_close(estimated, exact, key: list[str], close: list[str], equal: tuple[str, ...] = ()) -> None:
     def keyed(rows, wrap):
-        return {tuple(row[name] for name in key): ([wrap(row[name]) for name in close], [row[name] for name in equal]) for row in rows_of(rows)}
+        return {
+            tuple(row[name] for name in key): ([wrap(row[name]) for name in close], [row[name] for name in equal])
+            for row in rows_of(rows)
+        }
 
     assert keyed(estimated, int) == keyed(exact, lambda value: pytest.approx(value, rel=0.03))
 
@@ -32,7 +37,9 @@ def test_daily_users(spark, data_dir):
         """SELECT event_date, count(DISTINCT user_id) AS approx_users, count(user_id) AS events
            FROM {{event_days}} LEFT JOIN movie_events ON event_time::DATE = event_date GROUP BY 1""",
     )
-    assert_close(estimates.approx_daily_active_users(spark, data_dir), exact, ["event_date"], ["approx_users"], ("events",))
+    assert_close(
+        estimates.approx_daily_active_users(spark, data_dir), exact, ["event_date"], ["approx_users"], ("events",)
+    )
 
 
 def test_period_users(spark, data_dir):
@@ -46,30 +53,56 @@ def test_period_users(spark, data_dir):
                  FROM movie_events)
            GROUP BY period, period_start, ROLLUP (device)""",
     )
-    assert_close(estimates.approx_period_users(spark, data_dir), exact, ["period", "period_start", "device_type"], ["approx_users"], ("events",))
+    assert_close(
+        estimates.approx_period_users(spark, data_dir),
+        exact,
+        ["period", "period_start", "device_type"],
+        ["approx_users"],
+        ("events",),
+    )
 
 
 def test_retention_matrix(spark, data_dir):
     cells = estimates.approx_retention_matrix(spark, data_dir)
-    assert_close(cells, run_sql(data_dir, "FROM {{retention_matrix}}"), ["cohort_date", "day_number"], ["cohort_size", "retained_users"])
+    assert_close(
+        cells,
+        run_sql(data_dir, "FROM {{retention_matrix}}"),
+        ["cohort_date", "day_number"],
+        ["cohort_size", "retained_users"],
+    )
     assert cells.where("retention_pct > 1 OR day_number = 0 AND retention_pct != 1").isEmpty()
 
 
 def test_top_movies(spark, data_dir):
     exact = run_sql(data_dir, "SELECT *, viewers AS approx_viewers FROM {{top_movies_daily}}")
-    assert_close(estimates.approx_top_movies(spark, data_dir), exact, ["event_date", "movie_rank"], ["approx_viewers"], ("movie_id", "views"))
+    assert_close(
+        estimates.approx_top_movies(spark, data_dir),
+        exact,
+        ["event_date", "movie_rank"],
+        ["approx_viewers"],
+        ("movie_id", "views"),
+    )
 
 
 def test_latency_percentiles(spark, sample_dir, tmp_path):
     rng = random.Random(10)
-    burst = [{"line_id": -number, "instance_id": "a", "line_text": log_line(duration_ms=rng.randrange(10**6))} for number in range(1, 60_000)]
+    burst = [
+        {"line_id": -number, "instance_id": "a", "line_text": log_line(duration_ms=rng.randrange(10**6))}
+        for number in range(1, 60_000)
+    ]
     data_dir = make_data(tmp_path, access_log=read_rows(sample_dir, "access_log") + burst)
-    exact = run_sql(data_dir, "SELECT logged_at::DATE AS day, method, list(duration_ms ORDER BY duration_ms) AS durations FROM {{log_entries}} GROUP BY ALL")
+    exact = run_sql(
+        data_dir,
+        """SELECT logged_at::DATE AS day, method, list(duration_ms ORDER BY duration_ms) AS durations
+           FROM {{log_entries}} GROUP BY ALL""",
+    )
     groups = {(row["day"], row["method"]): row["durations"] for row in rows_of(exact)}
     for row in rows_of(approx_latency_percentiles(spark, data_dir)):
         durations = groups.pop((row["log_date"], row["method"]))
         assert (row["requests"], row["max_ms"]) == (len(durations), durations[-1])
         for percent in (50, 95, 99):
-            shorter, no_longer = (100 * count(durations, row[f"p{percent}_ms"]) / len(durations) for count in (bisect_left, bisect_right))
+            shorter, no_longer = (
+                100 * count(durations, row[f"p{percent}_ms"]) / len(durations) for count in (bisect_left, bisect_right)
+            )
             assert shorter < no_longer and shorter <= percent + 0.5 and no_longer >= percent - 0.5
     assert not groups

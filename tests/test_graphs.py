@@ -20,8 +20,18 @@ from tests.support import assert_matches_statement, assert_same_rows, by_key, ma
 def test_linked_accounts(spark, sample_dir, tmp_path):
     # Made-up addresses: a chain of 60 accounts, and spellings that do and do not count as the same.
     uses = [(f"chain {number + step:02d}", f"link{number}@example.test") for number in range(60) for step in (0, 1)]
-    uses += [("a", " Same@Example.test "), ("b", "same@example.test"), ("c", "É@x"), ("d", "é@x"), ("e", "  "), ("f", ""), ("", "\tsame@example.test")]
-    bookings = read_rows(sample_dir, "bookings") + [booking(str(number), user_id=user, passenger_email=email) for number, (user, email) in enumerate(uses)]
+    uses += [
+        ("a", " Same@Example.test "),
+        ("b", "same@example.test"),
+        ("c", "É@x"),
+        ("d", "é@x"),
+        ("e", "  "),
+        ("f", ""),
+        ("", "\tsame@example.test"),
+    ]
+    bookings = read_rows(sample_dir, "bookings") + [
+        booking(str(number), user_id=user, passenger_email=email) for number, (user, email) in enumerate(uses)
+    ]
 
     groups = {row["user_id"]: {row["user_id"]} for row in bookings}
     first_user = {}
@@ -30,7 +40,9 @@ def test_linked_accounts(spark, sample_dir, tmp_path):
             joined = groups[row["user_id"]] | groups[first_user.setdefault(email, row["user_id"])]
             groups.update(dict.fromkeys(joined, joined))
     counts = Counter(row["user_id"] for row in bookings)
-    expected = {user: (min(group), len(group), sum(counts[member] for member in group)) for user, group in groups.items()}
+    expected = {
+        user: (min(group), len(group), sum(counts[member] for member in group)) for user, group in groups.items()
+    }
 
     linked = audits.link_booking_accounts(spark, make_data(tmp_path, bookings=bookings))
     assert by_key(linked, "user_id", "group_id", "group_accounts", "group_bookings") == expected
@@ -52,7 +64,8 @@ def assert_ranks_solve_the_walk(spark, data_dir) -> None:
 
     ranked = by_key(rank_movies_by_flow(spark, data_dir), "movie_id", "in_weight", "out_weight", "score")
     assert ranked == {
-        movie: (weights[:, place].sum(), weights[place].sum(), pytest.approx(limit[place], rel=1e-3)) for movie, place in movies.items()
+        movie: (weights[:, place].sum(), weights[place].sum(), pytest.approx(limit[place], rel=1e-3))
+        for movie, place in movies.items()
     }
     assert sum(score for *_, score in ranked.values()) == pytest.approx(1)
 
@@ -63,7 +76,11 @@ def test_movie_ranks_on_sample_data(spark, sample_dir):
 
 def test_movie_ranks_with_a_cycle_a_dead_end_and_an_island(spark, tmp_path):
     paths = {"cycle": "abab", "feeder": "ca", "dead end": "cd", "island": "ee"}
-    starts = [event(user, "VIEW_STARTED", f"2025-01-0{day}", movie) for user, path in paths.items() for day, movie in enumerate(path, 1)]
+    starts = [
+        event(user, "VIEW_STARTED", f"2025-01-0{day}", movie)
+        for user, path in paths.items()
+        for day, movie in enumerate(path, 1)
+    ]
     assert_ranks_solve_the_walk(spark, make_data(tmp_path, movie_events=starts + random_events(5, size=100)))
 
 
@@ -79,11 +96,21 @@ def test_cheapest_fares(spark, sample_dir, tmp_path, timetable):
     source = min(departures, key=lambda airport: (-departures[airport], airport))
     journeys = defaultdict(list)
     for one in usable:
-        ways = [(price, legs) for price, legs, landed in journeys[one["origin"]] if one["departure_time"] - landed >= timedelta(minutes=45)]
+        ways = [
+            (price, legs)
+            for price, legs, landed in journeys[one["origin"]]
+            if one["departure_time"] - landed >= timedelta(minutes=45)
+        ]
         if ways := ways + [(0, 0)] * (one["origin"] == source):
             journeys[one["destination"]].append((min(ways)[0] + one["price"], min(ways)[1] + 1, one["arrival_time"]))
-    expected = {airport: (*min(ends)[:2], min(end[2] for end in ends)) for airport, ends in journeys.items() if ends and airport != source}
-    assert by_key(searches.cheapest_fares_from_hub(spark, data_dir), "airport", "total_price", "legs", "earliest_arrival") == expected
+    expected = {
+        airport: (*min(ends)[:2], min(end[2] for end in ends))
+        for airport, ends in journeys.items()
+        if ends and airport != source
+    }
+    assert by_key(
+        searches.cheapest_fares_from_hub(spark, data_dir), "airport", "total_price", "legs", "earliest_arrival"
+    ) == expected
 
 
 @pytest.mark.parametrize("max_legs, hours", [(1, 24), (2, 24), (5, 9)])
@@ -91,7 +118,9 @@ def test_itineraries_under_other_limits(spark, tmp_path, max_legs, hours):
     flights = random_timetable(7, size=300)
     data_dir = make_data(tmp_path, flights=flights, api_requests=in_order(*all_searches(flights)[::2]))
     found = searches.cheapest_itineraries(spark, data_dir, max_legs=max_legs, max_layover=timedelta(hours=hours))
-    sql = statement("cheapest_itineraries").replace("legs < 3", f"legs < {max_legs}").replace("24 HOUR", f"{hours} HOUR")
+    sql = (
+        statement("cheapest_itineraries").replace("legs < 3", f"legs < {max_legs}").replace("24 HOUR", f"{hours} HOUR")
+    )
     assert_same_rows(found, run_sql(data_dir, sql))
 
 
@@ -99,7 +128,13 @@ def test_itineraries_under_other_limits(spark, tmp_path, max_legs, hours):
 def test_oversized_baskets_count_in_full(spark, tmp_path, cart_size):
     rng = random.Random(8)
     sizes = [2, 3, 4, 5, 6] * 12 + [10, 25, 50, 60, 70]
-    items = [item(number, product) for number, size in enumerate(sizes) for product in rng.sample(range(80 if size > 6 else 30), size)]
-    data_dir = make_data(tmp_path, shop_orders=[order(number, user=1) for number in range(len(sizes))], order_items=items)
+    items = [
+        item(number, product)
+        for number, size in enumerate(sizes)
+        for product in rng.sample(range(80 if size > 6 else 30), size)
+    ]
+    data_dir = make_data(
+        tmp_path, shop_orders=[order(number, user=1) for number in range(len(sizes))], order_items=items
+    )
     found = products_bought_together(*read_tables(spark, data_dir, "shop_orders", "order_items"), cart_size=cart_size)
     assert_matches_statement(found, data_dir, "products_bought_together")

@@ -25,7 +25,9 @@ def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
 
 def split_last_week(events: list[dict]) -> tuple[list[dict], list[dict]]:
     first_day = max(row["event_time"] for row in events).date() - timedelta(days=6)
-    return [row for row in events if row["event_time"].date() < first_day], [row for row in events if row["event_time"].date() >= first_day]
+    return [row for row in events if row["event_time"].date() < first_day], [
+        row for row in events if row["event_time"].date() >= first_day
+    ]
 
 
 def started(events: list[dict]) -> dict[str, set[str]]:
@@ -40,7 +42,12 @@ def test_recommendations_beat_popularity(spark, large_sample_dir, tmp_path):
     seen, later = map(started, split_last_week(read_rows(large_sample_dir, "movie_events")))
     starters = Counter(movie for movies in seen.values() for movie in movies)
     chart = sorted(starters, key=lambda movie: (-starters[movie], movie))
-    lists = predictions.recommend_movies(spark, large_sample_dir, tmp_path).toPandas().sort_values("movie_rank").groupby("user_id")
+    lists = (
+        predictions.recommend_movies(spark, large_sample_dir, tmp_path)
+        .toPandas()
+        .sort_values("movie_rank")
+        .groupby("user_id")
+    )
 
     assert lists.groups.keys() == seen.keys()
     tally = Counter()
@@ -49,18 +56,32 @@ def test_recommendations_beat_popularity(spark, large_sample_dir, tmp_path):
         assert len({movie for movie in listed.movie_id if movie in starters} - seen[user]) == 10
         new = {movie for movie in later[user] if movie in starters} - seen[user]
         popular = [movie for movie in chart[: len(seen[user]) + 10] if movie not in seen[user]][:10]
-        tally.update(test_users=bool(new), model_hits=not new.isdisjoint(listed.movie_id), popularity_hits=not new.isdisjoint(popular))
+        tally.update(
+            test_users=bool(new),
+            model_hits=not new.isdisjoint(listed.movie_id),
+            popularity_hits=not new.isdisjoint(popular),
+        )
     assert report(spark, tmp_path, "recommendation_report") == [tally]
     assert tally["model_hits"] > 1.2 * tally["popularity_hits"]
 
 
 def test_short_lists_hold_all_that_remains(spark, tmp_path):
-    history = [event(user, "VIEW_STARTED", "2025-01-01", movie) for user, movies in {"all": "abc", "one": "a"}.items() for movie in movies]
+    history = [
+        event(user, "VIEW_STARTED", "2025-01-01", movie)
+        for user, movies in {"all": "abc", "one": "a"}.items()
+        for movie in movies
+    ]
     data_dir = make_data(tmp_path, movie_events=[*history, event("newcomer", "VIEW_STARTED", "2025-01-08", "d")])
     assert by_key(predictions.recommend_movies(spark, data_dir), "movie_id", "user_id") == {"b": "one", "c": "one"}
 
 
-@pytest.mark.parametrize("job, shown", [(predictions.recommend_movies, None), (predictions.forecast_daily_users, ["device_type", "event_date", "forecast_users"])])
+@pytest.mark.parametrize(
+    "job, shown",
+    [
+        (predictions.recommend_movies, None),
+        (predictions.forecast_daily_users, ["device_type", "event_date", "forecast_users"]),
+    ],
+)
 def test_last_week_has_no_influence(spark, sample_dir, tmp_path, job, shown):
     history, last_week = split_last_week(read_rows(sample_dir, "movie_events"))
     blanked = make_data(tmp_path, movie_events=[*history, max(last_week, key=lambda row: row["event_time"])])
@@ -84,25 +105,38 @@ def test_booking_cancellation(spark, large_sample_dir, tmp_path):
                WHERE created_at::DATE > (SELECT max(created_at)::DATE - 7 FROM bookings)"""
     assert_same_rows(predicted.drop("cancel_probability"), run_sql(large_sample_dir, truth))
     frame = predicted.toPandas()
-    assert frame.cancel_probability.between(0, 1).all() and area_under_roc(frame.cancelled, frame.cancel_probability) >= 0.62
+    assert frame.cancel_probability.between(0, 1).all() and area_under_roc(
+        frame.cancelled, frame.cancel_probability
+    ) >= 0.62
 
     chances = by_key(predicted, "booking_id", "cancel_probability")
-    hidden = [{**row, "status": "CANCELLED", "updated_at": at(0)} if row["id"] in chances else row for row in read_rows(large_sample_dir, "bookings")]
+    hidden = [
+        {**row, "status": "CANCELLED", "updated_at": at(0)} if row["id"] in chances else row
+        for row in read_rows(large_sample_dir, "bookings")
+    ]
     flights = [{**row, "status": "CANCELLED", "available_seats": 0} for row in read_rows(large_sample_dir, "flights")]
-    blind = predictions.predict_booking_cancellation(spark, make_data(tmp_path / "data", bookings=hidden, flights=flights))
+    blind = predictions.predict_booking_cancellation(
+        spark, make_data(tmp_path / "data", bookings=hidden, flights=flights)
+    )
     assert by_key(blind, "booking_id", "cancel_probability") == pytest.approx(chances)
 
 
-@pytest.mark.parametrize("training, expected", [([], 0.5), ([booking("old", status="CANCELLED")], 1.0), ([booking("old")], 0.0)])
+@pytest.mark.parametrize(
+    "training, expected", [([], 0.5), ([booking("old", status="CANCELLED")], 1.0), ([booking("old")], 0.0)]
+)
 def test_one_sided_training_gives_its_share(spark, tmp_path, training, expected):
     data_dir = make_data(tmp_path, bookings=[*training, booking("new", created_at=at(0))])
-    assert by_key(predictions.predict_booking_cancellation(spark, data_dir), "booking_id", "cancel_probability") == {"new": expected}
+    assert by_key(
+        predictions.predict_booking_cancellation(spark, data_dir), "booking_id", "cancel_probability"
+    ) == {"new": expected}
 
 
 def test_segments_are_compact(spark, sample_dir, tmp_path):
     segmented = predictions.segment_viewers(spark, sample_dir, tmp_path)
-    traits = """SELECT user_id, avg((event_type = 'VIEW_FINISHED')::INT) AS finish_share, avg((event_type = 'LIKED')::INT) AS like_share,
-                       avg((event_type = 'SEARCHED')::INT) AS search_share, count(DISTINCT event_time::DATE) AS active_days
+    traits = """SELECT user_id, avg((event_type = 'VIEW_FINISHED')::INT) AS finish_share,
+                       avg((event_type = 'LIKED')::INT) AS like_share,
+                       avg((event_type = 'SEARCHED')::INT) AS search_share,
+                       count(DISTINCT event_time::DATE) AS active_days
                 FROM (SELECT DISTINCT * FROM movie_events) GROUP BY user_id"""
     assert_same_rows(segmented.drop("segment"), run_sql(sample_dir, traits))
 
@@ -119,35 +153,53 @@ def test_segments_are_compact(spark, sample_dir, tmp_path):
 @pytest.mark.parametrize("kinds", [1, 2, 4])
 def test_few_different_viewers_get_a_segment_each(spark, tmp_path, kinds):
     types = ["VIEW_STARTED", "VIEW_FINISHED", "LIKED", "SEARCHED"][:kinds]
-    data_dir = make_data(tmp_path, movie_events=[event(f"{kind} {twin}", kind, "2025-01-01") for kind in types for twin in (1, 2)])
+    data_dir = make_data(
+        tmp_path, movie_events=[event(f"{kind} {twin}", kind, "2025-01-01") for kind in types for twin in (1, 2)]
+    )
     segments = by_key(predictions.segment_viewers(spark, data_dir), "user_id", "segment")
-    assert all(segments[f"{kind} 1"] == segments[f"{kind} 2"] for kind in types) and len(set(segments.values())) == kinds
+    assert all(segments[f"{kind} 1"] == segments[f"{kind} 2"] for kind in types) and len(
+        set(segments.values())
+    ) == kinds
 
 
 def test_forecast(spark, large_sample_dir, tmp_path):
     forecast = predictions.forecast_daily_users(spark, large_sample_dir, tmp_path)
-    actual = "SELECT *, users AS actual_users FROM {{engagement_by_device}} QUALIFY event_date > max(event_date) OVER () - 7"
+    actual = """SELECT *, users AS actual_users FROM {{engagement_by_device}}
+                QUALIFY event_date > max(event_date) OVER () - 7"""
     assert_same_rows(forecast.drop("forecast_users"), run_sql(large_sample_dir, actual))
     overall = forecast.where("device_type = 'ALL'").toPandas()
     error = (overall.forecast_users - overall.actual_users).abs().sum() / overall.actual_users.sum()
     assert error <= 0.12
-    assert by_key(report(spark, tmp_path, "forecast_report"), "device_type", "relative_error")["ALL"] == pytest.approx(error)
+    assert by_key(
+        report(spark, tmp_path, "forecast_report"), "device_type", "relative_error"
+    )["ALL"] == pytest.approx(error)
 
 
 def test_forecast_skips_outages_and_knows_nothing_of_new_devices(spark, tmp_path):
     steady = [event(user, "LIKED", datetime(2025, 1, day)) for user in "ab" for day in range(1, 25) if day != 20]
     data_dir = make_data(tmp_path, movie_events=[*steady, event("a", "LIKED", "2025-01-31", device_type="TABLET")])
-    forecast = Counter((row["device_type"], round(row["forecast_users"], 9)) for row in rows_of(predictions.forecast_daily_users(spark, data_dir)))
+    forecast = Counter(
+        (row["device_type"], round(row["forecast_users"], 9))
+        for row in rows_of(predictions.forecast_daily_users(spark, data_dir))
+    )
     assert forecast == {("TV", 2): 7, ("ALL", 2): 7, ("TABLET", 0): 7}
 
 
 def test_abnormal_viewers(spark, tmp_path):
-    ordinary = [event(f"u{user}", "VIEW_STARTED", at(86_400 * day)) for user in range(50) for day in range(5 + user % 7)]
+    ordinary = [
+        event(f"u{user}", "VIEW_STARTED", at(86_400 * day)) for user in range(50) for day in range(5 + user % 7)
+    ]
     resent = [event("resent", "VIEW_STARTED", at(0))] * 500
-    shared = [event("shared", "LIKED", at(3600 * hour), device_type=device) for hour in range(3) for device in ("TV", "MOBILE", "TABLET")]
+    shared = [
+        event("shared", "LIKED", at(3600 * hour), device_type=device)
+        for hour in range(3)
+        for device in ("TV", "MOBILE", "TABLET")
+    ]
     sleepless = [event("sleepless", "LIKED", at(3600 * hour)) for hour in range(22)]
     script = [event("script", "VIEW_STARTED", at(second)) for second in range(400)]
-    flagged = detect_abnormal_viewers(spark, make_data(tmp_path, movie_events=ordinary + resent + shared + sleepless + script))
+    flagged = detect_abnormal_viewers(
+        spark, make_data(tmp_path, movie_events=ordinary + resent + shared + sleepless + script)
+    )
     assert by_key(flagged, "user_id", "reasons", "events") == {
         "shared": ("SHARED", 9),
         "sleepless": ("NEVER_SLEEPS", 22),

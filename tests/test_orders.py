@@ -55,7 +55,9 @@ def assert_job_is_serial(spark, job, operations, data_dir, output_dir) -> None:
     result = job(spark, data_dir, output_dir)
     assert_same_rows(result.drop("order_id"), expected)
     store = SnapshotStore(spark, output_dir, data_dir)
-    assert shortages_of(store.read("order_outcomes")) == {row["seq"]: row["shortages"] for row in expected if row["shortages"]}
+    assert shortages_of(store.read("order_outcomes")) == {
+        row["seq"]: row["shortages"] for row in expected if row["shortages"]
+    }
     assert_same_state(store, shop)
 
 
@@ -110,7 +112,11 @@ def test_later_runs_apply_only_new_requests(spark, tmp_path):
 def test_user_and_order_may_share_an_id(spark, tmp_path):
     create = {"operation": "CREATE_ORDER", "user_id": uid(1), "cart": cart((1, 1)), "promo_code": "CODE_1"}
     requests = in_order({"operation": "CANCEL_ORDER", "user_id": uid(2), "target_id": uid(1)}, create, create)
-    stored = {"products": [product(1)], "promo_codes": [promo(1, current_uses=5)], "shop_orders": [order(1, user=2, promo_code_id=uid(1))]}
+    stored = {
+        "products": [product(1)],
+        "promo_codes": [promo(1, current_uses=5)],
+        "shop_orders": [order(1, user=2, promo_code_id=uid(1))],
+    }
     data_dir = make_data(tmp_path / "data", **stored, api_requests=requests)
     assert_job_is_serial(spark, orders.replay_shop_requests, ALL_OPERATIONS, data_dir, tmp_path / "out")
 
@@ -120,7 +126,13 @@ def test_worked_examples(spark, tmp_path):
         return {"operation": "CREATE_ORDER", "user_id": uid(user), "cart": cart(*lines), **values}
 
     def update(seconds, *lines):
-        return {"operation": "UPDATE_ORDER", "user_id": uid(9), "target_id": uid(1), "cart": cart(*lines), "requested_at": at(seconds)}
+        return {
+            "operation": "UPDATE_ORDER",
+            "user_id": uid(9),
+            "target_id": uid(1),
+            "cart": cart(*lines),
+            "requested_at": at(seconds),
+        }
 
     cases = [
         # With 5 in stock, a refused 4 leaves room for a later 2.
@@ -154,7 +166,13 @@ def test_worked_examples(spark, tmp_path):
     store = SnapshotStore(spark, tmp_path / "out")
     outcomes = store.read("order_outcomes")
     assert by_key(outcomes, "seq", "outcome", "discount_amount", "total_amount") == {
-        seq: (outcome, discount and Decimal(discount), total and Decimal(total)) for seq, (_, outcome, discount, total) in enumerate(cases, 1)
+        seq: (outcome, discount and Decimal(discount), total and Decimal(total))
+        for seq, (_, outcome, discount, total) in enumerate(cases, 1)
     }
     assert shortages_of(outcomes) == {2: ((uid(1), 4, 2),), 7: ((uid(4), 6, 5), (uid(4), 1, -1))}
-    assert by_key(store.read("promo_codes"), "code", "current_uses") == {"CODE_1": 1, "CODE_2": 1, "CODE_3": 1, "CODE_4": 0}
+    assert by_key(store.read("promo_codes"), "code", "current_uses") == {
+        "CODE_1": 1,
+        "CODE_2": 1,
+        "CODE_3": 1,
+        "CODE_4": 0,
+    }

@@ -42,13 +42,22 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):
 
 def test_retention_is_one_narrow_scan_without_a_join(spark, sample_dir):
     plan = plan_of(reports.retention_matrix(spark, sample_dir))
-    assert re.findall(r"ReadSchema: (.*)", plan) == ["struct<user_id:string,event_type:string,event_time:timestamp_ntz>"]
+    assert re.findall(r"ReadSchema: (.*)", plan) == [
+        "struct<user_id:string,event_type:string,event_time:timestamp_ntz>"
+    ]
     assert "Join" not in plan
 
 
 @pytest.mark.parametrize(
     "job",
-    [reports.daily_metrics, reports.rolling_active_users, reports.search_to_view, catalog.list_product_pages, checks.quote_orders, searches.search_flights],
+    [
+        reports.daily_metrics,
+        reports.rolling_active_users,
+        reports.search_to_view,
+        catalog.list_product_pages,
+        checks.quote_orders,
+        searches.search_flights,
+    ],
 )
 def test_no_python_and_only_equi_joins(spark, sample_dir, job):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(job(spark, sample_dir)))

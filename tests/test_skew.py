@@ -29,8 +29,14 @@ def settings(spark, values: dict[str, str]):
 def skewed(spark, request):
     """Rows of which one key has half, with shuffles that are not merged into one small partition."""
     rng = random.Random(12)
-    rows = [(rng.choice(["hot"] * 6 + ["a", "b", "x", "y", "", None]), place**3, rng.choice([None, *range(-9, 9)])) for place in range(-60, 90)]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": str(request.param)}):
+    rows = [
+        (rng.choice(["hot"] * 6 + ["a", "b", "x", "y", "", None]), place**3, rng.choice([None, *range(-9, 9)]))
+        for place in range(-60, 90)
+    ]
+    with settings(
+        spark,
+        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": str(request.param)},
+    ):
         yield spark.createDataFrame(rows, "key string, place bigint, value bigint")
 
 
@@ -41,7 +47,11 @@ def test_hot_key_spans_many_blocks(skewed):
 
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_running_equals_a_plain_window(skewed, inclusive):
-    aggregates = {"total": (F.sum, F.col("value")), "least": (F.min, F.col("value")), "last": (F.max, F.struct("place", "value"))}
+    aggregates = {
+        "total": (F.sum, F.col("value")),
+        "least": (F.min, F.col("value")),
+        "last": (F.max, F.struct("place", "value")),
+    }
     window = Window.partitionBy("key").orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, inclusive - 1)
     expected = skewed.withColumns({name: combine(value).over(window) for name, (combine, value) in aggregates.items()})
     actual = running(skewed, ["key"], [F.desc("place")], aggregates, inclusive=inclusive)
@@ -54,20 +64,35 @@ def test_trailing_equals_a_plain_window(skewed, reach):
         return {"recent": F.collect_list("place").over(window.rowsBetween(-reach, 0))}
 
     expected = skewed.withColumns(measures(Window.partitionBy("key").orderBy("place")))
-    assert by_key(trailing(skewed, ["key"], ["place"], reach, measures), "place", "recent") == by_key(expected, "place", "recent")
-
-
-@pytest.mark.parametrize("forward, nearest", [(False, "max(IF(fact_at <= at, struct(fact_at, detail), NULL))"), (True, "min(IF(fact_at >= at, struct(fact_at, detail), NULL))")])
+    assert by_key(trailing(skewed, ["key"], ["place"], reach, measures), "place", "recent") == by_key(
+        expected, "place", "recent"
+    )
+
+
+@pytest.mark.parametrize(
+    "forward, nearest",
+    [
+        (False, "max(IF(fact_at <= at, struct(fact_at, detail), NULL))"),
+        (True, "min(IF(fact_at >= at, struct(fact_at, detail), NULL))"),
+    ],
+)
 def test_asof_join_equals_a_range_join(skewed, forward, nearest):
     probes = skewed.selectExpr("key", "place", "value AS at")
     facts = skewed.where("place > 0").selectExpr("key", "value * 2 AS fact_at", "place AS detail")
-    expected = probes.join(facts, "key", "left").groupBy(*probes.columns).agg(F.expr(f"{nearest} AS match")).select(*probes.columns, "match.*")
+    expected = (
+        probes.join(facts, "key", "left")
+        .groupBy(*probes.columns)
+        .agg(F.expr(f"{nearest} AS match"))
+        .select(*probes.columns, "match.*")
+    )
     assert_same_rows(asof_join(probes, facts, ["key"], "at", "fact_at", forward=forward), expected)
 
 
 def test_exact_percentile_equals_the_built_in_one(skewed):
     rows = skewed.dropna()
-    expected = rows.groupBy("key").agg(F.expr("CAST(percentile_disc(0.5) WITHIN GROUP (ORDER BY value) AS bigint) AS middle"))
+    expected = rows.groupBy("key").agg(
+        F.expr("CAST(percentile_disc(0.5) WITHIN GROUP (ORDER BY value) AS bigint) AS middle")
+    )
     assert_same_rows(exact_percentile(rows, ["key"], "value", 50, "middle"), expected)
 
 

@@ -13,7 +13,9 @@ def test_failed_change_leaves_no_trace(spark, tmp_path):
     store = SnapshotStore(spark, tmp_path)
     store.commit(Change(replace={"a": spark.range(1)}, append={"b": spark.range(2)}))
     with pytest.raises(PySparkException):
-        store.commit(Change(replace={"a": spark.range(5)}, append={"b": spark.range(5).where("assert_true(id < 4) IS NULL")}))
+        store.commit(
+            Change(replace={"a": spark.range(5)}, append={"b": spark.range(5).where("assert_true(id < 4) IS NULL")})
+        )
     for reader in (store, SnapshotStore(spark, tmp_path)):
         assert (reader.version, reader.read("a").count(), reader.read("b").count()) == (1, 1, 2)
 

@@ -49,7 +49,13 @@ def messages_of(events: list[dict]) -> list[dict]:
 
 
 @pytest.mark.parametrize(
-    "job", [ingest.stream_dedup_events, viewing.stream_playback_sessions, viewing.stream_view_completions, viewing.stream_trending_movies]
+    "job",
+    [
+        ingest.stream_dedup_events,
+        viewing.stream_playback_sessions,
+        viewing.stream_view_completions,
+        viewing.stream_trending_movies,
+    ],
 )
 def test_event_streams(feed, job):
     assert_matches_statement(*feed(job, "movie_events", movie_events=random_events(2)), job.__name__)
@@ -67,11 +73,15 @@ def test_hourly_activity_closes_old_hours(feed):
 
 
 def test_catalog_changes(feed):
-    assert_matches_statement(*feed(services.stream_catalog_changes, "api_requests", **crowded_shop(2)), "stream_catalog_changes")
+    assert_matches_statement(
+        *feed(services.stream_catalog_changes, "api_requests", **crowded_shop(2)), "stream_catalog_changes"
+    )
 
 
 def test_failure_alerts(feed):
-    assert_matches_statement(*feed(services.stream_failure_alerts, "access_log", access_log=random_log(2)), "stream_failure_alerts")
+    assert_matches_statement(
+        *feed(services.stream_failure_alerts, "access_log", access_log=random_log(2)), "stream_failure_alerts"
+    )
 
 
 def test_seat_ledger(feed):
@@ -92,20 +102,31 @@ def test_ingest(feed):
 def split_history() -> tuple[list[dict], list[dict]]:
     """Stored and late events. In the repeated batch, a late start empties the only cohort of 1 February."""
     events = random_events(4, size=90)
-    old = events[:45] + [event("mover", "VIEW_STARTED", "2025-02-01"), event("mover", "LIKED", "2025-02-02"), event("back", "VIEW_STARTED", "2025-02-10")]
-    late = events[45:70] + [event("mover", "VIEW_STARTED", "2025-01-25"), event("back", "SEARCHED", "2025-02-17")] + events[70:]
+    old = events[:45] + [
+        event("mover", "VIEW_STARTED", "2025-02-01"),
+        event("mover", "LIKED", "2025-02-02"),
+        event("back", "VIEW_STARTED", "2025-02-10"),
+    ]
+    late = events[45:70] + [
+        event("mover", "VIEW_STARTED", "2025-01-25"),
+        event("back", "SEARCHED", "2025-02-17"),
+    ] + events[70:]
     return old, late
 
 
 def test_refresh_cohorts(feed, tmp_path):
     old, late = split_history()
-    result, _ = feed(refresh.stream_refresh_cohorts, "event_messages", movie_events=old, event_messages=messages_of(late))
+    result, _ = feed(
+        refresh.stream_refresh_cohorts, "event_messages", movie_events=old, event_messages=messages_of(late)
+    )
     assert_matches_statement(result, make_data(tmp_path / "together", movie_events=old + late), "retention_matrix")
 
 
 def test_refresh_metrics(spark, feed, tmp_path):
     old, late = split_history()
-    result, _ = feed(refresh.stream_refresh_metrics, "event_messages", movie_events=old, event_messages=messages_of(late))
+    result, _ = feed(
+        refresh.stream_refresh_metrics, "event_messages", movie_events=old, event_messages=messages_of(late)
+    )
     every_day = rows_of(run_sql(make_data(tmp_path / "together", movie_events=old + late), "FROM {{daily_metrics}}"))
     expected = [row for row in every_day if not date(2025, 1, 25) < row["metric_date"] < date(2025, 2, 1)]
     assert_same_rows(result, expected)

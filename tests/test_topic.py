@@ -45,13 +45,19 @@ def submitted(**values) -> dict:
 def test_decoding_matches_the_wire_format(spark, sample_dir, tmp_path):
     odd = wire.as_messages([payload for payload, _ in ODD_PAYLOADS], first_offset=-100)
     messages = odd + read_rows(sample_dir, "event_messages")
-    decoded = events.decode_event_messages(spark, make_data(tmp_path / "data", event_messages=messages), tmp_path / "out")
+    decoded = events.decode_event_messages(
+        spark, make_data(tmp_path / "data", event_messages=messages), tmp_path / "out"
+    )
     assert_same_rows(decoded, [{**message, **wire.decode(message["payload"])} for message in messages])
-    assert [row.reject_reason for row in decoded.where("msg_offset < 0").orderBy("msg_offset").collect()] == [reason for _, reason in ODD_PAYLOADS]
+    assert [row.reject_reason for row in decoded.where("msg_offset < 0").orderBy("msg_offset").collect()] == [
+        reason for _, reason in ODD_PAYLOADS
+    ]
 
 
 def test_topic_health(spark, sample_dir, tmp_path):
-    messages = wire.as_messages([payload for payload, _ in ODD_PAYLOADS], first_offset=-100) + read_rows(sample_dir, "event_messages")
+    messages = wire.as_messages([payload for payload, _ in ODD_PAYLOADS], first_offset=-100) + read_rows(
+        sample_dir, "event_messages"
+    )
     groups, seen = defaultdict(list), set()
     for message in sorted(messages, key=lambda message: message["msg_offset"]):
         row = {**message, **wire.decode(message["payload"])}
@@ -70,7 +76,10 @@ def test_topic_health(spark, sample_dir, tmp_path):
             "rejected": len(rows) - len(accepted),
             "resent": sum(row["is_resent"] for row in accepted),
             "late": sum((wire.EPOCH + row["timestamp_ms"] * millisecond).date() < day for row in accepted),
-            "max_lag_ms": max(((row["appended_at"] - wire.EPOCH) // millisecond - row["timestamp_ms"] for row in accepted), default=None),
+            "max_lag_ms": max(
+                ((row["appended_at"] - wire.EPOCH) // millisecond - row["timestamp_ms"] for row in accepted),
+                default=None,
+            ),
         }
 
     health = events.topic_health(spark, make_data(tmp_path, event_messages=messages))
@@ -86,7 +95,9 @@ def test_publishing(spark, tmp_path):
     )
     data_dir = make_data(tmp_path / "data", api_requests=requests)
     topic = Location(str(tmp_path / "topic"))
-    rows = sorted(rows_of(events.publish_events(spark, data_dir, tmp_path / "out", topic=topic)), key=lambda row: row["seq"])
+    rows = sorted(
+        rows_of(events.publish_events(spark, data_dir, tmp_path / "out", topic=topic)), key=lambda row: row["seq"]
+    )
 
     assert [row["bad_fields"] for row in rows] == ["", "", "", "device_type,session_id,user_id"]
     assert [row["timestamp_ms"] for row in rows] == [1_741_487_400_999, 1_744_588_802_000, -1, None]
@@ -103,11 +114,17 @@ def test_publishing(spark, tmp_path):
 
 def test_submitted_events_arrive_unchanged_and_once(spark, tmp_path):
     sound = submitted(movie_id="movie 😀", progress_seconds=-3, requested_at=datetime(2025, 4, 13, 23, 59, 59, 999_999))
-    data_dir = make_data(tmp_path / "data", api_requests=in_order(sound, sound, submitted(movie_id=""), submitted(requested_at=datetime(2106, 1, 1))))
+    data_dir = make_data(
+        tmp_path / "data",
+        api_requests=in_order(sound, sound, submitted(movie_id=""), submitted(requested_at=datetime(2106, 1, 1))),
+    )
     ingest.publish_and_ingest(spark, data_dir, tmp_path / "out")
     stored = ingest.publish_and_ingest(spark, data_dir, tmp_path / "out")
     assert len(by_key(stored, "event_id", "user_id")) == 2
-    assert_same_rows(stored.drop("event_id"), [{**sound, "event_time": datetime(2025, 4, 13, 23, 59, 59), "event_date": date(2025, 4, 13)}] * 2)
+    assert_same_rows(
+        stored.drop("event_id"),
+        [{**sound, "event_time": datetime(2025, 4, 13, 23, 59, 59), "event_date": date(2025, 4, 13)}] * 2,
+    )
 
 
 def test_ingest_stores_ordered_days_and_quarantines_the_rest(spark, sample_dir, tmp_path):
@@ -115,7 +132,9 @@ def test_ingest_stores_ordered_days_and_quarantines_the_rest(spark, sample_dir,
     assert_same_rows(ingest.ingest_event_stream(spark, sample_dir, tmp_path), wire.stored_events(messages))
 
     decoded = [{**message, **wire.decode(message["payload"])} for message in messages]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").drop("load"), [row for row in decoded if row["reject_reason"]])
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/quarantine").drop("load"), [row for row in decoded if row["reject_reason"]]
+    )
     files = list(tmp_path.glob("events/event_date=*/*/*.parquet"))
     assert files
     for file in files:
@@ -126,5 +145,11 @@ def test_ingest_stores_ordered_days_and_quarantines_the_rest(spark, sample_dir,
 def test_kafka_records_take_the_layout_of_the_dump(spark):
     layout = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     records = spark.createDataFrame([(b"u", b"x", 2, 7, datetime(2025, 3, 9, 2, 30, 0, 5000, UTC))], layout)
-    expected = {"msg_offset": 7, "partition_no": 2, "appended_at": datetime(2025, 3, 9, 2, 30, 0, 5000), "msg_key": "u", "payload": b"x"}
+    expected = {
+        "msg_offset": 7,
+        "partition_no": 2,
+        "appended_at": datetime(2025, 3, 9, 2, 30, 0, 5000),
+        "msg_key": "u",
+        "payload": b"x",
+    }
     assert rows_of(from_kafka_records(records)) == [expected]
