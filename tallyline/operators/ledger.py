@@ -45,7 +45,7 @@ UNLIMITED = 1 << 62
 UNCLAIMED = -UNLIMITED
 
 # An account with more entries than this is cut into blocks that different tasks post.
-BLOCK_ENTRIES = 1_000_000
+BLOCK_ENTRIES = 250_000
 MAX_BLOCKS = 10_000
 
 # The earliest mistake is gone after at most this many passes, unless the entries contradict their verdicts.

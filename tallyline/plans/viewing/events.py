@@ -46,15 +46,22 @@ def publish_requests(requests: DataFrame, topic: Location, rejects_path: str) ->
 
 
 def publish_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, topic: Location | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    source: Location | None = None,
+    topic: Location | None = None,
 ) -> DataFrame:
     """Validate submitted events and publish them as protobuf messages keyed by user.
 
-    Returns one row per request: its bad fields, or its message as read back from the topic.
+    The requests come from ``source``, by default the data folder's. Returns one row per request: its
+    bad fields, or its message as read back from the topic.
     """
     root = output_folder(spark, output_dir, "publish")
     topic = topic or Location(f"{root}/topic")
-    validated = publish_requests(read_requests(spark, data_dir, "PUBLISH_EVENT"), topic, f"{root}/rejected_events")
+    submitted = read_requests(spark, data_dir, "PUBLISH_EVENT", source=source)
+    validated = publish_requests(submitted, topic, f"{root}/rejected_events")
     published = decode_messages(read_topic(spark, topic).select("msg_key", "payload").distinct(), check_time=False)
     requests = validated.select("seq", "bad_fields", request_uuid("event").alias("expected_id"))
     return requests.join(published, F.expr("expected_id = event_id"), "left").select(

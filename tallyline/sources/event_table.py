@@ -35,16 +35,9 @@ def scan_events(
     first_day: date | None = None,
     last_day: date | None = None,
     event_types: Sequence[str] | None = None,
-    *,
-    without_load: str | None = None,
 ) -> DataFrame:
-    """Read an inclusive range of days, opening only their partitions. Every filter is optional.
-
-    A load that is being repeated passes its name as ``without_load``, so as not to see its own remains.
-    """
+    """Read an inclusive range of days, opening only their partitions. Every filter is optional."""
     events = read_if_present(spark, path, f"{TABLES['movie_events']}, event_date date, load string")
-    if without_load:
-        events = events.where(F.col("load") != without_load)
     events = events.where(between_days("event_date", first_day, last_day)).select(*EVENT_COLUMNS)
     return events if event_types is None else events.where(F.col("event_type").isin(*event_types))
 

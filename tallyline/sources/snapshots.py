@@ -33,13 +33,14 @@ class SnapshotStore:
     """The tables under ``root``. One that was never changed is read from the data folder ``seed_dir``."""
 
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
+        self.root = str(root)
         self._spark = spark
-        self._root = Folder(spark, root)
+        self._folder = Folder(spark, root)
         self._seed_dir = seed_dir
-        published = self._root.find("_snapshots/*.json")
+        published = self._folder.find("_snapshots/*.json")
         self._snapshot = {"version": 0, "batches": {}, "tables": {}}
         if published:
-            self._snapshot = json.loads(self._root.read_text(published[-1]))
+            self._snapshot = json.loads(self._folder.read_text(published[-1]))
 
     @property
     def version(self) -> int:
@@ -56,10 +57,10 @@ class SnapshotStore:
     def read(self, name: str) -> DataFrame:
         if not self.holds(name):
             if self._seed_dir is None:
-                raise KeyError(f"{self._root.path} holds no table {name}")
+                raise KeyError(f"{self.root} holds no table {name}")
             return read_table(self._spark, self._seed_dir, name)
         table = self._snapshot["tables"][name]
-        folders = [f"{self._root.path}/{folder}" for folder in table["folders"]]
+        folders = [f"{self.root}/{folder}" for folder in table["folders"]]
         return self._spark.read.schema(StructType.fromJson(table["schema"])).parquet(*folders)
 
     def commit(
@@ -75,12 +76,12 @@ class SnapshotStore:
         for name, (rows, kept_folders) in writes.items():
             folder = f"{name}/{attempt}"
             tables[name] = {"folders": [*kept_folders, folder], "schema": rows.schema.jsonValue()}
-            actions.append(partial(rows.write.partitionBy(*partition_by).parquet, f"{self._root.path}/{folder}"))
+            actions.append(partial(rows.write.partitionBy(*partition_by).parquet, f"{self.root}/{folder}"))
         run_together(self._spark, actions)
 
         snapshot = {"version": version, "batches": {**self._snapshot["batches"], **(batches or {})}, "tables": tables}
-        self._root.create_text(f"_snapshots/{attempt}.pending", json.dumps(snapshot))
-        self._root.rename(f"_snapshots/{attempt}.pending", f"_snapshots/{version:010d}.json")
+        self._folder.create_text(f"_snapshots/{attempt}.pending", json.dumps(snapshot))
+        self._folder.rename(f"_snapshots/{attempt}.pending", f"_snapshots/{version:010d}.json")
         self._snapshot = snapshot
 
     def consolidate(self, *names: str) -> None:

@@ -35,15 +35,21 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_requests(spark: SparkSession, data_dir: str, *operations: str) -> DataFrame:
-    """The API requests of the given operations."""
-    return read_table(spark, data_dir, "api_requests").where(F.col("operation").isin(*operations))
+def read_requests(spark: SparkSession, data_dir: str, *operations: str, source: Location | None = None) -> DataFrame:
+    """The API requests of the given operations, from ``source`` or else from the data folder."""
+    source = source or Location(table_path(data_dir, "api_requests"))
+    requests = spark.read.load(source.path, source.format, TABLES["api_requests"], **source.options)
+    return requests.where(F.col("operation").isin(*operations))
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows. The optimizer sees that it is empty, and drops the joins to it."""
+    return spark.read.schema(schema).parquet().where("false")
 
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A Parquet table that counts as empty until something has been written to it."""
-    paths = [path] if Folder(spark, path).exists() else []
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.schema(schema).parquet(path) if Folder(spark, path).exists() else empty_table(spark, schema)
 
 
 def stream_files(spark: SparkSession, source: Location, schema: str) -> DataFrame:

@@ -33,18 +33,19 @@ def ingest_batch(messages: Batch, event_table: str, quarantine: str) -> DataFram
     return events
 
 
-def first_copies(events: DataFrame, event_table: str, load: str) -> DataFrame:
-    """One row for each of some events that earlier loads have not stored.
+def first_copies(events: Batch, seen_table: str) -> DataFrame:
+    """One row for each event of a batch whose id no other load has written to ``seen_table``.
 
-    Copies share their day, so only the partitions of these events' days are searched.
+    Copies share their day, so only the partitions of the batch's days are searched.
     """
-    spark = events.sparkSession
-    if not Folder(spark, event_table).exists():
-        return events.distinct()
-    events = materialize(events.distinct())
-    stored = scan_events(spark, event_table, without_load=load).where(on_days("event_date", distinct_days(events)))
+    spark = events.rows.sparkSession
+    if not Folder(spark, seen_table).exists():
+        return events.rows.distinct()
+    distinct = materialize(events.rows.distinct())
+    seen = spark.read.schema("event_id string, event_date date, load string").parquet(seen_table)
+    seen = seen.where(on_days("event_date", distinct_days(distinct)) & (seen.load != events.load))
     # The semi-join lets a small batch be broadcast, so that the stored ids need no shuffle.
-    return events.join(stored.join(events, "event_id", "left_semi"), "event_id", "left_anti")
+    return distinct.join(seen.join(distinct, "event_id", "left_semi"), "event_id", "left_anti")
 
 
 def ingest_event_stream(
@@ -92,7 +93,7 @@ def stream_dedup_events(
     table = f"{root}/distinct_events"
 
     def append_first_copies(batch: Batch) -> None:
-        append_events(first_copies(batch.rows, table, batch.load), table, batch.load)
+        append_events(first_copies(batch, table), table, batch.load)
 
     events = with_event_date(stream_table(spark, data_dir, "movie_events", pace.source_options))
     run_batches(events, f"{root}/checkpoints/dedup", append_first_copies, pace)

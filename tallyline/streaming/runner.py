@@ -2,12 +2,15 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyline.sources.scratch import scratch_scope
 from tallyline.sources.snapshots import Change, SnapshotStore
+from tallyline.sources.tables import empty_table
 
 
 @dataclass(frozen=True)
@@ -56,18 +59,23 @@ def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[Batch], ob
 
 
 def commit_batches(
-    stream: DataFrame,
-    checkpoint: str,
-    store: SnapshotStore,
-    change_for: Callable[[Batch], Change],
-    pace: Pace = CATCH_UP,
+    stream: DataFrame, store: SnapshotStore, table: str, change_for: Callable[[Batch], Change], pace: Pace = CATCH_UP
 ) -> None:
-    """Commit one change per batch, exactly once. A stream without any batch still creates its tables."""
+    """Keep ``table`` current with one change per batch, each committed exactly once.
+
+    A stream without any batch still creates the table.
+    """
 
     def commit(batch: Batch) -> None:
         if not store.has_applied(batch.stream_id, batch.number):
             store.commit(change_for(batch), {batch.stream_id: batch.number})
 
-    run_batches(stream, checkpoint, commit, pace)
-    if store.version == 0:
-        commit(Batch(stream.sparkSession.createDataFrame([], stream.schema), "empty", 0))
+    run_batches(stream, f"{store.root}/checkpoints/{table}", commit, pace)
+    if not store.holds(table):
+        store.commit(change_for(Batch(empty_table(stream.sparkSession, stream.schema), "empty", 0)))
+
+
+def not_before(stored_time: str, batch: DataFrame, batch_time: str, margin_seconds: int = 0) -> Column:
+    """A stored row is at most a margin older than a batch's first. The scan skips older files by it."""
+    earliest = batch.select(F.min(batch_time) - F.lit(timedelta(seconds=margin_seconds)))
+    return F.col(stored_time) >= earliest.scalar()

@@ -1,5 +1,7 @@
 """Streams over the services' requests and logs. Batches must arrive in order; rows within one need not."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators.flights.bookings import FlightTables, decide_seat_requests, with_current_seats
@@ -8,9 +10,10 @@ from tallyline.operators.logs import failures
 from tallyline.operators.logs.parsing import log_entries
 from tallyline.operators.shop.catalog import catalog_change
 from tallyline.operators.versions import latest_version
+from tallyline.schemas import TABLES
 from tallyline.sources.scratch import materialize, output_folder
 from tallyline.sources.snapshots import Change, SnapshotStore
-from tallyline.sources.tables import stream_table
+from tallyline.sources.tables import empty_table, stream_table
 from tallyline.streaming.runner import CATCH_UP, Batch, Pace, commit_batches
 
 
@@ -26,16 +29,9 @@ def stream_catalog_changes(
 
     Invalid requests and those for unknown products go to ``catalog_rejects``.
     """
-    root = output_folder(spark, output_dir, "catalog-stream")
-    store = SnapshotStore(spark, root, data_dir)
+    store = SnapshotStore(spark, output_folder(spark, output_dir, "catalog-stream"), data_dir)
     requests = _stream_requests(spark, data_dir, pace, "UPDATE_PRODUCT", "ARCHIVE_PRODUCT")
-    commit_batches(
-        requests,
-        f"{root}/checkpoints/catalog",
-        store,
-        lambda batch: catalog_change(store.read("products"), batch.rows),
-        pace,
-    )
+    commit_batches(requests, store, "products", lambda batch: catalog_change(store.read("products"), batch.rows), pace)
     return store.read("products")
 
 
@@ -51,13 +47,16 @@ def _ledgers(store: SnapshotStore, commands: DataFrame) -> FlightTables:
             "coalesce(seats_taken, seats_released) AS seat_count",
             "reservation_status AS status",
         )
-        named = stack([reservations, changes]).join(
-            commands.selectExpr("target_id AS booking_id").distinct(), "booking_id", "left_semi"
-        )
-        flights, reservations = with_current_seats(flights, outcomes), latest_version(
-            named, ["flight_id", "booking_id"], ["seq"]
-        )
-    return FlightTables(flights, reservations, store.read("bookings").where("false"))
+        named = commands.selectExpr("target_id AS booking_id").distinct()
+        versions = stack([reservations, changes]).join(named, "booking_id", "left_semi")
+        reservations = latest_version(versions, ["flight_id", "booking_id"], ["seq"])
+        flights = with_current_seats(flights, outcomes)
+    return FlightTables(flights, reservations, empty_table(flights.sparkSession, TABLES["bookings"]))
+
+
+def _answer_commands(store: SnapshotStore, batch: Batch) -> Change:
+    outcomes = decide_seat_requests(_ledgers(store, batch.rows), batch.rows, per_flight=True)
+    return Change(append={"seat_ledger": outcomes.drop("total_price", "passenger")})
 
 
 def stream_seat_ledger(
@@ -67,18 +66,23 @@ def stream_seat_ledger(
 
     The answers are the ledger: applied to the starting tables, they give the state for the next batch.
     """
-    root = output_folder(spark, output_dir, "seat-ledger")
-    store = SnapshotStore(spark, root, data_dir)
-
-    def change_for(batch: Batch) -> Change:
-        outcomes = decide_seat_requests(_ledgers(store, batch.rows), batch.rows, per_flight=True)
-        return Change(append={"seat_ledger": outcomes.drop("total_price", "passenger")})
-
+    store = SnapshotStore(spark, output_folder(spark, output_dir, "seat-ledger"), data_dir)
     commands = _stream_requests(spark, data_dir, pace, "RESERVE_SEATS", "RELEASE_SEATS")
-    commit_batches(commands, f"{root}/checkpoints/seat-ledger", store, change_for, pace)
+    commit_batches(commands, store, "seat_ledger", partial(_answer_commands, store), pace)
     return store.read("seat_ledger").select("seq", "operation", "flight_id", "outcome", "seats_left")
 
 
+def _find_alerts(store: SnapshotStore, size: int, threshold: int, batch: Batch) -> Change:
+    calls = materialize(failures.counted_calls(log_entries(batch.rows)))
+    if store.holds("alerts"):
+        earlier_calls = store.read("recent_calls")
+        alerts = failures.failure_alerts(calls, size, threshold, earlier_calls, store.read("alerts"))
+        calls = calls.unionByName(earlier_calls)
+    else:
+        alerts = failures.failure_alerts(calls, size, threshold)
+    return Change(replace={"recent_calls": failures.recent_calls(calls, size)}, append={"alerts": alerts})
+
+
 def stream_failure_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -89,17 +93,7 @@ def stream_failure_alerts(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Raise an alert when ``threshold`` of a server's last ``size`` calls have failed, and clear it after."""
-    root = output_folder(spark, output_dir, "failure-alerts")
-    store = SnapshotStore(spark, root)
-
-    def change_for(batch: Batch) -> Change:
-        calls = materialize(failures.counted_calls(log_entries(batch.rows)))
-        earlier = [store.read(name) for name in ("recent_calls", "alerts") if store.holds(name)]
-        return Change(
-            replace={"recent_calls": failures.recent_calls(stack([calls, *earlier[:1]]), size)},
-            append={"alerts": failures.failure_alerts(calls, size, threshold, *earlier)},
-        )
-
+    store = SnapshotStore(spark, output_folder(spark, output_dir, "failure-alerts"))
     lines = stream_table(spark, data_dir, "access_log", pace.source_options)
-    commit_batches(lines, f"{root}/checkpoints/failure-alerts", store, change_for, pace)
+    commit_batches(lines, store, "alerts", partial(_find_alerts, store, size, threshold), pace)
     return store.read("alerts")

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tallyline.sources.json_export import read_export
 from tallyline.sources.metric_tables import MetricTables
 from tallyline.sources.scratch import scratch_scope
-from tallyline.streaming import ingest, refresh, runner, services, viewing
+from tallyline.streaming import ingest, playback, refresh, runner, services, windows
 from tallyline.streaming.runner import Pace
 from tests import wire
 from tests.builders import crowded_flights, crowded_shop, event, random_events, random_log
@@ -52,9 +52,9 @@ def messages_of(events: list[dict]) -> list[dict]:
     "job",
     [
         ingest.stream_dedup_events,
-        viewing.stream_playback_sessions,
-        viewing.stream_view_completions,
-        viewing.stream_trending_movies,
+        playback.stream_playback_sessions,
+        playback.stream_view_completions,
+        windows.stream_trending_movies,
     ],
 )
 def test_event_streams(feed, job):
@@ -62,13 +62,13 @@ def test_event_streams(feed, job):
 
 
 def test_hourly_activity_within_its_lateness(feed):
-    job = partial(viewing.stream_hourly_activity, max_lateness=timedelta(days=50))
+    job = partial(windows.stream_hourly_activity, max_lateness=timedelta(days=50))
     assert_matches_statement(*feed(job, "movie_events", movie_events=random_events(2)), "stream_hourly_activity")
 
 
 def test_hourly_activity_closes_old_hours(feed):
     events = [event("u", "LIKED", f"2025-01-{day}") for day in (10, 30, 30, 30, 21, 10)]
-    result, _ = feed(viewing.stream_hourly_activity, "movie_events", movie_events=events)
+    result, _ = feed(windows.stream_hourly_activity, "movie_events", movie_events=events)
     assert {row["hour_start"].day: row["events"] for row in rows_of(result)} == {10: 1, 21: 1, 30: 3}
 
 

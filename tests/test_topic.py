@@ -1,11 +1,13 @@
 """Publishing, decoding and ingesting events."""
 
+import json
 from collections import defaultdict
 from datetime import UTC, date, datetime, timedelta
 
 import pyarrow.parquet as pq
 
 from tallyline.plans.viewing import events
+from tallyline.sources.snapshots import SnapshotStore
 from tallyline.sources.tables import Location
 from tallyline.sources.topic import from_kafka_records
 from tallyline.streaming import ingest
@@ -42,6 +44,12 @@ def submitted(**values) -> dict:
     return {"operation": "PUBLISH_EVENT", **fields, **values}
 
 
+def assert_ordered_by_user_and_time(files) -> None:
+    contents = [pq.ParquetFile(file).read().to_pylist() for file in files]
+    orders = [[(row["user_id"], row["event_time"]) for row in rows] for rows in contents]
+    assert orders and all(order == sorted(order) for order in orders)
+
+
 def test_decoding_matches_the_wire_format(spark, sample_dir, tmp_path):
     odd = wire.as_messages([payload for payload, _ in ODD_PAYLOADS], first_offset=-100)
     messages = odd + read_rows(sample_dir, "event_messages")
@@ -135,11 +143,21 @@ def test_ingest_stores_ordered_days_and_quarantines_the_rest(spark, sample_dir,
     assert_same_rows(
         spark.read.parquet(f"{tmp_path}/quarantine").drop("load"), [row for row in decoded if row["reject_reason"]]
     )
-    files = list(tmp_path.glob("events/event_date=*/*/*.parquet"))
-    assert files
-    for file in files:
-        order = [(row["user_id"], row["event_time"]) for row in pq.ParquetFile(file).read().to_pylist()]
-        assert order == sorted(order)
+    assert_ordered_by_user_and_time(tmp_path.glob("events/event_date=*/*/*.parquet"))
+
+
+def test_compaction_writes_ordered_days_and_leaves_earlier_readers_alone(spark, sample_dir, tmp_path):
+    earlier_reader = SnapshotStore(spark, tmp_path, sample_dir)
+    copies = by_key(events.compact_event_table(spark, sample_dir, tmp_path), "event_id", "copies")
+    assert earlier_reader.read("movie_events").count() == sum(copies.values()) > len(copies)
+    assert SnapshotStore(spark, tmp_path, sample_dir).read("movie_events").count() == len(copies)
+    assert_ordered_by_user_and_time(tmp_path.glob("movie_events/*/event_date=*/*.parquet"))
+
+
+def test_requests_may_come_from_another_format(spark, tmp_path):
+    (tmp_path / "requests.json").write_text(json.dumps(submitted(seq=1, requested_at="1970-01-01T00:00:01.5")))
+    published = events.publish_events(spark, tmp_path, source=Location(f"{tmp_path}/requests.json", "json"))
+    assert by_key(published, "seq", "msg_key", "timestamp_ms") == {1: ("u", 1500)}
 
 
 def test_kafka_records_take_the_layout_of_the_dump(spark):
