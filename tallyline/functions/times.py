@@ -84,6 +84,11 @@ def days_from(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
+def days_after(days: Collection[date], offsets: Collection[int]) -> set[date]:
+    """Every day that lies one of the ``offsets`` after one of the ``days``."""
+    return {day + timedelta(days=offset) for day in days for offset in offsets}
+
+
 def between_days(day: str, first: date | None, last: date | None) -> Column:
     """The day lies in an inclusive range, either end of which may be open."""
     bounds = [f"{day} {test} DATE '{bound}'" for test, bound in ((">=", first), ("<=", last)) if bound]

@@ -34,39 +34,40 @@ def busiest_airport(flights: DataFrame) -> str | None:
     return busiest and busiest.leaves
 
 
+def _offer_connections(journeys: DataFrame, min_layover: timedelta) -> DataFrame:
+    """Offer the journeys that just ``improved`` to all later departures of the airports where they land."""
+    offers = journeys.where("improved").select(
+        F.col("lands").alias("airport"),
+        (F.col("arrival_time") + F.lit(min_layover)).alias("at"),
+        F.col("journey").alias("offer"),
+    )
+    timeline = stack([journeys.selectExpr("*", "leaves AS airport", "departure_time AS at"), offers])
+    # An offer has no departure time, which puts it before a departure at the same moment.
+    offered = running(timeline, ["airport"], ["at", "departure_time"], {"offer": (F.min, F.col("offer"))})
+    extended = f"struct(CAST(offer.price + price AS {AMOUNT}) AS price, offer.legs + 1 AS legs)"
+    return (
+        offered.where("departure_time IS NOT NULL")
+        .withColumn("improved", F.expr(f"offer IS NOT NULL AND (journey IS NULL OR {extended} < journey)"))
+        .withColumn("journey", F.expr(f"IF(improved, {extended}, journey)"))
+        .select(*journeys.columns)
+    )
+
+
 def cheapest_fares(flights: DataFrame, source: str | None, min_layover: timedelta = MIN_LAYOVER) -> DataFrame:
     """For every airport reachable from ``source``: the least fare, its legs, and the earliest arrival at any fare.
 
-    Each flight holds the cheapest ``journey`` that ends with it. A pass offers the journeys that just
-    improved to the later departures of their airports, until none improves (Bellman-Ford over flights).
+    Each flight holds the cheapest ``journey`` that ends with it, improved pass by pass until none
+    changes (Bellman-Ford over flights).
     """
     from_source = F.col("leaves").eqNullSafe(source)
-    timetable = usable_flights(flights).where(~F.col("lands").eqNullSafe(source))
-    journeys = timetable.withColumns(
-        {"journey": F.when(from_source, F.expr("struct(price, 1 AS legs)")), "improved": from_source}
+    journeys = (
+        usable_flights(flights)
+        .where(~F.col("lands").eqNullSafe(source))
+        .withColumns({"journey": F.when(from_source, F.expr("struct(price, 1 AS legs)")), "improved": from_source})
     )
     while True:
-        offers = journeys.where("improved").select(
-            F.col("lands").alias("airport"),
-            (F.col("arrival_time") + F.lit(min_layover)).alias("at"),
-            F.col("journey").alias("offer"),
-        )
-        departures = journeys.selectExpr("*", "leaves AS airport", "departure_time AS at")
-        # An offer has no departure time, which puts it before a departure at the same moment.
-        boarded = running(
-            stack([departures, offers]), ["airport"], ["at", "departure_time"], {"offer": (F.min, F.col("offer"))}
-        )
-        journeys, measured = materialize_measured(
-            boarded.where("departure_time IS NOT NULL")
-            .selectExpr(
-                *timetable.columns,
-                "journey",
-                f"struct(CAST(offer.price + price AS {AMOUNT}) AS price, offer.legs + 1 AS legs) AS extended",
-            )
-            .selectExpr("*", "extended.legs IS NOT NULL AND (journey IS NULL OR extended < journey) AS improved")
-            .selectExpr(*timetable.columns, "IF(improved, extended, journey) AS journey", "improved"),
-            improved="count_if(improved)",
-        )
+        connected = _offer_connections(journeys, min_layover)
+        journeys, measured = materialize_measured(connected, improved="count_if(improved)")
         if not measured["improved"]:
             break
     return (

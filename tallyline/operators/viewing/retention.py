@@ -11,11 +11,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.times import between_days, on_days
+from tallyline.functions.times import between_days, days_after, on_days
 from tallyline.operators.joins import stack
 from tallyline.operators.viewing.events import IS_START
 
 LAST_DAY_NUMBER = 7
+RATE_DAY_NUMBERS = (1, 7)
 
 
 def first_views(events: DataFrame) -> DataFrame:
@@ -32,10 +33,7 @@ def _cohort_members(
     events: DataFrame, cohort_days: Collection[date] | None, day_numbers: Sequence[int], known_starts: DataFrame | None
 ) -> DataFrame:
     """The users of some cohorts, with their ``active_days`` at least as far as ``day_numbers`` need them."""
-    needed_days = None
-    if cohort_days is not None:
-        needed_days = {day + timedelta(days=number) for day in cohort_days for number in day_numbers}
-    is_needed = on_days("event_date", needed_days)
+    is_needed = on_days("event_date", None if cohort_days is None else days_after(cohort_days, day_numbers))
     if known_starts is None:
         is_early_start = F.expr(IS_START) & between_days("event_date", None, max(cohort_days or [], default=None))
         marks = events.where(is_needed | is_early_start).selectExpr(
@@ -104,14 +102,16 @@ def _rates(members: DataFrame, group: str, day_numbers: Sequence[int]) -> DataFr
 def retention_rates(
     events: DataFrame,
     cohort_days: Collection[date] | None = None,
-    day_numbers: Sequence[int] = (1, 7),
+    day_numbers: Sequence[int] = RATE_DAY_NUMBERS,
     known_starts: DataFrame | None = None,
 ) -> DataFrame:
     """Per cohort, how many and what share of its users were active exactly so many days later."""
     return _rates(_cohort_members(events, cohort_days, day_numbers, known_starts), "cohort_date", day_numbers)
 
 
-def retention_by_first_movie(events: DataFrame, last_day: date, day_numbers: Sequence[int] = (1, 7)) -> DataFrame:
+def retention_by_first_movie(
+    events: DataFrame, last_day: date, day_numbers: Sequence[int] = RATE_DAY_NUMBERS
+) -> DataFrame:
     """Retention per movie that users started first, for cohorts old enough on ``last_day`` to tell."""
     members = (
         events.groupBy("user_id")
@@ -125,30 +125,37 @@ def retention_by_first_movie(events: DataFrame, last_day: date, day_numbers: Seq
     return _rates(members, "movie_id", day_numbers)
 
 
-def affected_cohorts(new_events: DataFrame, known_starts: DataFrame, day_numbers: Collection[int]) -> DataFrame:
-    """The cohort days whose size, or whose retention on ``day_numbers``, some new events may change.
+def viewer_updates(new_events: DataFrame, known_starts: DataFrame) -> DataFrame:
+    """Per user of some new events: their ``active_days`` in them, and their cohort before and after.
 
-    These are the cohorts of their users and, where a first view moves, the cohort that it leaves.
     ``known_starts`` covers the events before the new ones.
     """
     users = new_events.groupBy("user_id").agg(
-        F.expr(f"min(IF({IS_START}, event_date, NULL)) AS new_start"), F.collect_set("event_date").alias("active_days")
+        F.expr(f"min(IF({IS_START}, event_date, NULL)) AS first_start"),
+        F.collect_set("event_date").alias("active_days"),
     )
-    old_starts = (
-        known_starts.join(users, "user_id", "left_semi").groupBy("user_id").agg(F.min("cohort_date").alias("old_start"))
+    cohorts = (
+        known_starts.join(users, "user_id", "left_semi")
+        .groupBy("user_id")
+        .agg(F.min("cohort_date").alias("old_cohort"))
     )
-    counts = f"exists(active_days, day -> datediff(day, old_start) IN ({', '.join(map(str, day_numbers))}))"
-    return (
-        users.join(old_starts, "user_id", "left")
-        .selectExpr(
-            f"""explode(CASE WHEN old_start IS NULL OR new_start < old_start THEN array(new_start, old_start)
-                             WHEN {counts} THEN array(old_start) END) AS cohort_date"""
-        )
-        .dropna()
-        .distinct()
+    return users.join(cohorts, "user_id", "left").selectExpr(
+        "user_id", "active_days", "old_cohort", "least(first_start, old_cohort) AS new_cohort"
     )
 
 
+def moved_first_views(updates: DataFrame) -> DataFrame:
+    """The ``first_views`` that some ``viewer_updates`` add or make earlier."""
+    return updates.where("new_cohort IS DISTINCT FROM old_cohort").selectExpr("user_id", "new_cohort AS cohort_date")
+
+
+def affected_cohorts(updates: DataFrame, day_numbers: Collection[int]) -> DataFrame:
+    """The cohorts that users of some ``viewer_updates`` join or leave, or come back to on one of ``day_numbers``."""
+    comes_back = f"exists(active_days, day -> datediff(day, old_cohort) IN ({', '.join(map(str, day_numbers))}))"
+    changing = updates.where(f"new_cohort IS DISTINCT FROM old_cohort OR {comes_back}")
+    return changing.selectExpr("explode(array(old_cohort, new_cohort)) AS cohort_date").dropna()
+
+
 def retention_heatmap(cells: DataFrame) -> DataFrame:
     """Add ``retention_percent`` and ``display_order``, newest cohort first, to the current cells.
 

@@ -1,6 +1,6 @@
 """The viewing-event table: Parquet, partitioned by day, ordered by user and time within files."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.times import between_days
 from tallyline.schemas import TABLES, column_names
-from tallyline.sources.tables import read_if_present, read_table, write_load
+from tallyline.sources.files import Folder
+from tallyline.sources.tables import empty_table, read_if_present, read_table, write_load
 
 EVENT_COLUMNS = (*column_names("movie_events"), "event_date")
 FILE_ORDER = ("user_id", "event_time")
 
+_STORED = f"{TABLES['movie_events']}, event_date date, load string"
+
 
 def with_event_date(events: DataFrame) -> DataFrame:
     """Add the UTC day of each event."""
@@ -37,11 +40,20 @@ def scan_events(
     event_types: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read an inclusive range of days, opening only their partitions. Every filter is optional."""
-    events = read_if_present(spark, path, f"{TABLES['movie_events']}, event_date date, load string")
+    events = read_if_present(spark, path, _STORED)
     events = events.where(between_days("event_date", first_day, last_day)).select(*EVENT_COLUMNS)
     return events if event_types is None else events.where(F.col("event_type").isin(*event_types))
 
 
+def scan_days(spark: SparkSession, path: str, days: Collection[date]) -> DataFrame:
+    """The events of some days, with their ``load``. The files of other days are not even listed."""
+    table = Folder(spark, path)
+    folders = [f"{path}/event_date={day}" for day in sorted(days) if table.exists(f"event_date={day}")]
+    if not folders:
+        return empty_table(spark, _STORED)
+    return spark.read.schema(_STORED).option("basePath", path).parquet(*folders)
+
+
 def read_events(spark: SparkSession, data_dir: str, event_table: str | None = None) -> DataFrame:
     """All events with their day: from the partitioned ``event_table`` if given, else from the data folder."""
     if event_table:

@@ -3,13 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyline.functions.times import on_days
 from tallyline.operators.viewing.events import accepted_events, distinct_days, rejected_messages
 from tallyline.plans.viewing.events import publish_requests
 from tallyline.session import run_together
 from tallyline.sources.event_codec import decode_messages
-from tallyline.sources.event_table import append_events, scan_events, with_event_date
+from tallyline.sources.event_table import append_events, scan_days, scan_events, with_event_date
 from tallyline.sources.files import Folder
 from tallyline.sources.scratch import materialize, output_folder
 from tallyline.sources.tables import Location, read_requests, stream_table, write_load
@@ -42,8 +42,7 @@ def first_copies(events: Batch, seen_table: str) -> DataFrame:
     if not Folder(spark, seen_table).exists():
         return events.rows.distinct()
     distinct = materialize(events.rows.distinct())
-    seen = spark.read.schema("event_id string, event_date date, load string").parquet(seen_table)
-    seen = seen.where(on_days("event_date", distinct_days(distinct)) & (seen.load != events.load))
+    seen = scan_days(spark, seen_table, distinct_days(distinct)).where(F.col("load") != events.load)
     # The semi-join lets a small batch be broadcast, so that the stored ids need no shuffle.
     return distinct.join(seen.join(distinct, "event_id", "left_semi"), "event_id", "left_anti")
 

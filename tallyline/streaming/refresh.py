@@ -1,83 +1,72 @@
 """Streams that keep the stored metrics and cohorts current as new and late events arrive.
 
-Each keeps the event table and, beside it, the first views of every load. With those, a batch
-recomputes only the days and cohorts that it affects, and reads only their partitions of the events.
+Each keeps the event table and, beside it, every user's first view. With those, a batch recomputes
+only the days and cohorts that it affects, and opens only their partitions of the events.
 """
 
 from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.functions.times import on_days, utc_now
+from tallyline.functions.times import days_after, on_days, utc_now
+from tallyline.operators.viewing import retention
 from tallyline.operators.viewing.events import distinct_days
 from tallyline.operators.viewing.metrics import daily_metrics
-from tallyline.operators.viewing.retention import LAST_DAY_NUMBER, affected_cohorts, first_views, retention_matrix
 from tallyline.session import run_together
-from tallyline.sources.event_table import append_events, read_events, scan_events
+from tallyline.sources.event_table import append_events, read_events, scan_days
 from tallyline.sources.files import Folder
 from tallyline.sources.metric_tables import CELL_KEY, MetricTables
-from tallyline.sources.scratch import output_folder
+from tallyline.sources.scratch import materialize, output_folder
 from tallyline.sources.tables import Location, read_if_present, write_load
 from tallyline.sources.topic import stream_messages
 from tallyline.streaming.ingest import ingest_batch
 from tallyline.streaming.runner import CATCH_UP, Batch, Pace, run_batches
 
-_FIRST_VIEWS = "user_id string, cohort_date date, load string"
-
-
-class _Arrival(NamedTuple):
-    """The history once a batch has landed, with the days of its events and the cohorts that they affect."""
-
-    events: DataFrame
-    known_starts: DataFrame
-    event_days: set[date]
-    cohort_days: set[date]
-
-
-def _follow(
-    messages: DataFrame,
-    old_events: DataFrame,
-    root: str,
-    day_numbers: Collection[int],
-    compute_all: Callable[[DataFrame], None],
-    refresh: Callable[[_Arrival], None],
-    pace: Pace,
-) -> None:
-    """Start from ``old_events`` unless an earlier run did, then ingest ``messages`` and refresh after each batch."""
-    spark = old_events.sparkSession
-    event_table, starts_table = f"{root}/events", f"{root}/first_views"
-    folder = Folder(spark, root)
-    if not folder.exists("_backfilled"):
-        backfill = [
-            partial(append_events, old_events, event_table, "backfill"),
-            partial(write_load, first_views(old_events), starts_table, "backfill"),
-            partial(compute_all, old_events),
-        ]
-        run_together(spark, backfill)
-        folder.create_text("_backfilled", "")
-
-    def handle(batch: Batch) -> None:
-        new_events = ingest_batch(batch, event_table, f"{root}/quarantine")
-        earlier_starts = (
-            read_if_present(spark, starts_table, _FIRST_VIEWS).where(f"load != '{batch.load}'").drop("load")
-        )
-        event_days, cohort_days, events, _ = run_together(
-            spark,
+
+class _History:
+    """The events that one stream has seen, for results that look ``day_numbers`` days past a cohort's day."""
+
+    def __init__(self, spark: SparkSession, root: str, day_numbers: Collection[int]):
+        self._spark = spark
+        self._root = root
+        self._day_numbers = day_numbers
+        self._events = f"{root}/events"
+        self._first_views = f"{root}/first_views"
+        self.checkpoint = f"{root}/checkpoint"
+
+    def backfill(self, old_events: DataFrame, store_results: Callable[[], None]) -> None:
+        """Start from the stored events, unless an earlier run has finished doing so."""
+        folder = Folder(self._spark, self._root)
+        if not folder.exists("_backfilled"):
+            copy_events = partial(append_events, old_events, self._events, "backfill")
+            note_starts = partial(write_load, retention.first_views(old_events), self._first_views, "backfill")
+            run_together(self._spark, [copy_events, note_starts, store_results])
+            folder.create_text("_backfilled", "")
+
+    def add(self, messages: Batch) -> tuple[set[date], set[date]]:
+        """Ingest a batch; returns the days of its events and the cohorts that they affect."""
+        events = ingest_batch(messages, self._events, f"{self._root}/quarantine")
+        # A repeated batch must not see its own first views, or it would miss the cohorts that users left.
+        viewers = materialize(retention.viewer_updates(events, self.known_starts(without_load=messages.load)))
+        event_days, cohort_days, _ = run_together(
+            self._spark,
             [
-                partial(distinct_days, new_events),
-                partial(distinct_days, affected_cohorts(new_events, earlier_starts, day_numbers), "cohort_date"),
-                partial(scan_events, spark, event_table),
-                partial(write_load, first_views(new_events), starts_table, batch.load),
+                partial(distinct_days, events),
+                partial(distinct_days, retention.affected_cohorts(viewers, self._day_numbers), "cohort_date"),
+                partial(write_load, retention.moved_first_views(viewers), self._first_views, messages.load),
             ],
         )
-        refresh(
-            _Arrival(events, read_if_present(spark, starts_table, _FIRST_VIEWS).drop("load"), event_days, cohort_days)
-        )
+        return event_days, cohort_days
 
-    run_batches(messages, f"{root}/checkpoint", handle, pace)
+    def events_for(self, days: Collection[date]) -> DataFrame:
+        """The events on which the results of some days depend, given the ``known_starts``."""
+        return scan_days(self._spark, self._events, days_after(days, {0, *self._day_numbers}))
+
+    def known_starts(self, without_load: str = "") -> DataFrame:
+        starts = read_if_present(self._spark, self._first_views, "user_id string, cohort_date date, load string")
+        return starts.where(starts.load != without_load).drop("load")
 
 
 def stream_refresh_metrics(
@@ -95,16 +84,19 @@ def stream_refresh_metrics(
     """
     root = output_folder(spark, output_dir, "refresh-metrics")
     tables = MetricTables(spark, root)
+    history = _History(spark, f"{root}/metric_stream", retention.RATE_DAY_NUMBERS)
 
-    def publish(events: DataFrame, days: Collection[date] | None = None, known_starts: DataFrame | None = None) -> None:
-        tables.publish(daily_metrics(events, days, known_starts), utc_now(), must_export=True)
+    def publish(metrics: DataFrame) -> None:
+        tables.publish(metrics, utc_now(), must_export=True)
 
-    def refresh(arrival: _Arrival) -> None:
-        days = arrival.event_days | tables.stored_days(arrival.cohort_days - arrival.event_days)
-        publish(arrival.events, days, arrival.known_starts)
+    def refresh(batch: Batch) -> None:
+        event_days, cohort_days = history.add(batch)
+        days = event_days | cohort_days
+        publish(daily_metrics(history.events_for(days), days, history.known_starts()))
 
-    messages = stream_messages(spark, data_dir, topic, pace.source_options)
-    _follow(messages, read_events(spark, data_dir), f"{root}/metric_stream", (1, 7), publish, refresh, pace)
+    old_events = read_events(spark, data_dir)
+    history.backfill(old_events, lambda: publish(daily_metrics(old_events)))
+    run_batches(stream_messages(spark, data_dir, topic, pace.source_options), history.checkpoint, refresh, pace)
     return tables.metrics().drop("computed_at")
 
 
@@ -122,23 +114,15 @@ def stream_refresh_cohorts(
     """
     root = output_folder(spark, output_dir, "refresh-cohorts")
     tables = MetricTables(spark, root)
+    history = _History(spark, f"{root}/cohort_stream", range(retention.LAST_DAY_NUMBER + 1))
 
-    def compute_all(events: DataFrame) -> None:
-        tables.append_cohorts(retention_matrix(events), utc_now())
-
-    def refresh(arrival: _Arrival) -> None:
-        cells = retention_matrix(arrival.events, arrival.cohort_days, known_starts=arrival.known_starts)
-        stored = tables.newest_cohorts().where(on_days("cohort_date", arrival.cohort_days)).select(*CELL_KEY)
+    def refresh(batch: Batch) -> None:
+        _, days = history.add(batch)
+        cells = retention.retention_matrix(history.events_for(days), days, known_starts=history.known_starts())
+        stored = tables.newest_cohorts().where(on_days("cohort_date", days)).select(*CELL_KEY)
         tables.append_cohorts(cells.join(stored, list(CELL_KEY), "full").fillna(0), utc_now())
 
-    messages = stream_messages(spark, data_dir, topic, pace.source_options)
-    _follow(
-        messages,
-        read_events(spark, data_dir),
-        f"{root}/cohort_stream",
-        range(LAST_DAY_NUMBER + 1),
-        compute_all,
-        refresh,
-        pace,
-    )
+    old_events = read_events(spark, data_dir)
+    history.backfill(old_events, lambda: tables.append_cohorts(retention.retention_matrix(old_events), utc_now()))
+    run_batches(stream_messages(spark, data_dir, topic, pace.source_options), history.checkpoint, refresh, pace)
     return tables.newest_cohorts().drop("computed_at")

@@ -27,10 +27,11 @@ def add_file(data_dir: str | Path, table: str, rows: Iterable[dict]) -> None:
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    file = folder / f"part-{number:03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(TABLES[table]))), file)
+    hidden = folder / ".unfinished"
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(TABLES[table]))), hidden)
     # File streams take files in the order of their modification times.
-    os.utime(file, (time.time(), time.time() - 3600 + number))
+    os.utime(hidden, (time.time(), time.time() - 3600 + number))
+    hidden.rename(folder / f"part-{number:03d}.parquet")
 
 
 def make_data(data_dir: str | Path, **tables: Iterable[dict]) -> str:

@@ -1,5 +1,7 @@
 """Each stream ends with the batch result, however its input is split and wherever it is stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, timedelta
 from functools import partial
@@ -99,6 +101,28 @@ def test_ingest(feed):
     assert_same_rows(result, wire.stored_events(messages))
 
 
+def test_paced_stream_runs_until_it_is_stopped(spark, tmp_path):
+    first, later = messages_of(random_events(5, size=10)), messages_of(random_events(6, size=10))
+    data_dir = make_data(tmp_path / "data", event_messages=first)
+
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (tmp_path / f"out/checkpoints/ingest/commits/{number}").exists():
+            assert not job.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(ingest.ingest_event_stream, spark, data_dir, tmp_path / "out", pace=Pace(every="1 second"))
+        try:
+            wait_for_batch(0)
+            add_file(data_dir, "event_messages", later)
+            wait_for_batch(1)
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+    assert_same_rows(job.result(), wire.stored_events(first + later))
+
+
 def split_history() -> tuple[list[dict], list[dict]]:
     """Stored and late events. In the repeated batch, a late start empties the only cohort of 1 February."""
     events = random_events(4, size=90)
