@@ -1,6 +1,6 @@
 """A week of daily active users, forecast from the weekly pattern and the recent trend."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.models import Fitted
@@ -13,49 +13,53 @@ TRAINING_DAYS = 28
 # Growth tends to slow down, so only this share of the recent trend is carried forward.
 TREND_DAMPING = 0.8
 
+# A day with less than this share of the usual users is taken for an outage and left out of the fit.
+OUTAGE_SHARE = 0.4
 
-def forecast_daily_users(events: DataFrame) -> Fitted:
-    """Forecast the last week of each device's series and of ``ALL`` from the weeks before it.
 
-    The logarithm of the users is fitted as one level per weekday plus a common slope. A day without
-    users is taken for an outage and left out of the fit.
-    """
-    first_test_day = F.date_sub(F.lit(last_event_day(events)), HORIZON_DAYS - 1)
+def _daily_series(events: DataFrame, first_test_day: Column) -> DataFrame:
+    """Each series' users on every ``day`` of the training and the test period, counted from the latter's first."""
     # Older events only tell that their device has a series, so they collapse to one row per device.
     recent = events.withColumn("day", F.datediff("event_date", first_test_day)).selectExpr(
         "explode(array(device_type, 'ALL')) AS device_type",
         f"greatest(day, {-TRAINING_DAYS - 1}) AS day",
         f"IF(day >= {-TRAINING_DAYS}, user_id, NULL) AS user_id",
     )
-    series = (
+    return (
         recent.groupBy("device_type", "day")
         .agg(F.count_distinct("user_id").alias("users"))
         .groupBy("device_type")
         .agg(F.expr("map_from_entries(collect_list(struct(day, users))) AS users"))
         .selectExpr("device_type", "users", f"explode(sequence({-TRAINING_DAYS}, {HORIZON_DAYS - 1})) AS day")
         .selectExpr("device_type", "day", "coalesce(users[day], 0) AS actual_users")
-        .selectExpr(
-            "*", "IF(day < 0 AND actual_users > 0, day, NULL) AS x", "IF(x IS NULL, NULL, ln(actual_users)) AS y"
-        )
     )
 
+
+def _fit(series: DataFrame) -> DataFrame:
+    """Add ``forecast_users``: the logarithm of the users, fitted as one level per weekday plus a common slope."""
     whole = Window.partitionBy("device_type")
     weekday = Window.partitionBy("device_type", F.pmod("day", F.lit(7)))
-    slope = F.try_divide(
-        F.sum(F.expr("(x - mean_x) * (y - mean_y)")).over(whole), F.sum(F.expr("pow(x - mean_x, 2)")).over(whole)
+    usual_users = F.median(F.expr("IF(day < 0 AND actual_users > 0, actual_users, NULL)")).over(whole)
+    is_sound = (F.col("day") < 0) & (F.col("actual_users") >= usual_users * OUTAGE_SHARE)
+    means = {f"mean_{axis}": F.coalesce(F.avg(axis).over(weekday), F.avg(axis).over(whole)) for axis in "xy"}
+    covariance = F.sum(F.expr("(x - mean_x) * (y - mean_y)")).over(whole)
+    variance = F.sum(F.expr("pow(x - mean_x, 2)")).over(whole)
+    return (
+        series.withColumn("x", F.when(is_sound, F.col("day")))
+        .withColumn("y", F.expr("IF(x IS NULL, NULL, ln(actual_users))"))
+        .withColumns(means)
+        .withColumn("slope", F.coalesce(F.try_divide(covariance, variance), F.lit(0)) * TREND_DAMPING)
+        .withColumn("forecast_users", F.expr("coalesce(exp(mean_y + slope * (day - mean_x)), 0)"))
     )
+
+
+def forecast_daily_users(events: DataFrame) -> Fitted:
+    """Forecast the last week of each device's series and of ``ALL`` from the weeks before it."""
+    first_test_day = F.date_sub(F.lit(last_event_day(events)), HORIZON_DAYS - 1)
     forecast = materialize(
-        series.withColumns(
-            {f"mean_{axis}": F.coalesce(F.avg(axis).over(weekday), F.avg(axis).over(whole)) for axis in "xy"}
-        )
-        .withColumn("slope", F.coalesce(slope, F.lit(0)) * TREND_DAMPING)
+        _fit(_daily_series(events, first_test_day))
         .where("day >= 0")
-        .select(
-            "device_type",
-            F.date_add(first_test_day, "day").alias("event_date"),
-            "actual_users",
-            F.expr("coalesce(exp(mean_y + slope * (day - mean_x)), 0) AS forecast_users"),
-        )
+        .select("device_type", F.date_add(first_test_day, "day").alias("event_date"), "actual_users", "forecast_users")
     )
     report = forecast.groupBy("device_type").agg(
         F.expr("avg(abs(forecast_users - actual_users)) AS mean_absolute_error"),

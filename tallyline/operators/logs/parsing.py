@@ -24,13 +24,14 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     """
     marker = "CAST(xxhash64(line_text) AS string)"
     framed = F.expr(f"""concat('[', line_text, ',{{"_end_of_line":"', {marker}, '"}}]')""")
-    # The generator keeps later filters from each parsing the line again.
-    parsed = lines.select("*", F.explode(F.array(F.from_json(framed, f"array<{_LINE}>", _STRICT_JSON))).alias("values"))
+    is_entry = " AND ".join(f"{column} IS NOT NULL" for column in _REQUIRED)
     fields = (
-        parsed.selectExpr(*lines.columns, f"IF(get(values, 1)._end_of_line = {marker}, get(values, 0), NULL) AS entry")
+        lines.withColumn("values", F.from_json(framed, f"array<{_LINE}>", _STRICT_JSON))
+        .selectExpr(*lines.columns, f"IF(get(values, 1)._end_of_line = {marker}, get(values, 0), NULL) AS entry")
         .select(*lines.columns, "entry.*")
         .withColumn("logged_at", parse_iso_instant("timestamp"))
-        .withColumn("is_entry", F.expr(" AND ".join(f"{column} IS NOT NULL" for column in _REQUIRED)))
+        # No filter is pushed below a generator, where each of its conditions would parse the line again.
+        .withColumn("is_entry", F.expr(f"explode(array({is_entry}))"))
     )
     return fields.selectExpr(
         "line_id",

@@ -175,14 +175,17 @@ def test_forecast(spark, large_sample_dir, tmp_path):
     )["ALL"] == pytest.approx(error)
 
 
-def test_forecast_skips_outages_and_knows_nothing_of_new_devices(spark, tmp_path):
-    steady = [event(user, "LIKED", datetime(2025, 1, day)) for user in "ab" for day in range(1, 25) if day != 20]
+def test_forecast_skips_full_and_partial_outages_and_knows_nothing_of_new_devices(spark, tmp_path):
+    steady = [
+        event(user, "LIKED", datetime(2025, 1, day)) for user in "abcd" for day in range(1, 25) if day not in (12, 20)
+    ]
+    steady.append(event("a", "LIKED", datetime(2025, 1, 12)))
     data_dir = make_data(tmp_path, movie_events=[*steady, event("a", "LIKED", "2025-01-31", device_type="TABLET")])
     forecast = Counter(
         (row["device_type"], round(row["forecast_users"], 9))
         for row in rows_of(predictions.forecast_daily_users(spark, data_dir))
     )
-    assert forecast == {("TV", 2): 7, ("ALL", 2): 7, ("TABLET", 0): 7}
+    assert forecast == {("TV", 4): 7, ("ALL", 4): 7, ("TABLET", 0): 7}
 
 
 def test_abnormal_viewers(spark, tmp_path):
