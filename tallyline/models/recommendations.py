@@ -1,4 +1,8 @@
-"""Personal movie lists from what other viewers started around the same titles."""
+"""Personal movie lists from what other viewers started around the same titles.
+
+The model is item-based nearest neighbours. A movie's score for a user is its popularity, lightly
+weighted, plus its affinity to each movie of theirs that has it as a neighbour.
+"""
 
 from datetime import timedelta
 
@@ -18,7 +22,7 @@ TEST_DAYS = 7
 
 # Two movies are related if a user first started them at most this many titles apart.
 CONTEXT = 5
-# The model keeps this many related movies per movie.
+# The size of a movie's neighbourhood. Larger ones add mostly chance sightings and predict no better.
 NEIGHBOURS = 20
 # Counts as that many unrelated sightings, so that a rarely seen movie says little.
 SHRINKAGE = 100
@@ -49,9 +53,8 @@ def _neighbours(seen: DataFrame) -> DataFrame:
     )
 
 
-def _most_popular_unseen(seen: DataFrame, length: int) -> DataFrame:
+def _most_popular_unseen(seen: DataFrame, movies: DataFrame, length: int) -> DataFrame:
     """Each user's most started unseen movies. They lie within the overall top ``length`` plus seen."""
-    movies = seen.groupBy("movie_id").agg(F.count("*").alias("starters"))
     chart = running(movies, [], [F.desc("starters"), "movie_id"], {"place": (F.sum, F.expr("1L"))})
     places = seen.groupBy("user_id").count().selectExpr("user_id", f"explode(sequence(1L, count + {length})) AS place")
     unseen = lookup(places, chart, "place", "inner").join(seen, ["user_id", "movie_id"], "left_anti")
@@ -70,31 +73,34 @@ def _hits(lists: dict[str, DataFrame], seen: DataFrame, later_starts: DataFrame)
     )
 
 
+def _scores(seen: DataFrame, neighbours: DataFrame, popular: DataFrame, starter_weight: float) -> DataFrame:
+    """The score of every unseen movie that can reach a user's list: one without affinity needs to be popular."""
+    related = lookup(seen, neighbours, "movie_id", "inner").drop("movie_id").withColumnRenamed("related", "movie_id")
+    score = F.expr("coalesce(sum(affinity), 0)") + F.max("starters") * starter_weight
+    return (
+        stack([related, popular, seen.withColumn("is_seen", F.lit(True))])
+        .groupBy("user_id", "movie_id")
+        # Cut to twelve decimals, so that the order of summation cannot break a tie.
+        .agg(F.round(score, 12).alias("score"), F.max("is_seen").alias("is_seen"))
+        .where("is_seen IS NULL")
+    )
+
+
 def recommend_movies(events: DataFrame, length: int = LIST_LENGTH, test_days: int = TEST_DAYS) -> Fitted:
-    """A ranked list of unseen movies for every user, learned without the last ``test_days`` days.
+    """Every user's best-scoring unseen movies among all, learned without the last ``test_days`` days.
 
-    A movie scores its summed affinity to those that the user started. The most popular unseen movies
-    are always candidates too, so every list is full. The report tests both kinds of list on the days left out.
+    The report tests these lists, and lists of merely popular movies, on the days left out.
     """
     in_history = between_days("event_date", None, last_event_day(events) - timedelta(days=test_days))
     starts = events.where(IS_START)
-    seen, measured = materialize_measured(
-        starts.where(in_history).groupBy("user_id", "movie_id").agg(F.min("event_time").alias("first_start")),
-        rows="count(*)",
-    )
-    neighbours, popular = materialize_together(_neighbours(seen), _most_popular_unseen(seen, length))
-    votes = [
-        lookup(seen, neighbours, "movie_id", "inner").selectExpr("user_id", "related AS movie_id", "affinity AS score"),
-        popular.select(
-            "user_id", "movie_id", (F.col("starters") * POPULARITY_WEIGHT / max(measured["rows"], 1)).alias("score")
-        ),
-        seen.selectExpr("user_id", "movie_id", "true AS is_seen"),
-    ]
-    scores = (
-        stack(votes)
-        .groupBy("user_id", "movie_id")
-        .agg(F.expr("round(sum(score), 12) AS score"), F.max("is_seen").alias("is_seen"))
+    seen = starts.where(in_history).groupBy("user_id", "movie_id").agg(F.min("event_time").alias("first_start"))
+    seen, measured = materialize_measured(seen, rows="count(*)")
+    movies = seen.groupBy("movie_id").agg(F.count("*").alias("starters"))
+    neighbours, popular = materialize_together(
+        lookup(_neighbours(seen), movies.withColumnRenamed("movie_id", "related"), "related", "inner"),
+        _most_popular_unseen(seen, movies, length),
     )
-    ranked = top_k(scores.where("is_seen IS NULL"), ["user_id"], [F.desc("score"), "movie_id"], length, "movie_rank")
+    scores = _scores(seen, neighbours, popular, POPULARITY_WEIGHT / max(measured["rows"], 1))
+    ranked = top_k(scores, ["user_id"], [F.desc("score"), "movie_id"], length, "movie_rank")
     lists = materialize(ranked.select("user_id", "movie_rank", "movie_id", "score"))
     return Fitted(lists, _hits({"model": lists, "popularity": popular}, seen, starts.where(~in_history)))

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.models import Fitted
@@ -31,12 +31,8 @@ def _fit(points: DataFrame, segments: int, seed: int, start: str) -> tuple[int,
     return unused, model.summary.trainingCost, model
 
 
-def segment_viewers(events: DataFrame, segments: int = SEGMENTS) -> Fitted:
-    """Cluster users by how much they finish, like, search and return, each scaled to unit variance.
-
-    Users at the same point are one weighted row, which makes the input of k-means far smaller.
-    """
-    users, measured = materialize_measured(
+def _traits(events: DataFrame) -> DataFrame:
+    return (
         without_copies(events, "user_id", "event_type", "event_date")
         .groupBy("user_id")
         .agg(
@@ -44,26 +40,29 @@ def segment_viewers(events: DataFrame, segments: int = SEGMENTS) -> Fitted:
             F.expr("count_if(event_type = 'LIKED') / count(*) AS like_share"),
             F.expr("count_if(event_type = 'SEARCHED') / count(*) AS search_share"),
             F.expr("size(collect_set(event_date)) AS active_days"),
-        ),
+        )
+    )
+
+
+def _with_segment(users: DataFrame, point: Column, segments: int) -> DataFrame:
+    """Users at the same point are one weighted row, which makes the input of k-means far smaller."""
+    points, counted = materialize_measured(users.groupBy(*_TRAITS).count(), points="count(*)")
+    fit = partial(_fit, points.withColumn("features", point), min(segments, counted["points"]))
+    fits = run_together(users.sparkSession, [partial(fit, seed, start) for seed, start in enumerate(_STARTS)])
+    *_, model = min(fits, key=lambda fitted: fitted[:2])
+    return model.transform(users.withColumn("features", point)).selectExpr(*users.columns, "prediction AS segment")
+
+
+def segment_viewers(events: DataFrame, segments: int = SEGMENTS) -> Fitted:
+    """Cluster users by how much they finish, like, search and return, each scaled to unit variance."""
+    users, measured = materialize_measured(
+        _traits(events),
         means=_per_coordinate("coalesce(avg({0}), 0)"),
         scales=_per_coordinate("IF(min({0}) < max({0}), 1 / stddev_pop({0}), 0)"),
     )
-    if any(measured["scales"]):
-        scaled = (
-            (F.expr(value) - mean) * scale
-            for value, mean, scale in zip(_COORDINATES, measured["means"], measured["scales"])
-        )
-        point = array_to_vector(F.array(*scaled))
-        points, counted = materialize_measured(users.groupBy(*_TRAITS).count(), points="count(*)")
-        fit = partial(_fit, points.withColumn("features", point), min(segments, counted["points"]))
-        fits = run_together(events.sparkSession, [partial(fit, seed, start) for seed, start in enumerate(_STARTS)])
-        *_, model = min(fits, key=lambda fitted: fitted[:2])
-        segmented = model.transform(users.withColumn("features", point)).selectExpr(
-            *users.columns, "prediction AS segment"
-        )
-    else:
-        segmented = users.withColumn("segment", F.lit(0))
-    report = segmented.groupBy("segment").agg(
-        F.count("*").alias("users"), *(F.avg(name).alias(f"mean_{name}") for name in _TRAITS)
-    )
-    return Fitted(segmented, report)
+    axes = zip(_COORDINATES, measured["means"], measured["scales"])
+    point = array_to_vector(F.array(*((F.expr(value) - mean) * scale for value, mean, scale in axes)))
+    all_alike = not any(measured["scales"])
+    segmented = users.withColumn("segment", F.lit(0)) if all_alike else _with_segment(users, point, segments)
+    means = (F.avg(name).alias(f"mean_{name}") for name in _TRAITS)
+    return Fitted(segmented, segmented.groupBy("segment").agg(F.count("*").alias("users"), *means))

@@ -49,15 +49,9 @@ def _both_ways(flights: DataFrame) -> DataFrame:
 def _goals(searches: DataFrame, routes: DataFrame) -> DataFrame:
     """The searched routes, each as its root and the far end at which its trips must land."""
     degrees = routes.groupBy("backward", "leaves").count()
-    sized = lookup(
-        searches, degrees.where("NOT backward").selectExpr("leaves AS origin", "count AS outgoing"), "origin", "inner"
-    )
-    sized = lookup(
-        sized,
-        degrees.where("backward").selectExpr("leaves AS destination", "count AS incoming"),
-        "destination",
-        "inner",
-    )
+    outgoing = degrees.where("NOT backward").selectExpr("leaves AS origin", "count AS outgoing")
+    incoming = degrees.where("backward").selectExpr("leaves AS destination", "count AS incoming")
+    sized = lookup(lookup(searches, outgoing, "origin", "inner"), incoming, "destination", "inner")
     return sized.selectExpr(
         "incoming > outgoing AS backward",
         "IF(backward, destination, origin) AS root",
@@ -114,22 +108,16 @@ def _extend(trips: DataFrame, hops: DataFrame, timetable: DataFrame, shortest: i
         "arrives AS latest",
         "struct(price, arrival_time, leaves AS came_from) AS trip",
     ).withColumns(blocks)
-    waiting = arrivals.selectExpr(
-        *stop, f"explode(array(latest_block, latest_block + {width})) AS latest_block"
-    ).distinct()
-    timed = timetable.selectExpr(
-        "*", f"departs - {longest} AS earliest", f"departs - {shortest} AS latest"
-    ).withColumns(blocks)
-    departures = lookup(lookup(hops, waiting, [*_ROOT, "leaves"], "inner"), timed, [*_ROUTE, "latest_block"], "inner")
+    waiting = arrivals.selectExpr(*stop, f"explode(array(latest_block, latest_block + {width})) AS latest_block")
+    open_hops = lookup(hops, waiting.distinct(), [*_ROOT, "leaves"], "inner")
+    timed = timetable.selectExpr("*", f"departs - {longest} AS earliest", f"departs - {shortest} AS latest")
+    departures = lookup(open_hops, timed.withColumns(blocks), [*_ROUTE, "latest_block"], "inner")
 
-    rows = stack([departures.where("NOT array_contains(visited, lands)"), arrivals])
     arrivals_first = F.asc_nulls_first("lands")
-    rows = _cheapest_from_elsewhere(
-        rows, Window.partitionBy(*stop, "latest_block").orderBy("latest", arrivals_first), "late"
-    )
-    rows = _cheapest_from_elsewhere(
-        rows, Window.partitionBy(*stop, "earliest_block").orderBy(F.desc("earliest"), arrivals_first), "early"
-    )
+    until_latest = Window.partitionBy(*stop, "latest_block").orderBy("latest", arrivals_first)
+    from_earliest = Window.partitionBy(*stop, "earliest_block").orderBy(F.desc("earliest"), arrivals_first)
+    rows = stack([departures.where("NOT array_contains(visited, lands)"), arrivals])
+    rows = _cheapest_from_elsewhere(_cheapest_from_elsewhere(rows, until_latest, "late"), from_earliest, "early")
     return (
         rows.withColumn("trip", F.least("early", "late"))
         .where("lands IS NOT NULL AND trip IS NOT NULL")

@@ -82,10 +82,9 @@ def trailing(
     blocks = with_range_block(rows, *keys, *order)
     row = F.struct(*keys, *order, *(column for column in rows.columns if column not in (*keys, *order)))
     last_first = [F.desc(column) for column in (*keys, *order)]
-    tails = top_k(blocks, ["block"], last_first, max(reach, 1), "_from_end").select(*keys, "block", row.alias("_row"))
-    earlier_tails = F.collect_list("_tail").over(
-        Window.partitionBy(*keys).orderBy("block").rowsBetween(-max(reach, 1), -1)
-    )
+    depth = max(reach, 1)
+    tails = top_k(blocks, ["block"], last_first, depth, "_from_end").select(*keys, "block", row.alias("_row"))
+    earlier_tails = F.collect_list("_tail").over(Window.partitionBy(*keys).orderBy("block").rowsBetween(-depth, -1))
     lead_ins = (
         stack([tails, blocks.select(*keys, "block").distinct()])
         .groupBy(*keys, "block")
@@ -111,19 +110,15 @@ def asof_join(
     """
     details = [column for column in facts.columns if column not in (*keys, fact_time)]
     fact = f"struct({', '.join([fact_time, *details])})" if details else fact_time
+    facts = facts.dropna(subset=[*keys, fact_time]).distinct()
     # Facts come before the probes of their time. Those have any order, so that even they can be split.
     timeline = stack(
         [
             probes.selectExpr("*", f"{probe_time} AS _at", "hash(*) AS _probe_order"),
-            facts.dropna(subset=[*keys, fact_time])
-            .distinct()
-            .selectExpr(*keys, f"{fact_time} AS _at", f"{fact} AS _fact"),
+            facts.selectExpr(*keys, f"{fact_time} AS _at", f"{fact} AS _fact"),
         ]
     )
     by_time, nearest = (F.desc_nulls_first("_at"), F.min) if forward else (F.asc_nulls_first("_at"), F.max)
-    matched = running(
-        timeline, keys, [by_time, F.asc_nulls_first("_probe_order")], {"_fact": (nearest, F.col("_fact"))}
-    )
-    return matched.where("_probe_order IS NOT NULL").selectExpr(
-        *probes.columns, "_fact.*" if details else f"_fact AS {fact_time}"
-    )
+    order = [by_time, F.asc_nulls_first("_probe_order")]
+    matched = running(timeline, keys, order, {"_fact": (nearest, F.col("_fact"))}).where("_probe_order IS NOT NULL")
+    return matched.selectExpr(*probes.columns, "_fact.*" if details else f"_fact AS {fact_time}")

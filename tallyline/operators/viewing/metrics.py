@@ -79,9 +79,8 @@ def top_movies_trailing(events: DataFrame, as_of: date, days: int = 7, k: int =
 def calendar(events: DataFrame, days: Collection[date] | None = None) -> DataFrame:
     """One ``event_date`` row per given day, or per day from the first event to the last."""
     if days is None:
-        return events.selectExpr("sequence(min(event_date), max(event_date)) AS days").selectExpr(
-            "explode(days) AS event_date"
-        )
+        every_day = events.selectExpr("sequence(min(event_date), max(event_date)) AS days")
+        return every_day.selectExpr("explode(days) AS event_date")
     listed = ", ".join(f"'{day}'" for day in sorted(set(days)))
     return events.sparkSession.sql(f"SELECT explode(CAST(array({listed}) AS array<date>)) AS event_date")
 
@@ -97,15 +96,12 @@ def daily_metrics(
     ``known_starts``.
     """
     of_days = events.where(on_days("event_date", days))
+    ranked_entry = "struct(movie_rank, struct(movie_id, viewers, views) AS entry) AS top"
     parts = [
         calendar(events, days),
-        engagement(of_days).selectExpr("event_date", "users AS dau", "avg_view_time_seconds", "view_conversion"),
-        retention_rates(events, days, known_starts=known_starts).selectExpr(
-            "cohort_date AS event_date", "retention_d1", "retention_d7"
-        ),
-        top_movies_daily(of_days).selectExpr(
-            "event_date", "struct(movie_rank, struct(movie_id, viewers, views) AS entry) AS top"
-        ),
+        engagement(of_days).withColumnRenamed("users", "dau"),
+        retention_rates(events, days, known_starts=known_starts).withColumnRenamed("cohort_date", "event_date"),
+        top_movies_daily(of_days).selectExpr("event_date", ranked_entry),
     ]
     numeric = [
         f"struct('{name}', CAST(coalesce(max({name}), 0) AS double), CAST(NULL AS string))" for name in NUMERIC_METRICS

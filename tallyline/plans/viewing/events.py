@@ -116,8 +116,7 @@ def compact_event_table(
 ) -> DataFrame:
     """Rewrite the events with one row per event and its number of ``copies``; readers switch over at once."""
     store = SnapshotStore(spark, output_folder(spark, output_dir, "compact"), data_dir)
-    compacted = by_day(event_ops.count_copies(read_events(spark, data_dir, event_table))).sortWithinPartitions(
-        "event_date", *FILE_ORDER
-    )
+    counted = event_ops.count_copies(read_events(spark, data_dir, event_table))
+    compacted = by_day(counted).sortWithinPartitions("event_date", *FILE_ORDER)
     store.commit(Change(replace={"movie_events": compacted}), partition_by=("event_date",))
     return store.read("movie_events").select(*EVENT_COLUMNS, "copies")

@@ -126,6 +126,13 @@ def test_copy_never_replaces_its_source(spark, tmp_path):
         maintenance.copy_entity_tables(spark, data_dir, f"file://{data_dir}/")
 
 
+def test_copy_never_replaces_files_that_it_did_not_write(spark, sample_dir, tmp_path):
+    make_data(tmp_path, products=AWKWARD_PRODUCTS)
+    with pytest.raises(FileExistsError):
+        maintenance.copy_entity_tables(spark, sample_dir, tmp_path)
+    assert len(read_rows(tmp_path, "products")) == len(AWKWARD_PRODUCTS)
+
+
 def test_differences_between_copies_are_counted(spark):
     source = spark.createDataFrame([(1, None), (2, "a"), (2, "a")], "id int, text string")
     copy = spark.createDataFrame([(1, ""), (2, "a")], "id int, text string")
