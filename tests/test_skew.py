@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from tallyline.operators.joins import lookup
 from tallyline.operators.ordered import asof_join, running, trailing, with_range_block
 from tallyline.operators.ranking import exact_percentile
-from tests.support import assert_same_rows, by_key
+from tallyline.plans.shop.catalog import list_product_pages, product_change_history
+from tallyline.plans.viewing.reports import search_to_view
+from tallyline.streaming.services import stream_failure_alerts
+from tests.support import assert_matches_statement, assert_same_rows, by_key
 
 
 @contextmanager
@@ -96,6 +99,12 @@ def test_exact_percentile_equals_the_built_in_one(skewed):
     assert_same_rows(exact_percentile(rows, ["key"], "value", 50, "middle"), expected)
 
 
+@pytest.mark.parametrize("job", [list_product_pages, product_change_history, search_to_view, stream_failure_alerts])
+def test_jobs_give_the_same_result_over_many_blocks(spark, sample_dir, job):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_matches_statement(job(spark, sample_dir), sample_dir, job.__name__)
+
+
 def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark):
     rows = spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS key", "id")
     table = rows.groupBy("key").agg(F.min("id").alias("first"))
