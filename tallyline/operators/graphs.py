@@ -10,14 +10,21 @@ _STEPS_PER_CHECK = 5
 
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
-    """Where each node goes: twice to the neighbour, or itself, that has the least hash."""
-    best_end = "least(" + ", ".join(f"struct(xxhash64({seed}, {end}) AS draw, {end} AS id)" for end in "ab") + ")"
-    steps = (
-        edges.selectExpr("explode(array(a, b)) AS node", f"{best_end} AS best")
+    """Where each node goes, in two steps toward the least hash among a node and its neighbours.
+
+    A leaf's first step is always to its only neighbour, so a whole star merges at once.
+    """
+    draws = (f"struct(xxhash64({seed}, {end}) AS draw, {end} AS id)" for end in ("node", "neighbour"))
+    choices = (
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         .groupBy("node")
-        .agg(F.expr("min(best).id AS via"))
+        .agg(
+            F.expr(f"min(least({', '.join(draws)})).id AS best"),
+            F.expr("IF(count(*) = 1, min(neighbour), NULL) AS only_neighbour"),
+        )
     )
-    return lookup(steps, steps.toDF("via", "merged"), "via", "inner").select("node", "merged")
+    first_steps = choices.selectExpr("node", "coalesce(only_neighbour, best) AS via")
+    return lookup(first_steps, choices.selectExpr("node AS via", "best AS merged"), "via", "inner").drop("via")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

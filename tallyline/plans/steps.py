@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallyline.operators.joins import stack
 from tallyline.session import run_together
-from tallyline.sources.scratch import output_folder
+from tallyline.sources.scratch import output_folder, scratch_scope
 from tallyline.sources.snapshots import Change, SnapshotStore
 from tallyline.sources.tables import append_new
 
@@ -23,7 +23,8 @@ def apply_pending(
     if earlier:
         requests = requests.join(stack(earlier), "seq", "left_anti")
     if not earlier or not requests.isEmpty():
-        store.commit(change_for(requests))
+        with scratch_scope(requests.sparkSession):
+            store.commit(change_for(requests))
     return stack(store.read(name) for name in outcome_tables if store.holds(name))
 
 
