@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.times import iso_micros
 from tallyline.sources.files import Folder, WorkFolder
+from tallyline.sources.tables import empty_table
 
 # A day's metrics are a handful of rows, so a few tasks write all days whatever the size of the cluster.
 DAY_WRITERS = 8
@@ -42,12 +43,15 @@ def export_days(metrics: DataFrame, export_root: str) -> None:
 
 def read_export(spark: SparkSession, export_root: str) -> DataFrame:
     """The exported documents, one row per array element."""
-    paths = [f"{export_root}/daily"] if Folder(spark, export_root).exists("daily") else []
-    files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True, pathGlobFilter="aggregates.json")
-    location = "substring_index(_metadata.file_path, '/', -3)" if paths else "value"
-    return files.selectExpr(
-        f"{location} AS file_path", f"posexplode(from_json(value, '{_DOCUMENT}')) AS (position, entry)"
-    ).selectExpr(
+    if Folder(spark, export_root).exists("daily"):
+        files = spark.read.text(
+            f"{export_root}/daily", wholetext=True, recursiveFileLookup=True, pathGlobFilter="aggregates.json"
+        )
+        documents = files.selectExpr("substring_index(_metadata.file_path, '/', -3) AS file_path", "value")
+    else:
+        documents = empty_table(spark, "file_path string, value string")
+    entries = documents.selectExpr("file_path", f"posexplode(from_json(value, '{_DOCUMENT}')) AS (position, entry)")
+    return entries.selectExpr(
         "file_path",
         "position + 1 AS entry_no",
         "entry.date AS metric_date",

@@ -1,4 +1,4 @@
-"""Rows for the tests. Every name, address and id here is made up."""
+"""Rows for the tests. Every name, address, id and log line here is made up, and some are damaged on purpose."""
 
 import json
 import random
@@ -357,15 +357,11 @@ def _odd_requests(rng: random.Random, size: int) -> list[dict]:
         "destination": ["BBB", "HUB", "bbb", ""],
         "travel_date": ["2025-04-14", None, " ", "2025-02-30", "2025-4-14", "2025-04-14 ", "any"],
     }
-    operations = [f"{verb}_PRODUCT" for verb in ("CREATE", "UPDATE", "ARCHIVE", "GET")] + [
-        "LIST_PRODUCTS",
-        "SEARCH_FLIGHTS",
-        "GET_FLIGHT",
-    ]
-    operations += [f"{verb}_ORDER" for verb in ("CREATE", "UPDATE", "CANCEL")] + [
-        "CREATE_BOOKING",
-        "GET_BOOKING",
-        "LIST_BOOKINGS",
+    operations = [
+        *(f"{verb}_PRODUCT" for verb in ("CREATE", "UPDATE", "ARCHIVE", "GET")),
+        *("LIST_PRODUCTS", "SEARCH_FLIGHTS", "GET_FLIGHT"),
+        *(f"{verb}_ORDER" for verb in ("CREATE", "UPDATE", "CANCEL")),
+        *("CREATE_BOOKING", "GET_BOOKING", "LIST_BOOKINGS"),
     ]
     return [
         {
@@ -379,9 +375,8 @@ def _odd_requests(rng: random.Random, size: int) -> list[dict]:
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     """All tables but the topic, small and full of awkward rows."""
     shop, flights, timetable = crowded_shop(seed), crowded_flights(seed), random_timetable(seed)
-    requests = shop["api_requests"] + flights["api_requests"] + in_order(
-        *_odd_requests(random.Random(seed), 900), *all_searches(timetable)
-    )
+    others = in_order(*_odd_requests(random.Random(seed), 900), *all_searches(timetable))
+    requests = shop["api_requests"] + flights["api_requests"] + others
     return {
         **shop,
         **flights,

@@ -1,11 +1,12 @@
 """Changes to several tables become visible together or not at all; scratch tables stay in the shared folder."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tallyline.sources.scratch import materialize, scratch_scope
+from tallyline.sources.scratch import materialize, scratch_scope, shared_folder
 from tallyline.sources.snapshots import Change, SnapshotStore
 
 
@@ -43,6 +44,13 @@ def test_reader_keeps_its_version_and_cannot_overwrite_a_newer_one(spark, tmp_pa
     assert SnapshotStore(spark, tmp_path).read("a").count() == 2
 
 
+def test_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_scope_removes_only_its_own_tables(spark):
     def stored_file(rows) -> Path:
         return Path(materialize(rows).inputFiles()[0].removeprefix("file://"))
