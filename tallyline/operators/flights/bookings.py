@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tallyline.functions.ids import request_uuid
 from tallyline.functions.money import AMOUNT
 from tallyline.functions.text import is_blank, is_email
-from tallyline.operators.flights.seats import allocate_seats
+from tallyline.operators.flights.seats import GIVE, LOOK, TAKE, allocate_seats
 from tallyline.operators.joins import lookup
-from tallyline.operators.ledger import BLOCK_ENTRIES, GIVE, LOOK, TAKE
 from tallyline.operators.validation import Rule, not_blank, split_valid, validate
 from tallyline.operators.versions import patch_rows
+from tallyline.sources.scratch import materialize
 from tallyline.sources.snapshots import Change
 
 SEAT_OPERATIONS = ("RESERVE_SEATS", "RELEASE_SEATS", "CREATE_BOOKING", "CANCEL_BOOKING")
@@ -151,9 +151,7 @@ def _commands(tables: FlightTables, requests: DataFrame, per_flight: bool) -> Da
     )
 
 
-def decide_seat_requests(
-    tables: FlightTables, requests: DataFrame, *, per_flight: bool = False, block_entries: int = BLOCK_ENTRIES
-) -> DataFrame:
+def decide_seat_requests(tables: FlightTables, requests: DataFrame, *, per_flight: bool = False) -> DataFrame:
     """One outcome per request of any mix of ``SEAT_OPERATIONS``, each seeing the earlier ones by ``seq``.
 
     A booking id has one reservation across all flights. With ``per_flight`` every flight keeps its
@@ -169,7 +167,7 @@ def decide_seat_requests(
         WHEN flight_id IS NULL THEN 'NOT_FOUND'
         WHEN NOT granted THEN 'RESOURCE_EXHAUSTED'
         ELSE IF(operation = 'CREATE_BOOKING', 'CONFIRMED', 'RESERVED') END"""
-    return allocate_seats(_commands(tables, requests, per_flight), block_entries).selectExpr(
+    outcomes = allocate_seats(_commands(tables, requests, per_flight)).selectExpr(
         "seq",
         "requested_at",
         "operation",
@@ -186,6 +184,7 @@ def decide_seat_requests(
         "IF(outcome = 'CONFIRMED', total_price, NULL) AS total_price",
         "IF(outcome = 'CONFIRMED', passenger, NULL) AS passenger",
     )
+    return materialize(outcomes)
 
 
 def with_current_seats(flights: DataFrame, outcomes: DataFrame) -> DataFrame:

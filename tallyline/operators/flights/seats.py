@@ -1,54 +1,68 @@
-"""Seats taken and given back in arrival order, with each flight as an account of a ledger.
+"""Seats taken and given back in arrival order.
 
-Flights are independent except where one booking id is tried on several of them: only its first
-success counts. Without such ids, one pass decides everything.
+Only on a flight with more demand than seats can a request be refused, so only those flights go
+through the ledger. Once the refusals are known, the rest is aggregations and running sums.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators import ledger
-from tallyline.operators.joins import stack
-from tallyline.operators.ledger import GIVE, TAKE, UNCLAIMED
-from tallyline.operators.ordered import running
-from tallyline.sources.scratch import materialize_measured
+from tallyline.operators.joins import lookup
+from tallyline.operators.ordered import running_balance
+from tallyline.session import ship_with_tasks
+from tallyline.sources.scratch import materialize
+
+ship_with_tasks(__name__)
+
+LOOK, TAKE, GIVE = range(3)
 
 # A stored reservation counts as made before every request.
 _BEFORE_ALL = f"{-(2**63)}L"
 
 
-def _reservation(seq: str = "seq") -> str:
-    return f"struct({seq} AS seq, flight_id, seats, total_seats)"
-
-
-def _with_entry(commands: DataFrame, seats_found: str, has_hot_key: bool) -> DataFrame:
-    """Add the reservation that each command finds under its booking id, its ``holder``, and its ``entry``."""
-    earlier = {
-        "holder": (F.min, F.expr(f"IF(role = {TAKE} AND {seats_found} >= seats, {_reservation()}, NULL)")),
-        "last_attempt": (F.max, F.expr(f"IF(role = {TAKE} AND flight_id IS NOT NULL, {_reservation()}, NULL)")),
-        "last_release": (F.max, F.expr(f"IF(role = {GIVE}, seq, NULL)")),
-    }
-    held = f"CASE WHEN holder IS NULL THEN {UNCLAIMED} WHEN was_released THEN 0 ELSE holder.seats END"
-    take = ledger.take("flight_id", "seats", claim="booking_key", held=held)
-    # Without a known holder, a release goes where one may yet turn up.
-    give = ledger.give(
-        "coalesce(holder.flight_id, flight_id, last_attempt.flight_id)",
-        held,
-        ceiling="coalesce(holder.total_seats, total_seats, last_attempt.total_seats)",
-        claim="booking_key",
-    )
-    entry = f"""CASE WHEN role = {GIVE} THEN {give}
-                     WHEN role = {TAKE} AND (holder IS NULL OR holder.flight_id = flight_id) THEN {take}
-                     ELSE {ledger.look("flight_id")} END"""
-    return (
-        running(commands, ["booking_key"], ["seq"], earlier, inclusive=False, split=has_hot_key)
-        .withColumn("holder", F.expr(f"IF(is_stored, {_reservation(_BEFORE_ALL)}, holder)"))
-        .withColumn("was_released", F.expr("(last_release > holder.seq) <=> true"))
-        .selectExpr("* EXCEPT (last_attempt, last_release)", f"{entry} AS entry")
+def _apply(step: dict, books: ledger.Books) -> dict | None:
+    """A booking's account holds its flight, seats and their limit; after the release, nothing."""
+    booking, asked = books[step["booking"]], [step["flight"], step["seats"], step["total_seats"]]
+    if step["role"] == TAKE:
+        is_open = booking.value is None
+        refused = is_open and step["flight"] is not None and not books[step["flight"]].take(step["seats"])
+        if is_open and not refused:
+            booking.set(asked)
+        return {"refused": refused}
+    if held := asked if step["is_stored"] and booking.value is None else booking.value:
+        booking.set([])
+        if held[0] is not None:
+            books[held[0]].give(*held[1:])
+    return None
+
+
+def _refusals(commands: DataFrame) -> DataFrame:
+    """Whether each request for seats is ``refused``, among the booking keys that touch a scarce flight."""
+    moving = commands.where(f"role = {GIVE} OR role = {TAKE} AND flight_id IS NOT NULL")
+    demand = moving.where(f"role = {TAKE}").groupBy("flight_id")
+    scarce = demand.agg(F.expr("sum(seats) > max(available_seats) AS is_scarce")).where("is_scarce")
+    moving = lookup(moving, scarce, "flight_id")
+    keys = moving.groupBy("booking_key").agg(F.count("*").alias("uses"), F.max("is_scarce").alias("competes"))
+    steps = lookup(moving, keys.where("competes"), "booking_key", "inner").selectExpr(
+        "seq",
+        "0 AS part",
+        "role",
+        "seats",
+        "total_seats",
+        "is_stored",
+        "IF(is_scarce, 'flight ' || flight_id, NULL) AS flight",
+        "IF(uses > 1, booking_key, NULL) AS booking",
+        ledger.accounts("array((flight, available_seats))", "array((booking, NULL))"),
     )
+    return ledger.settle(steps, _apply, "refused boolean")
 
 
-def allocate_seats(commands: DataFrame, block_entries: int) -> DataFrame:
+def _reservation(seq: str) -> str:
+    return f"struct({seq} AS seq, flight_id, seats, total_seats, available_seats)"
+
+
+def allocate_seats(commands: DataFrame) -> DataFrame:
     """Apply commands one at a time by ``seq``.
 
     A command has a ``role`` and a ``booking_key``, under which at most one reservation is ever made.
@@ -59,29 +73,27 @@ def allocate_seats(commands: DataFrame, block_entries: int) -> DataFrame:
     Adds the ``holder`` found (its ``flight_id`` and ``seats``) and whether it ``was_released`` before,
     whether seats were ``granted`` or ``released``, and the ``seats_left`` on the flight concerned.
     """
-    commands, measured = materialize_measured(commands, commands="count(*)")
-    is_large = measured["commands"] > block_entries
-    has_hot_key = is_large and ledger.largest_group(commands, "booking_key") > block_entries
-    first_guesses = _with_entry(commands, "available_seats", has_hot_key)
-
-    openings = commands.selectExpr("CAST(flight_id AS string) AS account", "available_seats AS balance")
-    flights = ledger.Ledger(openings.dropna().distinct())
-    if is_large:
-        flights.cut_hot_accounts(first_guesses.select("entry.account", "seq").dropna(), block_entries)
-
-    def one_pass(guesses: DataFrame) -> DataFrame:
-        entries = guesses.select(*commands.columns, "entry.*")
-        posted = stack([flights.post(entries.where("account IS NOT NULL")), entries.where("account IS NULL")])
-        return _with_entry(posted.select(*commands.columns, "account", "before", "after"), "before", has_hot_key)
-
-    had_its_effect = f"""IF(account <=> entry.account,
-                            after <=> {ledger.balance_after("entry", "before")},
-                            after <=> before AND entry.held IN (0, {UNCLAIMED}))"""
-    return flights.settle(first_guesses, one_pass, had_its_effect).selectExpr(
-        *commands.columns,
-        "holder",
-        "was_released",
-        f"(role = {TAKE} AND holder IS NULL AND before >= seats) <=> true AS granted",
-        f"role = {GIVE} AND holder IS NOT NULL AND NOT was_released AS released",
-        "CAST(after AS int) AS seats_left",
+    commands = materialize(commands)
+    holders = (
+        commands.where(f"role = {TAKE} AND flight_id IS NOT NULL")
+        .join(_refusals(commands).where("refused"), "seq", "left_anti")
+        .groupBy("booking_key")
+        .agg(F.expr(f"min({_reservation('seq')}) AS held"))
+    )
+    held = lookup(commands, holders, "booking_key").withColumn(
+        "held", F.expr(f"IF(is_stored, {_reservation(_BEFORE_ALL)}, held)")
+    )
+    releases = held.where(f"role = {GIVE} AND seq > held.seq").groupBy("booking_key").agg(F.min("seq").alias("freed"))
+    moves = lookup(held, releases, "booking_key").selectExpr(
+        "seq",
+        "IF(held.seq < seq, held, NULL) AS holder",
+        "(freed < seq) <=> true AS was_released",
+        "seq <=> held.seq AS granted",
+        "seq <=> freed AS released",
+        *(f"IF(released, held.{name}, {name}) AS {name}" for name in ("flight_id", "total_seats", "available_seats")),
+        "CASE WHEN granted THEN -seats WHEN released THEN held.seats ELSE 0 END AS change",
+    )
+    balances = running_balance(moves, ["flight_id"], ["seq"], "available_seats", "change", "total_seats")
+    return commands.join(
+        balances.selectExpr("seq", "holder", "was_released", "granted", "released", "int(balance) AS seats_left"), "seq"
     )

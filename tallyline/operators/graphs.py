@@ -1,11 +1,18 @@
 """Graph algorithms as joins and aggregations. Neighbours are never collected, so hubs do no harm."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import lookup, stack
+from tallyline.session import ship_with_tasks
 from tallyline.sources.scratch import materialize, materialize_measured
 
+ship_with_tasks(__name__)
+
 _STEPS_PER_CHECK = 5
 
 
@@ -52,6 +59,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def spanning_stars(edges: np.ndarray) -> np.ndarray:
+    """Replace the edges ``[end, edge]`` by one to each node from the least node connected with it."""
+    nodes, ends = np.unique(edges, return_inverse=True)
+    root = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while ((above := root[root]) != root).any():
+            root = above
+        ends = root[ends]
+    return np.stack([nodes[root], nodes])[:, nodes[root] != nodes]
+
+
+def numbered_components(edges: DataFrame) -> DataFrame:
+    """``connected_components`` in fewer passes, for nodes that are numbers.
+
+    Each task first merges what its own share of the edges connects, and only the shares are left to connect.
+    """
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if share := [np.stack(batch.columns) for batch in batches]:
+            yield pa.record_batch(list(spanning_stars(np.hstack(share))), names=["a", "b"])
+
+    stars = edges.where("a != b").distinct().mapInArrow(contract, "a long, b long")
+    stars = stars.withColumn("task", F.spark_partition_id())
+    stars, measured = materialize_measured(stars, apart="min(task) < max(task)")
+    if measured["apart"]:
+        return connected_components(stars.drop("task"))
+    return stars.selectExpr("explode(array(a, b)) AS node", "a AS component").distinct()
+
+
 def _walk(scores: DataFrame, outgoing: DataFrame, damping: float, jump: float) -> DataFrame:
     """Take some steps of ``score = jump + damping * inflow``; ``previous`` is the score before the last."""
     jumps = scores.select("node", "in_weight", "out_weight", F.lit(jump).alias("score"))

@@ -1,249 +1,225 @@
-"""Exact first-come-first-served balances for requests that compete for stock, seats or promo uses.
+"""Exact first-come-first-served decisions for requests that compete for stock, seats or promo uses.
 
 A refused request takes nothing, so a later and smaller one may still fit: with 5 left, requests for
-3, 4 and 2 get yes, no, yes. No running sum gives that; each account's entries have to be applied in
-order. Accounts are independent of each other, though, and are posted in parallel.
-
-A request that involves several accounts cannot be decided within one. Callers therefore work in
-passes: post entries under a guess of every request's verdict, derive verdicts from the balances that
-the entries met, and stop once each entry had the effect that its verdict calls for. By induction on
-``seq`` that state is the result of taking the requests one at a time, and since every pass corrects
-at least the earliest mistake, it is always reached. Mistakes on unrelated accounts are corrected in
-the same pass, so few passes are needed.
-
-An entry is a row with a ``seq`` and the fields of a struct made by ``look``, ``take``, ``give`` or
-``set_to``, which all take and return SQL. An account has at most one entry per ``seq``.
-
-An entry may belong to a ``claim``, such as a booking id, which takes from an account once and gives
-back once. ``held`` is the caller's guess of what the claim holds there: ``UNCLAIMED``, a number of
-units, or 0 once given back. Earlier entries of the same claim overrule the guess, which saves passes.
+3, 4 and 2 get yes, no, yes. No running sum gives that; such requests have to be applied in order.
+Callers settle everything else with joins and pass on only these, as narrow *steps*.
+
+Steps that share no account, not even through others, form independent *groups*. Each group is
+decided in one ordered fold, however long its chain of conflicts. A group too large for one task, such
+as that of a best seller, is cut into consecutive blocks, which are folded in parallel from predicted
+opening balances. Only the blocks that opened with a wrong one are folded again. The first of them
+always gets the true balances, so this ends, with the result of taking the steps one at a time.
 """
 
+import json
 import logging
-import math
-from collections.abc import Callable, Iterator, Sequence
-from itertools import count
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
+from itertools import batched, count, groupby, pairwise
+from operator import itemgetter
+from typing import Any
 
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyline.operators.graphs import numbered_components
 from tallyline.operators.joins import lookup, stack
+from tallyline.operators.ordered import with_range_block
+from tallyline.operators.versions import latest_version
 from tallyline.session import ship_with_tasks
 from tallyline.sources.scratch import materialize, materialize_measured
+from tallyline.sources.tables import empty_table
 
 ship_with_tasks(__name__)
 
 log = logging.getLogger(__name__)
 
-LOOK, TAKE, GIVE, SET = range(4)
-
-# The balance of an account that was given no opening balance.
 UNLIMITED = 1 << 62
-UNCLAIMED = -UNLIMITED
-
-# An account with more entries than this is cut into blocks that different tasks post.
-BLOCK_ENTRIES = 250_000
-MAX_BLOCKS = 10_000
-
-# The earliest mistake is gone after at most this many passes, unless the entries contradict their verdicts.
-_PASSES_PER_MISTAKE = 4
-
-_ENTRY_FIELDS = ("action", "amount", "level", "claim", "held")
-
-Sql = str | int
-
-
-def _entry(
-    account: str, action: int, amount: Sql = 0, level: Sql = 0, claim: str = "NULL", held: Sql = UNCLAIMED
-) -> str:
-    return f"""struct(
-        CAST({account} AS string) AS account, {action} AS action, CAST({amount} AS bigint) AS amount,
-        CAST({level} AS bigint) AS level, CAST({claim} AS string) AS claim, CAST({held} AS bigint) AS held)"""
-
-
-def look(account: str) -> str:
-    """An entry that only reads the balance."""
-    return _entry(account, LOOK)
-
-
-def take(account: str, amount: Sql, *, claim: str = "NULL", held: Sql = UNCLAIMED) -> str:
-    """An entry that subtracts ``amount`` if the balance covers it and the claim has taken nothing yet."""
-    return _entry(account, TAKE, amount, claim=claim, held=held)
-
-
-def give(account: str, held: Sql, *, ceiling: Sql = UNLIMITED, claim: str = "NULL", if_below: Sql = UNLIMITED) -> str:
-    """An entry that returns what the claim holds, up to a balance of ``ceiling``, if the balance is low enough."""
-    return _entry(account, GIVE, if_below, ceiling, claim, held)
 
+# With at most so many moves in a block, an account's closing balance is predicted by making them again.
+_REPLAYED_MOVES = 8
+_ROWS_AT_ONCE = 10_000
+_CELL = ["group", "block"]
+
+
+@dataclass
+class Account:
+    """A balance, or any JSON value that is only ever set, and what happened to it in one block."""
+
+    value: Any = None
+    opening: Any = None
+    moves: list = field(default_factory=list)
+    is_pinned: bool = False
+    lowest: int = UNLIMITED
+    least_shortfall: int = UNLIMITED
+    refused: int = 0
+
+    def take(self, amount: int) -> bool:
+        """Subtract ``amount`` if the balance covers it."""
+        self._note("take", amount)
+        if amount > self.value:
+            self.least_shortfall = min(self.least_shortfall, amount - self.value)
+            self.refused += amount
+            return False
+        self.value -= amount
+        self.lowest = min(self.lowest, self.value)
+        return True
+
+    def give(self, amount: int, ceiling: int = UNLIMITED) -> None:
+        self._note("give", amount, ceiling)
+        self.is_pinned |= self.value + amount > ceiling
+        self.value = min(self.value + amount, ceiling)
+
+    def set(self, value: Any) -> None:
+        self._note("set", value)
+        self.value, self.is_pinned = value, True
+
+    def _note(self, *move: Any) -> None:
+        if len(self.moves) <= _REPLAYED_MOVES:
+            self.moves.append(move)
+
+    def closing_from(self, opening: Any) -> Any:
+        """Predict how the block ends from another opening. It must be exact only for the same one.
+
+        A lower opening carries through until the balance hits zero. A higher one carries through if
+        it is too little for any refused request, and else goes to the refused demand first.
+        """
+        if len(self.moves) <= _REPLAYED_MOVES:
+            again = Account(opening)
+            for name, *arguments in self.moves:
+                getattr(again, name)(*arguments)
+            return again.value
+        if self.is_pinned:
+            return self.value
+        shift = opening - self.opening
+        if shift < self.least_shortfall:
+            return self.value + max(shift, -self.lowest)
+        return self.value + max(shift - self.refused, 0)
 
-def set_to(account: str, level: Sql, if_at_least: Sql) -> str:
-    """An entry that moves the balance to ``level`` if it is high enough."""
-    return _entry(account, SET, if_at_least, level)
 
+class Books(dict):
+    """The accounts of one block by name. ``None`` names a blank one that nobody else sees."""
 
-def balance_after(entry: str, before: str) -> str:
-    """SQL for the balance that an entry should leave, for checking a pass against its verdicts."""
-    return f"""CASE
-        WHEN {entry}.action = {TAKE} AND {entry}.held = {UNCLAIMED} AND {before} >= {entry}.amount
-            THEN {before} - {entry}.amount
-        WHEN {entry}.action = {GIVE} AND {entry}.held NOT IN (0, {UNCLAIMED}) AND {before} < {entry}.amount
-            THEN least({before} + {entry}.held, {entry}.level)
-        WHEN {entry}.action = {SET} AND {before} >= {entry}.amount THEN {entry}.level
-        ELSE {before} END"""
+    def open(self, name: str, value: Any) -> Account:
+        if name not in self:
+            self[name] = Account(value, value)
+        return self[name]
 
+    def take_all(self, amounts: Mapping[str, int]) -> bool:
+        """Take from all of several accounts or from none. One that alone refuses remembers the demand."""
+        short = [name for name, amount in amounts.items() if amount > self[name].value]
+        if len(short) <= 1:
+            for name in short or amounts:
+                self[name].take(amounts[name])
+        return not short
 
-def set_balances(balances: DataFrame) -> DataFrame:
-    """Turn rows with an ``account`` and a ``balance`` into entries that set it unconditionally."""
-    entries = balances.selectExpr("* EXCEPT (account, balance)", f"{set_to('account', 'balance', -UNLIMITED)} AS entry")
-    return entries.select("*", "entry.*").drop("entry")
+    def __missing__(self, name: str | None) -> Account:
+        # A rule may reach an account that only an earlier block lists. The next pass corrects its opening.
+        return Account() if name is None else self.open(name, 0)
 
 
-def _post_entry(balance: int, claims: dict, action: int, amount: int, level: int, claim: str | None, held: int) -> int:
-    if action == LOOK:
-        return balance
-    held = claims.get(claim, held)
-    if action == TAKE and held == UNCLAIMED and balance >= amount:
-        balance, held = balance - amount, amount
-    elif action == GIVE and held not in (0, UNCLAIMED) and balance < amount:
-        balance, held = min(balance + held, level), 0
-    elif action == SET and balance >= amount:
-        balance = level
-    if claim is not None:
-        claims[claim] = held
-    return balance
+Rule = Callable[[dict, Books], dict | None]
 
 
-def _cross_block(
-    balance: int, _: dict, opening: int, closing: int, pinned: bool, lowest: int, shortfall: int, refused: int
-) -> int:
-    """Predict how a block that went from ``opening`` to ``closing`` ends if it opens with ``balance``.
+def accounts(*listed: str) -> str:
+    """SQL for a step's ``accounts``, from arrays of ``(name, opening balance)``. Null names are left out."""
+    typed = (f"CAST({entries} AS array<struct<name: string, balance: bigint>>)" for entries in listed)
+    return f"filter(concat({', '.join(typed)}), account -> account.name IS NOT NULL) AS accounts"
 
-    A block is ``pinned`` if its balance was set or capped on the way. Otherwise a lower opening carries
-    through until its ``lowest`` balance hits zero. A higher one carries through if it is less than the
-    least ``shortfall`` of a refused entry, and else goes to the ``refused`` demand first. The prediction
-    only has to be exact for an unchanged opening; a better one saves passes.
-    """
-    shift = balance - opening
-    if pinned:
-        return closing
-    if shift < 0:
-        return closing + max(shift, -max(lowest, 0))
-    return closing + (shift if shift < shortfall else max(shift - refused, 0))
 
-
-def _fold(
-    rows: DataFrame, keys: Sequence[str], order: str, step: Callable[..., int], fields: Sequence[str]
+def _map_groups(
+    rows: DataFrame, keys: list[str], order: list[str], convert: Callable[[Iterable[dict]], Iterable[dict]], ddl: str
 ) -> DataFrame:
-    """Add the balance ``before`` and ``after`` each row, streaming every key's rows through ``step``."""
-
-    def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, balance, memory = None, UNLIMITED, {}
-        for batch in batches:
-            columns = [batch[name].to_numpy(zero_copy_only=False).tolist() for name in (*keys, *fields)]
-            before, after = [], []
-            for key, values in zip(zip(*columns[: len(keys)]), zip(*columns[len(keys) :])):
-                if key != current:
-                    current, balance, memory = key, UNLIMITED, {}
-                before.append(balance)
-                balance = step(balance, memory, *values)
-                after.append(balance)
-            balances = [pa.array(before, pa.int64()), pa.array(after, pa.int64())]
-            yield pa.record_batch([*batch.columns, *balances], names=[*batch.schema.names, "before", "after"])
-
-    schema = StructType(list(rows.schema)).add("before", "long").add("after", "long")
-    return rows.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(fold_partition, schema)
-
-
-def largest_group(rows: DataFrame, key: str) -> int:
-    """The number of rows of the most frequent key."""
-    return rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    """Stream each key's rows, in order, through ``convert``."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+
+    def convert_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*keys))
+        for some in batched((made for _, own in groups for made in convert(own)), _ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(convert_partition, ddl)
+
+
+def _fold(rows: DataFrame, rule: Rule, findings: str, cut_groups: set[int]) -> DataFrame:
+    """Apply the steps of each block, after any rows that tell an ``expected`` opening; these have no ``seq``."""
+
+    def fold_block(own: Iterable[dict]) -> Iterator[dict]:
+        books = Books()
+        for row in own:
+            if row["seq"] is None:
+                books.open(row["account"], json.loads(row["expected"]))
+                continue
+            for account in row["accounts"]:
+                books.open(account["name"], account["balance"])
+            if found := rule(row, books):
+                yield {"seq": row["seq"], **found}
+        if row["group"] in cut_groups:
+            cell = {name: row[name] for name in _CELL}
+            yield from ({**cell, "account": name, "summary": json.dumps(vars(books[name]))} for name in books)
+
+    layout = f"seq long, {findings}, group long, block int, account string, summary string"
+    return _map_groups(rows, _CELL, ["seq", "part"], fold_block, layout)
+
+
+def _carry_balances(summaries: DataFrame) -> DataFrame:
+    """Follow each account through its blocks: what each is ``expected`` to open with, and whether it ``is_stale``."""
+
+    def follow(own: Iterable[dict]) -> Iterator[dict]:
+        for place, row in enumerate(own):
+            account = Account(**json.loads(row["summary"]))
+            if not place:
+                balance = account.opening
+            yield {**row, "expected": json.dumps(balance), "is_stale": balance != account.opening}
+            balance = account.closing_from(balance)
+
+    layout = "group long, block int, account string, summary string, expected string, is_stale boolean"
+    return _map_groups(summaries.select(*_CELL, "account", "summary"), ["account"], ["block"], follow, layout)
+
+
+def _in_blocks(steps: DataFrame, has_links: bool) -> tuple[DataFrame, set[int]]:
+    """Add each step's ``group`` and ``block``; also returns the groups that span blocks, at most one per boundary."""
+    steps = steps.withColumn("group", F.expr("xxhash64(accounts[0].name)"))
+    if has_links:
+        links = steps.selectExpr("group AS a", "explode(transform(accounts, account -> xxhash64(account.name))) AS b")
+        steps = lookup(steps, numbered_components(links).withColumnRenamed("node", "group"), "group").selectExpr(
+            "* EXCEPT (group, component)", "coalesce(component, group) AS group"
+        )
+    steps = with_range_block(steps, "group", "seq", "part")
+    ends = sorted(steps.groupBy("block").agg(F.min("group").alias("first"), F.max("group").alias("last")).collect())
+    return steps, {block.last for block, following in pairwise(ends) if block.last == following.first}
 
 
-class Ledger:
-    """Posts the entries of one backlog, pass after pass.
+def settle(steps: DataFrame, rule: Rule, findings: str) -> DataFrame:
+    """What ``rule`` finds for each step, as ``seq`` and the columns ``findings``, when all are taken in order.
 
-    ``openings`` has an ``account`` and its ``balance``.
+    A step is ordered by ``seq`` and ``part``, and lists its ``accounts`` with the balances that they have
+    before all steps. The rule gets the step and the books; it may use those accounts, and any that it
+    finds named in them. Steps without accounts are skipped, and if all are, no Python runs.
     """
-
-    def __init__(self, openings: DataFrame):
-        self._balances = openings
-        self._openings = set_balances(openings)
-        self._aligned = True
-        self._hot_accounts = self._blocks = self._block_openings = None
-
-    def cut_hot_accounts(self, expected: DataFrame, block_entries: int = BLOCK_ENTRIES) -> None:
-        """Cut the accounts with too many ``expected`` entries into blocks, at quantiles of their ``seq``.
-
-        Blocks are posted in parallel from predicted opening balances, and a pass is final only if
-        each block opened with the balance that the one before it left.
-        """
-        traffic = materialize(expected.select("account", "seq"))
-        sizes = traffic.groupBy("account").count().where(F.col("count") > block_entries)
-        hot, measured = materialize_measured(sizes, entries="sum(count)")
-        if not measured["entries"]:
-            return
-        blocks = min(math.ceil(measured["entries"] / block_entries), MAX_BLOCKS)
-        shares = [block / blocks for block in range(1, blocks)]
-        cuts = sorted(set(lookup(traffic, hot, "account", "left_semi").approxQuantile("seq", shares, 0.1 / blocks)))
-        self._hot_accounts = hot.selectExpr("account", "true AS is_hot")
-        self._blocks = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="seq", outputCol="block")
-        self._block_openings = hot.join(self._balances, "account", "left").selectExpr(
-            "account", f"coalesce(balance, {UNLIMITED}) AS balance", f"explode(sequence(1, {len(cuts)})) AS block"
-        )
-
-    def settle(self, guesses: DataFrame, one_pass: Callable[[DataFrame], DataFrame], is_right: str) -> DataFrame:
-        """Repeat ``one_pass``, which posts once and returns new guesses, until ``is_right`` holds on all rows."""
-        earliest_mistakes = []
-        for pass_no in count(1):
-            guesses, measured = materialize_measured(
-                one_pass(guesses),
-                mistakes=f"count_if(NOT ({is_right}))",
-                earliest=f"min(IF(NOT ({is_right}), seq, NULL))",
-            )
-            log.info("ledger pass %d left %d mistakes", pass_no, measured["mistakes"])
-            if self._aligned and not measured["mistakes"]:
-                break
-            earliest_mistakes = [*earliest_mistakes, measured["earliest"]] if self._aligned else []
-            if earliest_mistakes.count(measured["earliest"]) > _PASSES_PER_MISTAKE:
-                raise RuntimeError(f"request {measured['earliest']} does not settle; is its seq unique?")
-        return guesses
-
-    def post(self, entries: DataFrame) -> DataFrame:
-        """Add the balance ``before`` and ``after`` each entry. Other columns pass through."""
-        if self._hot_accounts is None:
-            posted = _fold(stack([entries, self._openings]), ["account"], "seq", _post_entry, _ENTRY_FIELDS)
-        else:
-            posted = self._post_in_blocks(entries)
-        return posted.where("seq IS NOT NULL").select(*entries.columns, "before", "after")
-
-    def _post_in_blocks(self, entries: DataFrame) -> DataFrame:
-        placed = self._blocks.transform(lookup(entries, self._hot_accounts, "account")).selectExpr(
-            *entries.columns, "IF(is_hot, CAST(block AS int), 0) AS block"
-        )
-        # Opening entries have no seq, which sorts them first.
-        rows = stack([placed, self._openings.withColumn("block", F.lit(0)), set_balances(self._block_openings)])
-        posted = materialize(_fold(rows, ["account", "block"], "seq", _post_entry, _ENTRY_FIELDS))
-
-        refused = f"action = {TAKE} AND before < amount"
-        capped = f"action IN ({GIVE}, {SET}) AND seq IS NOT NULL AND after = level"
-        summary = {
-            "opening": f"coalesce(max(IF(seq IS NULL, after, NULL)), {UNLIMITED})",
-            "closing": "coalesce(max_by(after, seq), max(after))",
-            "pinned": f"block = 0 OR bool_or({capped})",
-            "lowest": "min(after)",
-            "shortfall": f"min(IF({refused}, amount - before, {UNLIMITED}))",
-            "refused": f"sum(IF({refused}, amount, 0))",
-        }
-        blocks = (
-            lookup(posted, self._hot_accounts, "account", "left_semi")
-            .groupBy("account", "block")
-            .agg(*(F.expr(sql).alias(name) for name, sql in summary.items()))
-        )
-        chained = _fold(blocks, ["account"], "block", _cross_block, list(summary)).where("block > 0")
-        chained, measured = materialize_measured(chained, misaligned="count_if(before != opening)")
-        self._block_openings = chained.selectExpr("account", "block", "before AS balance")
-        self._aligned = measured["misaligned"] == 0
-        return posted
+    steps, measured = materialize_measured(steps.where("size(accounts) > 0"), widest="max(size(accounts))")
+    found = [empty_table(steps.sparkSession, f"seq long, {findings}")]
+    if not measured["widest"]:
+        return found[0]
+    steps, cut_groups = _in_blocks(steps, has_links=measured["widest"] > 1)
+
+    due, standing = steps, []
+    for pass_no in count(1):
+        folded, measured = materialize_measured(_fold(due, rule, findings, cut_groups), decided="count(seq)")
+        log.info("ledger pass %d decided %d requests", pass_no, measured["decided"])
+        decided = folded.where("seq IS NOT NULL").select(found[0].columns)
+        if not cut_groups:
+            return decided
+        found.append(decided.withColumn("pass_no", F.lit(pass_no)))
+
+        summaries = stack([*standing, folded.where("seq IS NULL")])
+        carried, measured = materialize_measured(_carry_balances(summaries), stale="count_if(is_stale)")
+        if not measured["stale"]:
+            return latest_version(stack(found), ["seq"], ["pass_no"]).drop("pass_no")
+        stale = materialize(carried.where("is_stale").select(*_CELL).distinct())
+        openings = carried.select(*_CELL, "account", "expected")
+        due = lookup(stack([steps, openings]), stale, _CELL, "left_semi")
+        standing = [lookup(lookup(carried, stale, "group", "left_semi"), stale, _CELL, "left_anti")]

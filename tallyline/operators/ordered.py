@@ -33,12 +33,23 @@ def running(
     aggregates: Mapping[str, Running],
     *,
     inclusive: bool = True,
-    split: bool = True,
 ) -> DataFrame:
-    """Add running sums, minima or maxima per key, up to each row or, if not ``inclusive``, before it.
+    """Add running sums, minima or maxima per key, up to each row or, if not ``inclusive``, before it."""
+    blocks = with_range_block(rows, *keys, *order)
+    return running_in_blocks(blocks, keys, order, aggregates, inclusive=inclusive).drop("block")
+
+
+def running_in_blocks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    aggregates: Mapping[str, Running],
+    *,
+    inclusive: bool = True,
+) -> DataFrame:
+    """``running`` on rows that already have their ``block``, which they keep for a further step.
 
     Where a key continues in another block, an extra row in front carries over the aggregate so far.
-    Turn ``split`` off only where all keys have been measured to be small.
     """
     rows = rows.withColumns({name: value for name, (_, value) in aggregates.items()})
     combined = {name: combine(name) for name, (combine, _) in aggregates.items()}
@@ -47,11 +58,6 @@ def running(
         frame = window.rowsBetween(Window.unboundedPreceding, last_row)
         return {name: aggregate.over(frame) for name, aggregate in combined.items()}
 
-    last_row = 0 if inclusive else -1
-    if not split:
-        return rows.withColumns(over(Window.partitionBy(*keys).orderBy(*order), last_row))
-
-    rows = with_range_block(rows, *keys, *order)
     carried = (
         rows.groupBy(*keys, "block")
         .agg(*(aggregate.alias(name) for name, aggregate in combined.items()))
@@ -61,9 +67,24 @@ def running(
     within_block = Window.partitionBy(*keys, "block").orderBy(F.asc_nulls_first("_is_row"), *order)
     return (
         stack([rows.withColumn("_is_row", F.lit(True)), carried])
-        .withColumns(over(within_block, last_row))
+        .withColumns(over(within_block, 0 if inclusive else -1))
         .where("_is_row")
-        .drop("block", "_is_row")
+        .drop("_is_row")
+    )
+
+
+def running_balance(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], opening: str, change: str, ceiling: str
+) -> DataFrame:
+    """Add each key's ``balance`` after every ``change``, where an increase stops at ``ceiling``.
+
+    What the ceiling has cut off so far is the most by which the plain running sum ever exceeded it.
+    """
+    blocks = with_range_block(rows, *keys, *order)
+    summed = running_in_blocks(blocks, keys, order, {"balance": (F.sum, F.col(change))})
+    excess = F.expr(f"IF({change} > 0, {opening} + balance - {ceiling}, 0)")
+    return running_in_blocks(summed, keys, order, {"_excess": (F.max, excess)}).selectExpr(
+        *rows.columns, f"{opening} + balance - greatest(_excess, 0) AS balance"
     )
 
 

@@ -42,14 +42,13 @@ class ShopTables:
 class Backlog:
     """Order requests with their context.
 
-    ``requests`` has one row per request and ``size`` rows. ``products`` has the stock of those in
+    ``requests`` has one row per request. ``products`` has the stock of those in
     play and says which are ``scarce``: only these could run out if every request were accepted.
     ``stored_lines`` has what the named orders hold of known products. ``restocks`` has the catalog
     edits that set a stock.
     """
 
     requests: DataFrame
-    size: int
     products: DataFrame
     stored_lines: DataFrame
     restocks: DataFrame
@@ -60,16 +59,16 @@ def _products_in_play(products: DataFrame, lines: DataFrame, held: DataFrame, re
     pressure = (
         stack(
             [
-                lines.selectExpr("product_id", "CAST(quantity AS bigint) AS demand"),
+                lines.selectExpr("product_id", "CAST(quantity AS bigint) AS demand", "true AS wanted"),
                 held.selectExpr("product_id", "greatest(-held, 0) AS demand"),
                 restocks.selectExpr("product_id", "stock AS restocked"),
             ]
         )
         .groupBy("product_id")
-        .agg(F.sum("demand").alias("demand"), F.min("restocked").alias("restocked"))
+        .agg(F.sum("demand").alias("demand"), F.min("restocked").alias("restocked"), F.max("wanted").alias("wanted"))
     )
     return pressure.join(products.withColumnRenamed("id", "product_id"), "product_id").selectExpr(
-        "product_id", "price", "status", "stock", "(demand > least(stock, restocked)) <=> true AS scarce"
+        "product_id", "price", "status", "stock", "(wanted AND demand > least(stock, restocked)) <=> true AS scarce"
     )
 
 
@@ -82,7 +81,7 @@ def _carts(lines: DataFrame, products: DataFrame, held: DataFrame, edits: DataFr
         lines = with_edited_values(timeline, edited).where("line_no IS NOT NULL").drop(*edited)
         as_edited = {name: F.coalesce(f"edited_{name}", name) for name in edited}
     resolved = lookup(lookup(lines, products, "product_id"), held, ["order_id", "product_id"]).withColumns(as_edited)
-    line = "struct(line_no, product_id, quantity, earlier, total, price, scarce, held)"
+    line = "struct(line_no, product_id, quantity, earlier, total, price, stock, scarce, held)"
     return resolved.groupBy("seq").agg(
         F.expr(f"sort_array(collect_list({line})) AS lines"),
         F.expr(f"CAST(sum(price * quantity) AS {AMOUNT}) AS subtotal"),
@@ -127,11 +126,10 @@ def _checked(requests: DataFrame) -> DataFrame:
 
 
 def _orders(shop_orders: DataFrame, requests: DataFrame) -> DataFrame:
-    """The stored orders, each with the ``cancel_seq`` of its owner's first cancellation."""
-    cancellations = (
-        requests.where("operation = 'CANCEL_ORDER'")
-        .groupBy("order_id", F.col("user_id").alias("owner_id"))
-        .agg(F.min("seq").alias("cancel_seq"))
+    """The stored orders, with the ``cancel_seq`` of the owner's first cancellation and whether it ``is_amended``."""
+    changes = requests.groupBy("order_id", F.col("user_id").alias("owner_id")).agg(
+        F.expr("min(IF(operation = 'CANCEL_ORDER', seq, NULL)) AS cancel_seq"),
+        F.expr("bool_or(operation = 'UPDATE_ORDER') AS is_amended"),
     )
     orders = shop_orders.selectExpr(
         "id AS order_id",
@@ -139,7 +137,7 @@ def _orders(shop_orders: DataFrame, requests: DataFrame) -> DataFrame:
         "status AS order_status",
         "struct(promo_code_id, discount_amount, total_amount) AS stored_amounts",
     )
-    return orders.join(cancellations, ["order_id", "owner_id"], "left")
+    return orders.join(changes, ["order_id", "owner_id"], "left")
 
 
 def _with_promo(requests: DataFrame, promo_codes: DataFrame) -> DataFrame:
@@ -161,6 +159,7 @@ def _verdicts_so_far(joined: DataFrame, cooldown: timedelta) -> DataFrame:
         *("seq", "requested_at", "operation", "is_valid", "errors", "user_id", "order_id", "stored_amounts"),
         *("lines", "subtotal", "promo_id", "discount_type", "discount_value", "max_uses", "current_uses"),
         "too_soon",
+        "is_amended",
         "(attempts > 1) <=> true AS is_repeated",
         "(busy_until > seq) <=> true AS has_open_order",
         f"IF(order_id IS NULL, NULL, {ACCESS_ERROR}) AS access_error",
@@ -173,9 +172,7 @@ def _verdicts_so_far(joined: DataFrame, cooldown: timedelta) -> DataFrame:
 
 def prepare_backlog(tables: ShopTables, requests: DataFrame, edits: DataFrame | None, cooldown: timedelta) -> Backlog:
     """Validate order requests and join each to all that it needs from the tables and the catalog ``edits``."""
-    requests, counted = materialize_measured(
-        _checked(requests), requests="count(*)", with_order="count(order_id)", with_cart="count(cart)"
-    )
+    requests, counted = materialize_measured(_checked(requests), with_order="count(order_id)", with_cart="count(cart)")
     # A constant false filter makes the optimizer drop the tables for which no request has any use.
     any_order, any_cart = F.lit(counted["with_order"] > 0), F.lit(counted["with_cart"] > 0)
     changes = requests.where("order_id IS NOT NULL").where(any_order)
@@ -192,5 +189,5 @@ def prepare_backlog(tables: ShopTables, requests: DataFrame, edits: DataFrame |
     joined = lookup(joined, _users(requests, orders, tables.user_operations).where(any_cart), ["user_id", "operation"])
     joined = _with_promo(lookup(joined, orders.where(any_order), "order_id"), tables.promo_codes)
     prepared = materialize(_verdicts_so_far(joined, cooldown))
-    stored_lines = lookup(held, products.select("product_id", "scarce"), "product_id", "inner")
-    return Backlog(prepared, counted["requests"], products, stored_lines, restocks)
+    stored_lines = lookup(held, products.select("product_id", "stock", "scarce"), "product_id", "inner")
+    return Backlog(prepared, products, stored_lines, restocks)

@@ -16,8 +16,6 @@ PRODUCT_OPERATIONS = ("CREATE_PRODUCT", "UPDATE_PRODUCT", "ARCHIVE_PRODUCT")
 PRODUCT_FIELDS = ("name", "description", "price", "stock", "category", "status")
 TRACKED_FIELDS = ("price", "category", "status")
 
-_MAX_STOCK = 2**31 - 1
-
 
 def validate_product_requests(requests: DataFrame) -> DataFrame:
     """Check catalog requests. A creation needs every field but the description; a patch needs none."""
@@ -93,20 +91,20 @@ def product_edits(decided: DataFrame) -> DataFrame:
 def apply_edits(products: DataFrame, edits: DataFrame) -> DataFrame:
     """The catalog after ``edits``: each field has its last non-null value, ``updated_at`` the last edit's time.
 
-    Edits may carry a ``stock_change`` too; these are added to the resulting stock.
+    Edits may carry a ``stock_change`` too. These are added to the resulting stock, which then becomes
+    a ``bigint``, since returns can lift it past the largest ``int``.
     """
-    changes_stock = "stock_change" in edits.columns
     merged = [
         f"max_by({name}, IF({name} IS NULL, NULL, seq)) AS {name}" for name in PRODUCT_FIELDS if name in edits.columns
     ]
-    merged += [
-        "max_by(requested_at, seq) AS updated_at",
-        f"{'sum(stock_change)' if changes_stock else '0L'} AS stock_change",
-    ]
-    patches = edits.groupBy(F.col("product_id").alias("id")).agg(*map(F.expr, merged))
+    merged.append("max_by(requested_at, seq) AS updated_at")
+    by_product = edits.groupBy(F.col("product_id").alias("id"))
+    if "stock_change" not in edits.columns:
+        return patch_rows(products, by_product.agg(*map(F.expr, merged)))
+    patches = by_product.agg(*map(F.expr, merged), F.sum("stock_change").alias("stock_change"))
     return (
         patch_rows(products.withColumn("stock_change", F.lit(0)), patches)
-        .withColumn("stock", F.expr(f"CAST(least(stock + stock_change, {_MAX_STOCK}) AS int)"))
+        .withColumn("stock", F.col("stock") + F.col("stock_change"))
         .drop("stock_change")
     )
 

@@ -1,13 +1,14 @@
-"""Step two of replaying order requests: settle what they compete for, in passes over a ledger.
+"""Step two of replaying order requests: settle what they compete for, in a ledger.
 
-Three kinds of account are involved. A scarce product's balance is its stock. A promo's is the number
-of uses left. A user has one account per operation type, whose balance is the ``stamp`` of their last
-success: the time from then to a far horizon, so that "long enough ago" reads "balance high enough".
+A scarce product's account holds its stock, and a scarce promo's the uses left. A user who tries an
+operation several times has an account with the time of their last success. An order that is amended
+has one with what its last accepted change left.
 
 A request is accepted if it is ``admissible``, which the backlog already knows, and no account refuses it.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,183 +16,124 @@ from pyspark.sql import functions as F
 from tallyline.functions.times import epoch_micros
 from tallyline.operators import ledger
 from tallyline.operators.joins import lookup, stack
-from tallyline.operators.ledger import GIVE, LOOK, UNLIMITED
-from tallyline.operators.ordered import running
 from tallyline.operators.shop.backlog import Backlog
-from tallyline.sources.scratch import materialize_together
+from tallyline.session import ship_with_tasks
 
-_HORIZON_MICROS = UNLIMITED // 4
+ship_with_tasks(__name__)
 
-_PROMO_ACCOUNT = "'promo ' || promo_id"
-_USER_ACCOUNT = "operation || ' ' || user_id"
+_FINDINGS = (
+    "repeats_too_soon boolean, ordered_before boolean, missing map<string, bigint>, promo_used_up boolean, "
+    "last_update_seq bigint, lost_promo boolean"
+)
 
-_IS_NEW = "operation = 'CREATE_ORDER'"
-_IS_ACCEPTED = "admissible AND size(refusals) = 0"
-_NO_REFUSALS = "CAST(array() AS array<struct<kind: string, account: string, missing: bigint>>)"
 
-# A user gets at most one new order, so all their attempts share one claim.
-_NEW_ORDER_CLAIM = f"IF({_IS_NEW}, {_USER_ACCOUNT}, NULL)"
+def _request_steps(requests: DataFrame) -> DataFrame:
+    """The requests with their accounts and the scarce products that they have ``wanted``.
 
-
-def _contenders(backlog: Backlog) -> DataFrame:
-    """The requests that read or move a balance, with only the columns that the passes need.
-
-    ``wanted`` maps the cart's scarce products to their quantities, and ``stored`` maps them to what
-    the stored order holds. A request that changes no stored order gets an ``order_id`` of its own.
+    A promo is scarce if the new orders alone could use it up.
     """
-
-    def per_scarce_product(quantity: str) -> str:
-        chosen = "filter(coalesce(lines, array()), line -> passes_guards AND line.scarce AND line.earlier = 0)"
-        return f"map_from_entries(transform({chosen}, line -> (line.product_id, CAST({quantity} AS bigint))))"
-
     passes_guards = F.expr("NOT has_open_order AND access_error IS NULL AND product_error IS NULL")
-    has_account = "user_id IS NOT NULL OR promo_id IS NOT NULL OR size(wanted) > 0"
+    requests = requests.where("is_valid AND NOT too_soon").withColumn("passes_guards", passes_guards)
+    uses_left = "max(max_uses - greatest(current_uses, 0))"
+    scarce_promos = (
+        requests.where("passes_guards AND operation != 'CANCEL_ORDER'")
+        .groupBy("promo_id")
+        .agg(F.expr(f"count_if(operation = 'CREATE_ORDER') >= {uses_left} AS promo_is_scarce"))
+        .where("promo_is_scarce")
+    )
+    scarce_lines = "filter(coalesce(lines, array()), line -> passes_guards AND line.scarce AND line.earlier = 0)"
     return (
-        backlog.requests.where("is_valid AND NOT too_soon")
-        .withColumns({"stamp": _HORIZON_MICROS - epoch_micros("requested_at"), "passes_guards": passes_guards})
+        lookup(requests, scarce_promos, "promo_id")
+        .withColumn("micros", epoch_micros("requested_at"))
         .selectExpr(
             "seq",
             "operation",
-            "IF(is_repeated, user_id, NULL) AS user_id",
-            "stamp",
-            f"passes_guards AND (NOT {_IS_NEW} OR promo_error IS NULL) AS admissible",
-            "coalesce(IF(passes_guards, order_id, NULL), CAST(seq AS string)) AS order_id",
-            f"{per_scarce_product('line.total')} AS wanted",
-            f"{per_scarce_product('coalesce(line.held, 0)')} AS stored",
-            "IF(passes_guards, promo_id, NULL) AS promo_id",
+            "micros",
+            "passes_guards AND (operation != 'CREATE_ORDER' OR promo_error IS NULL) AS admissible",
             "operation = 'UPDATE_ORDER' AND promo_error IS NULL AS may_keep_promo",
             "max_uses",
+            "order_id",
+            "IF(is_repeated, operation || ' ' || user_id, NULL) AS user_account",
+            "IF(passes_guards AND is_amended, 'order ' || order_id, NULL) AS order_account",
+            "IF(passes_guards AND promo_is_scarce, 'promo ' || promo_id, NULL) AS promo_account",
+            f"transform({scarce_lines}, line -> struct(line.product_id, line.total, line.held)) AS wanted",
+            ledger.accounts(
+                f"transform({scarce_lines}, line -> (line.product_id, line.stock))",
+                "array((promo_account, CAST(max_uses AS bigint) - current_uses))",
+                "array((user_account, NULL))",
+                "array((order_account, NULL))",
+            ),
         )
-        .where(f"{has_account} OR admissible AND NOT {_IS_NEW}")
-    )
-
-
-def _opening_balances(backlog: Backlog) -> DataFrame:
-    stock = backlog.products.where("scarce").selectExpr("product_id AS account", "stock AS balance")
-    uses = backlog.requests.selectExpr(f"{_PROMO_ACCOUNT} AS account", "max_uses - current_uses AS balance")
-    return stock.unionByName(uses.dropna().distinct())
-
-
-def _with_order_state(verdicts: DataFrame, has_hot_order: bool) -> DataFrame:
-    """Add what earlier verdicts did to each request's order: its ``last_update`` and whether it ``lost_promo``."""
-    drops_promo = f"{_IS_ACCEPTED} AND NOT (may_keep_promo AND uses_left > 0)"
-    earlier = {
-        "last_update": (F.max, F.expr(f"IF({_IS_ACCEPTED}, struct(seq, map_entries(wanted) AS lines), NULL)")),
-        "lost_promo": (F.max, F.expr(f"IF({drops_promo}, true, NULL)")),
-    }
-    return running(verdicts, ["order_id"], ["seq"], earlier, inclusive=False, split=has_hot_order)
-
-
-def _intents(rows: DataFrame, kind: str, entry: str) -> DataFrame:
-    """One entry per row, as it is posted if its request is accepted."""
-    return rows.selectExpr("seq", "admissible", "refusals", f"'{kind}' AS kind", f"{entry} AS intent")
-
-
-def _user_intents(guesses: DataFrame, cooldown_micros: int) -> DataFrame:
-    # A new order stays open for the rest of the backlog, so only an untouched account admits one.
-    needed = f"IF({_IS_NEW}, {UNLIMITED}, stamp + {cooldown_micros})"
-    return _intents(guesses.where("user_id IS NOT NULL"), "user", ledger.set_to(_USER_ACCOUNT, "stamp", needed))
-
-
-def _promo_intents(guesses: DataFrame) -> DataFrame:
-    use = ledger.take(_PROMO_ACCOUNT, 1, claim=_NEW_ORDER_CLAIM)
-    # An amendment that otherwise qualifies gives up its use only if no other is left.
-    free = ledger.give(
-        _PROMO_ACCOUNT,
-        held="IF(lost_promo, 0, 1)",
-        ceiling="max_uses",
-        claim="order_id",
-        if_below=f"IF(may_keep_promo, 1, {UNLIMITED})",
     )
-    return _intents(guesses.where("promo_id IS NOT NULL"), "promo", f"IF({_IS_NEW}, {use}, {free})")
-
 
-def _stock_intents(guesses: DataFrame, stored_lines: DataFrame) -> DataFrame:
-    """A request takes what it wants beyond what its order holds, and gives back what it no longer wants."""
-    take = ledger.take("product_id", "quantity - coalesce(held, 0)", claim=_NEW_ORDER_CLAIM)
-    free = ledger.give("product_id", "held")
-    holdings = "coalesce(map_from_entries(last_update.lines), stored)"
-    compared = f"map_zip_with(wanted, {holdings}, (product, quantity, held) -> struct(quantity, held))"
-    own = guesses.selectExpr("*", f"explode({compared}) AS (product_id, line)").select("*", "line.*")
 
-    # The other stored lines are joined, not carried along: no validation bounds their number.
-    first_changes = guesses.where(f"{_IS_ACCEPTED} AND NOT {_IS_NEW} AND last_update IS NULL")
-    dropped = lookup(stored_lines, first_changes, "order_id", "inner").where("NOT map_contains_key(wanted, product_id)")
-    return stack([_intents(own, "stock", f"IF(quantity IS NULL, {free}, {take})"), _intents(dropped, "stock", free)])
+def _stock_steps(backlog: Backlog, requests: DataFrame) -> DataFrame:
+    """The catalog's restocks, and the stored lines that a request frees if it is the first to change its order.
 
-
-def _entries(guesses: DataFrame, stored_lines: DataFrame, cooldown_micros: int) -> DataFrame:
-    """The entries of all requests. One acts only if no other account refuses its request; else it looks."""
-    intents = [_user_intents(guesses, cooldown_micros), _promo_intents(guesses), _stock_intents(guesses, stored_lines)]
-    acts = "admissible AND forall(refusals, refusal -> refusal.account = intent.account)"
-    return (
-        stack(intents)
-        .selectExpr("seq", "kind", "intent.*", f"{acts} AS acts")
-        .selectExpr("* EXCEPT (action, acts)", "action AS intended_action", f"IF(acts, action, {LOOK}) AS action")
+    Those lines are steps of their own, right behind the request, since no validation bounds their number.
+    """
+    freed = (
+        lookup(backlog.stored_lines.where("scarce"), requests.where("admissible"), "order_id", "inner")
+        .where("NOT array_contains(wanted.product_id, product_id)")
+        .selectExpr("seq", "'FREE_LINE' AS operation", "product_id", "stock", "held AS units", "order_account")
     )
-
-
-def _findings(posted: DataFrame) -> DataFrame:
-    """Per request, the balances that it met, and whether all or none of its entries took effect."""
-    refused = f"intended_action != {GIVE} AND before < amount"
-    return (
-        posted.where("kind IS NOT NULL")
-        .selectExpr("*", "struct(intended_action AS action, amount, level, held) AS intent")
-        .groupBy("seq")
-        .agg(
-            F.expr(f"collect_list(IF({refused}, struct(kind, account, amount - before AS missing), NULL)) AS refusals"),
-            F.expr("max(IF(kind = 'user', before, NULL)) AS last_stamp"),
-            F.expr("max(IF(kind = 'promo', before, NULL)) AS uses_left"),
-            F.expr("max(IF(kind = 'promo', after, NULL)) AS uses_left_after"),
-            F.expr(f"bool_and(after = {ledger.balance_after('intent', 'before')}) AS all_applied"),
-            F.expr("bool_and(after = before) AS none_applied"),
-        )
+    restocks = backlog.restocks.selectExpr("seq", "'RESTOCK' AS operation", "product_id", "stock AS units")
+    restocks = lookup(restocks, backlog.products.where("scarce").select("product_id", "stock"), "product_id", "inner")
+    return stack([freed, restocks]).selectExpr(
+        "* EXCEPT (product_id, stock)",
+        "product_id AS part",
+        ledger.accounts("array((product_id, stock))", "array((order_account, NULL))"),
     )
 
 
-def settle_contention(backlog: Backlog, cooldown: timedelta, block_entries: int) -> DataFrame:
+def _decide(request: dict, books: ledger.Books, cooldown_micros: int) -> dict:
+    user, order, promo = (books[request[f"{kind}_account"]] for kind in ("user", "order", "promo"))
+    is_new, has_promo = request["operation"] == "CREATE_ORDER", request["promo_account"] is not None
+    wanted = {line["product_id"]: line["total"] for line in request["wanted"]}
+    last = order.value or {"holds": {line["product_id"]: line["held"] or 0 for line in request["wanted"]}}
+    needed = {product: units - last["holds"].get(product, 0) for product, units in wanted.items()}
+    found = {
+        "repeats_too_soon": user.value is not None and request["micros"] - user.value < cooldown_micros,
+        "ordered_before": user.value is not None and is_new,
+        "missing": {name: units - books[name].value for name, units in needed.items() if units > books[name].value},
+        "promo_used_up": has_promo and promo.value <= 0,
+        "last_update_seq": last.get("seq"),
+        "lost_promo": last.get("lost_promo", False),
+    }
+    if not request["admissible"] or found["repeats_too_soon"] or found["ordered_before"]:
+        return found
+
+    if is_new and has_promo:
+        needed[request["promo_account"]] = 1
+    if books.take_all(needed):
+        user.set(request["micros"])
+        for product in last["holds"].keys() - wanted.keys():
+            books[product].give(last["holds"][product])
+        drops_promo = not is_new and (found["promo_used_up"] or not request["may_keep_promo"])
+        if drops_promo and has_promo and not found["lost_promo"]:
+            promo.give(1, request["max_uses"])
+        changes = {"seq": request["seq"], "holds": wanted, "lost_promo": drops_promo or found["lost_promo"]}
+        order.set({"first_seq": request["seq"], **last, **changes})
+    return found
+
+
+def _apply(step: dict, books: ledger.Books, cooldown_micros: int) -> dict | None:
+    if step["operation"] == "RESTOCK":
+        books[step["part"]].set(step["units"])
+    elif step["operation"] != "FREE_LINE":
+        return _decide(step, books, cooldown_micros)
+    elif not step["order_account"] or (books[step["order_account"]].value or {}).get("first_seq") == step["seq"]:
+        books[step["part"]].give(step["units"])
+    return None
+
+
+def settle_contention(backlog: Backlog, cooldown: timedelta) -> DataFrame:
     """What each competing request meets when all are taken one at a time by ``seq``.
 
     Returns, by ``seq``: whether an earlier success of the user makes it ``repeats_too_soon`` or
-    means that they ``ordered_before``; the units ``missing`` per product; the promo's ``uses_left``
-    before and ``uses_left_after``; and for its order the ``last_update_seq`` and whether it ``lost_promo``.
+    means that they ``ordered_before``; the units ``missing`` per product; whether the ``promo_used_up``;
+    and for its order the ``last_update_seq`` and whether it ``lost_promo``.
     """
-    cooldown_micros = cooldown // timedelta(microseconds=1)
-    contenders = _contenders(backlog)
-    has_hot_order = backlog.size > block_entries and ledger.largest_group(contenders, "order_id") > block_entries
-    all_succeed = contenders.selectExpr("*", f"{_NO_REFUSALS} AS refusals", "1 AS uses_left")
-    first_guesses, stored_lines, openings = materialize_together(
-        _with_order_state(all_succeed, has_hot_order), backlog.stored_lines.where("scarce"), _opening_balances(backlog)
-    )
-    restocks = ledger.set_balances(backlog.restocks.selectExpr("product_id AS account", "seq", "stock AS balance"))
-
-    def entries(guesses: DataFrame) -> DataFrame:
-        return stack([_entries(guesses, stored_lines, cooldown_micros), restocks])
-
-    accounts = ledger.Ledger(openings)
-    if backlog.size > block_entries:
-        accounts.cut_hot_accounts(entries(first_guesses), block_entries)
-
-    def one_pass(guesses: DataFrame) -> DataFrame:
-        guessed = f"struct({_IS_ACCEPTED} AS accepted, last_update.seq, lost_promo) AS guessed"
-        verdicts = (
-            guesses.selectExpr(*contenders.columns, guessed)
-            .join(_findings(accounts.post(entries(guesses))), "seq", "left")
-            .withColumn("refusals", F.expr(f"coalesce(refusals, {_NO_REFUSALS})"))
-        )
-        return _with_order_state(verdicts, has_hot_order)
-
-    # An order's stored lines were only freed if its request had been guessed to succeed.
-    had_its_effect = f"IF({_IS_ACCEPTED}, all_applied AND (guessed.accepted OR {_IS_NEW}), none_applied)"
-    saw_its_order = "guessed.seq <=> last_update.seq AND guessed.lost_promo <=> lost_promo"
-    short = "filter(refusals, refusal -> refusal.kind = 'stock')"
-    return accounts.settle(first_guesses, one_pass, f"{had_its_effect} AND {saw_its_order}").selectExpr(
-        "seq",
-        f"last_stamp < stamp + {cooldown_micros} AS repeats_too_soon",
-        f"{_IS_NEW} AND last_stamp < {UNLIMITED} AS ordered_before",
-        f"map_from_arrays({short}.account, {short}.missing) AS missing",
-        "uses_left",
-        "uses_left_after",
-        "last_update.seq AS last_update_seq",
-        "lost_promo",
-    )
+    requests = _request_steps(backlog.requests)
+    steps = stack([requests.drop("order_id"), _stock_steps(backlog, requests)])
+    return ledger.settle(steps, partial(_apply, cooldown_micros=cooldown // timedelta(microseconds=1)), _FINDINGS)

@@ -26,14 +26,9 @@ def _catalog(products: DataFrame, movements: DataFrame, catalog_decisions: DataF
     return apply_edits(products, stack([edits, lasting])).unionByName(new_products(catalog_decisions))
 
 
-def _promos(promos: DataFrame, accepted: DataFrame) -> DataFrame:
-    keeps_promo = "operation = 'UPDATE_ORDER' AND promo_code_id IS NOT NULL"
-    counters = (
-        accepted.where(f"counted_promo_id IS NOT NULL AND NOT ({keeps_promo})")
-        .groupBy(F.col("counted_promo_id").alias("id"))
-        .agg(F.expr("max_by(promo_uses_after, seq) AS current_uses"))
-    )
-    return patch_rows(promos, counters)
+def _promos(promos: DataFrame, promo_uses: DataFrame) -> DataFrame:
+    by_promo = promo_uses.groupBy(F.col("promo_id").alias("id"))
+    return patch_rows(promos, by_promo.agg(F.expr("max_by(promo_uses_after, seq) AS current_uses")))
 
 
 def _created_orders(created: DataFrame) -> DataFrame:
@@ -71,11 +66,13 @@ def _operations(accepted: DataFrame) -> DataFrame:
 
 
 def _outcomes(decisions: OrderDecisions) -> DataFrame:
+    zero_if_none = ("units_returned", "discount_amount")
     returned = decisions.movements.groupBy("seq").agg(F.sum("returned").alias("units_returned"))
     return (
-        decisions.outcomes.drop("lines", "counted_promo_id")
+        decisions.outcomes.drop("lines")
+        .join(decisions.promo_uses.drop("promo_id"), "seq", "left")
         .join(returned, "seq", "left")
-        .withColumn("units_returned", F.expr("IF(outcome = 'OK', coalesce(units_returned, 0), NULL)"))
+        .withColumns({name: F.expr(f"IF(outcome = 'OK', coalesce({name}, 0), NULL)") for name in zero_if_none})
     )
 
 
@@ -85,7 +82,7 @@ def shop_change(tables: ShopTables, decisions: OrderDecisions, catalog_decisions
     created = accepted.where("operation = 'CREATE_ORDER'")
     replace = {
         "products": _catalog(tables.products, decisions.movements, catalog_decisions),
-        "promo_codes": _promos(tables.promo_codes, accepted),
+        "promo_codes": _promos(tables.promo_codes, decisions.promo_uses),
     }
     append = {"order_outcomes": _outcomes(decisions)}
     if catalog_decisions is not None:

@@ -6,6 +6,7 @@ names the outcomes. ``effects`` derives the new tables from them.
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 from tallyline.functions.ids import request_uuid
 from tallyline.functions.money import discount_and_total
 from tallyline.operators.joins import lookup, stack
-from tallyline.operators.ledger import BLOCK_ENTRIES
+from tallyline.operators.ordered import running_balance
 from tallyline.operators.shop.backlog import Backlog, ShopTables, prepare_backlog
 from tallyline.operators.shop.carts import shortage_sql
 from tallyline.operators.shop.catalog import product_edits
 from tallyline.operators.shop.contention import settle_contention
 from tallyline.operators.shop.guards import COOLDOWN
+from tallyline.session import run_together
 from tallyline.sources.scratch import materialize, materialize_measured
 
 # The first refusal that applies. Each condition is null or false for the operations that lack it.
@@ -29,7 +31,7 @@ _OUTCOME = """CASE
     WHEN access_error IS NOT NULL THEN access_error
     WHEN product_error IS NOT NULL THEN product_error
     WHEN size(missing) > 0 THEN 'INSUFFICIENT_STOCK'
-    WHEN operation = 'CREATE_ORDER' AND uses_left <= 0 THEN 'PROMO_CODE_INVALID'
+    WHEN operation = 'CREATE_ORDER' AND promo_used_up THEN 'PROMO_CODE_INVALID'
     WHEN operation = 'CREATE_ORDER' AND promo_error IS NOT NULL THEN promo_error
     ELSE 'OK' END"""
 
@@ -46,17 +48,19 @@ class OrderDecisions:
 
     ``outcomes`` has one row per request; an accepted one has its order's id, promo, amounts and
     ``lines`` afterwards, a refused one its ``errors`` or ``shortages``. ``movements`` has the units
-    that each accepted request has ``taken`` and ``returned`` per product. ``accepted`` holds the
-    operations of which at least one request succeeded.
+    that each accepted request has ``taken`` and ``returned`` per product, and ``promo_uses`` the
+    counter after each one that moves it. ``accepted`` holds the operations of which any request succeeded.
     """
 
     outcomes: DataFrame
     movements: DataFrame
+    promo_uses: DataFrame
     accepted: frozenset[str]
 
 
 def _judge(backlog: Backlog, contention: DataFrame) -> DataFrame:
-    has_promo = "promo_id IS NOT NULL AND promo_error IS NULL AND uses_left > 0 AND lost_promo IS NULL"
+    had_promo = "promo_id IS NOT NULL AND lost_promo IS NOT TRUE"
+    has_promo = f"{had_promo} AND promo_error IS NULL AND promo_used_up IS NOT TRUE"
     discount, total = discount_and_total(F.expr(has_promo))
     amounts = F.struct(
         F.expr(f"IF({has_promo}, promo_id, NULL) AS promo_code_id"),
@@ -65,13 +69,12 @@ def _judge(backlog: Backlog, contention: DataFrame) -> DataFrame:
     )
     shortage = shortage_sql("line", "(line.total - try_element_at(missing, line.product_id))")
     shortages = f"array_compact(transform(lines, line -> {shortage}))"
-    moves_counter = "uses_left_after IS NOT NULL AND lost_promo IS NULL"
+    moves_counter = f"{had_promo} AND NOT (operation = 'UPDATE_ORDER' AND {has_promo})"
     if_accepted = {
         "order_id": "coalesce(order_id, new_id)",
         "lines": _ORDER_LINES,
         "amounts": "IF(operation = 'CANCEL_ORDER', stored_amounts, amounts)",
-        "counted_promo_id": f"IF({moves_counter}, promo_id, NULL)",
-        "promo_uses_after": f"IF({moves_counter}, CAST(max_uses - uses_left_after AS int), NULL)",
+        "counter": f"IF({moves_counter}, struct(promo_id, current_uses), NULL)",
         "last_update_seq": "last_update_seq",
     }
     return (
@@ -105,13 +108,22 @@ def _movements(accepted: DataFrame, stored_lines: DataFrame) -> DataFrame:
     return stack(moved).groupBy(*request, "product_id").agg(*sums)
 
 
+def _promo_uses(judged: DataFrame) -> DataFrame:
+    """A new order adds a use, and other requests return one, down to 0. Negated, that floor is a ceiling."""
+    moves = judged.where("counter IS NOT NULL").selectExpr(
+        "seq", "counter.promo_id", "-counter.current_uses AS opening", "IF(operation = 'CREATE_ORDER', -1, 1) AS change"
+    )
+    counted = running_balance(moves, ["promo_id"], ["seq"], "opening", "change", ceiling="0")
+    return counted.selectExpr("seq", "promo_id", "CAST(-balance AS int) AS promo_uses_after")
+
+
 def _with_final_amounts(judged: DataFrame) -> DataFrame:
     """Spread out the ``amounts``. A cancelled order keeps those of its last amendment, if it had one."""
     updates = judged.where("outcome = 'OK' AND operation = 'UPDATE_ORDER'")
     return (
         lookup(judged, updates.selectExpr("seq AS last_update_seq", "amounts AS amended"), "last_update_seq")
         .withColumn("amounts", F.expr("IF(operation = 'CANCEL_ORDER', coalesce(amended, amounts), amounts)"))
-        .selectExpr("* EXCEPT (amounts, amended, last_update_seq)", "amounts.*")
+        .selectExpr("* EXCEPT (amounts, amended, counter, last_update_seq)", "amounts.*")
     )
 
 
@@ -121,14 +133,14 @@ def decide_orders(
     catalog_decisions: DataFrame | None = None,
     *,
     cooldown: timedelta = COOLDOWN,
-    block_entries: int = BLOCK_ENTRIES,
 ) -> OrderDecisions:
     """Decide any mix of order requests by ``seq``, each seeing the earlier ones and ``catalog_decisions``."""
     edits = None if catalog_decisions is None else product_edits(catalog_decisions)
     backlog = prepare_backlog(tables, requests, edits, cooldown)
     judged, measured = materialize_measured(
-        _judge(backlog, settle_contention(backlog, cooldown, block_entries)),
+        _judge(backlog, settle_contention(backlog, cooldown)),
         accepted="collect_set(IF(outcome = 'OK', operation, NULL))",
     )
-    movements = materialize(_movements(judged.where("outcome = 'OK'"), backlog.stored_lines))
-    return OrderDecisions(_with_final_amounts(judged), movements, frozenset(measured["accepted"]))
+    movements = _movements(judged.where("outcome = 'OK'"), backlog.stored_lines)
+    effects = run_together(judged.sparkSession, [partial(materialize, movements), partial(_promo_uses, judged)])
+    return OrderDecisions(_with_final_amounts(judged), *effects, frozenset(measured["accepted"]))

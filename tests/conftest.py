@@ -1,5 +1,6 @@
 """The Spark session and the sample data that the tests share."""
 
+import logging
 import os
 from pathlib import Path
 
@@ -22,11 +23,32 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample("sf0.1")
+
+
+@pytest.fixture
+def many_blocks(spark):
+    """Keeps Spark from merging small partitions, so that little data takes the same course as much."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def ledger_passes(caplog):
+    """A function that tells how many requests each pass of the ledger has decided."""
+    caplog.set_level(logging.INFO, "tallyline.operators.ledger")
+    return lambda: [record.args[1] for record in caplog.records if record.name == "tallyline.operators.ledger"]

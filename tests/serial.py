@@ -246,6 +246,7 @@ class Shop(Service):
         self._free_use(promo)
         return {
             "outcome": "OK",
+            "discount_amount": order["discount_amount"] or 0,
             "total_amount": order["total_amount"],
             "units_returned": sum(self._held(order).values()),
             "promo_uses_after": promo and promo["current_uses"],

@@ -1,6 +1,5 @@
 """Seat and booking requests in bulk give the same outcomes and tables as one at a time."""
 
-import logging
 from functools import partial
 
 import pytest
@@ -12,7 +11,7 @@ from tallyline.sources.snapshots import SnapshotStore
 from tallyline.sources.tables import read_requests, read_table
 from tests.builders import LONG_AGO, at, booking, crowded_flights, flight, in_order, passenger, reservation
 from tests.serial import Airline, is_uuid
-from tests.support import add_file, assert_same_rows, by_key, make_data, rows_of
+from tests.support import add_file, assert_same_rows, by_key, make_data, rows_of, settings
 
 JOBS = [
     (bookings.reserve_seats, ["RESERVE_SEATS"]),
@@ -41,9 +40,9 @@ def assert_job_is_serial(spark, job, operations, data_dir, output_dir) -> None:
         assert_same_rows(renamed, expected, column_names(table)[table == "seat_reservations" :])
 
 
-def decide(spark, data_dir, **options):
+def decide(spark, data_dir):
     tables = FlightTables.read(partial(read_table, spark, data_dir))
-    return decide_seat_requests(tables, read_requests(spark, data_dir, *SEAT_OPERATIONS), **options)
+    return decide_seat_requests(tables, read_requests(spark, data_dir, *SEAT_OPERATIONS))
 
 
 @pytest.mark.parametrize("job, operations", JOBS)
@@ -57,20 +56,26 @@ def test_crowded_backlog(spark, tmp_path, seed):
     assert_job_is_serial(spark, bookings.replay_flight_requests, SEAT_OPERATIONS, data_dir, tmp_path / "out")
 
 
-def test_hot_flights_and_ids_cut_into_blocks(spark, tmp_path):
+def test_hot_flights_and_ids_cut_into_blocks(spark, tmp_path, many_blocks):
     data_dir = make_data(tmp_path, **crowded_flights(4, size=200))
     expected = Airline(data_dir).apply(*SEAT_OPERATIONS)
-    assert_same_rows(decide(spark, data_dir, block_entries=15), expected, ["seq", "outcome", "seats_left"])
+    assert_same_rows(decide(spark, data_dir), expected, ["seq", "outcome", "seats_left"])
 
 
-def test_many_blocks_of_a_sold_out_flight_need_few_passes(spark, tmp_path, caplog):
+def test_only_a_scarce_flight_is_folded_and_its_blocks_need_few_passes(spark, tmp_path, many_blocks, ledger_passes):
     # The last seat fits no request, so it has to be carried through some thirty blocks.
-    requests = in_order(*({"operation": "CREATE_BOOKING", **passenger(1, seats=2)} for _ in range(1000)))
-    data_dir = make_data(tmp_path, flights=[flight(1, seats=777)], api_requests=requests)
-    with caplog.at_level(logging.INFO, "tallyline"):
-        outcomes = decide(spark, data_dir, block_entries=20)
+    requests = in_order(*({"operation": "CREATE_BOOKING", **passenger(number, seats=2)} for number in (1, 2) * 1000))
+    data_dir = make_data(tmp_path, flights=[flight(1, seats=777), flight(2, seats=2000)], api_requests=requests)
+    with settings(spark, {"spark.sql.shuffle.partitions": "30"}):
+        outcomes = decide(spark, data_dir)
     assert_same_rows(outcomes, Airline(data_dir).apply("CREATE_BOOKING"), ["seq", "outcome", "seats_left"])
-    assert 2 <= len(caplog.records) <= 3
+    assert ledger_passes()[0] == 1000 and 2 <= len(ledger_passes()) <= 3
+
+
+@pytest.mark.parametrize("job, operations", [JOBS[1], JOBS[3]])
+def test_giving_back_needs_no_ledger(spark, tmp_path, ledger_passes, job, operations):
+    assert_job_is_serial(spark, job, operations, make_data(tmp_path / "data", **crowded_flights(6)), tmp_path / "out")
+    assert ledger_passes() == []
 
 
 def test_later_runs_apply_only_new_requests(spark, tmp_path):

@@ -1,13 +1,12 @@
 """Order requests in bulk give the same outcomes and tables as one at a time."""
 
 from decimal import Decimal
-from functools import partial
 
 import pytest
 
 from tallyline.operators.shop.backlog import ShopTables
 from tallyline.operators.shop.carts import ORDER_OPERATIONS
-from tallyline.operators.shop.catalog import PRODUCT_OPERATIONS, decide_catalog_requests
+from tallyline.operators.shop.catalog import PRODUCT_OPERATIONS
 from tallyline.operators.shop.orders import decide_orders
 from tallyline.plans.shop import orders
 from tallyline.schemas import column_names
@@ -72,13 +71,49 @@ def test_crowded_backlog(spark, tmp_path, seed):
     assert_job_is_serial(spark, orders.replay_shop_requests, ALL_OPERATIONS, data_dir, tmp_path / "out")
 
 
-def test_hot_accounts_cut_into_blocks(spark, tmp_path):
-    data_dir = make_data(tmp_path, **crowded_shop(3, size=150))
-    tables = ShopTables.read(partial(read_table, spark, data_dir))
-    catalog = decide_catalog_requests(tables.products, read_requests(spark, data_dir, *PRODUCT_OPERATIONS))
-    decisions = decide_orders(tables, read_requests(spark, data_dir, *ORDER_OPERATIONS), catalog, block_entries=4)
-    expected = [row for row in Shop(data_dir).apply(*ALL_OPERATIONS) if row["operation"] in ORDER_OPERATIONS]
-    assert_same_rows(decisions.outcomes, expected, ["seq", "outcome", "total_amount"])
+def test_crowded_backlog_cut_into_blocks(spark, tmp_path, many_blocks, ledger_passes):
+    data_dir = make_data(tmp_path / "data", **crowded_shop(3))
+    assert_job_is_serial(spark, orders.replay_shop_requests, ALL_OPERATIONS, data_dir, tmp_path / "out")
+    assert len(ledger_passes()) > 1
+
+
+def assert_decisions_are_serial(spark, tmp_path, products: list[dict], carts: list[list[dict]]) -> None:
+    requests = ({"operation": "CREATE_ORDER", "user_id": uid(user), "cart": own} for user, own in enumerate(carts))
+    data_dir = make_data(tmp_path, products=products, api_requests=in_order(*requests))
+    tables = ShopTables.read(SnapshotStore(spark, data_dir).read)
+    decisions = decide_orders(tables, read_requests(spark, data_dir, "CREATE_ORDER"))
+    assert_same_rows(decisions.outcomes, Shop(data_dir).apply("CREATE_ORDER"), ["seq", "outcome"])
+
+
+def test_a_long_chain_of_conflicts_takes_one_pass(spark, tmp_path, ledger_passes):
+    chain = [cart((number, 1), (number + 1, 1)) for number in range(200)]
+    assert_decisions_are_serial(spark, tmp_path, [product(number, stock=1) for number in range(201)], chain)
+    assert ledger_passes() == [200]
+
+
+def test_settled_requests_are_not_decided_again(spark, tmp_path, many_blocks, ledger_passes):
+    best_seller = [cart((0, 1 + number % 3)) for number in range(300)]
+    rivals = [cart((1 + number // 2, 100)) for number in range(600)]
+    uncontested = [cart((301, 1))] * 50
+    products = [product(number, stock=100) for number in range(302)]
+    assert_decisions_are_serial(spark, tmp_path, products, best_seller + rivals + uncontested)
+    first, *later = ledger_passes()
+    assert first == 900 and 1 <= len(later) <= 2 and max(later) <= 300
+
+
+def test_cancellations_need_no_ledger_and_lose_no_stock(spark, tmp_path, ledger_passes):
+    cancel = [{"operation": "CANCEL_ORDER", "user_id": uid(1), "target_id": uid(number)} for number in (1, 2, 2, 3)]
+    data_dir = make_data(
+        tmp_path / "data",
+        products=[product(1, stock=2**31 - 3)],
+        promo_codes=[promo(1, current_uses=2, max_uses=2)],
+        shop_orders=[order(number, user=1, promo_code_id=uid(1)) for number in (1, 2, 3)],
+        order_items=[item(1, 1, quantity=10)],
+        api_requests=in_order(*cancel),
+    )
+    assert_job_is_serial(spark, orders.cancel_orders, ["CANCEL_ORDER"], data_dir, tmp_path / "out")
+    assert by_key(read_table(spark, tmp_path / "out", "products"), "id", "stock") == {uid(1): 2**31 + 7}
+    assert ledger_passes() == []
 
 
 def test_stock_ledger(spark, sample_dir):
