@@ -1,6 +1,6 @@
 """A week of daily active users, forecast from the weekly pattern and the recent trend."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyline.models import Fitted
@@ -8,7 +8,9 @@ from tallyline.operators.viewing.events import last_event_day
 from tallyline.sources.scratch import materialize
 
 HORIZON_DAYS = 7
-TRAINING_DAYS = 28
+
+# A day counts half as much as the one so many days after it.
+HALF_LIFE_DAYS = 7
 
 # Growth tends to slow down, so only this share of the recent trend is carried forward.
 TREND_DAMPING = 0.8
@@ -18,38 +20,38 @@ OUTAGE_SHARE = 0.4
 
 
 def _daily_series(events: DataFrame, first_test_day: Column) -> DataFrame:
-    """Each series' users on every ``day`` of the training and the test period, counted from the latter's first."""
-    # Older events only tell that their device has a series, so they collapse to one row per device.
-    recent = events.withColumn("day", F.datediff("event_date", first_test_day)).selectExpr(
-        "explode(array(device_type, 'ALL')) AS device_type",
-        f"greatest(day, {-TRAINING_DAYS - 1}) AS day",
-        f"IF(day >= {-TRAINING_DAYS}, user_id, NULL) AS user_id",
-    )
-    return (
-        recent.groupBy("device_type", "day")
-        .agg(F.count_distinct("user_id").alias("users"))
-        .groupBy("device_type")
-        .agg(F.expr("map_from_entries(collect_list(struct(day, users))) AS users"))
-        .selectExpr("device_type", "users", f"explode(sequence({-TRAINING_DAYS}, {HORIZON_DAYS - 1})) AS day")
-        .selectExpr("device_type", "day", "coalesce(users[day], 0) AS actual_users")
+    """Each series' users on all days that have any, and on every test day. ``day`` counts from the first of those."""
+    counted = materialize(
+        events.withColumn("device_type", F.expr("explode(array(device_type, 'ALL'))"))
+        .groupBy("device_type", F.datediff("event_date", first_test_day).alias("day"))
+        .agg(F.count_distinct("user_id").alias("actual_users"))
     )
+    devices = counted.select("device_type").distinct()
+    test_days = devices.selectExpr("*", f"explode(sequence(0, {HORIZON_DAYS - 1})) AS day")
+    return counted.join(test_days, ["device_type", "day"], "full").fillna(0)
+
+
+def _mean(value: str, weight: str, window: WindowSpec) -> Column:
+    return F.try_divide(F.sum(F.expr(f"{weight} * {value}")).over(window), F.sum(weight).over(window))
 
 
 def _fit(series: DataFrame) -> DataFrame:
-    """Add ``forecast_users``: the logarithm of the users, fitted as one level per weekday plus a common slope."""
+    """Add ``forecast_users``: the logarithm of the users, fitted as one level per weekday plus a common slope.
+
+    All earlier days take part in the weighted least squares.
+    """
     whole = Window.partitionBy("device_type")
     weekday = Window.partitionBy("device_type", F.pmod("day", F.lit(7)))
-    usual_users = F.median(F.expr("IF(day < 0 AND actual_users > 0, actual_users, NULL)")).over(whole)
-    is_sound = (F.col("day") < 0) & (F.col("actual_users") >= usual_users * OUTAGE_SHARE)
-    means = {f"mean_{axis}": F.coalesce(F.avg(axis).over(weekday), F.avg(axis).over(whole)) for axis in "xy"}
-    covariance = F.sum(F.expr("(x - mean_x) * (y - mean_y)")).over(whole)
-    variance = F.sum(F.expr("pow(x - mean_x, 2)")).over(whole)
+    is_sound = F.col("actual_users") >= F.exp(_mean("y", "recency", whole)) * OUTAGE_SHARE
+    means = {f"mean_{axis}": F.coalesce(_mean(axis, "w", weekday), _mean(axis, "w", whole)) for axis in ("day", "y")}
+    # The constant keeps the slope at 0 while each weekday has been seen only once.
+    slope = _mean("(day - mean_day) * (y - mean_y)", "w", whole) / (_mean("pow(day - mean_day, 2)", "w", whole) + 1e-6)
     return (
-        series.withColumn("x", F.when(is_sound, F.col("day")))
-        .withColumn("y", F.expr("IF(x IS NULL, NULL, ln(actual_users))"))
+        series.selectExpr("*", "ln(actual_users) AS y", f"IF(day < 0, pow(2, day / {HALF_LIFE_DAYS}), NULL) AS recency")
+        .withColumn("w", F.when(is_sound, F.col("recency")))
         .withColumns(means)
-        .withColumn("slope", F.coalesce(F.try_divide(covariance, variance), F.lit(0)) * TREND_DAMPING)
-        .withColumn("forecast_users", F.expr("coalesce(exp(mean_y + slope * (day - mean_x)), 0)"))
+        .withColumn("slope", slope * TREND_DAMPING)
+        .withColumn("forecast_users", F.expr("coalesce(exp(mean_y + slope * (day - mean_day)), 0)"))
     )
 
 

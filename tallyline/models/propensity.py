@@ -107,9 +107,9 @@ def predict_booking_cancellation(bookings: DataFrame, flights: DataFrame) -> Fit
         }
     )
     features = {
-        "lead_time": "least(lead_days, 365)",
+        "lead_time": "log1p(lead_days)",
         "unknown_flight": "IF(departure_time IS NULL, 1, 0)",
-        "party_size": "least(seat_count, 10)",
+        "party_size": "log1p(greatest(seat_count, 0))",
         "fare": "log1p(greatest(total_price, 0) / greatest(seat_count, 1))",
     }
     return _predict(known, features, "cancelled", ["booking_id"], "cancel_probability")

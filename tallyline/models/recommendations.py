@@ -1,106 +1,99 @@
-"""Personal movie lists from what other viewers started around the same titles.
+"""Personal movie lists from what viewers of the same taste have started.
 
-The model is item-based nearest neighbours. A movie's score for a user is its popularity, lightly
-weighted, plus its affinity to each movie of theirs that has it as a neighbour.
+Implicit ALS factorises all (user, movie) pairs into a few non-negative tastes. A user belongs to their
+strongest one, and each taste has a chart of all movies. A list is the top of that chart without what
+the user has seen, so it is exact under the model, yet no user is ever paired with all movies.
 """
 
 from datetime import timedelta
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.times import between_days
 from tallyline.models import Fitted
-from tallyline.operators.joins import lookup, stack
-from tallyline.operators.ordered import running, trailing
-from tallyline.operators.ranking import top_k
+from tallyline.operators.joins import lookup
+from tallyline.operators.ordered import running
 from tallyline.operators.viewing.events import IS_START, last_event_day
-from tallyline.sources.scratch import materialize, materialize_measured, materialize_together
+from tallyline.sources.scratch import materialize, materialize_measured
 
 LIST_LENGTH = 10
 TEST_DAYS = 7
+TASTES = 12
 
-# Two movies are related if a user first started them at most this many titles apart.
-CONTEXT = 5
-# The size of a movie's neighbourhood. Larger ones add mostly chance sightings and predict no better.
-NEIGHBOURS = 20
-# Counts as that many unrelated sightings, so that a rarely seen movie says little.
-SHRINKAGE = 100
-# Popularity only decides between otherwise similar candidates.
-POPULARITY_WEIGHT = 0.1
-
-
-def _neighbours(seen: DataFrame) -> DataFrame:
-    """The model: per movie, its most ``related`` movies with their ``affinity``. Linear in the history."""
-    contexts = trailing(
-        seen,
-        ["user_id"],
-        ["first_start", "movie_id"],
-        CONTEXT,
-        lambda window: {"context": F.collect_list("movie_id").over(window.rowsBetween(-CONTEXT, -1))},
-    )
-    together = (
-        contexts.selectExpr("movie_id AS later", "explode(context) AS earlier")
-        .selectExpr("stack(2, earlier, later, later, earlier) AS (movie_id, related)")
-        .groupBy("movie_id", "related")
-        .count()
+# A start by someone of another taste counts this much. It orders the movies that a taste barely knows.
+POPULARITY_WEIGHT = 0.02
+# The chart of all users, against which the model is tested.
+_EVERYONE = 0
+
+
+def _numbered(seen: DataFrame, column: str, name: str) -> DataFrame:
+    return running(seen.select(column).distinct(), [], [column], {name: (F.sum, F.lit(1))})
+
+
+def _tastes(seen: DataFrame, tastes: int) -> DataFrame:
+    """Each user's strongest ``taste``, from 1."""
+    users = materialize(_numbered(seen, "user_id", "user"))
+    pairs = lookup(lookup(seen, users, "user_id", "inner"), _numbered(seen, "movie_id", "item"), "movie_id", "inner")
+    als = ALS(rank=tastes, implicitPrefs=True, nonnegative=True, alpha=20, regParam=0.1, maxIter=8, seed=1)
+    als.setNumBlocks(seen.sparkSession.sparkContext.defaultParallelism)
+    model = als.fit(materialize(pairs.selectExpr("user", "item", "1F AS rating")))
+    strongest = "int(array_position(features, array_max(features))) AS taste"
+    return materialize(users.join(model.userFactors.selectExpr("id AS user", strongest), "user").drop("user"))
+
+
+def _charts(seen: DataFrame, tastes: int) -> DataFrame:
+    """Every movie's ``score`` and ``place`` for each taste."""
+    starters = seen.groupBy("taste", "movie_id").count()
+    overall = starters.where(f"taste = {_EVERYONE}").selectExpr(
+        "movie_id", "count AS overall", f"explode(sequence({_EVERYONE}, {tastes})) AS taste"
     )
-    sightings = together.groupBy("movie_id").agg(F.sum("count").alias("sightings"))
-    return (
-        top_k(together, ["movie_id"], [F.desc("count"), "related"], NEIGHBOURS, "place")
-        .join(sightings, "movie_id")
-        .selectExpr("movie_id", "related", f"count / (sightings + {SHRINKAGE}) AS affinity")
+    scored = overall.join(starters, ["taste", "movie_id"], "left").selectExpr(
+        "taste", "movie_id", f"coalesce(count, 0) + overall * {POPULARITY_WEIGHT}D AS score"
     )
+    return running(scored, ["taste"], [F.desc("score"), "movie_id"], {"place": (F.sum, F.lit(1))})
 
 
-def _most_popular_unseen(seen: DataFrame, movies: DataFrame, length: int) -> DataFrame:
-    """Each user's most started unseen movies. They lie within the overall top ``length`` plus seen."""
-    chart = running(movies, [], [F.desc("starters"), "movie_id"], {"place": (F.sum, F.expr("1L"))})
-    places = seen.groupBy("user_id").count().selectExpr("user_id", f"explode(sequence(1L, count + {length})) AS place")
-    unseen = lookup(places, chart, "place", "inner").join(seen, ["user_id", "movie_id"], "left_anti")
-    return top_k(unseen, ["user_id"], ["place"], length, "movie_rank").select("user_id", "movie_id", "starters")
+def _best_unseen(seen: DataFrame, charts: DataFrame, length: int) -> DataFrame:
+    """The first unseen movies on each of a user's charts.
+
+    The k-th lies k places down, plus one for every seen movie that has fewer than k unseen ones above it.
+    """
+    reader = ["user_id", "taste"]
+    placed = lookup(seen, charts, ["taste", "movie_id"], "inner").select(*reader, "place")
+    counted = running(placed, reader, ["place"], {"seen": (F.sum, F.lit(1))})
+    places = F.array(*(F.count_if(F.col("place") - F.col("seen") < k) + k for k in range(1, length + 1)))
+    wanted = counted.groupBy(*reader).agg(places.alias("places"))
+    listed = lookup(wanted.selectExpr(*reader, "posexplode(places) AS (at, place)"), charts, ["taste", "place"], "inner")
+    return listed.selectExpr(*reader, "at + 1 AS movie_rank", "movie_id", "score")
 
 
-def _hits(lists: dict[str, DataFrame], seen: DataFrame, later_starts: DataFrame) -> DataFrame:
+def _hits(lists: DataFrame, seen: DataFrame, later_starts: DataFrame) -> DataFrame:
     """How many users later started a known movie new to them, and for how many each list held one."""
     new_starts = later_starts.select("user_id", "movie_id").distinct().join(seen, ["user_id", "movie_id"], "left_anti")
     for known in ("movie_id", "user_id"):
         new_starts = lookup(new_starts, seen.select(known).distinct(), known, "left_semi")
-    listed = stack(rows.selectExpr("user_id", "movie_id", f"'{name}' AS list") for name, rows in lists.items())
-    return new_starts.join(listed, ["user_id", "movie_id"], "left").selectExpr(
+    return new_starts.join(lists, ["user_id", "movie_id"], "left").selectExpr(
         "count(DISTINCT user_id) AS test_users",
-        *(f"count(DISTINCT IF(list = '{name}', user_id, NULL)) AS {name}_hits" for name in lists),
-    )
-
-
-def _scores(seen: DataFrame, neighbours: DataFrame, popular: DataFrame, starter_weight: float) -> DataFrame:
-    """The score of every unseen movie that can reach a user's list: one without affinity needs to be popular."""
-    related = lookup(seen, neighbours, "movie_id", "inner").drop("movie_id").withColumnRenamed("related", "movie_id")
-    score = F.expr("coalesce(sum(affinity), 0)") + F.max("starters") * starter_weight
-    return (
-        stack([related, popular, seen.withColumn("is_seen", F.lit(True))])
-        .groupBy("user_id", "movie_id")
-        # Cut to twelve decimals, so that the order of summation cannot break a tie.
-        .agg(F.round(score, 12).alias("score"), F.max("is_seen").alias("is_seen"))
-        .where("is_seen IS NULL")
+        f"count(DISTINCT IF(taste != {_EVERYONE}, user_id, NULL)) AS model_hits",
+        f"count(DISTINCT IF(taste = {_EVERYONE}, user_id, NULL)) AS popularity_hits",
     )
 
 
-def recommend_movies(events: DataFrame, length: int = LIST_LENGTH, test_days: int = TEST_DAYS) -> Fitted:
+def recommend_movies(
+    events: DataFrame, length: int = LIST_LENGTH, test_days: int = TEST_DAYS, tastes: int = TASTES
+) -> Fitted:
     """Every user's best-scoring unseen movies among all, learned without the last ``test_days`` days.
 
     The report tests these lists, and lists of merely popular movies, on the days left out.
     """
     in_history = between_days("event_date", None, last_event_day(events) - timedelta(days=test_days))
     starts = events.where(IS_START)
-    seen = starts.where(in_history).groupBy("user_id", "movie_id").agg(F.min("event_time").alias("first_start"))
-    seen, measured = materialize_measured(seen, rows="count(*)")
-    movies = seen.groupBy("movie_id").agg(F.count("*").alias("starters"))
-    neighbours, popular = materialize_together(
-        lookup(_neighbours(seen), movies.withColumnRenamed("movie_id", "related"), "related", "inner"),
-        _most_popular_unseen(seen, movies, length),
-    )
-    scores = _scores(seen, neighbours, popular, POPULARITY_WEIGHT / max(measured["rows"], 1))
-    ranked = top_k(scores, ["user_id"], [F.desc("score"), "movie_id"], length, "movie_rank")
-    lists = materialize(ranked.select("user_id", "movie_rank", "movie_id", "score"))
-    return Fitted(lists, _hits({"model": lists, "popularity": popular}, seen, starts.where(~in_history)))
+    pairs = starts.where(in_history).select("user_id", "movie_id").distinct()
+    seen, measured = materialize_measured(pairs, rows="count(*)")
+    by_taste = seen.withColumn("taste", F.lit(_EVERYONE))
+    if measured["rows"]:
+        by_taste = by_taste.unionByName(lookup(seen, _tastes(seen, tastes), "user_id", "inner"))
+    lists = materialize(_best_unseen(by_taste, materialize(_charts(by_taste, tastes)), length))
+    return Fitted(lists.where(f"taste != {_EVERYONE}").drop("taste"), _hits(lists, seen, starts.where(~in_history)))

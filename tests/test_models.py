@@ -188,6 +188,13 @@ def test_forecast_skips_full_and_partial_outages_and_knows_nothing_of_new_device
     assert forecast == {("TV", 4): 7, ("ALL", 4): 7, ("TABLET", 0): 7}
 
 
+def test_forecast_learns_from_days_however_long_ago(spark, tmp_path):
+    long_ago = [event(user, "LIKED", datetime(2025, 1, day)) for user in "abc" for day in range(1, 15)]
+    data_dir = make_data(tmp_path, movie_events=[*long_ago, event("a", "LIKED", "2025-04-01")])
+    forecast = rows_of(predictions.forecast_daily_users(spark, data_dir))
+    assert [row["forecast_users"] for row in forecast] == pytest.approx([3] * 14)
+
+
 def test_abnormal_viewers(spark, tmp_path):
     ordinary = [
         event(f"u{user}", "VIEW_STARTED", at(86_400 * day)) for user in range(50) for day in range(5 + user % 7)
@@ -200,11 +207,20 @@ def test_abnormal_viewers(spark, tmp_path):
     ]
     sleepless = [event("sleepless", "LIKED", at(3600 * hour)) for hour in range(22)]
     script = [event("script", "VIEW_STARTED", at(second)) for second in range(400)]
-    flagged = detect_abnormal_viewers(
-        spark, make_data(tmp_path, movie_events=ordinary + resent + shared + sleepless + script)
-    )
+    across_midnight = [event("burst", "VIEW_STARTED", at(60 * minute), f"m{minute}") for minute in range(-5, 5)]
+    loop = [event("loop", "VIEW_STARTED", at(7200 * turn)) for turn in range(-3, 4)]
+    lent = [
+        event("lent", kind, at(1200 * viewer + offset), f"m{viewer}")
+        for viewer in range(5)
+        for kind, offset in (("VIEW_STARTED", 0), ("VIEW_FINISHED", 7200))
+    ]
+    own, partners = ordinary + resent + shared + sleepless + script, across_midnight + loop + lent
+    flagged = detect_abnormal_viewers(spark, make_data(tmp_path, movie_events=own, partner_events=partners))
     assert by_key(flagged, "user_id", "reasons", "events") == {
         "shared": ("SHARED", 9),
         "sleepless": ("NEVER_SLEEPS", 22),
-        "script": ("HIGH_VOLUME,RAPID_STARTS", 400),
+        "script": ("HIGH_VOLUME,ONE_MOVIE_LOOP,RAPID_STARTS", 400),
+        "burst": ("RAPID_STARTS", 10),
+        "loop": ("ONE_MOVIE_LOOP", 7),
+        "lent": ("SHARED", 10),
     }
