@@ -121,3 +121,20 @@ def repair_seat_drift(tables: FlightTables, repaired_at: datetime) -> Change:
             "seat_repairs": repairs,
         }
     )
+
+
+def drift_findings(tables: FlightTables) -> DataFrame:
+    """Both reconciliations as one list of ``subject_id`` and ``issue``, with the ``drift`` of a flight."""
+    drifts = "stack(2, 'COUNTER_DRIFT', counter_drift, 'BOOKING_DRIFT', booking_drift) AS (issue, drift)"
+    flights = reconcile_flight_seats(tables).selectExpr("CAST(flight_id AS string) AS subject_id", drifts)
+    bookings = reconcile_bookings(tables.bookings, tables.seat_reservations)
+    return stack([flights.where("drift != 0"), bookings.selectExpr("booking_id AS subject_id", "issue")])
+
+
+def compare_findings(before: FlightTables, after: FlightTables) -> DataFrame:
+    """Every finding of two states, as ``FIXED``, ``OPEN`` or ``NEW``."""
+    sides = {"before": before, "after": after}
+    drifts = (f"sum(IF(side = '{side}', drift, 0 * drift)) AS drift_{side}" for side in sides)
+    state = "CASE WHEN count(*) = 2 THEN 'OPEN' WHEN max(side) = 'before' THEN 'FIXED' ELSE 'NEW' END AS state"
+    both = stack(drift_findings(tables).withColumn("side", F.lit(side)) for side, tables in sides.items())
+    return both.groupBy("subject_id", "issue").agg(*map(F.expr, (state, *drifts)))

@@ -11,7 +11,7 @@ Hubs would make a plain enumeration quadratic, so three things are shared or lef
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import AMOUNT
@@ -19,6 +19,7 @@ from tallyline.functions.times import epoch_micros
 from tallyline.operators.flights.routing import MIN_LAYOVER, usable_flights
 from tallyline.operators.flights.search import ROUTE_DAY
 from tallyline.operators.joins import lookup, stack
+from tallyline.operators.ordered import running_in_blocks, with_range_block
 from tallyline.sources.scratch import materialize, materialize_together
 
 MAX_LAYOVER = timedelta(hours=24)
@@ -74,19 +75,19 @@ def _useful_hops(trips: DataFrame, wanted: DataFrame, routes: DataFrame) -> Data
     return stack(hops).where("lands != root").select("root", *_ROUTE)
 
 
-def _cheapest_from_elsewhere(rows: DataFrame, order: WindowSpec, name: str) -> DataFrame:
+def _cheapest_from_elsewhere(rows: DataFrame, keys: list[str], order: Column, name: str) -> DataFrame:
     """Add the cheapest ``trip`` so far that did not just come from where the row's flight lands.
 
     If the cheapest of all did, the answer is the cheapest that came from anywhere else. That is the
     cheapest trip that ever lost, on arriving or as the leader, against a trip from another airport.
     """
-    so_far = order.rowsBetween(Window.unboundedPreceding, -1)
+    arrivals_first = [order, F.asc_nulls_first("lands")]
     loser = F.expr("IF(trip.came_from != leader.came_from, greatest(trip, leader), NULL)")
-    return (
-        rows.withColumn("leader", F.min("trip").over(so_far))
-        .withColumn("runner_up", F.min(loser).over(so_far))
-        .selectExpr("* EXCEPT (leader, runner_up)", f"IF(leader.came_from = lands, runner_up, leader) AS {name}")
-    )
+    rows = with_range_block(rows, *keys, *arrivals_first)
+    for column, value in (("leader", F.col("trip")), ("runner_up", loser)):
+        rows = running_in_blocks(rows, keys, [*arrivals_first, "trip"], {column: (F.min, value)}, inclusive=False)
+    cheapest = f"IF(leader.came_from = lands, runner_up, leader) AS {name}"
+    return rows.selectExpr("* EXCEPT (block, leader, runner_up)", cheapest)
 
 
 def _extend(trips: DataFrame, hops: DataFrame, timetable: DataFrame, shortest: int, longest: int) -> DataFrame:
@@ -113,11 +114,9 @@ def _extend(trips: DataFrame, hops: DataFrame, timetable: DataFrame, shortest: i
     timed = timetable.selectExpr("*", f"departs - {longest} AS earliest", f"departs - {shortest} AS latest")
     departures = lookup(open_hops, timed.withColumns(blocks), [*_ROUTE, "latest_block"], "inner")
 
-    arrivals_first = F.asc_nulls_first("lands")
-    until_latest = Window.partitionBy(*stop, "latest_block").orderBy("latest", arrivals_first)
-    from_earliest = Window.partitionBy(*stop, "earliest_block").orderBy(F.desc("earliest"), arrivals_first)
     rows = stack([departures.where("NOT array_contains(visited, lands)"), arrivals])
-    rows = _cheapest_from_elsewhere(_cheapest_from_elsewhere(rows, until_latest, "late"), from_earliest, "early")
+    rows = _cheapest_from_elsewhere(rows, [*stop, "latest_block"], F.asc("latest"), "late")
+    rows = _cheapest_from_elsewhere(rows, [*stop, "earliest_block"], F.desc("earliest"), "early")
     return (
         rows.withColumn("trip", F.least("early", "late"))
         .where("lands IS NOT NULL AND trip IS NOT NULL")
@@ -158,6 +157,9 @@ def cheapest_itineraries(
 
     first_legs = timetable.selectExpr("*", "leaves AS root", "CAST(array() AS array<string>) AS visited")
     trips = lookup(first_legs, wanted[0].select(*_ROOT).distinct(), _ROOT, "left_semi")
+    searched_days = searches.selectExpr("origin AS root", "travel_date").distinct()
+    forward = lookup(trips.where("NOT backward"), searched_days, ["root", "travel_date"], "left_semi")
+    trips = forward.unionByName(trips.where("backward"))
     found = [trips.withColumn("legs", F.lit(1))]
     for legs in range(2, max_legs + 1):
         trips = _extend(trips, _useful_hops(trips, wanted[max_legs - legs], routes), timetable, *layovers)

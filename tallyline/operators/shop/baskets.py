@@ -7,11 +7,13 @@ from tallyline.operators.joins import lookup, stack
 from tallyline.operators.ranking import top_k
 from tallyline.operators.shop.carts import MAX_CART_LINES
 from tallyline.operators.shop.reports import IS_LIVE
-from tallyline.sources.scratch import materialize, materialize_measured
+from tallyline.sources.scratch import materialize, materialize_measured, materialize_together
 
 COMPANIONS = 5
 MIN_TOGETHER = 2
 
+_PAIR = ("product_id", "companion_id")
+
 
 def _pairs_in_carts(contents: DataFrame) -> DataFrame:
     """Pair counts over baskets of a checked size. Equal baskets are expanded once, each pair one way."""
@@ -29,41 +31,56 @@ def _pairs_in_carts(contents: DataFrame) -> DataFrame:
     )
 
 
-def _add_oversized(pairs: DataFrame, contents: DataFrame, k: int, min_together: int) -> DataFrame:
-    """Count oversized baskets exactly, without listing their pairs.
+def _hopeful_pairs(pairs: DataFrame, contents: DataFrame, products: DataFrame, k: int, min_together: int) -> DataFrame:
+    """The pairs that could reach a top list through the oversized baskets alone.
 
-    A product's signature is the list of oversized baskets that hold it, and two products share as
-    many of them as their signatures do. Pairs already known get that added. Among the other
-    companions, those of one signature tie, so only its ``k + 1`` least ids can reach a top list.
+    A companion can share no more of them than it is in, and must reach the product's ``floor``, its
+    k-th best count so far. Products of one signature behave alike, so one stands in for them all, and
+    only its ``k + 1`` least ids can be anyone's companion.
     """
-    signatures = materialize(contents.groupBy("product_id").agg(F.expr("sort_array(collect_list(order_id)) AS own")))
-    frequent = signatures.where(f"size(own) >= {min_together}")
-    groups = (
-        top_k(frequent, ["own"], ["product_id"], k + 1, "place")
-        .groupBy("own")
-        .agg(F.collect_list("product_id").alias("least_ids"))
-    )
-    # Signatures that share enough baskets share one before their last few.
-    by_basket = groups.selectExpr("*", f"explode(slice(own, 1, size(own) - {min_together - 1})) AS order_id")
-    partners = (
-        lookup(by_basket.drop("least_ids"), by_basket.withColumnRenamed("own", "other"), "order_id", "inner")
-        .selectExpr("*", "array_intersect(own, other) AS shared")
-        .where("shared[0] = order_id")
-        .selectExpr("own", "explode(least_ids) AS companion_id", "size(shared) AS together")
+    kth = top_k(pairs, ["product_id"], [F.desc("together")], k, "place").where(f"place = {k}")
+    floors = products.join(kth.select("product_id", "together"), "product_id", "left")
+    seekers = floors.withColumn("floor", F.greatest("together", F.lit(min_together))).where("support >= floor")
+    asking = seekers.groupBy("signature").agg(F.min("product_id").alias("product_id"), F.min("floor").alias("floor"))
+    offered = (
+        top_k(products.where(f"support >= {min_together}"), ["signature"], ["product_id"], k + 1, "place")
+        .groupBy("signature", "support")
+        .agg(F.min("product_id").alias("product_id"), F.collect_list("product_id").alias("least_ids"))
     )
-    best_partners = top_k(partners, ["own"], [F.desc("together"), "companion_id"], k + 1, "place")
-    candidates = lookup(frequent, best_partners, "own", "inner").selectExpr(
-        "product_id", "companion_id", "0L AS together"
+    offers = lookup(contents, offered, "product_id", "inner").select("order_id", "support", "least_ids")
+    shared = (
+        lookup(lookup(contents, asking, "product_id", "inner"), offers, "order_id", "inner")
+        .where("support >= floor")
+        .groupBy("signature", F.sort_array("least_ids").alias("ids"))
+        .count()
+        .withColumn("companion_id", F.explode("ids"))
     )
-    known = (
-        stack([pairs, candidates.where("product_id != companion_id")])
-        .groupBy("product_id", "companion_id")
-        .agg(F.max("together").alias("together"))
+    best = top_k(shared, ["signature"], [F.desc("count"), "companion_id"], k + 1, "place")
+    return lookup(seekers, best, "signature", "inner").where("product_id != companion_id").select(*_PAIR)
+
+
+def _add_oversized(pairs: DataFrame, contents: DataFrame, k: int, min_together: int) -> DataFrame:
+    """Count the oversized baskets exactly, for the known pairs and for all others that could matter.
+
+    A product's ``signature`` is a 128-bit digest of the set of those baskets that hold it.
+    """
+    digest = "struct(count(*), bit_xor(xxhash64(order_id)), bit_xor(xxhash64(order_id, order_id))) AS signature"
+    pairs, products = materialize_together(
+        pairs, contents.groupBy("product_id").agg(F.count("*").alias("support"), F.expr(digest))
     )
-    signed = lookup(lookup(known, signatures, "product_id"), signatures.toDF("companion_id", "other"), "companion_id")
-    return signed.selectExpr(
-        "product_id", "companion_id", "together + coalesce(array_size(array_intersect(own, other)), 0) AS together"
+    hopeful = _hopeful_pairs(pairs, contents, products, k, min_together)
+    known = materialize(stack([pairs, hopeful]).groupBy(*_PAIR).agg(F.max("together").alias("together")))
+    supports = products.drop("signature")
+    sized = lookup(known, supports, "product_id", "inner")
+    ends = lookup(sized, supports.toDF("companion_id", "other_support"), "companion_id", "inner").selectExpr(
+        *_PAIR,
+        "IF(support <= other_support, product_id, companion_id) AS rarer",
+        "IF(support <= other_support, companion_id, product_id) AS commoner",
     )
+    baskets = lookup(ends, contents.selectExpr("order_id", "product_id AS rarer"), "rarer", "inner")
+    both = lookup(baskets, contents.selectExpr("order_id", "product_id AS commoner"), ["order_id", "commoner"], "inner")
+    counted = stack([known, both.selectExpr(*_PAIR, "1L AS together")])
+    return counted.groupBy(*_PAIR).agg(F.sum("together").alias("together"))
 
 
 def products_bought_together(

@@ -1,16 +1,17 @@
 """Reports and audits over the stored orders."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import discount_and_total
 from tallyline.operators.joins import lookup
+from tallyline.operators.shop.backlog import ShopTables
 from tallyline.operators.shop.pricing import promo_terms
 from tallyline.sources.scratch import materialize
 
 IS_LIVE = "status != 'CANCELED'"
 
-_SUM = "decimal(38,2)"
+MONEY_SUM = "decimal(38,2)"
 
 
 def order_documents(orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def audit_order_totals(orders: DataFrame, order_items: DataFrame, promos: DataFr
         "coalesce(discount_amount, 0) AS stored_discount",
         "total_amount AS stored_total",
     )
-    discount, total = discount_and_total(F.expr("discount_type IS NOT NULL"), _SUM)
+    discount, total = discount_and_total(F.expr("discount_type IS NOT NULL"), MONEY_SUM)
     return (
         lookup(stored, promo_terms(promos), "promo_id")
         .join(subtotals, "order_id", "left")
@@ -48,7 +49,7 @@ def audit_order_totals(orders: DataFrame, order_items: DataFrame, promos: DataFr
         .select(
             "order_id",
             "line_count",
-            F.col("subtotal").cast(_SUM),
+            F.col("subtotal").cast(MONEY_SUM),
             discount.alias("expected_discount"),
             "stored_discount",
             total.alias("expected_total"),
@@ -58,6 +59,39 @@ def audit_order_totals(orders: DataFrame, order_items: DataFrame, promos: DataFr
     )
 
 
+def control_totals(tables: ShopTables) -> DataFrame:
+    """Per order status, counts and sums by which two states of the shop can be compared."""
+    statuses = tables.products.selectExpr("id AS product_id", "status")
+    per_line = {
+        "line_count": "1",
+        "units": "quantity",
+        "gross_amount": "price_at_order * quantity",
+        "unavailable_lines": "IF(status = 'ACTIVE', 0, 1)",
+    }
+    lines = lookup(tables.order_items, statuses, "product_id").groupBy("order_id")
+    failed = audit_order_totals(tables.shop_orders, tables.order_items, tables.promo_codes)
+
+    def total(column: str, kind: str = "bigint") -> Column:
+        return F.expr(f"CAST(coalesce(sum({column}), 0) AS {kind}) AS {column}")
+
+    return (
+        tables.shop_orders.withColumnRenamed("id", "order_id")
+        .join(lines.agg(*(F.expr(f"sum({sql}) AS {name}") for name, sql in per_line.items())), "order_id", "left")
+        .join(failed.selectExpr("order_id", "1 AS failed_audit"), "order_id", "left")
+        .groupBy("status")
+        .agg(
+            F.expr("count(*) AS order_count"),
+            F.expr("count(DISTINCT user_id) AS buyers"),
+            F.expr("count(promo_code_id) AS promo_orders"),
+            total("line_count"),
+            total("units"),
+            *(total(amount, MONEY_SUM) for amount in ("gross_amount", "discount_amount", "total_amount")),
+            total("unavailable_lines"),
+            total("failed_audit"),
+        )
+    )
+
+
 def promo_usage(promos: DataFrame, orders: DataFrame) -> DataFrame:
     """Per promo code, its orders, buyers and cost, and how far its counter is from its live orders."""
     usage = (
@@ -67,8 +101,8 @@ def promo_usage(promos: DataFrame, orders: DataFrame) -> DataFrame:
             F.expr(f"count_if({IS_LIVE}) AS live_orders"),
             F.expr(f"count_if(NOT {IS_LIVE}) AS canceled_orders"),
             F.expr(f"count(DISTINCT IF({IS_LIVE}, user_id, NULL)) AS buyers"),
-            F.expr(f"CAST(sum(IF({IS_LIVE}, discount_amount, NULL)) AS {_SUM}) AS discount_given"),
-            F.expr(f"CAST(sum(IF({IS_LIVE}, total_amount, NULL)) AS {_SUM}) AS revenue"),
+            F.expr(f"CAST(sum(IF({IS_LIVE}, discount_amount, NULL)) AS {MONEY_SUM}) AS discount_given"),
+            F.expr(f"CAST(sum(IF({IS_LIVE}, total_amount, NULL)) AS {MONEY_SUM}) AS revenue"),
         )
     )
     figures = usage.columns[1:]
@@ -105,7 +139,7 @@ def category_revenue(orders: DataFrame, order_items: DataFrame, products: DataFr
         .groupBy(*keys)
         .agg(
             F.expr("sum(units) AS units"),
-            F.expr(f"CAST(sum(revenue) AS {_SUM}) AS gross_revenue"),
+            F.expr(f"CAST(sum(revenue) AS {MONEY_SUM}) AS gross_revenue"),
             F.expr("min(struct(-revenue, product_id)).product_id AS top_product_id"),
         )
     )

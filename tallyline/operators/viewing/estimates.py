@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.viewing.events import IS_START
 from tallyline.operators.viewing.metrics import TOP_MOVIES, calendar, rank_movies
-from tallyline.operators.viewing.retention import cohort_activity
 
 # 2^14 entries per sketch give a standard error of about 0.8 percent.
 SKETCH_BITS = 14
@@ -36,19 +35,6 @@ def approx_top_movies(events: DataFrame, k: int = TOP_MOVIES) -> DataFrame:
     return rank_movies(tallies, ["event_date"], k, viewers="approx_viewers")
 
 
-def approx_retention_matrix(events: DataFrame) -> DataFrame:
-    """The cells of the retention matrix with estimated counts; no cell exceeds its cohort."""
-    size = F.max(F.expr("IF(day_number = 0, users, NULL)")).over(Window.partitionBy("cohort_date"))
-    return (
-        cohort_activity(events)
-        .groupBy("cohort_date", "day_number")
-        .agg(F.expr(f"{_ESTIMATED_USERS} AS users"))
-        .withColumn("cohort_size", size)
-        .selectExpr("cohort_date", "day_number", "cohort_size", "least(users, cohort_size) AS retained_users")
-        .selectExpr("*", "retained_users / cohort_size AS retention_pct")
-    )
-
-
 def daily_user_summaries(events: DataFrame) -> DataFrame:
     """Per day and device, the number of events and a mergeable sketch of the users."""
     return events.groupBy("event_date", "device_type").agg(

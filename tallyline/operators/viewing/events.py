@@ -61,11 +61,6 @@ def without_copies(events: DataFrame, *columns: str) -> DataFrame:
     return events.select("event_id", *columns).distinct()
 
 
-def count_copies(events: DataFrame) -> DataFrame:
-    """One row per event, with the number of times that it was stored."""
-    return events.groupBy(*events.columns).agg(F.count("*").alias("copies"))
-
-
 def event_day_range(events: DataFrame) -> tuple[date | None, date | None]:
     """The first and the last day with an event."""
     return tuple(events.selectExpr("min(event_date)", "max(event_date)").first())

@@ -6,20 +6,27 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.times import between_days, on_days
+from tallyline.functions.times import between_days, days_after, on_days
 from tallyline.operators.joins import stack
 from tallyline.operators.ranking import top_k
 from tallyline.operators.viewing.events import IS_FINISH, IS_START
-from tallyline.operators.viewing.retention import retention_rates
-
-NUMERIC_METRICS = ("dau", "avg_view_time_seconds", "view_conversion", "retention_d1", "retention_d7")
+from tallyline.operators.viewing.retention import RATE_DAY_NUMBERS, deciding_events, visit_columns
+
+# Conversion counts events, not matched sessions, so it can exceed 1.
+NUMERIC_METRICS = {
+    "dau": "sum(users)",
+    "avg_view_time_seconds": "sum(viewed_seconds) / greatest(sum(finishes), 1)",
+    "view_conversion": "sum(finishes) / greatest(sum(starts), 1)",
+    "retention_d1": "sum(retained_d1) / greatest(sum(retained_d0), 1)",
+    "retention_d7": "sum(retained_d7) / greatest(sum(retained_d0), 1)",
+}
 DASHBOARD_METRICS = ("dau", "view_conversion", "avg_view_time_seconds")
 TOP_MOVIES = 10
 
 
-def _per_user(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Counts per group and user. Grouping by user first spreads a busy day and shrinks a busy user."""
-    return events.groupBy(*keys, "user_id").agg(
+def view_tallies(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The counts per group that simply add up."""
+    return events.groupBy(*keys).agg(
         F.expr("count(*) AS events"),
         F.expr(f"count_if({IS_START}) AS starts"),
         F.expr(f"count_if({IS_FINISH}) AS finishes"),
@@ -27,15 +34,16 @@ def _per_user(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _per_user(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Counts per group and user. Grouping by user first spreads a busy day and shrinks a busy user."""
+    return view_tallies(events, [*keys, "user_id"])
+
+
 def _engagement_columns(users: str) -> list[Column]:
-    """Conversion counts events, not matched sessions, so it can exceed 1."""
     return [
         F.expr(f"{users} AS users"),
-        F.expr("sum(events) AS events"),
-        F.expr("sum(starts) AS starts"),
-        F.expr("sum(finishes) AS finishes"),
-        F.expr("sum(viewed_seconds) / greatest(sum(finishes), 1) AS avg_view_time_seconds"),
-        F.expr("sum(finishes) / greatest(sum(starts), 1) AS view_conversion"),
+        *(F.sum(name).alias(name) for name in ("events", "starts", "finishes")),
+        *(F.expr(NUMERIC_METRICS[name]).alias(name) for name in ("avg_view_time_seconds", "view_conversion")),
     ]
 
 
@@ -85,6 +93,31 @@ def calendar(events: DataFrame, days: Collection[date] | None = None) -> DataFra
     return events.sparkSession.sql(f"SELECT explode(CAST(array({listed}) AS array<date>)) AS event_date")
 
 
+def metric_rows(tallies: DataFrame, top_movies: DataFrame, days: Collection[date] | None = None) -> DataFrame:
+    """Six rows a day from ``view_tallies``, ``visit_columns`` and ranked movies, all by ``event_date``.
+
+    Each of ``days`` gets its rows, or else every day from the first to the last. Those gaps are
+    found in one task, among one row per day.
+    """
+    ranked = top_movies.selectExpr("event_date", "struct(movie_rank, struct(movie_id, viewers, views) AS entry) AS top")
+    values = (F.expr(f"CAST({sql} AS double) AS {name}") for name, sql in NUMERIC_METRICS.items())
+    per_day = (
+        stack([tallies, ranked] if days is None else [tallies, ranked, calendar(tallies, days)])
+        .where(on_days("event_date", days))
+        .groupBy("event_date")
+        .agg(F.struct(*values, F.expr("to_json(sort_array(collect_list(top)).entry) AS top_movies")).alias("found"))
+    )
+    last_of_gap = "date_sub(lead(event_date) OVER (ORDER BY event_date), 1)" if days is None else "NULL"
+    numeric = [f"struct('{name}', coalesce(found.{name}, 0), CAST(NULL AS string))" for name in NUMERIC_METRICS]
+    listed = ", ".join([*numeric, "struct('top_movies', CAST(NULL AS double), coalesce(found.top_movies, '[]'))"])
+    return (
+        per_day.withColumn("until", F.expr(f"coalesce({last_of_gap}, event_date)"))
+        .withColumn("metric_date", F.expr("explode(sequence(event_date, until))"))
+        .withColumn("found", F.expr("IF(metric_date = event_date, found, NULL)"))
+        .selectExpr("metric_date", f"inline(array({listed})) AS (metric_name, metric_value, metric_json)")
+    )
+
+
 def daily_metrics(
     events: DataFrame, days: Collection[date] | None = None, known_starts: DataFrame | None = None
 ) -> DataFrame:
@@ -92,26 +125,41 @@ def daily_metrics(
 
     The five ``NUMERIC_METRICS`` have a ``metric_value``, 0 if there is nothing to measure, and
     retention is filed under the cohort's day. ``top_movies`` has a JSON array in ``metric_json``.
-    ``events`` must be the whole history, which decides the cohorts; see ``retention_matrix`` for
-    ``known_starts``.
+    The events are scanned twice: per user and day, and for the top lists.
+
+    ``events`` must be the whole history, which decides the cohorts. If ``known_starts`` holds
+    ``first_views`` results that together cover it, only the ``days`` and those 1 and 7 later are read.
     """
-    of_days = events.where(on_days("event_date", days))
-    ranked_entry = "struct(movie_rank, struct(movie_id, viewers, views) AS entry) AS top"
-    parts = [
-        calendar(events, days),
-        engagement(of_days).withColumnRenamed("users", "dau"),
-        retention_rates(events, days, known_starts=known_starts).withColumnRenamed("cohort_date", "event_date"),
-        top_movies_daily(of_days).selectExpr("event_date", ranked_entry),
-    ]
-    numeric = [
-        f"struct('{name}', CAST(coalesce(max({name}), 0) AS double), CAST(NULL AS string))" for name in NUMERIC_METRICS
-    ]
-    top_movies = "struct('top_movies', CAST(NULL AS double), to_json(sort_array(collect_list(top)).entry))"
-    return (
-        stack(parts)
-        .groupBy(F.col("event_date").alias("metric_date"))
-        .agg(F.expr(f"array({', '.join([*numeric, top_movies])}) AS metrics"))
-        .selectExpr("metric_date", "inline(metrics) AS (metric_name, metric_value, metric_json)")
+    day_numbers = (0, *RATE_DAY_NUMBERS)
+    if known_starts is None or days is None:
+        needed, known = deciding_events(events, days, day_numbers), []
+    else:
+        needed, known = events.where(on_days("event_date", days_after(days, day_numbers))), [known_starts]
+    visits = _per_user(needed, ["event_date"]).selectExpr(
+        "user_id", "IF(starts > 0, event_date, NULL) AS cohort_date", "struct(* EXCEPT (user_id, events)) AS visit"
+    )
+    tallies = (
+        stack([visits, *known])
+        .groupBy("user_id")
+        .agg(F.min("cohort_date").alias("cohort_date"), F.collect_list("visit").alias("visits"))
+        .withColumn("active_days", F.col("visits.event_date"))
+        .selectExpr("cohort_date", "active_days", "inline(visits)")
+        .selectExpr("*", *visit_columns(day_numbers))
+    )
+    return metric_rows(tallies, top_movies_daily(events.where(on_days("event_date", days))), days)
+
+
+def metrics_beside(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """The ``daily_metrics`` of all events and of some of them side by side, with their quotient as ``inflation``."""
+    key = ["metric_date", "metric_name"]
+    both = daily_metrics(raw).toDF(*key, "raw_value", "raw_json").join(daily_metrics(clean), key, "left")
+    return both.selectExpr(
+        *key,
+        "raw_value",
+        "IF(raw_value IS NULL, NULL, coalesce(metric_value, 0)) AS clean_value",
+        "try_divide(raw_value, clean_value) AS inflation",
+        "raw_json",
+        "IF(raw_json IS NULL, NULL, coalesce(metric_json, '[]')) AS clean_json",
     )
 
 

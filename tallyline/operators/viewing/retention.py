@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.times import between_days, days_after, on_days
-from tallyline.operators.joins import stack
 from tallyline.operators.viewing.events import IS_START
 
 LAST_DAY_NUMBER = 7
@@ -29,22 +28,59 @@ def cohort_sizes(events: DataFrame) -> DataFrame:
     return first_views(events).groupBy("cohort_date").agg(F.count("*").alias("cohort_size"))
 
 
-def _cohort_members(
-    events: DataFrame, cohort_days: Collection[date] | None, day_numbers: Sequence[int], known_starts: DataFrame | None
-) -> DataFrame:
-    """The users of some cohorts, with their ``active_days`` at least as far as ``day_numbers`` need them."""
+def viewer_days(events: DataFrame) -> DataFrame:
+    """Each user's ``active_days``, and their ``cohort_date`` if they have started anything."""
+    cohort_date = F.expr(f"min(IF({IS_START}, event_date, NULL)) AS cohort_date")
+    return events.groupBy("user_id").agg(cohort_date, F.collect_set("event_date").alias("active_days"))
+
+
+def merged_viewer_days(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``viewer_days`` of the ``new`` users over both sets of events."""
+    return new.join(earlier.toDF("user_id", "earlier_cohort", "earlier_days"), "user_id", "left").selectExpr(
+        "user_id",
+        "least(cohort_date, earlier_cohort) AS cohort_date",
+        "array_union(active_days, coalesce(earlier_days, array())) AS active_days",
+    )
+
+
+def deciding_events(events: DataFrame, cohort_days: Collection[date] | None, day_numbers: Sequence[int]) -> DataFrame:
+    """The events on which some cohorts depend: those of the days asked about, and all starts until the last cohort."""
     is_needed = on_days("event_date", None if cohort_days is None else days_after(cohort_days, day_numbers))
-    if known_starts is None:
-        is_early_start = F.expr(IS_START) & between_days("event_date", None, max(cohort_days or [], default=None))
-        marks = events.where(is_needed | is_early_start).selectExpr(
-            "user_id", "event_date", f"IF({IS_START}, event_date, NULL) AS cohort_date"
-        )
-    else:
-        marks = stack([events.where(is_needed).select("user_id", "event_date"), known_starts])
+    is_early_start = F.expr(IS_START) & between_days("event_date", None, max(cohort_days or [], default=None))
+    return events.where(is_needed | is_early_start)
+
+
+def _cohort_members(events: DataFrame, cohort_days: Collection[date] | None, day_numbers: Sequence[int]) -> DataFrame:
+    """The users of some cohorts, with their ``active_days`` at least as far as ``day_numbers`` need them."""
+    viewers = viewer_days(deciding_events(events, cohort_days, day_numbers))
+    return viewers.where(F.col("cohort_date").isNotNull() & on_days("cohort_date", cohort_days))
+
+
+def visit_columns(day_numbers: Sequence[int], sign: int = 1) -> list[str]:
+    """SQL for what a user's active ``event_date`` adds to that day's ``users`` and its cohort's ``retained_d<n>``."""
+    returns = "event_date = cohort_date AND array_contains(active_days, date_add(cohort_date, {}))"
+    return [f"{sign} AS users", *(f"IF({returns.format(n)}, {sign}, 0) AS retained_d{n}" for n in day_numbers)]
+
+
+def visit_tallies(viewers: DataFrame, day_numbers: Sequence[int], sign: int = 1) -> DataFrame:
+    """The ``visit_columns`` for every day of some ``viewer_days``. With a ``sign`` of -1 they take it back."""
+    visits = viewers.withColumn("event_date", F.explode("active_days"))
+    return visits.selectExpr("event_date", *visit_columns(day_numbers, sign))
+
+
+def cells_of(day_sums: DataFrame, day_numbers: Sequence[int]) -> DataFrame:
+    """The non-empty cells of the cohorts whose ``event_date`` has its ``retained_d<n>``, from ``n`` = 0 on."""
+    retained = ", ".join(f"retained_d{number}" for number in day_numbers)
     return (
-        marks.groupBy("user_id")
-        .agg(F.min("cohort_date").alias("cohort_date"), F.collect_set("event_date").alias("active_days"))
-        .where(F.col("cohort_date").isNotNull() & on_days("cohort_date", cohort_days))
+        day_sums.selectExpr("*", f"posexplode(array({retained})) AS (day_number, retained_users)")
+        .where("retained_users > 0")
+        .selectExpr(
+            "event_date AS cohort_date",
+            "day_number",
+            "retained_d0 AS cohort_size",
+            "retained_users",
+            "retained_users / retained_d0 AS retention_pct",
+        )
     )
 
 
@@ -57,7 +93,7 @@ def cohort_activity(
 ) -> DataFrame:
     """One row per user and ``day_number``, counted from their cohort day, on which they were active."""
     return (
-        _cohort_members(events, cohort_days, range(last_day_number + 1), None)
+        _cohort_members(events, cohort_days, range(last_day_number + 1))
         .selectExpr("user_id", "cohort_date", "explode(active_days) AS day")
         .selectExpr("user_id", "cohort_date", "datediff(day, cohort_date) AS day_number")
         .where(f"day_number BETWEEN 0 AND {last_day_number}")
@@ -65,32 +101,15 @@ def cohort_activity(
 
 
 def retention_matrix(
-    events: DataFrame,
-    cohort_days: Collection[date] | None = None,
-    last_day_number: int = LAST_DAY_NUMBER,
-    known_starts: DataFrame | None = None,
+    events: DataFrame, cohort_days: Collection[date] | None = None, last_day_number: int = LAST_DAY_NUMBER
 ) -> DataFrame:
     """The non-empty cells of some cohorts, or of all; ``retention_pct`` is a fraction.
 
-    ``cohort_days`` limits the cohorts, never the activity that counts. ``known_starts`` may hold
-    earlier ``first_views`` results that together cover ``events``; then only the days of the cells
-    are read instead of the whole history.
+    ``cohort_days`` limits the cohorts, never the activity that counts.
     """
     day_numbers = range(last_day_number + 1)
-    return (
-        _cohort_members(events, cohort_days, day_numbers, known_starts)
-        .groupBy("cohort_date")
-        .agg(F.count("*").alias("cohort_size"), F.expr(f"array({', '.join(map(_retained, day_numbers))}) AS retained"))
-        .selectExpr("cohort_date", "cohort_size", "posexplode(retained) AS (day_number, retained_users)")
-        .where("retained_users > 0")
-        .selectExpr(
-            "cohort_date",
-            "day_number",
-            "cohort_size",
-            "retained_users",
-            "retained_users / cohort_size AS retention_pct",
-        )
-    )
+    cohorts = retention_rates(events, cohort_days, day_numbers)
+    return cells_of(cohorts.withColumnRenamed("cohort_date", "event_date"), day_numbers)
 
 
 def _rates(members: DataFrame, group: str, day_numbers: Sequence[int]) -> DataFrame:
@@ -100,13 +119,10 @@ def _rates(members: DataFrame, group: str, day_numbers: Sequence[int]) -> DataFr
 
 
 def retention_rates(
-    events: DataFrame,
-    cohort_days: Collection[date] | None = None,
-    day_numbers: Sequence[int] = RATE_DAY_NUMBERS,
-    known_starts: DataFrame | None = None,
+    events: DataFrame, cohort_days: Collection[date] | None = None, day_numbers: Sequence[int] = RATE_DAY_NUMBERS
 ) -> DataFrame:
     """Per cohort, how many and what share of its users were active exactly so many days later."""
-    return _rates(_cohort_members(events, cohort_days, day_numbers, known_starts), "cohort_date", day_numbers)
+    return _rates(_cohort_members(events, cohort_days, day_numbers), "cohort_date", day_numbers)
 
 
 def retention_by_first_movie(
@@ -125,37 +141,6 @@ def retention_by_first_movie(
     return _rates(members, "movie_id", day_numbers)
 
 
-def viewer_updates(new_events: DataFrame, known_starts: DataFrame) -> DataFrame:
-    """Per user of some new events: their ``active_days`` in them, and their cohort before and after.
-
-    ``known_starts`` covers the events before the new ones.
-    """
-    users = new_events.groupBy("user_id").agg(
-        F.expr(f"min(IF({IS_START}, event_date, NULL)) AS first_start"),
-        F.collect_set("event_date").alias("active_days"),
-    )
-    cohorts = (
-        known_starts.join(users, "user_id", "left_semi")
-        .groupBy("user_id")
-        .agg(F.min("cohort_date").alias("old_cohort"))
-    )
-    return users.join(cohorts, "user_id", "left").selectExpr(
-        "user_id", "active_days", "old_cohort", "least(first_start, old_cohort) AS new_cohort"
-    )
-
-
-def moved_first_views(updates: DataFrame) -> DataFrame:
-    """The ``first_views`` that some ``viewer_updates`` add or make earlier."""
-    return updates.where("new_cohort IS DISTINCT FROM old_cohort").selectExpr("user_id", "new_cohort AS cohort_date")
-
-
-def affected_cohorts(updates: DataFrame, day_numbers: Collection[int]) -> DataFrame:
-    """The cohorts that users of some ``viewer_updates`` join or leave, or come back to on one of ``day_numbers``."""
-    comes_back = f"exists(active_days, day -> datediff(day, old_cohort) IN ({', '.join(map(str, day_numbers))}))"
-    changing = updates.where(f"new_cohort IS DISTINCT FROM old_cohort OR {comes_back}")
-    return changing.selectExpr("explode(array(old_cohort, new_cohort)) AS cohort_date").dropna()
-
-
 def retention_heatmap(cells: DataFrame) -> DataFrame:
     """Add ``retention_percent`` and ``display_order``, newest cohort first, to the current cells.
 

@@ -1,17 +1,14 @@
 """Auditing the relational tables and copying them to another store."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators import constraints
 from tallyline.plans.steps import keep_table
 from tallyline.schemas import ENTITY_TABLES
-from tallyline.session import run_together
 from tallyline.sources.files import Folder
 from tallyline.sources.scratch import output_folder
-from tallyline.sources.tables import Location, read_table
-from tallyline.sources.transfer import load_table, save_table
+from tallyline.sources.tables import Location, read_tables
+from tallyline.sources.transfer import copy_tables, load_table
 
 
 def _address(spark: SparkSession, location: Location) -> tuple[str, str]:
@@ -20,7 +17,7 @@ def _address(spark: SparkSession, location: Location) -> tuple[str, str]:
 
 def check_constraints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return every violation of the tables' declared constraints."""
-    tables = {name: read_table(spark, data_dir, name) for name in ENTITY_TABLES}
+    tables = dict(zip(ENTITY_TABLES, read_tables(spark, data_dir, *ENTITY_TABLES)))
     return keep_table(constraints.check_constraints(tables), output_dir, "constraint_violations")
 
 
@@ -37,11 +34,5 @@ def copy_entity_tables(
     target = target or Location(output_folder(spark, output_dir, "copy"))
     if _address(spark, source) == _address(spark, target):
         raise ValueError("the copy would replace its own source")
-
-    def copy(name: str) -> tuple[DataFrame, DataFrame]:
-        original = load_table(spark, source, name)
-        save_table(original, target, name)
-        return original, load_table(spark, target, name)
-
-    originals, copies = zip(*run_together(spark, [partial(copy, name) for name in ENTITY_TABLES]))
-    return constraints.compare_copies(dict(zip(ENTITY_TABLES, originals)), dict(zip(ENTITY_TABLES, copies)))
+    originals = {name: load_table(spark, source, name) for name in ENTITY_TABLES}
+    return constraints.compare_copies(originals, copy_tables(originals, target))

@@ -1,14 +1,14 @@
 """Jobs that compare and repair the flight service's two databases."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.times import utc_now
 from tallyline.operators.flights import accounts, drift
 from tallyline.operators.flights.bookings import FlightTables
-from tallyline.sources.scratch import output_folder
+from tallyline.plans.steps import keep_table
+from tallyline.sources.scratch import materialize, output_folder
 from tallyline.sources.snapshots import SnapshotStore
 from tallyline.sources.tables import read_table, read_tables
 
@@ -20,7 +20,7 @@ def reconcile_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_flight_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights whose seat counter disagrees with their reservations or their bookings."""
-    return drift.reconcile_flight_seats(FlightTables.read(partial(read_table, spark, data_dir)))
+    return drift.reconcile_flight_seats(FlightTables.read(SnapshotStore(spark, data_dir).read))
 
 
 def repair_seat_drift(
@@ -32,6 +32,19 @@ def repair_seat_drift(
     return store.read("seat_repairs")
 
 
+def repair_and_reconcile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Repair the drift and reconcile the written tables; returns which findings were fixed, stay open or are new.
+
+    The open and new ones are stored as ``open_findings``.
+    """
+    root = output_folder(spark, output_dir, "flights")
+    given = FlightTables.read(SnapshotStore(spark, data_dir).read)
+    repair_seat_drift(spark, data_dir, root)
+    findings = materialize(drift.compare_findings(given, FlightTables.read(SnapshotStore(spark, root).read)))
+    keep_table(findings.where("state != 'FIXED'"), root, "open_findings")
+    return findings
+
+
 def link_booking_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booking accounts grouped by the passenger emails that connect them."""
     return accounts.link_accounts(read_table(spark, data_dir, "bookings"))

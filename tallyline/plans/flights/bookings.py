@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.flights import bookings
+from tallyline.plans.flights.searches import list_user_bookings
 from tallyline.plans.steps import apply_pending, deliver_apart
 from tallyline.sources.scratch import output_folder
 from tallyline.sources.snapshots import Change, SnapshotStore
@@ -85,3 +86,18 @@ def replay_flight_requests(spark: SparkSession, data_dir: str, output_dir: str |
     return _replay(spark, data_dir, output_dir, *bookings.SEAT_OPERATIONS).select(
         "seq", "operation", "outcome", "seats_left"
     )
+
+
+def book_and_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the backlog, then list the bookings of the users who asked, from the tables just written.
+
+    A new booking has the ``created_seq`` of its request, and each the status of its reservation.
+    """
+    root = output_folder(spark, output_dir, "flights")
+    confirmed = _replay(spark, data_dir, root, *bookings.SEAT_OPERATIONS).where("outcome = 'CONFIRMED'")
+    reserved = read_table(spark, root, "seat_reservations").selectExpr("booking_id", "status AS reservation_status")
+    return (
+        confirmed.selectExpr("booking_id", "seq AS created_seq")
+        .join(list_user_bookings(spark, root), "booking_id", "right")
+        .join(reserved, "booking_id", "left")
+    )

@@ -25,7 +25,7 @@ def load_access_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     entries = parsed.where("is_entry").selectExpr("* EXCEPT (corrupt_line)", "CAST(logged_at AS date) AS log_date")
     others = parsed.where("NOT is_entry").select("line_id", "instance_id", "is_entry", "corrupt_line")
     writes = [
-        partial(append_new, entries, f"{root}/log_entries", ["line_id"], ["log_date"]),
+        partial(append_new, entries, f"{root}/log_entries", ["line_id"], "log_date"),
         partial(append_new, others, f"{root}/log_quarantine", ["line_id"]),
     ]
     return stack(run_together(spark, writes)).select(*parsed.columns)

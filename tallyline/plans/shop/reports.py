@@ -4,15 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.shop import baskets, guards, reports
+from tallyline.sources.files import Folder, WorkFolder
 from tallyline.sources.scratch import output_folder
 from tallyline.sources.tables import read_table, read_tables
 
 
 def order_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export every order with its lines as one line of JSON, into a new folder; returns them as read back."""
-    path = f"{output_folder(spark, output_dir, 'documents')}/order_documents"
+    """Export every order with its lines as one line of JSON; returns them as read back.
+
+    Each run publishes a new numbered folder under ``order_documents``, complete or not at all.
+    """
+    exports = Folder(spark, f"{output_folder(spark, output_dir, 'documents')}/order_documents")
     documents = reports.order_documents(*read_tables(spark, data_dir, "shop_orders", "order_items"))
-    documents.write.json(path)
+    version = f"{max(map(int, exports.find('[0-9]' * 10)), default=0) + 1:010d}"
+    with WorkFolder(spark, exports.path, "pending") as pending:
+        documents.write.json(f"{pending.path}/{version}")
+        exports.rename(f"{pending.name}/{version}", version)
+    path = f"{exports.path}/{version}"
     return spark.read.schema(documents.schema).json(path).withColumn("lines_json", F.to_json("lines")).drop("lines")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.operators.viewing import estimates
+from tallyline.operators.viewing import estimates, retention
 from tallyline.plans.steps import keep_table
 from tallyline.sources.event_table import read_events
 
@@ -18,8 +18,11 @@ def approx_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retention matrix with exact cohorts and estimated counts."""
-    return estimates.approx_retention_matrix(read_events(spark, data_dir))
+    """The retention matrix for callers who would accept estimates.
+
+    Exact cohorts need one row per user anyway, and counting those costs less than a sketch, so it is exact.
+    """
+    return retention.retention_matrix(read_events(spark, data_dir))
 
 
 def approx_period_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

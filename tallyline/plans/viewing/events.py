@@ -7,15 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.ids import request_uuid
 from tallyline.operators.joins import stack
 from tallyline.operators.validation import split_valid
 from tallyline.operators.viewing import events as event_ops
 from tallyline.session import run_together
 from tallyline.sources.event_codec import WIRE_FIELDS, decode_messages, encoded_event
-from tallyline.sources.event_table import EVENT_COLUMNS, FILE_ORDER, append_events, by_day, read_events, scan_events
+from tallyline.sources.event_table import EventTable, append_events, find_event_table, read_events, scan_events
 from tallyline.sources.scratch import materialize, output_folder
-from tallyline.sources.snapshots import Change, SnapshotStore
 from tallyline.sources.tables import Location, append_new, read_requests, read_table
 from tallyline.sources.topic import read_topic, write_topic
 
@@ -31,17 +29,18 @@ _SUBMITTED = (
 )
 
 
-def publish_requests(requests: DataFrame, topic: Location, rejects_path: str) -> DataFrame:
+def publish_requests(requests: DataFrame, topic: Location, root: str) -> DataFrame:
     """Send the valid ones of some submitted events to the topic and set the others aside; returns all, validated."""
     validated = event_ops.validate_events(requests.select(*_SUBMITTED))
     valid, rejected = split_valid(validated)
     messages = event_ops.envelope_events(valid).select(
         "seq", "requested_at", F.col("user_id").alias("msg_key"), encoded_event().alias("payload")
     )
-    run_together(
-        requests.sparkSession,
-        [partial(write_topic, messages, topic), partial(append_new, rejected, rejects_path, ["seq"])],
-    )
+    writes = [
+        partial(write_topic, messages, topic, f"{root}/sent_requests"),
+        partial(append_new, rejected, f"{root}/rejected_events", ["seq"]),
+    ]
+    run_together(requests.sparkSession, writes)
     return validated
 
 
@@ -56,17 +55,17 @@ def publish_events(
     """Validate submitted events and publish them as protobuf messages keyed by user.
 
     The requests come from ``source``, by default the data folder's. Returns one row per request: its
-    bad fields, or its message as read back from the topic.
+    bad fields, or its message as read back from the topic. The topic's other messages are not decoded.
     """
     root = output_folder(spark, output_dir, "publish")
     topic = topic or Location(f"{root}/topic")
     submitted = read_requests(spark, data_dir, "PUBLISH_EVENT", source=source)
-    validated = publish_requests(submitted, topic, f"{root}/rejected_events")
-    published = decode_messages(read_topic(spark, topic).select("msg_key", "payload").distinct(), check_time=False)
-    requests = validated.select("seq", "bad_fields", request_uuid("event").alias("expected_id"))
-    return requests.join(published, F.expr("expected_id = event_id"), "left").select(
-        "seq", "bad_fields", "msg_key", "payload", *WIRE_FIELDS
-    )
+    validated = publish_requests(submitted, topic, root)
+    sent = event_ops.envelope_events(split_valid(validated)[0]).select("seq", encoded_event().alias("payload"))
+    own = sent.join(read_topic(spark, topic).select("msg_key", "payload"), "payload").distinct()
+    published = decode_messages(own, check_time=False)
+    shown = ("seq", "bad_fields", "msg_key", "payload", *WIRE_FIELDS)
+    return validated.select("seq", "bad_fields").join(published, "seq", "left").select(*shown)
 
 
 def decode_event_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -114,9 +113,12 @@ def scan_event_range(
 def compact_event_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, event_table: str | None = None
 ) -> DataFrame:
-    """Rewrite the events with one row per event and its number of ``copies``; readers switch over at once."""
-    store = SnapshotStore(spark, output_folder(spark, output_dir, "compact"), data_dir)
-    counted = event_ops.count_copies(read_events(spark, data_dir, event_table))
-    compacted = by_day(counted).sortWithinPartitions("event_date", *FILE_ORDER)
-    store.commit(Change(replace={"movie_events": compacted}), partition_by=("event_date",))
-    return store.read("movie_events").select(*EVENT_COLUMNS, "copies")
+    """Rewrite the event table with one row per event; returns them with the ``copies`` that each had.
+
+    Its readers switch over at once, and only days that have gained rows since the last compaction are
+    rewritten. A data folder with only a dump gets a new event table, under ``output_dir``.
+    """
+    if not (table := find_event_table(spark, data_dir, event_table)):
+        table = EventTable(spark, f"{output_folder(spark, output_dir, 'compact')}/events")
+        table.continue_from(data_dir)
+    return table.compact()

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.operators.joins import lookup
 from tallyline.operators.viewing import audience, flow, metrics, playback, retention
 from tallyline.operators.viewing.events import last_event_day
-from tallyline.sources.event_table import read_events
+from tallyline.sources.event_table import read_events, read_with_partner_events
+from tallyline.sources.scratch import materialize
 
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +92,22 @@ def viewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_abnormal_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shared or automated accounts that inflate the metrics, with the evidence against each."""
-    return audience.abnormal_viewers(read_events(spark, data_dir))
+    """Shared or automated accounts that inflate the metrics, with the evidence from own and partner apps."""
+    return audience.abnormal_viewers(read_with_partner_events(spark, data_dir))
+
+
+def metrics_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily metrics of own and partner events, as they are and without resends and abnormal accounts."""
+    raw = read_with_partner_events(spark, data_dir)
+    flagged = materialize(audience.abnormal_viewers(raw).select("user_id"))
+    return metrics.metrics_beside(raw, lookup(raw, flagged, "user_id", "left_anti").distinct())
+
+
+def daily_watch_time(
+    spark: SparkSession, data_dir: str, *, gap_seconds: int = playback.PLAYBACK_GAP_SECONDS
+) -> DataFrame:
+    """The time that viewers spent playing and pausing each movie per day, unfinished viewings included."""
+    return playback.daily_watch_time(read_events(spark, data_dir), gap_seconds)
 
 
 def playback_sessions(

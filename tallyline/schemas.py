@@ -16,11 +16,14 @@ FLIGHT_STATUSES = ("SCHEDULED", "DEPARTED", "CANCELLED", "COMPLETED")
 RESERVATION_STATUSES = ("ACTIVE", "RELEASED", "EXPIRED")
 BOOKING_STATUSES = ("CONFIRMED", "CANCELLED")
 
+_EVENT = (
+    "event_id string, user_id string, movie_id string, event_type string, event_time timestamp_ntz, "
+    "device_type string, session_id string, progress_seconds int"
+)
+
 TABLES = {
-    "movie_events": (
-        "event_id string, user_id string, movie_id string, event_type string, event_time timestamp_ntz, "
-        "device_type string, session_id string, progress_seconds int"
-    ),
+    "movie_events": _EVENT,
+    "partner_events": f"delivery_id bigint, arrived_at timestamp_ntz, {_EVENT}",
     "event_messages": "msg_offset bigint, partition_no int, appended_at timestamp_ntz, msg_key string, payload binary",
     "products": (
         "id string, name string, description string, price decimal(12,2), stock int, category string, "

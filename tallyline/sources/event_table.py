@@ -1,7 +1,13 @@
-"""The viewing-event table: Parquet, partitioned by day, ordered by user and time within files."""
+"""The viewing-event table: Parquet, partitioned by day and load, ordered by user and time within files.
+
+A compaction adds a load of its own and then publishes a small JSON file that shows it and hides the
+folders it replaces, so readers switch over at once. That file can also name a data folder whose dump
+the table continues, so that a stream need not copy the history.
+"""
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +15,13 @@ from pyspark.sql import functions as F
 from tallyline.functions.times import between_days
 from tallyline.schemas import TABLES, column_names
 from tallyline.sources.files import Folder
-from tallyline.sources.tables import empty_table, read_if_present, read_table, write_load
+from tallyline.sources.tables import input_path, read_if_present, read_table, write_load
 
 EVENT_COLUMNS = (*column_names("movie_events"), "event_date")
 FILE_ORDER = ("user_id", "event_time")
 
-_STORED = f"{TABLES['movie_events']}, event_date date, load string"
+_STORED = f"{TABLES['movie_events']}, copies bigint, event_date date, load string"
+_COMPACTED = "compacted-"
 
 
 def with_event_date(events: DataFrame) -> DataFrame:
@@ -32,6 +39,74 @@ def append_events(events: DataFrame, path: str, load: str) -> None:
     write_load(by_day(events.select(*EVENT_COLUMNS)), path, load, ["event_date"], FILE_ORDER)
 
 
+def dumped_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``movie_events`` of a data folder, with their day."""
+    return with_event_date(read_table(spark, data_dir, "movie_events"))
+
+
+class EventTable:
+    """The table under ``path``, as of the moment when it is opened."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path)
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._state = self._folder.newest_version("_state") or {"version": 0, "dump": None, "shown": [], "hidden": []}
+
+    def exists(self) -> bool:
+        return self._folder.exists()
+
+    def continue_from(self, data_dir: str) -> None:
+        """Start a new table with the events that a data folder has dumped, without copying them."""
+        if not self._state["version"]:
+            self._publish(dump=Folder(self._spark, data_dir).uri)
+
+    def dump(self) -> DataFrame | None:
+        """The dumped events that the table continues, until a compaction has taken them in."""
+        return self._state["dump"] and dumped_events(self._spark, self._state["dump"])
+
+    def folders(self, days: Collection[date] | None = None) -> list[str]:
+        """The visible ``event_date=…/load=…`` folders. Those of other ``days`` are not even listed."""
+        listed = (self._folder.find(f"event_date={day}/load=*") for day in (["*"] if days is None else days))
+        hidden, shown = set(self._state["hidden"]), tuple(self._state["shown"])
+        present = (folder for of_day in listed for folder in of_day if folder not in hidden)
+        return [folder for folder in present if f"={_COMPACTED}" not in folder or folder.endswith(shown)]
+
+    def read(self, folders: Collection[str]) -> DataFrame:
+        """The events in some ``folders``, with their ``load``."""
+        reader = self._spark.read.schema(_STORED)
+        if not folders:
+            return reader.parquet().where("false")
+        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def scan(self) -> DataFrame:
+        """All events. A filter on ``event_date`` opens only those days."""
+        stored = self._visible_rows().select(*EVENT_COLUMNS)
+        return stored.unionByName(self.dump()) if self._state["dump"] else stored
+
+    def compact(self) -> DataFrame:
+        """Merge equal rows on the days that have gained any; returns all events with the ``copies`` that they had."""
+        folders, dump, load = self.folders(), self.dump(), f"{_COMPACTED}{uuid4().hex}"
+        grown = {folder.partition("/")[0] for folder in folders if dump or f"={_COMPACTED}" not in folder}
+        replaced = [folder for folder in folders if folder.partition("/")[0] in grown]
+        events = self.read(replaced).select(*EVENT_COLUMNS)
+        counted = (events.unionByName(dump) if dump else events).groupBy(*EVENT_COLUMNS).count()
+        write_load(by_day(counted.withColumnRenamed("count", "copies")), self.path, load, ["event_date"], FILE_ORDER)
+        self._publish(dump=None, shown=[*self._state["shown"], load], hidden=[*self._state["hidden"], *replaced])
+        copies = F.when(F.col("load") == load, F.col("copies")).otherwise(1).alias("copies")
+        return self._visible_rows().select(*EVENT_COLUMNS, copies)
+
+    def _visible_rows(self) -> DataFrame:
+        is_shown = ~F.col("load").startswith(_COMPACTED) | F.col("load").isin(self._state["shown"])
+        is_hidden = F.expr("concat('event_date=', event_date, '/load=', load)").isin(self._state["hidden"])
+        return read_if_present(self._spark, self.path, _STORED).where(is_shown & ~is_hidden)
+
+    def _publish(self, **changes) -> None:
+        state = {**self._state, **changes, "version": self._state["version"] + 1}
+        self._folder.publish_version("_state", state)
+        self._state = state
+
+
 def scan_events(
     spark: SparkSession,
     path: str,
@@ -40,22 +115,23 @@ def scan_events(
     event_types: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read an inclusive range of days, opening only their partitions. Every filter is optional."""
-    events = read_if_present(spark, path, _STORED)
-    events = events.where(between_days("event_date", first_day, last_day)).select(*EVENT_COLUMNS)
+    events = EventTable(spark, path).scan().where(between_days("event_date", first_day, last_day))
     return events if event_types is None else events.where(F.col("event_type").isin(*event_types))
 
 
-def scan_days(spark: SparkSession, path: str, days: Collection[date]) -> DataFrame:
-    """The events of some days, with their ``load``. The files of other days are not even listed."""
-    table = Folder(spark, path)
-    folders = [f"{path}/event_date={day}" for day in sorted(days) if table.exists(f"event_date={day}")]
-    if not folders:
-        return empty_table(spark, _STORED)
-    return spark.read.schema(_STORED).option("basePath", path).parquet(*folders)
+def find_event_table(spark: SparkSession, data_dir: str, event_table: str | None = None) -> EventTable | None:
+    """The given ``event_table``, or else the one in the data folder's ``events``, if it has one."""
+    table = EventTable(spark, event_table or f"{data_dir}/events")
+    return table if event_table or table.exists() else None
 
 
 def read_events(spark: SparkSession, data_dir: str, event_table: str | None = None) -> DataFrame:
-    """All events with their day: from the partitioned ``event_table`` if given, else from the data folder."""
-    if event_table:
-        return scan_events(spark, event_table)
-    return with_event_date(read_table(spark, data_dir, "movie_events"))
+    """All events with their day: from the table that ``find_event_table`` finds, else from the folder's dump."""
+    table = find_event_table(spark, data_dir, event_table)
+    return table.scan() if table else dumped_events(spark, data_dir)
+
+
+def read_with_partner_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``read_events``, and the deliveries of partner apps if the folder has any."""
+    delivered = read_if_present(spark, input_path(spark, data_dir, "partner_events"), TABLES["partner_events"])
+    return read_events(spark, data_dir).unionByName(with_event_date(delivered).select(*EVENT_COLUMNS))

@@ -3,6 +3,7 @@
 They go through Hadoop's file system, so they work on every location that Spark itself can use.
 """
 
+import json
 from uuid import uuid4
 
 from py4j.java_gateway import is_instance_of
@@ -57,6 +58,17 @@ class Folder:
         finally:
             stream.close()
 
+    def newest_version(self, series: str) -> dict | None:
+        """The JSON document that was last published in a subfolder."""
+        published = self.find(f"{series}/*.json")
+        return json.loads(self.read_text(published[-1])) if published else None
+
+    def publish_version(self, series: str, document: dict) -> None:
+        """Make a document visible at once under its ``version`` number, which must be new."""
+        pending = f"{series}/{uuid4().hex}.pending"
+        self.create_text(pending, json.dumps(document))
+        self.rename(pending, f"{series}/{document['version']:010d}.json")
+
     def rename(self, name: str, new_name: str, *, replace: bool = False) -> None:
         """Give a finished file its final name, so that readers never see it half written."""
         source, target = self._at(name), self._at(new_name)

@@ -6,93 +6,154 @@ completely or not at all, and a run that stops early leaves only folders that no
 There is one writer at a time; a second one fails instead of overwriting the first.
 """
 
-import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline.schemas import TABLES
 from tallyline.session import run_together
 from tallyline.sources.files import Folder
-from tallyline.sources.tables import read_table
+
+# A part that appends have spread over so many folders is rewritten with the next one.
+_CROWDED_FOLDERS = 16
+
+
+class Parts(NamedTuple):
+    """The rows of a table for which a SQL ``expression``, such as a day or a key's bucket, has one of some values."""
+
+    expression: str
+    values: frozenset[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, expression: str) -> "Parts":
+        """The parts in which some rows lie."""
+        return cls(expression, frozenset(str(value) for (value,) in rows.selectExpr(expression).distinct().collect()))
+
+    @classmethod
+    def buckets(cls, rows: DataFrame, key: str, buckets: int) -> "Parts":
+        return cls.of(rows, f"pmod(xxhash64({key}), {buckets})")
+
+    def hold(self, folder: str) -> bool:
+        return folder.rpartition("=")[2] in self.values
 
 
 @dataclass(frozen=True)
 class Change:
-    """Tables to replace as a whole and tables to append rows to, by name."""
+    """Tables to replace and tables to append rows to, by name.
+
+    Where ``parts`` are given, only what ``read`` returns for them is replaced, and the rest is not touched.
+    """
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     append: Mapping[str, DataFrame] = field(default_factory=dict)
+    parts: Mapping[str, Parts] = field(default_factory=dict)
+
+    def __or__(self, other: "Change") -> "Change":
+        return Change({**self.replace, **other.replace}, {**self.append, **other.append}, {**self.parts, **other.parts})
 
 
 class SnapshotStore:
-    """The tables under ``root``. One that was never changed is read from the data folder ``seed_dir``."""
+    """The tables under ``root``. What was never changed is read from the data folder ``seed_dir``.
+
+    The store remembers that folder, so its root is a data folder for every other job. A plain data
+    folder is a store without changes.
+    """
 
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
         self.root = str(root)
         self._spark = spark
         self._folder = Folder(spark, root)
-        self._seed_dir = seed_dir
-        published = self._folder.find("_snapshots/*.json")
-        self._snapshot = {"version": 0, "batches": {}, "tables": {}}
-        if published:
-            self._snapshot = json.loads(self._folder.read_text(published[-1]))
+        self._snapshot = self._folder.newest_version("_snapshots") or {"version": 0, "marks": {}, "tables": {}}
+        if seed_dir is not None and (seed := Folder(spark, seed_dir).uri) != self._folder.uri:
+            self._snapshot["seed_dir"] = seed
 
     @property
     def version(self) -> int:
         """How many changes have been committed."""
         return self._snapshot["version"]
 
-    def has_applied(self, stream_id: str, batch_no: int) -> bool:
-        """Whether a change was committed for this batch of a stream."""
-        return batch_no <= self._snapshot["batches"].get(stream_id, -1)
+    def mark(self, name: str) -> int | None:
+        """A number that was committed with a change, such as that of a stream's last batch."""
+        return self._snapshot["marks"].get(name)
 
     def holds(self, name: str) -> bool:
         return name in self._snapshot["tables"]
 
-    def read(self, name: str) -> DataFrame:
+    def input_path(self, name: str) -> str:
+        """Where an unchanged table lies: in this folder, or else in the nearest seed that has it."""
+        seed = self._seed_for(name)
+        return seed.input_path(name) if seed else f"{self.root}/{name}.parquet"
+
+    def read(self, name: str, parts: Parts | None = None) -> DataFrame:
+        """A table, or only some ``parts`` if it is stored in such parts."""
         if not self.holds(name):
-            if self._seed_dir is None:
-                raise KeyError(f"{self.root} holds no table {name}")
-            return read_table(self._spark, self._seed_dir, name)
+            return self._read_unchanged(name)
         table = self._snapshot["tables"][name]
-        folders = [f"{self.root}/{folder}" for folder in table["folders"]]
-        return self._spark.read.schema(StructType.fromJson(table["schema"])).parquet(*folders)
-
-    def commit(
-        self, change: Change, batches: Mapping[str, int] | None = None, partition_by: tuple[str, ...] = ()
-    ) -> None:
-        """Write all tables of a change and make them visible at once, noting the stream ``batches`` behind it."""
-        version = self.version + 1
-        attempt = f"{version:010d}-{uuid4().hex[:12]}"
-        writes = {name: (rows, []) for name, rows in change.replace.items()}
-        writes.update({name: self._appended(name, rows) for name, rows in change.append.items()})
-
-        tables, actions = dict(self._snapshot["tables"]), []
-        for name, (rows, kept_folders) in writes.items():
-            folder = f"{name}/{attempt}"
-            tables[name] = {"folders": [*kept_folders, folder], "schema": rows.schema.jsonValue()}
-            actions.append(partial(rows.write.partitionBy(*partition_by).parquet, f"{self.root}/{folder}"))
-        run_together(self._spark, actions)
-
-        snapshot = {"version": version, "batches": {**self._snapshot["batches"], **(batches or {})}, "tables": tables}
-        self._folder.create_text(f"_snapshots/{attempt}.pending", json.dumps(snapshot))
-        self._folder.rename(f"_snapshots/{attempt}.pending", f"_snapshots/{version:010d}.json")
+        folders = filter(parts.hold, table["folders"]) if self._is_in(name, parts) else table["folders"]
+        rows = self._read_folders(name, folders)
+        return self._read_unchanged(name).unionByName(rows) if table["extends_seed"] else rows
+
+    def commit(self, change: Change, marks: Mapping[str, int] | None = None) -> None:
+        """Write all tables of a change and make them visible at once, together with ``marks``."""
+        attempt = f"{self.version + 1:010d}-{uuid4().hex[:12]}"
+        names = [*change.replace, *change.append]
+        written = run_together(self._spark, [partial(self._write, change, name, attempt) for name in names])
+        snapshot = self._snapshot | {
+            "version": self.version + 1,
+            "marks": {**self._snapshot["marks"], **(marks or {})},
+            "tables": self._snapshot["tables"] | dict(zip(names, written)),
+        }
+        self._folder.publish_version("_snapshots", snapshot)
         self._snapshot = snapshot
 
     def consolidate(self, *names: str) -> None:
         """Rewrite tables that many appends have spread over many folders; their rows stay the same."""
         self.commit(Change(replace={name: self.read(name).hint("rebalance") for name in names}))
 
-    def _appended(self, name: str, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """What to write for an append, and the folders that stay. The first one takes over the seed's rows."""
-        if self.holds(name):
-            stored_types = self.read(name).where("false")
-            return stored_types.unionByName(rows), self._snapshot["tables"][name]["folders"]
-        if self._seed_dir is not None and name in TABLES:
-            return self.read(name).unionByName(rows), []
-        return rows, []
+    def _read_folders(self, name: str, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(self._snapshot["tables"][name]["schema"])
+        return self._spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+
+    def _seed_for(self, name: str) -> "SnapshotStore | None":
+        seed_dir = self._snapshot.get("seed_dir")
+        return SnapshotStore(self._spark, seed_dir) if seed_dir and not self._folder.exists(f"{name}.parquet") else None
+
+    def _read_unchanged(self, name: str) -> DataFrame:
+        if name not in TABLES:
+            raise KeyError(f"{self.root} holds no table {name}")
+        seed = self._seed_for(name)
+        return seed.read(name) if seed else self._spark.read.schema(TABLES[name]).parquet(self.input_path(name))
+
+    def _is_in(self, name: str, parts: Parts | None) -> bool:
+        return bool(parts) and self.holds(name) and self._snapshot["tables"][name]["parted_by"] == parts.expression
+
+    def _write(self, change: Change, name: str, attempt: str) -> dict:
+        """Write one table of a change; returns its entry in the next snapshot."""
+        stored = self._snapshot["tables"].get(name, {"folders": [], "extends_seed": name in TABLES})
+        parts, folder = change.parts.get(name), f"{name}/{attempt}"
+        untouched = [kept for kept in stored["folders"] if not parts.hold(kept)] if self._is_in(name, parts) else []
+        is_crowded = parts and len(stored["folders"]) - len(untouched) > _CROWDED_FOLDERS * len(parts.values)
+        if name in change.replace:
+            rows, entry = change.replace[name], {"folders": untouched, "extends_seed": False}
+        elif not self.holds(name) and name not in TABLES:
+            rows, entry = change.append[name], stored
+        elif is_crowded or parts and not self._is_in(name, parts):
+            rows = self.read(name, parts).unionByName(change.append[name])
+            entry = {"folders": untouched, "extends_seed": False}
+        else:
+            stored_types = self._read_folders(name, []) if self.holds(name) else self._read_unchanged(name)
+            rows, entry = stored_types.where("false").unionByName(change.append[name]), stored
+
+        if parts:
+            by_part = rows.withColumn("part", F.expr(parts.expression)).hint("rebalance", "part")
+            by_part.write.partitionBy("part").parquet(f"{self.root}/{folder}")
+        else:
+            rows.write.parquet(f"{self.root}/{folder}")
+        folders = [*entry["folders"], *(self._folder.find(f"{folder}/part=*") if parts else [folder])]
+        return entry | {"folders": folders, "schema": rows.schema.jsonValue(), "parted_by": parts and parts.expression}

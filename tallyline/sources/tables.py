@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyline.functions.times import on_days
 from tallyline.schemas import TABLES
 from tallyline.sources.files import Folder
+from tallyline.sources.snapshots import SnapshotStore
 
 
 @dataclass(frozen=True)
@@ -25,19 +27,24 @@ def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
     return f"{data_dir}/{name}.{file_format}"
 
 
+def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the files of a table that no job changes lie, such as the requests."""
+    return SnapshotStore(spark, data_dir).input_path(name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table of a data folder."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """One table of a data folder, which may also be the output folder of a job that changed it."""
+    return SnapshotStore(spark, data_dir).read(name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several input tables of a data folder, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    """Several tables of a data folder, in the order named and all as of the same change."""
+    return list(map(SnapshotStore(spark, data_dir).read, names))
 
 
 def read_requests(spark: SparkSession, data_dir: str, *operations: str, source: Location | None = None) -> DataFrame:
     """The API requests of the given operations, from ``source`` or else from the data folder."""
-    source = source or Location(table_path(data_dir, "api_requests"))
+    source = source or Location(input_path(spark, data_dir, "api_requests"))
     requests = spark.read.load(source.path, source.format, TABLES["api_requests"], **source.options)
     return requests.where(F.col("operation").isin(*operations))
 
@@ -64,15 +71,22 @@ def stream_files(spark: SparkSession, source: Location, schema: str) -> DataFram
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """One input table of a data folder as a stream."""
-    return stream_files(spark, Location(table_path(data_dir, name), options=options or {}), TABLES[name])
+    return stream_files(spark, Location(input_path(spark, data_dir, name), options=options or {}), TABLES[name])
+
 
+def append_new(rows: DataFrame, path: str, key: Sequence[str], day: str | None = None) -> DataFrame:
+    """Append the rows whose key a Parquet table lacks, so a rerun adds nothing; returns the table.
 
-def append_new(rows: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
-    """Append the rows whose key a Parquet table lacks, so a rerun adds nothing; returns the table."""
+    With a ``day`` column, which a key must determine, the table is partitioned by it, and only the
+    days of the new rows are searched.
+    """
     spark, schema = rows.sparkSession, rows.schema
     if Folder(spark, path).exists():
-        rows = rows.join(spark.read.schema(schema).parquet(path), list(key), "left_anti")
-    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+        stored = spark.read.schema(schema).parquet(path)
+        if day:
+            stored = stored.where(on_days(day, [value for (value,) in rows.select(day).distinct().collect()]))
+        rows = rows.join(stored, list(key), "left_anti")
+    (rows.hint("rebalance", day).write.partitionBy(day) if day else rows.write).mode("append").parquet(path)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 

@@ -9,7 +9,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.schemas import TABLES, column_names
-from tallyline.sources.tables import Location, append_new, read_if_present, stream_files, table_path
+from tallyline.sources.scratch import materialize
+from tallyline.sources.tables import Location, append_new, input_path, read_if_present, stream_files
 
 # A stand-in folder spreads its keys over as many partitions as the topic has.
 TOPIC_PARTITIONS = 3
@@ -37,7 +38,7 @@ def stream_messages(
     spark: SparkSession, data_dir: str, topic: Location | None, file_options: Mapping[str, str]
 ) -> DataFrame:
     """Follow the topic from its beginning; without one, the data folder's ``event_messages`` stands in."""
-    topic = topic or Location(table_path(data_dir, "event_messages"))
+    topic = topic or Location(input_path(spark, data_dir, "event_messages"))
     if topic.format == "kafka":
         return from_kafka_records(spark.readStream.format("kafka").options(**_consumer_options(topic)).load())
     return stream_files(spark, replace(topic, options={**file_options, **topic.options}), TABLES["event_messages"])
@@ -50,14 +51,21 @@ def read_topic(spark: SparkSession, topic: Location) -> DataFrame:
     return read_if_present(spark, topic.path, TABLES["event_messages"])
 
 
-def write_topic(messages: DataFrame, topic: Location) -> None:
-    """Publish rows of ``seq``, ``requested_at``, ``msg_key`` and ``payload``.
+def _send_to_kafka(messages: DataFrame, topic: Location) -> None:
+    messages.selectExpr("msg_key AS key", "payload AS value").write.format("kafka").options(**topic.options).save()
 
-    Kafka receives each message at least once. A folder uses ``seq`` as the offset and skips the
-    offsets that it already holds, so it receives each message exactly once.
+
+def write_topic(messages: DataFrame, topic: Location, sent_path: str) -> None:
+    """Publish those rows of ``seq``, ``requested_at``, ``msg_key`` and ``payload`` that no earlier run has.
+
+    What went to Kafka is noted in ``sent_path``; only a run that stops between sending and noting
+    repeats its messages. A folder uses ``seq`` as the offset, and so receives each exactly once.
     """
     if topic.format == "kafka":
-        messages.selectExpr("msg_key AS key", "payload AS value").write.format("kafka").options(**topic.options).save()
+        sent = read_if_present(messages.sparkSession, sent_path, "seq bigint")
+        unsent = materialize(messages.join(sent, "seq", "left_anti"))
+        _send_to_kafka(unsent, topic)
+        unsent.select("seq").write.mode("append").parquet(sent_path)
         return
     if topic.format != "parquet":
         raise ValueError(f"a topic is written to kafka or parquet, not to {topic.format}")

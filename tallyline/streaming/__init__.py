@@ -4,7 +4,7 @@ They take ``(spark, data_dir, output_dir)`` like the batch jobs, work off what h
 their table. Run again with the same ``output_dir``, they resume from their checkpoint; with a ``Pace``
 they keep running.
 
-Except in the hourly monitor, no row is ever too late, so no watermark could expire state. What a job
-has to remember therefore lives in its own tables, where a batch reads only the part that concerns it,
-and every batch is processed with the same skew-safe operators as a batch job.
+No event is ever too late, so no watermark could expire state. What a job has to remember therefore
+lives in its own tables, stored by day or in buckets of keys. A batch opens only the parts that concern
+it, and is processed with the same skew-safe operators as a batch job.
 """

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.viewing.events import accepted_events, distinct_days, rejected_messages
+from tallyline.operators.viewing.metrics import engagement, top_movies_daily
 from tallyline.plans.viewing.events import publish_requests
 from tallyline.session import run_together
 from tallyline.sources.event_codec import decode_messages
-from tallyline.sources.event_table import append_events, scan_days, scan_events, with_event_date
+from tallyline.sources.event_table import EventTable, append_events, dumped_events, scan_events, with_event_date
 from tallyline.sources.files import Folder
 from tallyline.sources.scratch import materialize, output_folder
 from tallyline.sources.tables import Location, read_requests, stream_table, write_load
@@ -38,11 +39,11 @@ def first_copies(events: Batch, seen_table: str) -> DataFrame:
 
     Copies share their day, so only the partitions of the batch's days are searched.
     """
-    spark = events.rows.sparkSession
-    if not Folder(spark, seen_table).exists():
+    table = EventTable(events.rows.sparkSession, seen_table)
+    if not table.exists():
         return events.rows.distinct()
     distinct = materialize(events.rows.distinct())
-    seen = scan_days(spark, seen_table, distinct_days(distinct)).where(F.col("load") != events.load)
+    seen = table.read(table.folders(distinct_days(distinct))).where(F.col("load") != events.load)
     # The semi-join lets a small batch be broadcast, so that the stored ids need no shuffle.
     return distinct.join(seen.join(distinct, "event_id", "left_semi"), "event_id", "left_anti")
 
@@ -80,8 +81,33 @@ def publish_and_ingest(
     """Carry the submitted events over the topic into the event table and return that table."""
     root = output_folder(spark, output_dir, "publish-and-ingest")
     topic = topic or Location(f"{root}/topic")
-    publish_requests(read_requests(spark, data_dir, "PUBLISH_EVENT"), topic, f"{root}/rejected_events")
-    return ingest_event_stream(spark, data_dir, root, topic=topic)
+    publish_requests(read_requests(spark, data_dir, "PUBLISH_EVENT"), topic, root)
+    return ingest_event_stream(spark, data_dir, root, topic=topic, checkpoint=f"{root}/checkpoints/submitted")
+
+
+def ingest_compact_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Bring the dumped, streamed and submitted events into one table, compact it, and report from it.
+
+    Returns each day's top movies with the day's users and events. ``output_dir`` then serves as the
+    data folder of every other viewing job.
+    """
+    root = output_folder(spark, output_dir, "viewing")
+    table, folder, submissions = f"{root}/events", Folder(spark, root), Location(f"{root}/topic")
+
+    def backfill() -> None:
+        if not folder.exists("_backfilled"):
+            append_events(dumped_events(spark, data_dir), table, "backfill")
+            folder.create_text("_backfilled", "")
+
+    submitted = read_requests(spark, data_dir, "PUBLISH_EVENT")
+    run_together(spark, [backfill, partial(publish_requests, submitted, submissions, root)])
+    ingest_event_stream(spark, data_dir, root, pace=pace)
+    ingest_event_stream(spark, data_dir, root, topic=submissions, checkpoint=f"{root}/checkpoints/submitted", pace=pace)
+    events = EventTable(spark, table).compact()
+    totals = engagement(events).selectExpr("event_date", "users AS day_users", "events AS day_events")
+    return top_movies_daily(events).join(totals, "event_date")
 
 
 def stream_dedup_events(

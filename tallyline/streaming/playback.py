@@ -1,11 +1,12 @@
 """Streams that follow viewings: playbacks and completions.
 
-Their tables only grow, so a batch writes in proportion to its own size.
+Their tables only grow and are stored by day. A batch opens the days around its own events, and writes
+in proportion to its size.
 """
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import lookup
@@ -14,23 +15,24 @@ from tallyline.operators.viewing.events import IS_FINISH, IS_START, without_copi
 from tallyline.operators.viewing.playback import VIEWING
 from tallyline.sources.event_table import by_day, with_event_date
 from tallyline.sources.scratch import materialize, output_folder
-from tallyline.sources.snapshots import Change, SnapshotStore
+from tallyline.sources.snapshots import Change, Parts, SnapshotStore
 from tallyline.sources.tables import stream_table, write_load
 from tallyline.streaming.ingest import first_copies
-from tallyline.streaming.runner import CATCH_UP, Batch, Pace, commit_batches, not_before
+from tallyline.streaming.runner import CATCH_UP, Batch, Pace, commit_batches, days_around
 
 
 def _of_same_viewings(stored: DataFrame, events: DataFrame) -> DataFrame:
     return lookup(stored, events.select(*VIEWING).distinct(), VIEWING, "left_semi")
 
 
-def _current_playbacks(store: SnapshotStore, by_end: Column) -> DataFrame:
-    """The stored playbacks that meet a condition on ``ended_at`` and that no later batch has superseded."""
-    stored = store.read("playbacks").where(by_end)
-    if not store.holds("superseded_playbacks"):
-        return stored
-    superseded = store.read("superseded_playbacks").where(by_end)
-    return stored.join(superseded, superseded.columns, "left_anti")
+def _current_playbacks(store: SnapshotStore, days: Parts | None = None) -> DataFrame:
+    """The playbacks that no later batch has superseded, once for each ``event_date`` that they touch."""
+    superseded = store.read("superseded_playbacks", days)
+    return store.read("playbacks", days).join(superseded, superseded.columns, "left_anti")
+
+
+def _on_each_day(playbacks: DataFrame) -> DataFrame:
+    return playbacks.withColumn("event_date", F.expr("explode(sequence(date(started_at), date(ended_at)))"))
 
 
 def _merge_playbacks(store: SnapshotStore, gap_seconds: int, batch: Batch) -> Change:
@@ -39,15 +41,16 @@ def _merge_playbacks(store: SnapshotStore, gap_seconds: int, batch: Batch) -> Ch
     write_load(by_day(events.select("event_id", "event_date")), seen_table, batch.load, ["event_date"])
 
     spans = playback.event_spans(events)
-    appended = {}
+    near = spans.withColumn("version", F.lit(0)).where("false")
+    days = days_around(events, "event_time", gap_seconds)
     if store.holds("playbacks"):
-        recent = _current_playbacks(store, not_before("ended_at", events, "event_time", gap_seconds))
-        near = materialize(_of_same_viewings(recent, events))
-        spans = spans.unionByName(near.drop("version"))
-        appended["superseded_playbacks"] = near.select(*VIEWING, "ended_at", "version")
-    merged = playback.merge_spans(spans, gap_seconds, playback.SPAN_DETAILS)
-    appended["playbacks"] = merged.withColumn("version", F.lit(store.version))
-    return Change(append=appended)
+        near = materialize(_of_same_viewings(_current_playbacks(store, days), events).drop("event_date").distinct())
+    merged = playback.merge_spans(spans.unionByName(near.drop("version")), gap_seconds, playback.SPAN_DETAILS)
+    appended = {
+        "playbacks": _on_each_day(merged.withColumn("version", F.lit(store.version))),
+        "superseded_playbacks": _on_each_day(near).select(*VIEWING, "ended_at", "version", "event_date"),
+    }
+    return Change(append=appended, parts=dict.fromkeys(appended, days))
 
 
 def stream_playback_sessions(
@@ -67,15 +70,17 @@ def stream_playback_sessions(
     events = with_event_date(stream_table(spark, data_dir, "movie_events", pace.source_options))
     merge = partial(_merge_playbacks, store, gap_seconds)
     commit_batches(events.where(playback.IS_PLAYBACK), store, "playbacks", merge, pace)
-    return playback.describe_playbacks(_current_playbacks(store, F.lit(True)))
+    return playback.describe_playbacks(_current_playbacks(store).where("event_date = date(started_at)"))
 
 
 def _match_starts(store: SnapshotStore, within_seconds: int, batch: Batch) -> Change:
-    new = known = materialize(without_copies(batch.rows, *VIEWING, "event_type", "event_time"))
+    new = known = materialize(with_event_date(without_copies(batch.rows, *VIEWING, "event_type", "event_time")))
+    days = days_around(new, "event_time", within_seconds)
     if store.holds("starts_and_finishes"):
-        recent = store.read("starts_and_finishes").where(not_before("event_time", new, "event_time", within_seconds))
-        known = materialize(new.unionByName(_of_same_viewings(recent, new)))
-    return Change(append={"starts_and_finishes": new, "completions": playback.view_completions(known, within_seconds)})
+        known = materialize(new.unionByName(_of_same_viewings(store.read("starts_and_finishes", days), new)))
+    completions = playback.view_completions(known, within_seconds).withColumn("event_date", F.to_date("started_at"))
+    appended = {"starts_and_finishes": new, "completions": completions}
+    return Change(append=appended, parts=dict.fromkeys(appended, days))
 
 
 def stream_view_completions(

@@ -1,72 +1,66 @@
 """Streams that keep the stored metrics and cohorts current as new and late events arrive.
 
-Each keeps the event table and, beside it, every user's first view. With those, a batch recomputes
-only the days and cohorts that it affects, and opens only their partitions of the events.
+The history is read once, into two summaries: each user's cohort and active days, in buckets of users,
+and a few sums per day. A batch opens the buckets of its own users, takes back what they had added to
+the sums, and adds what they do now. It never reads an earlier event.
 """
 
-from collections.abc import Callable, Collection
-from datetime import date
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-
-from tallyline.functions.times import days_after, on_days, utc_now
-from tallyline.operators.viewing import retention
-from tallyline.operators.viewing.events import distinct_days
-from tallyline.operators.viewing.metrics import daily_metrics
-from tallyline.session import run_together
-from tallyline.sources.event_table import append_events, read_events, scan_days
-from tallyline.sources.files import Folder
-from tallyline.sources.metric_tables import CELL_KEY, MetricTables
-from tallyline.sources.scratch import materialize, output_folder
-from tallyline.sources.tables import Location, read_if_present, write_load
+from pyspark.sql import functions as F
+
+from tallyline.functions.times import on_days, utc_now
+from tallyline.operators.joins import stack
+from tallyline.operators.versions import upsert
+from tallyline.operators.viewing import metrics, retention
+from tallyline.operators.viewing.events import IS_START, accepted_events, distinct_days
+from tallyline.sources.event_codec import decode_messages
+from tallyline.sources.event_table import EventTable, find_event_table, read_events
+from tallyline.sources.metric_tables import MetricTables
+from tallyline.sources.scratch import materialize, materialize_together, output_folder, scratch_scope
+from tallyline.sources.snapshots import Change, Parts, SnapshotStore
+from tallyline.sources.tables import Location
 from tallyline.sources.topic import stream_messages
 from tallyline.streaming.ingest import ingest_batch
-from tallyline.streaming.runner import CATCH_UP, Batch, Pace, run_batches
-
-
-class _History:
-    """The events that one stream has seen, for results that look ``day_numbers`` days past a cohort's day."""
-
-    def __init__(self, spark: SparkSession, root: str, day_numbers: Collection[int]):
-        self._spark = spark
-        self._root = root
-        self._day_numbers = day_numbers
-        self._events = f"{root}/events"
-        self._first_views = f"{root}/first_views"
-        self.checkpoint = f"{root}/checkpoint"
-
-    def backfill(self, old_events: DataFrame, store_results: Callable[[], None]) -> None:
-        """Start from the stored events, unless an earlier run has finished doing so."""
-        folder = Folder(self._spark, self._root)
-        if not folder.exists("_backfilled"):
-            copy_events = partial(append_events, old_events, self._events, "backfill")
-            note_starts = partial(write_load, retention.first_views(old_events), self._first_views, "backfill")
-            run_together(self._spark, [copy_events, note_starts, store_results])
-            folder.create_text("_backfilled", "")
-
-    def add(self, messages: Batch) -> tuple[set[date], set[date]]:
-        """Ingest a batch; returns the days of its events and the cohorts that they affect."""
-        events = ingest_batch(messages, self._events, f"{self._root}/quarantine")
-        # A repeated batch must not see its own first views, or it would miss the cohorts that users left.
-        viewers = materialize(retention.viewer_updates(events, self.known_starts(without_load=messages.load)))
-        event_days, cohort_days, _ = run_together(
-            self._spark,
-            [
-                partial(distinct_days, events),
-                partial(distinct_days, retention.affected_cohorts(viewers, self._day_numbers), "cohort_date"),
-                partial(write_load, retention.moved_first_views(viewers), self._first_views, messages.load),
-            ],
-        )
-        return event_days, cohort_days
-
-    def events_for(self, days: Collection[date]) -> DataFrame:
-        """The events on which the results of some days depend, given the ``known_starts``."""
-        return scan_days(self._spark, self._events, days_after(days, {0, *self._day_numbers}))
-
-    def known_starts(self, without_load: str = "") -> DataFrame:
-        starts = read_if_present(self._spark, self._first_views, "user_id string, cohort_date date, load string")
-        return starts.where(starts.load != without_load).drop("load")
+from tallyline.streaming.runner import CATCH_UP, STATE_BUCKETS, Batch, Pace, commit_batches, read_state
+from tallyline.streaming.windows import tally_viewers
+
+_DAY_NUMBERS = range(retention.LAST_DAY_NUMBER + 1)
+
+
+def _per_day(tallies: DataFrame) -> DataFrame:
+    figures = (name for name in tallies.columns if name != "event_date")
+    return tallies.groupBy("event_date").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures))
+
+
+def _summarise(store: SnapshotStore, events: DataFrame, buckets: int) -> tuple[DataFrame, Change]:
+    """By how much some new events change each day's sums, and the new ``viewers`` and ``day_sums``."""
+    arriving = materialize(retention.viewer_days(events))
+    parts = Parts.buckets(arriving, "user_id", buckets)
+    stored = read_state(store, "viewers", parts, arriving)
+    before = stored.join(arriving, "user_id", "left_semi")
+    after = materialize(retention.merged_viewer_days(before, arriving))
+    visits = [retention.visit_tallies(viewers, _DAY_NUMBERS, sign) for viewers, sign in ((before, -1), (after, 1))]
+    changes = materialize(_per_day(stack([*visits, metrics.view_tallies(events, ["event_date"])])))
+    replaced = {
+        "viewers": upsert(stored, after, ["user_id"]),
+        "day_sums": _per_day(changes.unionByName(read_state(store, "day_sums", None, changes))),
+    }
+    return changes, Change(replaced, parts={"viewers": parts})
+
+
+def _refresh_metrics(store: SnapshotStore, tables: MetricTables, events: DataFrame, buckets: int) -> Change:
+    changes, summaries = _summarise(store, events, buckets)
+    figures = ["events", *(f"retained_d{number}" for number in (0, *retention.RATE_DAY_NUMBERS))]
+    days = distinct_days(changes.where(" OR ".join(f"{name} != 0" for name in figures)))
+    views, sums = materialize_together(
+        events.where(IS_START).groupBy("event_date", "movie_id", "user_id").agg(F.count("*").alias("views")),
+        summaries.replace["day_sums"].where(on_days("event_date", days)),
+    )
+    movies, remembered = tally_viewers(store, views, "event_date", Parts("event_date", frozenset(map(str, days))))
+    # The history also gives rows to the empty days within it.
+    rows = metrics.metric_rows(sums, metrics.rank_movies(movies, ["event_date"]), days if store.version else None)
+    tables.publish(rows, utc_now(), must_export=True)
+    return summaries | remembered
 
 
 def stream_refresh_metrics(
@@ -75,29 +69,37 @@ def stream_refresh_metrics(
     output_dir: str | None = None,
     *,
     topic: Location | None = None,
+    buckets: int = STATE_BUCKETS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the daily metrics, their history and their exports current on the topic; returns the metrics.
 
     Besides its own days, a batch corrects the retention of earlier stored days: where it shows their
-    users coming back, and where a late first view moves a user from one cohort to another.
+    users coming back, and where a late first view moves a user from one cohort to another. The job
+    ingests the topic itself: into the data folder's event table, or else into one that continues its dump.
     """
     root = output_folder(spark, output_dir, "refresh-metrics")
-    tables = MetricTables(spark, root)
-    history = _History(spark, f"{root}/metric_stream", retention.RATE_DAY_NUMBERS)
+    tables, store = MetricTables(spark, root), SnapshotStore(spark, f"{root}/metric_stream")
+    if not (event_table := find_event_table(spark, data_dir)):
+        event_table = EventTable(spark, f"{root}/events")
+        event_table.continue_from(data_dir)
+    if not store.version:
+        with scratch_scope(spark):
+            store.commit(_refresh_metrics(store, tables, event_table.scan(), buckets))
+
+    def refresh(batch: Batch) -> Change:
+        return _refresh_metrics(store, tables, ingest_batch(batch, event_table.path, f"{root}/quarantine"), buckets)
+
+    commit_batches(stream_messages(spark, data_dir, topic, pace.source_options), store, "day_sums", refresh, pace)
+    return tables.metrics().drop("computed_at")
 
-    def publish(metrics: DataFrame) -> None:
-        tables.publish(metrics, utc_now(), must_export=True)
 
-    def refresh(batch: Batch) -> None:
-        event_days, cohort_days = history.add(batch)
-        days = event_days | cohort_days
-        publish(daily_metrics(history.events_for(days), days, history.known_starts()))
-
-    old_events = read_events(spark, data_dir)
-    history.backfill(old_events, lambda: publish(daily_metrics(old_events)))
-    run_batches(stream_messages(spark, data_dir, topic, pace.source_options), history.checkpoint, refresh, pace)
-    return tables.metrics().drop("computed_at")
+def _refresh_cohorts(store: SnapshotStore, tables: MetricTables, events: DataFrame, buckets: int) -> Change:
+    changes, summaries = _summarise(store, events, buckets)
+    days = distinct_days(changes.where(" OR ".join(f"retained_d{number} != 0" for number in _DAY_NUMBERS)))
+    cells = retention.cells_of(summaries.replace["day_sums"].where(on_days("event_date", days)), _DAY_NUMBERS)
+    tables.replace_cohorts(cells, on_days("cohort_date", days), utc_now())
+    return summaries
 
 
 def stream_refresh_cohorts(
@@ -106,6 +108,7 @@ def stream_refresh_cohorts(
     output_dir: str | None = None,
     *,
     topic: Location | None = None,
+    buckets: int = STATE_BUCKETS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the retention matrix current on the topic; returns the cells that readers see.
@@ -113,16 +116,14 @@ def stream_refresh_cohorts(
     A cell that loses its last user gets a version without users, which hides it.
     """
     root = output_folder(spark, output_dir, "refresh-cohorts")
-    tables = MetricTables(spark, root)
-    history = _History(spark, f"{root}/cohort_stream", range(retention.LAST_DAY_NUMBER + 1))
-
-    def refresh(batch: Batch) -> None:
-        _, days = history.add(batch)
-        cells = retention.retention_matrix(history.events_for(days), days, known_starts=history.known_starts())
-        stored = tables.newest_cohorts().where(on_days("cohort_date", days)).select(*CELL_KEY)
-        tables.append_cohorts(cells.join(stored, list(CELL_KEY), "full").fillna(0), utc_now())
-
-    old_events = read_events(spark, data_dir)
-    history.backfill(old_events, lambda: tables.append_cohorts(retention.retention_matrix(old_events), utc_now()))
-    run_batches(stream_messages(spark, data_dir, topic, pace.source_options), history.checkpoint, refresh, pace)
+    tables, store = MetricTables(spark, root), SnapshotStore(spark, f"{root}/cohort_stream")
+    if not store.version:
+        with scratch_scope(spark):
+            store.commit(_refresh_cohorts(store, tables, read_events(spark, data_dir), buckets))
+
+    def refresh(batch: Batch) -> Change:
+        events = materialize(accepted_events(decode_messages(batch.rows.select("payload"))))
+        return _refresh_cohorts(store, tables, events, buckets)
+
+    commit_batches(stream_messages(spark, data_dir, topic, pace.source_options), store, "day_sums", refresh, pace)
     return tables.newest_cohorts().drop("computed_at")

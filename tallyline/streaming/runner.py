@@ -2,16 +2,19 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.sources.scratch import scratch_scope
-from tallyline.sources.snapshots import Change, SnapshotStore
+from tallyline.sources.scratch import materialize_measured, scratch_scope
+from tallyline.sources.snapshots import Change, Parts, SnapshotStore
 from tallyline.sources.tables import empty_table
 
+# Keyed state lies in so many buckets, of which a batch opens and rewrites only those with its keys.
+# A large table needs more: many times as many as a batch has keys.
+STATE_BUCKETS = 32
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -46,7 +49,7 @@ class Batch(NamedTuple):
 
 
 def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[Batch], object], pace: Pace = CATCH_UP) -> None:
-    """Call ``handle`` with every batch's new or changed rows. Getting a batch twice must do no harm."""
+    """Call ``handle`` with every batch. Getting a batch twice must do no harm."""
     spark = stream.sparkSession
 
     def handle_batch(rows: DataFrame, number: int) -> None:
@@ -54,20 +57,50 @@ def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[Batch], ob
             handle(Batch(rows, spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
+    writer = stream.writeStream.foreachBatch(handle_batch)
     writer.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
 
 
+def _commit_in_order(
+    batch: Batch, store: SnapshotStore, table: str, change_for: Callable[[Batch], Change], order: str
+) -> None:
+    reached = store.mark(f"{table} {order}")
+    is_late = "false" if reached is None else f"{order} <= {reached}"
+    rows, measured = materialize_measured(batch.rows, late=f"count_if({is_late})", last=f"max({order})")
+    change, marks = change_for(batch._replace(rows=rows.where(f"NOT {is_late}"))), {batch.stream_id: batch.number}
+    if measured["last"] is not None and (reached is None or measured["last"] > reached):
+        marks[f"{table} {order}"] = measured["last"]
+    store.commit(change | Change(append={f"late_for_{table}": rows.where(is_late)} if measured["late"] else {}), marks)
+    if measured["late"]:
+        raise ValueError(
+            f"{measured['late']} rows arrived after {order} {reached} had been applied. They are set aside in "
+            f"late_for_{table}; start the stream again to go on without them."
+        )
+
+
 def commit_batches(
-    stream: DataFrame, store: SnapshotStore, table: str, change_for: Callable[[Batch], Change], pace: Pace = CATCH_UP
+    stream: DataFrame,
+    store: SnapshotStore,
+    table: str,
+    change_for: Callable[[Batch], Change],
+    pace: Pace = CATCH_UP,
+    *,
+    in_order_of: str | None = None,
 ) -> None:
     """Keep ``table`` current with one change per batch, each committed exactly once.
 
+    If batches must come ``in_order_of`` a column, a row that is overtaken is never applied: it goes to
+    ``late_for_<table>``, and the run ends with an error once the rest of its batch is committed.
     A stream without any batch still creates the table.
     """
 
     def commit(batch: Batch) -> None:
-        if not store.has_applied(batch.stream_id, batch.number):
+        applied = store.mark(batch.stream_id)
+        if applied is not None and batch.number <= applied:
+            return
+        if in_order_of:
+            _commit_in_order(batch, store, table, change_for, in_order_of)
+        else:
             store.commit(change_for(batch), {batch.stream_id: batch.number})
 
     run_batches(stream, f"{store.root}/checkpoints/{table}", commit, pace)
@@ -75,7 +108,12 @@ def commit_batches(
         store.commit(change_for(Batch(empty_table(stream.sparkSession, stream.schema), "empty", 0)))
 
 
-def not_before(stored_time: str, batch: DataFrame, batch_time: str, margin_seconds: int = 0) -> Column:
-    """A stored row is at most a margin older than a batch's first. The scan skips older files by it."""
-    earliest = batch.select(F.min(batch_time) - F.lit(timedelta(seconds=margin_seconds)))
-    return F.col(stored_time) >= earliest.scalar()
+def days_around(rows: DataFrame, time: str, seconds: int) -> Parts:
+    """The parts of a table stored by ``event_date`` that lie within some seconds of these rows' times."""
+    first, last = (f"CAST(timestampadd(SECOND, {margin}, {time}) AS date)" for margin in (-seconds, seconds))
+    return Parts.of(rows.select(F.expr(f"explode(sequence({first}, {last})) AS event_date")), "event_date")
+
+
+def read_state(store: SnapshotStore, name: str, parts: Parts | None, like: DataFrame) -> DataFrame:
+    """Some parts of a stream's own table; before its first batch, no rows with the columns of ``like``."""
+    return store.read(name, parts) if store.holds(name) else empty_table(like.sparkSession, like.schema)

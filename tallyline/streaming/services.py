@@ -1,20 +1,31 @@
-"""Streams over the services' requests and logs. Batches must arrive in order; rows within one need not."""
+"""Streams over the services' requests and logs.
 
+Batches must arrive in order; rows within one need not. A row that comes too late is set aside and reported.
+"""
+
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.operators.flights.bookings import FlightTables, decide_seat_requests, with_current_seats
 from tallyline.operators.joins import stack
 from tallyline.operators.logs import failures
 from tallyline.operators.logs.parsing import log_entries
+from tallyline.operators.shop.backlog import ShopTables
+from tallyline.operators.shop.carts import ORDER_OPERATIONS
 from tallyline.operators.shop.catalog import catalog_change
-from tallyline.operators.versions import latest_version
+from tallyline.operators.shop.effects import shop_change
+from tallyline.operators.shop.guards import COOLDOWN
+from tallyline.operators.shop.orders import decide_orders
+from tallyline.operators.versions import latest_version, upsert
 from tallyline.schemas import TABLES
+from tallyline.session import run_together
 from tallyline.sources.scratch import materialize, output_folder
-from tallyline.sources.snapshots import Change, SnapshotStore
+from tallyline.sources.snapshots import Change, Parts, SnapshotStore
 from tallyline.sources.tables import empty_table, stream_table
-from tallyline.streaming.runner import CATCH_UP, Batch, Pace, commit_batches
+from tallyline.streaming.runner import CATCH_UP, STATE_BUCKETS, Batch, Pace, commit_batches
 
 
 def _stream_requests(spark: SparkSession, data_dir: str, pace: Pace, *operations: str) -> DataFrame:
@@ -22,8 +33,18 @@ def _stream_requests(spark: SparkSession, data_dir: str, pace: Pace, *operations
     return requests.where(requests.operation.isin(*operations))
 
 
+def _edit_catalog(store: SnapshotStore, buckets: int, batch: Batch) -> Change:
+    parts = Parts.buckets(batch.rows.selectExpr("lower(target_id) AS id"), "id", buckets)
+    return catalog_change(store.read("products", parts), batch.rows) | Change(parts={"products": parts})
+
+
 def stream_catalog_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    buckets: int = STATE_BUCKETS,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Merge a stream of product patches and archive requests into a stored catalog and return it.
 
@@ -31,56 +52,104 @@ def stream_catalog_changes(
     """
     store = SnapshotStore(spark, output_folder(spark, output_dir, "catalog-stream"), data_dir)
     requests = _stream_requests(spark, data_dir, pace, "UPDATE_PRODUCT", "ARCHIVE_PRODUCT")
-    commit_batches(requests, store, "products", lambda batch: catalog_change(store.read("products"), batch.rows), pace)
+    commit_batches(requests, store, "catalog_outcomes", partial(_edit_catalog, store, buckets), pace, in_order_of="seq")
     return store.read("products")
 
 
-def _ledgers(store: SnapshotStore, commands: DataFrame) -> FlightTables:
-    """The flights, and the reservations that some commands name, after the outcomes stored so far."""
-    flights, reservations = store.read("flights"), store.read("seat_reservations")
-    if store.holds("seat_ledger"):
-        outcomes = store.read("seat_ledger").where("outcome IN ('RESERVED', 'RELEASED')")
-        changes = outcomes.selectExpr(
-            "flight_id",
-            "booking_id",
-            "seq",
-            "coalesce(seats_taken, seats_released) AS seat_count",
-            "reservation_status AS status",
-        )
-        named = commands.selectExpr("target_id AS booking_id").distinct()
-        versions = stack([reservations, changes]).join(named, "booking_id", "left_semi")
-        reservations = latest_version(versions, ["flight_id", "booking_id"], ["seq"])
-        flights = with_current_seats(flights, outcomes)
-    return FlightTables(flights, reservations, empty_table(flights.sparkSession, TABLES["bookings"]))
-
+def _admit_orders(store: SnapshotStore, cooldown: timedelta, buckets: int, batch: Batch) -> Change:
+    """Decide a batch, and rewrite only the buckets of the rows that it changes."""
+    named_orders = Parts.buckets(batch.rows.selectExpr("lower(target_id) AS order_id"), "order_id", buckets)
+    cooling_since = batch.rows.select(F.min("requested_at") - F.lit(cooldown)).scalar()
+    tables = ShopTables(
+        *(store.read(name) for name in ("products", "promo_codes", "shop_orders")),
+        store.read("order_items", named_orders),
+        store.read("user_operations").where(F.col("created_at") > cooling_since),
+    )
+    decisions = decide_orders(tables, batch.rows, cooldown=cooldown)
+    accepted = decisions.outcomes.where("outcome = 'OK'")
+    changed_keys = {
+        "products": decisions.movements.selectExpr("product_id AS id"),
+        "promo_codes": decisions.promo_uses.selectExpr("promo_id AS id"),
+        "shop_orders": accepted.selectExpr("order_id AS id"),
+        "order_items": accepted.select("order_id"),
+    }
+    finding = [partial(Parts.buckets, keys, keys.columns[0], buckets) for keys in changed_keys.values()]
+    parts = dict(zip(changed_keys, run_together(accepted.sparkSession, finding)))
+    touched = ShopTables.read(lambda name: store.read(name, parts.get(name)))
+    return shop_change(touched, decisions) | Change(parts=parts)
+
+
+def stream_order_admission(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cooldown: timedelta = COOLDOWN,
+    buckets: int = STATE_BUCKETS,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Admit, amend and cancel orders on a stream of requests; returns the outcome of each.
 
-def _answer_commands(store: SnapshotStore, batch: Batch) -> Change:
-    outcomes = decide_seat_requests(_ledgers(store, batch.rows), batch.rows, per_flight=True)
-    return Change(append={"seat_ledger": outcomes.drop("total_price", "passenger")})
+    Every batch commits its outcomes together with the shop's five tables, from which the next one starts.
+    """
+    store = SnapshotStore(spark, output_folder(spark, output_dir, "order-stream"), data_dir)
+    requests = _stream_requests(spark, data_dir, pace, *ORDER_OPERATIONS)
+    admit = partial(_admit_orders, store, cooldown, buckets)
+    commit_batches(requests, store, "order_outcomes", admit, pace, in_order_of="seq")
+    shown = ("seq", "operation", "outcome", "order_id", "discount_amount", "total_amount")
+    return store.read("order_outcomes").select(*shown)
+
+
+def _answer_commands(store: SnapshotStore, buckets: int, batch: Batch) -> Change:
+    parts = {
+        "flights": Parts.buckets(batch.rows.selectExpr("flight_id AS id"), "id", buckets),
+        "ledger_reservations": Parts.buckets(batch.rows.selectExpr("target_id AS booking_id"), "booking_id", buckets),
+    }
+    flights, key = store.read("flights", parts["flights"]), ["flight_id", "booking_id"]
+    reservations = (
+        store.read("ledger_reservations", parts["ledger_reservations"])
+        if store.holds("ledger_reservations")
+        else store.read("seat_reservations").select(*key, "seat_count", "status")
+    )
+    tables = FlightTables(flights, reservations, empty_table(flights.sparkSession, TABLES["bookings"]))
+    outcomes = decide_seat_requests(tables, batch.rows, per_flight=True)
+    changes = outcomes.where("outcome IN ('RESERVED', 'RELEASED')").selectExpr(
+        *key, "seq", "coalesce(seats_taken, seats_released) AS seat_count", "reservation_status AS status"
+    )
+    current = {
+        "flights": with_current_seats(flights, outcomes),
+        "ledger_reservations": upsert(reservations, latest_version(changes, key, ["seq"]).drop("seq"), key),
+    }
+    return Change(current, {"seat_ledger": outcomes.drop("total_price", "passenger")}, parts)
 
 
 def stream_seat_ledger(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    buckets: int = STATE_BUCKETS,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Answer a stream of reserve and release commands from each flight's own ledger; returns the answers.
 
-    The answers are the ledger: applied to the starting tables, they give the state for the next batch.
+    The seats left and the reservations are kept current beside the answers, which no batch reads again.
     """
     store = SnapshotStore(spark, output_folder(spark, output_dir, "seat-ledger"), data_dir)
     commands = _stream_requests(spark, data_dir, pace, "RESERVE_SEATS", "RELEASE_SEATS")
-    commit_batches(commands, store, "seat_ledger", partial(_answer_commands, store), pace)
+    commit_batches(commands, store, "seat_ledger", partial(_answer_commands, store, buckets), pace, in_order_of="seq")
     return store.read("seat_ledger").select("seq", "operation", "flight_id", "outcome", "seats_left")
 
 
 def _find_alerts(store: SnapshotStore, size: int, threshold: int, batch: Batch) -> Change:
     calls = materialize(failures.counted_calls(log_entries(batch.rows)))
-    if store.holds("alerts"):
-        earlier_calls = store.read("recent_calls")
-        alerts = failures.failure_alerts(calls, size, threshold, earlier_calls, store.read("alerts"))
-        calls = calls.unionByName(earlier_calls)
-    else:
-        alerts = failures.failure_alerts(calls, size, threshold)
-    return Change(replace={"recent_calls": failures.recent_calls(calls, size)}, append={"alerts": alerts})
+    earlier = [store.read("recent_calls"), store.read("last_alerts")] if store.holds("alerts") else []
+    alerts = materialize(failures.failure_alerts(calls, size, threshold, *earlier))
+    remembered = {
+        "recent_calls": failures.recent_calls(stack([calls, *earlier[:1]]), size),
+        "last_alerts": latest_version(stack([alerts, *earlier[1:]]), ["instance_id"], ["line_id"]),
+    }
+    return Change(remembered, {"alerts": alerts})
 
 
 def stream_failure_alerts(
@@ -95,5 +164,5 @@ def stream_failure_alerts(
     """Raise an alert when ``threshold`` of a server's last ``size`` calls have failed, and clear it after."""
     store = SnapshotStore(spark, output_folder(spark, output_dir, "failure-alerts"))
     lines = stream_table(spark, data_dir, "access_log", pace.source_options)
-    commit_batches(lines, store, "alerts", partial(_find_alerts, store, size, threshold), pace)
+    commit_batches(lines, store, "alerts", partial(_find_alerts, store, size, threshold), pace, in_order_of="line_id")
     return store.read("alerts")

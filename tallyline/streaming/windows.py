@@ -1,6 +1,5 @@
 """Streams that count viewing events in time windows."""
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,51 +11,63 @@ from tallyline.operators.versions import latest_version
 from tallyline.operators.viewing.events import IS_FINISH, IS_START
 from tallyline.operators.viewing.metrics import TOP_MOVIES, rank_movies
 from tallyline.sources.scratch import materialize, output_folder
-from tallyline.sources.snapshots import Change, SnapshotStore
-from tallyline.sources.tables import read_if_present, stream_table, write_load
-from tallyline.streaming.runner import CATCH_UP, Batch, Pace, commit_batches, not_before, run_batches
+from tallyline.sources.snapshots import Change, Parts, SnapshotStore
+from tallyline.sources.tables import stream_table
+from tallyline.streaming.runner import CATCH_UP, Batch, Pace, commit_batches, read_state
 
 TREND_WINDOW_HOURS = 24
 TREND_SLIDE_HOURS = 6
 
-# Clients that were offline deliver their events up to nine days late.
-MAX_LATENESS = timedelta(days=10)
 
-_VIEWER = ["window_start", "movie_id", "user_id"]
+def _count_hours(store: SnapshotStore, batch: Batch) -> Change:
+    hours = batch.rows.withColumn("hour", F.floor(epoch_seconds("event_time") / 3600))
+    counts = materialize(
+        hours.groupBy(from_epoch_seconds("hour * 3600").alias("hour_start"), "device_type").agg(
+            F.count("*").alias("events"),
+            F.expr(f"count_if({IS_START}) AS starts"),
+            F.expr(f"count_if({IS_FINISH}) AS finishes"),
+        )
+    )
+    days = Parts.of(counts, "CAST(hour_start AS date)")
+    totals = (
+        counts.unionByName(read_state(store, "hourly_activity", days, counts))
+        .groupBy("hour_start", "device_type")
+        .agg(*(F.sum(name).alias(name) for name in ("events", "starts", "finishes")))
+    )
+    return Change(replace={"hourly_activity": totals}, parts={"hourly_activity": days})
 
 
 def stream_hourly_activity(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    max_lateness: timedelta = MAX_LATENESS,
-    pace: Pace = CATCH_UP,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep live counts of events, starts and finishes per hour and device, for monitoring; returns them.
 
-    The counts live in Spark's state store, so a batch reads no table and can run every few seconds.
-    In exchange an hour is final once the stream is ``max_lateness`` past it: later events are not counted.
+    A batch adds its counts to those stored for its days, so an event counts however late it comes.
     """
-    root = output_folder(spark, output_dir, "hourly-activity")
-    table, checkpoint = f"{root}/hourly_activity", f"{root}/checkpoints/hourly_activity"
-    hour_start = from_epoch_seconds("unix_seconds(window.start)").alias("hour_start")
-    counts = (
-        stream_table(spark, data_dir, "movie_events", pace.source_options)
-        .withColumn("instant", F.timestamp_seconds(epoch_seconds("event_time")))
-        .withWatermark("instant", f"{max_lateness // timedelta(seconds=1)} seconds")
-        .groupBy(F.window("instant", "1 hour"), "device_type")
-        .agg(
-            F.count("*").alias("events"),
-            F.expr(f"count_if({IS_START}) AS starts"),
-            F.expr(f"count_if({IS_FINISH}) AS finishes"),
-        )
-        .select(hour_start, "device_type", "events", "starts", "finishes")
-    )
-    run_batches(counts, checkpoint, lambda batch: write_load(batch.rows, table, batch.load), pace)
-    versions = read_if_present(spark, table, counts.schema).drop("load")
-    # Counts only grow, so the greatest is the newest.
-    return latest_version(versions, ["hour_start", "device_type"], ["events"])
+    store = SnapshotStore(spark, output_folder(spark, output_dir, "hourly-activity"))
+    events = stream_table(spark, data_dir, "movie_events", pace.source_options)
+    commit_batches(events, store, "hourly_activity", partial(_count_hours, store), pace)
+    return store.read("hourly_activity")
+
+
+def tally_viewers(store: SnapshotStore, views: DataFrame, period: str, days: Parts) -> tuple[DataFrame, Change]:
+    """Add new ``views`` per ``period``, movie and user to the stored ones; viewers seen before count no more.
+
+    Returns the ``viewers`` and ``views`` per movie of all periods on these ``days``, and the change that
+    remembers the new ones. Only those days are opened, and the stored viewers need no shuffle if the
+    batch is small enough to be broadcast.
+    """
+    viewer = [period, "movie_id", "user_id"]
+    viewers_table, tallies_table = f"viewers_by_{period}", f"movies_by_{period}"
+
+    def per_movie(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy(period, "movie_id").agg(*(F.sum(name).alias(name) for name in ("viewers", "views")))
+
+    known = read_state(store, viewers_table, days, views.select(viewer)).join(views, viewer, "left_semi")
+    views = materialize(views.join(known.withColumn("viewers", F.lit(0)), viewer, "left").fillna({"viewers": 1}))
+    added = {viewers_table: views.where("viewers = 1").select(viewer), tallies_table: per_movie(views)}
+    totals = per_movie(read_state(store, tallies_table, days, added[tallies_table]).unionByName(added[tallies_table]))
+    return totals, Change(append=added, parts=dict.fromkeys(added, days))
 
 
 def _views_per_window(starts: DataFrame) -> DataFrame:
@@ -70,30 +81,13 @@ def _views_per_window(starts: DataFrame) -> DataFrame:
     )
 
 
-def _per_movie(tallies: DataFrame) -> DataFrame:
-    sums = (F.sum(column).alias(column) for column in ("viewers", "views"))
-    return tallies.groupBy("window_start", "movie_id").agg(*sums)
-
-
 def _rank_windows(store: SnapshotStore, k: int, batch: Batch) -> Change:
     views = materialize(_views_per_window(batch.rows))
-    if store.holds("trending"):
-        is_recent = not_before("window_start", views, "window_start")
-        counted = store.read("window_viewers").where(is_recent).join(views, _VIEWER, "left_semi")
-        views = materialize(views.join(counted.withColumn("viewers", F.lit(0)), _VIEWER, "left").fillna({"viewers": 1}))
-        touched = views.select("window_start").distinct()
-        earlier = lookup(store.read("window_tallies").where(is_recent), touched, "window_start", "left_semi")
-        tallies = earlier.unionByName(views.drop("user_id"))
-    else:
-        views = tallies = views.withColumn("viewers", F.lit(1))
-    ranking = rank_movies(_per_movie(tallies), ["window_start"], k)
-    return Change(
-        append={
-            "window_viewers": views.where("viewers = 1").select(*_VIEWER),
-            "window_tallies": _per_movie(views),
-            "trending": ranking.withColumn("version", F.lit(store.version)),
-        }
-    )
+    days = Parts.of(views, "CAST(window_start AS date)")
+    totals, remembered = tally_viewers(store, views, "window_start", days)
+    touched = lookup(totals, views.select("window_start").distinct(), "window_start", "left_semi")
+    ranking = rank_movies(touched, ["window_start"], k).withColumn("version", F.lit(store.version))
+    return remembered | Change(append={"trending": ranking}, parts={"trending": days})
 
 
 def stream_trending_movies(

@@ -7,7 +7,7 @@ import pytest
 from tallyline.plans.logs import access
 from tallyline.statements import statement
 from tests.builders import log_line, random_log
-from tests.support import assert_same_rows, by_key, make_data, run_sql
+from tests.support import add_file, assert_same_rows, by_key, make_data, run_sql
 
 ENTRIES = [
     log_line(timestamp="2025-03-09T02:30:00.123456789Z", body='{"broken": "é\n', user_id=None, extra={"a": [1]}),
@@ -68,3 +68,17 @@ def test_other_window_sizes(spark, tmp_path, size, threshold):
         .replace("window_failures >= 5", f"window_failures >= {threshold}")
     )
     assert_same_rows(access.rolling_failures(spark, data_dir, size=size, threshold=threshold), run_sql(data_dir, sql))
+
+
+def test_a_load_writes_one_file_a_day_and_searches_only_its_own_days(spark, tmp_path):
+    def load(day: int) -> None:
+        line = {"instance_id": "a", "line_text": log_line(timestamp=f"2025-04-{day}T00:00:00Z")}
+        for part in range(4):
+            add_file(tmp_path / f"day {day}", "access_log", [{**line, "line_id": 10 * day + part}])
+        access.load_access_log(spark, tmp_path / f"day {day}", tmp_path)
+
+    load(11)
+    [stored] = tmp_path.glob("log_entries/*/*.parquet")
+    stored.write_text("damaged on purpose, so that opening it fails the test")
+    load(12)
+    assert len(list(tmp_path.glob("log_entries/*/*.parquet"))) == 2

@@ -66,8 +66,10 @@ def test_valid_and_rejected_requests_are_delivered_apart(spark, tmp_path):
 
 def test_each_order_is_one_json_document(spark, tmp_path):
     data_dir = make_data(tmp_path / "data", shop_orders=[order(1, 1), order(2, 1)], order_items=[item(1, 5, 2, "0.10")])
-    reports.order_documents(spark, data_dir, tmp_path)
-    lines = [line for file in tmp_path.glob("order_documents/*.json") for line in file.read_text().splitlines()]
+    for _ in range(2):
+        assert reports.order_documents(spark, data_dir, tmp_path).count() == 2
+    assert sorted(folder.name for folder in tmp_path.glob("order_documents/*")) == ["0000000001", "0000000002"]
+    lines = [line for file in tmp_path.glob("order_documents/*2/*.json") for line in file.read_text().splitlines()]
     assert by_key(map(json.loads, lines), "order_id", "lines") == {
         uid(1): [{"product_id": uid(5), "quantity": 2, "price_at_order": "0.10"}],
         uid(2): [],

@@ -104,20 +104,19 @@ def test_other_formats_lose_nothing(spark, tmp_path, file_format):
 def test_database_tables_are_read_over_several_connections(spark, sample_dir, tmp_path, table):
     # An embedded in-memory database: it lives inside this process and opens no port.
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    options = {"url": "jdbc:derby:memory:copies;create=true", "numPartitions": "4"}
-    if table == "shop_orders":
-        options["createTableColumnTypes"] = "id VARCHAR(36)"
-    database = Location(format="jdbc", options=options)
+    database = Location(format="jdbc", options={"url": "jdbc:derby:memory:copies;create=true"})
     save_table(read_table(spark, sample_dir, table), database, table)
     copy = load_table(spark, database, table)
     assert_same_rows(copy, read_rows(sample_dir, table))
-    assert copy.selectExpr("spark_partition_id()").distinct().count() == 4
+    assert copy.selectExpr("spark_partition_id()").distinct().count() == spark.sparkContext.defaultParallelism
 
 
-def test_missing_column_is_an_error(spark, sample_dir, tmp_path):
-    save_table(read_table(spark, sample_dir, "flights").drop("price"), Location(str(tmp_path)), "flights")
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_missing_column_is_an_error(spark, sample_dir, tmp_path, file_format):
+    files = Location(str(tmp_path), file_format)
+    save_table(read_table(spark, sample_dir, "flights").drop("price"), files, "flights")
     with pytest.raises(ValueError, match="price"):
-        load_table(spark, Location(str(tmp_path)), "flights")
+        load_table(spark, files, "flights")
 
 
 def test_copy_never_replaces_its_source(spark, tmp_path):

@@ -1,17 +1,19 @@
 """Scans read only what they need, and reports stay inside the JVM."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
-from tallyline.operators.viewing.metrics import daily_metrics
-from tallyline.operators.viewing.retention import first_views
+from tallyline.operators.constraints import count_differences
 from tallyline.plans.flights import searches
 from tallyline.plans.shop import catalog, checks
-from tallyline.plans.viewing import dashboard, events, reports
-from tallyline.sources.event_table import scan_events
-from tallyline.sources.scratch import materialize
+from tallyline.plans.viewing import aggregation, dashboard, events, reports
+from tallyline.sources.tables import read_table
+from tallyline.streaming.ingest import ingest_event_stream
+from tests import wire
+from tests.builders import event
+from tests.support import add_file, by_key, make_data
 
 
 def plan_of(result) -> str:
@@ -23,11 +25,35 @@ def test_days_of_the_event_table_are_pruned(spark, sample_dir, tmp_path):
     assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2025-03-01", plan)
     assert "PushedFilters: [In(event_type, [VIEW_FINISHED,VIEW_STARTED])]" in plan
 
-    history = scan_events(spark, f"{tmp_path}/events")
-    plan = plan_of(daily_metrics(history, [date(2025, 3, 1)], materialize(first_views(history))))
-    scanned_days = [set(re.findall(r"2025-[\d-]+", filters)) for filters in re.findall("PartitionFilters: .*", plan)]
-    assert scanned_days == [{"2025-03-01"}, {"2025-03-02", "2025-03-08"}, {"2025-03-01"}]
-    assert plan.count(f"{tmp_path}/events") == 3
+
+def test_daily_metrics_scan_the_events_twice(spark, sample_dir):
+    assert plan_of(reports.daily_metrics(spark, sample_dir)).count("movie_events.parquet") == 2
+
+
+def test_the_daily_run_opens_only_yesterday_and_new_loads(spark, tmp_path):
+    def ingest(*rows: dict) -> None:
+        add_file(data_dir, "event_messages", wire.as_messages(list(map(wire.encode, rows))))
+        ingest_event_stream(spark, data_dir, tmp_path)
+
+    data_dir = make_data(tmp_path / "data")
+    ingest(event("old", "VIEW_STARTED", "2025-01-01"))
+    aggregation.aggregate_yesterday(spark, tmp_path, tmp_path, now=datetime(2025, 1, 2))
+    ingest(
+        *(event(user, "VIEW_STARTED", "2025-01-05") for user in ("old", "late", "new", "gone")),
+        event("late", "VIEW_STARTED", "2025-01-03"),
+        event("new", "LIKED", "2025-01-06"),
+    )
+    [history] = tmp_path.glob("events/event_date=2025-01-01/*/*.parquet")
+    history.write_text("damaged on purpose, so that opening it fails the test")
+    stored = aggregation.aggregate_yesterday(spark, tmp_path, tmp_path, now=datetime(2025, 1, 6, 7))
+    values = by_key(stored.where("metric_date = '2025-01-05'"), "metric_name", "metric_value")
+    assert (values["dau"], values["retention_d1"]) == (4, 0.5)
+
+
+def test_copies_are_compared_by_digest(spark, sample_dir):
+    tables = {"products": read_table(spark, sample_dir, "products")}
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan_of(count_differences(tables, tables)))
+    assert {name for columns in shuffled for name in re.findall(r"(\w+)#", columns)} == {"table_name", "digest", "sum"}
 
 
 def test_time_filter_reaches_an_unpartitioned_scan(spark, sample_dir):

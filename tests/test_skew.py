@@ -1,7 +1,6 @@
 """The building blocks give the results of plain windows and joins, but split a hot key over many tasks."""
 
 import random
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import Window
@@ -10,22 +9,11 @@ from pyspark.sql import functions as F
 from tallyline.operators.joins import lookup
 from tallyline.operators.ordered import asof_join, running, trailing, with_range_block
 from tallyline.operators.ranking import exact_percentile
+from tallyline.plans.flights.searches import cheapest_itineraries
 from tallyline.plans.shop.catalog import list_product_pages, product_change_history
-from tallyline.plans.viewing.reports import search_to_view
+from tallyline.plans.viewing.reports import daily_watch_time, search_to_view
 from tallyline.streaming.services import stream_failure_alerts
-from tests.support import assert_matches_statement, assert_same_rows, by_key
-
-
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+from tests.support import assert_matches_statement, assert_same_rows, by_key, settings
 
 
 @pytest.fixture(params=[7, 60], ids=["long blocks", "blocks shorter than the window"])
@@ -99,10 +87,19 @@ def test_exact_percentile_equals_the_built_in_one(skewed):
     assert_same_rows(exact_percentile(rows, ["key"], "value", 50, "middle"), expected)
 
 
-@pytest.mark.parametrize("job", [list_product_pages, product_change_history, search_to_view, stream_failure_alerts])
-def test_jobs_give_the_same_result_over_many_blocks(spark, sample_dir, job):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert_matches_statement(job(spark, sample_dir), sample_dir, job.__name__)
+@pytest.mark.parametrize(
+    "job",
+    [
+        cheapest_itineraries,
+        daily_watch_time,
+        list_product_pages,
+        product_change_history,
+        search_to_view,
+        stream_failure_alerts,
+    ],
+)
+def test_jobs_give_the_same_result_over_many_blocks(spark, sample_dir, many_blocks, job):
+    assert_matches_statement(job(spark, sample_dir), sample_dir, job.__name__)
 
 
 def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark):

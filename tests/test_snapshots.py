@@ -7,7 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyline.sources.scratch import materialize, scratch_scope, shared_folder
-from tallyline.sources.snapshots import Change, SnapshotStore
+from tallyline.sources.snapshots import Change, Parts, SnapshotStore
+from tests.builders import product
+from tests.support import by_key, make_data
 
 
 def test_failed_change_leaves_no_trace(spark, tmp_path):
@@ -31,7 +33,31 @@ def test_consolidation_keeps_the_rows_in_fewer_files(spark, tmp_path):
         store.commit(Change(append={"a": spark.range(2)}), {"stream": batch_no})
     store.consolidate("a")
     assert (store.read("a").count(), len(store.read("a").inputFiles())) == (6, 1)
-    assert store.has_applied("stream", 2) and not store.has_applied("stream", 3)
+    assert store.mark("stream") == 2
+
+
+def test_only_the_touched_parts_are_opened_and_rewritten(spark, tmp_path):
+    store, rows = SnapshotStore(spark, tmp_path), spark.range(6).selectExpr("id", "0 AS value")
+    store.commit(Change(replace={"a": rows}, parts={"a": Parts.of(rows, "id % 3")}))
+    before, touched = set(store.read("a").inputFiles()), Parts.of(rows.where("id = 4"), "id % 3")
+    opened = store.read("a", touched)
+    store.commit(Change(replace={"a": opened.selectExpr("id", "1 AS value")}, parts={"a": touched}))
+    assert by_key(store.read("a"), "id", "value") == {0: 0, 1: 1, 2: 0, 3: 0, 4: 1, 5: 0}
+    assert before - set(store.read("a").inputFiles()) == set(opened.inputFiles()) != before
+
+
+def test_a_part_does_not_gain_folders_forever(spark, tmp_path):
+    store, parts = SnapshotStore(spark, tmp_path), {"a": Parts("0 * id", frozenset("0"))}
+    for _ in range(19):
+        store.commit(Change(append={"a": spark.range(1)}, parts=parts))
+    assert (store.read("a").count(), len(store.read("a").inputFiles())) == (19, 2)
+
+
+def test_an_append_refers_to_the_seed_instead_of_copying_it(spark, tmp_path):
+    store = SnapshotStore(spark, tmp_path / "out", make_data(tmp_path / "data", products=[product(1), product(2)]))
+    store.commit(Change(append={"products": store.read("products").limit(1)}))
+    assert SnapshotStore(spark, tmp_path / "out").read("products").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/out/products/*").count() == 1
 
 
 def test_reader_keeps_its_version_and_cannot_overwrite_a_newer_one(spark, tmp_path):

@@ -3,21 +3,36 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyline.operators.shop.carts import ORDER_OPERATIONS
+from tallyline.sources.event_table import read_events
 from tallyline.sources.json_export import read_export
 from tallyline.sources.metric_tables import MetricTables
 from tallyline.sources.scratch import scratch_scope
+from tallyline.sources.snapshots import SnapshotStore
 from tallyline.streaming import ingest, playback, refresh, runner, services, windows
 from tallyline.streaming.runner import Pace
 from tests import wire
-from tests.builders import crowded_flights, crowded_shop, event, random_events, random_log
-from tests.serial import FlightLedgers
-from tests.support import add_file, assert_matches_statement, assert_same_rows, make_data, rows_of, run_sql
+from tests.builders import (
+    at,
+    crowded_flights,
+    crowded_shop,
+    event,
+    flight,
+    in_order,
+    product,
+    random_events,
+    random_log,
+    uid,
+)
+from tests.serial import FlightLedgers, Shop
+from tests.support import add_file, assert_matches_statement, assert_same_rows, by_key, make_data, rows_of, run_sql
+from tests.test_orders import assert_same_state
 
 
 @pytest.fixture
@@ -57,21 +72,86 @@ def messages_of(events: list[dict]) -> list[dict]:
         playback.stream_playback_sessions,
         playback.stream_view_completions,
         windows.stream_trending_movies,
+        windows.stream_hourly_activity,
     ],
 )
 def test_event_streams(feed, job):
     assert_matches_statement(*feed(job, "movie_events", movie_events=random_events(2)), job.__name__)
 
 
-def test_hourly_activity_within_its_lateness(feed):
-    job = partial(windows.stream_hourly_activity, max_lateness=timedelta(days=50))
-    assert_matches_statement(*feed(job, "movie_events", movie_events=random_events(2)), "stream_hourly_activity")
-
-
-def test_hourly_activity_closes_old_hours(feed):
+def test_hourly_activity_counts_events_however_late(feed):
     events = [event("u", "LIKED", f"2025-01-{day}") for day in (10, 30, 30, 30, 21, 10)]
     result, _ = feed(windows.stream_hourly_activity, "movie_events", movie_events=events)
-    assert {row["hour_start"].day: row["events"] for row in rows_of(result)} == {10: 1, 21: 1, 30: 3}
+    assert {row["hour_start"].day: row["events"] for row in rows_of(result)} == {10: 2, 21: 1, 30: 3}
+
+
+def test_order_admission(spark, feed, tmp_path):
+    result, data_dir = feed(services.stream_order_admission, "api_requests", **crowded_shop(5, size=120))
+    shop = Shop(data_dir)
+    expected = shop.apply(*ORDER_OPERATIONS)
+    assert_same_rows(result.drop("order_id"), expected)
+    assert_same_state(SnapshotStore(spark, tmp_path / "out"), shop)
+
+
+def test_an_overtaken_request_is_reported_and_never_applied(spark, tmp_path):
+    patches = ({"operation": "UPDATE_PRODUCT", "target_id": uid(1), "stock": stock} for stock in (1, 2, 3))
+    older, newer, newest = in_order(*patches)
+    data_dir = make_data(tmp_path / "data", products=[product(1)], api_requests=[newer])
+    add_file(data_dir, "api_requests", [older])
+    run = partial(services.stream_catalog_changes, spark, data_dir, tmp_path / "out", pace=Pace(files_per_batch=1))
+    with pytest.raises(StreamingQueryException, match="1 rows arrived after seq 2"):
+        run()
+    assert by_key(run(), "id", "stock") == {uid(1): 2}
+    assert by_key(SnapshotStore(spark, tmp_path / "out").read("late_for_catalog_outcomes"), "seq", "stock") == {1: 1}
+    add_file(data_dir, "api_requests", [newest])
+    assert by_key(run(), "id", "stock") == {uid(1): 3}
+
+
+def new_viewers(number: int) -> list[dict]:
+    return [event(f"{number}/{user}", "VIEW_STARTED", at(3 * 86_400 * number + 43_200)) for user in range(4)]
+
+
+def new_messages(number: int) -> list[dict]:
+    return messages_of(new_viewers(number))
+
+
+def new_reservations(number: int) -> list[dict]:
+    reserve = {"operation": "RESERVE_SEATS", "requested_at": at(0), "flight_id": number, "seat_count": 1}
+    return [{**reserve, "seq": seq, "target_id": str(seq)} for seq in range(4 * number, 4 * number + 4)]
+
+
+@pytest.mark.parametrize(
+    "job, table, batch",
+    [
+        (playback.stream_playback_sessions, "movie_events", new_viewers),
+        (playback.stream_view_completions, "movie_events", new_viewers),
+        (windows.stream_trending_movies, "movie_events", new_viewers),
+        (partial(refresh.stream_refresh_metrics, buckets=10**6), "event_messages", new_messages),
+        (partial(services.stream_seat_ledger, buckets=10**6), "api_requests", new_reservations),
+    ],
+)
+def test_a_batch_opens_the_same_state_however_long_the_history(spark, tmp_path, monkeypatch, job, table, batch):
+    """After nine batches' worth of other keys and days, the tenth reads no stored row but its own flight."""
+    history = [row for number in range(1, 10) for row in batch(number)]
+    data_dir = make_data(tmp_path / "data", flights=map(flight, range(11)), **{table: history})
+    job(spark, data_dir, tmp_path / "out")
+    opened, read, commit = [], SnapshotStore.read, SnapshotStore.commit
+
+    def counted_read(store, name, parts=None):
+        rows = read(store, name, parts)
+        # The sums per day are bounded by the calendar.
+        opened.extend([] if name == "day_sums" else rows.collect())
+        return rows
+
+    def last_commit(*arguments):
+        commit(*arguments)
+        monkeypatch.undo()
+
+    monkeypatch.setattr(SnapshotStore, "read", counted_read)
+    monkeypatch.setattr(SnapshotStore, "commit", last_commit)
+    add_file(data_dir, table, batch(10))
+    assert job(spark, data_dir, tmp_path / "out").count() >= 40
+    assert len(opened) <= 1
 
 
 def test_catalog_changes(feed):
@@ -154,6 +234,8 @@ def test_refresh_metrics(spark, feed, tmp_path):
     every_day = rows_of(run_sql(make_data(tmp_path / "together", movie_events=old + late), "FROM {{daily_metrics}}"))
     expected = [row for row in every_day if not date(2025, 1, 25) < row["metric_date"] < date(2025, 2, 1)]
     assert_same_rows(result, expected)
+    assert read_events(spark, tmp_path / "out").count() == len(old + late)
+    assert spark.read.parquet(f"{tmp_path}/out/events").count() == len(late)
 
     tables = MetricTables(spark, tmp_path / "out")
     figures = ["metric_date", "metric_name", "metric_value"]

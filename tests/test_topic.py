@@ -3,12 +3,15 @@
 import json
 from collections import defaultdict
 from datetime import UTC, date, datetime, timedelta
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
+import pytest
 
 from tallyline.plans.viewing import events
-from tallyline.sources.snapshots import SnapshotStore
-from tallyline.sources.tables import Location
+from tallyline.sources.event_table import scan_events
+from tallyline.sources.files import Folder
+from tallyline.sources.tables import Location, read_requests
 from tallyline.sources.topic import from_kafka_records
 from tallyline.streaming import ingest
 from tests import wire
@@ -147,11 +150,36 @@ def test_ingest_stores_ordered_days_and_quarantines_the_rest(spark, sample_dir,
 
 
 def test_compaction_writes_ordered_days_and_leaves_earlier_readers_alone(spark, sample_dir, tmp_path):
-    earlier_reader = SnapshotStore(spark, tmp_path, sample_dir)
-    copies = by_key(events.compact_event_table(spark, sample_dir, tmp_path), "event_id", "copies")
-    assert earlier_reader.read("movie_events").count() == sum(copies.values()) > len(copies)
-    assert SnapshotStore(spark, tmp_path, sample_dir).read("movie_events").count() == len(copies)
-    assert_ordered_by_user_and_time(tmp_path.glob("movie_events/*/event_date=*/*.parquet"))
+    earlier_reader = ingest.ingest_event_stream(spark, sample_dir, tmp_path)
+    compacted = events.compact_event_table(spark, sample_dir, event_table=f"{tmp_path}/events")
+    copies = by_key(compacted, "event_id", "copies")
+    assert earlier_reader.count() == sum(copies.values()) > len(copies)
+    assert scan_events(spark, f"{tmp_path}/events").count() == len(copies)
+    written = set(tmp_path.glob("events/*/load=compacted*/*.parquet"))
+    assert_ordered_by_user_and_time(written)
+
+    assert by_key(events.compact_event_table(spark, tmp_path), "event_id", "copies") == dict.fromkeys(copies, 1)
+    assert set(tmp_path.glob("events/*/load=compacted*/*.parquet")) == written
+
+
+def test_an_unfinished_compaction_stays_invisible(spark, tmp_path, monkeypatch):
+    data_dir = make_data(tmp_path / "data", event_messages=wire.as_messages([SOUND] * 3))
+    ingest.ingest_event_stream(spark, data_dir, tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "publish_version", Mock(side_effect=OSError))
+        events.compact_event_table(spark, tmp_path)
+    assert scan_events(spark, f"{tmp_path}/events").count() == 3
+    assert [row.copies for row in events.compact_event_table(spark, tmp_path).collect()] == [3]
+
+
+def test_a_rerun_sends_only_new_requests_to_kafka(spark, tmp_path, monkeypatch):
+    sent = []
+    monkeypatch.setattr("tallyline.sources.topic._send_to_kafka", lambda messages, _: sent.extend(messages.collect()))
+    data_dir = make_data(tmp_path / "data", api_requests=in_order(*[submitted()] * 3))
+    for last in (2, 3, 3):
+        requests = read_requests(spark, data_dir, "PUBLISH_EVENT").where(f"seq <= {last}")
+        events.publish_requests(requests, Location(format="kafka"), tmp_path)
+    assert sorted(message.seq for message in sent) == [1, 2, 3]
 
 
 def test_requests_may_come_from_another_format(spark, tmp_path):
