@@ -21,9 +21,10 @@ from tallyline.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 FEATURE_BITS = 20
+STEM_BYTES = 6
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 # Bytes of letters and digits. All bytes outside ASCII count as such.
-_IN_STEM = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
+_IS_LETTER = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _PLACE_FACTORS = np.cumprod(np.full(64, _GOLDEN_RATIO))
 
 
@@ -47,34 +48,37 @@ class OrdinalModel(NamedTuple):
     weights: np.ndarray
 
 
-def _hash_part(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """A polynomial hash of the ``wanted`` bytes of each word."""
+def _hash_part(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Polynomial hashes of the ``wanted`` bytes of each word: of all of them, and of the first few."""
     offsets = offsets_of(wanted)[offsets]
     places = np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
     sums = np.cumulative_sum(data[wanted] * _PLACE_FACTORS.take(places, mode="wrap"), include_initial=True)
-    return np.diff(sums[offsets])
+    return np.diff(sums[offsets]), sums[np.minimum(offsets[:-1] + STEM_BYTES, offsets[1:])] - sums[offsets[:-1]]
 
 
 def hashed_features(texts: pa.Array) -> Features:
-    """The square root of the share of a text's words that have each stem and each shape.
+    """The square root of the share of a text's words that have each form, stem and shape.
 
-    A stem is the word in lower case without punctuation. A shape is that punctuation, whether the word
-    is in capitals, and whether it repeats the word before. A text without words has a feature of its own.
+    The form is the word in lower case without punctuation, and its beginning is the stem, which rare
+    inflections share. The shape is that punctuation, whether the word is in capitals, and whether it
+    repeats the word before. A text without words has a feature of its own.
     """
     words = split_words(texts)
     data, offsets = joined_bytes(pc.utf8_lower(words.distinct))
-    in_stem = _IN_STEM[data]
-    stems = _hash_part(data, offsets, in_stem)
-    shapes = ~_hash_part(data, offsets, ~in_stem) ^ pc.utf8_is_upper(words.distinct).to_numpy(zero_copy_only=False)
-    stem, shape, repeated_shape = (
+    is_letter = _IS_LETTER[data]
+    forms, stems = _hash_part(data, offsets, is_letter)
+    is_upper = pc.utf8_is_upper(words.distinct).to_numpy(zero_copy_only=False)
+    shapes = ~_hash_part(data, offsets, ~is_letter)[0] ^ is_upper
+    form, stem, shape, repeated_shape = (
         ((hashes ^ hashes >> 32) * _GOLDEN_RATIO >> 64 - FEATURE_BITS).astype(np.int64)
-        for hashes in (stems + 1, shapes, shapes ^ 2)
+        for hashes in (forms + 1, stems + 2, shapes, shapes ^ 2)
     )
     rows, sizes = owners(words.offsets).astype(np.int64) << FEATURE_BITS, np.diff(words.offsets)
     repeats = (np.diff(words.codes, prepend=-1) == 0) & (np.diff(rows, prepend=-1) == 0)
     cells, counts = np.unique_counts(
         np.concatenate(
             [
+                rows | form[words.codes],
                 rows | stem[words.codes],
                 rows | np.where(repeats, repeated_shape[words.codes], shape[words.codes]),
                 np.flatnonzero(sizes == 0) << FEATURE_BITS,
@@ -116,7 +120,7 @@ def fit_ordinal(features: Features, ratings: np.ndarray, penalty: float, steps:
     used, columns, frequency = np.unique(features.columns, return_inverse=True, return_counts=True)
     means = np.bincount(columns, features.values) / len(levels)
     spread = np.bincount(columns, features.values**2) - len(levels) * means**2
-    scale = (frequency >= 3) / np.sqrt(spread + 1e-4 * len(levels))
+    scale = (frequency >= 3) / np.sqrt(spread + 1e-3 * len(levels))
     matrix, rows = features._replace(columns=columns), owners(features.offsets)
     threshold_scale = len(levels) ** -0.5
 
@@ -151,7 +155,7 @@ def fit_ordinal(features: Features, ratings: np.ndarray, penalty: float, steps:
 
 
 def train_quality_model(
-    docs: DataFrame, ratings: DataFrame, max_training_rows: int = 8_000, penalty: float = 0.01, steps: int = 120
+    docs: DataFrame, ratings: DataFrame, max_training_rows: int = 6_000, penalty: float = 0.04, steps: int = 100
 ) -> OrdinalModel:
     """Fit on at most ``max_training_rows`` documents that have a whole-number ``grade`` in ``ratings``.
 
