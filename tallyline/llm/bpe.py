@@ -40,26 +40,21 @@ class Codec:
         splitter = Tokenizer.from_str(compiled["splitter"])
         self._normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
         self._split = splitter.pre_tokenizer.pre_tokenize_str
-        self._special = {text: np.int32(token).tobytes() for text, token in compiled["special"].items()}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._special_pattern = "|".join(map(re.escape, sorted(compiled["special"], key=len, reverse=True)))
         self._labels = pa.array(compiled["labels"], pa.string())
-        self._cache: dict[str, bytes] = {}
+        # Special tokens are made chunks of their own, and never leave the cache.
+        self._cache = {text: np.int32(token).tobytes() for text, token in compiled["special"].items()}
 
-    def _encode_plain(self, chunks: Sequence[str]) -> list[bytes]:
+    def _encode_chunks(self, chunks: Sequence[str]) -> list[bytes]:
         """The packed ids of chunks that hold no special token."""
         split = [self._split(self._normalize(chunk)) for chunk in chunks]
         ids, offsets = self._automaton.encode([word for words in split for word, _ in words])
         packed, bounds = ids.tobytes(), offsets[offsets_of([len(words) for words in split])] * ids.itemsize
         return [packed[low:high] for low, high in pairwise(bounds.tolist())]
 
-    def _encode_chunks(self, chunks: Sequence[str]) -> list[bytes]:
-        pieces = [self._special_pattern.split(chunk) for chunk in chunks]
-        plain = [piece for own in pieces for piece in own[::2]]
-        known = dict(zip(plain, self._encode_plain(plain))) | self._special
-        return [b"".join(map(known.get, own)) for own in pieces]
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        if self._special_pattern:
+            texts = pc.replace_substring_regex(texts, self._special_pattern, r" \0 ")
         chunks = split_words(texts)
         distinct = chunks.distinct.to_numpy(zero_copy_only=False)
         unknown = [chunk for chunk in distinct if chunk not in self._cache]
@@ -92,6 +87,7 @@ def compile_tokenizer(definition: str) -> dict:
         model["type"] != "BPE"
         or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
         or any(token[option] for token in added for option in ("single_word", "normalized"))
+        or any(token["content"].split() != [token["content"]] for token in added)
         or file["decoder"]
         or not model.get("end_of_word_suffix")
         or not splitting

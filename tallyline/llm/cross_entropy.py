@@ -144,7 +144,8 @@ def _score_block(block: Block, totals: np.ndarray, choices: int, prior: float) -
         context = np.roll(counts, 1, axis=1)
         context[:, block.offsets[:-1]] = documents
     losses = [np.bincount(doc, -np.log2(model), len(sizes)) / sizes for model in probability]
-    return pa.table([block.doc_ids, block.in_target, sizes, *losses], [field.split()[0] for field in _SCORES.split(",")])
+    names = [field.split()[0] for field in _SCORES.split(",")]
+    return pa.table([block.doc_ids, block.in_target, sizes, *losses], names)
 
 
 def cross_entropy_difference(

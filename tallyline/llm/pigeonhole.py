@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.graphs import spanning_stars
 from tallyline.operators.joins import lookup
 from tallyline.session import ship_with_tasks
 from tallyline.sources.scratch import materialize
@@ -142,18 +143,6 @@ def _probes(codes: DataFrame, partitions: Sequence[Sequence[int]], total: int, m
     return codes.mapInArrow(enumerate_keys, "part int, key long, code long")
 
 
-def spanning_stars(links: np.ndarray) -> np.ndarray:
-    """Replace the links ``[end, link]`` by one from each node to the least node connected with it."""
-    nodes, ends = np.unique(links, return_inverse=True)
-    root = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while ((above := root[root]) != root).any():
-            root = above
-        ends = root[ends]
-    return np.stack([nodes[root], nodes])[:, nodes[root] != nodes]
-
-
 def _verify(tiles: DataFrame, max_distance: int) -> DataFrame:
     """Compare each code with the ``members`` of a tile. Only links that connect something new leave the task."""
 

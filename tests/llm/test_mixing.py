@@ -57,7 +57,8 @@ def test_odd_rows_null_sources_and_sources_without_words(spark):
     mixed = mix_documents(docs, weights)
     assert mixed.columns == docs.columns
     repeated = [row for row in plan for _ in range(row["copies"])]
-    assert_same_rows([{"doc_id": row["doc_id"], "size": len(words_of(row["text"]))} for row in rows_of(mixed)], repeated)
+    sized = [{"doc_id": row["doc_id"], "size": len(words_of(row["text"]))} for row in rows_of(mixed)]
+    assert_same_rows(sized, repeated)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, "a"), (2, " ", None)]])

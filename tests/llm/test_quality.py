@@ -99,7 +99,8 @@ def test_statistics_match_their_definitions(spark, sample_dir):
 
 
 def test_the_first_rule_that_holds_decides_in_one_pass(spark):
-    rules = [Rule((Condition("n_words", ">", 50), Condition("n_words", "<", 70))), Rule((Condition("n_words", ">", 40),))]
+    narrow = Rule((Condition("n_words", ">", 50), Condition("n_words", "<", 70)))
+    rules = [narrow, Rule((Condition("n_words", ">", 40),))]
     judged = apply_quality_rules(documents(spark, [(size, prose(1, size)) for size in (5, 20, 60, 80)]), rules)
     verdicts = {row["doc_id"]: (row["kept"], row["rejected_by"]) for row in rows_of(judged)}
     assert verdicts == {

@@ -12,7 +12,7 @@ from tallyline.llm import pigeonhole
 from tallyline.llm.jobs import simhash_components
 from tallyline.llm.simhash import drop_near_duplicates, simhash_groups
 from tests.llm.corpus import documents, least_connected, odd_rows, prose, words_of
-from tests.support import assert_same_rows, read_rows, rows_of
+from tests.support import assert_same_rows, read_rows
 
 
 def plain_simhash(text: str | None) -> int:
@@ -32,7 +32,9 @@ def expected_groups(rows: list[tuple]) -> list[dict]:
     group, first = near_groups({code for _, code in coded}, 3), {}
     for doc_id, code in sorted(row for row in coded if row[0] is not None):
         first.setdefault(group[code], doc_id)
-    return [{"doc_id": own, "fingerprint": f"{code:016x}", "component_id": first.get(group[code])} for own, code in coded]
+    return [
+        {"doc_id": own, "fingerprint": f"{code:016x}", "component_id": first.get(group[code])} for own, code in coded
+    ]
 
 
 def test_sample_documents(spark, sample_dir):
