@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date, datetime, timedelta
 from importlib import import_module
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,8 @@ from tallyline.session import build_session
 from tallyline.sources.tables import Location
 from tallyline.streaming.runner import Pace
 
+_JOB_PACKAGES = (plans, streaming)
+
 # How the text of an option is read, by the type of its parameter, and how the help describes it.
 _READERS = {
     str: (str, "text"),
@@ -27,6 +29,7 @@ _READERS = {
     datetime: (datetime.fromisoformat, "ISO time in UTC"),
     timedelta: (lambda text: timedelta(seconds=float(text)), "seconds"),
     Sequence[str]: (lambda text: text.split(","), "comma-separated list"),
+    Sequence[float]: (lambda text: list(map(float, text.split(","))), "comma-separated numbers"),
     Location: (
         lambda text: Location(**json.loads(text)) if text.startswith("{") else Location(text),
         'path or {"format", "path", "options"}',
@@ -35,10 +38,10 @@ _READERS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``plans`` and ``streaming`` that takes a session and a folder, by name."""
+def jobs(packages: Sequence[ModuleType] = _JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of some packages that takes a session and a folder, by name."""
     found = {}
-    for package in (plans, streaming):
+    for package in packages:
         for listed in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(listed.name), inspect.isfunction):
                 leading = list(inspect.signature(function).parameters)[:2]
@@ -73,11 +76,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[ModuleType] = _JOB_PACKAGES) -> None:
     """Run one job, and show its result or save it."""
     parser = argparse.ArgumentParser(prog="tallyline", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(jobs(packages).items()):
         command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0], description=inspect.getdoc(job))
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:

@@ -65,7 +65,8 @@ def _best_unseen(seen: DataFrame, charts: DataFrame, length: int) -> DataFrame:
     counted = running(placed, reader, ["place"], {"seen": (F.sum, F.lit(1))})
     places = F.array(*(F.count_if(F.col("place") - F.col("seen") < k) + k for k in range(1, length + 1)))
     wanted = counted.groupBy(*reader).agg(places.alias("places"))
-    listed = lookup(wanted.selectExpr(*reader, "posexplode(places) AS (at, place)"), charts, ["taste", "place"], "inner")
+    wanted = wanted.selectExpr(*reader, "posexplode(places) AS (at, place)")
+    listed = lookup(wanted, charts, ["taste", "place"], "inner")
     return listed.selectExpr(*reader, "at + 1 AS movie_rank", "movie_id", "score")
 
 
