@@ -9,7 +9,6 @@ samples propose pairs, and the exact edit distance decides (Zhang and Zhang, KDD
 """
 
 from collections.abc import Sequence
-from os.path import commonprefix
 
 import numpy as np
 
@@ -25,6 +24,7 @@ BAND_SAMPLES = 10
 PERIOD = 4096
 # With fewer walks than this left, a plain loop is faster than array operations.
 _FEW_WALKS = 24
+_STRETCH = 512
 
 
 def _level(length: int) -> int:
@@ -75,13 +75,13 @@ class Walk:
             walking, at = walking[unfinished], at[unfinished]
         return [bytes([level]) + row.tobytes().rstrip(b"\0") for level, row in zip(levels.tolist(), samples)]
 
-    def bands(self, fingerprint: bytes, length: int, max_edits: int) -> set[bytes]:
+    def bands(self, fingerprint: bytes, longest_partner: float) -> set[bytes]:
         """Each band takes the first samples that the text has in the band's random order.
 
-        A text that ``max_edits`` could lift to the next level has bands on both levels.
+        A text whose ``longest_partner`` would be on a higher level has bands on both levels.
         """
         found = set()
-        for level in {fingerprint[0], _level(length + max_edits)}:
+        for level in {fingerprint[0], _level(int(longest_partner))}:
             samples = _samples_at(fingerprint, level)
             for band, order in enumerate(self._band_orders):
                 found.add(bytes([level, band]) + samples[order[order < len(samples)][:BAND_SAMPLES]].tobytes())
@@ -95,26 +95,29 @@ def likeness(first: bytes, second: bytes) -> float:
     return np.count_nonzero(shorter == longer[: len(shorter)]) / len(longer) if len(longer) else 1.0
 
 
-def _common_run(first: str, start: int, second: str, other_start: int) -> int:
-    """For how many characters two texts agree from these places on."""
-    run, stride = 0, 64
-    while True:
-        pieces = [text[at + run : at + run + stride] for text, at in ((first, start), (second, other_start))]
-        if pieces[0] != pieces[1] or len(pieces[0]) < stride:
-            return run + len(commonprefix(pieces))
-        run += stride
-
-
 def edit_distance(first: str, second: str, limit: int) -> int | None:
-    """The Levenshtein distance in code points, or None beyond ``limit`` (Ukkonen's furthest-reaching diagonals)."""
-    goal = len(second) - len(first)
-    reach = {0: -1}
-    for edits in range(limit + 1 if abs(goal) <= limit else 0):
-        before, reach = reach, {}
-        for diagonal in range(max(-edits, -len(first)), min(edits, len(second)) + 1):
-            row = max(before.get(diagonal, -2) + 1, before.get(diagonal + 1, -2) + 1, before.get(diagonal - 1, -1))
-            row = min(row, len(first), len(second) - diagonal)
-            reach[diagonal] = row + _common_run(first, row, second, row + diagonal)
-        if reach.get(goal) == len(first):
-            return edits
-    return None
+    """The Levenshtein distance in code points, or None beyond ``limit``.
+
+    A column of the usual table is two bit sets, the rows where it rises and where it falls (Myers,
+    1999). Only the rows within ``limit`` of the current stretch of columns are kept.
+    """
+    if abs(len(first) - len(second)) > limit:
+        return None
+    if first == second or not second:
+        return len(first) - len(second)
+    top = bottom = at_top = rises = falls = 0
+    for start in range(0, len(second), _STRETCH):
+        stretch = second[start : start + _STRETCH]
+        dropped, added = max(start - limit, 0) - top, min(start + len(stretch) + limit, len(first)) - bottom
+        rises |= (1 << added) - 1 << bottom - top
+        at_top += len(stretch) + (rises % (1 << dropped)).bit_count() - (falls % (1 << dropped)).bit_count()
+        top, bottom, rises, falls = top + dropped, bottom + added, rises >> dropped, falls >> dropped
+
+        rows, every_row = code_points(first[top:bottom]), (1 << bottom - top) - 1
+        places = {c: int.from_bytes(np.packbits(rows == ord(c), bitorder="little"), "little") for c in set(stretch)}
+        for matches in map(places.get, stretch):
+            level = ((matches & rises) + rises ^ rises) | matches | falls
+            grows, shrinks = (falls | (level | rises) ^ every_row) << 1 | 1, (rises & level) << 1
+            rises, falls = (shrinks | (level | grows) ^ every_row) & every_row, grows & level & every_row
+    distance = at_top + rises.bit_count() - falls.bit_count()
+    return distance if distance <= limit else None

@@ -1,10 +1,12 @@
-"""Fingerprinting documents with the edit embedding, and finding copies that differ by a few characters.
+"""Fingerprinting documents with the edit embedding, and finding copies with a few edited places.
 
 A pair is a candidate if it shares a band, and a copy if its exact edit distance is at most
-``max_edits`` and at most one in twenty characters of the longer text. Banding can miss a copy, more
-likely the more edits it has; it never adds one.
+``max_edit_share`` of the longer text. Banding can miss a copy, more likely the more places were
+edited; it never adds one.
 """
 
+from itertools import count
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,16 +22,17 @@ from tallyline.sources.scratch import materialize, materialize_measured
 
 ship_with_tasks(__name__)
 
-MAX_EDITS = 8
-CHARACTERS_PER_EDIT = 20
+MAX_EDIT_SHARE = 0.1
 _BLOCKS_PER_PARTITION = 8
 
 
-def _copy_distance(first: str, second: str, max_edits: int) -> int | None:
-    return edit_distance(first, second, min(max_edits, max(len(first), len(second)) // CHARACTERS_PER_EDIT))
+def _copy_distance(first: str, second: str, max_edit_share: float) -> int | None:
+    return edit_distance(first, second, int(max_edit_share * max(len(first), len(second))))
 
 
-def fingerprint_documents(docs: DataFrame, seed: int = 0, max_edits: int = MAX_EDITS, **others: Column) -> DataFrame:
+def fingerprint_documents(
+    docs: DataFrame, seed: int = 0, max_edit_share: float = MAX_EDIT_SHARE, **others: Column
+) -> DataFrame:
     """Add the text's ``fingerprint`` in hex, and compare it with ``others``, further texts of the same row.
 
     Each of those becomes a struct of its ``fingerprint``, their ``likeness`` from 0 to 1, the number of
@@ -43,7 +46,7 @@ def fingerprint_documents(docs: DataFrame, seed: int = 0, max_edits: int = MAX_E
         coded = pa.concat_arrays(columns).dictionary_encode()
         texts, (own, *rest) = coded.dictionary.to_pylist(), coded.indices.to_numpy().reshape(len(columns), -1).tolist()
         prints = walk.fingerprints(texts)
-        bands = [walk.bands(found, len(text), max_edits) for found, text in zip(prints, texts)] if rest else []
+        bands = [walk.bands(found, len(text) / (1 - max_edit_share)) for found, text in zip(prints, texts) if rest]
 
         def match(one: int, other: int) -> dict:
             shared = len(bands[one] & bands[other])
@@ -51,7 +54,7 @@ def fingerprint_documents(docs: DataFrame, seed: int = 0, max_edits: int = MAX_E
                 "fingerprint": prints[other].hex(),
                 "likeness": likeness(prints[one], prints[other]),
                 "shared_bands": shared,
-                "edits": _copy_distance(texts[one], texts[other], max_edits) if shared else None,
+                "edits": _copy_distance(texts[one], texts[other], max_edit_share) if shared else None,
             }
 
         matches = {name: list(map(match, own, column)) for name, column in zip(names, rest)}
@@ -88,25 +91,25 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     return following.select("row.*", F.col("next_row.text").alias("next_text"))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, max_edit_share: float) -> DataFrame:
     """Those of the pairs ``(a, b)`` of text digests that are copies."""
 
     def is_copy(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
         both = zip(firsts.to_pylist(), seconds.to_pylist())
-        return pa.array([_copy_distance(first, second, max_edits) is not None for first, second in both])
+        return pa.array([_copy_distance(first, second, max_edit_share) is not None for first, second in both])
 
     for end in "ab":
         pairs = lookup(pairs, texts.toDF(end, f"text_{end}"), end, "inner")
     return pairs.where(batch_function(is_copy, "boolean")("text_a", "text_b")).select("a", "b")
 
 
-def edited_copy_classes(docs: DataFrame, max_edits: int = MAX_EDITS, walks: int = 8) -> DataFrame:
+def edited_copy_classes(docs: DataFrame, max_edit_share: float = MAX_EDIT_SHARE, walks: int = 8) -> DataFrame:
     """One row per input row: ``doc_id`` and ``class_id``, the least id that a chain of copies reaches.
 
-    Equal texts collapse first. In each pass the members of a bucket are compared with a few of them,
-    twice as many as before, unless they are already in one class; a bucket is done once all are. No
-    candidate is lost, yet a bucket of near copies costs about one comparison a member. More ``walks``
-    find more of the copies with many edits.
+    Equal texts count once. In each pass a few members of a bucket, more each time and from its smallest
+    classes, are compared with those of other classes and then leave it; a bucket is done once it holds
+    one class. No candidate is lost, yet a bucket of near copies costs about one comparison a member.
+    More ``walks`` find more of the copies with many edits.
     """
     limit_batches(docs.sparkSession)
 
@@ -115,30 +118,31 @@ def edited_copy_classes(docs: DataFrame, max_edits: int = MAX_EDITS, walks: int
         for seed in range(walks):
             walk = Walk(seed)
             for own, text, fingerprint in zip(found, texts, walk.fingerprints(texts)):
-                own.extend(bytes([seed]) + band for band in walk.bands(fingerprint, len(text), max_edits))
+                bands = walk.bands(fingerprint, len(text) / (1 - max_edit_share))
+                own.extend(bytes([seed]) + band for band in bands)
         return pa.array(found)
 
-    rows = docs.select("doc_id", F.unhex(F.sha2(whole_text(), 256)).alias("node"), whole_text().alias("text"))
-    texts = materialize(rows.select("node", "text").distinct())
-    bands = texts.select("node", F.explode(batch_function(bands_of, "array<binary>")("text")).alias("band"))
-    members = materialize(bands.select(F.xxhash64("band").alias("bucket"), "node"))
-    classes, pivots_per_bucket = texts.selectExpr("node", "node AS component").where("false"), 1
+    rows = docs.select("doc_id", F.unhex(F.sha2(whole_text(), 224)).alias("node"), whole_text().alias("text"))
+    bands = rows.select("node", F.explode(batch_function(bands_of, "array<binary>")("text")).alias("band"))
+    members = materialize(bands.select(F.xxhash64("band").alias("bucket"), "node").distinct())
+    classes, texts = members.selectExpr("node", "node AS component").where("false"), None
 
     def with_class(nodes: DataFrame) -> DataFrame:
         return lookup(nodes, classes, "node").withColumn("component", F.coalesce("component", "node"))
 
-    while True:
+    for pass_no in count():
         members = with_class(members.select("bucket", "node"))
         mixed = members.groupBy("bucket").agg(F.expr("min(component) < max(component) AS mixed")).where("mixed")
         members, measured = materialize_measured(lookup(members, mixed, "bucket", "left_semi"), rows="count(*)")
         if not measured["rows"]:
             break
-        pivots = materialize(top_k(members, ["bucket"], ["node"], pivots_per_bucket, "place"))
-        pairs = lookup(members, pivots.selectExpr("bucket", "node AS a", "component AS own"), "bucket", "inner")
-        pairs = pairs.where("a < node AND own != component").selectExpr("a", "node AS b").distinct()
-        links = _verified(pairs, texts, max_edits).union(classes)
-        classes = materialize(connected_components(links))
-        members, pivots_per_bucket = lookup(members, pivots, ["bucket", "node"], "left_anti"), 2 * pivots_per_bucket
+        texts = texts or materialize(lookup(rows.drop("doc_id"), members, "node", "left_semi").distinct())
+        sized = lookup(members, members.groupBy("bucket", "component").count(), ["bucket", "component"], "inner")
+        pivots = materialize(top_k(sized, ["bucket"], ["count", "node"], 4**pass_no, "place"))
+        pairs = lookup(members, pivots.selectExpr("bucket", "node AS pivot", "component AS own"), "bucket", "inner")
+        pairs = pairs.where("own != component").selectExpr("least(pivot, node) AS a", "greatest(pivot, node) AS b")
+        classes = materialize(connected_components(_verified(pairs.distinct(), texts, max_edit_share).union(classes)))
+        members = lookup(members, pivots, ["bucket", "node"], "left_anti")
 
     rows = materialize(with_class(rows.drop("text")))
     firsts = rows.groupBy("component").agg(F.min("doc_id").alias("class_id"))

@@ -97,7 +97,7 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_edited_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's class of copies that differ by a few characters."""
+    """Every document's class of copies that differ in a few places."""
     return edited_copy_classes(read_corpus_table(spark, data_dir))
 
 

@@ -33,12 +33,20 @@ def corrupted(text: str, edits: int, seed: int) -> str:
     return text
 
 
-@given(st.text("abü", max_size=12), st.text("abü", max_size=12), st.integers(0, 8), st.sampled_from(["", "x" * 130]))
+@given(st.text("abü", max_size=12), st.text("abü", max_size=12), st.integers(0, 8), st.sampled_from(["", "x" * 507]))
 def test_edit_distance_is_exact_within_its_limit(first, second, limit, shared):
     distance = levenshtein(first, second)
     assert edit_distance(shared + first, shared + second, limit) == (distance if distance <= limit else None)
 
 
+def test_edit_distance_over_several_stretches_of_columns():
+    text = prose(0, 170)
+    for other in (corrupted(text, 60, 1), text[40:] + text[:40], prose(1, 170), text[:-300]):
+        distance = levenshtein(text, other)
+        for pair in ((text, other), (other, text)):
+            assert [edit_distance(*pair, limit) for limit in (distance - 1, distance, 5000)] == [None, *[distance] * 2]
+
+
 def test_a_fingerprint_does_not_depend_on_its_batch():
     texts = [text or "" for _, text in odd_rows()] + [prose(seed, 300) for seed in range(40)]
     walk = Walk(0)
@@ -92,7 +100,7 @@ def test_classes_join_copies_and_leave_texts_that_only_share_a_passage(spark):
             rows.append((doc_id, corrupted(prose(first, 300), doc_id % 3, doc_id)))
             expected[doc_id] = first
     for doc_id in range(400, 405):
-        rows.append((doc_id, prose(400, 300) + prose(doc_id, 12)))
+        rows.append((doc_id, prose(400, 300) + prose(doc_id, 70)))
         expected[doc_id] = doc_id
     rows += [(405, rows[-1][1] + "!"), (1, None), (2, ""), (3, "a"), (4, "b"), (4, "b"), (None, "a")]
     expected |= {405: 404, 1: 1, 2: 1, 3: 3, 4: 4, None: 3}
