@@ -129,6 +129,8 @@ def balance(
             if sums["dual"] + ridge * tried @ tried / 2 <= before + 1e-12 * words:
                 break
             length /= 2
+            if length < 1e-12:
+                raise ArithmeticError("no Newton step lowers the dual; are the weights and covariates of sound size?")
         terms, slopes = new_terms, tried
 
 
@@ -163,7 +165,7 @@ def _round_rates(rated: DataFrame, max_copies: int) -> DataFrame:
 def _plan(docs: DataFrame, weights: DataFrame, max_copies: int, covariates: Sequence[str]) -> DataFrame:
     """The ``OUTPUT`` for each ``key``, and the number of equal ``rows`` that have it."""
     limit_batches(docs.sparkSession)
-    values = (F.nanvl(F.expr(f"coalesce(CAST({sql} AS DOUBLE), 0)"), F.lit(0.0)) for sql in covariates)
+    values = (F.expr(f"IF(abs(double({sql})) < double('inf'), double({sql}), 0)") for sql in covariates)
     # As a struct, a null source joins like any other.
     source = F.struct("source").alias("source")
     sized = docs.withColumn("size", batch_function(_count_words, "long")(whole_text())).select(
@@ -204,7 +206,8 @@ def plan_mix(
     listed weighs 0. The targets share all words by weight but stop at ``max_copies`` times a source.
     ``copies`` is ``rate`` rounded up or down and ``taken`` is ``size`` times that; a source misses its
     target by half a document at most. Texts without words take none, and equal rows get equal copies.
-    ``covariates`` are SQL expressions over the columns and ``size``, in which null is 0. Reruns agree.
+    ``covariates`` are SQL expressions over the columns and ``size``; what is not a finite number counts
+    as 0. Reruns agree.
     """
     plan = _plan(docs, weights, max_copies, covariates)
     keys = docs.select(row_key("source").alias("key"))

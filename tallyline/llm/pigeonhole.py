@@ -165,7 +165,7 @@ def hamming_links(codes: DataFrame, max_distance: int, partitions: int | None =
     """Links ``(a, b)`` that connect the distinct ``code`` values just as all pairs within ``max_distance`` would.
 
     ``codes`` is read several times, so it should be a stored table. The number of ``partitions``
-    changes only the cost; by default there are three, or two once 21 bits no longer tell the codes apart.
+    changes only the cost; by default there are three, or two if 21 bits would leave the buckets crowded.
     """
     agreement = bit_agreement(codes)
     total = int(agreement[0, 0])

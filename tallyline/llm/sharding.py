@@ -57,7 +57,7 @@ def _cells(values: DataFrame, bits: int) -> list[Column]:
 
     def cell_of(name: str) -> Column:
         own = sorted((top["cell"], top[name]) for top in tops if top[name] is not None)
-        place = count_below([bound for _, bound in own], F.col(name))
+        place = count_below([bound for _, bound in own[:-1]], F.col(name))
         return F.when(F.col(name).isNotNull(), F.lit([number for number, _ in own] or [0])[place]).otherwise(0)
 
     return [cell_of(name) for name in names]
