@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.money import AMOUNT
-from tallyline.operators.joins import stack
+from tallyline.operators.joins import lookup, stack
 from tallyline.operators.ordered import running
 from tallyline.sources.scratch import materialize_measured
 
@@ -41,7 +41,9 @@ def _offer_connections(journeys: DataFrame, min_layover: timedelta) -> DataFrame
         (F.col("arrival_time") + F.lit(min_layover)).alias("at"),
         F.col("journey").alias("offer"),
     )
-    timeline = stack([journeys.selectExpr("*", "leaves AS airport", "departure_time AS at"), offers])
+    reached = offers.selectExpr("airport AS leaves").distinct()
+    waiting = lookup(journeys, reached, "leaves", "left_semi")
+    timeline = stack([waiting.selectExpr("*", "leaves AS airport", "departure_time AS at"), offers])
     # An offer has no departure time, which puts it before a departure at the same moment.
     offered = running(timeline, ["airport"], ["at", "departure_time"], {"offer": (F.min, F.col("offer"))})
     extended = f"struct(CAST(offer.price + price AS {AMOUNT}) AS price, offer.legs + 1 AS legs)"
@@ -50,6 +52,7 @@ def _offer_connections(journeys: DataFrame, min_layover: timedelta) -> DataFrame
         .withColumn("improved", F.expr(f"offer IS NOT NULL AND (journey IS NULL OR {extended} < journey)"))
         .withColumn("journey", F.expr(f"IF(improved, {extended}, journey)"))
         .select(*journeys.columns)
+        .unionByName(lookup(journeys, reached, "leaves", "left_anti").withColumn("improved", F.lit(False)))
     )
 
 

@@ -97,17 +97,16 @@ def scan_event_range(
     last_day: date | int | None = -1,
     event_types: Sequence[str] | None = ("VIEW_STARTED", "VIEW_FINISHED"),
 ) -> DataFrame:
-    """Backfill the partitioned event table and return some days and event types from it.
+    """Backfill the partitioned event table, unless the folder has one, and return some days and event types.
 
     A number counts days from the last event day; ``None`` leaves that end, or the types, open.
     """
-    table = f"{output_folder(spark, output_dir, 'backfill')}/events"
-    events = read_events(spark, data_dir)
-    _, newest = run_together(
-        spark, [partial(append_events, events, table, "backfill"), partial(event_ops.last_event_day, events)]
-    )
+    if not (table := find_event_table(spark, data_dir)):
+        table = EventTable(spark, f"{output_folder(spark, output_dir, 'backfill')}/events")
+        append_events(read_events(spark, data_dir), table.path, "backfill")
+    newest = max(table.days(), default=date(1970, 1, 1))
     first, last = (newest + timedelta(days=end) if isinstance(end, int) else end for end in (first_day, last_day))
-    return scan_events(spark, table, first, last, event_types)
+    return scan_events(spark, table.path, first, last, event_types)
 
 
 def compact_event_table(
@@ -118,7 +117,6 @@ def compact_event_table(
     Its readers switch over at once, and only days that have gained rows since the last compaction are
     rewritten. A data folder with only a dump gets a new event table, under ``output_dir``.
     """
-    if not (table := find_event_table(spark, data_dir, event_table)):
-        table = EventTable(spark, f"{output_folder(spark, output_dir, 'compact')}/events")
-        table.continue_from(data_dir)
-    return table.compact()
+    if table := find_event_table(spark, data_dir, event_table):
+        return table.compact()
+    return EventTable(spark, f"{output_folder(spark, output_dir, 'compact')}/events").compact_dump(data_dir)

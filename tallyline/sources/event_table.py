@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.times import between_days
@@ -72,6 +72,10 @@ class EventTable:
         present = (folder for of_day in listed for folder in of_day if folder not in hidden)
         return [folder for folder in present if f"={_COMPACTED}" not in folder or folder.endswith(shown)]
 
+    def days(self) -> set[date]:
+        """The days that have a folder."""
+        return {date.fromisoformat(folder.partition("/")[0].removeprefix("event_date=")) for folder in self.folders()}
+
     def read(self, folders: Collection[str]) -> DataFrame:
         """The events in some ``folders``, with their ``load``."""
         reader = self._spark.read.schema(_STORED)
@@ -86,15 +90,27 @@ class EventTable:
 
     def compact(self) -> DataFrame:
         """Merge equal rows on the days that have gained any; returns all events with the ``copies`` that they had."""
-        folders, dump, load = self.folders(), self.dump(), f"{_COMPACTED}{uuid4().hex}"
+        folders, dump = self.folders(), self.dump()
         grown = {folder.partition("/")[0] for folder in folders if dump or f"={_COMPACTED}" not in folder}
         replaced = [folder for folder in folders if folder.partition("/")[0] in grown]
         events = self.read(replaced).select(*EVENT_COLUMNS)
-        counted = (events.unionByName(dump) if dump else events).groupBy(*EVENT_COLUMNS).count()
-        write_load(by_day(counted.withColumnRenamed("count", "copies")), self.path, load, ["event_date"], FILE_ORDER)
-        self._publish(dump=None, shown=[*self._state["shown"], load], hidden=[*self._state["hidden"], *replaced])
-        copies = F.when(F.col("load") == load, F.col("copies")).otherwise(1).alias("copies")
-        return self._visible_rows().select(*EVENT_COLUMNS, copies)
+        is_new = self._replace(replaced, events.unionByName(dump) if dump else events, _COMPACTED)
+        return self._visible_rows().select(*EVENT_COLUMNS, F.when(is_new, F.col("copies")).otherwise(1).alias("copies"))
+
+    def compact_dump(self, data_dir: str) -> DataFrame:
+        """Store a data folder's dump with equal rows merged, in place of an earlier one; returns it with ``copies``."""
+        kind = f"{_COMPACTED}dump-"
+        earlier = [folder for folder in self.folders() if f"={kind}" in folder]
+        is_new = self._replace(earlier, dumped_events(self._spark, data_dir), kind)
+        return self._visible_rows().where(is_new).select(*EVENT_COLUMNS, "copies")
+
+    def _replace(self, folders: list[str], events: DataFrame, kind: str) -> Column:
+        """Put one row per event in the place of some folders and of the dump; returns the test for the new rows."""
+        load = f"{kind}{uuid4().hex}"
+        counted = events.groupBy(*EVENT_COLUMNS).agg(F.count("*").alias("copies"))
+        write_load(by_day(counted), self.path, load, ["event_date"], FILE_ORDER)
+        self._publish(dump=None, shown=[*self._state["shown"], load], hidden=[*self._state["hidden"], *folders])
+        return F.col("load") == load
 
     def _visible_rows(self) -> DataFrame:
         is_shown = ~F.col("load").startswith(_COMPACTED) | F.col("load").isin(self._state["shown"])

@@ -71,6 +71,8 @@ class SnapshotStore:
         self._folder = Folder(spark, root)
         self._snapshot = self._folder.newest_version("_snapshots") or {"version": 0, "marks": {}, "tables": {}}
         if seed_dir is not None and (seed := Folder(spark, seed_dir).uri) != self._folder.uri:
+            if self.version and self._folder.uri in SnapshotStore(spark, seed)._seeds():
+                raise ValueError(f"{seed_dir} builds on {root}, which cannot build on it in turn")
             self._snapshot["seed_dir"] = seed
 
     @property
@@ -87,17 +89,19 @@ class SnapshotStore:
 
     def input_path(self, name: str) -> str:
         """Where an unchanged table lies: in this folder, or else in the nearest seed that has it."""
-        seed = self._seed_for(name)
-        return seed.input_path(name) if seed else f"{self.root}/{name}.parquet"
+        origin = self._origin(name)
+        if origin == self._folder.uri:
+            return f"{self.root}/{name}.parquet"
+        return SnapshotStore(self._spark, origin).input_path(name)
 
     def read(self, name: str, parts: Parts | None = None) -> DataFrame:
         """A table, or only some ``parts`` if it is stored in such parts."""
         if not self.holds(name):
-            return self._read_unchanged(name)
+            return self._read_from(self._origin(name), name)
         table = self._snapshot["tables"][name]
         folders = filter(parts.hold, table["folders"]) if self._is_in(name, parts) else table["folders"]
         rows = self._read_folders(name, folders)
-        return self._read_unchanged(name).unionByName(rows) if table["extends_seed"] else rows
+        return self._read_from(table["extends"], name).unionByName(rows) if table["extends"] else rows
 
     def commit(self, change: Change, marks: Mapping[str, int] | None = None) -> None:
         """Write all tables of a change and make them visible at once, together with ``marks``."""
@@ -120,34 +124,40 @@ class SnapshotStore:
         schema = StructType.fromJson(self._snapshot["tables"][name]["schema"])
         return self._spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
 
-    def _seed_for(self, name: str) -> "SnapshotStore | None":
+    def _seeds(self) -> list[str]:
         seed_dir = self._snapshot.get("seed_dir")
-        return SnapshotStore(self._spark, seed_dir) if seed_dir and not self._folder.exists(f"{name}.parquet") else None
+        return [seed_dir, *SnapshotStore(self._spark, seed_dir)._seeds()] if seed_dir else []
 
-    def _read_unchanged(self, name: str) -> DataFrame:
+    def _origin(self, name: str) -> str:
+        """The data folder that has a table as it was before any change here."""
+        seed_dir = self._snapshot.get("seed_dir")
+        return seed_dir if seed_dir and not self._folder.exists(f"{name}.parquet") else self._folder.uri
+
+    def _read_from(self, origin: str, name: str) -> DataFrame:
         if name not in TABLES:
             raise KeyError(f"{self.root} holds no table {name}")
-        seed = self._seed_for(name)
-        return seed.read(name) if seed else self._spark.read.schema(TABLES[name]).parquet(self.input_path(name))
+        if origin == self._folder.uri:
+            return self._spark.read.schema(TABLES[name]).parquet(f"{self.root}/{name}.parquet")
+        return SnapshotStore(self._spark, origin).read(name)
 
     def _is_in(self, name: str, parts: Parts | None) -> bool:
         return bool(parts) and self.holds(name) and self._snapshot["tables"][name]["parted_by"] == parts.expression
 
     def _write(self, change: Change, name: str, attempt: str) -> dict:
         """Write one table of a change; returns its entry in the next snapshot."""
-        stored = self._snapshot["tables"].get(name, {"folders": [], "extends_seed": name in TABLES})
+        stored = self._snapshot["tables"].get(name) or {"folders": [], "extends": name in TABLES and self._origin(name)}
         parts, folder = change.parts.get(name), f"{name}/{attempt}"
         untouched = [kept for kept in stored["folders"] if not parts.hold(kept)] if self._is_in(name, parts) else []
         is_crowded = parts and len(stored["folders"]) - len(untouched) > _CROWDED_FOLDERS * len(parts.values)
         if name in change.replace:
-            rows, entry = change.replace[name], {"folders": untouched, "extends_seed": False}
+            rows, entry = change.replace[name], {"folders": untouched, "extends": None}
         elif not self.holds(name) and name not in TABLES:
             rows, entry = change.append[name], stored
         elif is_crowded or parts and not self._is_in(name, parts):
             rows = self.read(name, parts).unionByName(change.append[name])
-            entry = {"folders": untouched, "extends_seed": False}
+            entry = {"folders": untouched, "extends": None}
         else:
-            stored_types = self._read_folders(name, []) if self.holds(name) else self._read_unchanged(name)
+            stored_types = self._read_folders(name, []) if self.holds(name) else self.read(name)
             rows, entry = stored_types.where("false").unionByName(change.append[name]), stored
 
         if parts:

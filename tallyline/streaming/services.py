@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.flights.bookings import FlightTables, decide_seat_requests, with_current_seats
-from tallyline.operators.joins import stack
+from tallyline.operators.joins import lookup, stack
 from tallyline.operators.logs import failures
 from tallyline.operators.logs.parsing import log_entries
 from tallyline.operators.shop.backlog import ShopTables
 from tallyline.operators.shop.carts import ORDER_OPERATIONS
 from tallyline.operators.shop.catalog import catalog_change
 from tallyline.operators.shop.effects import shop_change
-from tallyline.operators.shop.guards import COOLDOWN
+from tallyline.operators.shop.guards import COOLDOWN, OPEN_STATUSES
 from tallyline.operators.shop.orders import decide_orders
 from tallyline.operators.versions import latest_version, upsert
 from tallyline.schemas import TABLES
@@ -56,16 +56,31 @@ def stream_catalog_changes(
     return store.read("products")
 
 
-def _admit_orders(store: SnapshotStore, cooldown: timedelta, buckets: int, batch: Batch) -> Change:
-    """Decide a batch, and rewrite only the buckets of the rows that it changes."""
-    named_orders = Parts.buckets(batch.rows.selectExpr("lower(target_id) AS order_id"), "order_id", buckets)
-    cooling_since = batch.rows.select(F.min("requested_at") - F.lit(cooldown)).scalar()
-    tables = ShopTables(
-        *(store.read(name) for name in ("products", "promo_codes", "shop_orders")),
-        store.read("order_items", named_orders),
+def _shop_for(store: SnapshotStore, requests: DataFrame, cooldown: timedelta, buckets: int) -> ShopTables:
+    """What some requests can meet: the orders and products named, their users' open orders, recent operations."""
+    named = requests.selectExpr("lower(target_id) AS id", "lower(target_id) AS order_id", "lower(user_id) AS user_id")
+    by_id = Parts.buckets(named, "id", buckets)
+    targets = store.read("shop_orders", by_id).join(named.select("id").distinct(), "id", "left_semi")
+    still_open = store.read("shop_orders").where(F.col("status").isin(*OPEN_STATUSES))
+    blocking = lookup(still_open, named.select("user_id").distinct(), "user_id", "left_semi")
+    lines = store.read("order_items", Parts.buckets(named, "order_id", buckets))
+    lines = materialize(lookup(lines, named.select("order_id").distinct(), "order_id", "left_semi"))
+    in_play = lines.selectExpr("product_id AS id").union(
+        requests.selectExpr("explode(transform(cart, line -> lower(line.product_id)))")
+    )
+    cooling_since = requests.select(F.min("requested_at") - F.lit(cooldown)).scalar()
+    return ShopTables(
+        store.read("products", Parts.buckets(in_play, "id", buckets)),
+        store.read("promo_codes"),
+        materialize(targets.unionByName(blocking).distinct()),
+        lines,
         store.read("user_operations").where(F.col("created_at") > cooling_since),
     )
-    decisions = decide_orders(tables, batch.rows, cooldown=cooldown)
+
+
+def _admit_orders(store: SnapshotStore, cooldown: timedelta, buckets: int, batch: Batch) -> Change:
+    """Decide a batch, and rewrite only the buckets of the rows that it changes."""
+    decisions = decide_orders(_shop_for(store, batch.rows, cooldown, buckets), batch.rows, cooldown=cooldown)
     accepted = decisions.outcomes.where("outcome = 'OK'")
     changed_keys = {
         "products": decisions.movements.selectExpr("product_id AS id"),

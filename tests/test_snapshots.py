@@ -56,10 +56,17 @@ def test_a_part_does_not_gain_folders_forever(spark, tmp_path):
 def test_an_append_refers_to_the_seed_instead_of_copying_it(spark, tmp_path):
     store = SnapshotStore(spark, tmp_path / "out", make_data(tmp_path / "data", products=[product(1), product(2)]))
     store.commit(Change(append={"products": store.read("products").limit(1)}))
-    assert SnapshotStore(spark, tmp_path / "out").read("products").count() == 3
+    assert SnapshotStore(spark, tmp_path / "out", make_data(tmp_path / "later")).read("products").count() == 3
     assert spark.read.parquet(f"{tmp_path}/out/products/*").count() == 1
 
 
+def test_two_stores_cannot_build_on_each_other(spark, tmp_path):
+    SnapshotStore(spark, tmp_path / "a").commit(Change())
+    SnapshotStore(spark, tmp_path / "b", tmp_path / "a").commit(Change())
+    with pytest.raises(ValueError, match="builds on"):
+        SnapshotStore(spark, tmp_path / "a", tmp_path / "b")
+
+
 def test_reader_keeps_its_version_and_cannot_overwrite_a_newer_one(spark, tmp_path):
     SnapshotStore(spark, tmp_path).commit(Change(replace={"a": spark.range(1)}))
     stale = SnapshotStore(spark, tmp_path)

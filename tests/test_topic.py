@@ -17,7 +17,7 @@ from tallyline.streaming import ingest
 from tests import wire
 from tests.builders import event, in_order
 from tests.serial import is_uuid
-from tests.support import assert_same_rows, by_key, make_data, read_rows, rows_of
+from tests.support import add_file, assert_same_rows, by_key, make_data, read_rows, rows_of
 
 SOUND = wire.encode(event("ünï", "LIKED", "2025-04-13 23:59:59.999", progress=-7))
 
@@ -162,6 +162,15 @@ def test_compaction_writes_ordered_days_and_leaves_earlier_readers_alone(spark,
     assert set(tmp_path.glob("events/*/load=compacted*/*.parquet")) == written
 
 
+def test_compacting_a_dump_again_replaces_the_earlier_result(spark, tmp_path):
+    resent = event("u", "LIKED", "2025-01-01")
+    data_dir = make_data(tmp_path / "data", movie_events=[resent] * 2)
+    events.compact_event_table(spark, data_dir, tmp_path)
+    add_file(data_dir, "movie_events", [resent])
+    assert [row.copies for row in events.compact_event_table(spark, data_dir, tmp_path).collect()] == [3]
+    assert scan_events(spark, f"{tmp_path}/events").count() == 1
+
+
 def test_an_unfinished_compaction_stays_invisible(spark, tmp_path, monkeypatch):
     data_dir = make_data(tmp_path / "data", event_messages=wire.as_messages([SOUND] * 3))
     ingest.ingest_event_stream(spark, data_dir, tmp_path)
