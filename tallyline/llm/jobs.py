@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm import bpe
-from tallyline.llm.columns import whole_text
 from tallyline.llm.cross_entropy import cross_entropy_difference
 from tallyline.llm.decision_lists import Rule
-from tallyline.llm.edited_copies import edited_copy_classes, fingerprint_documents, with_next_text
+from tallyline.llm.edited_copies import edited_copy_classes, fingerprint_documents
 from tallyline.llm.mixing import cyclic_weights, plan_mix
 from tallyline.llm.ordinal_quality import OrdinalModel, grade_documents, train_quality_model
 from tallyline.llm.quality_rules import apply_quality_rules, train_quality_rules
@@ -71,29 +70,9 @@ def hilbert_shards(
     )
 
 
-def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's fingerprint, and how well it tells a half-rewritten text from an unrelated one.
-
-    The unrelated text is the next by descending id. The edited text has its beginning as second half.
-    """
-    docs = with_next_text(read_corpus_table(spark, data_dir).select("doc_id", whole_text().alias("text")))
-    docs = docs.withColumn("n_chars", F.length("text").cast("long")).withColumn(
-        "edited_text", F.expr("concat(left(text, int(n_chars - n_chars DIV 2)), left(next_text, int(n_chars DIV 2)))")
-    )
-    docs = docs.withColumn("edited_sha256", F.sha2("edited_text", 256))
-    return fingerprint_documents(docs, edited=F.col("edited_text"), next=F.col("next_text")).selectExpr(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        "fingerprint",
-        "edited.fingerprint AS edited_fingerprint",
-        "edited.likeness AS near_edited",
-        "next.likeness AS near_next",
-        "edited.shared_bands AS edited_shared_bands",
-        "next.shared_bands AS next_shared_bands",
-        "edited.edits AS edited_distance",
-        "next.edits AS next_distance",
-    )
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, of which a few edits change only a little."""
+    return fingerprint_documents(read_corpus_table(spark, data_dir)).select("doc_id", "fingerprint")
 
 
 def group_edited_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """The edit embedding, and the copies that it finds."""
 
 import random
-from hashlib import sha256
 from statistics import mean
 
 from hypothesis import given
@@ -9,10 +8,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyline.llm.edit_embedding import Walk, edit_distance, likeness
-from tallyline.llm.edited_copies import edited_copy_classes, fingerprint_documents, with_next_text
-from tallyline.llm.jobs import edit_fingerprints
+from tallyline.llm.edited_copies import edited_copy_classes, fingerprint_documents
+from tallyline.llm.jobs import document_fingerprints
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import assert_same_rows, read_rows, rows_of
+from tests.support import assert_same_rows, by_key, read_rows, rows_of
 
 
 def levenshtein(first: str, second: str) -> int:
@@ -64,30 +63,17 @@ def test_likeness_falls_with_the_edit_distance_and_survives_shifts():
     assert against(["Q" + text for text in texts]) > 0.85 and against(texts[::-1]) < 0.15
 
 
-def test_sample_documents_are_nearer_their_edited_texts_than_the_next(spark, sample_dir):
-    docs = sorted(read_rows(sample_dir, "documents"), key=lambda row: -row["doc_id"])
-    rows, walk = {row["doc_id"]: row for row in rows_of(edit_fingerprints(spark, sample_dir))}, Walk(0)
-    texts = [doc["text"] or "" for doc in docs]
-    following = texts[1:] + texts[:1]
-    edited = [text[: len(text) - len(text) // 2] + other[: len(text) // 2] for text, other in zip(texts, following)]
-    assert len(rows) == len(docs)
-    for doc, text, own, changed, other in zip(docs, edited, *map(walk.fingerprints, (texts, edited, following))):
-        row = rows[doc["doc_id"]]
-        assert row["edited_sha256"] == sha256(text.encode()).hexdigest()
-        assert (row["fingerprint"], row["edited_fingerprint"]) == (own.hex(), changed.hex())
-        assert (row["near_edited"], row["near_next"]) == (likeness(own, changed), likeness(own, other))
-    assert mean(row["near_edited"] > row["near_next"] + 0.2 for row in rows.values()) > 0.98
+def test_sample_documents_get_the_fingerprints_of_their_texts(spark, sample_dir):
+    docs = read_rows(sample_dir, "documents")
+    alone = {doc["doc_id"]: Walk(0).fingerprints([doc["text"] or ""])[0].hex() for doc in docs[::10]}
+    found = by_key(document_fingerprints(spark, sample_dir), "doc_id", "fingerprint")
+    assert len(found) == len(docs) and found.items() >= alone.items()
 
 
-def test_odd_rows_form_one_ring_and_keep_their_columns(spark):
+def test_odd_rows_are_compared_and_keep_their_columns(spark):
     docs = documents(spark, odd_rows())
-    ring = rows_of(with_next_text(docs))
-    assert_same_rows(ring, docs, docs.columns)
-    assert_same_rows([{"text": row["next_text"]} for row in ring], docs)
-    for rows in ([], [(None, "alone")], [(7, "alone")]):
-        assert [row["next_text"] for row in rows_of(with_next_text(documents(spark, rows)))] == ["alone"] * len(rows)
-
     compared = rows_of(fingerprint_documents(docs, key=F.col("text"), longer=F.concat("text", F.lit("!"))))
+    assert_same_rows(compared, docs, [name for name in docs.columns if name != "key"])
     assert all(row["key"]["likeness"] == 1 and row["key"]["edits"] == 0 for row in compared)
     assert {row["longer"]["edits"] for row in compared if len(row["text"] or "") > 200} == {1}
     assert fingerprint_documents(documents(spark, [])).count() == 0
