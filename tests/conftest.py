@@ -52,3 +52,17 @@ def ledger_passes(caplog):
     """A function that tells how many requests each pass of the ledger has decided."""
     caplog.set_level(logging.INFO, "tallyline.operators.ledger")
     return lambda: [record.args[1] for record in caplog.records if record.name == "tallyline.operators.ledger"]
+
+
+@pytest.fixture
+def sent_to_python(spark, monkeypatch) -> set[str]:
+    """Collects the names of the columns that a job maps in Python."""
+    columns, frame = set(), type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def watched(rows, *arguments):
+        columns.update(rows.columns)
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    return columns

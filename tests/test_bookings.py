@@ -73,9 +73,15 @@ def test_only_a_scarce_flight_is_folded_and_its_blocks_need_few_passes(spark, tm
 
 
 @pytest.mark.parametrize("job, operations", [JOBS[1], JOBS[3]])
-def test_giving_back_needs_no_ledger(spark, tmp_path, ledger_passes, job, operations):
+def test_giving_back_needs_no_python(spark, tmp_path, sent_to_python, job, operations):
     assert_job_is_serial(spark, job, operations, make_data(tmp_path / "data", **crowded_flights(6)), tmp_path / "out")
-    assert ledger_passes() == []
+    assert not sent_to_python
+
+
+def test_the_fold_gets_narrow_rows(spark, tmp_path, sent_to_python):
+    requests = in_order({"operation": "CREATE_BOOKING", **passenger(1, seats=9)})
+    decide(spark, make_data(tmp_path, flights=[flight(1)], api_requests=requests))
+    assert "seats" in sent_to_python and sent_to_python.isdisjoint({"passenger", "errors", "requested_at"})
 
 
 def test_later_runs_apply_only_new_requests(spark, tmp_path):

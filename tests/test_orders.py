@@ -101,7 +101,7 @@ def test_settled_requests_are_not_decided_again(spark, tmp_path, many_blocks, le
     assert first == 900 and 1 <= len(later) <= 2 and max(later) <= 300
 
 
-def test_cancellations_need_no_ledger_and_lose_no_stock(spark, tmp_path, ledger_passes):
+def test_cancellations_need_no_python_and_lose_no_stock(spark, tmp_path, sent_to_python):
     cancel = [{"operation": "CANCEL_ORDER", "user_id": uid(1), "target_id": uid(number)} for number in (1, 2, 2, 3)]
     data_dir = make_data(
         tmp_path / "data",
@@ -113,7 +113,7 @@ def test_cancellations_need_no_ledger_and_lose_no_stock(spark, tmp_path, ledger_
     )
     assert_job_is_serial(spark, orders.cancel_orders, ["CANCEL_ORDER"], data_dir, tmp_path / "out")
     assert by_key(read_table(spark, tmp_path / "out", "products"), "id", "stock") == {uid(1): 2**31 + 7}
-    assert ledger_passes() == []
+    assert not sent_to_python
 
 
 def test_stock_ledger(spark, sample_dir):
