@@ -9,7 +9,7 @@ import json
 import re
 from collections.abc import Sequence
 from functools import cache
-from itertools import batched, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +29,7 @@ ship_with_tasks(__name__)
 
 CACHE_ENTRIES = 400_000
 _LONGEST_CACHED = 64
-_CHUNKS_AT_ONCE = 8192
+_CHARACTERS_AT_ONCE = 80_000
 
 
 class Codec:
@@ -58,8 +58,9 @@ class Codec:
         chunks = split_words(texts)
         distinct = chunks.distinct.to_numpy(zero_copy_only=False)
         unknown = [chunk for chunk in distinct if chunk not in self._cache]
-        for some in batched(unknown, _CHUNKS_AT_ONCE):
-            self._cache.update(zip(some, self._encode_chunks(some)))
+        portions = offsets_of(list(map(len, unknown)))[:-1] // _CHARACTERS_AT_ONCE
+        for low, high in pairwise(offsets_of(np.unique(portions, return_counts=True)[1])):
+            self._cache.update(zip(unknown[low:high], self._encode_chunks(unknown[low:high])))
         encoded = pa.array([self._cache[chunk] for chunk in distinct], pa.binary())
         # Frequent chunks are met early, so the newest entries are the ones to give up.
         for chunk in reversed(unknown):

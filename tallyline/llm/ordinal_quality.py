@@ -75,16 +75,13 @@ def hashed_features(texts: pa.Array) -> Features:
     )
     rows, sizes = owners(words.offsets).astype(np.int64) << FEATURE_BITS, np.diff(words.offsets)
     repeats = (np.diff(words.codes, prepend=-1) == 0) & (np.diff(rows, prepend=-1) == 0)
-    cells, counts = np.unique_counts(
-        np.concatenate(
-            [
-                rows | form[words.codes],
-                rows | stem[words.codes],
-                rows | np.where(repeats, repeated_shape[words.codes], shape[words.codes]),
-                np.flatnonzero(sizes == 0) << FEATURE_BITS,
-            ]
-        )
-    )
+    marks = [
+        rows | form[words.codes],
+        rows | stem[words.codes],
+        rows | np.where(repeats, repeated_shape[words.codes], shape[words.codes]),
+        np.flatnonzero(sizes == 0) << FEATURE_BITS,
+    ]
+    cells, counts = np.unique(np.concatenate(marks), return_counts=True)
     rows = cells >> FEATURE_BITS
     return Features(
         (cells % 2**FEATURE_BITS).astype(np.int32),
