@@ -6,10 +6,12 @@ the choice of text sets them apart. A document's score is its mean loss per toke
 model minus that under the background: the lower, the more it is like the target.
 
 The models keep every n-gram, so they grow with the corpus and are never broadcast. Documents are
-hashed into blocks and n-grams into buckets, both of bounded size. A block sends each bucket its own
-counts, and the bucket answers with the totals. However frequent an n-gram is, it travels once a block.
+hashed into blocks and n-grams into buckets. A block sends each bucket its own counts, and the bucket
+answers with the totals. However frequent an n-gram is, it travels once a block, so a task's memory
+grows at most with the square root of the corpus: to some four million tokens at 100 TB.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -107,7 +109,7 @@ def _requests(number: int, block: Block, buckets: int) -> pa.Table:
     counts = [np.bincount(own.ravel(), minlength=len(block.keys)) for own in (block.grams[:, in_target], block.grams)]
     sent, bucket = _by_bucket(block.keys, buckets)
     entries = np.stack([block.keys, *counts])[:, sent]
-    used, sizes = np.unique_counts(bucket)
+    used, sizes = np.unique(bucket, return_counts=True)
     messages = []
     for low, high in pairwise(offsets_of(sizes)):
         entries[0, low + 1 : high] = np.diff(entries[0, low:high])
@@ -164,8 +166,9 @@ def cross_entropy_difference(
     limit_batches(spark)
     known, tokens = _vocabulary(docs)
     vocabulary, choices = spark.sparkContext.broadcast(pd.Index(known)), len(known) + FIRST_WORD - 1
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    groups = max(tokens // block_tokens + 1, partitions)
+    # A bucket hears from every block, so there must not be more blocks than tokens in one.
+    groups = tokens // max(block_tokens, math.isqrt(tokens)) + 1
+    groups = max(groups, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def tokenize(texts: pa.Array) -> pa.Array:
         words = split_words(texts)
@@ -187,8 +190,9 @@ def cross_entropy_difference(
     rows = tokenized.union(target.selectExpr("doc_id", "NULL").dropna(subset="doc_id")).toDF("doc_id", "tokens")
     block = F.expr(f"pmod(IF(doc_id IS NULL, xxhash64(tokens), xxhash64(doc_id)), {groups})")
     # Both passes over the blocks read the same shuffle.
-    blocks = rows.withColumn("block", block).repartition(partitions, "block").groupBy("block")
+    blocks = rows.withColumn("block", block).repartition(groups, "block").groupBy("block")
     messages = "block long, bucket long, counts binary"
-    answers = blocks.applyInArrow(request, messages).groupBy("bucket").applyInArrow(_answers, messages)
+    requests = blocks.applyInArrow(request, messages).repartition(groups, "bucket")
+    answers = requests.groupBy("bucket").applyInArrow(_answers, messages).repartition(groups, "block")
     scores = blocks.cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
     return scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))
