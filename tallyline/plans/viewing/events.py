@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.functions.ids import request_uuid
 from tallyline.operators.joins import stack
 from tallyline.operators.validation import split_valid
 from tallyline.operators.viewing import events as event_ops
 from tallyline.session import run_together
-from tallyline.sources.event_codec import WIRE_FIELDS, decode_messages, encoded_event
+from tallyline.sources.event_codec import WIRE_FIELDS, decode_messages, encoded_event, leading_uuid
 from tallyline.sources.event_table import EventTable, append_events, find_event_table, read_events, scan_events
 from tallyline.sources.scratch import materialize, output_folder
 from tallyline.sources.tables import Location, append_new, read_requests, read_table
@@ -61,11 +62,10 @@ def publish_events(
     topic = topic or Location(f"{root}/topic")
     submitted = read_requests(spark, data_dir, "PUBLISH_EVENT", source=source)
     validated = publish_requests(submitted, topic, root)
-    sent = event_ops.envelope_events(split_valid(validated)[0]).select("seq", encoded_event().alias("payload"))
-    own = sent.join(read_topic(spark, topic).select("msg_key", "payload"), "payload").distinct()
-    published = decode_messages(own, check_time=False)
-    shown = ("seq", "bad_fields", "msg_key", "payload", *WIRE_FIELDS)
-    return validated.select("seq", "bad_fields").join(published, "seq", "left").select(*shown)
+    requests = validated.select("seq", "bad_fields", request_uuid("event").cast("binary").alias("uuid"))
+    messages = read_topic(spark, topic).select(leading_uuid().alias("uuid"), "msg_key", "payload")
+    published = decode_messages(messages.join(requests, "uuid", "left_semi").distinct(), check_time=False)
+    return requests.join(published, "uuid", "left").select("seq", "bad_fields", "msg_key", "payload", *WIRE_FIELDS)
 
 
 def decode_event_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators.joins import lookup
 from tallyline.operators.viewing import audience, flow, metrics, playback, retention
-from tallyline.operators.viewing.events import last_event_day
+from tallyline.operators.viewing.events import last_event_day, without_copies
 from tallyline.sources.event_table import read_events, read_with_partner_events
 from tallyline.sources.scratch import materialize
 
@@ -100,7 +100,8 @@ def metrics_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily metrics of own and partner events, as they are and without resends and abnormal accounts."""
     raw = read_with_partner_events(spark, data_dir)
     flagged = materialize(audience.abnormal_viewers(raw).select("user_id"))
-    return metrics.metrics_beside(raw, lookup(raw, flagged, "user_id", "left_anti").distinct())
+    measured = ("user_id", "movie_id", "event_type", "event_date", "progress_seconds")
+    return metrics.metrics_beside(raw, without_copies(lookup(raw, flagged, "user_id", "left_anti"), *measured))
 
 
 def daily_watch_time(

@@ -84,6 +84,11 @@ def encoded_event() -> Column:
     return F.arrow_udf(_serialize, "binary")(F.expr(f"struct({', '.join(fields)})"))
 
 
+def leading_uuid() -> Column:
+    """The bytes in which ``encoded_event`` puts a UUID ``event_id``: the first field, behind its tag and length."""
+    return F.substring("payload", 3, 36)
+
+
 def decode_messages(messages: DataFrame, *, check_time: bool = True) -> DataFrame:
     """Add ``reject_reason`` and the ``WIRE_FIELDS`` to a table or stream with a ``payload`` column.
 
