@@ -34,8 +34,9 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    """One of the ``TABLES`` of a data folder."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
 def tokenizer_path(name: str) -> str:
@@ -43,15 +44,15 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ.get("TOKENIZER_DIR", ""), name)
 
 
-def quality_model(spark: SparkSession, data_dir: str) -> OrdinalModel:
+def quality_model(spark: SparkSession, folder: str) -> OrdinalModel:
     """The classifier that the folder's labelled documents teach."""
-    ratings = read_corpus_table(spark, data_dir, "labels").selectExpr("doc_id", f"{GRADE} AS grade")
-    return train_quality_model(read_corpus_table(spark, data_dir), ratings)
+    ratings = read_corpus_table(spark, folder, "labels").selectExpr("doc_id", f"{GRADE} AS grade")
+    return train_quality_model(read_corpus_table(spark, folder), ratings)
 
 
-def quality_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
+def quality_rules(spark: SparkSession, folder: str) -> list[Rule]:
     """The decision list that the folder's labelled documents teach."""
-    return train_quality_rules(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
+    return train_quality_rules(read_corpus_table(spark, folder), read_corpus_table(spark, folder, "labels"))
 
 
 def hilbert_shards(

@@ -1,8 +1,9 @@
-"""The corpus pipeline, stage by stage."""
+"""The corpus pipeline, stage by stage, and the command line."""
 
 from collections import Counter
 
 import corpus_pipeline
+from tallyline import cli, llm
 from tallyline.llm.jobs import read_corpus_table
 from tallyline.sources.scratch import materialize
 from tests.llm.corpus import documents, odd_rows
@@ -42,3 +43,9 @@ def test_odd_rows_and_empty_tables_pass_through(spark, sample_dir):
     assert len({row["text"] for row in unique}) == len(unique) > 20
     assert encoded and all(row["KEPT"] == row["size"] == "extra" for row in encoded)
     assert outputs(spark, documents(spark, [], "source"), sample_dir) == [[]] * 5
+
+
+def test_jobs_run_from_the_command_line(spark, sample_dir, tmp_path):
+    cli.main(["token_counts", f"--data-dir={sample_dir}", "--context-tokens=100", f"--save={tmp_path}/counts"], [llm])
+    counts = rows_of(spark.read.parquet(f"{tmp_path}/counts"))
+    assert counts and all(row["over_limit"] == (row["n_tokens"] > 100) for row in counts)
