@@ -165,11 +165,11 @@ def hamming_links(codes: DataFrame, max_distance: int, partitions: int | None =
     """Links ``(a, b)`` that connect the distinct ``code`` values just as all pairs within ``max_distance`` would.
 
     ``codes`` is read several times, so it should be a stored table. The number of ``partitions``
-    changes only the cost; by default there are three, or two if 21 bits would leave the buckets crowded.
+    changes only the cost; by default there are three, or two once nearly every 21-bit probe would hit.
     """
     agreement = bit_agreement(codes)
     total = int(agreement[0, 0])
-    grouped = group_bits(agreement, partitions or (3 if total < 2 ** (BITS // 3) * PROBE_COST else 2))
+    grouped = group_bits(agreement, partitions or (3 if total < 2 << BITS // 3 else 2))
 
     keys = F.array(*(F.col("code").bitwiseAND(_mask(bits)) for bits in grouped))
     entries = codes.select("code", F.posexplode(keys).alias("part", "key"))
