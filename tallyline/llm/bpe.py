@@ -27,7 +27,7 @@ from tallyline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 250_000
 _LONGEST_CACHED = 64
 _CHARACTERS_AT_ONCE = 80_000
 

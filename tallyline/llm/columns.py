@@ -20,9 +20,9 @@ def row_key(*more: Column | str) -> Column:
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Have Python workers receive 8 MB at a time, unless the session has chosen a size itself."""
+    """Have Python workers receive 4 MB at a time, unless the session has chosen a size itself."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def batch_function(function: Callable, returns: str) -> Callable[..., Column]:

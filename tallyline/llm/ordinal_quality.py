@@ -114,10 +114,11 @@ def fit_ordinal(features: Features, ratings: np.ndarray, penalty: float, steps:
     Columns are centred and scaled so that all converge alike. Those in under three texts get no weight.
     """
     grades, levels = np.unique(ratings, return_inverse=True)
-    used, columns, frequency = np.unique(features.columns, return_inverse=True, return_counts=True)
+    frequency = np.bincount(features.columns)
+    used, columns = np.flatnonzero(frequency), ((frequency > 0).cumsum() - 1)[features.columns]
     means = np.bincount(columns, features.values) / len(levels)
     spread = np.bincount(columns, features.values**2) - len(levels) * means**2
-    scale = (frequency >= 3) / np.sqrt(spread + 1e-3 * len(levels))
+    scale = (frequency[used] >= 3) / np.sqrt(spread + 1e-3 * len(levels))
     matrix, rows = features._replace(columns=columns), owners(features.offsets)
     threshold_scale = len(levels) ** -0.5
 
