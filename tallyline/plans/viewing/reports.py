@@ -1,7 +1,10 @@
 """Reports straight from the viewing events; they write nothing."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.functions.times import between_days
 from tallyline.operators.joins import lookup
 from tallyline.operators.viewing import audience, flow, metrics, playback, retention
 from tallyline.operators.viewing.events import last_event_day, without_copies
@@ -38,14 +41,25 @@ def view_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return _every_day(spark, data_dir, "starts", "finishes", "view_conversion")
 
 
-def engagement_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily users, view time and conversion per device, with each day's total."""
-    return metrics.engagement_by_device(read_events(spark, data_dir))
-
-
-def top_movies_daily(spark: SparkSession, data_dir: str, *, k: int = metrics.TOP_MOVIES) -> DataFrame:
-    """Each day's most watched movies by distinct viewers."""
-    return metrics.top_movies_daily(read_events(spark, data_dir), k)
+def engagement_by_device(
+    spark: SparkSession, data_dir: str, *, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Daily users, view time and conversion per device, with each day's total; by default for all days."""
+    events = read_events(spark, data_dir).where(between_days("event_date", first_day, last_day))
+    return metrics.engagement_by_device(events)
+
+
+def top_movies_daily(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = metrics.TOP_MOVIES,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Each day's most watched movies by distinct viewers; by default for all days."""
+    events = read_events(spark, data_dir).where(between_days("event_date", first_day, last_day))
+    return metrics.top_movies_daily(events, k)
 
 
 def first_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,11 @@ def test_days_of_the_event_table_are_pruned(spark, sample_dir, tmp_path):
     assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2025-03-01", plan)
     assert "PushedFilters: [In(event_type, [VIEW_FINISHED,VIEW_STARTED])]" in plan
 
+    events.compact_event_table(spark, tmp_path)
+    for report in (reports.top_movies_daily, reports.engagement_by_device):
+        plan = plan_of(report(spark, tmp_path, last_day=date(2025, 3, 1)))
+        assert re.search(r"PartitionFilters: .*event_date#\d+ <= 2025-03-01", plan)
+
 
 def test_daily_metrics_scan_the_events_twice(spark, sample_dir):
     assert plan_of(reports.daily_metrics(spark, sample_dir)).count("movie_events.parquet") == 2
