@@ -41,7 +41,7 @@ class Codec:
         self._normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
         self._split = splitter.pre_tokenizer.pre_tokenize_str
         self._special_pattern = "|".join(map(re.escape, sorted(compiled["special"], key=len, reverse=True)))
-        self._labels = pa.array(compiled["labels"], pa.string())
+        self._labels = compiled["labels"]
         # Special tokens are made chunks of their own, and never leave the cache.
         self._cache = {text: np.int32(token).tobytes() for text, token in compiled["special"].items()}
 
@@ -102,7 +102,7 @@ def compile_tokenizer(definition: str) -> dict:
         "automaton": tuple(compile_merges(model["vocab"], merges, model["end_of_word_suffix"])),
         "splitter": splitter,
         "special": special,
-        "labels": [labels.get(token) for token in range(max(labels) + 1)],
+        "labels": pa.array(map(labels.get, range(max(labels) + 1)), pa.string()),
     }
 
 

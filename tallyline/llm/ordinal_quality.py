@@ -6,6 +6,7 @@ evidence, and one model serves any cut-off. It is fitted on a bounded sample of
 then applied on the map side.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,7 @@ ship_with_tasks(__name__)
 
 FEATURE_BITS = 20
 STEM_BYTES = 6
+_SLAB_ROWS = 1000
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 # Bytes of letters and digits. All bytes outside ASCII count as such.
 _IS_LETTER = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
@@ -36,7 +38,23 @@ class Features(NamedTuple):
     offsets: np.ndarray
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(weights[self.columns] * self.values, self.offsets[:-1])
+        return np.concatenate(
+            [np.add.reduceat(weights[some.columns] * some.values, some.offsets[:-1]) for _, some in self._slabs()]
+        )
+
+    def column_sums(self, factors: np.ndarray, width: int, power: int = 1) -> np.ndarray:
+        """Each column's sum of a ``power`` of the values, times their rows' ``factors``."""
+        return sum(
+            np.bincount(some.columns, factors[rows].repeat(np.diff(some.offsets)) * some.values**power, width)
+            for rows, some in self._slabs()
+        )
+
+    def _slabs(self) -> Iterator[tuple[slice, "Features"]]:
+        """A few rows at a time, which keeps intermediate arrays small."""
+        for first in range(0, len(self.offsets) - 1, _SLAB_ROWS):
+            offsets = self.offsets[first : first + _SLAB_ROWS + 1]
+            rows, cells = slice(first, first + _SLAB_ROWS), slice(offsets[0], offsets[-1])
+            yield rows, Features(self.columns[cells], self.values[cells], offsets - offsets[0])
 
 
 class OrdinalModel(NamedTuple):
@@ -115,11 +133,10 @@ def fit_ordinal(features: Features, ratings: np.ndarray, penalty: float, steps:
     """
     grades, levels = np.unique(ratings, return_inverse=True)
     frequency = np.bincount(features.columns)
-    used, columns = np.flatnonzero(frequency), ((frequency > 0).cumsum() - 1)[features.columns]
-    means = np.bincount(columns, features.values) / len(levels)
-    spread = np.bincount(columns, features.values**2) - len(levels) * means**2
-    scale = (frequency[used] >= 3) / np.sqrt(spread + 1e-3 * len(levels))
-    matrix, rows = features._replace(columns=columns), owners(features.offsets)
+    used = np.flatnonzero(frequency)
+    matrix = features._replace(columns=((frequency > 0).cumsum(dtype=np.int32) - 1)[features.columns])
+    means, squares = (matrix.column_sums(np.full(len(levels), 1 / len(levels)), len(used), power) for power in (1, 2))
+    scale = (frequency[used] >= 3) / np.sqrt(len(levels) * (squares - means**2 + 1e-3))
     threshold_scale = len(levels) ** -0.5
 
     def evaluate(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
@@ -135,7 +152,7 @@ def fit_ordinal(features: Features, ratings: np.ndarray, penalty: float, steps:
         if loss == np.inf:
             ahead, run = point, 0
             continue
-        by_weight = np.bincount(columns, by_score[rows] * features.values) - by_score.sum() * means
+        by_weight = matrix.column_sums(by_score, len(used)) - by_score.sum() * means
         gradient = np.concatenate([by_weight * scale, by_threshold * threshold_scale])
         length *= 1.25
         while True:
@@ -152,6 +169,23 @@ def fit_ordinal(features: Features, ratings: np.ndarray, penalty: float, steps:
     return OrdinalModel(grades, thresholds, used[weights != 0], weights[weights != 0])
 
 
+def _collect_examples(sample: DataFrame) -> tuple[Features, np.ndarray]:
+    """The features and labels of a bounded sample, in the order of its ids."""
+
+    def featurise(texts: pa.Array) -> pa.Array:
+        columns, values, offsets = hashed_features(texts)
+        return struct_array(columns=list_array(columns, offsets), values=list_array(values, offsets))
+
+    rows = with_fields(sample, batch_function(featurise, "columns array<int>, values array<float>")(whole_text()))
+    rows = rows.drop("text").toArrow()
+    order = np.argsort(rows["doc_id"].to_numpy())
+    columns, values = (
+        np.concatenate([rows[name][at].values.to_numpy() for at in order] or [[]]) for name in ("columns", "values")
+    )
+    offsets = offsets_of(pc.list_value_length(rows["columns"]).to_numpy()[order])
+    return Features(columns, values, offsets), rows["label"].to_numpy()[order]
+
+
 def train_quality_model(
     docs: DataFrame, ratings: DataFrame, max_training_rows: int = 6_000, penalty: float = 0.04, steps: int = 100
 ) -> OrdinalModel:
@@ -159,22 +193,12 @@ def train_quality_model(
 
     Null grades are ignored. Without any rating the model has no grades, and it keeps every document.
     """
-
-    def featurise(texts: pa.Array) -> pa.Array:
-        columns, values, offsets = hashed_features(texts)
-        return struct_array(columns=list_array(columns, offsets), values=list_array(values, offsets))
-
     sample = labelled_sample(docs, ratings.selectExpr("doc_id", "grade AS label"), max_training_rows)
-    rows = with_fields(sample, batch_function(featurise, "columns array<int>, values array<float>")(whole_text()))
-    rows = rows.drop("text").toArrow().sort_by("doc_id")
-    if not len(rows):
+    features, grades = _collect_examples(sample)
+    pa.default_memory_pool().release_unused()
+    if not len(grades):
         return OrdinalModel(np.zeros(0), np.zeros(0), np.zeros(0, np.int32), np.zeros(0))
-    features = Features(
-        pc.list_flatten(rows["columns"]).to_numpy(),
-        pc.list_flatten(rows["values"]).to_numpy(),
-        offsets_of(pc.list_value_length(rows["columns"]).to_numpy()),
-    )
-    return fit_ordinal(features, rows["label"].to_numpy(), penalty, steps)
+    return fit_ordinal(features, grades, penalty, steps)
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: int, min_probability: float = 0.5) -> DataFrame:

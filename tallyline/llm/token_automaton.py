@@ -132,24 +132,25 @@ def compile_merges(vocabulary: Mapping[str, int], merges: Sequence[tuple[str, st
         known.add(left + right)
 
     column, width = _columns(symbols, merges)
-    target = dict.fromkeys(symbols, START)
-    gaps = {START: array("i")}
-    for copy, (left, right) in enumerate(merges, START + 1):
-        between, merged = gaps[target[left]], left + right
+    # A state is its list of gaps. One that no arc leads to any more is simply forgotten.
+    start = array("i")
+    target = dict.fromkeys(symbols, start)
+    for left, right in merges:
+        between, merged = target[left], left + right
         if bisect_right(between, column[right]) % 2:
             raise ValueError(f"the merge of {left!r} and {right!r} can never apply")
         target[merged] = target[right]
-        target[left] = copy
         # What is still to grow out of ``right`` lies directly behind it, and includes ``merged`` if both are equal.
-        gaps[copy] = _with_gap(between, column[right], column[right] + width[right])
+        target[left] = _with_gap(between, column[right], column[right] + width[right])
         width[left] -= width[merged]
 
     labels = sorted(column, key=column.get)
-    reachable, targets = np.unique([START, *(target[label] for label in labels)], return_inverse=True)
-    cells = np.concatenate([np.array(gaps[old], np.int64) + new * len(labels) for new, old in enumerate(reachable)])
+    states = {id(state): state for state in (start, *target.values())}
+    number = {identity: place for place, identity in enumerate(states, START)}
+    cell_type = np.min_scalar_type(len(states) * len(labels))
     return TokenAutomaton(
-        targets[1:],
+        np.array([number[id(target[label])] for label in labels]),
         np.array([vocabulary[label] for label in labels], np.int32),
-        cells.astype(np.min_scalar_type(len(reachable) * len(labels))),
+        np.concatenate([np.array(gaps, cell_type) + number[own] * len(labels) for own, gaps in states.items()]),
         *_trie(labels, word_end),
     )
