@@ -2,11 +2,12 @@
 
 That library only normalises and splits the text into words; its BPE model is never loaded. The
 automaton is compiled once and broadcast, and its size depends on the tokenizer file alone. Nothing
-is shuffled. Supported are BPE files that mark word ends, drop white space and have no decoder.
+is shuffled. Supported are byte-level BPE, whose round trip is exact, and BPE that marks word ends.
 """
 
 import json
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cache
 from itertools import pairwise
@@ -22,7 +23,17 @@ from tokenizers import Tokenizer
 
 from tallyline.llm.columns import batch_function, whole_text, with_fields
 from tallyline.llm.token_automaton import TokenAutomaton, compile_merges
-from tallyline.llm.words import joined_bytes, list_array, offsets_of, split_words, struct_array
+from tallyline.llm.tokenizer_files import BYTE_LEVEL, WORD_ENDS, bpe_kind, splitter_of
+from tallyline.llm.words import (
+    Words,
+    cut_bytes,
+    joined_bytes,
+    list_array,
+    offsets_of,
+    space_run_starts,
+    split_words,
+    struct_array,
+)
 from tallyline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,8 +43,8 @@ _LONGEST_CACHED = 64
 _CHARACTERS_AT_ONCE = 80_000
 
 
-class Codec:
-    """Encodes and decodes batches in one worker, and remembers the ids of the chunks between white space."""
+class Codec(ABC):
+    """Encodes and decodes batches in one worker, and remembers the ids of the chunks that it has met."""
 
     def __init__(self, compiled: dict):
         self._automaton = TokenAutomaton(*compiled["automaton"])
@@ -41,10 +52,22 @@ class Codec:
         self._normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
         self._split = splitter.pre_tokenizer.pre_tokenize_str
         self._special_pattern = "|".join(map(re.escape, sorted(compiled["special"], key=len, reverse=True)))
-        self._labels = compiled["labels"]
+        self._labels = self._spell(compiled["labels"])
         # Special tokens are made chunks of their own, and never leave the cache.
         self._cache = {text: np.int32(token).tobytes() for text, token in compiled["special"].items()}
 
+    @abstractmethod
+    def _chunks(self, texts: pa.Array) -> Words:
+        """Cut texts where no token can reach across, and around every special token."""
+
+    @abstractmethod
+    def _spell(self, labels: pa.Array) -> pa.Array:
+        """What each arc label emits."""
+
+    @abstractmethod
+    def _join(self, emitted: pa.ListArray) -> pa.Array:
+        """The text of each list of emitted labels."""
+
     def _encode_chunks(self, chunks: Sequence[str]) -> list[bytes]:
         """The packed ids of chunks that hold no special token."""
         split = [self._split(self._normalize(chunk)) for chunk in chunks]
@@ -53,9 +76,7 @@ class Codec:
         return [packed[low:high] for low, high in pairwise(bounds.tolist())]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._special_pattern:
-            texts = pc.replace_substring_regex(texts, self._special_pattern, r" \0 ")
-        chunks = split_words(texts)
+        chunks = self._chunks(texts)
         distinct = chunks.distinct.to_numpy(zero_copy_only=False)
         unknown = [chunk for chunk in distinct if chunk not in self._cache]
         portions = offsets_of(list(map(len, unknown)))[:-1] // _CHARACTERS_AT_ONCE
@@ -74,33 +95,68 @@ class Codec:
         labels = self._labels.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._labels))))
         lengths = pc.list_value_length(id_lists).fill_null(0).to_numpy()
         offsets = offsets_of(labels.is_valid().to_numpy(zero_copy_only=False))[offsets_of(lengths)]
-        return pc.binary_join(list_array(labels.drop_null(), offsets), " ")
+        return self._join(list_array(labels.drop_null(), offsets))
+
+
+class WordEndCodec(Codec):
+    """White space is dropped, and a decoding is the labels with a space between them."""
+
+    def _chunks(self, texts: pa.Array) -> Words:
+        if self._special_pattern:
+            texts = pc.replace_substring_regex(texts, self._special_pattern, r" \0 ")
+        return split_words(texts)
+
+    def _spell(self, labels: pa.Array) -> pa.Array:
+        return labels
+
+    def _join(self, emitted: pa.ListArray) -> pa.Array:
+        return pc.binary_join(emitted, " ")
+
+
+class ByteCodec(Codec):
+    """White space stays with the word behind it, and each character of a label stands for a byte."""
+
+    def _chunks(self, texts: pa.Array) -> Words:
+        data, offsets = joined_bytes(texts)
+        begins = space_run_starts(data)
+        if self._special_pattern:
+            special = re.compile(self._special_pattern.encode())
+            for low, high in pairwise(offsets.tolist()):
+                begins[[end for found in special.finditer(data, low, high) for end in found.span()]] = True
+        chunks, offsets = cut_bytes(data, offsets, begins)
+        coded = chunks.dictionary_encode()
+        return Words(coded.dictionary.cast(pa.large_string()), coded.indices.to_numpy(), offsets)
+
+    def _spell(self, labels: pa.Array) -> pa.Array:
+        # A byte that Latin-1 prints stands for itself. The others, in order, are the characters from U+0100.
+        hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+        byte_of = {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
+
+        def spelled(label: str) -> bytes:
+            return bytes(map(byte_of.get, label)) if byte_of.keys() >= set(label) else label.encode()
+
+        return pa.array([label and spelled(label) for label in labels.to_pylist()], pa.binary())
+
+    def _join(self, emitted: pa.ListArray) -> pa.Array:
+        joined = pc.binary_join(emitted, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in joined], pa.string())
+
+
+_CODECS = {BYTE_LEVEL: ByteCodec, WORD_ENDS: WordEndCodec}
 
 
 @cache
 def compile_tokenizer(definition: str) -> dict:
     """What a ``Codec`` needs, as plain data, from the contents of a tokenizer file."""
     file = json.loads(definition)
-    model, added = file["model"], file["added_tokens"]
-    splitter = json.dumps(file | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []})
-    splitting = Tokenizer.from_str(splitter).pre_tokenizer
-    if (
-        model["type"] != "BPE"
-        or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
-        or any(token[option] for token in added for option in ("single_word", "normalized"))
-        or any(token["content"].split() != [token["content"]] for token in added)
-        or file["decoder"]
-        or not model.get("end_of_word_suffix")
-        or not splitting
-        or [word for word, _ in splitting.pre_tokenize_str("a b\nc")] != ["a", "b", "c"]
-    ):
-        raise ValueError("only BPE that marks word ends, drops white space and has no decoder is supported")
+    kind, model = bpe_kind(file), file["model"]
     merges = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"]]
-    special = {token["content"]: token["id"] for token in added}
+    special = {token["content"]: token["id"] for token in file["added_tokens"]}
     labels = {token: label for label, token in (model["vocab"] | special).items()}
     return {
-        "automaton": tuple(compile_merges(model["vocab"], merges, model["end_of_word_suffix"])),
-        "splitter": splitter,
+        "kind": kind,
+        "automaton": tuple(compile_merges(model["vocab"], merges, model.get("end_of_word_suffix") or "")),
+        "splitter": splitter_of(file),
         "special": special,
         "labels": pa.array(map(labels.get, range(max(labels) + 1)), pa.string()),
     }
@@ -114,15 +170,16 @@ def _share(rows: DataFrame, tokenizer_path: str) -> Broadcast:
 def _codec(shared: Broadcast) -> Codec:
     """The worker's codec, which lives in its copy of the broadcast and so outlasts the task."""
     if "codec" not in shared.value:
-        shared.value["codec"] = Codec(shared.value["compiled"])
+        compiled = shared.value["compiled"]
+        shared.value["codec"] = _CODECS[compiled["kind"]](compiled)
     return shared.value["codec"]
 
 
 def encode(docs: DataFrame, tokenizer_path: str, *, decoded: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``; with ``decoded`` also that column of ``decode``, in the same pass.
 
-    Null, empty and blank texts have no tokens. No special token is added, but one that is spelled
-    out in a text gets its id.
+    Null and empty texts have no tokens, nor have blank ones if white space is dropped. No special token
+    is added, but one that is spelled out in a text gets its id.
     """
     shared = _share(docs, tokenizer_path)
 
@@ -136,9 +193,9 @@ def encode(docs: DataFrame, tokenizer_path: str, *, decoded: bool = False) -> Da
 
 
 def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``decoded``: the arc labels of ``token_ids`` with a space between them.
+    """Add ``decoded``: the arc labels of ``token_ids``, as the text of their bytes or with a space between them.
 
-    Null and unknown ids are skipped, and a null list gives the empty text.
+    Null and unknown ids are skipped, and a null list gives the empty text. Broken UTF-8 becomes U+FFFD.
     """
     shared = _share(rows, tokenizer_path)
     decode_batch = batch_function(lambda ids: struct_array(decoded=_codec(shared).decode(ids)), "decoded string")

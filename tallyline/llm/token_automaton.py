@@ -26,7 +26,7 @@ from tallyline.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 START = 0
-# A letter is a code point and one bit that marks the end of a word.
+# A letter is a code point and one bit that marks the end of a word, in vocabularies that tell ends apart.
 _LETTER_BITS = 22
 
 
@@ -41,20 +41,22 @@ class TokenAutomaton(NamedTuple):
     # The trie of the labels: edge ``i``, a node and a letter, leads to node ``i + 1``, which spells a column or -1.
     edges: pd.Index
     spelled: np.ndarray
+    marks_ends: bool
 
     def has_arc(self, states: np.ndarray, columns: np.ndarray) -> np.ndarray:
         cells = (states * len(self.targets) + columns).astype(self.gaps.dtype)
         return self.gaps.searchsorted(cells, "right") % 2 == 0
 
-    def _labels_in(self, letters: np.ndarray) -> list[np.ndarray]:
-        """The start, end and column of every label that occurs. The trie has no edge behind a word's end."""
+    def _labels_in(self, letters: np.ndarray, is_last: np.ndarray) -> list[np.ndarray]:
+        """The start, end and column of every label that occurs within a word."""
         found = []
         starts, nodes = np.arange(len(letters)), np.zeros(len(letters), np.int64)
         while len(starts) or not found:
-            nodes = self.edges.get_indexer(nodes << _LETTER_BITS | letters.take(starts + len(found), mode="clip")) + 1
+            nodes = self.edges.get_indexer(nodes << _LETTER_BITS | letters[starts + len(found)]) + 1
             starts, nodes = starts[nodes > 0], nodes[nodes > 0]
-            is_label = self.spelled[nodes] >= 0
+            is_label, goes_on = self.spelled[nodes] >= 0, ~is_last[starts + len(found)]
             found.append((starts[is_label], starts[is_label] + len(found) + 1, self.spelled[nodes[is_label]]))
+            starts, nodes = starts[goes_on], nodes[goes_on]
         return [np.concatenate(part) for part in zip(*found)]
 
     def encode(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -65,10 +67,10 @@ class TokenAutomaton(NamedTuple):
         """
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         offsets = offsets_of(lengths)
-        letters = code_points("".join(words)).astype(np.int64) << 1
-        letters[offsets[1:] - 1] |= 1
-        depth = np.arange(len(letters)) - np.repeat(offsets[:-1], lengths)
-        starts, ends, columns = self._labels_in(letters)
+        depth = np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
+        is_last = np.roll(depth == 0, -1)
+        letters = code_points("".join(words)).astype(np.int64) << 1 | is_last & self.marks_ends
+        starts, ends, columns = self._labels_in(letters, is_last)
 
         arrival = np.full(len(letters) + 1, -1)
         by_depth = np.argsort(depth[starts].astype(np.min_scalar_type(lengths.max(initial=0))), kind="stable")
@@ -92,7 +94,7 @@ def _trie(labels: Sequence[str], word_end: str) -> tuple[pd.Index, np.ndarray]:
     nodes, spelled = {}, {}
     for column, label in enumerate(labels):
         letters = [ord(character) << 1 for character in label.removesuffix(word_end)]
-        letters[-1] |= label.endswith(word_end)
+        letters[-1] |= len(letters) < len(label)
         node = 0
         for letter in letters:
             node = nodes.setdefault(node << _LETTER_BITS | letter, len(nodes) + 1)
@@ -123,7 +125,10 @@ def _with_gap(gaps: array, low: int, high: int) -> array:
 
 
 def compile_merges(vocabulary: Mapping[str, int], merges: Sequence[tuple[str, str]], word_end: str) -> TokenAutomaton:
-    """Apply the gadget of every merge, in order of priority. Each merge must make a new token of older ones."""
+    """Apply the gadget of every merge, in order of priority. Each merge must make a new token of older ones.
+
+    ``word_end`` is the suffix of the tokens that end a word, or empty if any token may.
+    """
     symbols = [token for token in vocabulary if len(token.removesuffix(word_end)) == 1]
     known = set(symbols)
     for left, right in merges:
@@ -153,4 +158,5 @@ def compile_merges(vocabulary: Mapping[str, int], merges: Sequence[tuple[str, st
         np.array([vocabulary[label] for label in labels], np.int32),
         np.concatenate([np.array(gaps, cell_type) + number[own] * len(labels) for own, gaps in states.items()]),
         *_trie(labels, word_end),
+        bool(word_end),
     )

@@ -1,11 +1,12 @@
-"""Exact SentencePiece token counts, looked up on the map side.
+"""Exact token counts for SentencePiece models and ``tokenizers`` files, looked up on the map side.
 
 No piece reaches across the start of a word, so a text has as many tokens as its pre-tokens together.
 Frequent pre-tokens are in a small broadcast hash table, which answers a whole batch in a few array
 operations. The others are encoded once per worker and cached there. No pre-token is ever shuffled.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -13,15 +14,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from tallyline.llm.columns import batch_function, limit_batches, whole_text, with_fields
-from tallyline.llm.words import as_bytes, joined_bytes, offsets_of, struct_array
+from tallyline.llm.tokenizer_files import SPACE_MARK, bpe_kind, pretoken_model
+from tallyline.llm.words import as_bytes, cut_bytes, joined_bytes, offsets_of, space_run_starts, struct_array
 from tallyline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SPACE_MARK = "▁"
 # A slot of the table has 16 bytes: the pre-token, its length, and its number of tokens.
 KEY_BYTES = 14
 _COUNT_SHIFT = np.uint64(56)
@@ -30,33 +32,53 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _COUNTING_TASKS = 4
 
 
-def _pretoken_model(path: str) -> bytes:
-    """The model without its leading space. Models whose counts do not add up by word are refused."""
-    model = sentencepiece_model_pb2.ModelProto.FromString(Path(path).read_bytes())
-    rules = model.normalizer_spec
-    if (
-        model.trainer_spec.model_type != model.trainer_spec.BPE
-        or not (model.trainer_spec.byte_fallback and rules.add_dummy_prefix)
-        or rules.precompiled_charsmap
-        or rules.remove_extra_whitespaces
-        or any({SPACE_MARK, "\n"} & set(entry.piece.lstrip(SPACE_MARK)) for entry in model.pieces)
-    ):
-        raise ValueError(f"{path} is not a byte-fallback BPE model that leaves texts as they are and splits at words")
-    rules.add_dummy_prefix = False
-    return model.SerializeToString()
-
-
-def split_pretokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The pre-tokens of all texts and each text's offset in them. One begins at each line feed or run of spaces."""
-    texts = pc.replace_substring(texts, SPACE_MARK, " ")
-    data, offsets = joined_bytes(pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " ")))
-    is_space = data == ord(" ")
-    begins = np.append(data == ord("\n"), True)
-    begins[1:-1] |= is_space[1:] & ~is_space[:-1]
-    begins[offsets] = True
-    cuts = np.flatnonzero(begins)
-    pretokens = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return pretokens, np.searchsorted(cuts, offsets)
+class PieceEncoder:
+    """Pre-tokens and their lengths under a SentencePiece model."""
+
+    def __init__(self, model: bytes):
+        self._processor = SentencePieceProcessor(model_proto=model)
+
+    @staticmethod
+    def read(path: str) -> bytes:
+        return pretoken_model(path)
+
+    @staticmethod
+    def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pre-tokens of all texts and each text's offset in them. One begins at each line feed or run of spaces."""
+        texts = pc.replace_substring(texts, SPACE_MARK, " ")
+        data, offsets = joined_bytes(pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " ")))
+        is_space = data == ord(" ")
+        begins = np.append(data == ord("\n"), True)
+        begins[1:-1] |= is_space[1:] & ~is_space[:-1]
+        return cut_bytes(data, offsets, begins)
+
+    def lengths(self, pretokens: Sequence[bytes]) -> list[int]:
+        return list(map(len, self._processor.encode(list(pretokens), num_threads=1)))
+
+
+class JsonEncoder:
+    """Pre-tokens and their lengths under a ``tokenizers`` file."""
+
+    def __init__(self, model: bytes):
+        self._tokenizer = Tokenizer.from_buffer(model)
+
+    @staticmethod
+    def read(path: str) -> bytes:
+        file = json.loads(Path(path).read_bytes())
+        bpe_kind(file)
+        return json.dumps(file | {"truncation": None, "padding": None}).encode()
+
+    @staticmethod
+    def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pre-tokens of all texts and each text's offset in them. One begins with a run of white space."""
+        data, offsets = joined_bytes(texts)
+        return cut_bytes(data, offsets, space_run_starts(data))
+
+    def lengths(self, pretokens: Sequence[bytes]) -> list[int]:
+        return [len(self._tokenizer.encode(pretoken.decode(), add_special_tokens=False)) for pretoken in pretokens]
+
+
+Encoder = PieceEncoder | JsonEncoder
 
 
 def _keys(pretokens: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,13 +126,13 @@ def _most_frequent(seen: pa.Table, entries: int) -> pa.Table:
     return totals.rename_columns(["pretoken", "times"]).sort_by([("times", "descending")]).slice(0, entries)
 
 
-def _frequent_pretokens(docs: DataFrame, entries: int, sample_documents: int) -> pa.Array:
+def _frequent_pretokens(docs: DataFrame, kind: type[Encoder], entries: int, sample_documents: int) -> pa.Array:
     """The most frequent short pre-tokens of a sample. A few tasks each report at most ``entries``."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = pa.schema({"pretoken": pa.binary(), "times": pa.int64()}).empty_table()
         for batch in batches:
-            pretokens, _ = split_pretokens(batch[0])
+            pretokens, _ = kind.split(batch[0])
             short = pretokens.filter(pc.less_equal(pc.binary_length(pretokens), KEY_BYTES))
             seen = pa.table(short.value_counts().flatten(), summary.column_names).cast(summary.schema)
             summary = _most_frequent(pa.concat_tables([summary, seen]), entries)
@@ -123,15 +145,15 @@ def _frequent_pretokens(docs: DataFrame, entries: int, sample_documents: int) ->
     return _most_frequent(summaries, entries)["pretoken"].combine_chunks()
 
 
-def _encode_misses(shared: dict, pretokens: pa.Array, cache_entries: int) -> np.ndarray:
+def _encode_misses(shared: dict, kind: type[Encoder], pretokens: pa.Array, cache_entries: int) -> np.ndarray:
     """Count through the worker's cache, which lives in its copy of the broadcast and so outlasts the task."""
     if "encoder" not in shared:
-        shared.update(encoder=SentencePieceProcessor(model_proto=shared["model"]), cache={})
+        shared.update(encoder=kind(shared["model"]), cache={})
     cache, coded = shared["cache"], pretokens.dictionary_encode()
     distinct = as_bytes(coded.dictionary)
     counts = np.array([cache.get(pretoken, 0) for pretoken in distinct], np.int64)
     unknown = np.flatnonzero(counts == 0)
-    counts[unknown] = [len(ids) for ids in shared["encoder"].encode(distinct[unknown].tolist(), num_threads=1)]
+    counts[unknown] = shared["encoder"].lengths(distinct[unknown])
     if len(cache) + len(unknown) > cache_entries:
         cache.clear()
     new = zip(distinct[unknown[:cache_entries]], counts[unknown].tolist())
@@ -146,25 +168,26 @@ def count_tokens(
     cache_entries: int = 400_000,
     sample_documents: int = 8_000,
 ) -> DataFrame:
-    """Add ``n_tokens``, as SentencePiece counts them without begin and end tokens, and ``n_table_misses``.
+    """Add ``n_tokens``, as the tokenizer's library counts them without begin and end tokens, and ``n_table_misses``.
 
-    Null and empty texts have no tokens; strings such as ``</s>`` are ordinary text. The table takes 48
-    bytes for each of ``table_entries``, chosen from about ``sample_documents`` documents. These sizes
-    decide only which tier answers, never the count.
+    A path that ends in ``.json`` is a ``tokenizers`` file, which takes a special token in a text as one.
+    Any other is a SentencePiece model, to which ``</s>`` is ordinary text. Null and empty texts have no
+    tokens. The table takes 48 bytes for each of ``table_entries``, chosen from about ``sample_documents``
+    documents. These sizes decide only which tier answers, never the count.
     """
     spark = docs.sparkSession
     limit_batches(spark)
-    model = _pretoken_model(model_path)
-    frequent = _frequent_pretokens(docs, table_entries, sample_documents)
-    encoded = SentencePieceProcessor(model_proto=model).encode(as_bytes(frequent).tolist(), num_threads=1)
-    table = build_table(frequent, np.array([len(ids) for ids in encoded], np.int64))
+    kind = JsonEncoder if Path(model_path).suffix == ".json" else PieceEncoder
+    model = kind.read(model_path)
+    frequent = _frequent_pretokens(docs, kind, table_entries, sample_documents)
+    table = build_table(frequent, np.array(kind(model).lengths(as_bytes(frequent)), np.int64))
     shared = spark.sparkContext.broadcast({"model": model, "table": table})
 
     def count(texts: pa.Array) -> pa.Array:
-        pretokens, offsets = split_pretokens(texts)
+        pretokens, offsets = kind.split(texts)
         counts = look_up(shared.value["table"], pretokens)
         missed = counts == 0
-        counts[missed] = _encode_misses(shared.value, pretokens.filter(missed), cache_entries)
+        counts[missed] = _encode_misses(shared.value, kind, pretokens.filter(missed), cache_entries)
         return struct_array(
             n_tokens=np.diff(offsets_of(counts)[offsets]), n_table_misses=np.diff(offsets_of(missed)[offsets])
         )

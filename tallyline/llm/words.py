@@ -11,6 +11,9 @@ from tallyline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The bytes in which a white space character of any script can end in UTF-8. The last one is U+3000.
+_MAY_END_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+
 
 class Words(NamedTuple):
     """The words of text ``i`` are ``distinct[codes[offsets[i]:offsets[i + 1]]]``."""
@@ -40,6 +43,21 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), offsets)
 
 
+def space_run_starts(data: np.ndarray) -> np.ndarray:
+    """Marks each space or line feed in UTF-8 that is sure to begin a run of white space. The end has a mark too."""
+    begins = np.append((data == ord(" ")) | (data == ord("\n")), True)
+    begins[1:-1] &= ~_MAY_END_SPACE[data[:-1]]
+    return begins
+
+
+def cut_bytes(data: np.ndarray, offsets: np.ndarray, begins: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut ``joined_bytes`` before every mark and every text. Returns the pieces and each text's offset in them."""
+    begins[offsets] = True
+    cuts = np.flatnonzero(begins)
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return pieces, np.searchsorted(cuts, offsets)
+
+
 def as_bytes(texts: pa.Array) -> np.ndarray:
     """Each text as a ``bytes`` object in UTF-8."""
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

@@ -1,8 +1,10 @@
 """The BPE automaton and the token counts, against the tokenizers' own libraries."""
 
 import itertools
+import json
 import random
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -15,6 +17,8 @@ from tallyline.llm.token_counts import count_tokens
 from tests.llm.corpus import documents, odd_rows, plan_of, tokenizer_file
 from tests.support import assert_same_rows, by_key, read_rows, rows_of
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+
 
 @pytest.fixture(scope="module")
 def words():
@@ -34,6 +38,14 @@ def jumbled_rows(vocabulary: list[str]) -> list[tuple]:
     return [*odd_rows(), *enumerate(texts, 100)]
 
 
+def spaced_rows() -> list[tuple]:
+    """Every kind of white space beside plain spaces and special tokens, and a special token that two texts share."""
+    spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["\u180e", "\u200b", "\ufeff"]
+    shapes = ["a{0}  b", "a {0} b", "a{0}{0}\n\n b ", "{0}\n", "a {0}<|endoftext|>{0} 's"]
+    texts = [shape.format(space) for space in spaces for shape in shapes]
+    return list(enumerate([*texts, *["text|>! x!<|endof"] * 9], 10_000))
+
+
 def test_the_automaton_agrees_with_merging_on_all_short_words():
     merges = [("a", "a"), ("b", "a"), ("aa", "b$"), ("aa", "aa"), ("a", "ba"), ("b", "b"), ("aa", "a"), ("ba", "a$")]
     labels = ["a", "b", "a$", "b$", *map("".join, merges)]
@@ -62,6 +74,23 @@ def test_encoding_and_decoding_odd_rows(spark, words, monkeypatch):
     assert by_key(bpe.decode(broken, path), "doc_id", "decoded") == {1: "", 2: '! "'}
 
 
+def test_byte_level_encoding_matches_its_library_and_decodes_to_the_text(spark, sample_dir):
+    path = tokenizer_file(BYTE_TOKENIZER)
+    library = Tokenizer.from_file(path)
+    vocabulary = library.decode_batch([[token] for token in range(library.get_vocab_size())], False)
+    samples = [(row["doc_id"], row["text"]) for row in read_rows(sample_dir, "documents")]
+    docs = documents(spark, [*jumbled_rows(vocabulary), *spaced_rows(), *samples, (-1, "".join(vocabulary))])
+    rows = rows_of(bpe.encode(docs, path, decoded=True))
+    assert_same_rows(rows, docs, docs.columns)
+    for row in rows:
+        assert row["token_ids"] == library.encode(row["text"] or "", add_special_tokens=False).ids
+        assert row["decoded"] == (row["text"] or "")
+    # Made-up ids of single bytes, which are mostly not UTF-8.
+    broken = {seed: random.Random(seed).choices(range(256), k=12) for seed in range(200)}
+    decoded = bpe.decode(spark.createDataFrame(broken.items(), "doc_id long, token_ids array<int>"), path)
+    assert by_key(decoded, "doc_id", "decoded") == {seed: library.decode(ids) for seed, ids in broken.items()}
+
+
 def test_sample_documents_round_trip_without_a_shuffle(spark, sample_dir, words):
     expected = {}
     for row in read_rows(sample_dir, "documents"):
@@ -91,7 +120,27 @@ def test_counts_do_not_depend_on_which_tier_answers(spark, pieces, entries):
     assert [row["n_table_misses"] for row in rows if row["text"] == "ab " * 400] == [0 if entries else 401]
 
 
-def test_empty_tables_and_unsupported_tokenizers(spark):
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_counts_under_a_tokenizers_file_match_its_library(spark, name):
+    library = Tokenizer.from_file(tokenizer_file(name))
+    docs = documents(spark, [*jumbled_rows(sorted(library.get_vocab())), *spaced_rows()])
+    rows = rows_of(count_tokens(docs, tokenizer_file(name), table_entries=300))
+    expected = [len(library.encode(row["text"] or "", add_special_tokens=False)) for row in rows]
+    assert [row["n_tokens"] for row in rows] == expected
+
+
+def test_an_empty_table_has_no_counts(spark):
     assert count_tokens(documents(spark, []), tokenizer_file(PIECE_TOKENIZER)).count() == 0
-    with pytest.raises(ValueError, match="only BPE that marks word ends"):
-        bpe.encode(documents(spark, []), tokenizer_file("byte_bpe_50k.json"))
+
+
+@pytest.mark.parametrize(
+    "part, change, message",
+    [("model", {"dropout": 0.1}, "all its merges"), ("pre_tokenizer", {"add_prefix_space": True}, "unchanged bytes")],
+)
+def test_unsupported_tokenizers_are_refused(spark, tmp_path, part, change, message):
+    file = json.loads(Path(tokenizer_file(BYTE_TOKENIZER)).read_bytes())
+    path = tmp_path / "changed.json"
+    path.write_text(json.dumps(file | {part: file[part] | change}))
+    for operator in (bpe.encode, count_tokens):
+        with pytest.raises(ValueError, match=message):
+            operator(documents(spark, []), str(path))
