@@ -2,18 +2,19 @@
 
 No piece reaches across the start of a word, so a text has as many tokens as its pre-tokens together.
 Frequent pre-tokens are in a small broadcast hash table, which answers a whole batch in a few array
-operations. The others are encoded once per worker and cached there. No pre-token is ever shuffled.
+operations. The others are encoded once per worker and cached there. Nothing is shuffled by pre-token:
+the frequent ones are found from one summary of bounded size per task.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -29,7 +30,8 @@ KEY_BYTES = 14
 _COUNT_SHIFT = np.uint64(56)
 _LOW_BYTES = np.array([2 ** (8 * size) - 1 for size in range(9)], np.uint64)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-_COUNTING_TASKS = 4
+_SUMMARY = pa.schema({"pretoken": pa.binary(), "times": pa.int64()})
+_SUMMARIES_PER_MERGE = 32
 
 
 class PieceEncoder:
@@ -121,28 +123,49 @@ def look_up(table: np.ndarray, pretokens: pa.Array) -> np.ndarray:
     return counts
 
 
-def _most_frequent(seen: pa.Table, entries: int) -> pa.Table:
-    totals = seen.group_by("pretoken", use_threads=False).aggregate([("times", "sum")])
-    return totals.rename_columns(["pretoken", "times"]).sort_by([("times", "descending")]).slice(0, entries)
+def _most_frequent(counted: Sequence[pa.Table], entries: int) -> pa.Table:
+    totals = pa.concat_tables(counted).group_by("pretoken", use_threads=False).aggregate([("times", "sum")])
+    return totals.rename_columns(_SUMMARY.names).sort_by([("times", "descending")]).slice(0, entries)
 
 
-def _frequent_pretokens(docs: DataFrame, kind: type[Encoder], entries: int, sample_documents: int) -> pa.Array:
-    """The most frequent short pre-tokens of a sample. A few tasks each report at most ``entries``."""
+def _summary_row(counted: Iterable[pa.Table], entries: int) -> pa.RecordBatch:
+    """Add up a stream of counts in bounded memory, and pack the ``entries`` greatest into one cell."""
+    pending = [_SUMMARY.empty_table()]
+    for counts in counted:
+        pending.append(counts)
+        if sum(map(len, pending)) > 2 * entries:
+            pending = [_most_frequent(pending, entries)]
+    packed = pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, _SUMMARY, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write(_most_frequent(pending, entries))
+    return pa.record_batch({"summary": [packed.getvalue().to_pybytes()]})
+
+
+def _unpacked(summary: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(summary.as_py()).read_all()
+
+
+def frequent_pretokens(docs: DataFrame, kind: type[Encoder], entries: int) -> pa.Array:
+    """At most ``entries`` frequent short pre-tokens of all documents. The tasks' summaries are merged as a tree."""
+
+    def count_short(texts: pa.Array) -> pa.Table:
+        seen = pa.table(kind.split(texts)[0].value_counts().flatten(), _SUMMARY.names).cast(_SUMMARY)
+        return seen.filter(pc.less_equal(pc.binary_length(seen["pretoken"]), KEY_BYTES))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = pa.schema({"pretoken": pa.binary(), "times": pa.int64()}).empty_table()
-        for batch in batches:
-            pretokens, _ = kind.split(batch[0])
-            short = pretokens.filter(pc.less_equal(pc.binary_length(pretokens), KEY_BYTES))
-            seen = pa.table(short.value_counts().flatten(), summary.column_names).cast(summary.schema)
-            summary = _most_frequent(pa.concat_tables([summary, seen]), entries)
-        yield from summary.to_batches()
+        yield _summary_row((count_short(batch[0]) for batch in batches), entries)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _summary_row((_unpacked(summary) for batch in batches for summary in batch[0]), entries)
 
-    one_in = max(docs.count() // sample_documents, 1)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(one_in)) == 0).select("doc_id", "text")
-    spread = sample.repartition(_COUNTING_TASKS).select(whole_text())
-    summaries = spread.mapInArrow(summarise, "pretoken binary, times long").toArrow()
-    return _most_frequent(summaries, entries)["pretoken"].combine_chunks()
+    summaries = docs.select(whole_text()).mapInArrow(summarise, "summary binary")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while True:
+        tasks = math.ceil(tasks / _SUMMARIES_PER_MERGE)
+        summaries = summaries.repartition(tasks).mapInArrow(merge, "summary binary")
+        if tasks == 1:
+            last = pa.concat_tables([_SUMMARY.empty_table(), *map(_unpacked, summaries.toArrow()[0])])
+            return last["pretoken"].combine_chunks()
 
 
 def _encode_misses(shared: dict, kind: type[Encoder], pretokens: pa.Array, cache_entries: int) -> np.ndarray:
@@ -162,24 +185,20 @@ def _encode_misses(shared: dict, kind: type[Encoder], pretokens: pa.Array, cache
 
 
 def count_tokens(
-    docs: DataFrame,
-    model_path: str,
-    table_entries: int = 200_000,
-    cache_entries: int = 400_000,
-    sample_documents: int = 8_000,
+    docs: DataFrame, model_path: str, table_entries: int = 200_000, cache_entries: int = 400_000
 ) -> DataFrame:
     """Add ``n_tokens``, as the tokenizer's library counts them without begin and end tokens, and ``n_table_misses``.
 
     A path that ends in ``.json`` is a ``tokenizers`` file, which takes a special token in a text as one.
     Any other is a SentencePiece model, to which ``</s>`` is ordinary text. Null and empty texts have no
-    tokens. The table takes 48 bytes for each of ``table_entries``, chosen from about ``sample_documents``
-    documents. These sizes decide only which tier answers, never the count.
+    tokens. A first pass over all documents chooses the ``table_entries``, which take 48 bytes each. The
+    sizes of table and cache decide only which tier answers, never the count.
     """
     spark = docs.sparkSession
     limit_batches(spark)
     kind = JsonEncoder if Path(model_path).suffix == ".json" else PieceEncoder
     model = kind.read(model_path)
-    frequent = _frequent_pretokens(docs, kind, table_entries, sample_documents)
+    frequent = frequent_pretokens(docs, kind, table_entries)
     table = build_table(frequent, np.array(kind(model).lengths(as_bytes(frequent)), np.int64))
     shared = spark.sparkContext.broadcast({"model": model, "table": table})
 

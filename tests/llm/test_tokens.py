@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tallyline.llm import bpe
 from tallyline.llm.jobs import PIECE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip, token_counts
 from tallyline.llm.token_automaton import compile_merges
-from tallyline.llm.token_counts import count_tokens
+from tallyline.llm.token_counts import PieceEncoder, count_tokens, frequent_pretokens
 from tests.llm.corpus import documents, odd_rows, plan_of, tokenizer_file
 from tests.support import assert_same_rows, by_key, read_rows, rows_of
 
@@ -129,6 +129,13 @@ def test_counts_under_a_tokenizers_file_match_its_library(spark, name):
     assert [row["n_tokens"] for row in rows] == expected
 
 
+def test_frequent_pretokens_are_counted_over_all_documents(spark):
+    # The two most frequent words are in one document each, and the third in every task's.
+    text = "CASE id WHEN 7 THEN repeat('first ', 90000) WHEN 39000 THEN repeat('second ', 50000) ELSE '' END"
+    docs = spark.range(0, 40_000, 1, 5).selectExpr(f"{text} || 'third ' || id AS text")
+    assert frequent_pretokens(docs, PieceEncoder, 3).to_pylist() == [b" first", b" second", b" third"]
+
+
 def test_an_empty_table_has_no_counts(spark):
     assert count_tokens(documents(spark, []), tokenizer_file(PIECE_TOKENIZER)).count() == 0
 
