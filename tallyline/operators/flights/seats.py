@@ -11,7 +11,7 @@ from tallyline.operators import ledger
 from tallyline.operators.joins import lookup
 from tallyline.operators.ordered import running_balance
 from tallyline.session import ship_with_tasks
-from tallyline.sources.scratch import materialize
+from tallyline.sources.scratch import materialize_measured
 
 ship_with_tasks(__name__)
 
@@ -73,17 +73,21 @@ def allocate_seats(commands: DataFrame) -> DataFrame:
     Adds the ``holder`` found (its ``flight_id`` and ``seats``) and whether it ``was_released`` before,
     whether seats were ``granted`` or ``released``, and the ``seats_left`` on the flight concerned.
     """
-    commands = materialize(commands)
+    commands, has = materialize_measured(
+        commands, takes=f"count_if(role = {TAKE}) > 0", gives=f"count_if(role = {GIVE}) > 0"
+    )
+    # A constant false filter makes the optimizer drop the joins for a role that no command has.
     holders = (
-        commands.where(f"role = {TAKE} AND flight_id IS NOT NULL")
-        .join(_refusals(commands).where("refused"), "seq", "left_anti")
+        commands.where(f"{has['takes']} AND role = {TAKE} AND flight_id IS NOT NULL")
+        .join(_refusals(commands.where(F.lit(has["takes"]))).where("refused"), "seq", "left_anti")
         .groupBy("booking_key")
         .agg(F.expr(f"min({_reservation('seq')}) AS held"))
     )
     held = lookup(commands, holders, "booking_key").withColumn(
         "held", F.expr(f"IF(is_stored, {_reservation(_BEFORE_ALL)}, held)")
     )
-    releases = held.where(f"role = {GIVE} AND seq > held.seq").groupBy("booking_key").agg(F.min("seq").alias("freed"))
+    giving = held.where(f"{has['gives']} AND role = {GIVE} AND seq > held.seq")
+    releases = giving.groupBy("booking_key").agg(F.min("seq").alias("freed"))
     moves = lookup(held, releases, "booking_key").selectExpr(
         "seq",
         "IF(held.seq < seq, held, NULL) AS holder",

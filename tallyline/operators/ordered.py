@@ -12,18 +12,22 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.joins import stack
 from tallyline.operators.ranking import top_k
-from tallyline.sources.scratch import materialize
+from tallyline.sources.scratch import materialize, materialize_measured
 
 # ``F.sum``, ``F.min`` or ``F.max``, and what it aggregates.
 Running = tuple[Callable[[Column | str], Column], Column]
 
 
+def _in_range_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
+    return rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id())
+
+
 def with_range_block(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add a ``block`` number that rises along ``order``, from Spark's sampled range partitioning.
 
     The rows are stored, since a second evaluation would sample other boundaries.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+    return materialize(_in_range_blocks(rows, *order))
 
 
 def running(
@@ -79,9 +83,12 @@ def running_balance(
     """Add each key's ``balance`` after every ``change``, where an increase stops at ``ceiling``.
 
     What the ceiling has cut off so far is the most by which the plain running sum ever exceeded it.
+    Without any increase it cuts off nothing.
     """
-    blocks = with_range_block(rows, *keys, *order)
+    blocks, measured = materialize_measured(_in_range_blocks(rows, *keys, *order), increases=f"count_if({change} > 0)")
     summed = running_in_blocks(blocks, keys, order, {"balance": (F.sum, F.col(change))})
+    if not measured["increases"]:
+        return summed.selectExpr(*rows.columns, f"{opening} + balance AS balance")
     excess = F.expr(f"IF({change} > 0, {opening} + balance - {ceiling}, 0)")
     return running_in_blocks(summed, keys, order, {"_excess": (F.max, excess)}).selectExpr(
         *rows.columns, f"{opening} + balance - greatest(_excess, 0) AS balance"

@@ -93,11 +93,11 @@ def _judge(backlog: Backlog, contention: DataFrame) -> DataFrame:
     )
 
 
-def _movements(accepted: DataFrame, stored_lines: DataFrame) -> DataFrame:
+def _movements(accepted: DataFrame, amendments: DataFrame, stored_lines: DataFrame) -> DataFrame:
     """An accepted request takes its lines, and returns its order's last amendment's or else the stored ones."""
     request = ("seq", "requested_at")
     successors = accepted.where("last_update_seq IS NOT NULL").select(*request, "last_update_seq")
-    replaced = successors.join(accepted.selectExpr("seq AS last_update_seq", "lines"), "last_update_seq")
+    replaced = successors.join(amendments.selectExpr("seq AS last_update_seq", "lines"), "last_update_seq")
     first_changes = accepted.where("operation != 'CREATE_ORDER' AND last_update_seq IS NULL")
     moved = [
         accepted.selectExpr(*request, "inline(lines)").withColumnRenamed("quantity", "taken"),
@@ -117,11 +117,10 @@ def _promo_uses(judged: DataFrame) -> DataFrame:
     return counted.selectExpr("seq", "promo_id", "CAST(-balance AS int) AS promo_uses_after")
 
 
-def _with_final_amounts(judged: DataFrame) -> DataFrame:
+def _with_final_amounts(judged: DataFrame, amendments: DataFrame) -> DataFrame:
     """Spread out the ``amounts``. A cancelled order keeps those of its last amendment, if it had one."""
-    updates = judged.where("outcome = 'OK' AND operation = 'UPDATE_ORDER'")
     return (
-        lookup(judged, updates.selectExpr("seq AS last_update_seq", "amounts AS amended"), "last_update_seq")
+        lookup(judged, amendments.selectExpr("seq AS last_update_seq", "amounts AS amended"), "last_update_seq")
         .withColumn("amounts", F.expr("IF(operation = 'CANCEL_ORDER', coalesce(amended, amounts), amounts)"))
         .selectExpr("* EXCEPT (amounts, amended, counter, last_update_seq)", "amounts.*")
     )
@@ -140,7 +139,10 @@ def decide_orders(
     judged, measured = materialize_measured(
         _judge(backlog, settle_contention(backlog, cooldown)),
         accepted="collect_set(IF(outcome = 'OK', operation, NULL))",
+        after_amendments="count(last_update_seq)",
     )
-    movements = _movements(judged.where("outcome = 'OK'"), backlog.stored_lines)
+    # Unless some request follows an amendment, the optimizer drops the joins to them.
+    amendments = judged.where(f"{measured['after_amendments'] > 0} AND outcome = 'OK' AND operation = 'UPDATE_ORDER'")
+    movements = _movements(judged.where("outcome = 'OK'"), amendments, backlog.stored_lines)
     effects = run_together(judged.sparkSession, [partial(materialize, movements), partial(_promo_uses, judged)])
-    return OrderDecisions(_with_final_amounts(judged), *effects, frozenset(measured["accepted"]))
+    return OrderDecisions(_with_final_amounts(judged, amendments), *effects, frozenset(measured["accepted"]))
