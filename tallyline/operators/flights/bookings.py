@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.ids import request_uuid
@@ -88,17 +88,22 @@ def find_replays(requests: DataFrame, reservations: DataFrame) -> DataFrame:
     )
 
 
-def _checked(requests: DataFrame) -> DataFrame:
-    """Validated requests, each with the ``booking_id`` that it names or would create."""
+def booking_id() -> Column:
+    """The booking that a request names or would create."""
     is_booking = F.expr("operation = 'CREATE_BOOKING'")
+    return F.when(is_booking, request_uuid("booking")).otherwise(F.col("target_id")).alias("booking_id")
+
+
+def _checked(requests: DataFrame) -> DataFrame:
+    """Validated requests, each with its ``booking_id``."""
     return validate_seat_requests(requests).select(
         "seq",
         "requested_at",
         "operation",
         "is_valid",
         "errors",
-        F.when(is_booking, request_uuid("booking")).otherwise(F.col("target_id")).alias("booking_id"),
-        F.when(is_booking, F.struct("user_id", "passenger_name", "passenger_email")).alias("passenger"),
+        booking_id(),
+        F.expr("IF(operation = 'CREATE_BOOKING', struct(user_id, passenger_name, passenger_email), NULL) AS passenger"),
         F.col("flight_id").alias("asked_flight_id"),
         "seat_count",
     )
@@ -197,12 +202,10 @@ def with_current_seats(flights: DataFrame, outcomes: DataFrame) -> DataFrame:
     return patch_rows(flights, closing)
 
 
-def _new_reservations(stored: DataFrame, outcomes: DataFrame, first_seq: int) -> DataFrame:
-    """The granted reservations. Their ids continue the stored ones, with the gaps that ``seq`` has."""
-    last_id = stored.selectExpr("coalesce(max(id), 0)").scalar()
+def _new_reservations(outcomes: DataFrame, id_offset: Column | int) -> DataFrame:
     return (
         outcomes.where("seats_taken IS NOT NULL")
-        .withColumn("id", F.col("seq") - first_seq + 1 + last_id)
+        .withColumn("id", F.col("seq") + id_offset)
         .selectExpr("id", "flight_id", "booking_id", "seats_taken AS seat_count", "'ACTIVE' AS status", *_STAMPS)
     )
 
@@ -218,8 +221,11 @@ def _with_status(table: DataFrame, key: str, outcomes: DataFrame, status: str) -
     return patch_rows(table, patches, [key])
 
 
-def flight_change(tables: FlightTables, outcomes: DataFrame) -> Change:
-    """The new tables and the ``seat_outcomes``. A table that only gains rows is appended to, not rewritten."""
+def flight_change(tables: FlightTables, outcomes: DataFrame, id_offset: int | None = None) -> Change:
+    """The new tables and the ``seat_outcomes``. A table that only gains rows is appended to, not rewritten.
+
+    A new reservation's id is its ``seq`` plus ``id_offset``; by default the ids continue the stored ones.
+    """
     happened = outcomes.selectExpr(
         "count(seats_taken) AS grants",
         "count(seats_released) AS releases",
@@ -230,7 +236,8 @@ def flight_change(tables: FlightTables, outcomes: DataFrame) -> Change:
     replace = {"flights": with_current_seats(tables.flights, outcomes)}
     append = {"seat_outcomes": outcomes.drop("passenger")}
 
-    granted = _new_reservations(tables.seat_reservations, outcomes, happened.first_seq)
+    continuing = tables.seat_reservations.selectExpr("coalesce(max(id), 0)").scalar() + 1 - happened.first_seq
+    granted = _new_reservations(outcomes, continuing if id_offset is None else id_offset)
     if happened.releases:
         reservations = tables.seat_reservations.unionByName(granted)
         releases = outcomes.where("seats_released IS NOT NULL")

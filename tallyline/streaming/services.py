@@ -9,7 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators.flights.bookings import FlightTables, decide_seat_requests, with_current_seats
+from tallyline.operators.flights.bookings import (
+    SEAT_OPERATIONS,
+    FlightTables,
+    booking_id,
+    decide_seat_requests,
+    flight_change,
+    with_current_seats,
+)
 from tallyline.operators.joins import lookup, stack
 from tallyline.operators.logs import failures
 from tallyline.operators.logs.parsing import log_entries
@@ -156,6 +163,50 @@ def stream_seat_ledger(
     return store.read("seat_ledger").select("seq", "operation", "flight_id", "outcome", "seats_left")
 
 
+def _reservation_offset(store: SnapshotStore, requests: DataFrame) -> DataFrame:
+    """What turns a ``seq`` into an unused reservation id, as one row. The first request fixes it for good."""
+    if store.holds("reservation_offset") and not store.read("reservation_offset").dropna().isEmpty():
+        return store.read("reservation_offset")
+    last_id = store.read("seat_reservations").selectExpr("coalesce(max(id), 0)").scalar()
+    return materialize(requests.agg(F.min("seq").alias("seq")).select((last_id + 1 - F.col("seq")).alias("id_offset")))
+
+
+def _book_flights(store: SnapshotStore, buckets: int, batch: Batch) -> Change:
+    """Decide a batch from the buckets of its bookings, and of the flights that it names or they hold seats on."""
+    named = batch.rows.select(booking_id()).distinct()
+    parts = {
+        "bookings": Parts.buckets(named.toDF("id"), "id", buckets),
+        "seat_reservations": Parts.buckets(named, "booking_id", buckets),
+    }
+    held = store.read("seat_reservations", parts["seat_reservations"]).join(named, "booking_id", "left_semi")
+    in_play = batch.rows.select("flight_id").union(held.select("flight_id"))
+    parts["flights"] = Parts.buckets(in_play.toDF("id"), "id", buckets)
+
+    tables = FlightTables.read(lambda name: store.read(name, parts[name]))
+    offset = _reservation_offset(store, batch.rows)
+    change = flight_change(tables, decide_seat_requests(tables, batch.rows), offset.first().id_offset)
+    return change | Change(replace={"reservation_offset": offset}, parts=parts)
+
+
+def stream_booking_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    buckets: int = STATE_BUCKETS,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Book, cancel, reserve and release on a stream of requests; returns the outcome of each.
+
+    Every batch commits its outcomes together with the flights, reservations and bookings, so searches,
+    lookups and audits can read the output folder at any time. No other job may add reservations there.
+    """
+    store = SnapshotStore(spark, output_folder(spark, output_dir, "booking-stream"), data_dir)
+    requests = _stream_requests(spark, data_dir, pace, *SEAT_OPERATIONS)
+    commit_batches(requests, store, "seat_outcomes", partial(_book_flights, store, buckets), pace, in_order_of="seq")
+    return store.read("seat_outcomes").select("seq", "operation", "outcome", "booking_id", "total_price", "seats_left")
+
+
 def _find_alerts(store: SnapshotStore, size: int, threshold: int, batch: Batch) -> Change:
     calls = materialize(failures.counted_calls(log_entries(batch.rows)))
     earlier = [store.read("recent_calls"), store.read("last_alerts")] if store.holds("alerts") else []

@@ -23,9 +23,13 @@ JOBS = [
 
 
 def assert_job_is_serial(spark, job, operations, data_dir, output_dir) -> None:
+    assert_result_is_serial(spark, job(spark, data_dir, output_dir), operations, data_dir, output_dir)
+
+
+def assert_result_is_serial(spark, result, operations, data_dir, output_dir) -> None:
     airline = Airline(data_dir)
     outcomes = airline.apply(*operations)
-    assert_same_rows(job(spark, data_dir, output_dir).drop("booking_id"), outcomes)
+    assert_same_rows(result.drop("booking_id"), outcomes)
 
     store = SnapshotStore(spark, output_dir, data_dir)
     replays = store.read("seat_outcomes").where("outcome = 'REPLAYED'").select("seq", "reservation_status")

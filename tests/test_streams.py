@@ -9,6 +9,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyline.operators.flights.bookings import SEAT_OPERATIONS
 from tallyline.operators.shop.carts import ORDER_OPERATIONS
 from tallyline.sources.event_table import read_events
 from tallyline.sources.json_export import read_export
@@ -25,13 +26,16 @@ from tests.builders import (
     event,
     flight,
     in_order,
+    passenger,
     product,
     random_events,
     random_log,
+    reservation,
     uid,
 )
 from tests.serial import FlightLedgers, Shop
 from tests.support import add_file, assert_matches_statement, assert_same_rows, by_key, make_data, rows_of, run_sql
+from tests.test_bookings import assert_result_is_serial
 from tests.test_orders import assert_same_state
 
 
@@ -175,6 +179,25 @@ def test_seat_ledger_on_sample_data(spark, sample_dir):
     assert_same_rows(services.stream_seat_ledger(spark, sample_dir), FlightLedgers(sample_dir).answers())
 
 
+def test_booking_requests(spark, feed, tmp_path):
+    result, data_dir = feed(services.stream_booking_requests, "api_requests", **crowded_flights(2))
+    assert_result_is_serial(spark, result, SEAT_OPERATIONS, data_dir, tmp_path / "out")
+
+
+def test_a_batch_of_bookings_respects_the_buckets_that_it_does_not_name(spark, feed, tmp_path):
+    """The greatest reservation id lies in another bucket, and so does the flight of the last release."""
+    requests = in_order(
+        {"operation": "CREATE_BOOKING", **passenger(1, seats=1)},
+        {"operation": "CREATE_BOOKING", **passenger(2, seats=1)},
+        {"operation": "RELEASE_SEATS", "target_id": "held"},
+    )
+    stored = {"flights": [flight(1), flight(2), flight(3)], "seat_reservations": [reservation("held", 3, 1)]}
+    job = partial(services.stream_booking_requests, buckets=4096)
+    result, data_dir = feed(job, "api_requests", api_requests=requests, **stored)
+    assert sorted(by_key(result, "seq", "outcome").values()) == ["CONFIRMED", "CONFIRMED", "RELEASED"]
+    assert_result_is_serial(spark, result, SEAT_OPERATIONS, data_dir, tmp_path / "out")
+
+
 def test_ingest(feed):
     messages = messages_of(random_events(3, size=90))
     result, _ = feed(ingest.ingest_event_stream, "event_messages", event_messages=messages)
