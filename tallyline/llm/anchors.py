@@ -1,0 +1,37 @@
+"""Bands that begin at places which a text's content chooses.
+
+A walk from the start of a text seldom falls in step again after an inserted line or many edits. These
+bands do not depend on what came before: each takes from every third of the text the span of characters
+that hashes lowest. Texts that only share a passage within one or two thirds therefore share no band.
+"""
+
+import numpy as np
+
+from tallyline.llm.words import code_points
+from tallyline.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+SECTIONS = 3
+# A span has so many edits on average in the most distant copy, so its chance to survive is alike for all limits.
+EDITS_PER_SPAN = 1.6
+_LONGEST_SPAN = 64
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
+
+class Anchors:
+    """The hash functions of some ``bands``, with spans as long as ``max_edit_share`` allows."""
+
+    def __init__(self, max_edit_share: float, bands: int):
+        self._span = round(EDITS_PER_SPAN / max(max_edit_share, EDITS_PER_SPAN / _LONGEST_SPAN))
+        self._factors = np.random.RandomState(0).randint(0, 2**32, bands, np.uint32) | 1
+
+    def bands(self, text: str) -> list[bytes]:
+        characters = code_points(text.ljust(self._span + SECTIONS, "\0")).astype(np.uint64)
+        spans = np.zeros(len(characters) - self._span + 1, np.uint64)
+        for shift in range(self._span):
+            spans += characters[shift : shift + len(spans)]
+            spans *= _GOLDEN_RATIO
+        spans = ((spans ^ spans >> 32) * np.uint64(0xBF58476D1CE4E5B9) >> 32).astype(np.uint32)
+        starts = np.arange(SECTIONS) * len(spans) // SECTIONS
+        return [np.minimum.reduceat(spans * factor, starts).tobytes() for factor in self._factors]

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.llm.anchors import Anchors
 from tallyline.llm.columns import batch_function, limit_batches, whole_text, with_fields
 from tallyline.llm.edit_embedding import Walk, edit_distance, likeness
 from tallyline.llm.words import struct_array
@@ -77,18 +78,22 @@ def _verified(pairs: DataFrame, texts: DataFrame, max_edit_share: float) -> Data
     return pairs.where(batch_function(is_copy, "boolean")("text_a", "text_b")).select("a", "b")
 
 
-def edited_copy_classes(docs: DataFrame, max_edit_share: float = MAX_EDIT_SHARE, walks: int = 8) -> DataFrame:
+def edited_copy_classes(
+    docs: DataFrame, max_edit_share: float = MAX_EDIT_SHARE, walks: int = 8, anchored_bands: int = 32
+) -> DataFrame:
     """One row per input row: ``doc_id`` and ``class_id``, the least id that a chain of copies reaches.
 
     Equal texts count once. In each pass a few members of a bucket, more each time and from its smallest
     classes, are compared with those of other classes and then leave it; a bucket is done once it holds
     one class. No candidate is lost, yet a bucket of near copies costs about one comparison a member.
-    More ``walks`` find more of the copies with many edits.
+    The ``walks`` find copies with a few edits, also of short texts. The ``anchored_bands`` find those with
+    many changed words or lines; more of them are needed for single characters edited all over a text.
     """
     limit_batches(docs.sparkSession)
 
     def bands_of(batch: pa.Array) -> pa.Array:
-        texts, found = batch.to_pylist(), [[] for _ in batch]
+        texts = batch.to_pylist()
+        found = list(map(Anchors(max_edit_share, anchored_bands).bands, texts))
         for seed in range(walks):
             walk = Walk(seed)
             for own, text, fingerprint in zip(found, texts, walk.fingerprints(texts)):
@@ -97,8 +102,11 @@ def edited_copy_classes(docs: DataFrame, max_edit_share: float = MAX_EDIT_SHARE,
         return pa.array(found)
 
     rows = docs.select("doc_id", F.unhex(F.sha2(whole_text(), 224)).alias("node"), whole_text().alias("text"))
-    bands = rows.select("node", F.explode(batch_function(bands_of, "array<binary>")("text")).alias("band"))
-    members = materialize(bands.select(F.xxhash64("band").alias("bucket"), "node").distinct())
+    banded = rows.select("node", batch_function(bands_of, "array<binary>")("text").alias("bands"))
+    banded = banded.selectExpr("node", "array_distinct(transform(bands, band -> xxhash64(band))) AS buckets")
+    members = materialize(banded.dropDuplicates(["node"])).select(F.explode("buckets").alias("bucket"), "node")
+    # Nearly all buckets hold one text, which is cheaper to find out without the digests.
+    members = materialize(lookup(members, members.groupBy("bucket").count().where("count > 1"), "bucket", "left_semi"))
     classes, texts = members.selectExpr("node", "node AS component").where("false"), None
 
     def with_class(nodes: DataFrame) -> DataFrame:

@@ -93,3 +93,17 @@ def test_classes_join_copies_and_leave_texts_that_only_share_a_passage(spark):
     classes = edited_copy_classes(documents(spark, rows))
     assert_same_rows(classes, [{"doc_id": doc_id, "class_id": expected[doc_id]} for doc_id, _ in rows])
     assert edited_copy_classes(documents(spark, [])).count() == 0
+
+
+def test_classes_reach_copies_with_inserted_lines_and_many_changed_words(spark):
+    # The edits are made up for the test.
+    rows = []
+    for seed in range(40):
+        text = prose(seed, 400)
+        changed = " ".join("other" if place % 25 == 12 else word for place, word in enumerate(text.split(" ")))
+        copy = prose(100 + seed, 14) + "\n" + changed
+        assert len(copy) // 20 < edit_distance(text, copy, len(copy) // 10)
+        rows += [(seed, text), (100 + seed, copy)]
+    classes = by_key(edited_copy_classes(documents(spark, rows)), "doc_id", "class_id")
+    assert all(classes[seed] == seed for seed in range(40))
+    assert mean(classes[100 + seed] == seed for seed in range(40)) >= 0.9
