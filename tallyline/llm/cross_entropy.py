@@ -9,6 +9,10 @@ The models keep every n-gram, so they grow with the corpus and are never broadca
 hashed into blocks and n-grams into buckets. A block sends each bucket its own counts, and the bucket
 answers with the totals. However frequent an n-gram is, it travels once a block, so a task's memory
 grows at most with the square root of the corpus: to some four million tokens at 100 TB.
+
+The vocabulary is every word seen twice or more: each block is told which of its words occur only once
+in the corpus. Frequent words get short ids from a bounded broadcast, which only makes the shuffles
+smaller. All other words, and the n-grams that hold one, go by 63-bit hashes.
 """
 
 import math
@@ -26,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.columns import batch_function, limit_batches, whole_text
 from tallyline.llm.words import hash_texts, joined_bytes, offsets_of, owners, split_words
+from tallyline.operators.joins import stack
 from tallyline.session import ship_with_tasks
 from tallyline.sources.scratch import materialize_measured
 
@@ -34,6 +39,9 @@ ship_with_tasks(__name__)
 # Three token ids fit into a key. No id is 0, so keys of different orders differ, and 0 is the empty n-gram.
 TOKEN_BITS = 21
 BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
+SHORT_IDS = 2**TOKEN_BITS - FIRST_WORD
+# Tokens and keys that are hashes have the sign bit set.
+_HASHED = np.int64(-(2**63))
 BLOCK_TOKENS = 600_000
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _SCORES = "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double"
@@ -59,35 +67,45 @@ def _unpack(packed: pa.BinaryScalar, rows: int) -> np.ndarray:
     return planes.T.copy().view("<i8").reshape(rows, -1)
 
 
-def _vocabulary(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """The hashes of the known words, and the number of tokens in all documents.
-
-    A known word occurs twice or more and makes up one in two million tokens, so there are at most that many.
-    """
+def _count_words(docs: DataFrame) -> tuple[DataFrame, int, int]:
+    """Each ``word`` with its ``times`` and, if seen once, its ``home``; the numbers of known words and of tokens."""
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = split_words(batch[0])
-            yield pa.record_batch({"word": hash_texts(words.distinct), "times": np.bincount(words.codes)})
+            words = split_words(batch["text"])
+            times, homes = np.bincount(words.codes), np.zeros(len(words.distinct), np.int64)
+            homes[words.codes] = batch["home"].to_numpy()[owners(words.offsets)]
+            homes[times > 1] = 0
+            yield pa.record_batch({"word": hash_texts(words.distinct) | _HASHED, "times": times, "home": homes})
+
+    counts = docs.select("text", "home").mapInArrow(count_batches, "word long, times long, home long")
+    counts = counts.groupBy("word").agg(F.sum("times").alias("times"), F.max("home").alias("home"))
+    counts, measured = materialize_measured(counts, all="sum(times)", known="count_if(times > 1)")
+    return counts, measured["known"] or 0, (measured["all"] or 0) + docs.count()
+
 
-    counts = docs.select(whole_text()).mapInArrow(count_words, "word long, times long")
-    counts, measured = materialize_measured(counts.groupBy("word").agg(F.sum("times").alias("times")), all="sum(times)")
-    tokens = (measured["all"] or 0) + docs.count()
-    known = counts.where(F.col("times") >= max(2, tokens / (2**TOKEN_BITS - FIRST_WORD))).select("word")
-    return np.sort(known.toArrow()["word"].to_numpy()), tokens
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """The bijective hash of SplitMix64."""
+    mixed = numbers.view(np.uint64)
+    mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
+    return (mixed ^ mixed >> 31).view(np.int64)
 
 
 def _read_block(rows: pa.Table, order: int) -> Block:
-    """A block from its rows, of which those without tokens name target documents. Row order does not affect keys."""
+    """A block from its rows, whose order does not affect keys. Those without tokens name a target or unknown word."""
     docs = rows.filter(rows["tokens"].is_valid())
     in_target = pc.is_in(docs["doc_id"], rows["doc_id"].filter(rows["tokens"].is_null()), skip_nulls=True)
     data, offsets = joined_bytes(docs["tokens"].combine_chunks())
-    tokens = np.insert(data.view(np.int32).astype(np.int64), offsets[1:] // 4, BOUNDARY)
-    offsets = offsets // 4 + np.arange(len(offsets))
+    words, offsets = data.view(np.int64), offsets // 8
+    is_unknown = np.asarray(pc.is_in(words, rows["word"].drop_null()), bool)
+    tokens = np.insert(np.where(is_unknown, UNKNOWN, words), offsets[1:], BOUNDARY)
+    offsets = offsets + np.arange(len(offsets))
 
-    keys, grams, gram = [np.zeros(min(len(tokens), 1), np.int64)], [np.zeros(len(tokens), np.int32)], 0
+    keys, grams = [np.zeros(min(len(tokens), 1), np.int64)], [np.zeros(len(tokens), np.int32)]
+    gram = np.zeros_like(tokens)
     for back in range(order):
-        gram = tokens << back * TOKEN_BITS | gram
+        gram = np.where(gram | tokens < 0, _mixed(_mixed(gram) + tokens) | _HASHED, tokens << back * TOKEN_BITS | gram)
         distinct, places = np.unique(gram, return_inverse=True)
         grams.append(places.astype(np.int32) + sum(map(len, keys)))
         keys.append(distinct)
@@ -156,7 +174,7 @@ def cross_entropy_difference(
     """One row per input row: ``doc_id``, ``in_target``, ``n_tokens``, both losses in bits a token, and ``score``.
 
     ``target`` lists the ``doc_id`` of the target documents; null, repeated and unknown ids do nothing.
-    Tokens are the words as written, with rare ones as one unknown word, and an end mark. So a null or
+    Tokens are the words as written, with those seen once as one unknown word, and an end mark. So a null or
     empty text has one token. Each document is scored without its own counts, which would otherwise
     favour the members of the target. Without a target all scores are 0. Other columns are not returned.
     """
@@ -164,15 +182,22 @@ def cross_entropy_difference(
         raise ValueError("the order must be 1, 2 or 3")
     spark = docs.sparkSession
     limit_batches(spark)
-    known, tokens = _vocabulary(docs)
-    vocabulary, choices = spark.sparkContext.broadcast(pd.Index(known)), len(known) + FIRST_WORD - 1
+    home = F.expr("IF(doc_id IS NULL, xxhash64(text), xxhash64(doc_id))")
+    docs = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).withColumn("home", home)
+    target = target.select(F.col("doc_id").cast("long")).dropna().withColumn("home", F.xxhash64("doc_id"))
+    counts, known, tokens = _count_words(docs)
+    unknown, choices = counts.where("times = 1").drop("times"), known + FIRST_WORD - 1
+    frequent = counts.where(F.col("times") >= max(2, tokens / SHORT_IDS)).select("word").toArrow()["word"]
+    short_ids = spark.sparkContext.broadcast(pd.Index(np.sort(frequent.to_numpy())))
     # A bucket hears from every block, so there must not be more blocks than tokens in one.
     groups = tokens // max(block_tokens, math.isqrt(tokens)) + 1
     groups = max(groups, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def tokenize(texts: pa.Array) -> pa.Array:
         words = split_words(texts)
-        ids = (vocabulary.value.get_indexer(hash_texts(words.distinct)) + FIRST_WORD).astype(np.int32)[words.codes]
+        hashes = hash_texts(words.distinct) | _HASHED
+        places = short_ids.value.get_indexer(hashes)
+        ids = np.where(places < 0, hashes, places + FIRST_WORD)[words.codes]
         buffers = [None, pa.py_buffer((words.offsets * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)]
         return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
 
@@ -186,11 +211,10 @@ def cross_entropy_difference(
         totals[:, _by_bucket(block.keys, groups)[0]] = np.hstack(received or [totals])
         return _score_block(block, totals, choices, prior)
 
-    tokenized = docs.select(F.col("doc_id").cast("long"), batch_function(tokenize, "binary")(whole_text()))
-    rows = tokenized.union(target.selectExpr("doc_id", "NULL").dropna(subset="doc_id")).toDF("doc_id", "tokens")
-    block = F.expr(f"pmod(IF(doc_id IS NULL, xxhash64(tokens), xxhash64(doc_id)), {groups})")
+    tokenized = docs.select("doc_id", "home", batch_function(tokenize, "binary")("text").alias("tokens"))
+    rows = stack([tokenized, target, unknown]).withColumn("block", F.pmod("home", F.lit(groups))).drop("home")
     # Both passes over the blocks read the same shuffle.
-    blocks = rows.withColumn("block", block).repartition(groups, "block").groupBy("block")
+    blocks = rows.repartition(groups, "block").groupBy("block")
     messages = "block long, bucket long, counts binary"
     requests = blocks.applyInArrow(request, messages).repartition(groups, "bucket")
     answers = requests.groupBy("bucket").applyInArrow(_answers, messages).repartition(groups, "block")

@@ -59,6 +59,21 @@ def test_odd_rows_match_plain_models(spark, order, block_tokens):
     assert_same_rows(plain_scores(odd_rows(), {0, 4, 15, 16, 21}, order, 20.0), rounded)
 
 
+def test_words_without_short_ids_match_plain_models(spark, monkeypatch):
+    monkeypatch.setattr("tallyline.llm.cross_entropy.SHORT_IDS", 500)
+    test_odd_rows_match_plain_models(spark, 3, 3000)
+
+
+def test_words_seen_twice_stay_known_among_millions_of_tokens(spark):
+    texts = ["wanted", "wanted", "other", "other", "once", "single", *["filler " * 100_000] * 43]
+    target = spark.createDataFrame([(0,)], "doc_id long")
+    result = cross_entropy_difference(documents(spark, enumerate(texts)), target, order=1, prior=1.0)
+    losses = by_key(result, "doc_id", "target_loss")
+    # The target has two tokens, and the prior is spread over three known words and two marks.
+    seen, unseen = (-math.log2((times + 1 / 5) / 3) for times in (1, 0))
+    assert [losses[doc_id] for doc_id in range(1, 6)] == pytest.approx([seen, *[(seen + unseen) / 2] * 4])
+
+
 def test_empty_corpus_and_empty_target(spark):
     docs, nothing = documents(spark, odd_rows()), documents(spark, [])
     assert cross_entropy_difference(nothing, docs).count() == 0
