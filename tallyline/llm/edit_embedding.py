@@ -95,19 +95,28 @@ def likeness(first: bytes, second: bytes) -> float:
     return np.count_nonzero(shorter == longer[: len(shorter)]) / len(longer) if len(longer) else 1.0
 
 
+def _common_start(first: str, second: str) -> int:
+    shortest = min(len(first), len(second))
+    return int(np.append(code_points(first[:shortest]) != code_points(second[:shortest]), True).argmax())
+
+
 def edit_distance(first: str, second: str, limit: int) -> int | None:
     """The Levenshtein distance in code points, or None beyond ``limit``.
 
     A column of the usual table is two bit sets, the rows where it rises and where it falls (Myers,
-    1999). Only the rows within ``limit`` of the current stretch of columns are kept.
+    1999). Only the rows within ``limit`` of the current stretch of columns are kept. No diagonal falls,
+    so the search ends once the diagonal of the last cell is beyond the limit.
     """
     if abs(len(first) - len(second)) > limit:
         return None
-    if first == second or not second:
-        return len(first) - len(second)
+    same = _common_start(first, second)
+    first, second = first[same:], second[same:]
+    if not first or not second:
+        return len(first) + len(second)
     top = bottom = at_top = rises = falls = 0
-    for start in range(0, len(second), _STRETCH):
-        stretch = second[start : start + _STRETCH]
+    width = min(3 * limit // 2 + 16, _STRETCH)
+    for start in range(0, len(second), width):
+        stretch = second[start : start + width]
         dropped, added = max(start - limit, 0) - top, min(start + len(stretch) + limit, len(first)) - bottom
         rises |= (1 << added) - 1 << bottom - top
         at_top += len(stretch) + (rises % (1 << dropped)).bit_count() - (falls % (1 << dropped)).bit_count()
@@ -119,5 +128,9 @@ def edit_distance(first: str, second: str, limit: int) -> int | None:
             level = ((matches & rises) + rises ^ rises) | matches | falls
             grows, shrinks = (falls | (level | rises) ^ every_row) << 1 | 1, (rises & level) << 1
             rises, falls = (shrinks | (level | grows) ^ every_row) & every_row, grows & level & every_row
-    distance = at_top + rises.bit_count() - falls.bit_count()
-    return distance if distance <= limit else None
+
+        above = (1 << max(start + len(stretch) + len(first) - len(second) - top, 0)) - 1
+        distance = at_top + (rises & above).bit_count() - (falls & above).bit_count()
+        if distance > limit:
+            return None
+    return distance

@@ -1,8 +1,8 @@
 """Fingerprinting documents with the edit embedding, and finding copies with a few edited places.
 
-A pair is a candidate if it shares a band, and a copy if its exact edit distance is at most
-``max_edit_share`` of the longer text. Banding can miss a copy, more likely the more places were
-edited; it never adds one.
+A pair is a copy if its exact edit distance is at most ``max_edit_share`` of the longer text. Given
+pairs are always verified. In a corpus a pair is a candidate if it shares a band. Banding can miss a
+copy, more likely the more places were edited; it never adds one.
 """
 
 from itertools import count
@@ -36,8 +36,8 @@ def fingerprint_documents(
     """Add the text's ``fingerprint`` in hex, and compare it with ``others``, further texts of the same row.
 
     Each of those becomes a struct of its ``fingerprint``, their ``likeness`` from 0 to 1, the number of
-    ``shared_bands``, and ``edits``: the verified distance of a copy, else null. Equal texts have equal
-    fingerprints, and null texts are empty.
+    ``shared_bands``, and ``edits``: the distance of a copy, with or without a shared band, else null.
+    Equal texts have equal fingerprints, and null texts are empty.
     """
     names = list(others)
 
@@ -49,12 +49,11 @@ def fingerprint_documents(
         bands = [walk.bands(found, len(text) / (1 - max_edit_share)) for found, text in zip(prints, texts) if rest]
 
         def match(one: int, other: int) -> dict:
-            shared = len(bands[one] & bands[other])
             return {
                 "fingerprint": prints[other].hex(),
                 "likeness": likeness(prints[one], prints[other]),
-                "shared_bands": shared,
-                "edits": _copy_distance(texts[one], texts[other], max_edit_share) if shared else None,
+                "shared_bands": len(bands[one] & bands[other]),
+                "edits": _copy_distance(texts[one], texts[other], max_edit_share),
             }
 
         matches = {name: list(map(match, own, column)) for name, column in zip(names, rest)}

@@ -79,6 +79,15 @@ def test_odd_rows_are_compared_and_keep_their_columns(spark):
     assert fingerprint_documents(documents(spark, [])).count() == 0
 
 
+def test_given_copies_are_verified_without_a_shared_band(spark):
+    # The inserted lines are made up for the test.
+    rows = [(seed, prose(seed, 300), "#" * 99 + "\n" + prose(seed, 300), prose(50 + seed, 300)) for seed in range(20)]
+    docs = documents(spark, rows, "copy", "unrelated")
+    compared = rows_of(fingerprint_documents(docs, near=F.col("copy"), far=F.col("unrelated")))
+    assert any(row["near"]["shared_bands"] == 0 for row in compared)
+    assert {(row["near"]["edits"], row["far"]["edits"]) for row in compared} == {(100, None)}
+
+
 def test_classes_join_copies_and_leave_texts_that_only_share_a_passage(spark):
     rows, expected = [], {}
     for first, copies in ((100, 60), (200, 3), (300, 2)):
