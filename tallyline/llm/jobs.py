@@ -1,4 +1,4 @@
-"""The text operators as jobs over a data folder that holds ``documents`` and ``labels``.
+"""The text operators as jobs over a data folder that holds ``documents``, ``labels`` and ``embeddings``.
 
 Tokenizer files are named by path, or lie in the folder that ``TOKENIZER_DIR`` names.
 """
@@ -13,11 +13,14 @@ from tallyline.llm import bpe
 from tallyline.llm.cross_entropy import cross_entropy_difference
 from tallyline.llm.decision_lists import Rule
 from tallyline.llm.edited_copies import edited_copy_classes, fingerprint_documents
+from tallyline.llm.hard_negatives import mine_hard_negatives
 from tallyline.llm.mixing import cyclic_weights, plan_mix
 from tallyline.llm.ordinal_quality import OrdinalModel, grade_documents, train_quality_model
 from tallyline.llm.quality_rules import apply_quality_rules, train_quality_rules
+from tallyline.llm.secret_scan import BASE_KINDS, EXAMPLE, LIVE, MAX_OWNERS, find_secrets, redact_secrets
 from tallyline.llm.sharding import assign_shards
 from tallyline.llm.simhash import simhash_groups
+from tallyline.llm.token_alignment import SIZES, align_tokens, describe_alignment, score_links
 from tallyline.llm.token_counts import count_tokens
 from tallyline.sources.tables import table_path
 
@@ -25,6 +28,7 @@ TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 # Junk that is toxic, other junk, toxic prose, clean prose.
 GRADE = "2 * quality + 1 - toxic"
@@ -32,6 +36,8 @@ CLEAN_GRADE = 3
 SOURCE_WEIGHTS = (1, 2, 3)
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+ANCHOR_EVERY = 50
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -133,3 +139,46 @@ def entropy_balanced_mix(spark: SparkSession, data_dir: str, weights: Sequence[f
     """How many words a mix takes of every document, if the sources in order have these weights in turn."""
     docs = read_corpus_table(spark, data_dir)
     return plan_mix(docs, cyclic_weights(docs, weights))
+
+
+def secret_spans(spark: SparkSession, data_dir: str, max_owners: int = MAX_OWNERS) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, with counts by kind and verdict.
+
+    A document counts as a repository and its source as the owner. ``base_sha256`` is the digest of the
+    spans that do not depend on the rest of the corpus.
+    """
+
+    def listed(secrets: str) -> str:
+        return f"array_join(transform({secrets}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    def counted(field: str, value: str) -> str:
+        return f"bigint(size(filter(secrets, s -> s.{field} = '{value}'))) AS n_{value}"
+
+    base = listed(f"filter(secrets, s -> s.kind IN {BASE_KINDS})")
+    return find_secrets(read_corpus_table(spark, data_dir), max_owners=max_owners).selectExpr(
+        "doc_id",
+        *(counted("kind", kind) for kind in BASE_KINDS),
+        f"sha2({base}, 256) AS base_sha256",
+        f"{listed('secrets')} AS spans",
+        *(counted("verdict", verdict) for verdict in (LIVE, EXAMPLE)),
+    )
+
+
+def redacted_documents(spark: SparkSession, data_dir: str, max_owners: int = MAX_OWNERS) -> DataFrame:
+    """The documents with their live secrets masked; examples that many sources share stay."""
+    return redact_secrets(read_corpus_table(spark, data_dir), max_owners=max_owners)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_every: int = ANCHOR_EVERY) -> DataFrame:
+    """Training triples for the embeddings whose id is a multiple of ``anchor_every``, mined among all."""
+    return mine_hard_negatives(read_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % anchor_every == 0)
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_a: str = BYTE_TOKENIZER, tokenizer_b: str = PIECE_TOKENIZER
+) -> DataFrame:
+    """How two tokenizers line up on every document, how typical its links are, and a digest of its groups."""
+    aligned = align_tokens(read_corpus_table(spark, data_dir), tokenizer_path(tokenizer_a), tokenizer_path(tokenizer_b))
+    described = aligned.select("doc_id", describe_alignment().alias("described")).select("doc_id", "described.*")
+    digested = described.selectExpr("* EXCEPT (groups)", "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256")
+    return score_links(digested).select("doc_id", *SIZES, "n_best", "count_sum", "groups_sha256")

@@ -27,7 +27,10 @@ ODD_TEXTS = [
     "ab " * 400,
 ]
 # Names that the operators use for their results or while they work.
-CLASHING = ["row", "key", "block", "weight", "rank", "code", "size", "label", "count", "_", "a.b `c`", "KEPT", "shard"]
+CLASHING = [
+    *("row", "key", "block", "weight", "rank", "code", "size", "label", "count", "_", "a.b `c`", "KEPT", "shard"),
+    *("fingerprint", "token_ids", "n_tokens", "decoded", "n_words", "secrets", "spans", "owner", "alignment", "id"),
+]
 
 
 def words_of(text: str | None) -> list[str]:
