@@ -63,6 +63,9 @@ TABLES = {
         "destination string, travel_date string"
     ),
     "access_log": "line_id bigint, instance_id string, line_text string",
+    "cancellation_notices": (
+        "notice_id bigint, received_at timestamp_ntz, order_id string, cancelled_at timestamp_ntz, reason string"
+    ),
 }
 
 # The tables that live in the services' relational databases.
@@ -77,6 +80,14 @@ ENTITY_TABLES = (
     "bookings",
 )
 
+# The columns that jobs write in a wider type, as sums and returns can outgrow the declared one.
+WIDENED = {
+    "stock": "bigint",
+    "total_amount": "decimal(20,2)",
+    "discount_amount": "decimal(20,2)",
+    "total_price": "decimal(20,2)",
+}
+
 
 def column_types(table: str) -> dict[str, str]:
     """A table's column names, in order, with their types."""
