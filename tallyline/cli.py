@@ -45,7 +45,7 @@ def jobs(packages: Sequence[ModuleType] = _JOB_PACKAGES) -> dict[str, Callable[.
         for listed in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(listed.name), inspect.isfunction):
                 leading = list(inspect.signature(function).parameters)[:2]
-                is_job = leading in (["spark", "data_dir"], ["spark", "metrics_dir"])
+                is_job = leading in (["spark", "data_dir"], ["spark", "metrics_dir"], ["spark", "logs_dir"])
                 if is_job and function.__module__ == listed.name and not name.startswith("_"):
                     found[name] = function
     return found

@@ -47,6 +47,16 @@ def from_epoch_seconds(seconds: str) -> Column:
     return F.expr(f"timestampadd(SECOND, {seconds}, {_EPOCH})")
 
 
+def from_epoch_micros(micros: str) -> Column:
+    """The time at a number of microseconds since 1970."""
+    return F.expr(f"timestampadd(MICROSECOND, {micros}, {_EPOCH})")
+
+
+def month_number(day: str) -> Column:
+    """The year times 100 plus the month."""
+    return F.expr(f"year({day}) * 100 + month({day})")
+
+
 def iso_seconds(time: str) -> Column:
     """``YYYY-MM-DDTHH:MM:SS``; a fraction is cut off."""
     return F.expr(f"replace(substring_index(CAST({time} AS string), '.', 1), ' ', 'T')")
@@ -95,6 +105,12 @@ def between_days(day: str, first: date | None, last: date | None) -> Column:
     return F.expr(" AND ".join(bounds) or "true")
 
 
+def between_months(month: str, first_day: date | None, last_day: date | None) -> Column:
+    """A ``month_number`` is one that an inclusive range of days touches; either end may be open."""
+    ends = ((">=", first_day), ("<=", last_day))
+    return F.expr(" AND ".join(f"{month} {test} {day.year * 100 + day.month}" for test, day in ends if day) or "true")
+
+
 def on_days(day: str, days: Collection[date] | None) -> Column:
     """The day is one of ``days``; ``None`` stands for all days.
 

@@ -12,8 +12,8 @@ from tallyline.functions.text import is_blank, is_email
 from tallyline.operators.flights.seats import GIVE, LOOK, TAKE, allocate_seats
 from tallyline.operators.joins import lookup
 from tallyline.operators.validation import Rule, not_blank, split_valid, validate
-from tallyline.operators.versions import patch_rows
-from tallyline.sources.scratch import materialize
+from tallyline.operators.versions import patched_rows, upsert
+from tallyline.sources.scratch import materialize, materialize_together
 from tallyline.sources.snapshots import Change
 
 SEAT_OPERATIONS = ("RESERVE_SEATS", "RELEASE_SEATS", "CREATE_BOOKING", "CANCEL_BOOKING")
@@ -34,6 +34,16 @@ class FlightTables:
     def read(cls, read_table: Callable[[str], DataFrame]) -> "FlightTables":
         return cls(*(read_table(table.name) for table in fields(cls)))
 
+    def met_by(self, requests: DataFrame) -> "FlightTables":
+        """Only the rows that some requests can read or change. For a few requests, no table is shuffled."""
+        named = requests.select(booking_id()).distinct()
+        reservations, bookings = materialize_together(
+            self.seat_reservations.join(named, "booking_id", "left_semi"),
+            self.bookings.join(named.toDF("id"), "id", "left_semi"),
+        )
+        in_play = requests.select("flight_id").union(reservations.select("flight_id")).distinct()
+        return FlightTables(materialize(self.flights.join(in_play.toDF("id"), "id", "left_semi")), reservations, bookings)
+
 
 def validate_seat_requests(requests: DataFrame) -> DataFrame:
     """Check requests of the ``SEAT_OPERATIONS``. A cancellation has no rules: a bad id is just not found."""
@@ -192,17 +202,17 @@ def decide_seat_requests(tables: FlightTables, requests: DataFrame, *, per_fligh
     return materialize(outcomes)
 
 
-def with_current_seats(flights: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The flights with the seats that their last outcome left."""
+def _moved_flights(flights: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The flights on which seats were taken or released, with the seats that the last such request left."""
     closing = (
-        outcomes.where("seats_left IS NOT NULL")
+        outcomes.where("seats_taken IS NOT NULL OR seats_released IS NOT NULL")
         .groupBy(F.col("flight_id").alias("id"))
         .agg(F.expr("max_by(seats_left, seq) AS available_seats"))
     )
-    return patch_rows(flights, closing)
+    return patched_rows(flights, closing)
 
 
-def _new_reservations(outcomes: DataFrame, id_offset: Column | int) -> DataFrame:
+def _new_reservations(outcomes: DataFrame, id_offset: int) -> DataFrame:
     return (
         outcomes.where("seats_taken IS NOT NULL")
         .withColumn("id", F.col("seq") + id_offset)
@@ -216,38 +226,34 @@ def _new_bookings(outcomes: DataFrame) -> DataFrame:
 
 
 def _with_status(table: DataFrame, key: str, outcomes: DataFrame, status: str) -> DataFrame:
-    """Give the rows of some outcomes' booking ids a new status, and stamp them."""
+    """The rows of some outcomes' booking ids, with a new status and stamp."""
     patches = outcomes.selectExpr(f"booking_id AS {key}", f"'{status}' AS status", "requested_at AS updated_at")
-    return patch_rows(table, patches, [key])
-
+    return patched_rows(table, patches, [key])
 
-def flight_change(tables: FlightTables, outcomes: DataFrame, id_offset: int | None = None) -> Change:
-    """The new tables and the ``seat_outcomes``. A table that only gains rows is appended to, not rewritten.
 
-    A new reservation's id is its ``seq`` plus ``id_offset``; by default the ids continue the stored ones.
-    """
+def flight_change(tables: FlightTables, outcomes: DataFrame, id_offset: int) -> Change:
+    """The ``seat_outcomes`` and the rows that they add or change. A new reservation's id is ``seq + id_offset``."""
     happened = outcomes.selectExpr(
         "count(seats_taken) AS grants",
         "count(seats_released) AS releases",
-        "count_if(outcome = 'CONFIRMED') AS bookings",
+        "count_if(operation = 'CREATE_BOOKING') AS bookings",
         "count_if(outcome = 'CANCELLED') AS cancellations",
-        "coalesce(min(seq), 0) AS first_seq",
     ).first()
-    replace = {"flights": with_current_seats(tables.flights, outcomes)}
-    append = {"seat_outcomes": outcomes.drop("passenger")}
+    keys = {"flights": ["id"]}
+    rows = {"flights": _moved_flights(tables.flights, outcomes), "seat_outcomes": outcomes.drop("passenger")}
 
-    continuing = tables.seat_reservations.selectExpr("coalesce(max(id), 0)").scalar() + 1 - happened.first_seq
-    granted = _new_reservations(outcomes, continuing if id_offset is None else id_offset)
+    granted = _new_reservations(outcomes, id_offset)
     if happened.releases:
-        reservations = tables.seat_reservations.unionByName(granted)
         releases = outcomes.where("seats_released IS NOT NULL")
-        replace["seat_reservations"] = _with_status(reservations, "booking_id", releases, "RELEASED")
+        released = _with_status(tables.seat_reservations.unionByName(granted), "booking_id", releases, "RELEASED")
+        rows["seat_reservations"] = upsert(granted, released, ["booking_id"], releases)
+        keys["seat_reservations"] = ["id"]
     elif happened.grants:
-        append["seat_reservations"] = granted
+        rows["seat_reservations"] = granted
 
     if happened.cancellations:
-        bookings = _with_status(tables.bookings, "id", outcomes.where("outcome = 'CANCELLED'"), "CANCELLED")
-        replace["bookings"] = bookings.unionByName(_new_bookings(outcomes))
+        cancelled = _with_status(tables.bookings, "id", outcomes.where("outcome = 'CANCELLED'"), "CANCELLED")
+        rows["bookings"], keys["bookings"] = cancelled.unionByName(_new_bookings(outcomes)), ["id"]
     elif happened.bookings:
-        append["bookings"] = _new_bookings(outcomes)
-    return Change(replace, append)
+        rows["bookings"] = _new_bookings(outcomes)
+    return Change(append=rows, keys=keys)

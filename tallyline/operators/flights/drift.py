@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.times import time_literal
 from tallyline.operators.flights.bookings import FlightTables
 from tallyline.operators.joins import stack
-from tallyline.operators.versions import patch_rows
+from tallyline.operators.versions import patched_rows
 from tallyline.sources.scratch import materialize
 from tallyline.sources.snapshots import Change
 
@@ -115,7 +115,7 @@ def repair_seat_drift(tables: FlightTables, repaired_at: datetime) -> Change:
     return Change(
         replace={
             "seat_reservations": released.drop("is_stale"),
-            "flights": patch_rows(
+            "flights": patched_rows(
                 tables.flights, repairs.selectExpr("flight_id AS id", "available_after AS available_seats")
             ),
             "seat_repairs": repairs,

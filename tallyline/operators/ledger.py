@@ -38,6 +38,8 @@ ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
 UNLIMITED = 1 << 62
+# The steps in a block, unless the session has this setting. Passes depend on it, not on the size of the cluster.
+BLOCK_STEPS, BLOCK_STEPS_SETTING = 250_000, "spark.tallyline.ledger.blockSteps"
 
 # With at most so many moves in a block, an account's closing balance is predicted by making them again.
 _REPLAYED_MOVES = 8
@@ -180,7 +182,7 @@ def _carry_balances(summaries: DataFrame) -> DataFrame:
     return _map_groups(summaries.select(*_CELL, "account", "summary"), ["account"], ["block"], follow, layout)
 
 
-def _in_blocks(steps: DataFrame, has_links: bool) -> tuple[DataFrame, set[int]]:
+def _in_blocks(steps: DataFrame, blocks: int, has_links: bool) -> tuple[DataFrame, set[int]]:
     """Add each step's ``group`` and ``block``; also returns the groups that span blocks, at most one per boundary."""
     steps = steps.withColumn("group", F.expr("xxhash64(accounts[0].name)"))
     if has_links:
@@ -188,7 +190,9 @@ def _in_blocks(steps: DataFrame, has_links: bool) -> tuple[DataFrame, set[int]]:
         steps = lookup(steps, numbered_components(links).withColumnRenamed("node", "group"), "group").selectExpr(
             "* EXCEPT (group, component)", "coalesce(component, group) AS group"
         )
-    steps = with_range_block(steps, "group", "seq", "part")
+    steps = with_range_block(steps, "group", "seq", "part", blocks=blocks)
+    if blocks == 1:
+        return steps, set()
     ends = sorted(steps.groupBy("block").agg(F.min("group").alias("first"), F.max("group").alias("last")).collect())
     return steps, {block.last for block, following in pairwise(ends) if block.last == following.first}
 
@@ -200,11 +204,13 @@ def settle(steps: DataFrame, rule: Rule, findings: str) -> DataFrame:
     before all steps. The rule gets the step and the books; it may use those accounts, and any that it
     finds named in them. Steps without accounts are skipped, and if all are, no Python runs.
     """
-    steps, measured = materialize_measured(steps.where("size(accounts) > 0"), widest="max(size(accounts))")
+    steps = steps.where("size(accounts) > 0")
+    steps, measured = materialize_measured(steps, steps="count(*)", widest="max(size(accounts))")
     found = [empty_table(steps.sparkSession, f"seq long, {findings}")]
     if not measured["widest"]:
         return found[0]
-    steps, cut_groups = _in_blocks(steps, has_links=measured["widest"] > 1)
+    block_steps = int(steps.sparkSession.conf.get(BLOCK_STEPS_SETTING, str(BLOCK_STEPS)))
+    steps, cut_groups = _in_blocks(steps, -(-measured["steps"] // block_steps), has_links=measured["widest"] > 1)
 
     due, standing = steps, []
     for pass_no in count(1):

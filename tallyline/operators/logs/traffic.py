@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import UUID_PATTERN
+from tallyline.functions.times import on_days
+from tallyline.operators.joins import lookup, stack
 from tallyline.operators.logs.parsing import first_per_request
 from tallyline.operators.ranking import exact_percentile
 from tallyline.operators.shop.guards import COOLDOWN, in_cooldown
-from tallyline.sources.scratch import materialize
+from tallyline.operators.shop.reports import MONEY_SUM
+from tallyline.sources.scratch import materialize, materialize_measured
 
 # The percentile sketch's rank error is at most one part in this many.
 _PERCENTILE_ACCURACY = 10_000
@@ -77,3 +80,36 @@ def audit_rate_limits(entries: DataFrame, operations: DataFrame, cooldown: timed
     return in_cooldown(materialize(calls), operations, "started_at", cooldown).selectExpr(
         "request_id", "started_at", "last_operation_at", "in_cooldown AS justified"
     )
+
+
+def product_conversion(entries: DataFrame, orders: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per logged day and catalog product: the successful views of its page, its sales, and orders per view.
+
+    A request counts once, and cancelled orders not at all. Both sides are summed before they meet.
+    """
+    page = F.regexp_extract("endpoint", rf"\A/products/({UUID_PATTERN})\z", 1)
+    viewed = F.when(F.expr("method = 'GET' AND status_code = 200") & (page != ""), F.lower(page))
+    requests = entries.withColumns({"log_date": F.expr("CAST(logged_at AS date)"), "product_id": viewed})
+    key = ["log_date", "product_id"]
+    views, logged = materialize_measured(
+        first_per_request(requests, *key).groupBy(key).agg(F.count("*").alias("views")), days="collect_set(log_date)"
+    )
+    placed = orders.where("status != 'CANCELED'").selectExpr("id AS order_id", "CAST(created_at AS date) AS log_date")
+    sales = (
+        lookup(order_items, placed.where(on_days("log_date", logged["days"])), "order_id", "inner")
+        .groupBy(*key, "order_id")
+        .agg(F.sum("quantity").alias("units"), F.expr("sum(price_at_order * quantity) AS gross"))
+    )
+    totals = (
+        stack([views.dropna(), sales])
+        .groupBy(key)
+        .agg(
+            F.expr("coalesce(sum(views), 0) AS views"),
+            F.expr("count(order_id) AS order_count"),
+            F.expr("coalesce(sum(units), 0) AS units"),
+            F.expr(f"CAST(coalesce(sum(gross), 0) AS {MONEY_SUM}) AS gross_revenue"),
+        )
+    )
+    return totals.join(products.selectExpr("id AS product_id", "category"), "product_id").selectExpr(
+        *key, "category", *totals.columns[len(key) :], "try_divide(order_count, views) AS conversion"
+    )

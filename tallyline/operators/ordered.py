@@ -18,16 +18,20 @@ from tallyline.sources.scratch import materialize, materialize_measured
 Running = tuple[Callable[[Column | str], Column], Column]
 
 
-def _in_range_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
-    return rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id())
+def _in_range_blocks(rows: DataFrame, *order: Column | str, blocks: int | None = None) -> DataFrame:
+    ranges = rows.repartitionByRange(blocks, *order) if blocks else rows.repartitionByRange(*order)
+    return ranges.withColumn("block", F.spark_partition_id())
 
 
-def with_range_block(rows: DataFrame, *order: Column | str) -> DataFrame:
+def with_range_block(rows: DataFrame, *order: Column | str, blocks: int | None = None) -> DataFrame:
     """Add a ``block`` number that rises along ``order``, from Spark's sampled range partitioning.
 
-    The rows are stored, since a second evaluation would sample other boundaries.
+    The rows are stored, since a second evaluation would sample other boundaries. By default Spark
+    chooses the number of ``blocks``.
     """
-    return materialize(_in_range_blocks(rows, *order))
+    if blocks == 1:
+        return rows.withColumn("block", F.lit(0))
+    return materialize(_in_range_blocks(rows, *order, blocks=blocks))
 
 
 def running(
@@ -43,6 +47,11 @@ def running(
     return running_in_blocks(blocks, keys, order, aggregates, inclusive=inclusive).drop("block")
 
 
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's number within its key, from 1."""
+    return running(rows, keys, order, {name: (F.sum, F.expr("1L"))})
+
+
 def running_in_blocks(
     rows: DataFrame,
     keys: Sequence[str],

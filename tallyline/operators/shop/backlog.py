@@ -18,7 +18,7 @@ from tallyline.operators.shop.carts import FIRST_LINE_ERROR, cart_lines, held_qu
 from tallyline.operators.shop.catalog import with_edited_values
 from tallyline.operators.shop.guards import ACCESS_ERROR, OPEN_STATUSES
 from tallyline.operators.shop.pricing import PROMO_IS_CURRENT, REACHES_MINIMUM, promo_terms
-from tallyline.sources.scratch import materialize, materialize_measured
+from tallyline.sources.scratch import materialize, materialize_measured, materialize_together
 
 _NEVER = 2**63 - 1
 
@@ -37,6 +37,28 @@ class ShopTables:
     def read(cls, read_table: Callable[[str], DataFrame]) -> "ShopTables":
         return cls(*(read_table(table.name) for table in fields(cls)))
 
+    def met_by(self, requests: DataFrame, cooldown: timedelta) -> "ShopTables":
+        """Only the rows that some requests can read or change. For a few requests, no table is shuffled."""
+
+        def among(table: DataFrame, column: str, values: DataFrame) -> DataFrame:
+            return lookup(table, values.toDF(column).distinct(), column, "left_semi").select(table.columns)
+
+        targets, users = requests.select(F.lower("target_id")), requests.select(F.lower("user_id"))
+        blocking = among(self.shop_orders.where(F.col("status").isin(*OPEN_STATUSES)), "user_id", users)
+        cooling_since = requests.select(F.min("requested_at") - F.lit(cooldown)).scalar()
+        orders, lines, operations = materialize_together(
+            among(self.shop_orders, "id", targets).union(blocking).distinct(),
+            among(self.order_items, "order_id", targets),
+            among(self.user_operations.where(F.col("created_at") > cooling_since), "user_id", users),
+        )
+        in_carts = requests.selectExpr("explode(transform(cart, line -> lower(line.product_id)))")
+        by_code = among(self.promo_codes, "code", requests.select("promo_code"))
+        products, promos = materialize_together(
+            among(self.products, "id", targets.union(in_carts).union(lines.select("product_id"))),
+            among(self.promo_codes, "id", orders.select("promo_code_id")).union(by_code).distinct(),
+        )
+        return ShopTables(products, promos, orders, lines, operations)
+
 
 @dataclass(frozen=True)
 class Backlog:

@@ -7,7 +7,7 @@ from tallyline.functions.ids import request_uuid
 from tallyline.operators.joins import lookup, stack
 from tallyline.operators.ordered import running
 from tallyline.operators.validation import Rule, one_of, uuid, validate
-from tallyline.operators.versions import patch_rows
+from tallyline.operators.versions import patched_rows
 from tallyline.schemas import PRODUCT_STATUSES
 from tallyline.sources.scratch import materialize_measured
 from tallyline.sources.snapshots import Change
@@ -88,8 +88,8 @@ def product_edits(decided: DataFrame) -> DataFrame:
     return accepted.select("product_id", "seq", "requested_at", *PRODUCT_FIELDS)
 
 
-def apply_edits(products: DataFrame, edits: DataFrame) -> DataFrame:
-    """The catalog after ``edits``: each field has its last non-null value, ``updated_at`` the last edit's time.
+def edited_products(products: DataFrame, edits: DataFrame) -> DataFrame:
+    """The products that have ``edits``: each field with its last non-null value, stamped by the last edit.
 
     Edits may carry a ``stock_change`` too. These are added to the resulting stock, which then becomes
     a ``bigint``, since returns can lift it past the largest ``int``.
@@ -100,10 +100,10 @@ def apply_edits(products: DataFrame, edits: DataFrame) -> DataFrame:
     merged.append("max_by(requested_at, seq) AS updated_at")
     by_product = edits.groupBy(F.col("product_id").alias("id"))
     if "stock_change" not in edits.columns:
-        return patch_rows(products, by_product.agg(*map(F.expr, merged)))
+        return patched_rows(products, by_product.agg(*map(F.expr, merged)))
     patches = by_product.agg(*map(F.expr, merged), F.sum("stock_change").alias("stock_change"))
     return (
-        patch_rows(products.withColumn("stock_change", F.lit(0)), patches)
+        patched_rows(products.withColumn("stock_change", F.lit(0)), patches)
         .withColumn("stock", F.col("stock") + F.col("stock_change"))
         .drop("stock_change")
     )
@@ -121,14 +121,14 @@ def catalog_log(decided: DataFrame) -> dict[str, DataFrame]:
 
 
 def catalog_change(products: DataFrame, requests: DataFrame) -> Change:
-    """Apply any mix of catalog requests. Without edits the catalog is appended to, not rewritten."""
+    """The products that any mix of catalog requests adds or changes, and the requests' outcomes."""
     decided, measured = materialize_measured(
         decide_catalog_requests(products, requests), edits="count_if(outcome = 'OK' AND operation != 'CREATE_PRODUCT')"
     )
     if not measured["edits"]:
         return Change(append={"products": new_products(decided), **catalog_log(decided)})
-    catalog = apply_edits(products, product_edits(decided)).unionByName(new_products(decided))
-    return Change(replace={"products": catalog}, append=catalog_log(decided))
+    changed = edited_products(products, product_edits(decided)).unionByName(new_products(decided))
+    return Change.upsert("products", changed) | Change(append=catalog_log(decided))
 
 
 def with_edited_values(rows: DataFrame, fields: tuple[str, ...]) -> DataFrame:

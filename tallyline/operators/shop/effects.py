@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallyline.functions.ids import request_uuid
 from tallyline.operators.joins import lookup, stack
 from tallyline.operators.shop.backlog import ShopTables
-from tallyline.operators.shop.catalog import apply_edits, catalog_log, new_products, product_edits
+from tallyline.operators.shop.catalog import catalog_log, edited_products, new_products, product_edits
 from tallyline.operators.shop.orders import OrderDecisions
-from tallyline.operators.versions import latest_version, patch_rows
+from tallyline.operators.versions import latest_version, patched_rows
 from tallyline.schemas import column_names
 from tallyline.sources.snapshots import Change
 
@@ -16,19 +16,19 @@ _AMOUNTS = ("promo_code_id", "total_amount", "discount_amount")
 
 
 def _catalog(products: DataFrame, movements: DataFrame, catalog_decisions: DataFrame | None) -> DataFrame:
-    """The new catalog. An edit that sets a stock overrides the movements before it."""
+    """The new and changed products. An edit that sets a stock overrides the movements before it."""
     changes = movements.where("taken != returned").selectExpr("*", "returned - taken AS stock_change")
     if catalog_decisions is None:
-        return apply_edits(products, changes)
+        return edited_products(products, changes)
     edits = product_edits(catalog_decisions)
     restocked = edits.where("stock IS NOT NULL").groupBy("product_id").agg(F.max("seq").alias("restock_seq"))
     lasting = lookup(changes, restocked, "product_id").where("restock_seq IS NULL OR seq > restock_seq")
-    return apply_edits(products, stack([edits, lasting])).unionByName(new_products(catalog_decisions))
+    return edited_products(products, stack([edits, lasting])).unionByName(new_products(catalog_decisions))
 
 
 def _promos(promos: DataFrame, promo_uses: DataFrame) -> DataFrame:
     by_promo = promo_uses.groupBy(F.col("promo_id").alias("id"))
-    return patch_rows(promos, by_promo.agg(F.expr("max_by(promo_uses_after, seq) AS current_uses")))
+    return patched_rows(promos, by_promo.agg(F.expr("max_by(promo_uses_after, seq) AS current_uses")))
 
 
 def _created_orders(created: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def _created_orders(created: DataFrame) -> DataFrame:
 
 
 def _changed_orders(orders: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The stored orders, each as its last amendment or its cancellation left it."""
+    """The changed orders, each as its last amendment or its cancellation left it."""
     changes = accepted.where("operation != 'CREATE_ORDER'").selectExpr(
         "order_id AS id",
         "seq",
@@ -45,7 +45,7 @@ def _changed_orders(orders: DataFrame, accepted: DataFrame) -> DataFrame:
         *_AMOUNTS,
         "requested_at AS updated_at",
     )
-    return patch_rows(orders, latest_version(changes, ["id"], ["seq"]).drop("seq"), nulls_keep=False)
+    return patched_rows(orders, latest_version(changes, ["id"], ["seq"]).drop("seq"), nulls_keep=False)
 
 
 def _items(accepted: DataFrame) -> DataFrame:
@@ -53,11 +53,10 @@ def _items(accepted: DataFrame) -> DataFrame:
     return lines.withColumn("id", request_uuid("order item", "line_no")).select(*column_names("order_items"))
 
 
-def _amended_items(order_items: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The stored lines, with those of each amended order replaced by its last amendment's."""
+def _amended_items(accepted: DataFrame) -> DataFrame:
+    """The lines of each amended order's last amendment."""
     updates = accepted.where("operation = 'UPDATE_ORDER'").select("order_id", "seq", "requested_at", "lines")
-    last_updates = latest_version(updates, ["order_id"], ["seq"])
-    return _items(last_updates).unionByName(lookup(order_items, last_updates, "order_id", "left_anti"))
+    return _items(latest_version(updates, ["order_id"], ["seq"]))
 
 
 def _operations(accepted: DataFrame) -> DataFrame:
@@ -77,29 +76,27 @@ def _outcomes(decisions: OrderDecisions) -> DataFrame:
 
 
 def shop_change(tables: ShopTables, decisions: OrderDecisions, catalog_decisions: DataFrame | None = None) -> Change:
-    """The new tables and the ``order_outcomes``. A table that only gains rows is appended to, not rewritten."""
+    """The ``order_outcomes`` and the rows that they add or change. An amendment replaces all of its order's lines."""
     accepted = decisions.outcomes.where("outcome = 'OK'")
     created = accepted.where("operation = 'CREATE_ORDER'")
-    replace = {
+    keys = {"products": ["id"], "promo_codes": ["id"]}
+    rows = {
         "products": _catalog(tables.products, decisions.movements, catalog_decisions),
         "promo_codes": _promos(tables.promo_codes, decisions.promo_uses),
+        "shop_orders": _created_orders(created),
+        "order_outcomes": _outcomes(decisions),
     }
-    append = {"order_outcomes": _outcomes(decisions)}
     if catalog_decisions is not None:
-        append.update(catalog_log(catalog_decisions))
+        rows.update(catalog_log(catalog_decisions))
     if decisions.accepted & {"CREATE_ORDER", "UPDATE_ORDER"}:
-        append["user_operations"] = _operations(accepted)
-
+        rows.update(user_operations=_operations(accepted), order_items=_items(created))
     if decisions.accepted & {"UPDATE_ORDER", "CANCEL_ORDER"}:
-        replace["shop_orders"] = _changed_orders(tables.shop_orders, accepted).unionByName(_created_orders(created))
-    elif "CREATE_ORDER" in decisions.accepted:
-        append["shop_orders"] = _created_orders(created)
-
+        rows["shop_orders"] = rows["shop_orders"].unionByName(_changed_orders(tables.shop_orders, accepted))
+        keys["shop_orders"] = ["id"]
     if "UPDATE_ORDER" in decisions.accepted:
-        replace["order_items"] = _amended_items(tables.order_items, accepted).unionByName(_items(created))
-    elif "CREATE_ORDER" in decisions.accepted:
-        append["order_items"] = _items(created)
-    return Change(replace, append)
+        rows["order_items"] = rows["order_items"].unionByName(_amended_items(accepted))
+        keys["order_items"] = ["order_id"]
+    return Change(append=rows, keys=keys)
 
 
 def stock_ledger(products: DataFrame, decisions: OrderDecisions) -> DataFrame:

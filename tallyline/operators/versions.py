@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,15 +16,21 @@ def latest_version(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
 
-def upsert(current: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Insert ``updates``, each replacing the whole current row of its key."""
-    return current.join(updates, list(keys), "left_anti").unionByName(updates)
+def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """All rows of each key's greatest ``version``. Spark drops a partition's older ones before it shuffles."""
+    age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(version)))
+    return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
-def patch_rows(
+def upsert(current: DataFrame, updates: DataFrame, keys: Sequence[str], updated: DataFrame | None = None) -> DataFrame:
+    """Insert ``updates`` in the place of all current rows of their keys, which ``updated`` may list more cheaply."""
+    return current.join(updated or updates, list(keys), "left_anti").unionByName(updates)
+
+
+def patched_rows(
     table: DataFrame, patches: DataFrame, keys: Sequence[str] = ("id",), *, nulls_keep: bool = True
 ) -> DataFrame:
-    """Overwrite columns of ``table`` from at most one patch per key.
+    """The rows of ``table`` that have a patch, at most one per key, with its columns overwritten.
 
     A null in a patch keeps the stored value, unless ``nulls_keep`` is off. A patch that carries
     ``updated_at`` thereby stamps its row and no other.
@@ -32,8 +38,8 @@ def patch_rows(
     changed = [column for column in patches.columns if column not in keys]
 
     def patched(column: str) -> str:
-        is_given = f"_patch.{column}" if nulls_keep else "_patch"
-        return f"IF({is_given} IS NULL, {column}, _patch.{column}) AS {column}" if column in changed else column
+        value = f"coalesce(_patch.{column}, {column})" if nulls_keep else f"_patch.{column}"
+        return f"{value} AS {column}" if column in changed else column
 
     new_values = patches.selectExpr(*keys, f"struct({', '.join(changed)}) AS _patch")
-    return table.join(new_values, list(keys), "left").selectExpr(*map(patched, table.columns))
+    return table.join(new_values, list(keys)).selectExpr(*map(patched, table.columns))

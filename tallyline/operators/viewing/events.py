@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.ids import request_uuid
-from tallyline.functions.times import epoch_millis, from_epoch_seconds
+from tallyline.functions.times import epoch_millis, from_epoch_seconds, month_number
+from tallyline.operators.ordered import numbered
 from tallyline.operators.validation import not_blank, one_of, validate
 from tallyline.schemas import DEVICE_TYPES, EVENT_TYPES, column_names
 
@@ -61,6 +62,14 @@ def without_copies(events: DataFrame, *columns: str) -> DataFrame:
     return events.select("event_id", *columns).distinct()
 
 
+def viewer_histories(events: DataFrame) -> DataFrame:
+    """One row per event, with its ``event_month``, its ``event_no`` in its user's history, and its ``copies``."""
+    columns = column_names("movie_events")
+    distinct = events.groupBy(columns).agg(F.count("*").alias("copies"))
+    in_order = numbered(distinct, ["user_id"], ["event_time", "event_id"], "event_no")
+    return in_order.select(*columns, month_number("event_time").alias("event_month"), "event_no", "copies")
+
+
 def event_day_range(events: DataFrame) -> tuple[date | None, date | None]:
     """The first and the last day with an event."""
     return tuple(events.selectExpr("min(event_date)", "max(event_date)").first())

@@ -1,13 +1,15 @@
-"""Auditing the relational tables and copying them to another store."""
+"""Auditing the relational tables, copying them to another store, and compacting a job's tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators import constraints
 from tallyline.plans.steps import keep_table
 from tallyline.schemas import ENTITY_TABLES
+from tallyline.sources.event_table import ADDED_EVENTS, EVENTS
 from tallyline.sources.files import Folder
 from tallyline.sources.scratch import output_folder
-from tallyline.sources.tables import Location, read_tables
+from tallyline.sources.snapshots import Change, SnapshotStore, partitioned_by
+from tallyline.sources.tables import Location, read_tables, small_table
 from tallyline.sources.transfer import copy_tables, load_table
 
 
@@ -36,3 +38,19 @@ def copy_entity_tables(
         raise ValueError("the copy would replace its own source")
     originals = {name: load_table(spark, source, name) for name in ENTITY_TABLES}
     return constraints.compare_copies(originals, copy_tables(originals, target))
+
+
+def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the tables that jobs have appended to, without their superseded rows; returns the files of each.
+
+    Every batch of a stream adds files that readers have to merge, so run this between its runs now and then.
+    Tables stay partitioned by their day. The event table has a job of its own, ``compact_event_table``.
+    """
+    store = SnapshotStore(spark, data_dir)
+    names = [name for name in store.names if store.has_appends(name) and name not in (EVENTS, ADDED_EVENTS)]
+    tables = {name: store.read(name) for name in names}
+    writers = {name: partitioned_by(*{"event_date", "log_date"} & {*tables[name].columns}) for name in names}
+    if names:
+        store.commit(Change(replace=tables, writers=writers))
+    files = [(name, len(tables[name].inputFiles()), len(store.read(name).inputFiles())) for name in names]
+    return small_table(spark, files, "table_name string, files_before int, files_after int")

@@ -1,26 +1,18 @@
 """Jobs that check seat and booking requests, or apply them and write the new state."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyline.operators.flights import bookings
 from tallyline.plans.flights.searches import list_user_bookings
-from tallyline.plans.steps import apply_pending, deliver_apart
+from tallyline.plans.requests import apply_backlog
+from tallyline.plans.steps import deliver_apart, output_store
 from tallyline.sources.scratch import output_folder
-from tallyline.sources.snapshots import Change, SnapshotStore
 from tallyline.sources.tables import read_requests, read_table
 
 
 def _replay(spark: SparkSession, data_dir: str, output_dir: str | None, *operations: str) -> DataFrame:
     """Apply the pending requests of some operations; returns the stored outcomes of these operations."""
-    store = SnapshotStore(spark, output_folder(spark, output_dir, "flights"), data_dir)
-
-    def change_for(requests: DataFrame) -> Change:
-        tables = bookings.FlightTables.read(store.read)
-        return bookings.flight_change(tables, bookings.decide_seat_requests(tables, requests))
-
-    outcomes = apply_pending(store, read_requests(spark, data_dir, *operations), ["seat_outcomes"], change_for)
-    return outcomes.where(F.col("operation").isin(*operations))
+    return apply_backlog(output_store(spark, output_dir, "flights", data_dir), operations)
 
 
 def validate_booking_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

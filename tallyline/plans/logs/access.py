@@ -9,13 +9,17 @@ from tallyline.operators.joins import stack
 from tallyline.operators.logs import failures, traffic
 from tallyline.operators.logs.parsing import log_entries, parse_access_log
 from tallyline.operators.shop.guards import COOLDOWN
+from tallyline.plans.logs.collection import ENTRIES
 from tallyline.session import run_together
 from tallyline.sources.scratch import materialize, output_folder
-from tallyline.sources.tables import append_new, read_table
+from tallyline.sources.snapshots import SnapshotStore
+from tallyline.sources.tables import append_new, read_table, read_tables
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_entries(read_table(spark, data_dir, "access_log"))
+    """The entries that ``ingest_log_files`` has collected in the folder, or else those of its ``access_log``."""
+    store = SnapshotStore(spark, data_dir)
+    return store.read(ENTRIES) if store.holds(ENTRIES) else log_entries(store.read("access_log"))
 
 
 def load_access_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,3 +61,9 @@ def audit_logged_rate_limits(spark: SparkSession, data_dir: str, *, cooldown: ti
     return traffic.audit_rate_limits(
         _entries(spark, data_dir), read_table(spark, data_dir, "user_operations"), cooldown
     )
+
+
+def product_view_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's page views against its orders of the same day, to find what is seen but not bought."""
+    tables = read_tables(spark, data_dir, "shop_orders", "order_items", "products")
+    return traffic.product_conversion(_entries(spark, data_dir), *tables)

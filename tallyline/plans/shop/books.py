@@ -1,4 +1,4 @@
-"""The shop's bookkeeping: closing a period, and paying the sellers."""
+"""The shop's bookkeeping: closing a period, paying the sellers, and taking back what is refunded."""
 
 from functools import partial
 
@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators.constraints import check_constraints, count_differences
 from tallyline.operators.joins import stack
-from tallyline.operators.shop import reports, settlement
+from tallyline.operators.shop import refunds, reports, settlement
 from tallyline.operators.shop.backlog import ShopTables
 from tallyline.plans.shop.orders import replay_shop_requests
+from tallyline.plans.steps import output_store
 from tallyline.session import run_together
 from tallyline.sources.scratch import materialize, output_folder, scratch_scope
 from tallyline.sources.snapshots import Change, SnapshotStore
-from tallyline.sources.tables import Location, read_tables
+from tallyline.sources.tables import Location, empty_table, read_tables
 from tallyline.sources.transfer import copy_tables
 
 
@@ -53,7 +54,7 @@ def settle_sellers(spark: SparkSession, data_dir: str, output_dir: str | None =
     The ``seller_shares`` of each order are stored too. Doubtful orders wait in ``held_back_orders``
     with their reason, and are looked at again by the next run.
     """
-    store = SnapshotStore(spark, output_folder(spark, output_dir, "settlement"))
+    store = output_store(spark, output_dir, "settlement", data_dir)
     names = ("shop_orders", "order_items", "products", "promo_codes")
     orders, items, products, promos = read_tables(spark, data_dir, *names)
     due = orders.where(orders.status.isin(*settlement.PAID_STATUSES))
@@ -69,3 +70,32 @@ def settle_sellers(spark: SparkSession, data_dir: str, output_dir: str | None =
         }
         store.commit(Change(current, {"seller_shares": shares}))
     return store.read("seller_statements")
+
+
+def refund_cancelled_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take back the shares of settled orders that were cancelled, once; returns the statements with payout and debt.
+
+    It starts from the settlement in either folder, or else runs ``settle_sellers``. Each seller's part of
+    a refund goes to ``seller_refunds``. Other notices wait in ``rejected_notices`` with their ``rejection``,
+    and are looked at again by the next run, as their order may be settled by then.
+    """
+    store = output_store(spark, output_dir, "settlement", data_dir)
+    if not store.holds("seller_shares"):
+        settle_sellers(spark, data_dir, store.root)
+        store = SnapshotStore(spark, store.root)
+    source = SnapshotStore(spark, data_dir)
+    books = max(store, source, key=lambda folder: folder.writes("seller_shares"))
+    shares, earlier = books.read("seller_shares"), empty_table(spark, "order_id string, notice_id bigint")
+    if store.holds("seller_refunds"):
+        earlier = store.read("seller_refunds")
+    settled = source.read("shop_orders").join(shares.selectExpr("order_id AS id"), "id", "left_semi")
+    with scratch_scope(spark):
+        notices = materialize(refunds.vet_notices(source.read("cancellation_notices"), settled, earlier))
+        due = notices.where("rejection IS NULL").join(earlier, "notice_id", "left_anti")
+        returned = materialize(refunds.returned_shares(due, shares))
+        current = {
+            "rejected_notices": notices.where("rejection IS NOT NULL").drop("settled_order"),
+            "seller_payouts": refunds.payout_statements(books.read("seller_statements"), stack([returned, earlier])),
+        }
+        store.commit(Change(current, {"seller_refunds": returned}))
+    return store.read("seller_payouts")

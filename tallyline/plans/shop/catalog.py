@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators.joins import lookup
 from tallyline.operators.shop import catalog, listing
-from tallyline.plans.steps import apply_pending, deliver_apart, keep_table
+from tallyline.plans.requests import apply_backlog
+from tallyline.plans.steps import deliver_apart, keep_table, output_store
 from tallyline.sources.scratch import materialize, output_folder
 from tallyline.sources.snapshots import SnapshotStore
 from tallyline.sources.tables import read_requests, read_table
 
 
 def _apply(spark: SparkSession, data_dir: str, output_dir: str | None, operation: str) -> SnapshotStore:
-    store = SnapshotStore(spark, output_folder(spark, output_dir, "catalog"), data_dir)
-    requests = read_requests(spark, data_dir, operation)
-    apply_pending(
-        store, requests, ["catalog_outcomes"], lambda pending: catalog.catalog_change(store.read("products"), pending)
-    )
+    store = output_store(spark, output_dir, "catalog", data_dir)
+    apply_backlog(store, [operation])
     return store
 
 

@@ -1,31 +1,19 @@
 """Steps that several jobs share."""
 
-from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators.joins import stack
 from tallyline.session import run_together
-from tallyline.sources.scratch import output_folder, scratch_scope
+from tallyline.sources.scratch import output_folder
 from tallyline.sources.snapshots import Change, SnapshotStore
 from tallyline.sources.tables import append_new
 
 
-def apply_pending(
-    store: SnapshotStore, requests: DataFrame, outcome_tables: Sequence[str], change_for: Callable[[DataFrame], Change]
-) -> DataFrame:
-    """Commit the change for those requests that have no outcome yet; returns all stored outcomes.
-
-    Outcomes are committed together with their effects, so no request is ever applied twice.
-    """
-    earlier = [store.read(name).select("seq") for name in outcome_tables if store.holds(name)]
-    if earlier:
-        requests = requests.join(stack(earlier), "seq", "left_anti")
-    if not earlier or not requests.isEmpty():
-        with scratch_scope(requests.sparkSession):
-            store.commit(change_for(requests))
-    return stack(store.read(name) for name in outcome_tables if store.holds(name))
+def output_store(spark: SparkSession, output_dir: str | None, job: str, data_dir: str) -> SnapshotStore:
+    """A job's output folder, as a store that starts from the tables of its data folder."""
+    return SnapshotStore(spark, output_folder(spark, output_dir, job), data_dir)
 
 
 def deliver_apart(validated: DataFrame, root: str, kind: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The queries behind the dashboard's panels."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,13 +22,8 @@ def serve_retention_heatmap(spark: SparkSession, metrics_dir: str) -> DataFrame:
 
 
 def dashboard_top_movies(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    as_of: date | None = None,
-    k: int = metrics.TOP_MOVIES,
-    event_table: str | None = None,
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None, k: int = metrics.TOP_MOVIES
 ) -> DataFrame:
     """The most watched movies since a week before ``as_of``, by default the last event day."""
-    events = read_events(spark, data_dir, event_table)
-    return metrics.top_movies_trailing(events, as_of or last_event_day(events), k=k)
+    as_of = as_of or last_event_day(read_events(spark, data_dir))
+    return metrics.top_movies_trailing(read_events(spark, data_dir, as_of - timedelta(weeks=1)), as_of, k=k)

@@ -11,11 +11,14 @@ from tallyline.functions.ids import request_uuid
 from tallyline.operators.joins import stack
 from tallyline.operators.validation import split_valid
 from tallyline.operators.viewing import events as event_ops
+from tallyline.plans.steps import output_store
 from tallyline.session import run_together
+from tallyline.sources import event_table
 from tallyline.sources.event_codec import WIRE_FIELDS, decode_messages, encoded_event, leading_uuid
-from tallyline.sources.event_table import EventTable, append_events, find_event_table, read_events, scan_events
+from tallyline.sources.event_table import EVENT_COLUMNS
 from tallyline.sources.scratch import materialize, output_folder
-from tallyline.sources.tables import Location, append_new, read_requests, read_table
+from tallyline.sources.snapshots import SnapshotStore
+from tallyline.sources.tables import Location, append_new, read_requests, read_table, small_table
 from tallyline.sources.topic import read_topic, write_topic
 
 _SUBMITTED = (
@@ -88,6 +91,26 @@ def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_ops.topic_health(decode_messages(read_table(spark, data_dir, "event_messages").drop("msg_key")))
 
 
+def _stored_by(spark: SparkSession, data_dir: str, output_dir: str | None, period: str | None) -> SnapshotStore:
+    """The data folder if its event table has this ``period``, or any; else the output folder with such a table."""
+    store = SnapshotStore(spark, data_dir)
+    if not (stored := event_table.stored_period(store)):
+        store = output_store(spark, output_dir, "backfill", data_dir)
+        event_table.backfill(store, period or event_table.DAY)
+    elif period not in (None, stored):
+        store = output_store(spark, output_dir, "backfill", data_dir)
+    if period not in (None, event_table.stored_period(store)):
+        event_table.replace_events(store, event_table.stored_events(store).withColumn("copies", F.expr("1L")), period)
+    return store
+
+
+def _dates(store: SnapshotStore, *ends: date | int | None) -> list[date | None]:
+    """A number counts days from the last event day."""
+    is_counted = any(isinstance(end, int) for end in ends)
+    newest = event_ops.last_event_day(event_table.stored_events(store)) if is_counted else None
+    return [newest + timedelta(days=end) if isinstance(end, int) else end for end in ends]
+
+
 def scan_event_range(
     spark: SparkSession,
     data_dir: str,
@@ -96,27 +119,64 @@ def scan_event_range(
     first_day: date | int | None = -13,
     last_day: date | int | None = -1,
     event_types: Sequence[str] | None = ("VIEW_STARTED", "VIEW_FINISHED"),
+    period: str | None = None,
 ) -> DataFrame:
     """Backfill the partitioned event table, unless the folder has one, and return some days and event types.
 
-    A number counts days from the last event day; ``None`` leaves that end, or the types, open.
+    A number counts days from the last event day; ``None`` leaves that end, or the types, open. The
+    ``period`` of the partitions is day or month; by default the table keeps its own, and a new one has days.
+    """
+    store = _stored_by(spark, data_dir, output_dir, period)
+    return event_table.read_events(spark, store.root, *_dates(store, first_day, last_day), event_types)
+
+
+def fetch_viewer_histories(
+    table_dir: str, users: DataFrame, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """The numbered events of the users in the column ``user_id``, from a folder's event table.
+
+    Only the partitions of the range of days are opened, and for a few users most other rows are skipped.
+    """
+    events = event_table.read_events(users.sparkSession, table_dir, first_day, last_day)
+    return event_ops.viewer_histories(event_table.events_of_users(events, users))
+
+
+def lookup_viewer_histories(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    users: Sequence[str] | None = None,
+    first_day: date | int | None = -27,
+    last_day: date | int | None = 0,
+    period: str | None = event_table.MONTH,
+) -> DataFrame:
+    """Store the events by month, unless the folder has such a table, and fetch some viewers' histories from it.
+
+    By default the ``users`` are those who have submitted events. Days and ``period`` are as in ``scan_event_range``.
     """
-    if not (table := find_event_table(spark, data_dir)):
-        table = EventTable(spark, f"{output_folder(spark, output_dir, 'backfill')}/events")
-        append_events(read_events(spark, data_dir), table.path, "backfill")
-    newest = max(table.days(), default=date(1970, 1, 1))
-    first, last = (newest + timedelta(days=end) if isinstance(end, int) else end for end in (first_day, last_day))
-    return scan_events(spark, table.path, first, last, event_types)
+    store = _stored_by(spark, data_dir, output_dir, period)
+    if users is None:
+        chosen = read_requests(spark, data_dir, "PUBLISH_EVENT")
+    else:
+        chosen = small_table(spark, list(zip(users)), "user_id string")
+    return fetch_viewer_histories(store.root, chosen, *_dates(store, first_day, last_day))
 
 
 def compact_event_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, event_table: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, period: str | None = None
 ) -> DataFrame:
     """Rewrite the event table with one row per event; returns them with the ``copies`` that each had.
 
-    Its readers switch over at once, and only days that have gained rows since the last compaction are
-    rewritten. A data folder with only a dump gets a new event table, under ``output_dir``.
+    Its readers switch over at once. Without ``output_dir``, a folder that has an event table is compacted in
+    place. A plain dump joins the events that the output folder already has. ``period`` changes the partitions.
     """
-    if table := find_event_table(spark, data_dir, event_table):
-        return table.compact()
-    return EventTable(spark, f"{output_folder(spark, output_dir, 'compact')}/events").compact_dump(data_dir)
+    source = SnapshotStore(spark, data_dir)
+    if event_table.table_name(source):
+        return event_table.compact(SnapshotStore(spark, output_dir or data_dir, data_dir), period)
+    store = output_store(spark, output_dir, "compact", data_dir)
+    rows = [event_table.stored_events(source).withColumn("is_dumped", F.lit(True))]
+    rows += [event_table.stored_events(store)] if event_table.table_name(store) else []
+    counted = stack(rows).groupBy(*EVENT_COLUMNS).agg(F.count("is_dumped").alias("copies"))
+    event_table.replace_events(store, counted, period, has_dump=True)
+    return store.read(event_table.EVENTS).where("copies > 0").select(*EVENT_COLUMNS, "copies")

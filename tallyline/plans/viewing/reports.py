@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.functions.times import between_days
 from tallyline.operators.joins import lookup
 from tallyline.operators.viewing import audience, flow, metrics, playback, retention
 from tallyline.operators.viewing.events import last_event_day, without_copies
@@ -45,8 +44,7 @@ def engagement_by_device(
     spark: SparkSession, data_dir: str, *, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """Daily users, view time and conversion per device, with each day's total; by default for all days."""
-    events = read_events(spark, data_dir).where(between_days("event_date", first_day, last_day))
-    return metrics.engagement_by_device(events)
+    return metrics.engagement_by_device(read_events(spark, data_dir, first_day, last_day))
 
 
 def top_movies_daily(
@@ -58,8 +56,7 @@ def top_movies_daily(
     last_day: date | None = None,
 ) -> DataFrame:
     """Each day's most watched movies by distinct viewers; by default for all days."""
-    events = read_events(spark, data_dir).where(between_days("event_date", first_day, last_day))
-    return metrics.top_movies_daily(events, k)
+    return metrics.top_movies_daily(read_events(spark, data_dir, first_day, last_day), k)
 
 
 def first_views(spark: SparkSession, data_dir: str) -> DataFrame:

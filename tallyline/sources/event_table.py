@@ -1,27 +1,37 @@
-"""The viewing-event table: Parquet, partitioned by day and load, ordered by user and time within files.
+"""The viewing-event table: Parquet, partitioned by day or month, and clustered by user within each.
 
-A compaction adds a load of its own and then publishes a small JSON file that shows it and hides the
-folders it replaces, so readers switch over at once. That file can also name a data folder whose dump
-the table continues, so that a stream need not copy the history.
+Every load is cut into ranges of users and sorted by user and time. So the minimum and maximum of a file,
+row group or page, and a bloom filter, let Parquet skip nearly all rows when a few users are asked for.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date
-from uuid import uuid4
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.times import between_days
+from tallyline.functions.times import between_days, between_months, month_number
+from tallyline.operators.joins import lookup, stack
 from tallyline.schemas import TABLES, column_names
-from tallyline.sources.files import Folder
-from tallyline.sources.tables import input_path, read_if_present, read_table, write_load
+from tallyline.sources.snapshots import Change, SnapshotStore
+from tallyline.sources.tables import read_if_present
 
 EVENT_COLUMNS = (*column_names("movie_events"), "event_date")
 FILE_ORDER = ("user_id", "event_time")
+DAY, MONTH = "day", "month"
+# The whole table; or, so that a stream need not copy the history, what was added to the dumped ``movie_events``.
+EVENTS, ADDED_EVENTS = "events", "added_events"
+# Up to so many users are named in the scan. With more, few pages could be skipped.
+NAMED_USERS = 500
 
-_STORED = f"{TABLES['movie_events']}, copies bigint, event_date date, load string"
-_COMPACTED = "compacted-"
+_PARQUET_OPTIONS = {
+    "parquet.block.size": 32 << 20,
+    "parquet.page.row.count.limit": 1000,
+    "parquet.bloom.filter.enabled#user_id": True,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.candidates.number#user_id": 10,
+}
 
 
 def with_event_date(events: DataFrame) -> DataFrame:
@@ -29,125 +39,102 @@ def with_event_date(events: DataFrame) -> DataFrame:
     return events.selectExpr("*", "CAST(event_time AS date) AS event_date")
 
 
-def by_day(events: DataFrame) -> DataFrame:
-    """Shuffle events for writing: a quiet day makes one file and a busy day is split over many tasks."""
-    return events.hint("rebalance", "event_date")
-
-
-def append_events(events: DataFrame, path: str, load: str) -> None:
-    """Append events, repeated ones included. Repeating a ``load`` does not add them again."""
-    write_load(by_day(events.select(*EVENT_COLUMNS)), path, load, ["event_date"], FILE_ORDER)
-
-
-def dumped_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``movie_events`` of a data folder, with their day."""
-    return with_event_date(read_table(spark, data_dir, "movie_events"))
-
-
-class EventTable:
-    """The table under ``path``, as of the moment when it is opened."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path)
-        self._spark = spark
-        self._folder = Folder(spark, path)
-        self._state = self._folder.newest_version("_state") or {"version": 0, "dump": None, "shown": [], "hidden": []}
-
-    def exists(self) -> bool:
-        return self._folder.exists()
-
-    def continue_from(self, data_dir: str) -> None:
-        """Start a new table with the events that a data folder has dumped, without copying them."""
-        if not self._state["version"]:
-            self._publish(dump=Folder(self._spark, data_dir).uri)
-
-    def dump(self) -> DataFrame | None:
-        """The dumped events that the table continues, until a compaction has taken them in."""
-        return self._state["dump"] and dumped_events(self._spark, self._state["dump"])
-
-    def folders(self, days: Collection[date] | None = None) -> list[str]:
-        """The visible ``event_date=…/load=…`` folders. Those of other ``days`` are not even listed."""
-        listed = (self._folder.find(f"event_date={day}/load=*") for day in (["*"] if days is None else days))
-        hidden, shown = set(self._state["hidden"]), tuple(self._state["shown"])
-        present = (folder for of_day in listed for folder in of_day if folder not in hidden)
-        return [folder for folder in present if f"={_COMPACTED}" not in folder or folder.endswith(shown)]
-
-    def days(self) -> set[date]:
-        """The days that have a folder."""
-        return {date.fromisoformat(folder.partition("/")[0].removeprefix("event_date=")) for folder in self.folders()}
-
-    def read(self, folders: Collection[str]) -> DataFrame:
-        """The events in some ``folders``, with their ``load``."""
-        reader = self._spark.read.schema(_STORED)
-        if not folders:
-            return reader.parquet().where("false")
-        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-    def scan(self) -> DataFrame:
-        """All events. A filter on ``event_date`` opens only those days."""
-        stored = self._visible_rows().select(*EVENT_COLUMNS)
-        return stored.unionByName(self.dump()) if self._state["dump"] else stored
-
-    def compact(self) -> DataFrame:
-        """Merge equal rows on the days that have gained any; returns all events with the ``copies`` that they had."""
-        folders, dump = self.folders(), self.dump()
-        grown = {folder.partition("/")[0] for folder in folders if dump or f"={_COMPACTED}" not in folder}
-        replaced = [folder for folder in folders if folder.partition("/")[0] in grown]
-        events = self.read(replaced).select(*EVENT_COLUMNS)
-        is_new = self._replace(replaced, events.unionByName(dump) if dump else events, _COMPACTED)
-        return self._visible_rows().select(*EVENT_COLUMNS, F.when(is_new, F.col("copies")).otherwise(1).alias("copies"))
-
-    def compact_dump(self, data_dir: str) -> DataFrame:
-        """Store a data folder's dump with equal rows merged, in place of an earlier one; returns it with ``copies``."""
-        kind = f"{_COMPACTED}dump-"
-        earlier = [folder for folder in self.folders() if f"={kind}" in folder]
-        is_new = self._replace(earlier, dumped_events(self._spark, data_dir), kind)
-        return self._visible_rows().where(is_new).select(*EVENT_COLUMNS, "copies")
-
-    def _replace(self, folders: list[str], events: DataFrame, kind: str) -> Column:
-        """Put one row per event in the place of some folders and of the dump; returns the test for the new rows."""
-        load = f"{kind}{uuid4().hex}"
-        counted = events.groupBy(*EVENT_COLUMNS).agg(F.count("*").alias("copies"))
-        write_load(by_day(counted), self.path, load, ["event_date"], FILE_ORDER)
-        self._publish(dump=None, shown=[*self._state["shown"], load], hidden=[*self._state["hidden"], *folders])
-        return F.col("load") == load
-
-    def _visible_rows(self) -> DataFrame:
-        is_shown = ~F.col("load").startswith(_COMPACTED) | F.col("load").isin(self._state["shown"])
-        is_hidden = F.expr("concat('event_date=', event_date, '/load=', load)").isin(self._state["hidden"])
-        return read_if_present(self._spark, self.path, _STORED).where(is_shown & ~is_hidden)
-
-    def _publish(self, **changes) -> None:
-        state = {**self._state, **changes, "version": self._state["version"] + 1}
-        self._folder.publish_version("_state", state)
-        self._state = state
-
-
-def scan_events(
+def write_clustered(events: DataFrame, path: str) -> None:
+    """Write events by their ``event_month`` if they have one, else by day. A busy user is split by time."""
+    partition = "event_month" if "event_month" in events.columns else "event_date"
+    order = [partition, *FILE_ORDER]
+    clustered = events.repartitionByRange(*order, "event_id").sortWithinPartitions(*order)
+    clustered.write.options(**_PARQUET_OPTIONS).partitionBy(partition).parquet(path)
+
+
+def table_name(store: SnapshotStore) -> str | None:
+    """Which of the two tables holds a store's events, if any does."""
+    return next(filter(store.holds, (EVENTS, ADDED_EVENTS)), None)
+
+
+def stored_period(store: SnapshotStore) -> str | None:
+    name = table_name(store)
+    return name and (MONTH if "event_month" in store.read(name).columns else DAY)
+
+
+def _laid_out(events: DataFrame, period: str, *more: str) -> DataFrame:
+    if period not in (DAY, MONTH):
+        raise ValueError(f"events are partitioned by {DAY} or {MONTH}, not by {period}")
+    month = [month_number("event_date").alias("event_month")] if period == MONTH else []
+    return events.select(*EVENT_COLUMNS, *more, *month)
+
+
+def append_events(store: SnapshotStore, events: DataFrame, period: str = DAY, new_table: str = EVENTS) -> Change:
+    """Add events, repeated ones included. The last two arguments matter only for the first load."""
+    name = table_name(store) or new_table
+    rows = _laid_out(events.withColumn("copies", F.expr("1L")), stored_period(store) or period, "copies")
+    return Change(append={name: rows}, writers={name: write_clustered})
+
+
+def backfill(store: SnapshotStore, period: str = DAY) -> None:
+    """Load the dumped ``movie_events`` into the table, unless it has them already."""
+    if not store.marks.get("backfilled") and table_name(store) != ADDED_EVENTS:
+        dump = with_event_date(store.read("movie_events"))
+        store.commit(append_events(store, dump, period) | Change(marks={"backfilled": 1}))
+
+
+def replace_events(store: SnapshotStore, counted: DataFrame, period: str | None = None, has_dump: bool = False) -> None:
+    """Put events with their ``copies`` in the place of the table. Its readers switch over at once."""
+    rows = _laid_out(counted, period or stored_period(store) or DAY, "copies")
+    marks = {"backfilled": 1} if has_dump or not store.holds(EVENTS) else {}
+    store.commit(Change(replace={EVENTS: rows}, writers={EVENTS: write_clustered}, marks=marks))
+
+
+def compact(store: SnapshotStore, period: str | None = None) -> DataFrame:
+    """Merge equal rows, unless nothing has changed since the last time; returns them with the ``copies`` they had."""
+    is_compact = store.marks.get("compacted") == store.writes(EVENTS) and period in (None, stored_period(store))
+    if not is_compact:
+        replace_events(store, stored_events(store).groupBy(*EVENT_COLUMNS).agg(F.count("*").alias("copies")), period)
+    if not is_compact or store.is_unsaved:
+        store.commit(Change(marks={"compacted": store.writes(EVENTS)}))
+    return store.read(EVENTS).selectExpr(*EVENT_COLUMNS, "1L AS copies" if is_compact else "copies")
+
+
+def stored_events(store: SnapshotStore, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+    """The events of an inclusive range of days, from the table or else the dump. Only its partitions are opened."""
+    parts = [] if store.holds(EVENTS) else [with_event_date(store.read("movie_events"))]
+    if name := table_name(store):
+        rows = store.read(name)
+        if "event_month" in rows.columns:
+            rows = rows.where(between_months("event_month", first_day, last_day))
+        parts.append(rows.select(*EVENT_COLUMNS))
+    return stack(parts).where(between_days("event_date", first_day, last_day))
+
+
+def read_events(
     spark: SparkSession,
-    path: str,
+    data_dir: str,
     first_day: date | None = None,
     last_day: date | None = None,
     event_types: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read an inclusive range of days, opening only their partitions. Every filter is optional."""
-    events = EventTable(spark, path).scan().where(between_days("event_date", first_day, last_day))
+    """The ``stored_events`` of a data folder, with their day. Every filter is optional."""
+    events = stored_events(SnapshotStore(spark, data_dir), first_day, last_day)
     return events if event_types is None else events.where(F.col("event_type").isin(*event_types))
 
 
-def find_event_table(spark: SparkSession, data_dir: str, event_table: str | None = None) -> EventTable | None:
-    """The given ``event_table``, or else the one in the data folder's ``events``, if it has one."""
-    table = EventTable(spark, event_table or f"{data_dir}/events")
-    return table if event_table or table.exists() else None
+def _any_of(tests: Sequence[Column]) -> Column:
+    return tests[0] if len(tests) == 1 else _any_of(tests[::2]) | _any_of(tests[1::2])
 
 
-def read_events(spark: SparkSession, data_dir: str, event_table: str | None = None) -> DataFrame:
-    """All events with their day: from the table that ``find_event_table`` finds, else from the folder's dump."""
-    table = find_event_table(spark, data_dir, event_table)
-    return table.scan() if table else dumped_events(spark, data_dir)
+def events_of_users(events: DataFrame, users: DataFrame) -> DataFrame:
+    """The events of those named in the column ``user_id``. A few become a filter of the scan; more are joined."""
+    users = users.select("user_id").dropna().distinct()
+    named = [user for (user,) in users.limit(NAMED_USERS + 1).collect()]
+    if len(named) > NAMED_USERS:
+        return lookup(events, users, "user_id", "left_semi").select(events.columns)
+    # Parquet tests a longer list against its statistics only as one range, from the least to the greatest.
+    at_once = max(int(events.sparkSession.conf.get("spark.sql.parquet.pushdown.inFilterThreshold")), 1)
+    return events.where(_any_of([F.lit(False), *(F.col("user_id").isin(*some) for some in batched(named, at_once))]))
 
 
 def read_with_partner_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``read_events``, and the deliveries of partner apps if the folder has any."""
-    delivered = read_if_present(spark, input_path(spark, data_dir, "partner_events"), TABLES["partner_events"])
-    return read_events(spark, data_dir).unionByName(with_event_date(delivered).select(*EVENT_COLUMNS))
+    """``read_events``, and the deliveries of partner apps if the folder or one that it started from has any."""
+    store = SnapshotStore(spark, data_dir)
+    delivered = read_if_present(spark, store.input_path("partner_events"), TABLES["partner_events"])
+    return stored_events(store).unionByName(with_event_date(delivered).select(*EVENT_COLUMNS))

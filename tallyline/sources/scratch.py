@@ -61,9 +61,9 @@ def _scratch_folder(spark: SparkSession) -> str:
     return _application_folders[application]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a stored table."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as a stored table, in their own session or that of ``reader``."""
+    spark = reader or rows.sparkSession
     path = f"{_scratch_folder(spark)}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,169 +1,153 @@
 """Parquet tables that change together.
 
-Plain Parquet has no transactions, so a change writes new folders and then publishes one small JSON
-file that lists the folders of every table. Readers follow the newest such file: they see a change
-completely or not at all, and a run that stops early leaves only folders that nothing lists.
-There is one writer at a time; a second one fails instead of overwriting the first.
+Plain Parquet has no transactions, so a change writes new folders and then publishes one small pointer
+file. Readers follow the newest pointer: they see a change completely or not at all. For each table it
+names a base folder, and a log that is partitioned by ``append_no`` with the number that is complete.
+Nothing is overwritten or removed. There is one writer at a time; a second one fails.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyline.operators.joins import stack
+from tallyline.operators.versions import latest_rows, upsert
 from tallyline.schemas import TABLES
 from tallyline.session import run_together
 from tallyline.sources.files import Folder
 
-# A part that appends have spread over so many folders is rewritten with the next one.
-_CROWDED_FOLDERS = 16
+Writer = Callable[[DataFrame, str], None]
 
 
-class Parts(NamedTuple):
-    """The rows of a table for which a SQL ``expression``, such as a day or a key's bucket, has one of some values."""
-
-    expression: str
-    values: frozenset[str]
-
-    @classmethod
-    def of(cls, rows: DataFrame, expression: str) -> "Parts":
-        """The parts in which some rows lie."""
-        return cls(expression, frozenset(str(value) for (value,) in rows.selectExpr(expression).distinct().collect()))
-
-    @classmethod
-    def buckets(cls, rows: DataFrame, key: str, buckets: int) -> "Parts":
-        return cls.of(rows, f"pmod(xxhash64({key}), {buckets})")
-
-    def hold(self, folder: str) -> bool:
-        return folder.rpartition("=")[2] in self.values
+def partitioned_by(*columns: str) -> Writer:
+    """Writes one folder per value: a quiet one makes one file, and a busy one is split over many tasks."""
+    return lambda rows, path: rows.hint("rebalance", *columns).write.partitionBy(*columns).parquet(path)
 
 
 @dataclass(frozen=True)
 class Change:
-    """Tables to replace and tables to append rows to, by name.
+    """Tables to replace and tables to append rows to, by name, and ``marks``: numbers to remember with them.
 
-    Where ``parts`` are given, only what ``read`` returns for them is replaced, and the rest is not touched.
+    Where a table has ``keys``, the appended rows supersede all earlier rows of their key. A table is
+    written as it is partitioned, unless it has one of the ``writers``.
     """
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     append: Mapping[str, DataFrame] = field(default_factory=dict)
-    parts: Mapping[str, Parts] = field(default_factory=dict)
+    keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    writers: Mapping[str, Writer] = field(default_factory=dict)
+    marks: Mapping[str, int] = field(default_factory=dict)
+
+    @classmethod
+    def upsert(cls, name: str, rows: DataFrame, key: Sequence[str] = ("id",)) -> "Change":
+        return cls(append={name: rows}, keys={name: key})
 
     def __or__(self, other: "Change") -> "Change":
-        return Change({**self.replace, **other.replace}, {**self.append, **other.append}, {**self.parts, **other.parts})
+        return Change(**{part: {**own, **getattr(other, part)} for part, own in vars(self).items()})
 
 
 class SnapshotStore:
-    """The tables under ``root``. What was never changed is read from the data folder ``seed_dir``.
+    """The tables under ``root``, as of the moment when it is opened. A plain data folder is a store without changes.
 
-    The store remembers that folder, so its root is a data folder for every other job. A plain data
-    folder is a store without changes.
+    With a ``seed_dir`` it starts from that folder's tables and marks, without copying any rows, and
+    remembers where the input tables lie. So its root is a data folder for every other job.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
-        self.root = str(root)
-        self._spark = spark
-        self._folder = Folder(spark, root)
-        self._snapshot = self._folder.newest_version("_snapshots") or {"version": 0, "marks": {}, "tables": {}}
-        if seed_dir is not None and (seed := Folder(spark, seed_dir).uri) != self._folder.uri:
-            if self.version and self._folder.uri in SnapshotStore(spark, seed)._seeds():
-                raise ValueError(f"{seed_dir} builds on {root}, which cannot build on it in turn")
-            self._snapshot["seed_dir"] = seed
+        self.spark, self.root, self._folder = spark, str(root), Folder(spark, root)
+        pointer = self._folder.newest_version("_snapshots") or {"version": 0, "inputs": [], "marks": {}, "tables": {}}
+        self.version, self.marks = pointer["version"], pointer["marks"]
+        self._inputs, self._tables = pointer["inputs"], pointer["tables"]
+        if seed_dir is not None and (seed := SnapshotStore(spark, seed_dir))._folder.uri != self._folder.uri:
+            self._inputs = list(dict.fromkeys([seed._folder.uri, *seed._inputs, *self._inputs]))
+            self._tables, self.marks = seed._tables | self._tables, seed.marks | self.marks
+        # Whether it has taken anything from the seed that its own pointer does not yet name.
+        self.is_unsaved = (self._inputs, self._tables) != (pointer["inputs"], pointer["tables"])
 
     @property
-    def version(self) -> int:
-        """How many changes have been committed."""
-        return self._snapshot["version"]
-
-    def mark(self, name: str) -> int | None:
-        """A number that was committed with a change, such as that of a stream's last batch."""
-        return self._snapshot["marks"].get(name)
+    def names(self) -> list[str]:
+        """The tables that jobs have written or changed."""
+        return list(self._tables)
 
     def holds(self, name: str) -> bool:
-        return name in self._snapshot["tables"]
+        return name in self._tables
+
+    def writes(self, name: str) -> int:
+        """How often a table has been replaced or appended to."""
+        return self._tables[name]["writes"] if self.holds(name) else 0
+
+    def has_appends(self, name: str) -> bool:
+        return self.holds(name) and bool(self._tables[name]["logs"])
+
+    def base_path(self, name: str) -> str:
+        """The Parquet folder of a table as it was last replaced."""
+        return self._tables[name]["base"]
 
     def input_path(self, name: str) -> str:
-        """Where an unchanged table lies: in this folder, or else in the nearest seed that has it."""
-        origin = self._origin(name)
-        if origin == self._folder.uri:
-            return f"{self.root}/{name}.parquet"
-        return SnapshotStore(self._spark, origin).input_path(name)
-
-    def read(self, name: str, parts: Parts | None = None) -> DataFrame:
-        """A table, or only some ``parts`` if it is stored in such parts."""
+        """Where an input table lies: in this folder, or else in the nearest one that it started from."""
+        folders = [self._folder.uri, *self._inputs]
+        having = (folder for folder in folders[:-1] if Folder(self.spark, folder).exists(f"{name}.parquet"))
+        return f"{next(having, folders[-1])}/{name}.parquet"
+
+    def read(self, name: str, after_write: int = -1) -> DataFrame:
+        """A table's current rows, or only those that it has got after some number of ``writes``."""
         if not self.holds(name):
-            return self._read_from(self._origin(name), name)
-        table = self._snapshot["tables"][name]
-        folders = filter(parts.hold, table["folders"]) if self._is_in(name, parts) else table["folders"]
-        rows = self._read_folders(name, folders)
-        return self._read_from(table["extends"], name).unionByName(rows) if table["extends"] else rows
-
-    def commit(self, change: Change, marks: Mapping[str, int] | None = None) -> None:
-        """Write all tables of a change and make them visible at once, together with ``marks``."""
-        attempt = f"{self.version + 1:010d}-{uuid4().hex[:12]}"
+            if name not in TABLES:
+                raise KeyError(f"{self.root} holds no table {name}")
+            return self.spark.read.schema(TABLES[name]).parquet(self.input_path(name))
+        table = self._tables[name]
+        schema = StructType.fromJson(table["schema"])
+        bases = [table["base"]] if table["base"] and table["base_write"] > after_write else []
+        rows = self.spark.read.schema(schema).parquet(*bases).where(str(bool(bases)))
+        if table["logs"]:
+            numbered = self.spark.read.schema(StructType.fromJson(table["schema"]).add("append_no", "integer"))
+            added = stack(
+                numbered.parquet(log).where(f"append_no > {after_write} AND append_no <= {complete}")
+                for log, complete in table["logs"].items()
+            )
+            if key := table["key"]:
+                rows = upsert(rows, latest_rows(added, key, "append_no").drop("append_no"), key, added)
+            else:
+                rows = rows.unionByName(added.drop("append_no"))
+        return rows.select(schema.names)
+
+    def commit(self, change: Change) -> None:
+        """Write all tables of a change and make them visible at once."""
         names = [*change.replace, *change.append]
-        written = run_together(self._spark, [partial(self._write, change, name, attempt) for name in names])
-        snapshot = self._snapshot | {
-            "version": self.version + 1,
-            "marks": {**self._snapshot["marks"], **(marks or {})},
-            "tables": self._snapshot["tables"] | dict(zip(names, written)),
-        }
-        self._folder.publish_version("_snapshots", snapshot)
-        self._snapshot = snapshot
-
-    def consolidate(self, *names: str) -> None:
-        """Rewrite tables that many appends have spread over many folders; their rows stay the same."""
-        self.commit(Change(replace={name: self.read(name).hint("rebalance") for name in names}))
-
-    def _read_folders(self, name: str, folders: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(self._snapshot["tables"][name]["schema"])
-        return self._spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
-
-    def _seeds(self) -> list[str]:
-        seed_dir = self._snapshot.get("seed_dir")
-        return [seed_dir, *SnapshotStore(self._spark, seed_dir)._seeds()] if seed_dir else []
-
-    def _origin(self, name: str) -> str:
-        """The data folder that has a table as it was before any change here."""
-        seed_dir = self._snapshot.get("seed_dir")
-        return seed_dir if seed_dir and not self._folder.exists(f"{name}.parquet") else self._folder.uri
-
-    def _read_from(self, origin: str, name: str) -> DataFrame:
-        if name not in TABLES:
-            raise KeyError(f"{self.root} holds no table {name}")
-        if origin == self._folder.uri:
-            return self._spark.read.schema(TABLES[name]).parquet(f"{self.root}/{name}.parquet")
-        return SnapshotStore(self._spark, origin).read(name)
-
-    def _is_in(self, name: str, parts: Parts | None) -> bool:
-        return bool(parts) and self.holds(name) and self._snapshot["tables"][name]["parted_by"] == parts.expression
-
-    def _write(self, change: Change, name: str, attempt: str) -> dict:
-        """Write one table of a change; returns its entry in the next snapshot."""
-        stored = self._snapshot["tables"].get(name) or {"folders": [], "extends": name in TABLES and self._origin(name)}
-        parts, folder = change.parts.get(name), f"{name}/{attempt}"
-        untouched = [kept for kept in stored["folders"] if not parts.hold(kept)] if self._is_in(name, parts) else []
-        is_crowded = parts and len(stored["folders"]) - len(untouched) > _CROWDED_FOLDERS * len(parts.values)
+        written = run_together(self.spark, [partial(self._write, change, name) for name in names])
+        tables, marks = self._tables | dict(zip(names, written)), {**self.marks, **change.marks}
+        pointer = {"version": self.version + 1, "inputs": self._inputs, "marks": marks, "tables": tables}
+        self._folder.publish_version("_snapshots", pointer)
+        self.version, self.marks, self._tables, self.is_unsaved = self.version + 1, marks, tables, False
+
+    def _write(self, change: Change, name: str) -> dict:
+        """Write one table of a change; returns its entry in the next pointer."""
+        number, path = self.writes(name) + 1, f"{self._folder.uri}/{name}/{uuid4().hex[:12]}"
         if name in change.replace:
-            rows, entry = change.replace[name], {"folders": untouched, "extends": None}
-        elif not self.holds(name) and name not in TABLES:
-            rows, entry = change.append[name], stored
-        elif is_crowded or parts and not self._is_in(name, parts):
-            rows = self.read(name, parts).unionByName(change.append[name])
-            entry = {"folders": untouched, "extends": None}
+            rows, entry = change.replace[name], {"base": path, "base_write": number, "logs": {}, "key": None}
         else:
-            stored_types = self._read_folders(name, []) if self.holds(name) else self.read(name)
-            rows, entry = stored_types.where("false").unionByName(change.append[name]), stored
-
-        if parts:
-            by_part = rows.withColumn("part", F.expr(parts.expression)).hint("rebalance", "part")
-            by_part.write.partitionBy("part").parquet(f"{self.root}/{folder}")
+            rows, entry = change.append[name], {"base": None, "base_write": 0, "logs": {}, "key": None}
+            if self.holds(name) or name in TABLES:
+                entry = self._tables.get(name) or entry | {"base": self.input_path(name)}
+                schema = StructType.fromJson(entry["schema"]) if self.holds(name) else TABLES[name]
+                # The union widens the types, and Parquet is read back under the wider ones.
+                rows = self.spark.read.schema(schema).parquet().where("false").unionByName(rows)
+            log = self._claim(list(entry["logs"])[-1:], path, number)
+            entry = entry | {"logs": entry["logs"] | {log: number}, "key": change.keys.get(name, entry["key"])}
+            path = f"{log}/append_no={number}"
+        if name in change.writers:
+            change.writers[name](rows, path)
         else:
-            rows.write.parquet(f"{self.root}/{folder}")
-        folders = [*entry["folders"], *(self._folder.find(f"{folder}/part=*") if parts else [folder])]
-        return entry | {"folders": folders, "schema": rows.schema.jsonValue(), "parted_by": parts and parts.expression}
+            rows.write.parquet(path)
+        return entry | {"writes": number, "schema": rows.schema.jsonValue()}
+
+    def _claim(self, latest: list[str], new: str, number: int) -> str:
+        """The log for an append: the ``latest``, unless that is another folder's or a stopped run took the number."""
+        own = (log for log in latest if log.rsplit("/", 2)[0] == self._folder.uri)
+        log = next((log for log in own if not Folder(self.spark, log).exists(f"_claims/{number}")), new)
+        Folder(self.spark, log).create_text(f"_claims/{number}", "")
+        return log

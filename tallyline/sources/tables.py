@@ -3,8 +3,10 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyline.functions.times import on_days
@@ -54,6 +56,13 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).parquet().where("false")
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows from the driver as a table, whose size the optimizer knows."""
+    layout = StructType.fromDDL(schema)
+    records = [dict(zip(layout.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
+
+
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A Parquet table that counts as empty until something has been written to it."""
     return spark.read.schema(schema).parquet(path) if Folder(spark, path).exists() else empty_table(spark, schema)
@@ -88,14 +97,3 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str], day: str | None =
         rows = rows.join(stored, list(key), "left_anti")
     (rows.hint("rebalance", day).write.partitionBy(day) if day else rows.write).mode("append").parquet(path)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
-
-
-def write_load(
-    rows: DataFrame, path: str, load: str, partition_by: Sequence[str] = (), order: Sequence[str] = ()
-) -> None:
-    """Add one named load to a Parquet table. Writing the same load again replaces its files only."""
-    layout = [*partition_by, "load"]
-    rows = rows.withColumn("load", F.lit(load))
-    if order:
-        rows = rows.sortWithinPartitions(*layout, *order)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*layout).parquet(path)

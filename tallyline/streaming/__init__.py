@@ -4,7 +4,7 @@ They take ``(spark, data_dir, output_dir)`` like the batch jobs, work off what h
 their table. Run again with the same ``output_dir``, they resume from their checkpoint; with a ``Pace``
 they keep running.
 
-No event is ever too late, so no watermark could expire state. What a job has to remember therefore
-lives in its own tables, stored by day or in buckets of keys. A batch opens only the parts that concern
-it, and is processed with the same skew-safe operators as a batch job.
+What a job remembers per key lies in Spark's state store. No event is ever too late, so there is no
+watermark, and that store is RocksDB, which is not bound by memory. A batch touches only its own keys
+and writes only the rows that it adds or changes.
 """

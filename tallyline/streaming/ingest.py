@@ -1,51 +1,55 @@
-"""Streams that fill the event table."""
+"""Streams that fill the event table.
 
-from functools import partial
+The table keeps a record of the messages that it has taken, committed with their events. So a message is
+appended once, whichever job or checkpoint delivers it, also in a folder that continues another.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators.viewing.events import accepted_events, distinct_days, rejected_messages
+from tallyline.functions.times import epoch_micros
+from tallyline.operators.viewing.events import accepted_events, rejected_messages
 from tallyline.operators.viewing.metrics import engagement, top_movies_daily
+from tallyline.plans.steps import output_store
 from tallyline.plans.viewing.events import publish_requests
-from tallyline.session import run_together
+from tallyline.sources import event_table
 from tallyline.sources.event_codec import decode_messages
-from tallyline.sources.event_table import EventTable, append_events, dumped_events, scan_events, with_event_date
-from tallyline.sources.files import Folder
 from tallyline.sources.scratch import materialize, output_folder
-from tallyline.sources.tables import Location, read_requests, stream_table, write_load
+from tallyline.sources.snapshots import Change, SnapshotStore
+from tallyline.sources.tables import Location, read_requests, stream_table
 from tallyline.sources.topic import stream_messages
-from tallyline.streaming.runner import CATCH_UP, Batch, Pace, run_batches
+from tallyline.streaming.runner import CATCH_UP, Pace, commit_batches, first_occurrences
 
+# The digest tells apart the messages of different topics that share a position and a time.
+_MESSAGE_KEY = ["appended_micros", "msg_offset", "digest"]
 
-def ingest_batch(messages: Batch, event_table: str, quarantine: str) -> DataFrame:
-    """Decode a batch once, append its events, quarantine the rest, and return the events."""
-    decoded = materialize(
-        decode_messages(messages.rows).selectExpr(
-            "* EXCEPT (payload)", "IF(reject_reason IS NULL, NULL, payload) AS payload"
-        )
+
+def decode_batch(messages: DataFrame) -> DataFrame:
+    """Decode some messages once. Only the rejected ones keep their payload."""
+    keyed = messages.withColumns(
+        {
+            "appended_micros": F.coalesce(epoch_micros("appended_at"), F.lit(0)),
+            "digest": F.xxhash64("partition_no", "msg_key", "payload"),
+        }
     )
-    events = accepted_events(decoded)
-    writes = [
-        partial(append_events, events, event_table, messages.load),
-        partial(write_load, rejected_messages(decoded), quarantine, messages.load),
-    ]
-    run_together(decoded.sparkSession, writes)
-    return events
+    payload = "IF(reject_reason IS NULL, NULL, payload) AS payload"
+    return materialize(decode_messages(keyed).selectExpr("* EXCEPT (payload)", payload))
 
 
-def first_copies(events: Batch, seen_table: str) -> DataFrame:
-    """One row for each event of a batch whose id no other load has written to ``seen_table``.
+def not_ingested(store: SnapshotStore, decoded: DataFrame) -> DataFrame:
+    """The messages that a store has no record of. Parquet skips the records that are older than all of them."""
+    if not store.holds("ingested_messages"):
+        return decoded
+    earliest = decoded.agg(F.min("appended_micros")).first()[0]
+    recent = store.read("ingested_messages").where(F.col("appended_micros") >= earliest)
+    return materialize(decoded.join(recent, _MESSAGE_KEY, "left_anti"))
 
-    Copies share their day, so only the partitions of the batch's days are searched.
-    """
-    table = EventTable(events.rows.sparkSession, seen_table)
-    if not table.exists():
-        return events.rows.distinct()
-    distinct = materialize(events.rows.distinct())
-    seen = table.read(table.folders(distinct_days(distinct))).where(F.col("load") != events.load)
-    # The semi-join lets a small batch be broadcast, so that the stored ids need no shuffle.
-    return distinct.join(seen.join(distinct, "event_id", "left_semi"), "event_id", "left_anti")
+
+def ingest_change(store: SnapshotStore, decoded: DataFrame, **first_load: str) -> Change:
+    """Append the events of the new ones of some decoded messages, and quarantine the rest."""
+    new = not_ingested(store, decoded)
+    records = {"quarantine": rejected_messages(new), "ingested_messages": new.select(_MESSAGE_KEY)}
+    return event_table.append_events(store, accepted_events(new), **first_load) | Change(append=records)
 
 
 def ingest_event_stream(
@@ -54,25 +58,23 @@ def ingest_event_stream(
     output_dir: str | None = None,
     *,
     topic: Location | None = None,
-    event_table: str | None = None,
     checkpoint: str | None = None,
+    period: str = event_table.DAY,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Decode the event topic into the partitioned event table and return that table.
+    """Decode the event topic into the event table under ``output_dir`` and return that table.
 
-    Resent and late events are all kept. Messages that cannot be used go to ``quarantine`` with their
-    position, payload and reason.
+    A new table is partitioned by ``period``, day or month. Resent and late events are all kept. Messages
+    that cannot be used go to ``quarantine`` with their position, payload and reason.
     """
-    root = output_folder(spark, output_dir, "ingest")
-    event_table = event_table or f"{root}/events"
-    handle = partial(ingest_batch, event_table=event_table, quarantine=f"{root}/quarantine")
-    run_batches(
-        stream_messages(spark, data_dir, topic, pace.source_options),
-        checkpoint or f"{root}/checkpoints/ingest",
-        handle,
-        pace,
-    )
-    return scan_events(spark, event_table)
+    store = output_store(spark, output_dir, "ingest", data_dir)
+
+    def change_for(batch: DataFrame) -> Change:
+        return ingest_change(store, decode_batch(batch), period=period)
+
+    messages = stream_messages(spark, data_dir, topic, pace.source_options)
+    commit_batches(messages, store, "ingest", change_for, pace, checkpoint=checkpoint)
+    return event_table.stored_events(store)
 
 
 def publish_and_ingest(
@@ -93,19 +95,11 @@ def ingest_compact_report(
     Returns each day's top movies with the day's users and events. ``output_dir`` then serves as the
     data folder of every other viewing job.
     """
-    root = output_folder(spark, output_dir, "viewing")
-    table, folder, submissions = f"{root}/events", Folder(spark, root), Location(f"{root}/topic")
-
-    def backfill() -> None:
-        if not folder.exists("_backfilled"):
-            append_events(dumped_events(spark, data_dir), table, "backfill")
-            folder.create_text("_backfilled", "")
-
-    submitted = read_requests(spark, data_dir, "PUBLISH_EVENT")
-    run_together(spark, [backfill, partial(publish_requests, submitted, submissions, root)])
-    ingest_event_stream(spark, data_dir, root, pace=pace)
-    ingest_event_stream(spark, data_dir, root, topic=submissions, checkpoint=f"{root}/checkpoints/submitted", pace=pace)
-    events = EventTable(spark, table).compact()
+    store = output_store(spark, output_dir, "viewing", data_dir)
+    event_table.backfill(store)
+    ingest_event_stream(spark, data_dir, store.root, pace=pace)
+    publish_and_ingest(spark, data_dir, store.root)
+    events = event_table.compact(SnapshotStore(spark, store.root))
     totals = engagement(events).selectExpr("event_date", "users AS day_users", "events AS day_events")
     return top_movies_daily(events).join(totals, "event_date")
 
@@ -114,12 +108,12 @@ def stream_dedup_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each event of the stream once, however long after it a copy arrives, and return the table."""
-    root = output_folder(spark, output_dir, "dedup")
-    table = f"{root}/distinct_events"
+    store, table = SnapshotStore(spark, output_folder(spark, output_dir, "dedup")), "distinct_events"
 
-    def append_first_copies(batch: Batch) -> None:
-        append_events(first_copies(batch, table), table, batch.load)
+    def change_for(first_copies: DataFrame) -> Change:
+        dated = event_table.with_event_date(first_copies)
+        return Change(append={table: dated}, writers={table: event_table.write_clustered})
 
-    events = with_event_date(stream_table(spark, data_dir, "movie_events", pace.source_options))
-    run_batches(events, f"{root}/checkpoints/dedup", append_first_copies, pace)
-    return scan_events(spark, table)
+    events = stream_table(spark, data_dir, "movie_events", pace.source_options)
+    commit_batches(first_occurrences(events, "event_id"), store, table, change_for, pace, stateful=True)
+    return store.read(table)

@@ -1,56 +1,103 @@
-"""Streams that follow viewings: playbacks and completions.
-
-Their tables only grow and are stored by day. A batch opens the days around its own events, and writes
-in proportion to its size.
-"""
+"""Streams that follow viewings: playbacks and completions."""
 
+import json
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import batched
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from tallyline.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch_micros, on_days
 from tallyline.operators.joins import lookup
 from tallyline.operators.viewing import playback
-from tallyline.operators.viewing.events import IS_FINISH, IS_START, without_copies
+from tallyline.operators.viewing.events import IS_FINISH, IS_START, distinct_days, without_copies
 from tallyline.operators.viewing.playback import VIEWING
-from tallyline.sources.event_table import by_day, with_event_date
+from tallyline.session import ship_with_tasks
+from tallyline.sources.event_table import with_event_date
 from tallyline.sources.scratch import materialize, output_folder
-from tallyline.sources.snapshots import Change, Parts, SnapshotStore
-from tallyline.sources.tables import stream_table, write_load
-from tallyline.streaming.ingest import first_copies
-from tallyline.streaming.runner import CATCH_UP, Batch, Pace, commit_batches, days_around
-
-
-def _of_same_viewings(stored: DataFrame, events: DataFrame) -> DataFrame:
-    return lookup(stored, events.select(*VIEWING).distinct(), VIEWING, "left_semi")
-
-
-def _current_playbacks(store: SnapshotStore, days: Parts | None = None) -> DataFrame:
-    """The playbacks that no later batch has superseded, once for each ``event_date`` that they touch."""
-    superseded = store.read("superseded_playbacks", days)
-    return store.read("playbacks", days).join(superseded, superseded.columns, "left_anti")
-
-
-def _on_each_day(playbacks: DataFrame) -> DataFrame:
-    return playbacks.withColumn("event_date", F.expr("explode(sequence(date(started_at), date(ended_at)))"))
-
-
-def _merge_playbacks(store: SnapshotStore, gap_seconds: int, batch: Batch) -> Change:
-    seen_table = f"{store.root}/playback_event_ids"
-    events = materialize(first_copies(batch, seen_table))
-    write_load(by_day(events.select("event_id", "event_date")), seen_table, batch.load, ["event_date"])
+from tallyline.sources.snapshots import Change, SnapshotStore, partitioned_by
+from tallyline.sources.tables import stream_table
+from tallyline.streaming.runner import CATCH_UP, Pace, commit_batches, first_occurrences
+
+ship_with_tasks(__name__)
+
+_SPANS_AT_ONCE = 10_000
+_SPANS = (
+    "array<struct<started_at bigint, ended_at bigint, events bigint, pauses bigint, last_view bigint, "
+    "moment bigint, event_id string, device_type string, progress_seconds int>>"
+)
+
+
+class Span(NamedTuple):
+    """A span of ``playback.event_spans`` with its times in microseconds; the last four fields are its last event's."""
+
+    started_at: int
+    ended_at: int
+    events: int
+    pauses: int
+    last_view: int | None
+    moment: int
+    event_id: str
+    device_type: str
+    progress_seconds: int
+
+    def joined(self, later: "Span") -> "Span":
+        views = [span.last_view for span in (self, later) if span.last_view is not None]
+        return max(self, later, key=lambda span: (span.moment, span.event_id))._replace(
+            started_at=self.started_at,
+            ended_at=max(self.ended_at, later.ended_at),
+            events=self.events + later.events,
+            pauses=self.pauses + later.pauses,
+            last_view=max(views, default=None),
+        )
+
+
+class ViewingSpans(StatefulProcessor):
+    """Keeps the playbacks of one viewing, and gives all of them whenever it gets new spans.
+
+    They lie more than the gap apart, so the calendar bounds the state however many events stream through it.
+    """
 
-    spans = playback.event_spans(events)
-    near = spans.withColumn("version", F.lit(0)).where("false")
-    days = days_around(events, "event_time", gap_seconds)
-    if store.holds("playbacks"):
-        near = materialize(_of_same_viewings(_current_playbacks(store, days), events).drop("event_date").distinct())
-    merged = playback.merge_spans(spans.unionByName(near.drop("version")), gap_seconds, playback.SPAN_DETAILS)
-    appended = {
-        "playbacks": _on_each_day(merged.withColumn("version", F.lit(store.version))),
-        "superseded_playbacks": _on_each_day(near).select(*VIEWING, "ended_at", "version", "event_date"),
-    }
-    return Change(append=appended, parts=dict.fromkeys(appended, days))
+    def __init__(self, gap_seconds: int):
+        self._gap = gap_seconds * MICROS_PER_SECOND
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._state = handle.getValueState("playbacks", "spans string")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        (stored,) = self._state.get() or ("[]",)
+        spans = [Span(**span) for span in json.loads(stored)]
+        for some in batched(rows, _SPANS_AT_ONCE):
+            spans = self._merged([*spans, *(Span(*row[len(key) :]) for row in some)])
+        stored = json.dumps([span._asdict() for span in spans])
+        self._state.update((stored,))
+        yield Row(**dict(zip(VIEWING, key)), spans=stored)
+
+    def _merged(self, spans: Iterable[Span]) -> list[Span]:
+        merged = []
+        for span in sorted(spans, key=lambda span: span.started_at):
+            continues = merged and span.started_at - merged[-1].ended_at <= self._gap
+            merged.append(merged.pop().joined(span) if continues else span)
+        return merged
+
+
+def _changed_playbacks(events: DataFrame, gap_seconds: int) -> DataFrame:
+    """A stream of all playbacks of the viewings that have gained events."""
+    times = ("started_at", "ended_at")
+    spans = (
+        playback.event_spans(first_occurrences(events.where(playback.IS_PLAYBACK), "event_id"))
+        .withColumns({time: epoch_micros(time) for time in times})
+        .select("*", "last_event.*")
+        .select(*VIEWING, *Span._fields)
+    )
+    layout = ", ".join(f"{column} string" for column in (*VIEWING, "spans"))
+    viewings = spans.groupBy(*VIEWING).transformWithState(ViewingSpans(gap_seconds), layout, "Update", "None")
+    merged = viewings.select(*VIEWING, F.inline(F.from_json("spans", _SPANS)))
+    restored = {time: from_epoch_micros(time) for time in times} | {"last_event": F.struct(*Span._fields[-4:])}
+    return playback.describe_playbacks(merged.withColumns(restored))
 
 
 def stream_playback_sessions(
@@ -63,24 +110,25 @@ def stream_playback_sessions(
 ) -> DataFrame:
     """Keep a table of playbacks current on the event stream and return it.
 
-    New events are merged with the stored playbacks near them, which they supersede. So a late event
-    can extend a playback at either end or join two into one.
+    Spark's own session windows need a watermark, behind which events would be lost. Here each viewing's
+    playbacks stay in the state store, so an event however late can extend one at either end or join two.
     """
     store = SnapshotStore(spark, output_folder(spark, output_dir, "playbacks"))
-    events = with_event_date(stream_table(spark, data_dir, "movie_events", pace.source_options))
-    merge = partial(_merge_playbacks, store, gap_seconds)
-    commit_batches(events.where(playback.IS_PLAYBACK), store, "playbacks", merge, pace)
-    return playback.describe_playbacks(_current_playbacks(store).where("event_date = date(started_at)"))
+    changed = _changed_playbacks(stream_table(spark, data_dir, "movie_events", pace.source_options), gap_seconds)
+    commit_batches(changed, store, "playbacks", partial(Change.upsert, "playbacks", key=VIEWING), pace, stateful=True)
+    return store.read("playbacks")
 
 
-def _match_starts(store: SnapshotStore, within_seconds: int, batch: Batch) -> Change:
-    new = known = materialize(with_event_date(without_copies(batch.rows, *VIEWING, "event_type", "event_time")))
-    days = days_around(new, "event_time", within_seconds)
+def _match_starts(store: SnapshotStore, within_seconds: int, batch: DataFrame) -> Change:
+    new = known = materialize(with_event_date(without_copies(batch, *VIEWING, "event_type", "event_time")))
     if store.holds("starts_and_finishes"):
-        known = materialize(new.unionByName(_of_same_viewings(store.read("starts_and_finishes", days), new)))
+        ends = (f"date(timestampadd(SECOND, {margin}, event_time))" for margin in (-within_seconds, within_seconds))
+        days = distinct_days(new.selectExpr(f"explode(sequence({', '.join(ends)})) AS event_date"))
+        near = store.read("starts_and_finishes").where(on_days("event_date", days))
+        known = materialize(new.unionByName(lookup(near, new.select(*VIEWING).distinct(), VIEWING, "left_semi")))
     completions = playback.view_completions(known, within_seconds).withColumn("event_date", F.to_date("started_at"))
     appended = {"starts_and_finishes": new, "completions": completions}
-    return Change(append=appended, parts=dict.fromkeys(appended, days))
+    return Change(append=appended, writers=dict.fromkeys(appended, partitioned_by("event_date")))
 
 
 def stream_view_completions(
@@ -93,8 +141,8 @@ def stream_view_completions(
 ) -> DataFrame:
     """Match each start on the event stream with its finish; returns all starts, matched or not.
 
-    A batch matches the starts of its viewings again. More finishes can only make a match earlier,
-    so readers take each start's earliest.
+    A batch matches the starts of its viewings again, on the days around its own events. More finishes
+    can only make a match earlier, so readers take each start's earliest.
     """
     store = SnapshotStore(spark, output_folder(spark, output_dir, "completions"))
     events = stream_table(spark, data_dir, "movie_events", pace.source_options).where(f"{IS_START} OR {IS_FINISH}")

@@ -1,8 +1,8 @@
 """Streams that keep the stored metrics and cohorts current as new and late events arrive.
 
-The history is read once, into two summaries: each user's cohort and active days, in buckets of users,
-and a few sums per day. A batch opens the buckets of its own users, takes back what they had added to
-the sums, and adds what they do now. It never reads an earlier event.
+Spark's state store holds each user's active days, and who has started which movie on which day. The
+history is read once, to fill it and to make a few sums per day. For a user whose days change, a batch
+takes back what they had added to the sums and adds what they do now. It never reads an earlier event.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,57 +10,98 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.times import on_days, utc_now
 from tallyline.operators.joins import stack
-from tallyline.operators.versions import upsert
 from tallyline.operators.viewing import metrics, retention
 from tallyline.operators.viewing.events import IS_START, accepted_events, distinct_days
+from tallyline.plans.steps import output_store
 from tallyline.sources.event_codec import decode_messages
-from tallyline.sources.event_table import EventTable, find_event_table, read_events
+from tallyline.sources.event_table import ADDED_EVENTS, read_events, stored_events
 from tallyline.sources.metric_tables import MetricTables
 from tallyline.sources.scratch import materialize, materialize_together, output_folder, scratch_scope
-from tallyline.sources.snapshots import Change, Parts, SnapshotStore
+from tallyline.sources.snapshots import Change, SnapshotStore, partitioned_by
 from tallyline.sources.tables import Location
 from tallyline.sources.topic import stream_messages
-from tallyline.streaming.ingest import ingest_batch
-from tallyline.streaming.runner import CATCH_UP, STATE_BUCKETS, Batch, Pace, commit_batches, read_state
-from tallyline.streaming.windows import tally_viewers
+from tallyline.streaming.ingest import decode_batch, ingest_change, not_ingested
+from tallyline.streaming.runner import CATCH_UP, Pace, commit_batches, first_occurrences, stream_once
 
 _DAY_NUMBERS = range(retention.LAST_DAY_NUMBER + 1)
+_MOVIE = ["event_date", "movie_id"]
+_VIEWER = [*_MOVIE, "user_id"]
+_BY_DAY = dict.fromkeys(["earlier_viewers", "movie_tallies"], partitioned_by("event_date"))
 
 
-def _per_day(tallies: DataFrame) -> DataFrame:
-    figures = (name for name in tallies.columns if name != "event_date")
-    return tallies.groupBy("event_date").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures))
+def _summed(tallies: list[DataFrame], *keys: str) -> DataFrame:
+    rows = stack(tallies)
+    figures = (name for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures))
 
 
-def _summarise(store: SnapshotStore, events: DataFrame, buckets: int) -> tuple[DataFrame, Change]:
-    """By how much some new events change each day's sums, and the new ``viewers`` and ``day_sums``."""
-    arriving = materialize(retention.viewer_days(events))
-    parts = Parts.buckets(arriving, "user_id", buckets)
-    stored = read_state(store, "viewers", parts, arriving)
-    before = stored.join(arriving, "user_id", "left_semi")
-    after = materialize(retention.merged_viewer_days(before, arriving))
-    visits = [retention.visit_tallies(viewers, _DAY_NUMBERS, sign) for viewers, sign in ((before, -1), (after, 1))]
-    changes = materialize(_per_day(stack([*visits, metrics.view_tallies(events, ["event_date"])])))
-    replaced = {
-        "viewers": upsert(stored, after, ["user_id"]),
-        "day_sums": _per_day(changes.unionByName(read_state(store, "day_sums", None, changes))),
-    }
-    return changes, Change(replaced, parts={"viewers": parts})
+def _earlier_visits(viewers: DataFrame) -> DataFrame:
+    visits = viewers.withColumn("event_date", F.explode("active_days"))
+    return visits.selectExpr("user_id", "event_date", "event_date <=> cohort_date AS started")
+
+
+def _changed_users(state: SnapshotStore, events: DataFrame) -> DataFrame:
+    """A stream of the users with a new active day or day of a start: their ``visits``, and the ``former`` ones.
+
+    A visit passes the deduplication once, stamped with its batch's time, which a repeated batch keeps.
+    So the calendar bounds a user's list.
+    """
+    new = first_occurrences(events.selectExpr("user_id", "event_date", f"{IS_START} AS started"))
+    return (
+        stack([new.withColumn("arrived", F.current_timestamp()), stream_once(state, "earlier_visits")])
+        .groupBy("user_id")
+        .agg(F.expr("collect_list(struct(event_date, started, arrived)) AS visits"))
+        .selectExpr("visits", "filter(visits, visit -> NOT visit.arrived <=> current_timestamp()) AS former")
+        .where("size(former) < size(visits)")
+    )
+
+
+def _visit_changes(users: DataFrame) -> list[DataFrame]:
+    """The tallies that take back these users' former visits, and those that add their present ones."""
 
+    def tallies(visits: str, sign: int) -> DataFrame:
+        viewers = users.selectExpr(
+            f"array_min(filter({visits}, visit -> visit.started).event_date) AS cohort_date",
+            f"array_distinct({visits}.event_date) AS active_days",
+        )
+        return retention.visit_tallies(viewers, _DAY_NUMBERS, sign)
 
-def _refresh_metrics(store: SnapshotStore, tables: MetricTables, events: DataFrame, buckets: int) -> Change:
-    changes, summaries = _summarise(store, events, buckets)
+    return [tallies("former", -1), tallies("visits", 1)]
+
+
+def _start_metrics(tables: MetricTables, events: DataFrame) -> Change:
+    """Publish the metrics of the history, its empty days included, and summarise it for the stream."""
+    viewers, views = materialize_together(
+        retention.viewer_days(events), events.where(IS_START).groupBy(_VIEWER).agg(F.count("*").alias("views"))
+    )
+    tallies = [retention.visit_tallies(viewers, _DAY_NUMBERS), metrics.view_tallies(events, ["event_date"])]
+    sums, movies = materialize_together(
+        _summed(tallies, "event_date"), _summed([views.selectExpr(*_MOVIE, "1 AS viewers", "views")], *_MOVIE)
+    )
+    tables.publish(metrics.metric_rows(sums, metrics.rank_movies(movies, ["event_date"])), utc_now(), must_export=True)
+    summaries = {"earlier_visits": _earlier_visits(viewers), "earlier_viewers": views[_VIEWER], "day_sums": sums}
+    return Change(replace={**summaries, "movie_tallies": movies}, writers=_BY_DAY)
+
+
+def _refresh_metrics(state: SnapshotStore, tables: MetricTables, events: DataFrame, batch: DataFrame) -> Change:
+    tallies = [*_visit_changes(batch.where("kind = 'user'")), metrics.view_tallies(events, ["event_date"])]
+    changes = materialize(_summed(tallies, "event_date"))
     figures = ["events", *(f"retained_d{number}" for number in (0, *retention.RATE_DAY_NUMBERS))]
     days = distinct_days(changes.where(" OR ".join(f"{name} != 0" for name in figures)))
-    views, sums = materialize_together(
-        events.where(IS_START).groupBy("event_date", "movie_id", "user_id").agg(F.count("*").alias("views")),
-        summaries.replace["day_sums"].where(on_days("event_date", days)),
+    is_affected = on_days("event_date", days)
+
+    sighted = batch.where("kind = 'viewer'")[_VIEWER]
+    # The semi-join lets a small batch be broadcast, so that the history's viewers need no shuffle.
+    known = state.read("earlier_viewers").where(is_affected).join(sighted, _VIEWER, "left_semi")
+    new_viewers = sighted.where(is_affected).join(known, _VIEWER, "left_anti").selectExpr(*_MOVIE, "1 AS viewers")
+    sums, added = materialize_together(
+        _summed([changes, state.read("day_sums")], "event_date"),
+        _summed([new_viewers, events.where(IS_START).selectExpr(*_MOVIE, "1 AS views")], *_MOVIE),
     )
-    movies, remembered = tally_viewers(store, views, "event_date", Parts("event_date", frozenset(map(str, days))))
-    # The history also gives rows to the empty days within it.
-    rows = metrics.metric_rows(sums, metrics.rank_movies(movies, ["event_date"]), days if store.version else None)
+    movies = _summed([added, state.read("movie_tallies").where(is_affected)], *_MOVIE)
+    rows = metrics.metric_rows(sums, metrics.rank_movies(movies, ["event_date"]), days)
     tables.publish(rows, utc_now(), must_export=True)
-    return summaries | remembered
+    return Change({"day_sums": sums}, {"movie_tallies": added}, writers=_BY_DAY)
 
 
 def stream_refresh_metrics(
@@ -69,37 +110,49 @@ def stream_refresh_metrics(
     output_dir: str | None = None,
     *,
     topic: Location | None = None,
-    buckets: int = STATE_BUCKETS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the daily metrics, their history and their exports current on the topic; returns the metrics.
 
     Besides its own days, a batch corrects the retention of earlier stored days: where it shows their
     users coming back, and where a late first view moves a user from one cohort to another. The job
-    ingests the topic itself: into the data folder's event table, or else into one that continues its dump.
+    ingests the topic itself, into a table under ``output_dir`` that continues the data folder's events.
+    A message that these already include is not counted again.
     """
-    root = output_folder(spark, output_dir, "refresh-metrics")
-    tables, store = MetricTables(spark, root), SnapshotStore(spark, f"{root}/metric_stream")
-    if not (event_table := find_event_table(spark, data_dir)):
-        event_table = EventTable(spark, f"{root}/events")
-        event_table.continue_from(data_dir)
-    if not store.version:
+    store = output_store(spark, output_dir, "refresh-metrics", data_dir)
+    tables, state = MetricTables(spark, store.root), SnapshotStore(spark, f"{store.root}/metric_stream")
+    if not state.version:
+        store.commit(Change())
+        # This store keeps the events and the record of their messages as they are now: the history.
+        state = SnapshotStore(spark, state.root, store.root)
         with scratch_scope(spark):
-            store.commit(_refresh_metrics(store, tables, event_table.scan(), buckets))
+            state.commit(_start_metrics(tables, stored_events(state)))
+
+    messages = stream_messages(spark, data_dir, topic, pace.source_options)
+    events = accepted_events(decode_messages(messages.select("payload")))
+    branches = {
+        "message": messages,
+        "user": _changed_users(state, events),
+        "viewer": first_occurrences(events.where(IS_START)[_VIEWER]),
+    }
 
-    def refresh(batch: Batch) -> Change:
-        return _refresh_metrics(store, tables, ingest_batch(batch, event_table.path, f"{root}/quarantine"), buckets)
+    def refresh(batch: DataFrame) -> Change:
+        decoded = decode_batch(batch.where("kind = 'message'")[messages.columns])
+        store.commit(ingest_change(store, decoded, new_table=ADDED_EVENTS))
+        return _refresh_metrics(state, tables, accepted_events(not_ingested(state, decoded)), batch)
 
-    commit_batches(stream_messages(spark, data_dir, topic, pace.source_options), store, "day_sums", refresh, pace)
+    stream = stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in branches.items())
+    commit_batches(stream, state, "day_sums", refresh, pace, stateful=True)
     return tables.metrics().drop("computed_at")
 
 
-def _refresh_cohorts(store: SnapshotStore, tables: MetricTables, events: DataFrame, buckets: int) -> Change:
-    changes, summaries = _summarise(store, events, buckets)
+def _refresh_cohorts(tables: MetricTables, tallies: list[DataFrame], earlier_sums: list[DataFrame]) -> Change:
+    changes = materialize(_summed(tallies, "event_date"))
     days = distinct_days(changes.where(" OR ".join(f"retained_d{number} != 0" for number in _DAY_NUMBERS)))
-    cells = retention.cells_of(summaries.replace["day_sums"].where(on_days("event_date", days)), _DAY_NUMBERS)
+    sums = _summed([changes, *earlier_sums], "event_date")
+    cells = retention.cells_of(sums.where(on_days("event_date", days)), _DAY_NUMBERS)
     tables.replace_cohorts(cells, on_days("cohort_date", days), utc_now())
-    return summaries
+    return Change({"day_sums": sums})
 
 
 def stream_refresh_cohorts(
@@ -108,7 +161,6 @@ def stream_refresh_cohorts(
     output_dir: str | None = None,
     *,
     topic: Location | None = None,
-    buckets: int = STATE_BUCKETS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the retention matrix current on the topic; returns the cells that readers see.
@@ -116,14 +168,17 @@ def stream_refresh_cohorts(
     A cell that loses its last user gets a version without users, which hides it.
     """
     root = output_folder(spark, output_dir, "refresh-cohorts")
-    tables, store = MetricTables(spark, root), SnapshotStore(spark, f"{root}/cohort_stream")
-    if not store.version:
+    tables, state = MetricTables(spark, root), SnapshotStore(spark, f"{root}/cohort_stream")
+    if not state.version:
         with scratch_scope(spark):
-            store.commit(_refresh_cohorts(store, tables, read_events(spark, data_dir), buckets))
+            viewers = materialize(retention.viewer_days(read_events(spark, data_dir)))
+            start = _refresh_cohorts(tables, [retention.visit_tallies(viewers, _DAY_NUMBERS)], [])
+            state.commit(start | Change({"earlier_visits": _earlier_visits(viewers)}))
 
-    def refresh(batch: Batch) -> Change:
-        events = materialize(accepted_events(decode_messages(batch.rows.select("payload"))))
-        return _refresh_cohorts(store, tables, events, buckets)
+    def refresh(users: DataFrame) -> Change:
+        return _refresh_cohorts(tables, _visit_changes(users), [state.read("day_sums")])
 
-    commit_batches(stream_messages(spark, data_dir, topic, pace.source_options), store, "day_sums", refresh, pace)
+    payloads = stream_messages(spark, data_dir, topic, pace.source_options).select("payload")
+    users = _changed_users(state, accepted_events(decode_messages(payloads)))
+    commit_batches(users, state, "day_sums", refresh, pace, stateful=True)
     return tables.newest_cohorts().drop("computed_at")

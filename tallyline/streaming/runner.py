@@ -1,19 +1,29 @@
 """Running a function over the micro-batches of a stream, so that a repeated batch does no harm."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import NamedTuple
+from threading import Lock
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.sources.scratch import materialize_measured, scratch_scope
-from tallyline.sources.snapshots import Change, Parts, SnapshotStore
+from tallyline.session import ship_with_tasks
+from tallyline.sources.scratch import materialize, materialize_measured, scratch_scope
+from tallyline.sources.snapshots import Change, SnapshotStore
 from tallyline.sources.tables import empty_table
 
-# Keyed state lies in so many buckets, of which a batch opens and rewrites only those with its keys.
-# A large table needs more: many times as many as a batch has keys.
-STATE_BUCKETS = 32
+ship_with_tasks(__name__)
+
+# State lies on the executors' disks, and a batch uploads only what it has changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -35,85 +45,116 @@ class Pace:
 CATCH_UP = Pace()
 
 
-class Batch(NamedTuple):
-    """One micro-batch. After a stop, Spark may deliver it again with the same rows and number."""
-
-    rows: DataFrame
-    stream_id: str
-    number: int
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so those that are unset are set only for that moment."""
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
-    @property
-    def load(self) -> str:
-        """A name for its output that no other batch of any stream has."""
-        return f"{self.stream_id}-{self.number}"
 
+def run_batches(
+    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str, int], object], pace: Pace = CATCH_UP
+) -> None:
+    """Call ``handle`` with the rows of every batch, the stream's id and the batch's number.
 
-def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[Batch], object], pace: Pace = CATCH_UP) -> None:
-    """Call ``handle`` with every batch. Getting a batch twice must do no harm."""
+    The rows of an aggregation are those that the batch has changed. After a stop, a batch may come again.
+    """
     spark = stream.sparkSession
 
     def handle_batch(rows: DataFrame, number: int) -> None:
         with scratch_scope(spark):
-            handle(Batch(rows, spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+            handle(rows, spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle_batch)
-    writer.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
-
-
-def _commit_in_order(
-    batch: Batch, store: SnapshotStore, table: str, change_for: Callable[[Batch], Change], order: str
-) -> None:
-    reached = store.mark(f"{table} {order}")
-    is_late = "false" if reached is None else f"{order} <= {reached}"
-    rows, measured = materialize_measured(batch.rows, late=f"count_if({is_late})", last=f"max({order})")
-    change, marks = change_for(batch._replace(rows=rows.where(f"NOT {is_late}"))), {batch.stream_id: batch.number}
-    if measured["last"] is not None and (reached is None or measured["last"] > reached):
-        marks[f"{table} {order}"] = measured["last"]
-    store.commit(change | Change(append={f"late_for_{table}": rows.where(is_late)} if measured["late"] else {}), marks)
-    if measured["late"]:
-        raise ValueError(
-            f"{measured['late']} rows arrived after {order} {reached} had been applied. They are set aside in "
-            f"late_for_{table}; start the stream again to go on without them."
-        )
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
+    with _state_settings(spark):
+        query = writer.option("checkpointLocation", checkpoint).start()
+    query.awaitTermination()
 
 
 def commit_batches(
     stream: DataFrame,
     store: SnapshotStore,
-    table: str,
-    change_for: Callable[[Batch], Change],
+    name: str,
+    change_for: Callable[[DataFrame], Change],
     pace: Pace = CATCH_UP,
     *,
-    in_order_of: str | None = None,
+    stateful: bool = False,
+    checkpoint: str | None = None,
 ) -> None:
-    """Keep ``table`` current with one change per batch, each committed exactly once.
+    """Commit one change per batch, each exactly once. A stream without any batch commits that for no rows.
 
-    If batches must come ``in_order_of`` a column, a row that is overtaken is never applied: it goes to
-    ``late_for_<table>``, and the run ends with an error once the rest of its batch is committed.
-    A stream without any batch still creates the table.
+    The rows of a ``stateful`` stream are computed once, also in a repeated batch, as that is what moves the
+    state on. If a change appends to ``late_for_<name>``, the run ends with an error once it is committed.
     """
 
-    def commit(batch: Batch) -> None:
-        applied = store.mark(batch.stream_id)
-        if applied is not None and batch.number <= applied:
+    def commit(rows: DataFrame, stream_id: str, number: int) -> None:
+        if stateful:
+            rows = materialize(rows, reader=store.spark)
+        if number <= store.marks.get(stream_id, -1):
             return
-        if in_order_of:
-            _commit_in_order(batch, store, table, change_for, in_order_of)
-        else:
-            store.commit(change_for(batch), {batch.stream_id: batch.number})
+        change = change_for(rows)
+        store.commit(change | Change(marks={stream_id: number, name: 1}))
+        if late := change.append.get(f"late_for_{name}"):
+            count, reached = late.selectExpr("count(*)", "max(overtaken_by)").first()
+            raise ValueError(
+                f"{count} rows arrived after {reached} had been applied. They are set aside in "
+                f"late_for_{name}; start the stream again to go on without them."
+            )
+
+    run_batches(stream, checkpoint or f"{store.root}/checkpoints/{name}", commit, pace)
+    if name not in store.marks:
+        with scratch_scope(store.spark):
+            store.commit(change_for(empty_table(store.spark, stream.schema)) | Change(marks={name: 1}))
+
+
+def set_late_aside(
+    rows: DataFrame, store: SnapshotStore, name: str, order: str, lanes: Mapping[str, str]
+) -> tuple[DataFrame, Change]:
+    """The rows of a batch that no earlier one has overtaken by ``order``, and the change that records the rest.
+
+    ``lanes`` maps each mark of how far the order has got to the SQL condition for the rows that it concerns.
+    """
+    overtaken = [
+        f"IF({concerns} AND {order} <= {store.marks[mark]}, '{order} {store.marks[mark]}', NULL)"
+        for mark, concerns in lanes.items()
+        if mark in store.marks
+    ]
+    rows = rows.withColumn("overtaken_by", F.coalesce(*map(F.expr, [*overtaken, "string(NULL)"])))
+    rows, measured = materialize_measured(rows, late="count(overtaken_by)", last=f"max({order})")
+    last = measured["last"]
+    return rows.where("overtaken_by IS NULL").drop("overtaken_by"), Change(
+        append={f"late_for_{name}": rows.where("overtaken_by IS NOT NULL")} if measured["late"] else {},
+        marks={mark: max(last, store.marks.get(mark, last)) for mark in lanes if last is not None},
+    )
+
+
+def first_occurrences(stream: DataFrame, *key: str) -> DataFrame:
+    """The first row that ever arrives for each ``key``, by default all columns.
+
+    Streaming deduplication has no map-side step, so equal rows are merged per Arrow batch beforehand.
+    That keeps a very frequent one from flooding its task.
+    """
+
+    def merge_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    run_batches(stream, f"{store.root}/checkpoints/{table}", commit, pace)
-    if not store.holds(table):
-        store.commit(change_for(Batch(empty_table(stream.sparkSession, stream.schema), "empty", 0)))
+    return stream.mapInArrow(merge_equal, stream.schema).dropDuplicates(list(key or stream.columns))
 
 
-def days_around(rows: DataFrame, time: str, seconds: int) -> Parts:
-    """The parts of a table stored by ``event_date`` that lie within some seconds of these rows' times."""
-    first, last = (f"CAST(timestampadd(SECOND, {margin}, {time}) AS date)" for margin in (-seconds, seconds))
-    return Parts.of(rows.select(F.expr(f"explode(sequence({first}, {last})) AS event_date")), "event_date")
+def read_state(store: SnapshotStore, name: str, like: DataFrame) -> DataFrame:
+    """A stream's own table; before its first batch, no rows with the columns of ``like``."""
+    return store.read(name) if store.holds(name) else empty_table(store.spark, like.schema)
 
 
-def read_state(store: SnapshotStore, name: str, parts: Parts | None, like: DataFrame) -> DataFrame:
-    """Some parts of a stream's own table; before its first batch, no rows with the columns of ``like``."""
-    return store.read(name, parts) if store.holds(name) else empty_table(like.sparkSession, like.schema)
+def stream_once(store: SnapshotStore, name: str) -> DataFrame:
+    """A table that never changes, as a stream: its rows come with the first batch, to fill the state."""
+    return store.spark.readStream.schema(store.read(name).schema).parquet(store.base_path(name))

@@ -1,221 +1,130 @@
 """Streams over the services' requests and logs.
 
-Batches must arrive in order; rows within one need not. A row that comes too late is set aside and reported.
+Batches must arrive in order; rows within one need not. A request that already has an outcome, from a
+batch job or a stream, is skipped. Any other row that comes too late is set aside and reported.
+
+An order ties a user to several products and a promo code, so no one key could hold its state. These
+streams decide a batch against the stored tables, and append only the rows that it adds or changes.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators.flights.bookings import (
-    SEAT_OPERATIONS,
-    FlightTables,
-    booking_id,
-    decide_seat_requests,
-    flight_change,
-    with_current_seats,
-)
-from tallyline.operators.joins import lookup, stack
+from tallyline.operators.flights.bookings import SEAT_OPERATIONS
 from tallyline.operators.logs import failures
 from tallyline.operators.logs.parsing import log_entries
-from tallyline.operators.shop.backlog import ShopTables
 from tallyline.operators.shop.carts import ORDER_OPERATIONS
-from tallyline.operators.shop.catalog import catalog_change
-from tallyline.operators.shop.effects import shop_change
-from tallyline.operators.shop.guards import COOLDOWN, OPEN_STATUSES
-from tallyline.operators.shop.orders import decide_orders
-from tallyline.operators.versions import latest_version, upsert
-from tallyline.schemas import TABLES
-from tallyline.session import run_together
-from tallyline.sources.scratch import materialize, output_folder
-from tallyline.sources.snapshots import Change, Parts, SnapshotStore
-from tallyline.sources.tables import empty_table, stream_table
-from tallyline.streaming.runner import CATCH_UP, STATE_BUCKETS, Batch, Pace, commit_batches
+from tallyline.operators.shop.guards import COOLDOWN
+from tallyline.plans import requests
+from tallyline.plans.logs.alerts import alert_change
+from tallyline.plans.requests import STREAM, WRITE_OPERATIONS
+from tallyline.plans.steps import output_store
+from tallyline.sources.scratch import output_folder
+from tallyline.sources.snapshots import Change, SnapshotStore
+from tallyline.sources.tables import read_requests, stream_table
+from tallyline.streaming.runner import CATCH_UP, Pace, commit_batches, set_late_aside
+
+_MIXED_OUTCOME = ("seq", "operation", "decided_by", "outcome", "total_amount", "seats_left")
 
 
-def _stream_requests(spark: SparkSession, data_dir: str, pace: Pace, *operations: str) -> DataFrame:
-    requests = stream_table(spark, data_dir, "api_requests", pace.source_options)
-    return requests.where(requests.operation.isin(*operations))
+def _follow_requests(
+    store: SnapshotStore, data_dir: str, name: str, operations: Sequence[str], pace: Pace, cooldown: timedelta = COOLDOWN
+) -> DataFrame:
+    """Apply the requests of some operations as they arrive; returns the stored outcomes of these operations."""
+    lanes = {requests.seq_mark(operation): f"operation = '{operation}'" for operation in operations}
 
+    def change_for(batch: DataFrame) -> Change:
+        due, progress = set_late_aside(requests.undecided(store, batch), store, name, "seq", lanes)
+        if all(map(store.holds, requests.outcome_tables(operations))) and due.isEmpty():
+            return progress
+        return requests.request_change(store, due, operations, STREAM, cooldown) | progress
 
-def _edit_catalog(store: SnapshotStore, buckets: int, batch: Batch) -> Change:
-    parts = Parts.buckets(batch.rows.selectExpr("lower(target_id) AS id"), "id", buckets)
-    return catalog_change(store.read("products", parts), batch.rows) | Change(parts={"products": parts})
+    stream = stream_table(store.spark, data_dir, "api_requests", pace.source_options)
+    commit_batches(stream.where(F.col("operation").isin(*operations)), store, name, change_for, pace)
+    return requests.stored_outcomes(store, operations)
 
 
 def stream_catalog_changes(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    buckets: int = STATE_BUCKETS,
-    pace: Pace = CATCH_UP,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Merge a stream of product patches and archive requests into a stored catalog and return it.
 
     Invalid requests and those for unknown products go to ``catalog_rejects``.
     """
-    store = SnapshotStore(spark, output_folder(spark, output_dir, "catalog-stream"), data_dir)
-    requests = _stream_requests(spark, data_dir, pace, "UPDATE_PRODUCT", "ARCHIVE_PRODUCT")
-    commit_batches(requests, store, "catalog_outcomes", partial(_edit_catalog, store, buckets), pace, in_order_of="seq")
+    store = output_store(spark, output_dir, "catalog-stream", data_dir)
+    _follow_requests(store, data_dir, "catalog_outcomes", ["UPDATE_PRODUCT", "ARCHIVE_PRODUCT"], pace)
     return store.read("products")
 
 
-def _shop_for(store: SnapshotStore, requests: DataFrame, cooldown: timedelta, buckets: int) -> ShopTables:
-    """What some requests can meet: the orders and products named, their users' open orders, recent operations."""
-    named = requests.selectExpr("lower(target_id) AS id", "lower(target_id) AS order_id", "lower(user_id) AS user_id")
-    by_id = Parts.buckets(named, "id", buckets)
-    targets = store.read("shop_orders", by_id).join(named.select("id").distinct(), "id", "left_semi")
-    still_open = store.read("shop_orders").where(F.col("status").isin(*OPEN_STATUSES))
-    blocking = lookup(still_open, named.select("user_id").distinct(), "user_id", "left_semi")
-    lines = store.read("order_items", Parts.buckets(named, "order_id", buckets))
-    lines = materialize(lookup(lines, named.select("order_id").distinct(), "order_id", "left_semi"))
-    in_play = lines.selectExpr("product_id AS id").union(
-        requests.selectExpr("explode(transform(cart, line -> lower(line.product_id)))")
-    )
-    cooling_since = requests.select(F.min("requested_at") - F.lit(cooldown)).scalar()
-    return ShopTables(
-        store.read("products", Parts.buckets(in_play, "id", buckets)),
-        store.read("promo_codes"),
-        materialize(targets.unionByName(blocking).distinct()),
-        lines,
-        store.read("user_operations").where(F.col("created_at") > cooling_since),
-    )
-
-
-def _admit_orders(store: SnapshotStore, cooldown: timedelta, buckets: int, batch: Batch) -> Change:
-    """Decide a batch, and rewrite only the buckets of the rows that it changes."""
-    decisions = decide_orders(_shop_for(store, batch.rows, cooldown, buckets), batch.rows, cooldown=cooldown)
-    accepted = decisions.outcomes.where("outcome = 'OK'")
-    changed_keys = {
-        "products": decisions.movements.selectExpr("product_id AS id"),
-        "promo_codes": decisions.promo_uses.selectExpr("promo_id AS id"),
-        "shop_orders": accepted.selectExpr("order_id AS id"),
-        "order_items": accepted.select("order_id"),
-    }
-    finding = [partial(Parts.buckets, keys, keys.columns[0], buckets) for keys in changed_keys.values()]
-    parts = dict(zip(changed_keys, run_together(accepted.sparkSession, finding)))
-    touched = ShopTables.read(lambda name: store.read(name, parts.get(name)))
-    return shop_change(touched, decisions) | Change(parts=parts)
-
-
 def stream_order_admission(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
     cooldown: timedelta = COOLDOWN,
-    buckets: int = STATE_BUCKETS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Admit, amend and cancel orders on a stream of requests; returns the outcome of each.
 
     Every batch commits its outcomes together with the shop's five tables, from which the next one starts.
     """
-    store = SnapshotStore(spark, output_folder(spark, output_dir, "order-stream"), data_dir)
-    requests = _stream_requests(spark, data_dir, pace, *ORDER_OPERATIONS)
-    admit = partial(_admit_orders, store, cooldown, buckets)
-    commit_batches(requests, store, "order_outcomes", admit, pace, in_order_of="seq")
-    shown = ("seq", "operation", "outcome", "order_id", "discount_amount", "total_amount")
-    return store.read("order_outcomes").select(*shown)
-
-
-def _answer_commands(store: SnapshotStore, buckets: int, batch: Batch) -> Change:
-    parts = {
-        "flights": Parts.buckets(batch.rows.selectExpr("flight_id AS id"), "id", buckets),
-        "ledger_reservations": Parts.buckets(batch.rows.selectExpr("target_id AS booking_id"), "booking_id", buckets),
-    }
-    flights, key = store.read("flights", parts["flights"]), ["flight_id", "booking_id"]
-    reservations = (
-        store.read("ledger_reservations", parts["ledger_reservations"])
-        if store.holds("ledger_reservations")
-        else store.read("seat_reservations").select(*key, "seat_count", "status")
-    )
-    tables = FlightTables(flights, reservations, empty_table(flights.sparkSession, TABLES["bookings"]))
-    outcomes = decide_seat_requests(tables, batch.rows, per_flight=True)
-    changes = outcomes.where("outcome IN ('RESERVED', 'RELEASED')").selectExpr(
-        *key, "seq", "coalesce(seats_taken, seats_released) AS seat_count", "reservation_status AS status"
-    )
-    current = {
-        "flights": with_current_seats(flights, outcomes),
-        "ledger_reservations": upsert(reservations, latest_version(changes, key, ["seq"]).drop("seq"), key),
-    }
-    return Change(current, {"seat_ledger": outcomes.drop("total_price", "passenger")}, parts)
-
-
-def stream_seat_ledger(
+    store = output_store(spark, output_dir, "order-stream", data_dir)
+    outcomes = _follow_requests(store, data_dir, "order_outcomes", ORDER_OPERATIONS, pace, cooldown)
+    return outcomes.select("seq", "operation", "outcome", "order_id", "discount_amount", "total_amount")
+
+
+def stream_booking_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Book, cancel, reserve and release on a stream of requests; returns the outcome of each.
+
+    Every batch commits its outcomes together with the flights, reservations and bookings, so searches,
+    lookups and audits can read the output folder at any time.
+    """
+    store = output_store(spark, output_dir, "booking-stream", data_dir)
+    outcomes = _follow_requests(store, data_dir, "seat_outcomes", SEAT_OPERATIONS, pace)
+    return outcomes.select("seq", "operation", "outcome", "booking_id", "total_price", "seats_left")
+
+
+def stream_write_requests(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
-    buckets: int = STATE_BUCKETS,
+    cooldown: timedelta = COOLDOWN,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Answer a stream of reserve and release commands from each flight's own ledger; returns the answers.
+    """Keep all eight tables of the shop and the airline current on their requests; returns the outcomes.
 
-    The seats left and the reservations are kept current beside the answers, which no batch reads again.
+    It continues from whatever batch jobs have written to either folder, and may be delivered their requests again.
     """
-    store = SnapshotStore(spark, output_folder(spark, output_dir, "seat-ledger"), data_dir)
-    commands = _stream_requests(spark, data_dir, pace, "RESERVE_SEATS", "RELEASE_SEATS")
-    commit_batches(commands, store, "seat_ledger", partial(_answer_commands, store, buckets), pace, in_order_of="seq")
-    return store.read("seat_ledger").select("seq", "operation", "flight_id", "outcome", "seats_left")
-
-
-def _reservation_offset(store: SnapshotStore, requests: DataFrame) -> DataFrame:
-    """What turns a ``seq`` into an unused reservation id, as one row. The first request fixes it for good."""
-    if store.holds("reservation_offset") and not store.read("reservation_offset").dropna().isEmpty():
-        return store.read("reservation_offset")
-    last_id = store.read("seat_reservations").selectExpr("coalesce(max(id), 0)").scalar()
-    return materialize(requests.agg(F.min("seq").alias("seq")).select((last_id + 1 - F.col("seq")).alias("id_offset")))
-
-
-def _book_flights(store: SnapshotStore, buckets: int, batch: Batch) -> Change:
-    """Decide a batch from the buckets of its bookings, and of the flights that it names or they hold seats on."""
-    named = batch.rows.select(booking_id()).distinct()
-    parts = {
-        "bookings": Parts.buckets(named.toDF("id"), "id", buckets),
-        "seat_reservations": Parts.buckets(named, "booking_id", buckets),
-    }
-    held = store.read("seat_reservations", parts["seat_reservations"]).join(named, "booking_id", "left_semi")
-    in_play = batch.rows.select("flight_id").union(held.select("flight_id"))
-    parts["flights"] = Parts.buckets(in_play.toDF("id"), "id", buckets)
-
-    tables = FlightTables.read(lambda name: store.read(name, parts[name]))
-    offset = _reservation_offset(store, batch.rows)
-    change = flight_change(tables, decide_seat_requests(tables, batch.rows), offset.first().id_offset)
-    return change | Change(replace={"reservation_offset": offset}, parts=parts)
+    store = output_store(spark, output_dir, "request-stream", data_dir)
+    return _follow_requests(store, data_dir, "write_requests", WRITE_OPERATIONS, pace, cooldown)[_MIXED_OUTCOME]
 
 
-def stream_booking_requests(
+def backfill_then_stream(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
-    buckets: int = STATE_BUCKETS,
+    cut: int | None = None,
+    cooldown: timedelta = COOLDOWN,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Book, cancel, reserve and release on a stream of requests; returns the outcome of each.
+    """Go live: apply the write requests up to the seq ``cut`` in one batch run, then ``stream_write_requests``.
 
-    Every batch commits its outcomes together with the flights, reservations and bookings, so searches,
-    lookups and audits can read the output folder at any time. No other job may add reservations there.
+    By default the cut lies midway between the first and the last request. ``decided_by`` tells which of the
+    two runs decided a request; nothing else depends on the cut.
     """
-    store = SnapshotStore(spark, output_folder(spark, output_dir, "booking-stream"), data_dir)
-    requests = _stream_requests(spark, data_dir, pace, *SEAT_OPERATIONS)
-    commit_batches(requests, store, "seat_outcomes", partial(_book_flights, store, buckets), pace, in_order_of="seq")
-    return store.read("seat_outcomes").select("seq", "operation", "outcome", "booking_id", "total_price", "seats_left")
-
-
-def _find_alerts(store: SnapshotStore, size: int, threshold: int, batch: Batch) -> Change:
-    calls = materialize(failures.counted_calls(log_entries(batch.rows)))
-    earlier = [store.read("recent_calls"), store.read("last_alerts")] if store.holds("alerts") else []
-    alerts = materialize(failures.failure_alerts(calls, size, threshold, *earlier))
-    remembered = {
-        "recent_calls": failures.recent_calls(stack([calls, *earlier[:1]]), size),
-        "last_alerts": latest_version(stack([alerts, *earlier[1:]]), ["instance_id"], ["line_id"]),
-    }
-    return Change(remembered, {"alerts": alerts})
+    if cut is None:
+        first, last = read_requests(spark, data_dir, *WRITE_OPERATIONS).agg(F.min("seq"), F.max("seq")).first()
+        cut = None if first is None else (first + last) // 2
+    store = output_store(spark, output_dir, "go-live", data_dir)
+    requests.apply_backlog(store, WRITE_OPERATIONS, cooldown, cut)
+    return stream_write_requests(spark, data_dir, store.root, cooldown=cooldown, pace=pace)
 
 
 def stream_failure_alerts(
@@ -229,6 +138,10 @@ def stream_failure_alerts(
 ) -> DataFrame:
     """Raise an alert when ``threshold`` of a server's last ``size`` calls have failed, and clear it after."""
     store = SnapshotStore(spark, output_folder(spark, output_dir, "failure-alerts"))
-    lines = stream_table(spark, data_dir, "access_log", pace.source_options)
-    commit_batches(lines, store, "alerts", partial(_find_alerts, store, size, threshold), pace, in_order_of="line_id")
+
+    def change_for(batch: DataFrame) -> Change:
+        lines, progress = set_late_aside(batch, store, "alerts", "line_id", {"last line_id": "true"})
+        return alert_change(store, "alerts", log_entries(lines), size, threshold) | progress
+
+    commit_batches(stream_table(spark, data_dir, "access_log", pace.source_options), store, "alerts", change_for, pace)
     return store.read("alerts")

@@ -1,40 +1,19 @@
-"""Streams that count viewing events in time windows."""
+"""Streams that count viewing events in time windows, by Spark's streaming aggregation."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.times import epoch_seconds, from_epoch_seconds
-from tallyline.operators.joins import lookup
-from tallyline.operators.versions import latest_version
+from tallyline.operators.versions import upsert
 from tallyline.operators.viewing.events import IS_FINISH, IS_START
 from tallyline.operators.viewing.metrics import TOP_MOVIES, rank_movies
-from tallyline.sources.scratch import materialize, output_folder
-from tallyline.sources.snapshots import Change, Parts, SnapshotStore
+from tallyline.sources.scratch import output_folder
+from tallyline.sources.snapshots import Change, SnapshotStore
 from tallyline.sources.tables import stream_table
-from tallyline.streaming.runner import CATCH_UP, Batch, Pace, commit_batches, read_state
+from tallyline.streaming.runner import CATCH_UP, Pace, commit_batches, first_occurrences, read_state
 
-TREND_WINDOW_HOURS = 24
-TREND_SLIDE_HOURS = 6
-
-
-def _count_hours(store: SnapshotStore, batch: Batch) -> Change:
-    hours = batch.rows.withColumn("hour", F.floor(epoch_seconds("event_time") / 3600))
-    counts = materialize(
-        hours.groupBy(from_epoch_seconds("hour * 3600").alias("hour_start"), "device_type").agg(
-            F.count("*").alias("events"),
-            F.expr(f"count_if({IS_START}) AS starts"),
-            F.expr(f"count_if({IS_FINISH}) AS finishes"),
-        )
-    )
-    days = Parts.of(counts, "CAST(hour_start AS date)")
-    totals = (
-        counts.unionByName(read_state(store, "hourly_activity", days, counts))
-        .groupBy("hour_start", "device_type")
-        .agg(*(F.sum(name).alias(name) for name in ("events", "starts", "finishes")))
-    )
-    return Change(replace={"hourly_activity": totals}, parts={"hourly_activity": days})
+TREND_WINDOW, TREND_SLIDE = "24 hours", "6 hours"
 
 
 def stream_hourly_activity(
@@ -42,52 +21,30 @@ def stream_hourly_activity(
 ) -> DataFrame:
     """Keep live counts of events, starts and finishes per hour and device, for monitoring; returns them.
 
-    A batch adds its counts to those stored for its days, so an event counts however late it comes.
+    No hour is ever closed, so an event counts however late it comes.
     """
-    store = SnapshotStore(spark, output_folder(spark, output_dir, "hourly-activity"))
-    events = stream_table(spark, data_dir, "movie_events", pace.source_options)
-    commit_batches(events, store, "hourly_activity", partial(_count_hours, store), pace)
-    return store.read("hourly_activity")
-
-
-def tally_viewers(store: SnapshotStore, views: DataFrame, period: str, days: Parts) -> tuple[DataFrame, Change]:
-    """Add new ``views`` per ``period``, movie and user to the stored ones; viewers seen before count no more.
-
-    Returns the ``viewers`` and ``views`` per movie of all periods on these ``days``, and the change that
-    remembers the new ones. Only those days are opened, and the stored viewers need no shuffle if the
-    batch is small enough to be broadcast.
-    """
-    viewer = [period, "movie_id", "user_id"]
-    viewers_table, tallies_table = f"viewers_by_{period}", f"movies_by_{period}"
-
-    def per_movie(tallies: DataFrame) -> DataFrame:
-        return tallies.groupBy(period, "movie_id").agg(*(F.sum(name).alias(name) for name in ("viewers", "views")))
-
-    known = read_state(store, viewers_table, days, views.select(viewer)).join(views, viewer, "left_semi")
-    views = materialize(views.join(known.withColumn("viewers", F.lit(0)), viewer, "left").fillna({"viewers": 1}))
-    added = {viewers_table: views.where("viewers = 1").select(viewer), tallies_table: per_movie(views)}
-    totals = per_movie(read_state(store, tallies_table, days, added[tallies_table]).unionByName(added[tallies_table]))
-    return totals, Change(append=added, parts=dict.fromkeys(added, days))
-
-
-def _views_per_window(starts: DataFrame) -> DataFrame:
-    """How often each user started each movie in each sliding window. Starts are counted per slide first."""
-    slide = TREND_SLIDE_HOURS * 3600
-    slides = starts.groupBy(F.floor(epoch_seconds("event_time") / slide).alias("slide"), "movie_id", "user_id").count()
-    return (
-        slides.withColumn("back", F.expr(f"explode(sequence(0, {TREND_WINDOW_HOURS // TREND_SLIDE_HOURS - 1}))"))
-        .groupBy(from_epoch_seconds(f"(slide - back) * {slide}").alias("window_start"), "movie_id", "user_id")
-        .agg(F.sum("count").alias("views"))
+    store, table = SnapshotStore(spark, output_folder(spark, output_dir, "hourly-activity")), "hourly_activity"
+    counts = (
+        stream_table(spark, data_dir, "movie_events", pace.source_options)
+        .withColumn("hour_start", F.window("event_time", "1 hour").start)
+        .groupBy("hour_start", "device_type")
+        .agg(
+            F.count("*").alias("events"),
+            F.expr(f"count_if({IS_START}) AS starts"),
+            F.expr(f"count_if({IS_FINISH}) AS finishes"),
+        )
     )
+    store_counts = partial(Change.upsert, table, key=["hour_start", "device_type"])
+    commit_batches(counts, store, table, store_counts, pace, stateful=True)
+    return store.read(table)
 
 
-def _rank_windows(store: SnapshotStore, k: int, batch: Batch) -> Change:
-    views = materialize(_views_per_window(batch.rows))
-    days = Parts.of(views, "CAST(window_start AS date)")
-    totals, remembered = tally_viewers(store, views, "window_start", days)
-    touched = lookup(totals, views.select("window_start").distinct(), "window_start", "left_semi")
-    ranking = rank_movies(touched, ["window_start"], k).withColumn("version", F.lit(store.version))
-    return remembered | Change(append={"trending": ranking}, parts={"trending": days})
+def _rank_windows(store: SnapshotStore, k: int, changed: DataFrame) -> Change:
+    """Tallies only rise, so a window's new leaders are among its old ones and the movies that have changed."""
+    leaders = read_state(store, "trending", changed).drop("movie_rank")
+    leaders = leaders.join(changed.select("window_start").distinct(), "window_start", "left_semi")
+    ranking = rank_movies(upsert(leaders, changed, ["window_start", "movie_id"]), ["window_start"], k)
+    return Change.upsert("trending", ranking, ["window_start"]) | Change(marks={"trending movies": k})
 
 
 def stream_trending_movies(
@@ -95,10 +52,19 @@ def stream_trending_movies(
 ) -> DataFrame:
     """Keep the top movies of every sliding 24-hour window current on the event stream; returns the rankings.
 
-    A batch adds its views, and the viewers not seen in that window before, to per-movie tallies, and
-    ranks the windows that it touched again from those.
+    Every start counts as a view, and a user's first one of a movie in a window also as a viewer.
     """
     store = SnapshotStore(spark, output_folder(spark, output_dir, "trending"))
+    if store.marks.get("trending movies", k) != k:
+        raise ValueError(f"the rankings in {store.root} have {store.marks['trending movies']} places, not {k}")
     starts = stream_table(spark, data_dir, "movie_events", pace.source_options).where(IS_START)
-    commit_batches(starts, store, "trending", partial(_rank_windows, store, k), pace)
-    return latest_version(store.read("trending"), ["window_start", "movie_rank"], ["version"]).drop("version")
+    window_start = F.window("event_time", TREND_WINDOW, TREND_SLIDE).start.alias("window_start")
+    views = starts.select(window_start, "movie_id", "user_id")
+    tallies = (
+        views.withColumn("is_viewer", F.lit(False))
+        .unionByName(first_occurrences(views).withColumn("is_viewer", F.lit(True)))
+        .groupBy("window_start", "movie_id")
+        .agg(F.expr("count_if(is_viewer) AS viewers"), F.expr("count_if(NOT is_viewer) AS views"))
+    )
+    commit_batches(tallies, store, "trending", partial(_rank_windows, store, k), pace, stateful=True)
+    return store.read("trending")

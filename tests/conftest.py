@@ -2,11 +2,18 @@
 
 import logging
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from tallyline.operators.ledger import BLOCK_STEPS_SETTING
 from tallyline.session import build_session
+from tallyline.sources.scratch import scratch_scope
+from tallyline.streaming import runner
+from tallyline.streaming.runner import Pace
+from tests.support import add_file, make_data
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +21,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.log.level": "ERROR",
         # A zone with daylight saving, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "America/New_York",
@@ -43,7 +51,9 @@ def large_sample_dir() -> str:
 def many_blocks(spark):
     """Keeps Spark from merging small partitions, so that little data takes the same course as much."""
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set(BLOCK_STEPS_SETTING, "20")
     yield
+    spark.conf.unset(BLOCK_STEPS_SETTING)
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
@@ -66,3 +76,29 @@ def sent_to_python(spark, monkeypatch) -> set[str]:
 
     monkeypatch.setattr(frame, "mapInArrow", watched)
     return columns
+
+
+@pytest.fixture
+def feed(spark, tmp_path, monkeypatch):
+    """Run a job on three batches. The second is cut off after its writes, so that it is delivered again."""
+
+    def run(job, streamed: str, **tables):
+        rows = tables.pop(streamed)
+        third = -(-len(rows) // 3)
+        data_dir = make_data(tmp_path / "data", **tables, **{streamed: rows[:third]})
+        job(spark, data_dir, tmp_path / "out")
+        add_file(data_dir, streamed, rows[third : 2 * third])
+        add_file(data_dir, streamed, rows[2 * third :])
+
+        @contextmanager
+        def failing_scope(session):
+            with scratch_scope(session):
+                yield
+            raise RuntimeError("stopped before the batch was marked as done")
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
+            patch.setattr(runner, "scratch_scope", failing_scope)
+            job(spark, data_dir, tmp_path / "out", pace=Pace(files_per_batch=1))
+        return job(spark, data_dir, tmp_path / "out", pace=Pace(files_per_batch=1)), data_dir
+
+    return run

@@ -93,7 +93,7 @@ def test_reports_follow_ingest_and_compaction(spark, tmp_path):
     assert views() == {"m": 2, "resent": 2}
     compact_event_table(spark, tmp_path)
     assert views() == {"m": 2, "resent": 1}
-    add_file(data_dir, "event_messages", resent)
+    add_file(data_dir, "event_messages", wire.as_messages([resent[0]["payload"]] * 3, first_offset=1))
     ingest.ingest_event_stream(spark, data_dir, tmp_path)
     assert views() == {"m": 2, "resent": 3}
 
@@ -111,9 +111,9 @@ def test_ingest_compact_report(spark, sample_dir, tmp_path):
            FROM {{top_movies_daily}} top JOIN {{engagement_by_device}} USING (event_date) WHERE device_type = 'ALL'""",
     )
     assert_same_rows(ingest.ingest_compact_report(spark, sample_dir, tmp_path / "out"), expected)
-    files = set(tmp_path.glob("out/events/*/*/*.parquet"))
+    files = set(tmp_path.glob("out/events/**/*.parquet"))
     assert_same_rows(ingest.ingest_compact_report(spark, sample_dir, tmp_path / "out"), expected)
-    assert set(tmp_path.glob("out/events/*/*/*.parquet")) == files
+    assert set(tmp_path.glob("out/events/**/*.parquet")) == files
 
 
 def test_close_shop_books(spark, sample_dir, tmp_path):

@@ -48,7 +48,7 @@ def test_the_daily_run_opens_only_yesterday_and_new_loads(spark, tmp_path):
         event("late", "VIEW_STARTED", "2025-01-03"),
         event("new", "LIKED", "2025-01-06"),
     )
-    [history] = tmp_path.glob("events/event_date=2025-01-01/*/*.parquet")
+    [history] = tmp_path.glob("events/**/event_date=2025-01-01/*.parquet")
     history.write_text("damaged on purpose, so that opening it fails the test")
     stored = aggregation.aggregate_yesterday(spark, tmp_path, tmp_path, now=datetime(2025, 1, 6, 7))
     values = by_key(stored.where("metric_date = '2025-01-05'"), "metric_name", "metric_value")

@@ -6,8 +6,10 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 
+from tallyline.plans.database.maintenance import compact_tables
+from tallyline.sources.files import Folder
 from tallyline.sources.scratch import materialize, scratch_scope, shared_folder
-from tallyline.sources.snapshots import Change, Parts, SnapshotStore
+from tallyline.sources.snapshots import Change, SnapshotStore
 from tests.builders import product
 from tests.support import by_key, make_data
 
@@ -27,30 +29,38 @@ def test_failed_change_leaves_no_trace(spark, tmp_path):
     assert (reader.version, reader.read("a").count(), reader.read("b").count()) == (2, 5, 7)
 
 
-def test_consolidation_keeps_the_rows_in_fewer_files(spark, tmp_path):
+def test_an_append_that_was_never_published_stays_invisible(spark, tmp_path, monkeypatch):
     store = SnapshotStore(spark, tmp_path)
-    for batch_no in range(3):
-        store.commit(Change(append={"a": spark.range(2)}), {"stream": batch_no})
-    store.consolidate("a")
-    assert (store.read("a").count(), len(store.read("a").inputFiles())) == (6, 1)
-    assert store.mark("stream") == 2
+    store.commit(Change(append={"a": spark.range(1)}))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "publish_version", Mock(side_effect=OSError))
+        store.commit(Change(append={"a": spark.range(10)}))
+    assert SnapshotStore(spark, tmp_path).read("a").count() == 1
+    SnapshotStore(spark, tmp_path).commit(Change(append={"a": spark.range(100)}))
+    assert SnapshotStore(spark, tmp_path).read("a").count() == 101
 
 
-def test_only_the_touched_parts_are_opened_and_rewritten(spark, tmp_path):
-    store, rows = SnapshotStore(spark, tmp_path), spark.range(6).selectExpr("id", "0 AS value")
-    store.commit(Change(replace={"a": rows}, parts={"a": Parts.of(rows, "id % 3")}))
-    before, touched = set(store.read("a").inputFiles()), Parts.of(rows.where("id = 4"), "id % 3")
-    opened = store.read("a", touched)
-    store.commit(Change(replace={"a": opened.selectExpr("id", "1 AS value")}, parts={"a": touched}))
-    assert by_key(store.read("a"), "id", "value") == {0: 0, 1: 1, 2: 0, 3: 0, 4: 1, 5: 0}
-    assert before - set(store.read("a").inputFiles()) == set(opened.inputFiles()) != before
+def test_an_upsert_replaces_all_rows_of_its_keys_until_a_compaction_drops_them(spark, tmp_path):
+    def rows(*values: tuple):
+        return spark.createDataFrame(list(values), "id int, value string")
 
+    store = SnapshotStore(spark, tmp_path)
+    store.commit(Change(replace={"a": rows((1, "kept"), (2, "old"), (2, "old too"))}, marks={"stream": 2}))
+    for new in (rows((2, "newer"), (3, "new")), rows((2, "newest"), (2, "newest too"))):
+        store.commit(Change.upsert("a", new))
+    expected = {"kept": 1, "newest": 2, "newest too": 2, "new": 3}
+    assert by_key(compact_tables(spark, tmp_path), "table_name", "files_after") == {"a": 1}
+    for reader in (store, SnapshotStore(spark, tmp_path)):
+        assert by_key(reader.read("a"), "value", "id") == expected and reader.marks == {"stream": 2}
 
-def test_a_part_does_not_gain_folders_forever(spark, tmp_path):
-    store, parts = SnapshotStore(spark, tmp_path), {"a": Parts("0 * id", frozenset("0"))}
-    for _ in range(19):
-        store.commit(Change(append={"a": spark.range(1)}, parts=parts))
-    assert (store.read("a").count(), len(store.read("a").inputFiles())) == (19, 2)
+
+def test_the_pointer_does_not_grow_with_the_appends(spark, tmp_path):
+    store = SnapshotStore(spark, tmp_path)
+    for number in range(9):
+        store.commit(Change(append={"a": spark.range(1)}, marks={"stream": number}))
+    first, *later = (pointer.stat().st_size for pointer in sorted(tmp_path.glob("_snapshots/*.json")))
+    assert max(later) <= first
+    assert (store.read("a").count(), store.read("a", after_write=7).count()) == (9, 2)
 
 
 def test_an_append_refers_to_the_seed_instead_of_copying_it(spark, tmp_path):
@@ -60,11 +70,11 @@ def test_an_append_refers_to_the_seed_instead_of_copying_it(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/products/*").count() == 1
 
 
-def test_two_stores_cannot_build_on_each_other(spark, tmp_path):
-    SnapshotStore(spark, tmp_path / "a").commit(Change())
-    SnapshotStore(spark, tmp_path / "b", tmp_path / "a").commit(Change())
-    with pytest.raises(ValueError, match="builds on"):
-        SnapshotStore(spark, tmp_path / "a", tmp_path / "b")
+def test_a_store_that_starts_from_another_leaves_it_alone(spark, tmp_path):
+    SnapshotStore(spark, tmp_path / "a").commit(Change(append={"t": spark.range(1)}))
+    SnapshotStore(spark, tmp_path / "b", tmp_path / "a").commit(Change(append={"t": spark.range(10)}))
+    SnapshotStore(spark, tmp_path / "a", tmp_path / "b").commit(Change(append={"t": spark.range(100)}))
+    assert [SnapshotStore(spark, tmp_path / folder).read("t").count() for folder in "ab"] == [101, 11]
 
 
 def test_reader_keeps_its_version_and_cannot_overwrite_a_newer_one(spark, tmp_path):

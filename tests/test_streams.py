@@ -2,25 +2,26 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.operators.flights.bookings import SEAT_OPERATIONS
 from tallyline.operators.shop.carts import ORDER_OPERATIONS
 from tallyline.sources.event_table import read_events
 from tallyline.sources.json_export import read_export
 from tallyline.sources.metric_tables import MetricTables
-from tallyline.sources.scratch import scratch_scope
 from tallyline.sources.snapshots import SnapshotStore
-from tallyline.streaming import ingest, playback, refresh, runner, services, windows
+from tallyline.streaming import ingest, playback, refresh, seat_ledger, services, windows
 from tallyline.streaming.runner import Pace
 from tests import wire
 from tests.builders import (
     at,
+    cart,
     crowded_flights,
     crowded_shop,
     event,
@@ -33,38 +34,12 @@ from tests.builders import (
     reservation,
     uid,
 )
-from tests.serial import FlightLedgers, Shop
+from tests.serial import Shop
 from tests.support import add_file, assert_matches_statement, assert_same_rows, by_key, make_data, rows_of, run_sql
 from tests.test_bookings import assert_result_is_serial
 from tests.test_orders import assert_same_state
 
 
-@pytest.fixture
-def feed(spark, tmp_path, monkeypatch):
-    """Run a job on three batches. The second is cut off after its writes, so that it is delivered again."""
-
-    def run(job, streamed: str, **tables):
-        rows = tables.pop(streamed)
-        third = -(-len(rows) // 3)
-        data_dir = make_data(tmp_path / "data", **tables, **{streamed: rows[:third]})
-        job(spark, data_dir, tmp_path / "out")
-        add_file(data_dir, streamed, rows[third : 2 * third])
-        add_file(data_dir, streamed, rows[2 * third :])
-
-        @contextmanager
-        def failing_scope(session):
-            with scratch_scope(session):
-                yield
-            raise RuntimeError("stopped before the batch was marked as done")
-
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
-            patch.setattr(runner, "scratch_scope", failing_scope)
-            job(spark, data_dir, tmp_path / "out", pace=Pace(files_per_batch=1))
-        return job(spark, data_dir, tmp_path / "out", pace=Pace(files_per_batch=1)), data_dir
-
-    return run
-
-
 def messages_of(events: list[dict]) -> list[dict]:
     return wire.as_messages([*map(wire.encode, events), None])
 
@@ -89,6 +64,24 @@ def test_hourly_activity_counts_events_however_late(feed):
     assert {row["hour_start"].day: row["events"] for row in rows_of(result)} == {10: 2, 21: 1, 30: 3}
 
 
+def test_a_late_event_joins_two_playbacks_at_exactly_the_gap(feed):
+    times = ["00:00:00", "06:00:00", "09:00:01", "03:00:00"]
+    early, later, apart, joining = (event("u", "VIEW_PAUSED", f"2025-03-09 {time}") for time in times)
+    far_ahead = event("v", "LIKED", "2027-01-01")
+    arrivals = [early, later, apart, far_ahead, joining, early]
+    result, _ = feed(playback.stream_playback_sessions, "movie_events", movie_events=arrivals)
+    expected = {early["event_time"]: 3, apart["event_time"]: 1, far_ahead["event_time"]: 1}
+    assert by_key(result, "started_at", "events") == expected
+
+
+@pytest.mark.parametrize("job", [windows.stream_trending_movies, seat_ledger.stream_seat_ledger, ingest.ingest_event_stream])
+def test_a_stream_without_any_file_gives_an_empty_table(spark, tmp_path, job):
+    data_dir = make_data(tmp_path)
+    for file in tmp_path.glob("*/*.parquet"):
+        file.unlink()
+    assert job(spark, data_dir).collect() == []
+
+
 def test_order_admission(spark, feed, tmp_path):
     result, data_dir = feed(services.stream_order_admission, "api_requests", **crowded_shop(5, size=120))
     shop = Shop(data_dir)
@@ -124,38 +117,45 @@ def new_reservations(number: int) -> list[dict]:
     return [{**reserve, "seq": seq, "target_id": str(seq)} for seq in range(4 * number, 4 * number + 4)]
 
 
+def new_orders(number: int) -> list[dict]:
+    create = {"operation": "CREATE_ORDER", "requested_at": at(0), "cart": cart((number, 1))}
+    return [{**create, "seq": seq, "user_id": uid(seq)} for seq in range(4 * number, 4 * number + 4)]
+
+
+def new_patches(number: int) -> list[dict]:
+    return [request | {"operation": "ARCHIVE_PRODUCT", "target_id": uid(request["seq"])} for request in new_orders(number)]
+
+
 @pytest.mark.parametrize(
     "job, table, batch",
     [
         (playback.stream_playback_sessions, "movie_events", new_viewers),
         (playback.stream_view_completions, "movie_events", new_viewers),
         (windows.stream_trending_movies, "movie_events", new_viewers),
-        (partial(refresh.stream_refresh_metrics, buckets=10**6), "event_messages", new_messages),
-        (partial(services.stream_seat_ledger, buckets=10**6), "api_requests", new_reservations),
+        (refresh.stream_refresh_metrics, "event_messages", new_messages),
+        (seat_ledger.stream_seat_ledger, "api_requests", new_reservations),
+        (services.stream_booking_requests, "api_requests", new_reservations),
+        (services.stream_order_admission, "api_requests", new_orders),
+        (services.stream_catalog_changes, "api_requests", new_patches),
     ],
 )
-def test_a_batch_opens_the_same_state_however_long_the_history(spark, tmp_path, monkeypatch, job, table, batch):
-    """After nine batches' worth of other keys and days, the tenth reads no stored row but its own flight."""
-    history = [row for number in range(1, 10) for row in batch(number)]
-    data_dir = make_data(tmp_path / "data", flights=map(flight, range(11)), **{table: history})
+def test_a_batch_costs_the_same_however_long_the_history(spark, tmp_path, monkeypatch, job, table, batch):
+    """After 99 batches' worth of other keys and days, four rows change a few state entries and write a few rows."""
+    history = [row for number in range(1, 100) for row in batch(number)]
+    stored = {"flights": map(flight, range(1000)), "products": map(product, range(1000))}
+    data_dir = make_data(tmp_path / "data", **stored, **{table: history})
     job(spark, data_dir, tmp_path / "out")
-    opened, read, commit = [], SnapshotStore.read, SnapshotStore.commit
-
-    def counted_read(store, name, parts=None):
-        rows = read(store, name, parts)
-        # The sums per day are bounded by the calendar.
-        opened.extend([] if name == "day_sums" else rows.collect())
-        return rows
-
-    def last_commit(*arguments):
-        commit(*arguments)
-        monkeypatch.undo()
-
-    monkeypatch.setattr(SnapshotStore, "read", counted_read)
-    monkeypatch.setattr(SnapshotStore, "commit", last_commit)
-    add_file(data_dir, table, batch(10))
-    assert job(spark, data_dir, tmp_path / "out").count() >= 40
-    assert len(opened) <= 1
+    files, progress, wait = set(tmp_path.glob("out/**/*.parquet")), [], StreamingQuery.awaitTermination
+    for file in tmp_path.glob("out/**/event_date=*/*.parquet"):
+        if "completions" not in file.parts:
+            file.write_text("damaged on purpose, so that opening an earlier day fails the test")
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", lambda run: wait(run) or progress.extend(run.recentProgress))
+    add_file(data_dir, table, batch(100))
+    assert job(spark, data_dir, tmp_path / "out").count() >= 400
+    assert sum(state.numRowsUpdated for one in progress for state in one.stateOperators) <= 20
+    # The sums per day are bounded by the calendar.
+    written = [file for file in set(tmp_path.glob("out/**/*.parquet")) - files if "day_sums" not in file.parts]
+    assert 4 <= sum(pq.read_metadata(file).num_rows for file in written) <= 20
 
 
 def test_catalog_changes(feed):
@@ -170,30 +170,20 @@ def test_failure_alerts(feed):
     )
 
 
-def test_seat_ledger(feed):
-    result, data_dir = feed(services.stream_seat_ledger, "api_requests", **crowded_flights(2))
-    assert_same_rows(result, FlightLedgers(data_dir).answers())
-
-
-def test_seat_ledger_on_sample_data(spark, sample_dir):
-    assert_same_rows(services.stream_seat_ledger(spark, sample_dir), FlightLedgers(sample_dir).answers())
-
-
 def test_booking_requests(spark, feed, tmp_path):
     result, data_dir = feed(services.stream_booking_requests, "api_requests", **crowded_flights(2))
     assert_result_is_serial(spark, result, SEAT_OPERATIONS, data_dir, tmp_path / "out")
 
 
-def test_a_batch_of_bookings_respects_the_buckets_that_it_does_not_name(spark, feed, tmp_path):
-    """The greatest reservation id lies in another bucket, and so does the flight of the last release."""
+def test_a_batch_of_bookings_respects_the_rows_that_it_does_not_name(spark, feed, tmp_path):
+    """No booking names the greatest reservation id, and the last release does not name its flight."""
     requests = in_order(
         {"operation": "CREATE_BOOKING", **passenger(1, seats=1)},
         {"operation": "CREATE_BOOKING", **passenger(2, seats=1)},
         {"operation": "RELEASE_SEATS", "target_id": "held"},
     )
     stored = {"flights": [flight(1), flight(2), flight(3)], "seat_reservations": [reservation("held", 3, 1)]}
-    job = partial(services.stream_booking_requests, buckets=4096)
-    result, data_dir = feed(job, "api_requests", api_requests=requests, **stored)
+    result, data_dir = feed(services.stream_booking_requests, "api_requests", api_requests=requests, **stored)
     assert sorted(by_key(result, "seq", "outcome").values()) == ["CONFIRMED", "CONFIRMED", "RELEASED"]
     assert_result_is_serial(spark, result, SEAT_OPERATIONS, data_dir, tmp_path / "out")
 
@@ -258,7 +248,7 @@ def test_refresh_metrics(spark, feed, tmp_path):
     expected = [row for row in every_day if not date(2025, 1, 25) < row["metric_date"] < date(2025, 2, 1)]
     assert_same_rows(result, expected)
     assert read_events(spark, tmp_path / "out").count() == len(old + late)
-    assert spark.read.parquet(f"{tmp_path}/out/events").count() == len(late)
+    assert SnapshotStore(spark, tmp_path / "out").read("added_events").count() == len(late)
 
     tables = MetricTables(spark, tmp_path / "out")
     figures = ["metric_date", "metric_name", "metric_value"]

@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyline.plans.viewing import events
-from tallyline.sources.event_table import scan_events
+from tallyline.sources.event_table import read_events
 from tallyline.sources.files import Folder
-from tallyline.sources.tables import Location, read_requests
+from tallyline.sources.tables import Location, read_requests, read_table
 from tallyline.sources.topic import from_kafka_records
 from tallyline.streaming import ingest
 from tests import wire
@@ -143,23 +143,21 @@ def test_ingest_stores_ordered_days_and_quarantines_the_rest(spark, sample_dir,
     assert_same_rows(ingest.ingest_event_stream(spark, sample_dir, tmp_path), wire.stored_events(messages))
 
     decoded = [{**message, **wire.decode(message["payload"])} for message in messages]
-    assert_same_rows(
-        spark.read.parquet(f"{tmp_path}/quarantine").drop("load"), [row for row in decoded if row["reject_reason"]]
-    )
-    assert_ordered_by_user_and_time(tmp_path.glob("events/event_date=*/*/*.parquet"))
+    assert_same_rows(read_table(spark, tmp_path, "quarantine"), [row for row in decoded if row["reject_reason"]])
+    assert_ordered_by_user_and_time(tmp_path.glob("events/*/*/event_date=*/*.parquet"))
 
 
 def test_compaction_writes_ordered_days_and_leaves_earlier_readers_alone(spark, sample_dir, tmp_path):
     earlier_reader = ingest.ingest_event_stream(spark, sample_dir, tmp_path)
-    compacted = events.compact_event_table(spark, sample_dir, event_table=f"{tmp_path}/events")
+    compacted = events.compact_event_table(spark, tmp_path)
     copies = by_key(compacted, "event_id", "copies")
     assert earlier_reader.count() == sum(copies.values()) > len(copies)
-    assert scan_events(spark, f"{tmp_path}/events").count() == len(copies)
-    written = set(tmp_path.glob("events/*/load=compacted*/*.parquet"))
+    assert read_events(spark, tmp_path).count() == len(copies)
+    written = set(tmp_path.glob("events/*/event_date=*/*.parquet"))
     assert_ordered_by_user_and_time(written)
 
     assert by_key(events.compact_event_table(spark, tmp_path), "event_id", "copies") == dict.fromkeys(copies, 1)
-    assert set(tmp_path.glob("events/*/load=compacted*/*.parquet")) == written
+    assert set(tmp_path.glob("events/*/event_date=*/*.parquet")) == written
 
 
 def test_compacting_a_dump_again_replaces_the_earlier_result(spark, tmp_path):
@@ -168,7 +166,7 @@ def test_compacting_a_dump_again_replaces_the_earlier_result(spark, tmp_path):
     events.compact_event_table(spark, data_dir, tmp_path)
     add_file(data_dir, "movie_events", [resent])
     assert [row.copies for row in events.compact_event_table(spark, data_dir, tmp_path).collect()] == [3]
-    assert scan_events(spark, f"{tmp_path}/events").count() == 1
+    assert read_events(spark, tmp_path).count() == 1
 
 
 def test_an_unfinished_compaction_stays_invisible(spark, tmp_path, monkeypatch):
@@ -177,7 +175,7 @@ def test_an_unfinished_compaction_stays_invisible(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Folder, "publish_version", Mock(side_effect=OSError))
         events.compact_event_table(spark, tmp_path)
-    assert scan_events(spark, f"{tmp_path}/events").count() == 3
+    assert read_events(spark, tmp_path).count() == 3
     assert [row.copies for row in events.compact_event_table(spark, tmp_path).collect()] == [3]
 
 
