@@ -36,24 +36,30 @@ def _samples_at(fingerprint: bytes, level: int) -> np.ndarray:
     return np.frombuffer(fingerprint, np.uint8)[1 :: 1 << level - fingerprint[0]]
 
 
+def joined_symbols(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts end to end, and their offsets. Characters are folded into 1 to 255, and 0 ends each text."""
+    offsets = offsets_of([len(text) + 1 for text in texts])
+    symbols = np.zeros(offsets[-1], np.uint8)
+    for start, text in zip(offsets, texts):
+        symbols[start : start + len(text)] = code_points(text) % 255 + 1
+    return symbols, offsets
+
+
 class Walk:
     """One draw of the shared coins and of the bands' samples."""
 
     def __init__(self, seed: int):
         random = np.random.RandomState(seed)
-        # Characters are folded into the symbols 1 to 255. The symbol 0 ends a text, and no walk leaves it.
-        self._coins = random.randint(0, 2, (PERIOD, 256), np.uint8) * (np.arange(256) > 0)
+        # No walk leaves the symbol that ends its text.
+        self.coins = random.randint(0, 2, (PERIOD, 256), np.uint8) * (np.arange(256) > 0)
         self._band_orders = np.stack([random.permutation(SAMPLES) for _ in range(BANDS_PER_WALK)])
 
     def fingerprints(self, texts: Sequence[str]) -> list[bytes]:
         """For each text one byte with its level, then its samples. All texts are walked side by side."""
-        offsets = offsets_of([len(text) + 1 for text in texts])
-        symbols = np.zeros(offsets[-1], np.uint8)
-        for start, text in zip(offsets, texts):
-            symbols[start : start + len(text)] = code_points(text) % 255 + 1
+        symbols, offsets = joined_symbols(texts)
         levels = np.array([_level(len(text)) for text in texts], np.int64)
         samples = np.zeros((len(texts), SAMPLES), np.uint8)
-        coins, plain_coins, plain_symbols = list(self._coins), list(map(bytes, self._coins)), symbols.tobytes()
+        coins, plain_coins, plain_symbols = list(self.coins), list(map(bytes, self.coins)), symbols.tobytes()
 
         walking, at, step = np.arange(len(texts)), offsets[:-1].copy(), 0
         while len(walking):

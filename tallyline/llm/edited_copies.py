@@ -1,22 +1,24 @@
 """Fingerprinting documents with the edit embedding, and finding copies with a few edited places.
 
 A pair is a copy if its exact edit distance is at most ``max_edit_share`` of the longer text. Given
-pairs are always verified. In a corpus a pair is a candidate if it shares a band. Banding can miss a
-copy, more likely the more places were edited; it never adds one.
+pairs are always verified. In a corpus a pair is a candidate if it shares two bands of
+``restarted_walks``. That misses a few copies in a hundred at the limit, those of only a few words, and
+edits so evenly spread that no walk survives; it never adds a copy.
 """
 
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.anchors import Anchors
 from tallyline.llm.columns import batch_function, limit_batches, whole_text, with_fields
 from tallyline.llm.edit_embedding import Walk, edit_distance, likeness
-from tallyline.llm.words import struct_array
+from tallyline.llm.restarted_walks import BANDS, NO_BAND, RestartedWalks
+from tallyline.llm.words import list_array, struct_array
 from tallyline.operators.graphs import connected_components
-from tallyline.operators.joins import lookup
+from tallyline.operators.joins import lookup, stack
 from tallyline.operators.ranking import top_k
 from tallyline.session import ship_with_tasks
 from tallyline.sources.scratch import materialize, materialize_measured
@@ -24,6 +26,9 @@ from tallyline.sources.scratch import materialize, materialize_measured
 ship_with_tasks(__name__)
 
 MAX_EDIT_SHARE = 0.1
+SHARED_BANDS = 2
+# A bucket with more texts is crowded, by a common passage or a large class, and is divided by a wider band.
+CROWD = 16
 
 
 def _copy_distance(first: str, second: str, max_edit_share: float) -> int | None:
@@ -37,7 +42,8 @@ def fingerprint_documents(
 
     Each of those becomes a struct of its ``fingerprint``, their ``likeness`` from 0 to 1, the number of
     ``shared_bands``, and ``edits``: the distance of a copy, with or without a shared band, else null.
-    Equal texts have equal fingerprints, and null texts are empty.
+    Equal texts have equal fingerprints, null texts are empty, and long ones are walked whole. Every row stays,
+    and a column with the name of a result is replaced.
     """
     names = list(others)
 
@@ -65,66 +71,116 @@ def fingerprint_documents(
     return with_fields(docs, batch_function(compare, fields)(*texts))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, max_edit_share: float) -> DataFrame:
-    """Those of the pairs ``(a, b)`` of text digests that are copies."""
+def _sketches(rows: DataFrame, walks: RestartedWalks) -> DataFrame:
+    """One row per distinct text: its ``digest``, a number as its ``node``, its length ``n`` and its ``bands``."""
 
-    def is_copy(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        both = zip(firsts.to_pylist(), seconds.to_pylist())
-        return pa.array([_copy_distance(first, second, max_edit_share) is not None for first, second in both])
+    def bands_of(texts: pa.Array) -> pa.Array:
+        coded = texts.dictionary_encode()
+        bands = walks.bands(coded.dictionary.to_pylist())[coded.indices]
+        return list_array(bands.ravel(), BANDS * np.arange(len(texts) + 1))
 
-    for end in "ab":
-        pairs = lookup(pairs, texts.toDF(end, f"text_{end}"), end, "inner")
-    return pairs.where(batch_function(is_copy, "boolean")("text_a", "text_b")).select("a", "b")
+    bands = batch_function(bands_of, "array<long>")("text")
+    distinct = rows.select("digest", F.length("text").alias("n"), bands.alias("bands")).distinct()
+    return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
-def edited_copy_classes(
-    docs: DataFrame, max_edit_share: float = MAX_EDIT_SHARE, walks: int = 8, anchored_bands: int = 32
-) -> DataFrame:
-    """One row per input row: ``doc_id`` and ``class_id``, the least id that a chain of copies reaches.
+def _pairs(members: DataFrame, pivots: DataFrame, max_edit_share: float, *more: str) -> DataFrame:
+    """Each member with the pivots of its bucket whose length allows a copy, as nodes ``a`` < ``b``."""
+    return (
+        lookup(members, pivots.selectExpr("bucket", "node AS pivot", "n AS pivot_n"), "bucket", "inner")
+        .where(f"node != pivot AND abs(n - pivot_n) <= {max_edit_share} * greatest(n, pivot_n)")
+        .selectExpr("least(pivot, node) AS a", "greatest(pivot, node) AS b", *more)
+    )
+
 
-    Equal texts count once. In each pass a few members of a bucket, more each time and from its smallest
-    classes, are compared with those of other classes and then leave it; a bucket is done once it holds
-    one class. No candidate is lost, yet a bucket of near copies costs about one comparison a member.
-    The ``walks`` find copies with a few edits, also of short texts. The ``anchored_bands`` find those with
-    many changed words or lines; more of them are needed for single characters edited all over a text.
+def _candidates(sketches: DataFrame, max_edit_share: float) -> tuple[DataFrame, DataFrame]:
+    """Pairs with how many bands they are known to have ``shared``, and the crowds that agree in all bands.
+
+    The bands form a forest (Bawa, Condie and Ganesan, 2005). The members of a crowded bucket meet its
+    first one, and move on to the bucket of that band and its neighbour together. So a passage that
+    thousands share proposes pairs only among those that share more.
     """
-    limit_batches(docs.sparkSession)
+    due, found = sketches.selectExpr("node", "n", "posexplode(bands) AS (place, band)").where(f"band != {NO_BAND}"), []
+    for width in (2**level for level in range(BANDS.bit_length())):
+        members = due.selectExpr(f"xxhash64({width}, place, band) AS bucket", "node", "n", "place")
+        buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first"))
+        members, measured = materialize_measured(
+            lookup(members, buckets.where("size > 1"), "bucket", "inner"), crowded=f"count_if(size > {CROWD})"
+        )
+        # In a small bucket every member is a pivot, so a pair is met from both ends.
+        pivots, shared = members.where(f"size <= {CROWD} OR node = first"), f"{width} / IF(size > {CROWD}, 1, 2)"
+        found.append(_pairs(members, pivots, max_edit_share, f"{shared} AS shared"))
+        crowds = members.where(f"size > {CROWD}")
+        if not measured["crowded"]:
+            break
+        wider = sketches.join(crowds.groupBy("node").agg(F.expr("collect_set(int(place DIV 2)) AS places")), "node")
+        due = wider.withColumn("place", F.explode("places"))
+        due = due.withColumn("band", F.expr(f"slice(bands, place * {2 * width} + 1, {2 * width})"))
+    pairs = stack(found).groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(f"shared >= {SHARED_BANDS}")
+    return materialize(pairs), crowds.select("bucket", "node", "n")
+
+
+class _Classes:
+    """The classes that the pairs verified so far connect."""
+
+    def __init__(self, texts: DataFrame, max_edit_share: float):
+        self._texts, self._max_edit_share = texts, max_edit_share
+        self._components = texts.selectExpr("node", "node AS component").where("false")
+
+    def of(self, rows: DataFrame, node: str = "node") -> DataFrame:
+        """Add ``<node>_class``."""
+        classes = lookup(rows, self._components.toDF(node, f"{node}_class"), node)
+        return classes.withColumn(f"{node}_class", F.coalesce(f"{node}_class", node))
 
-    def bands_of(batch: pa.Array) -> pa.Array:
-        texts = batch.to_pylist()
-        found = list(map(Anchors(max_edit_share, anchored_bands).bands, texts))
-        for seed in range(walks):
-            walk = Walk(seed)
-            for own, text, fingerprint in zip(found, texts, walk.fingerprints(texts)):
-                bands = walk.bands(fingerprint, len(text) / (1 - max_edit_share))
-                own.extend(bytes([seed]) + band for band in bands)
-        return pa.array(found)
-
-    rows = docs.select("doc_id", F.unhex(F.sha2(whole_text(), 224)).alias("node"), whole_text().alias("text"))
-    banded = rows.select("node", batch_function(bands_of, "array<binary>")("text").alias("bands"))
-    banded = banded.selectExpr("node", "array_distinct(transform(bands, band -> xxhash64(band))) AS buckets")
-    members = materialize(banded.dropDuplicates(["node"])).select(F.explode("buckets").alias("bucket"), "node")
-    # Nearly all buckets hold one text, which is cheaper to find out without the digests.
-    members = materialize(lookup(members, members.groupBy("bucket").count().where("count > 1"), "bucket", "left_semi"))
-    classes, texts = members.selectExpr("node", "node AS component").where("false"), None
-
-    def with_class(nodes: DataFrame) -> DataFrame:
-        return lookup(nodes, classes, "node").withColumn("component", F.coalesce("component", "node"))
+    def join_copies(self, pairs: DataFrame) -> None:
+        """Verify those of the pairs ``(a, b)`` that are not yet in one class."""
+        share, apart = self._max_edit_share, self.of(self.of(pairs, "a"), "b").where("a_class != b_class")
 
+        def is_copy(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+            both = zip(firsts.to_pylist(), seconds.to_pylist())
+            return pa.array([_copy_distance(first, second, share) is not None for first, second in both])
+
+        pairs, measured = materialize_measured(apart.select("a", "b").distinct(), rows="count(*)")
+        if measured["rows"]:
+            for end in "ab":
+                pairs = lookup(pairs, self._texts.toDF(end, f"text_{end}"), end, "inner")
+            copies = pairs.where(batch_function(is_copy, "boolean")("text_a", "text_b")).select("a", "b")
+            self._components = materialize(connected_components(materialize(copies).union(self._components)))
+
+
+def edited_copy_classes(docs: DataFrame, max_edit_share: float = MAX_EDIT_SHARE) -> DataFrame:
+    """One row per input row: ``doc_id`` and ``class_id``, the least id that a chain of copies reaches.
+
+    Equal texts count once. Each text is first compared with its likeliest partner, so a class costs about
+    one comparison a member, and then with the candidates still in other classes. A crowd that no band can
+    divide is compared with ever more of its members, until it is one class or all have been tried.
+
+    Null texts are empty, long ones are compared whole, and repeated rows and null ids are returned as they
+    came. Other columns are ignored, and an empty table gives an empty result. A limit that the bands
+    cannot serve is refused.
+    """
+    limit_batches(docs.sparkSession)
+    rows = docs.select("doc_id", F.unhex(F.sha2(whole_text(), 224)).alias("digest"), whole_text().alias("text"))
+    sketches = _sketches(rows, RestartedWalks(max_edit_share))
+    pairs, crowds = _candidates(sketches, max_edit_share)
+    nodes, needed = sketches.select("digest", "node"), stack([pairs.selectExpr("explode(array(a, b)) AS node"), crowds])
+    needed = materialize(nodes.join(needed.select("node").distinct(), "node"))
+    texts = materialize(lookup(rows, needed, "digest", "inner").select("node", "text").distinct())
+
+    classes = _Classes(texts, max_edit_share)
+    classes.join_copies(top_k(pairs, ["b"], [F.desc("shared"), "a"], 1, "place"))
+    classes.join_copies(pairs)
     for pass_no in count():
-        members = with_class(members.select("bucket", "node"))
-        mixed = members.groupBy("bucket").agg(F.expr("min(component) < max(component) AS mixed")).where("mixed")
+        members = classes.of(crowds)
+        mixed = members.groupBy("bucket").agg(F.expr("min(node_class) < max(node_class) AS mixed")).where("mixed")
         members, measured = materialize_measured(lookup(members, mixed, "bucket", "left_semi"), rows="count(*)")
         if not measured["rows"]:
             break
-        texts = texts or materialize(lookup(rows.drop("doc_id"), members, "node", "left_semi").distinct())
-        sized = lookup(members, members.groupBy("bucket", "component").count(), ["bucket", "component"], "inner")
+        sized = lookup(members, members.groupBy("bucket", "node_class").count(), ["bucket", "node_class"], "inner")
         pivots = materialize(top_k(sized, ["bucket"], ["count", "node"], 4**pass_no, "place"))
-        pairs = lookup(members, pivots.selectExpr("bucket", "node AS pivot", "component AS own"), "bucket", "inner")
-        pairs = pairs.where("own != component").selectExpr("least(pivot, node) AS a", "greatest(pivot, node) AS b")
-        classes = materialize(connected_components(_verified(pairs.distinct(), texts, max_edit_share).union(classes)))
-        members = lookup(members, pivots, ["bucket", "node"], "left_anti")
-
-    rows = materialize(with_class(rows.drop("text")))
-    firsts = rows.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    return lookup(rows, firsts, "component", "inner").select("doc_id", "class_id")
+        classes.join_copies(_pairs(members, pivots, max_edit_share))
+        crowds = lookup(members, pivots, ["bucket", "node"], "left_anti").select(crowds.columns)
+
+    rows = materialize(classes.of(lookup(rows.drop("text"), nodes, "digest", "inner")))
+    firsts = rows.groupBy("node_class").agg(F.min("doc_id").alias("class_id"))
+    return lookup(rows, firsts, "node_class", "inner").select("doc_id", "class_id")

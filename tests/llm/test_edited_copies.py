@@ -3,13 +3,15 @@
 import random
 from statistics import mean
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyline.llm.edit_embedding import Walk, edit_distance, likeness
+from tallyline.llm.edit_embedding import PERIOD, SAMPLES, Walk, edit_distance, likeness
 from tallyline.llm.edited_copies import edited_copy_classes, fingerprint_documents
-from tallyline.llm.jobs import document_fingerprints
+from tallyline.llm.jobs import document_fingerprints, group_edited_copies
+from tallyline.llm.restarted_walks import NO_BAND, RestartedWalks
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows, by_key, read_rows, rows_of
 
@@ -52,6 +54,30 @@ def test_a_fingerprint_does_not_depend_on_its_batch():
     assert walk.fingerprints(texts) == [walk.fingerprints([text])[0] for text in texts]
 
 
+def test_a_fingerprint_is_the_sampled_plain_walk():
+    walk, texts = Walk(3), [text or "" for _, text in odd_rows() if len(text or "") < 9000]
+    for text, found in zip(texts, walk.fingerprints(texts)):
+        level = next(level for level in range(40) if SAMPLES << level >= 3 * len(text))
+        emitted, place = [], 0
+        while place < len(text):
+            emitted.append(ord(text[place]) % 255 + 1)
+            place += int(walk.coins[(len(emitted) - 1) % PERIOD][emitted[-1]])
+        assert found == bytes([level, *emitted[:: 1 << level][:SAMPLES]])
+
+
+@pytest.mark.parametrize("limit, share", [(0.1, 0.02), (0.1, 0.05), (0.1, 0.08), (0.1, 0.1), (0.05, 0.05)])
+def test_nine_in_ten_copies_with_scattered_typos_share_two_bands(sample_dir, limit, share):
+    texts = [doc["text"] for doc in read_rows(sample_dir, "documents")[:300] if doc["text"]]
+    copies = [corrupted(text, int(share * len(text)), seed) for seed, text in enumerate(texts)]
+    own, other = map(RestartedWalks(limit).bands, (texts, copies))
+    assert (((own == other) & (own != NO_BAND)).sum(axis=1) >= 2).mean() >= 0.9
+
+
+def test_a_limit_that_bands_cannot_serve_is_refused():
+    with pytest.raises(ValueError, match="up to 0.1"):
+        RestartedWalks(0.2)
+
+
 def test_likeness_falls_with_the_edit_distance_and_survives_shifts():
     walk, texts = Walk(0), [prose(seed, 500) for seed in range(60)]
 
@@ -73,7 +99,7 @@ def test_sample_documents_get_the_fingerprints_of_their_texts(spark, sample_dir)
 def test_odd_rows_are_compared_and_keep_their_columns(spark):
     docs = documents(spark, odd_rows())
     compared = rows_of(fingerprint_documents(docs, key=F.col("text"), longer=F.concat("text", F.lit("!"))))
-    assert_same_rows(compared, docs, [name for name in docs.columns if name != "key"])
+    assert_same_rows(compared, docs, [name for name in docs.columns if name not in ("key", "fingerprint")])
     assert all(row["key"]["likeness"] == 1 and row["key"]["edits"] == 0 for row in compared)
     assert {row["longer"]["edits"] for row in compared if len(row["text"] or "") > 200} == {1}
     assert fingerprint_documents(documents(spark, [])).count() == 0
@@ -116,3 +142,21 @@ def test_classes_reach_copies_with_inserted_lines_and_many_changed_words(spark):
     classes = by_key(edited_copy_classes(documents(spark, rows)), "doc_id", "class_id")
     assert all(classes[seed] == seed for seed in range(40))
     assert mean(classes[100 + seed] == seed for seed in range(40)) >= 0.9
+
+
+def test_planted_typos_are_found_among_the_sample_documents(spark, sample_dir, tmp_path):
+    rows = [(doc["doc_id"], doc["text"]) for doc in read_rows(sample_dir, "documents")] + [(-1, prose(1, 20_000))]
+    planted = {-100 - n: row for n, row in enumerate(rows[-180:]) if row[1]}
+    for copy, (_, text) in planted.items():
+        rows.append((copy, corrupted(text, int((0.02, 0.05, 0.08)[copy % 3] * len(text)), copy)))
+    documents(spark, rows).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    classes = by_key(group_edited_copies(spark, tmp_path), "doc_id", "class_id")
+    for share in range(3):
+        assert mean(classes[copy] == classes[of] for copy, (of, _) in planted.items() if copy % 3 == share) >= 0.9
+    assert len(set(classes.values())) > 0.7 * len(rows)
+
+
+def test_a_crowd_that_agrees_in_every_band_is_compared_in_full(spark):
+    lengths = [*range(100, 112), *range(200, 206), 400, 900]
+    classes = edited_copy_classes(documents(spark, [(length, "ab " * length) for length in lengths]))
+    assert by_key(classes, "doc_id", "class_id") == {length: length // 100 * 100 for length in lengths}
