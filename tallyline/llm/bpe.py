@@ -179,7 +179,8 @@ def encode(docs: DataFrame, tokenizer_path: str, *, decoded: bool = False) -> Da
     """Add ``token_ids`` and ``n_tokens``; with ``decoded`` also that column of ``decode``, in the same pass.
 
     Null and empty texts have no tokens, nor have blank ones if white space is dropped. No special token
-    is added, but one that is spelled out in a text gets its id.
+    is added, but one that is spelled out in a text gets its id. Long texts are taken whole. Every row stays,
+    repeated or not, so an empty table stays empty; a column with the name of a result is replaced.
     """
     shared = _share(docs, tokenizer_path)
 

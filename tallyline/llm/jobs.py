@@ -18,10 +18,11 @@ from tallyline.llm.mixing import cyclic_weights, plan_mix
 from tallyline.llm.ordinal_quality import OrdinalModel, grade_documents, train_quality_model
 from tallyline.llm.quality_rules import apply_quality_rules, train_quality_rules
 from tallyline.llm.secret_scan import BASE_KINDS, EXAMPLE, LIVE, MAX_OWNERS, find_secrets, redact_secrets
-from tallyline.llm.sharding import assign_shards
+from tallyline.llm.sharding import assign_shards, read_shards, write_shards
 from tallyline.llm.simhash import simhash_groups
 from tallyline.llm.token_alignment import SIZES, align_tokens, describe_alignment, score_links
 from tallyline.llm.token_counts import count_tokens
+from tallyline.sources.files import Folder
 from tallyline.sources.tables import table_path
 
 TABLES = {
@@ -77,6 +78,26 @@ def hilbert_shards(
     )
 
 
+def sharded_corpus(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    shards: int = 40,
+    lang: str | None = None,
+    source: str | None = None,
+) -> DataFrame:
+    """Write the documents as shards of equal size, unless that is done; returns those of a language and source.
+
+    Only the shards whose ranges allow such documents are opened.
+    """
+    dimensions = ("lang", "source", "n_chars")
+    if not Folder(spark, output_dir).exists("schema"):
+        sharded = assign_shards(read_corpus_table(spark, data_dir), dimensions, shards, F.octet_length("text"))
+        write_shards(sharded, dimensions, output_dir)
+    wanted = {"lang": lang, "source": source}
+    return read_shards(spark, output_dir, {name: (value, value) for name, value in wanted.items() if value is not None})
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, of which a few edits change only a little."""
     return fingerprint_documents(read_corpus_table(spark, data_dir)).select("doc_id", "fingerprint")

@@ -205,7 +205,8 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: int, min_pr
     """Add ``quality_score``, ``expected_grade``, the ``tail_probability`` of ``min_grade`` or better, and ``kept``.
 
     A document is kept unless that probability is below ``min_probability``. A model without grades
-    gives null for both estimates.
+    gives null for both estimates. Null texts are graded as empty ones and long ones whole. Every row stays,
+    repeated or not, so an empty table stays empty; a column with the name of a result is replaced.
     """
     grades, thresholds, columns, weights = model
 

@@ -112,7 +112,8 @@ def train_quality_rules(docs: DataFrame, labels: DataFrame, max_training_rows: i
 def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the ``COUNTS``, ``base_failed``, ``kept``, and ``rejected_by``: the first rule that holds, or null.
 
-    The base rules come first, so null, empty and very short texts are rejected.
+    The base rules come first, so null, empty and very short texts are rejected. Long ones are measured
+    whole. Every row stays, so an empty table stays empty; a column with the name of a result is replaced.
     """
     statistics = _statistics()
     rejected_by = first_match([*BASE_RULES, *rules], statistics)

@@ -73,7 +73,8 @@ def assign_shards(
 
     Dimensions may have any sortable atomic type; null sorts first. Rows in one cell are ordered by
     ``doc_id`` and may span shards and tasks, so a value that most rows share does no harm. Repeated
-    rows take a slot each. With fewer rows than shards, some shards are empty.
+    rows take a slot each. With fewer rows than shards, some shards are empty, and an empty table stays so.
+    A column with the name of a result is replaced.
     """
     if shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("needs a shard and a dimension at least, and a curve index of at most 63 bits")

@@ -64,7 +64,7 @@ def test_encoding_and_decoding_odd_rows(spark, words, monkeypatch):
     path = tokenizer_file(WORD_TOKENIZER)
     docs = documents(spark, jumbled_rows(sorted(token.removesuffix("</w>") for token in words.get_vocab())))
     rows = rows_of(bpe.decode(bpe.encode(docs, path), path))
-    assert_same_rows(rows, docs, docs.columns)
+    assert_same_rows(rows, docs, docs.drop("token_ids", "n_tokens", "decoded").columns)
     for row in rows:
         ids = words.encode(row["text"] or "", add_special_tokens=False).ids
         assert (row["token_ids"], row["n_tokens"]) == (ids, len(ids))
@@ -81,7 +81,7 @@ def test_byte_level_encoding_matches_its_library_and_decodes_to_the_text(spark,
     samples = [(row["doc_id"], row["text"]) for row in read_rows(sample_dir, "documents")]
     docs = documents(spark, [*jumbled_rows(vocabulary), *spaced_rows(), *samples, (-1, "".join(vocabulary))])
     rows = rows_of(bpe.encode(docs, path, decoded=True))
-    assert_same_rows(rows, docs, docs.columns)
+    assert_same_rows(rows, docs, docs.drop("token_ids", "n_tokens", "decoded").columns)
     for row in rows:
         assert row["token_ids"] == library.encode(row["text"] or "", add_special_tokens=False).ids
         assert row["decoded"] == (row["text"] or "")
@@ -115,7 +115,7 @@ def test_sample_documents_are_counted_without_a_shuffle(spark, sample_dir, piece
 def test_counts_do_not_depend_on_which_tier_answers(spark, pieces, entries):
     docs = documents(spark, jumbled_rows(pieces.id_to_piece(list(range(len(pieces))))))
     rows = rows_of(count_tokens(docs, tokenizer_file(PIECE_TOKENIZER), table_entries=entries, cache_entries=100))
-    assert_same_rows(rows, docs, docs.columns)
+    assert_same_rows(rows, docs, docs.drop("n_tokens").columns)
     assert [row["n_tokens"] for row in rows] == [len(pieces.encode(row["text"] or "")) for row in rows]
     assert [row["n_table_misses"] for row in rows if row["text"] == "ab " * 400] == [0 if entries else 401]
 
