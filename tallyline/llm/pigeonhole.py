@@ -24,6 +24,8 @@ from tallyline.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 BITS = 64
+# Keys of 32 bits stay selective for billions of codes. Three partitions need fewer probes, up to a few million.
+PARTITIONS = 2
 # Candidates are estimated from exact histograms over slices of a partition, of at most so many bits.
 SLICE_BITS = 16
 # A probe is shuffled, which costs about as much as verifying so many candidates.
@@ -161,15 +163,15 @@ def _verify(tiles: DataFrame, max_distance: int) -> DataFrame:
     return tiles.select("code", "members").mapInArrow(link, "a long, b long")
 
 
-def hamming_links(codes: DataFrame, max_distance: int, partitions: int | None = None) -> DataFrame:
+def hamming_links(codes: DataFrame, max_distance: int, partitions: int = PARTITIONS) -> DataFrame:
     """Links ``(a, b)`` that connect the distinct ``code`` values just as all pairs within ``max_distance`` would.
 
     ``codes`` is read several times, so it should be a stored table. The number of ``partitions``
-    changes only the cost; by default there are three, or two once nearly every 21-bit probe would hit.
+    changes only the cost.
     """
     agreement = bit_agreement(codes)
     total = int(agreement[0, 0])
-    grouped = group_bits(agreement, partitions or (3 if total < 2 << BITS // 3 else 2))
+    grouped = group_bits(agreement, partitions)
 
     keys = F.array(*(F.col("code").bitwiseAND(_mask(bits)) for bits in grouped))
     entries = codes.select("code", F.posexplode(keys).alias("part", "key"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyline.llm.columns import batch_function, limit_batches, packed, row_key, whole_text
-from tallyline.llm.pigeonhole import BITS, hamming_links
+from tallyline.llm.pigeonhole import BITS, PARTITIONS, hamming_links
 from tallyline.llm.words import as_bytes
 from tallyline.operators.graphs import connected_components
 from tallyline.operators.joins import lookup
@@ -40,7 +40,7 @@ def simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(votes > 0), "little", signed=True)
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, partitions: int | None) -> DataFrame:
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, partitions: int) -> DataFrame:
     """Each row's ``key`` and ``code``, and the least key of its group as ``first``."""
     limit_batches(docs.sparkSession)
     fingerprint = batch_function(lambda texts: pa.array([simhash(t, shingle_words) for t in as_bytes(texts)]), "long")
@@ -55,7 +55,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, partitions:
 
 
 def simhash_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, partitions: int | None = None
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, partitions: int = PARTITIONS
 ) -> DataFrame:
     """One row per input row: ``doc_id``, its ``fingerprint`` in 16 hex digits, and ``component_id``.
 
@@ -68,9 +68,12 @@ def simhash_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, partitions: int = PARTITIONS
+) -> DataFrame:
     """Keep exactly one row of each group of ``simhash_groups``, with all its columns: one with the least id."""
-    kept = materialize(_grouped(docs, shingle_words, max_distance, None).where("key = first").groupBy("key").count())
+    grouped = _grouped(docs, shingle_words, max_distance, partitions)
+    kept = materialize(grouped.where("key = first").groupBy("key").count())
     rows = docs.select(row_key().alias("key"), packed(docs, ()).alias("row"))
     single = lookup(rows, kept.where("count = 1"), "key", "left_semi")
     # Only rows that are repeated, id and all, need a second shuffle.
