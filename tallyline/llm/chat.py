@@ -9,7 +9,8 @@ that it concerns, a ``seq`` that orders it, a ``kind``, a ``role`` and a ``text`
 - ``delete`` withdraws it.
 
 The log is partitioned by conversation, sorted, and folded as it streams by. A very long conversation
-is dealt out in sections of turns and leaves in several rows, so no task holds one whole.
+is dealt out in sections of turns and leaves in several rows, so no task holds one whole. Joined in
+order, these rows are the same transcript wherever it was cut, and no cut parts a prompt from its answer.
 """
 
 import re
@@ -19,13 +20,15 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyline.llm.columns import limit_batches, whole_text
+from tallyline.operators.joins import lookup
 from tallyline.session import ship_with_tasks
+from tallyline.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -42,6 +45,7 @@ _TO_ESCAPE = re.compile(rf"(?<=[<\[]){_CONTROL}")
 _ESCAPE = re.compile(rf"(?<=[<\[])\\{_CONTROL}")
 _MARK = re.compile(r"(</?s>|\[/?(?:INST|SYS|ROLE|TEXT)\])")
 _ROWS_AT_ONCE = 64
+_KINDS = ["start", "edit", "regenerate", "delta", "delete"]
 
 
 class Message(NamedTuple):
@@ -93,20 +97,42 @@ def _fold_turn(events: Iterable[dict]) -> Iterator[Message]:
         yield Message(role, "".join(pieces))
 
 
-def _render_section(events: Iterable[dict], part_chars: int) -> Iterator[dict]:
-    """Rows of whole messages, each closed once it has ``part_chars``."""
-    rendered, spans, length = [], [], len(BEGIN)
+def _render_section(events: Iterable[dict], opening: str, part_chars: int) -> Iterator[dict]:
+    """Rows of whole messages, each closed once it has ``part_chars`` and does not wait for an answer."""
+    rendered, spans, length, previous = [], [], len(opening), None
     for _, of_turn in groupby(events, itemgetter("turn")):
         for message in _fold_turn(of_turn):
-            if rendered and length >= part_chars:
-                yield {"n_turns": len(rendered), "text": BEGIN + "".join(rendered), "loss_spans": spans}
-                rendered, spans, length = [], [], len(BEGIN)
+            if rendered and length >= part_chars and not message.role == ASSISTANT != previous:
+                yield {"n_turns": len(rendered), "text": opening + "".join(rendered), "loss_spans": spans}
+                rendered, spans, length, opening = [], [], 0, ""
             rendered.append(render(message))
-            start, length = length, length + len(rendered[-1])
+            start, length, previous = length, length + len(rendered[-1]), message.role
             if message.role == ASSISTANT:
                 spans.append({"start": start, "end": length - len(MARKS[ASSISTANT][1])})
     if rendered:
-        yield {"n_turns": len(rendered), "text": BEGIN + "".join(rendered), "loss_spans": spans}
+        yield {"n_turns": len(rendered), "text": opening + "".join(rendered), "loss_spans": spans}
+
+
+def _in_sections(log: DataFrame, section_turns: int) -> DataFrame:
+    """Add each event's ``section``, from 0. A new one begins at the first prompt of each block of turn numbers.
+
+    A turn with a deletion may come to nothing, so it neither begins a section nor is all that precedes one.
+    Only the blocks of conversations that are cut at all are stored and joined, and these are few.
+    """
+    log = log.selectExpr("*", f"coalesce(turn, {2**63 - 1}) AS at", f"struct(conv_id, at DIV {section_turns} AS n) AS block")
+    earlier = Window.partitionBy("block.conv_id").orderBy("block.n").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = (
+        log.groupBy("block", "at")
+        .agg(F.expr("bool_and(kind != 'delete') AS stays"), F.expr(f"bool_and(role != '{ASSISTANT}') AS is_prompt"))
+        .groupBy("block")
+        .agg(F.expr("min(IF(stays AND is_prompt, at, NULL)) AS cut"), F.expr("bool_or(stays) AS has_message"))
+        .select("block", F.when(F.bool_or("has_message").over(earlier), F.col("cut")).alias("cut"))
+        .withColumn("earlier_cuts", F.count("cut").over(earlier))
+        .where("cut IS NOT NULL OR earlier_cuts > 0")
+    )
+    return lookup(log, materialize(cuts), "block").selectExpr(
+        "* EXCEPT (at, block, cut, earlier_cuts)", "coalesce(earlier_cuts, 0) + IF(at >= cut, 1, 0) AS section"
+    )
 
 
 def format_chats(events: DataFrame, section_turns: int = 1024, part_chars: int = 200_000) -> DataFrame:
@@ -126,18 +152,17 @@ def format_chats(events: DataFrame, section_turns: int = 1024, part_chars: int =
         rows = (
             {"conv_id": conv_id, "section": section, "part": part, **row}
             for (conv_id, section), own in groupby(log, itemgetter("conv_id", "section"))
-            for part, row in enumerate(_render_section(own, part_chars))
+            for part, row in enumerate(_render_section(own, "" if section else BEGIN, part_chars))
         )
         for some in batched(rows, _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    kinds = ["start", "edit", "regenerate", "delta", "delete"]
-    log = events.where(F.col("kind").isin(kinds)).select(
+    log = events.where(F.col("kind").isin(_KINDS)).select(
         *(F.col(name).cast("long") for name in ("conv_id", "turn", "seq")),
-        F.expr(f"coalesce(turn DIV {section_turns}, {2**63 - 1}) AS section"),
         "kind",
         whole_text("role").alias("role"),
         whole_text().alias("text"),
     )
-    order = [*map(F.asc_nulls_last, ["turn", "seq"]), F.array_position(F.lit(kinds), F.col("kind")), "role", "text"]
-    return log.repartition("conv_id", "section").sortWithinPartitions("conv_id", *order).mapInArrow(fold, SCHEMA)
+    order = [*map(F.asc_nulls_last, ["turn", "seq"]), F.array_position(F.lit(_KINDS), F.col("kind")), "role", "text"]
+    sections = _in_sections(log, section_turns).repartition("conv_id", "section")
+    return sections.sortWithinPartitions("conv_id", *order).mapInArrow(fold, SCHEMA)

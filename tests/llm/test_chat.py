@@ -68,5 +68,16 @@ def test_a_huge_conversation_leaves_in_bounded_parts(spark):
     messages = [Message(["user", "assistant"][turn % 2], f"turn {turn}") for turn in range(500)]
     events = [(1, turn, turn, "start", *message) for turn, message in enumerate(messages)]
     rows = formatted(spark, events, section_turns=64, part_chars=300)
-    assert len({row["section"] for row in rows}) == 8 and max(len(row["text"]) for row in rows) < 330
+    assert len({row["section"] for row in rows}) == 8 and max(len(row["text"]) for row in rows) < 340
     assert [message for row in rows for message in read_messages(row["text"])] == messages
+
+
+def test_the_joined_parts_are_one_transcript_and_no_answer_loses_its_prompt(spark):
+    events = [(None, 1023 + n, n, "start", ["user", "assistant"][n % 2], f"text {n}" * n) for n in range(12)]
+    events += [(None, 5, 0, "start", "user", "withdrawn"), (None, 5, 1, "delete", None, None)]
+    (whole,) = formatted(spark, events, section_turns=10**6)
+    for options in ({}, {"section_turns": 3, "part_chars": 1}):
+        rows = formatted(spark, events, **options)
+        assert "".join(row["text"] for row in rows) == whole["text"] and len(rows) > 1
+        assert [text for row in rows for text in under_loss(row)] == under_loss(whole)
+        assert all(row["text"].endswith("</s>") for row in rows)
