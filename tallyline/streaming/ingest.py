@@ -48,6 +48,8 @@ def not_ingested(store: SnapshotStore, decoded: DataFrame) -> DataFrame:
 def ingest_change(store: SnapshotStore, decoded: DataFrame, **first_load: str) -> Change:
     """Append the events of the new ones of some decoded messages, and quarantine the rest."""
     new = not_ingested(store, decoded)
+    if store.holds("ingested_messages") and new.isEmpty():
+        return Change()
     records = {"quarantine": rejected_messages(new), "ingested_messages": new.select(_MESSAGE_KEY)}
     return event_table.append_events(store, accepted_events(new), **first_load) | Change(append=records)
 

@@ -63,7 +63,8 @@ def test_copies_are_compared_by_digest(spark, sample_dir):
 
 def test_time_filter_reaches_an_unpartitioned_scan(spark, sample_dir):
     plan = plan_of(dashboard.dashboard_top_movies(spark, sample_dir))
-    assert re.search(r"PushedFilters: .*EqualTo\(event_type,VIEW_STARTED\).*GreaterThanOrEqual\(event_time", plan)
+    (pushed,) = re.findall("PushedFilters: .*", plan)
+    assert "EqualTo(event_type,VIEW_STARTED)" in pushed and "GreaterThanOrEqual(event_time" in pushed
     assert "TakeOrderedAndProject" in plan
 
 
