@@ -14,6 +14,7 @@ from tallyline.llm.ordinal_quality import grade_documents
 from tallyline.llm.quality_rules import apply_quality_rules
 from tallyline.llm.simhash import drop_near_duplicates
 from tallyline.sources.scratch import materialize
+from tallyline.sources.snapshots import Change, SnapshotStore
 
 
 def keep_well_graded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +53,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet and reread by the next."""
-    docs = jobs.read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is stored as Parquet and reread by the next.
+
+    With an ``output_dir`` the results stay there under their stages' names, and a run that was stopped
+    goes on after the last one that is complete.
+    """
+    docs, store = jobs.read_corpus_table(spark, sf_dir), output_dir and SnapshotStore(spark, output_dir)
+    for name, stage in STAGES:
+        if store and not store.holds(name):
+            store.commit(Change(replace={name: stage(spark, docs, sf_dir)}))
+        docs = store.read(name) if store else materialize(stage(spark, docs, sf_dir))
     return docs
