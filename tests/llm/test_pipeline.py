@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tallyline import cli, llm
 from tallyline.llm.jobs import read_corpus_table
@@ -45,6 +47,20 @@ def test_odd_rows_and_empty_tables_pass_through(spark, sample_dir):
     assert outputs(spark, documents(spark, [], "source"), sample_dir) == [[]] * 5
 
 
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, sample_dir, tmp_path, monkeypatch):
+    def unreachable(*_):
+        raise RuntimeError("stopped")
+
+    def halve(spark, docs, data_dir):
+        return docs.where("doc_id % 2 = 0").selectExpr("doc_id DIV 2 AS doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", unreachable)])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, sample_dir, tmp_path)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", unreachable), ("second", halve)])
+    assert corpus_pipeline.run(spark, sample_dir, tmp_path).count() == len(read_rows(sample_dir, "documents")) / 4
+
+
 def test_jobs_run_from_the_command_line(spark, sample_dir, tmp_path):
     cli.main(["token_counts", f"--data-dir={sample_dir}", "--context-tokens=100", f"--save={tmp_path}/counts"], [llm])
     counts = rows_of(spark.read.parquet(f"{tmp_path}/counts"))
