@@ -42,7 +42,8 @@ class FlightTables:
             self.bookings.join(named.toDF("id"), "id", "left_semi"),
         )
         in_play = requests.select("flight_id").union(reservations.select("flight_id")).distinct()
-        return FlightTables(materialize(self.flights.join(in_play.toDF("id"), "id", "left_semi")), reservations, bookings)
+        flights = materialize(self.flights.join(in_play.toDF("id"), "id", "left_semi"))
+        return FlightTables(flights, reservations, bookings)
 
 
 def validate_seat_requests(requests: DataFrame) -> DataFrame:

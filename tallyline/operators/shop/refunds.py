@@ -19,8 +19,9 @@ def vet_notices(notices: DataFrame, settled: DataFrame, refunded: DataFrame) ->
                     WHEN cancelled_at < created_at THEN 'BEFORE_ORDER' END AS fault"""
     checked = lookup(notices.withColumn("named_order", F.lower("order_id")), orders, "named_order")
     checked = materialize(checked.selectExpr(*notices.columns, "settled_order", fault))
+    earlier = refunded.selectExpr("order_id AS settled_order", "notice_id AS earlier")
     counting = (
-        stack([checked.where("fault IS NULL"), refunded.selectExpr("order_id AS settled_order", "notice_id AS earlier")])
+        stack([checked.where("fault IS NULL"), earlier])
         .groupBy("settled_order")
         .agg(F.coalesce(F.min("earlier"), F.min("notice_id")).alias("counting"))
     )

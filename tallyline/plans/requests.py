@@ -52,7 +52,8 @@ def undecided(store: SnapshotStore, requests: DataFrame) -> DataFrame:
     decided = [store.read(name).select("seq") for name in OUTCOME_TABLES if store.holds(name)]
     if not decided:
         return requests
-    return requests.join(stack(decided).where(F.col("seq") >= requests.agg(F.min("seq")).first()[0]), "seq", "left_anti")
+    first_seq = requests.agg(F.min("seq")).first()[0]
+    return requests.join(stack(decided).where(F.col("seq") >= first_seq), "seq", "left_anti")
 
 
 def _for_shop(store: SnapshotStore, requests: DataFrame, logs: list[str], cooldown: timedelta, few: bool) -> Change:
@@ -92,18 +93,22 @@ def _for_flights(store: SnapshotStore, requests: DataFrame, few: bool) -> Change
 
 
 def request_change(
-    store: SnapshotStore, requests: DataFrame, operations: Sequence[str], decided_by: str, cooldown: timedelta = COOLDOWN
+    store: SnapshotStore,
+    requests: DataFrame,
+    operations: Sequence[str],
+    decided_by: str,
+    cooldown: timedelta = COOLDOWN,
 ) -> Change:
     """The outcomes of some undecided requests of these operations, and the rows that they add or change.
 
     A stream's batch is small beside the tables, so they are first cut down to the rows that it can meet.
     """
     logs, is_for_flights = outcome_tables(operations), F.col("operation").isin(*SEAT_OPERATIONS)
-    services = []
+    services, few = [], decided_by == STREAM
     if logs != ["seat_outcomes"]:
-        services.append(partial(_for_shop, store, requests.where(~is_for_flights), logs, cooldown, decided_by == STREAM))
+        services.append(partial(_for_shop, store, requests.where(~is_for_flights), logs, cooldown, few))
     if "seat_outcomes" in logs:
-        services.append(partial(_for_flights, store, requests.where(is_for_flights), decided_by == STREAM))
+        services.append(partial(_for_flights, store, requests.where(is_for_flights), few))
     change = reduce(or_, run_together(store.spark, services))
     return change | Change(append={log: change.append[log].withColumn("decided_by", F.lit(decided_by)) for log in logs})
 

@@ -39,9 +39,9 @@ class LogFile(NamedTuple):
 def list_log_files(spark: SparkSession, logs_dir: str) -> dict[str, list[LogFile]]:
     """Each server's files that are not empty, in order. While one is being compressed, the plain one counts."""
     listing = spark.read.format("binaryFile").load(str(logs_dir), recursiveFileLookup=True)
-    stamp = "concat_ws(' ', path, length, unix_millis(modificationTime))"
+    described = "concat_ws(' ', path, length, unix_millis(modificationTime))"
     servers = {}
-    for path, uri, stamp in listing.selectExpr("path", "_metadata.file_path", stamp).collect():
+    for path, uri, stamp in listing.selectExpr("path", "_metadata.file_path", described).collect():
         *_, folder, name = path.split("/")
         stem, is_compressed = _COMPRESSED.subn("", name)
         key = "".join(f".{number:0>20}" for number in re.findall("[0-9]+", stem)) + "~"
@@ -67,7 +67,7 @@ def read_lines(
     place = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start"]
     lines = spark.read.text(paths, lineSep="\n").select("value", *place, F.monotonically_increasing_id().alias("id"))
     lines, splits = materialize(lines), {}
-    figures = F.min("id").alias("first_id"), F.count("*").alias("lines"), F.expr("sum(octet_length(value) + 1) AS bytes")
+    figures = map(F.expr, ["min(id) AS first_id", "count(*) AS lines", "sum(octet_length(value) + 1) AS bytes"])
     for split in sorted(lines.groupBy("file_path", "file_size", "file_block_start").agg(*figures).collect()):
         splits.setdefault(split.file_path, []).append(split)
 

@@ -14,7 +14,7 @@ from tallyline.operators.viewing import metrics, retention
 from tallyline.operators.viewing.events import IS_START, accepted_events, distinct_days
 from tallyline.plans.steps import output_store
 from tallyline.sources.event_codec import decode_messages
-from tallyline.sources.event_table import ADDED_EVENTS, read_events, stored_events
+from tallyline.sources.event_table import ADDED_EVENTS, backfill, read_events, stored_events, table_name
 from tallyline.sources.metric_tables import MetricTables
 from tallyline.sources.scratch import materialize, materialize_together, output_folder, scratch_scope
 from tallyline.sources.snapshots import Change, SnapshotStore, partitioned_by
@@ -122,6 +122,8 @@ def stream_refresh_metrics(
     store = output_store(spark, output_dir, "refresh-metrics", data_dir)
     tables, state = MetricTables(spark, store.root), SnapshotStore(spark, f"{store.root}/metric_stream")
     if not state.version:
+        if table_name(store) and not table_name(SnapshotStore(spark, data_dir)):
+            backfill(store)
         store.commit(Change())
         # This store keeps the events and the record of their messages as they are now: the history.
         state = SnapshotStore(spark, state.root, store.root)

@@ -31,7 +31,12 @@ _MIXED_OUTCOME = ("seq", "operation", "decided_by", "outcome", "total_amount", "
 
 
 def _follow_requests(
-    store: SnapshotStore, data_dir: str, name: str, operations: Sequence[str], pace: Pace, cooldown: timedelta = COOLDOWN
+    store: SnapshotStore,
+    data_dir: str,
+    name: str,
+    operations: Sequence[str],
+    pace: Pace,
+    cooldown: timedelta = COOLDOWN,
 ) -> DataFrame:
     """Apply the requests of some operations as they arrive; returns the stored outcomes of these operations."""
     lanes = {requests.seq_mark(operation): f"operation = '{operation}'" for operation in operations}

@@ -27,11 +27,13 @@ def test_backfill_then_stream_equals_the_uninterrupted_replays(spark, tmp_path):
     shop_tables, flight_tables = crowded_shop(6, size=120), crowded_flights(6, size=120)
     mixed = [one for pair in zip(shop_tables["api_requests"], flight_tables["api_requests"]) for one in pair]
     requests = [request | {"seq": 3 * place - 50} for place, request in enumerate(mixed)]
-    data_dir, out = make_data(tmp_path / "data", **shop_tables | flight_tables | {"api_requests": requests}), tmp_path / "a"
+    data_dir = make_data(tmp_path / "data", **shop_tables | flight_tables | {"api_requests": requests})
+    out = tmp_path / "a"
     result = services.backfill_then_stream(spark, data_dir, out)
 
     cut = (requests[0]["seq"] + requests[-1]["seq"]) // 2
-    assert by_key(result, "seq", "decided_by") == {r["seq"]: "STREAM" if r["seq"] > cut else "BACKFILL" for r in requests}
+    deciders = {request["seq"]: "STREAM" if request["seq"] > cut else "BACKFILL" for request in requests}
+    assert by_key(result, "seq", "decided_by") == deciders
     shop, is_for_shop = Shop(data_dir), result.operation.isin(*ALL_OPERATIONS)
     assert_same_rows(result.where(is_for_shop).drop("decided_by", "seats_left"), shop.apply(*ALL_OPERATIONS))
     assert_same_state(SnapshotStore(spark, out), shop)
@@ -42,7 +44,7 @@ def test_backfill_then_stream_equals_the_uninterrupted_replays(spark, tmp_path):
     reservations = rows_of(read_table(spark, tmp_path / "at once", "seat_reservations"))
     assert_same_rows(read_table(spark, out, "seat_reservations"), reservations)
 
-    assert {"products", "order_items", "flights"} <= by_key(compact_tables(spark, out), "table_name", "files_after").keys()
+    assert {"products", "order_items", "flights"} <= {row.table_name for row in compact_tables(spark, out).collect()}
     for later_job in (orders.replay_shop_requests, bookings.replay_flight_requests):
         assert later_job(spark, out, tmp_path / "b").count() == len(requests) / 2
     assert_same_state(SnapshotStore(spark, tmp_path / "b"), shop)

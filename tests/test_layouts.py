@@ -37,11 +37,13 @@ def test_stored_order_tables_are_neither_shuffled_nor_sorted(spark, sample_dir,
     with settings(later, WITHOUT_BROADCAST):
         for table in (histories.ORDERS, histories.LINES, histories.PRODUCTS):
             probes = later.range(1000).selectExpr(f"string(id) AS {table.key}")
-            plan = table.joined_to(probes, SnapshotStore(later, tmp_path))._jdf.queryExecution().executedPlan().toString()
+            joined = table.joined_to(probes, SnapshotStore(later, tmp_path))
+            plan = joined._jdf.queryExecution().executedPlan().toString()
             stored_side = re.search(r"SortMergeJoin.*?\n {3}\+- (.*)", plan, re.DOTALL)[1]
             assert "Bucketed: true" in stored_side and not re.search("Exchange|Sort ", stored_side)
     files = set(tmp_path.rglob("*.parquet"))
-    assert_matches_statement(histories.lookup_order_histories(later, tmp_path, tmp_path), sample_dir, "lookup_order_histories")
+    served = histories.lookup_order_histories(later, tmp_path, tmp_path)
+    assert_matches_statement(served, sample_dir, "lookup_order_histories")
     assert set(tmp_path.rglob("*.parquet")) == files
 
 
@@ -67,8 +69,10 @@ def test_a_busy_customer_and_a_huge_order_are_spread_over_the_buckets(spark, tmp
 
 def test_months_and_days_give_the_same_rows(spark, sample_dir, tmp_path):
     monthly = events.lookup_viewer_histories(spark, sample_dir, tmp_path / "monthly")
-    assert_same_rows(events.lookup_viewer_histories(spark, tmp_path / "monthly", tmp_path / "daily", period="day"), monthly)
-    assert [event_table.stored_period(SnapshotStore(spark, tmp_path / name)) for name in ("monthly", "daily")] == ["month", "day"]
+    daily = events.lookup_viewer_histories(spark, tmp_path / "monthly", tmp_path / "daily", period="day")
+    assert_same_rows(daily, monthly)
+    periods = [event_table.stored_period(SnapshotStore(spark, tmp_path / name)) for name in ("monthly", "daily")]
+    assert periods == ["month", "day"]
     assert_matches_statement(reports.top_movies_daily(spark, tmp_path / "monthly"), sample_dir, "top_movies_daily")
 
     march = {"first_day": date(2025, 3, 30), "last_day": date(2025, 3, 31)}

@@ -24,7 +24,7 @@ def write(file: Path, texts: list[str], unfinished: str = "") -> None:
 
 
 def texts_of(result) -> list[str]:
-    return [row["corrupt_line"] for row in sorted(rows_of(result), key=lambda row: (row["instance_id"], row["line_no"]))]
+    return [row.corrupt_line for row in result.orderBy("instance_id", "line_no").collect()]
 
 
 def test_a_log_that_grows_and_rotates_between_batch_and_stream_loads(spark, tmp_path):

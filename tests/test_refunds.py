@@ -63,5 +63,6 @@ def test_views_are_set_against_the_sales_of_logged_days(spark, tmp_path):
         shop_orders=[paid(1, 3, 0), paid(2, 3, 0, "CANCELED"), paid(3, 4, 0)],
         order_items=[item(1, 10, 2), item(1, 10), item(1, 11), item(2, 10), item(3, 10)],
     )
-    found = by_key(product_view_conversion(spark, data_dir), "product_id", "views", "order_count", "units", "conversion")
+    result = product_view_conversion(spark, data_dir)
+    found = by_key(result, "product_id", "views", "order_count", "units", "conversion")
     assert found == {uid(10): (2, 1, 3, 0.5), uid(11): (0, 1, 1, None)}

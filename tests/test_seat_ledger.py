@@ -28,8 +28,8 @@ def test_sample_data(spark, sample_dir):
 
 def test_a_busy_flight_is_merged_from_sorted_runs(spark, tmp_path):
     release = {"operation": "RELEASE_SEATS", "flight_id": 1}
-    commands = in_order(*(reserve(str(n), 1, n % 4) if n % 5 else release | {"target_id": str(n - 9)} for n in range(900)))
-    shuffled = sorted(commands, key=lambda command: command["seq"] * 7919 % 900)
+    commands = (reserve(str(n), 1, n % 4) if n % 5 else release | {"target_id": str(n - 9)} for n in range(900))
+    shuffled = sorted(in_order(*commands), key=lambda command: command["seq"] * 7919 % 900)
     data_dir = make_data(tmp_path / "data", flights=[flight(1, seats=600)], api_requests=shuffled)
     assert_same_rows(stream_seat_ledger(spark, data_dir, tmp_path, run_commands=128), FlightLedgers(data_dir).answers())
     state = spark.read.format("statestore").option("stateVarName", "waiting")
@@ -46,4 +46,5 @@ def test_late_repeated_and_already_applied_commands(spark, tmp_path):
     with pytest.raises(StreamingQueryException, match="1 rows arrived after seq 4"):
         run()
     assert by_key(run(), "seq", "outcome", "seats_left") == {1: ("RESERVED", 4), 3: ("RESERVED", 4), 4: ("RESERVED", 3)}
-    assert by_key(ledger_seats(spark, tmp_path / "out"), "flight_id", "seats_left", "last_seq") == {1: (3, 4), 2: (4, 3)}
+    seats = ledger_seats(spark, tmp_path / "out")
+    assert by_key(seats, "flight_id", "seats_left", "last_seq") == {1: (3, 4), 2: (4, 3)}

@@ -74,7 +74,9 @@ def test_a_late_event_joins_two_playbacks_at_exactly_the_gap(feed):
     assert by_key(result, "started_at", "events") == expected
 
 
-@pytest.mark.parametrize("job", [windows.stream_trending_movies, seat_ledger.stream_seat_ledger, ingest.ingest_event_stream])
+@pytest.mark.parametrize(
+    "job", [windows.stream_trending_movies, seat_ledger.stream_seat_ledger, ingest.ingest_event_stream]
+)
 def test_a_stream_without_any_file_gives_an_empty_table(spark, tmp_path, job):
     data_dir = make_data(tmp_path)
     for file in tmp_path.glob("*/*.parquet"):
@@ -123,7 +125,7 @@ def new_orders(number: int) -> list[dict]:
 
 
 def new_patches(number: int) -> list[dict]:
-    return [request | {"operation": "ARCHIVE_PRODUCT", "target_id": uid(request["seq"])} for request in new_orders(number)]
+    return [one | {"operation": "ARCHIVE_PRODUCT", "target_id": uid(one["seq"])} for one in new_orders(number)]
 
 
 @pytest.mark.parametrize(
@@ -149,7 +151,7 @@ def test_a_batch_costs_the_same_however_long_the_history(spark, tmp_path, monkey
     for file in tmp_path.glob("out/**/event_date=*/*.parquet"):
         if "completions" not in file.parts:
             file.write_text("damaged on purpose, so that opening an earlier day fails the test")
-    monkeypatch.setattr(StreamingQuery, "awaitTermination", lambda run: wait(run) or progress.extend(run.recentProgress))
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", lambda q: wait(q) or progress.extend(q.recentProgress))
     add_file(data_dir, table, batch(100))
     assert job(spark, data_dir, tmp_path / "out").count() >= 400
     assert sum(state.numRowsUpdated for one in progress for state in one.stateOperators) <= 20
