@@ -1,5 +1,6 @@
 """Preparing text for language-model training: filter, deduplicate, score, mix, tokenize and shard it.
 
+It also scans for secrets, mines hard negatives among embeddings, and aligns two tokenizers.
 Each operator has a module and works on DataFrames; ``jobs`` applies them to a data folder. Nothing
 else in the library imports this package.
 

@@ -119,7 +119,8 @@ def _in_sections(log: DataFrame, section_turns: int) -> DataFrame:
     A turn with a deletion may come to nothing, so it neither begins a section nor is all that precedes one.
     Only the blocks of conversations that are cut at all are stored and joined, and these are few.
     """
-    log = log.selectExpr("*", f"coalesce(turn, {2**63 - 1}) AS at", f"struct(conv_id, at DIV {section_turns} AS n) AS block")
+    log = log.selectExpr("*", f"coalesce(turn, {2**63 - 1}) AS at")
+    log = log.selectExpr("*", f"struct(conv_id, at DIV {section_turns} AS n) AS block")
     earlier = Window.partitionBy("block.conv_id").orderBy("block.n").rowsBetween(Window.unboundedPreceding, -1)
     cuts = (
         log.groupBy("block", "at")

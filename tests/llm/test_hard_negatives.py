@@ -28,7 +28,8 @@ def brute_force(rows: list[tuple], every: int) -> list[tuple]:
         unlike = [other for other in ranked if usable[other][0] != usable[anchor][0]]
         for positive in [other for other in ranked if usable[other][0] == usable[anchor][0]][:5]:
             hard = [other for other in unlike if 50 * score[positive] <= 100 * score[other] <= 95 * score[positive]]
-            triples += [(anchor, positive, n, other, score[positive], score[other]) for n, other in enumerate(hard[:3], 1)]
+            for rank, other in enumerate(hard[:3], 1):
+                triples.append((anchor, positive, rank, other, score[positive], score[other]))
     return sorted(triples)
 
 
@@ -42,8 +43,8 @@ def odd_vectors() -> list[tuple]:
     """Few distinct components, so that scores tie; one label and one vector hold a third of the rows each."""
     draw = random.Random(1)
     rows = [
-        (number, [draw.randint(-2, 3) / 256 for _ in range(4)] if number % 3 else [0.01] * 4, draw.choice([0, 0, 1, 2, 3]))
-        for number in range(-20, 400)
+        (n, [draw.randint(-2, 3) / 256 for _ in range(4)] if n % 3 else [0.01] * 4, draw.choice([0, 0, 1, 2, 3]))
+        for n in range(-20, 400)
     ]
     broken = [None, [None, 0.1], [math.nan], [math.inf, 0.1], [-math.inf]]
     strange = [[], [0.0] * 4, [0.02], [0.01] * 9, [1e9, 1 / 256], [1e9 - 1, 1.0], [1e5, 0.5], [3e38] * 4, [-3e38] * 4]
@@ -73,9 +74,10 @@ def test_nothing_to_mine(spark, rows):
 
 def test_the_search_stops_early_at_either_end_of_the_lists():
     vectors = np.random.default_rng(0).integers(-1000, 1000, (20_000, 2)).astype(float)
+    everything = np.array([[0], [LOWEST], [HIGHEST]])
     for anchor in ([3.0, 2.0], [-3.0, 2.0]):
         lists = SortedLists(vectors, np.zeros(len(vectors)))
-        _, rows, _ = lists.search(np.array([anchor]), np.zeros(1), np.array([[0], [LOWEST], [HIGHEST]]), 3, same_label=True)
+        _, rows, _ = lists.search(np.array([anchor]), np.zeros(1), everything, 3, same_label=True)
         assert rows.tolist() == np.argsort(-vectors @ anchor, kind="stable")[:3].tolist()
         assert lists.scored < len(vectors) / 10
 

@@ -31,8 +31,9 @@ def test_shards_are_equal_runs_along_the_curve_of_middle_ranks(spark, sample_dir
 def test_a_written_corpus_is_read_from_a_few_shards(spark, sample_dir, tmp_path):
     docs = read_rows(sample_dir, "documents")
     assert jobs.sharded_corpus(spark, sample_dir, tmp_path).count() == len(docs)
-    chosen = jobs.sharded_corpus(spark, sample_dir, tmp_path, lang=docs[0]["lang"], source=docs[0]["source"])
-    assert_same_rows([doc for doc in docs if (doc["lang"], doc["source"]) == (docs[0]["lang"], docs[0]["source"])], chosen)
+    lang, source = docs[0]["lang"], docs[0]["source"]
+    chosen = jobs.sharded_corpus(spark, sample_dir, tmp_path, lang=lang, source=source)
+    assert_same_rows([doc for doc in docs if (doc["lang"], doc["source"]) == (lang, source)], chosen)
     scan = chosen._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert 0 < scan.metrics().apply("numPartitions").value() < 20
 
