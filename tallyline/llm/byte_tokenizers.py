@@ -6,7 +6,7 @@ library sees only the pieces that the worker has not met lately.
 
 import json
 from collections.abc import Sequence
-from itertools import chain, pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,8 +21,10 @@ from tallyline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-CACHED_PIECES = 300_000
+CACHED_PIECES = 250_000
 _LONGEST_CACHED = 48
+# The libraries hold several hundred bytes per token until a call returns.
+_PIECES_AT_ONCE = 2000
 # The bytes that byte-level BPE writes as themselves. It writes the others, in order, from U+0100 on.
 _PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -79,7 +81,8 @@ class ByteTokenizer:
         if unknown := [place for place, ids in enumerate(packed) if ids is None]:
             if len(self._cache) + len(unknown) > CACHED_PIECES:
                 self._cache.clear()
-            for place, piece, ids in zip(unknown, distinct[unknown], self._encode_new(distinct[unknown])):
+            encoded = chain.from_iterable(map(self._encode_new, batched(distinct[unknown], _PIECES_AT_ONCE)))
+            for place, piece, ids in zip(unknown, distinct[unknown], encoded):
                 packed[place] = ids
                 if len(piece) <= _LONGEST_CACHED:
                     self._cache[piece] = ids

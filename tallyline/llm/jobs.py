@@ -20,7 +20,7 @@ from tallyline.llm.quality_rules import apply_quality_rules, train_quality_rules
 from tallyline.llm.secret_scan import BASE_KINDS, EXAMPLE, LIVE, MAX_OWNERS, find_secrets, redact_secrets
 from tallyline.llm.sharding import assign_shards, read_shards, write_shards
 from tallyline.llm.simhash import simhash_groups
-from tallyline.llm.token_alignment import SIZES, align_tokens, describe_alignment, score_links
+from tallyline.llm.token_alignment import SIZES, describe_alignments, score_links
 from tallyline.llm.token_counts import count_tokens
 from tallyline.sources.files import Folder
 from tallyline.sources.tables import table_path
@@ -199,7 +199,6 @@ def tokenizer_alignment(
     spark: SparkSession, data_dir: str, tokenizer_a: str = BYTE_TOKENIZER, tokenizer_b: str = PIECE_TOKENIZER
 ) -> DataFrame:
     """How two tokenizers line up on every document, how typical its links are, and a digest of its groups."""
-    aligned = align_tokens(read_corpus_table(spark, data_dir), tokenizer_path(tokenizer_a), tokenizer_path(tokenizer_b))
-    described = aligned.select("doc_id", describe_alignment().alias("described")).select("doc_id", "described.*")
-    digested = described.selectExpr("* EXCEPT (groups)", "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256")
-    return score_links(digested).select("doc_id", *SIZES, "n_best", "count_sum", "groups_sha256")
+    docs, files = read_corpus_table(spark, data_dir), map(tokenizer_path, (tokenizer_a, tokenizer_b))
+    described = describe_alignments(docs, *files).select("doc_id", "alignment.*")
+    return score_links(described).select("doc_id", *SIZES, "n_best", "count_sum", "groups_sha256")

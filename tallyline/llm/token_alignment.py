@@ -7,18 +7,20 @@ and a B token whose bytes overlap. Counted over a corpus, links tell which A tok
 """
 
 from collections.abc import Callable, Iterator
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pandas import Index
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.byte_tokenizers import ByteTokenizer
 from tallyline.llm.columns import batch_function, limit_batches, packed, whole_text
-from tallyline.llm.words import joined_bytes, list_array, offsets_of, struct_array
+from tallyline.llm.words import as_bytes, joined_bytes, list_array, offsets_of, struct_array
 from tallyline.operators.joins import lookup
 from tallyline.session import ship_with_tasks
 from tallyline.sources.scratch import materialize, materialize_measured
@@ -29,7 +31,7 @@ ALIGNMENT = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes arr
 SIZES = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes", "n_links": "links"}
 # A link is one number: its A id above so many bits of its B id.
 ID_BITS = 32
-# Texts are aligned in slabs of about this size, which bounds the working arrays.
+# A batch is taken in slabs of about so many bytes, which bounds the working arrays.
 _SLAB_BYTES = 1 << 19
 
 
@@ -102,19 +104,12 @@ def _align_slab(texts: pa.Array, a: ByteTokenizer, b: ByteTokenizer) -> pa.Array
     )
 
 
-def _in_slabs(convert: Callable[[pa.Array], pa.Array], rows: pa.Array, sizes: pa.Array) -> pa.Array:
-    _, firsts = np.unique(offsets_of(sizes.to_numpy())[:-1] // _SLAB_BYTES, return_index=True)
-    return pa.concat_arrays([convert(rows[first:last]) for first, last in pairwise([0, *firsts[1:], len(rows)])])
+def _slabs(rows: pa.Array, sizes: pa.Array) -> list[pa.Array]:
+    _, firsts = np.unique(offsets_of(sizes.fill_null(0).to_numpy())[:-1] // _SLAB_BYTES, return_index=True)
+    return [rows[first:last] for first, last in pairwise([0, *firsts[1:], len(rows)])]
 
 
-def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
-    """Add the struct ``alignment`` for a space and the text under two ``ByteTokenizer`` files; nothing is shuffled.
-
-    It has the ``a_ids`` and ``b_ids``, how many of them each group takes in ``a_sizes`` and ``b_sizes``, and
-    the ``links`` in order. All are empty for a null or empty text, and for one that the tokens of either
-    side do not restore byte for byte. Long texts are aligned whole. Every row stays, repeated or not, with
-    its other columns; one that is named ``alignment`` is replaced. An empty table gives an empty result.
-    """
+def _aligned(docs: DataFrame, a_path: str, b_path: str, finish: Callable, layout: str) -> DataFrame:
     limit_batches(docs.sparkSession)
     # A worker keeps its copy of a broadcast, and with it the loaded tokenizers and their caches.
     pair = docs.sparkSession.sparkContext.broadcast({"files": [ByteTokenizer.read(a_path), ByteTokenizer.read(b_path)]})
@@ -122,15 +117,30 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     def align(texts: pa.Array) -> pa.Array:
         if "loaded" not in pair.value:
             pair.value["loaded"] = [ByteTokenizer(*file) for file in pair.value["files"]]
-        return _in_slabs(lambda slab: _align_slab(slab, *pair.value["loaded"]), texts, pc.binary_length(texts))
+        slabs = _slabs(texts, pc.binary_length(texts))
+        return pa.concat_arrays([finish(_align_slab(slab, *pair.value["loaded"])) for slab in slabs])
+
+    return docs.withColumn("alignment", batch_function(align, layout)(whole_text()))
 
-    return docs.withColumn("alignment", batch_function(align, ALIGNMENT)(whole_text()))
 
+def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
+    """Add the struct ``alignment`` for a space and the text under two ``ByteTokenizer`` files; nothing is shuffled.
 
-def _write_groups(alignments: pa.StructArray, written: pa.Array) -> pa.Array:
-    """``written`` has every id with a comma before it, then with a bar, with a semicolon, and bare."""
+    It has the ``a_ids`` and ``b_ids``, how many of them each group takes in ``a_sizes`` and ``b_sizes``, and
+    the ``links`` in order. All are empty for a null or empty text, and for one that the tokens of either
+    side do not restore byte for byte. Long texts are aligned whole. Every row stays, repeated or not, with
+    its other columns; one that is named ``alignment`` is replaced. An empty table gives an empty result.
+    """
+    return _aligned(docs, a_path, b_path, lambda alignments: alignments, ALIGNMENT)
+
+
+def written_groups(alignments: pa.StructArray) -> pa.Array:
+    """The groups of each alignment as a text like ``1,2|7;3|8,9``: every group's A ids, a bar, and its B ids."""
     a_ids, b_ids, a_sizes, b_sizes = (column.flatten().to_numpy() for column in alignments.flatten()[:4])
-    a_starts, b_starts, ids = offsets_of(a_sizes), offsets_of(b_sizes), len(written) // 4
+    a_starts, b_starts = offsets_of(a_sizes), offsets_of(b_sizes)
+    ids = max(a_ids.max(initial=0), b_ids.max(initial=0)) + 1
+    digits = pa.array(np.arange(ids)).cast(pa.string())
+    written = pa.concat_arrays([pc.binary_replace_slice(digits, 0, 0, mark) for mark in (",", "|", ";", "")])
     entries = np.empty(len(a_ids) + len(b_ids), np.int32)
     entries[np.arange(len(a_ids)) + b_starts[:-1].repeat(a_sizes)] = a_ids
     entries[np.arange(len(b_ids)) + a_starts[1:].repeat(b_sizes)] = b_ids
@@ -144,27 +154,38 @@ def _write_groups(alignments: pa.StructArray, written: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.string(), len(alignments), buffers)
 
 
-def describe_alignment(alignment: Column | str = "alignment") -> Column:
-    """A struct of an alignment's ``SIZES``, its ``links``, and its ``groups`` as text.
+def pack_links(links: np.ndarray) -> bytes:
+    """Links without their order, in about two bytes each: sorted, as differences, and compressed."""
+    return zstandard.compress(np.diff(np.sort(links), prepend=0).astype(np.int64).tobytes(), 1)
 
-    That reads like ``1,2|7;3|8,9``: each group's A ids, a bar, and its B ids. If nothing else uses the
-    alignment, Spark computes both in one worker, and the ids never leave it.
-    """
 
-    def describe(alignments: pa.StructArray) -> pa.Array:
-        sizes = {name: pc.list_value_length(alignments.field(field)).cast("int64") for name, field in SIZES.items()}
-        greatest = max(pc.max(ids.flatten()).as_py() or 0 for ids in alignments.flatten()[:2])
-        digits = pa.array(np.arange(greatest + 1)).cast(pa.string())
-        written = pa.concat_arrays([pc.binary_replace_slice(digits, 0, 0, mark) for mark in (",", "|", ";", "")])
-        groups = _in_slabs(lambda slab: _write_groups(slab, written), alignments, sizes["n_a"])
-        return struct_array(**sizes, links=alignments.field("links"), groups=groups)
+def _unpacked(packed_links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The links of all rows end to end, and the rows' offsets."""
+    expand = zstandard.ZstdDecompressor().decompress
+    rows = [np.frombuffer(expand(row) if row else b"", np.int64).cumsum() for row in packed_links.to_pylist()]
+    return np.concatenate([np.zeros(0, np.int64), *rows]), offsets_of(list(map(len, rows)))
 
-    fields = [*(f"{name} long" for name in SIZES), "links array<long>", "groups string"]
-    return batch_function(describe, ", ".join(fields))(alignment)
+
+def _describe(alignments: pa.StructArray) -> pa.Array:
+    return struct_array(
+        **{name: pc.list_value_length(alignments.field(field)).cast("int64") for name, field in SIZES.items()},
+        links=[pack_links(own.values.to_numpy()) for own in alignments.field("links")],
+        groups_sha256=[sha256(groups).hexdigest() if groups else "" for groups in as_bytes(written_groups(alignments))],
+    )
+
+
+def describe_alignments(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
+    """``align_tokens``, but each ``alignment`` has only its ``SIZES``, its packed ``links`` and ``groups_sha256``.
+
+    That is the digest of its ``written_groups``, or empty without any. The ids take ten times the room of
+    their text, so they are summed up slab by slab and never leave the worker.
+    """
+    fields = [*(f"{name} long" for name in SIZES), "links binary", "groups_sha256 string"]
+    return _aligned(docs, a_path, b_path, _describe, ", ".join(fields))
 
 
 def count_links(rows: DataFrame) -> DataFrame:
-    """For every ``link`` among the rows' ``links``: its ``a_id``, ``b_id`` and ``times``, and whether it ``is_best``.
+    """For every ``link`` in the rows' packed ``links``: its ``a_id``, ``b_id``, ``times``, and whether it ``is_best``.
 
     The best links of a B id are those that occur most often, all of them if they tie. Each batch is
     counted where it is read, so a frequent link reaches the shuffle once per task.
@@ -172,7 +193,8 @@ def count_links(rows: DataFrame) -> DataFrame:
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch(batch[0].flatten().value_counts().flatten(), names=["link", "times"])
+            for slab in _slabs(batch[0], pc.binary_length(batch[0])):
+                yield pa.record_batch(pc.value_counts(_unpacked(slab)[0]).flatten(), names=["link", "times"])
 
     limit_batches(rows.sparkSession)
     counted = rows.select("links").mapInArrow(count_batches, "link long, times long")
@@ -187,10 +209,10 @@ def _score_known(rows: DataFrame, known: pa.Table) -> Column:
     """The sums over a row's ``known`` links, and its ``rare`` ones."""
     table = rows.sparkSession.sparkContext.broadcast({name: known[name].to_numpy() for name in known.column_names})
 
-    def score(links: pa.ListArray) -> pa.Array:
+    def score_slab(links: pa.Array) -> pa.Array:
         if "index" not in table.value:
             table.value["index"] = Index(table.value["link"])
-        flat, offsets = links.flatten().to_numpy(), offsets_of(pc.list_value_length(links).fill_null(0).to_numpy())
+        flat, offsets = _unpacked(links)
         places = table.value["index"].get_indexer(flat)
         rare_offsets = offsets_of(places < 0)[offsets]
         sums = {
@@ -199,11 +221,14 @@ def _score_known(rows: DataFrame, known: pa.Table) -> Column:
         }
         return struct_array(**sums, rare=list_array(flat[places < 0], rare_offsets))
 
+    def score(links: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(score_slab, _slabs(links, pc.binary_length(links)))))
+
     return batch_function(score, "n_best long, count_sum long, rare array<long>")("links")
 
 
 def score_links(rows: DataFrame, broadcast_links: int = 1_000_000) -> DataFrame:
-    """Replace each row's ``links`` by how typical they are of all rows, by ``count_links``.
+    """Replace each row's packed ``links`` by how typical they are of all rows, by ``count_links``.
 
     ``n_best`` counts its best links, and ``count_sum`` adds up how often each of its links occurs. Both are
     0 for null or no links, and replace columns of these names. Repeated rows stay and count again.
@@ -212,8 +237,8 @@ def score_links(rows: DataFrame, broadcast_links: int = 1_000_000) -> DataFrame:
     where the rows lie. All others are joined. The bound changes only the cost.
     """
     others = packed(rows, ["links", "n_best", "count_sum"]).alias("row")
-    stored, measured = materialize_measured(rows.select(others, "links"), links="coalesce(sum(array_size(links)), 0)")
-    counts = materialize(count_links(stored).select("link", "times", "is_best"))
+    stored = materialize(rows.select(others, "links"))
+    counts, measured = materialize_measured(count_links(stored).drop("a_id", "b_id"), links="coalesce(sum(times), 0)")
     is_frequent = F.col("times") >= -(-measured["links"] // broadcast_links)
     scored = stored.select("row", _score_known(stored, counts.where(is_frequent).toArrow()).alias("scores"))
     scored = materialize(scored.selectExpr("row", "scores.*", "monotonically_increasing_id() AS id"))

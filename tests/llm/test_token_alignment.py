@@ -14,7 +14,15 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallyline.llm import jobs
-from tallyline.llm.token_alignment import align_tokens, count_links, describe_alignment, group_starts, score_links
+from tallyline.llm.token_alignment import (
+    align_tokens,
+    count_links,
+    describe_alignments,
+    group_starts,
+    pack_links,
+    score_links,
+    written_groups,
+)
 from tests.llm.corpus import documents, odd_rows, plan_of, tokenizer_file
 from tests.support import read_rows
 
@@ -43,7 +51,8 @@ def plain_alignment(text: str | None) -> tuple[list[int], list[int], str, list[t
     ]
     if not b"".join(a_bytes) == b"".join(b_bytes) == f" {text}".encode():
         return [], [], "", []
-    a_at, b_at = ({end: n for n, end in enumerate(accumulate(map(len, side), initial=0))} for side in (a_bytes, b_bytes))
+    ends = (accumulate(map(len, side), initial=0) for side in (a_bytes, b_bytes))
+    a_at, b_at = ({end: n for n, end in enumerate(own)} for own in ends)
     groups = ";".join(
         "|".join(",".join(map(str, ids[at[start] : at[end]])) for ids, at in ((a_ids, a_at), (b_ids, b_at)))
         for start, end in pairwise(sorted(a_at.keys() & b_at.keys()))
@@ -61,6 +70,10 @@ def plain_scores(links_by_row: list[list[tuple[int, int]]]) -> list[tuple[int, i
     ]
 
 
+def packed(links: list[tuple[int, int]] | None) -> bytes | None:
+    return None if links is None else pack_links(np.array([a_id << 32 | b_id for a_id, b_id in links], np.int64))
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.sets(st.integers(1, 79)), st.sets(st.integers(1, 79)), st.lists(st.integers(0, 80), max_size=4))
 def test_the_recursion_finds_every_shared_end(a_ends, b_ends, text_ends):
@@ -77,10 +90,11 @@ def test_a_long_interval_without_a_cut_is_one_group():
 
 def test_odd_rows(spark):
     rows = [*odd_rows(), (90, "漢字かな 😀👩‍👩‍👧 \U000e0041 �　 é  x"), (91, "x" * 40_000), (92, " "), (93, "\n a")]
-    aligned = align_tokens(documents(spark, rows), A, B)
+    aligned = align_tokens(documents(spark, rows), A, B).select("doc_id", "alignment", "alignment.*").toArrow()
+    written = written_groups(aligned["alignment"].combine_chunks()).to_pylist()
     found = [
-        (row.doc_id, row.a_ids, row.b_ids, row.groups, [divmod(link, 2**32) for link in row.links])
-        for row in aligned.select("doc_id", "alignment.*", describe_alignment().groups.alias("groups")).collect()
+        (row["doc_id"], row["a_ids"], row["b_ids"], groups, [divmod(link, 2**32) for link in row["links"]])
+        for row, groups in zip(aligned.drop_columns("alignment").to_pylist(), written)
     ]
     expected = [(doc_id, *plain_alignment(text)) for doc_id, text in rows]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
@@ -90,21 +104,23 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize("broadcast_links", [1, 4, 1000])
 def test_scores_do_not_depend_on_what_is_broadcast(spark, broadcast_links):
     links = [[(1, 7), (1, 7), (2, 7)], [(2, 7), (3, 7), (3, 8)], [], None, [(4, 9)] * 9, [(4, 9)] * 9, [(5, 9)]]
-    coded = [(n // 2, own and [a_id << 32 | b_id for a_id, b_id in own]) for n, own in enumerate(links)]
-    rows = spark.createDataFrame(coded, "id int, links array<long>").withColumn("n_best", F.lit("extra"))
+    coded = [(n // 2, packed(own)) for n, own in enumerate(links)]
+    rows = spark.createDataFrame(coded, "id int, links binary").withColumn("n_best", F.lit("extra"))
     expected = [(n // 2, *scores) for n, scores in enumerate(plain_scores([own or [] for own in links]))]
     assert sorted(map(tuple, score_links(rows, broadcast_links).collect())) == sorted(expected)
 
 
 def test_tied_links_are_all_best(spark):
-    rows = spark.createDataFrame([([1 << 32 | 7, 2 << 32 | 7] * 2 + [3 << 32 | 7],)], "links array<long>")
+    rows = spark.createDataFrame([(packed([(1, 7), (2, 7)] * 2 + [(3, 7)]),)], "links binary")
     counted = count_links(rows).drop("link").collect()
     assert sorted(map(tuple, counted)) == [(1, 7, 2, True), (2, 7, 2, True), (3, 7, 1, False)]
 
 
-def test_empty_table(spark):
-    aligned = align_tokens(documents(spark, []), A, B)
-    assert score_links(aligned.select("doc_id", "alignment.links")).collect() == []
+@pytest.mark.parametrize("texts", [[], [None, "", "a ▁ b"]])
+def test_no_texts_or_no_tokens(spark, tmp_path, texts):
+    documents(spark, enumerate(texts)).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(doc_id, 0, 0, 0, 0, 0, 0, "") for doc_id in range(len(texts))]
+    assert sorted(map(tuple, jobs.tokenizer_alignment(spark, tmp_path).collect())) == expected
 
 
 def test_a_tokenizer_that_drops_bytes_is_refused(spark):
@@ -113,9 +129,9 @@ def test_a_tokenizer_that_drops_bytes_is_refused(spark):
 
 
 def test_texts_are_tokenized_once_and_never_shuffled(spark, sample_dir):
-    aligned = align_tokens(jobs.read_corpus_table(spark, sample_dir), A, B)
-    plan = plan_of(aligned.select(describe_alignment().alias("d")).selectExpr("d.n_a", "length(d.groups)"))
-    assert "Exchange" not in plan and plan.count("on_batch(") == 2
+    described = describe_alignments(jobs.read_corpus_table(spark, sample_dir), A, B)
+    plan = plan_of(described.select("alignment.n_a", "alignment.groups_sha256"))
+    assert "Exchange" not in plan and plan.count("on_batch(") == 1
 
 
 def test_sample_documents(spark, sample_dir):
