@@ -131,21 +131,15 @@ def _first_cancellations(requests: DataFrame, bookings: DataFrame) -> DataFrame:
     )
 
 
-def _commands(tables: FlightTables, requests: DataFrame, per_flight: bool) -> DataFrame:
+def _commands(tables: FlightTables, requests: DataFrame) -> DataFrame:
     """Join requests to the stored reservations, bookings and flights, and give each its role."""
     checked = lookup(_checked(requests), _first_cancellations(requests, tables.bookings), "booking_id")
     stored = tables.seat_reservations.selectExpr("booking_id", "struct(flight_id, seat_count, status) AS stored")
-    reservation_key, booking_key = ["booking_id"], "'/' || booking_id"
-    if per_flight:
-        stored = stored.selectExpr("*", "stored.flight_id AS asked_flight_id")
-        reservation_key.append("asked_flight_id")
-        booking_key = f"concat_ws('', asked_flight_id, {booking_key})"
-
     takes = "operation IN ('RESERVE_SEATS', 'CREATE_BOOKING')"
-    joined = lookup(checked, stored, reservation_key).selectExpr(
+    joined = lookup(checked, stored, "booking_id").selectExpr(
         "*",
         "(booking_status = 'CONFIRMED' AND seq = cancel_seq) <=> true AS cancels",
-        f"IF({takes} OR {per_flight}, asked_flight_id, stored.flight_id) AS id",
+        f"IF({takes}, asked_flight_id, stored.flight_id) AS id",
     )
     flights = tables.flights.selectExpr("id", "id AS flight_id", "total_seats", "available_seats", "price")
     return lookup(joined, flights, "id").selectExpr(
@@ -163,27 +157,25 @@ def _commands(tables: FlightTables, requests: DataFrame, per_flight: bool) -> Da
                  WHEN operation = 'CANCEL_BOOKING' AND NOT cancels THEN {LOOK}
                  WHEN NOT is_stored OR stored.status = 'ACTIVE' AND flight_id IS NOT NULL THEN {GIVE}
                  ELSE {LOOK} END AS role""",
-        f"IF(is_valid AND booking_id IS NOT NULL, {booking_key}, CAST(seq AS string)) AS booking_key",
+        "IF(is_valid AND booking_id IS NOT NULL, '/' || booking_id, CAST(seq AS string)) AS booking_key",
     )
 
 
-def decide_seat_requests(tables: FlightTables, requests: DataFrame, *, per_flight: bool = False) -> DataFrame:
+def decide_seat_requests(tables: FlightTables, requests: DataFrame) -> DataFrame:
     """One outcome per request of any mix of ``SEAT_OPERATIONS``, each seeing the earlier ones by ``seq``.
 
-    A booking id has one reservation across all flights. With ``per_flight`` every flight keeps its
-    own ids instead, a request sees only the flight that it names, and always learns the seats left.
+    A booking id has one reservation across all flights.
     """
-    outcome = f"""CASE
+    outcome = """CASE
         WHEN NOT is_valid THEN IF(operation = 'CREATE_BOOKING', 'VALIDATION_ERROR', 'INVALID_ARGUMENT')
         WHEN cancels THEN 'CANCELLED'
         WHEN operation = 'CANCEL_BOOKING' THEN IF(booking_status IS NULL, 'NOT_FOUND', 'CONFLICT')
         WHEN operation = 'RELEASE_SEATS' THEN IF(released, 'RELEASED', 'NOT_FOUND')
-        WHEN {per_flight} AND flight_id IS NULL THEN 'NOT_FOUND'
         WHEN holder IS NOT NULL THEN 'REPLAYED'
         WHEN flight_id IS NULL THEN 'NOT_FOUND'
         WHEN NOT granted THEN 'RESOURCE_EXHAUSTED'
         ELSE IF(operation = 'CREATE_BOOKING', 'CONFIRMED', 'RESERVED') END"""
-    outcomes = allocate_seats(_commands(tables, requests, per_flight)).selectExpr(
+    outcomes = allocate_seats(_commands(tables, requests)).selectExpr(
         "seq",
         "requested_at",
         "operation",
@@ -193,7 +185,7 @@ def decide_seat_requests(tables: FlightTables, requests: DataFrame, *, per_fligh
         "IF(released, holder.flight_id, asked_flight_id) AS flight_id",
         "IF(granted, seats, NULL) AS seats_taken",
         "IF(released, holder.seats, NULL) AS seats_released",
-        f"IF(granted OR released OR outcome = 'RESOURCE_EXHAUSTED' OR {per_flight}, seats_left, NULL) AS seats_left",
+        "IF(granted OR released OR outcome = 'RESOURCE_EXHAUSTED', seats_left, NULL) AS seats_left",
         """CASE WHEN granted THEN 'ACTIVE' WHEN released THEN 'RELEASED'
                 WHEN outcome = 'REPLAYED' THEN IF(was_released, 'RELEASED', coalesce(stored_status, 'ACTIVE'))
            END AS reservation_status""",
