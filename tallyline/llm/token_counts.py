@@ -22,6 +22,7 @@ from tallyline.llm.columns import batch_function, limit_batches, whole_text, wit
 from tallyline.llm.tokenizer_files import SPACE_MARK, bpe_kind, pretoken_model
 from tallyline.llm.words import as_bytes, cut_bytes, joined_bytes, offsets_of, space_run_starts, struct_array
 from tallyline.session import ship_with_tasks
+from tallyline.sources.scratch import materialize_measured
 
 ship_with_tasks(__name__)
 
@@ -31,7 +32,7 @@ _COUNT_SHIFT = np.uint64(56)
 _LOW_BYTES = np.array([2 ** (8 * size) - 1 for size in range(9)], np.uint64)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _SUMMARY = pa.schema({"pretoken": pa.binary(), "times": pa.int64()})
-_SUMMARIES_PER_MERGE = 32
+_SUMMARIES_PER_MERGE = 8
 
 
 class PieceEncoder:
@@ -159,13 +160,13 @@ def frequent_pretokens(docs: DataFrame, kind: type[Encoder], entries: int) -> pa
         yield _summary_row((_unpacked(summary) for batch in batches for summary in batch[0]), entries)
 
     summaries = docs.select(whole_text()).mapInArrow(summarise, "summary binary")
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    while True:
-        tasks = math.ceil(tasks / _SUMMARIES_PER_MERGE)
-        summaries = summaries.repartition(tasks).mapInArrow(merge, "summary binary")
-        if tasks == 1:
-            last = pa.concat_tables([_SUMMARY.empty_table(), *map(_unpacked, summaries.toArrow()[0])])
-            return last["pretoken"].combine_chunks()
+    summaries, measured = materialize_measured(summaries, rows="count(*)")
+    left = measured["rows"]
+    while left > 1:
+        left = math.ceil(left / _SUMMARIES_PER_MERGE)
+        summaries = summaries.repartition(left).mapInArrow(merge, "summary binary")
+    last = pa.concat_tables([_SUMMARY.empty_table(), *map(_unpacked, summaries.toArrow()[0])])
+    return last["pretoken"].combine_chunks()
 
 
 def _encode_misses(shared: dict, kind: type[Encoder], pretokens: pa.Array, cache_entries: int) -> np.ndarray:
@@ -192,7 +193,8 @@ def count_tokens(
     A path that ends in ``.json`` is a ``tokenizers`` file, which takes a special token in a text as one.
     Any other is a SentencePiece model, to which ``</s>`` is ordinary text. Null and empty texts have no
     tokens. A first pass over all documents chooses the ``table_entries``, which take 48 bytes each. The
-    sizes of table and cache decide only which tier answers, never the count.
+    sizes of table and cache decide only which tier answers, never the count. Long texts are taken whole. Every
+    row stays, repeated or not, so an empty table stays empty; a column with the name of a result is replaced.
     """
     spark = docs.sparkSession
     limit_batches(spark)
