@@ -9,25 +9,26 @@ decided in one ordered fold, however long its chain of conflicts. A group too la
 as that of a best seller, is cut into consecutive blocks, which are folded in parallel from predicted
 opening balances. Only the blocks that opened with a wrong one are folded again. The first of them
 always gets the true balances, so this ends, with the result of taking the steps one at a time.
+Where conflicts pass from account to account, ``ripples`` improves the predictions, so that such a
+chain takes a few passes and not one for each block that it crosses.
 """
 
 import json
 import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
-from itertools import batched, count, groupby, pairwise
-from operator import itemgetter
+from functools import partial
+from itertools import count, pairwise
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from tallyline.operators.folds import map_groups
 from tallyline.operators.graphs import numbered_components
 from tallyline.operators.joins import lookup, stack
 from tallyline.operators.ordered import with_range_block
+from tallyline.operators.ripples import foresee_closings
 from tallyline.operators.versions import latest_version
 from tallyline.session import ship_with_tasks
 from tallyline.sources.scratch import materialize, materialize_measured
@@ -43,7 +44,6 @@ BLOCK_STEPS, BLOCK_STEPS_SETTING = 250_000, "spark.tallyline.ledger.blockSteps"
 
 # With at most so many moves in a block, an account's closing balance is predicted by making them again.
 _REPLAYED_MOVES = 8
-_ROWS_AT_ONCE = 10_000
 _CELL = ["group", "block"]
 
 
@@ -132,18 +132,10 @@ def accounts(*listed: str) -> str:
     return f"filter(concat({', '.join(typed)}), account -> account.name IS NOT NULL) AS accounts"
 
 
-def _map_groups(
-    rows: DataFrame, keys: list[str], order: list[str], convert: Callable[[Iterable[dict]], Iterable[dict]], ddl: str
-) -> DataFrame:
-    """Stream each key's rows, in order, through ``convert``."""
-    schema = to_arrow_schema(StructType.fromDDL(ddl))
-
-    def convert_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*keys))
-        for some in batched((made for _, own in groups for made in convert(own)), _ROWS_AT_ONCE):
-            yield pa.RecordBatch.from_pylist(some, schema)
-
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(convert_partition, ddl)
+def _play(rule: Rule, step: dict, balances: dict[str, Any]) -> dict[str, Any]:
+    books = Books({name: Account(value, value) for name, value in balances.items()})
+    rule(step, books)
+    return {name: books[name].value for name in balances}
 
 
 def _fold(rows: DataFrame, rule: Rule, findings: str, cut_groups: set[int]) -> DataFrame:
@@ -164,22 +156,29 @@ def _fold(rows: DataFrame, rule: Rule, findings: str, cut_groups: set[int]) -> D
             yield from ({**cell, "account": name, "summary": json.dumps(vars(books[name]))} for name in books)
 
     layout = f"seq long, {findings}, group long, block int, account string, summary string"
-    return _map_groups(rows, _CELL, ["seq", "part"], fold_block, layout)
+    return map_groups(rows, _CELL, ["seq", "part"], fold_block, layout)
 
 
-def _carry_balances(summaries: DataFrame) -> DataFrame:
-    """Follow each account through its blocks: what each is ``expected`` to open with, and whether it ``is_stale``."""
+def _carry_balances(summaries: DataFrame, foreseen: DataFrame | None = None) -> DataFrame:
+    """Follow each account through its blocks: what each is ``expected`` to open with, and whether it ``is_stale``.
+
+    A closing that is ``foreseen`` takes the place of the account's own prediction.
+    """
 
     def follow(own: Iterable[dict]) -> Iterator[dict]:
         for place, row in enumerate(own):
             account = Account(**json.loads(row["summary"]))
             if not place:
                 balance = account.opening
-            yield {**row, "expected": json.dumps(balance), "is_stale": balance != account.opening}
-            balance = account.closing_from(balance)
+            openings = {"opening": json.dumps(account.opening), "expected": json.dumps(balance)}
+            yield {**row, **openings, "is_stale": balance != account.opening}
+            balance = json.loads(row["foreseen"]) if row.get("foreseen") else account.closing_from(balance)
 
-    layout = "group long, block int, account string, summary string, expected string, is_stale boolean"
-    return _map_groups(summaries.select(*_CELL, "account", "summary"), ["account"], ["block"], follow, layout)
+    summaries = summaries.select(*_CELL, "account", "summary")
+    if foreseen is not None:
+        summaries = summaries.join(foreseen, ["block", "account"], "left")
+    layout = "group long, block int, account string, summary string, opening string, expected string, is_stale boolean"
+    return map_groups(summaries, ["account"], ["block"], follow, layout)
 
 
 def _in_blocks(steps: DataFrame, blocks: int, has_links: bool) -> tuple[DataFrame, set[int]]:
@@ -225,6 +224,9 @@ def settle(steps: DataFrame, rule: Rule, findings: str) -> DataFrame:
         carried, measured = materialize_measured(_carry_balances(summaries), stale="count_if(is_stale)")
         if not measured["stale"]:
             return latest_version(stack(found), ["seq"], ["pass_no"]).drop("pass_no")
+        # Looking ahead costs about two passes, so it is tried ever more seldom: after passes 2, 4, 8 and so on.
+        if pass_no > 1 and pass_no.bit_count() == 1:
+            carried = materialize(_carry_balances(carried, foresee_closings(steps, carried, partial(_play, rule))))
         stale = materialize(carried.where("is_stale").select(*_CELL).distinct())
         openings = carried.select(*_CELL, "account", "expected")
         due = lookup(stack([steps, openings]), stale, _CELL, "left_semi")

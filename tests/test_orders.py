@@ -91,6 +91,13 @@ def test_a_long_chain_of_conflicts_takes_one_pass(spark, tmp_path, ledger_passes
     assert ledger_passes() == [200]
 
 
+def test_a_chain_of_conflicts_across_forty_blocks_takes_few_passes(spark, tmp_path, many_blocks, ledger_passes):
+    # Some carts come twice, so that blocks begin with granted carts as well as with refused ones.
+    chain = [cart((number, 1), (number + 1, 1)) for number in sorted([*range(780), *range(0, 780, 39)])]
+    assert_decisions_are_serial(spark, tmp_path, [product(number, stock=1) for number in range(781)], chain)
+    assert ledger_passes()[0] == 800 and 2 <= len(ledger_passes()) <= 4
+
+
 def test_settled_requests_are_not_decided_again(spark, tmp_path, many_blocks, ledger_passes):
     best_seller = [cart((0, 1 + number % 3)) for number in range(300)]
     rivals = [cart((1 + number // 2, 100)) for number in range(600)]
