@@ -6,9 +6,10 @@ the choice of text sets them apart. A document's score is its mean loss per toke
 model minus that under the background: the lower, the more it is like the target.
 
 The models keep every n-gram, so they grow with the corpus and are never broadcast. Documents are
-hashed into blocks and n-grams into buckets. A block sends each bucket its own counts, and the bucket
-answers with the totals. However frequent an n-gram is, it travels once a block, so a task's memory
-grows at most with the square root of the corpus: to some four million tokens at 100 TB.
+hashed into blocks and n-grams into buckets. A block adds up its counts slab by slab and sends each
+bucket its share, so however frequent an n-gram is, it travels once a block. The bucket answers with the
+totals of those that occur more than once. Blocks only bound the memory: a Spark partition takes as many
+as its size allows, so the shuffles have as few pieces as any other of so many bytes.
 
 The vocabulary is every word seen twice or more: each block is told which of its words occur only once
 in the corpus. Frequent words get short ids from a bounded broadcast, which only makes the shuffles
@@ -16,7 +17,7 @@ smaller. All other words, and the n-grams that hold one, go by 63-bit hashes.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -27,6 +28,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyline.llm.columns import batch_function, limit_batches, whole_text
 from tallyline.llm.words import hash_texts, joined_bytes, offsets_of, owners, split_words
@@ -42,12 +44,17 @@ BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
 SHORT_IDS = 2**TOKEN_BITS - FIRST_WORD
 # Tokens and keys that are hashes have the sign bit set.
 _HASHED = np.int64(-(2**63))
-BLOCK_TOKENS = 600_000
+# The tokens that are worked on at once, that exchange their counts together, and that a task takes (128 MB of text).
+SLAB_TOKENS, BLOCK_TOKENS, TASK_TOKENS = 300_000, 4_000_000, 32_000_000
+# Every block writes to every bucket. Beyond 4 TB blocks grow, so that a message still stands for so many tokens.
+_MESSAGE_TOKENS = 16
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-_SCORES = "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double"
+_SCORES = pa.schema(
+    {"doc_id": "int64", "in_target": "bool", "n_tokens": "int64", "target_loss": "double", "background_loss": "double"}
+)
 
 
-class Block(NamedTuple):
+class Slab(NamedTuple):
     """The n-grams of some documents: ``keys[grams[k, i]]`` is the one of order ``k`` that ends at token ``i``."""
 
     doc_ids: pa.ChunkedArray
@@ -57,14 +64,51 @@ class Block(NamedTuple):
     grams: np.ndarray
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress integers by byte planes, of which most are nearly all zeros."""
-    return zstandard.compress(numbers.astype("<i8").ravel().view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+class _Tally:
+    """Sorted distinct keys with their target and background counts, added up from entries of these three rows."""
 
+    def __init__(self, parts: Iterable[np.ndarray]):
+        self.rows = [np.zeros(0, np.int64)] * 3
+        waiting, size = [np.zeros((3, 0), np.int64)], 0
+        for part in parts:
+            if size >= SLAB_TOKENS:
+                self._add(np.hstack(waiting))
+                waiting, size = [], 0
+            waiting.append(part)
+            size += part.shape[1]
+        self._add(np.hstack(waiting))
 
-def _unpack(packed: pa.BinaryScalar, rows: int) -> np.ndarray:
+    def _add(self, entries: np.ndarray) -> None:
+        entries = entries.take(np.argsort(entries[0]), axis=1)
+        firsts = np.flatnonzero(np.diff(entries[0], prepend=~entries[0, :1]))
+        keys, counts = entries[0, firsts], np.add.reduceat(entries[1:], firsts, axis=1)
+        places, is_known = self.find(keys)
+        for row, more in zip(self.rows[1:], counts):
+            row[places[is_known]] += more[is_known]
+        for number, new in enumerate([keys, *counts]):
+            self.rows[number] = np.insert(self.rows[number], places[~is_known], new[~is_known])
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the keys belong, and which of them are there."""
+        own = self.rows[0]
+        places = np.searchsorted(own, keys)
+        return places, own.take(places, mode="clip") == keys if len(own) else np.zeros(len(keys), bool)
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        return np.stack([row[places] for row in self.rows])
+
+
+def _pack(entries: np.ndarray) -> bytes:
+    """Compress entries with rising keys by byte planes, of which most are nearly all zeros."""
+    numbers = np.vstack([np.diff(entries[0], prepend=0), entries[1:]]).astype("<i8")
+    return zstandard.compress(numbers.ravel().view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1)
-    return planes.T.copy().view("<i8").reshape(rows, -1)
+    entries = planes.T.copy().view("<i8").reshape(3, -1)
+    entries[0] = entries[0].cumsum()
+    return entries
 
 
 def _count_words(docs: DataFrame) -> tuple[DataFrame, int, int]:
@@ -92,17 +136,26 @@ def _mixed(numbers: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> 31).view(np.int64)
 
 
-def _read_block(rows: pa.Table, order: int) -> Block:
-    """A block from its rows, whose order does not affect keys. Those without tokens name a target or unknown word."""
-    docs = rows.filter(rows["tokens"].is_valid())
-    in_target = pc.is_in(docs["doc_id"], rows["doc_id"].filter(rows["tokens"].is_null()), skip_nulls=True)
+def _slabs(rows: pa.Table, order: int) -> Iterator[Slab]:
+    """A block's documents, whole, in slabs. Its rows without tokens name a target or an unknown word."""
+    target, unknown = rows["doc_id"].filter(rows["tokens"].is_null()), rows["word"].drop_null()
+    sizes = pc.binary_length(rows["tokens"]).fill_null(0).to_numpy() // 8 + 1
+    _, firsts = np.unique(offsets_of(sizes)[:-1] // SLAB_TOKENS, return_index=True)
+    for first, last in pairwise([*firsts, len(rows)]):
+        docs = rows[first:last]
+        if len(docs := docs.filter(docs["tokens"].is_valid())):
+            yield _read_slab(docs, target, unknown, order)
+
+
+def _read_slab(docs: pa.Table, target: pa.ChunkedArray, unknown: pa.ChunkedArray, order: int) -> Slab:
+    in_target = pc.is_in(docs["doc_id"], target, skip_nulls=True)
     data, offsets = joined_bytes(docs["tokens"].combine_chunks())
     words, offsets = data.view(np.int64), offsets // 8
-    is_unknown = np.asarray(pc.is_in(words, rows["word"].drop_null()), bool)
+    is_unknown = np.asarray(pc.is_in(words, unknown), bool)
     tokens = np.insert(np.where(is_unknown, UNKNOWN, words), offsets[1:], BOUNDARY)
     offsets = offsets + np.arange(len(offsets))
 
-    keys, grams = [np.zeros(min(len(tokens), 1), np.int64)], [np.zeros(len(tokens), np.int32)]
+    keys, grams = [np.zeros(1, np.int64)], [np.zeros(len(tokens), np.int32)]
     gram = np.zeros_like(tokens)
     for back in range(order):
         gram = np.where(gram | tokens < 0, _mixed(_mixed(gram) + tokens) | _HASHED, tokens << back * TOKEN_BITS | gram)
@@ -111,61 +164,59 @@ def _read_block(rows: pa.Table, order: int) -> Block:
         keys.append(distinct)
         tokens = np.roll(tokens, 1)
         tokens[offsets[:-1]] = BOUNDARY
-    return Block(docs["doc_id"], np.asarray(in_target, bool), offsets, np.concatenate(keys), np.stack(grams))
+    return Slab(docs["doc_id"], np.asarray(in_target, bool), offsets, np.concatenate(keys), np.stack(grams))
 
 
-def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which a block sends its keys, and their buckets in that order."""
-    bucket = ((keys.view(np.uint64) * _GOLDEN_RATIO >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
-    sent = np.argsort(bucket, kind="stable")
-    return sent, bucket[sent]
+def _entries(slab: Slab) -> np.ndarray:
+    """The slab's keys with its own target and background counts."""
+    in_target = slab.in_target[owners(slab.offsets)]
+    counts = [np.bincount(own.ravel(), minlength=len(slab.keys)) for own in (slab.grams[:, in_target], slab.grams)]
+    return np.stack([slab.keys, *counts])
 
 
-def _requests(number: int, block: Block, buckets: int) -> pa.Table:
-    """For each bucket, the block's keys in it with their target and background counts."""
-    in_target = block.in_target[owners(block.offsets)]
-    counts = [np.bincount(own.ravel(), minlength=len(block.keys)) for own in (block.grams[:, in_target], block.grams)]
-    sent, bucket = _by_bucket(block.keys, buckets)
-    entries = np.stack([block.keys, *counts])[:, sent]
-    used, sizes = np.unique(bucket, return_counts=True)
-    messages = []
-    for low, high in pairwise(offsets_of(sizes)):
-        entries[0, low + 1 : high] = np.diff(entries[0, low:high])
-        messages.append(_pack(entries[:, low:high]))
-    columns = [np.full(len(used), number), used.astype(np.int64), pa.array(messages, pa.binary())]
-    return pa.table(columns, ["block", "bucket", "counts"])
+def _requests(block: int, slabs: Iterable[Slab], buckets: int) -> pa.Table:
+    """For each bucket, the block's keys in it with their counts."""
+    tally = _Tally(map(_entries, slabs))
+    bucket = ((tally.rows[0].view(np.uint64) * _GOLDEN_RATIO >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+    sent, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket)
+    used = np.flatnonzero(sizes)
+    messages = [_pack(tally.at(sent[low:high])) for low, high in pairwise(offsets_of(sizes[used]))]
+    return pa.table([np.full(len(used), block), used, pa.array(messages, pa.binary())], ["block", "bucket", "counts"])
 
 
 def _answers(requests: pa.Table) -> pa.Table:
-    """Add up one bucket of both models, and return to each block the totals of the keys that it sent."""
-    entries = [_unpack(message, 3) for message in requests["counts"]]
-    places, _ = pd.factorize(np.concatenate([own[0].cumsum() for own in entries]))
-    totals = np.stack([np.bincount(places, counts)[places] for counts in np.hstack(entries)[1:]])
-    bounds = offsets_of([own.shape[1] for own in entries])
-    return requests.set_column(2, "counts", [[_pack(totals[:, low:high]) for low, high in pairwise(bounds)]])
+    """Add up one bucket of both models, and tell each block the totals of its keys, but for those seen once."""
+    totals = _Tally(map(_unpack, requests["counts"]))
+
+    def answer(request: pa.BinaryScalar) -> bytes:
+        entries = totals.at(totals.find(_unpack(request)[0])[0])
+        return _pack(entries[:, entries[2] > 1])
+
+    return requests.set_column(2, "counts", [list(map(answer, requests["counts"]))])
 
 
-def _score_block(block: Block, totals: np.ndarray, choices: int, prior: float) -> pa.Table:
+def _score_slab(slab: Slab, answers: _Tally, choices: int, prior: float) -> pa.Table:
     """Mean losses by Dirichlet smoothing, ``p = (count + prior * shorter p) / (context count + prior)``."""
-    doc, sizes = owners(block.offsets), np.diff(block.offsets)
-    belongs = np.stack([block.in_target[doc], np.ones(len(doc), bool)])
+    totals, (places, is_answered) = _entries(slab)[1:], answers.find(slab.keys)
+    totals[:, is_answered] = answers.at(places[is_answered])[1:]
+    doc, sizes = owners(slab.offsets), np.diff(slab.offsets)
+    belongs = np.stack([slab.in_target[doc], np.ones(len(doc), bool)])
 
     def counts_elsewhere(grams: np.ndarray) -> np.ndarray:
-        own, _ = pd.factorize(doc * np.int64(len(block.keys)) + grams)
+        own, _ = pd.factorize(doc * np.int64(len(slab.keys)) + grams)
         return totals[:, grams] - belongs * np.bincount(own)[own]
 
-    context = totals[:, block.grams[0]] - belongs * sizes[doc]
+    context = totals[:, slab.grams[0]] - belongs * sizes[doc]
     scale = np.stack([np.ones(len(doc)), context[0] / np.maximum(context[1], 1)])
-    documents = totals[:, block.grams[1, block.offsets[1:] - 1]] - belongs[:, block.offsets[:-1]]
+    documents = totals[:, slab.grams[1, slab.offsets[1:] - 1]] - belongs[:, slab.offsets[:-1]]
     probability = 1 / choices
-    for grams in block.grams[1:]:
+    for grams in slab.grams[1:]:
         counts = counts_elsewhere(grams)
         probability = (scale * counts + prior * probability) / (scale * context + prior)
         context = np.roll(counts, 1, axis=1)
-        context[:, block.offsets[:-1]] = documents
+        context[:, slab.offsets[:-1]] = documents
     losses = [np.bincount(doc, -np.log2(model), len(sizes)) / sizes for model in probability]
-    names = [field.split()[0] for field in _SCORES.split(",")]
-    return pa.table([block.doc_ids, block.in_target, sizes, *losses], names)
+    return pa.table([slab.doc_ids, slab.in_target, sizes, *losses], schema=_SCORES)
 
 
 def cross_entropy_difference(
@@ -177,6 +228,7 @@ def cross_entropy_difference(
     Tokens are the words as written, with those seen once as one unknown word, and an end mark. So a null or
     empty text has one token. Each document is scored without its own counts, which would otherwise
     favour the members of the target. Without a target all scores are 0. Other columns are not returned.
+    Long texts are scored whole, a repeated row counts again, and an empty table gives an empty result.
     """
     if not 1 <= order * TOKEN_BITS < 64:
         raise ValueError("the order must be 1, 2 or 3")
@@ -189,9 +241,9 @@ def cross_entropy_difference(
     unknown, choices = counts.where("times = 1").drop("times"), known + FIRST_WORD - 1
     frequent = counts.where(F.col("times") >= max(2, tokens / SHORT_IDS)).select("word").toArrow()["word"]
     short_ids = spark.sparkContext.broadcast(pd.Index(np.sort(frequent.to_numpy())))
-    # A bucket hears from every block, so there must not be more blocks than tokens in one.
-    groups = tokens // max(block_tokens, math.isqrt(tokens)) + 1
-    groups = max(groups, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    block_tokens = max(block_tokens, math.isqrt(_MESSAGE_TOKENS * tokens))
+    groups = max(tokens // block_tokens + 1, spark.sparkContext.defaultParallelism)
+    tasks = max(tokens // TASK_TOKENS + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def tokenize(texts: pa.Array) -> pa.Array:
         words = split_words(texts)
@@ -202,21 +254,19 @@ def cross_entropy_difference(
         return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
 
     def request(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        return _requests(key[0].as_py(), _read_block(rows, order), groups)
+        return _requests(key[0].as_py(), _slabs(rows, order), groups)
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _read_block(rows, order)
-        totals = np.zeros((2, len(block.keys)), np.int64)
-        received = [_unpack(message, 2) for message in answers.sort_by("bucket")["counts"]]
-        totals[:, _by_bucket(block.keys, groups)[0]] = np.hstack(received or [totals])
-        return _score_block(block, totals, choices, prior)
+        totals = _Tally(map(_unpack, answers["counts"]))
+        scored = (_score_slab(slab, totals, choices, prior) for slab in _slabs(rows, order))
+        return pa.concat_tables([_SCORES.empty_table(), *scored])
 
     tokenized = docs.select("doc_id", "home", batch_function(tokenize, "binary")("text").alias("tokens"))
     rows = stack([tokenized, target, unknown]).withColumn("block", F.pmod("home", F.lit(groups))).drop("home")
     # Both passes over the blocks read the same shuffle.
-    blocks = rows.repartition(groups, "block").groupBy("block")
+    blocks = rows.repartition(tasks, "block").groupBy("block")
     messages = "block long, bucket long, counts binary"
-    requests = blocks.applyInArrow(request, messages).repartition(groups, "bucket")
-    answers = requests.groupBy("bucket").applyInArrow(_answers, messages).repartition(groups, "block")
-    scores = blocks.cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
+    requests = blocks.applyInArrow(request, messages).repartition(tasks, "bucket")
+    answers = requests.groupBy("bucket").applyInArrow(_answers, messages).repartition(tasks, "block")
+    scores = blocks.cogroup(answers.groupBy("block")).applyInArrow(score, from_arrow_schema(_SCORES))
     return scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))

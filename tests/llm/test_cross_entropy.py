@@ -1,13 +1,14 @@
 """Cross-entropy difference, against models that are counted anew for every document."""
 
 import math
+import re
 from collections import Counter
 from statistics import mean
 
 import pytest
 
 from tallyline.llm.cross_entropy import cross_entropy_difference
-from tallyline.llm.jobs import cross_entropy_scores
+from tallyline.llm.jobs import cross_entropy_scores, read_corpus_table
 from tests.llm.corpus import documents, odd_rows, plan_of, words_of
 from tests.support import assert_same_rows, by_key, read_rows, rows_of
 
@@ -64,6 +65,19 @@ def test_words_without_short_ids_match_plain_models(spark, monkeypatch):
     test_odd_rows_match_plain_models(spark, 3, 3000)
 
 
+def test_blocks_of_many_slabs_match_plain_models(spark, monkeypatch):
+    monkeypatch.setattr("tallyline.llm.cross_entropy.SLAB_TOKENS", 5)
+    test_odd_rows_match_plain_models(spark, 2, 10**6)
+
+
+def test_more_blocks_change_neither_the_scores_nor_the_width_of_the_shuffles(spark, sample_dir):
+    docs = read_corpus_table(spark, sample_dir)
+    few, many = (cross_entropy_difference(docs, docs.where("lang = 'en'"), block_tokens=size) for size in (10**6, 5000))
+    assert by_key(many, "doc_id", "score") == by_key(few, "doc_id", "score")
+    widths = set(re.findall(r"hashpartitioning\((?:block|bucket)#\w+, (\d+)\)", plan_of(many)))
+    assert widths == {spark.conf.get("spark.sql.shuffle.partitions")}
+
+
 def test_words_seen_twice_stay_known_among_millions_of_tokens(spark):
     texts = ["wanted", "wanted", "other", "other", "once", "single", *["filler " * 100_000] * 43]
     target = spark.createDataFrame([(0,)], "doc_id long")
