@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.columns import batch_function, limit_batches, whole_text, with_fields
+from tallyline.llm.edit_bounds import is_within
 from tallyline.llm.edit_embedding import Walk, edit_distance, likeness
 from tallyline.llm.restarted_walks import BANDS, NO_BAND, RestartedWalks
 from tallyline.llm.words import list_array, struct_array
-from tallyline.operators.graphs import connected_components
+from tallyline.operators.graphs import numbered_components
 from tallyline.operators.joins import lookup, stack
 from tallyline.operators.ranking import top_k
 from tallyline.session import ship_with_tasks
@@ -31,8 +32,12 @@ SHARED_BANDS = 2
 CROWD = 16
 
 
+def _edit_limit(first: str, second: str, max_edit_share: float) -> int:
+    return int(max_edit_share * max(len(first), len(second)))
+
+
 def _copy_distance(first: str, second: str, max_edit_share: float) -> int | None:
-    return edit_distance(first, second, int(max_edit_share * max(len(first), len(second))))
+    return edit_distance(first, second, _edit_limit(first, second, max_edit_share))
 
 
 def fingerprint_documents(
@@ -138,14 +143,14 @@ class _Classes:
 
         def is_copy(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
             both = zip(firsts.to_pylist(), seconds.to_pylist())
-            return pa.array([_copy_distance(first, second, share) is not None for first, second in both])
+            return pa.array([is_within(*pair, _edit_limit(*pair, share)) for pair in both])
 
         pairs, measured = materialize_measured(apart.select("a", "b").distinct(), rows="count(*)")
         if measured["rows"]:
             for end in "ab":
                 pairs = lookup(pairs, self._texts.toDF(end, f"text_{end}"), end, "inner")
             copies = pairs.where(batch_function(is_copy, "boolean")("text_a", "text_b")).select("a", "b")
-            self._components = materialize(connected_components(materialize(copies).union(self._components)))
+            self._components = materialize(numbered_components(materialize(copies).union(self._components)))
 
 
 def edited_copy_classes(docs: DataFrame, max_edit_share: float = MAX_EDIT_SHARE) -> DataFrame:

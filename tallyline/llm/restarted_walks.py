@@ -1,16 +1,17 @@
 """Bands for finding edited copies in a corpus, from short walks that restart where the content says.
 
 One walk over a whole text seldom falls in step again after an inserted line or many typos. So the shared
-walk is restarted at every character, for a few steps, and sampled. The samples' hash decides which band a
-restart may serve, and each band keeps the restart that hashes lowest. Two texts thus choose the same
-places, whatever came before them.
+walk is restarted, for a few steps, and sampled. The hash of the characters at a place decides which band
+it may serve, and each band restarts where that hash is lowest. Two texts thus choose the same places,
+whatever came before them, and only those places are walked.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 from tallyline.llm.edit_embedding import Walk, joined_symbols
+from tallyline.llm.words import owners
 from tallyline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -24,9 +25,15 @@ NO_BAND = np.iinfo(np.int64).max
 _LONGEST_WALK = 64
 _SAMPLED_SHARE = 0.75
 _STARTS_AT_ONCE = 1 << 15
+# A place is known by its next eight characters, read as one number.
+_PLACE = np.dtype("<u8")
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    return ((numbers ^ numbers >> 32) * _GOLDEN_RATIO).view(np.int64)
+
+
 class RestartedWalks:
     """Walks as long as ``max_edit_share`` allows; on average a character takes two steps."""
 
@@ -40,19 +47,35 @@ class RestartedWalks:
     def bands(self, texts: Sequence[str]) -> np.ndarray:
         """Hashes by ``[text, band]``. A short text has ``NO_BAND`` where none of its restarts serves."""
         symbols, offsets = joined_symbols(texts)
-        lowest = np.full(len(texts) * BANDS, NO_BAND)
+        lowest, found = np.full((2, len(texts) * BANDS), NO_BAND)
+        for starts, cells, draws in self._places(symbols, offsets):
+            earlier = lowest[cells]
+            np.minimum.at(lowest, cells, draws)
+            chosen = np.flatnonzero(draws == lowest[cells])
+            found[cells[chosen[draws[chosen] < earlier[chosen]]]] = NO_BAND
+            # Of several places with the same characters, the walk that hashes lowest counts.
+            np.minimum.at(found, cells[chosen], self._sampled(symbols, starts[chosen]))
+        return found.reshape(-1, BANDS)
+
+    def _places(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Some at a time: where a walk may restart, the text and band that it would serve, and the place's hash."""
+        padded = np.append(symbols, np.zeros(_PLACE.itemsize, np.uint8))
+        following, text_of = np.ndarray(len(symbols), _PLACE, padded, strides=(1,)), owners(offsets)
         for first in range(0, len(symbols), _STARTS_AT_ONCE):
             starts = np.arange(first, min(first + _STARTS_AT_ONCE, len(symbols)))
-            at, samples = starts.copy(), np.zeros(len(starts), np.uint64)
-            for coins, is_sampled in zip(self.coins, self.is_sampled):
-                emitted = symbols.take(at)
-                at += coins.take(emitted)
-                if is_sampled:
-                    samples += emitted
-                    samples *= _GOLDEN_RATIO
-            text_no = np.searchsorted(offsets, starts, "right") - 1
+            text_no = text_of[first : first + len(starts)].astype(np.int64)
+            has_room = offsets[1:][text_no] - starts > self.steps // 2
+            draws = _scrambled(following[first : first + len(starts)] * has_room * _GOLDEN_RATIO)
             # A walk that runs into the end says little, unless it began at the start.
-            counts = (emitted > 0) | (starts == offsets[text_no])
-            hashes = ((samples ^ samples >> 32) * _GOLDEN_RATIO).view(np.int64)[counts]
-            np.minimum.at(lowest, text_no[counts] * BANDS + (hashes >> 24) % BANDS, hashes)
-        return lowest.reshape(-1, BANDS)
+            counts = has_room | (starts == offsets[text_no])
+            yield starts[counts], (text_no * BANDS + (draws >> 24 & BANDS - 1))[counts], draws[counts]
+
+    def _sampled(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The hash of the samples of the walk from each of these places."""
+        samples = np.zeros(len(at), np.uint64)
+        for coins, is_sampled in zip(self.coins, self.is_sampled):
+            emitted = symbols.take(at)
+            at = at + coins.take(emitted)
+            if is_sampled:
+                samples = (samples + emitted) * _GOLDEN_RATIO
+        return _scrambled(samples)

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyline.llm.edit_bounds import edits_at_least, has_short_script, is_within
 from tallyline.llm.edit_embedding import PERIOD, SAMPLES, Walk, edit_distance, likeness
 from tallyline.llm.edited_copies import edited_copy_classes, fingerprint_documents
 from tallyline.llm.jobs import document_fingerprints, group_edited_copies
@@ -48,6 +49,27 @@ def test_edit_distance_over_several_stretches_of_columns():
             assert [edit_distance(*pair, limit) for limit in (distance - 1, distance, 5000)] == [None, *[distance] * 2]
 
 
+@given(st.lists(st.tuples(*[st.text("abü", max_size=4)] * 2, st.text("abü", max_size=12)), max_size=4))
+def test_the_bounds_enclose_the_edit_distance(pieces):
+    first, second = ("".join(piece[side] + piece[2] for piece in pieces) for side in (0, 1))
+    distance = levenshtein(first, second)
+    assert edits_at_least(first, second) <= distance and not has_short_script(first, second, distance - 1)
+    assert is_within(first, second, distance) and not is_within(first, second, distance - 1)
+
+
+def test_the_bounds_alone_decide_clear_cases_of_any_length():
+    for words in (50, 20_000):
+        text = prose(1, words)
+        limit, copy = len(text) // 10, "A new line\n" + corrupted(text, len(text) // 100, 2)
+        assert has_short_script(text, copy, limit) and has_short_script(copy, text, limit)
+        assert edits_at_least(text, text.upper()) > limit
+
+
+def test_bands_depend_neither_on_the_batch_nor_on_where_it_is_cut():
+    texts, walks = [text or "" for _, text in odd_rows()] + ["tiny", prose(1, 20_000), "ab " * 999], RestartedWalks(0.1)
+    assert walks.bands(texts).tolist() == [walks.bands([text])[0].tolist() for text in texts]
+
+
 def test_a_fingerprint_does_not_depend_on_its_batch():
     texts = [text or "" for _, text in odd_rows()] + [prose(seed, 300) for seed in range(40)]
     walk = Walk(0)
