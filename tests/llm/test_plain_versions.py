@@ -1,4 +1,4 @@
-"""Shards, quality scores and learned thresholds against versions that take one value at a time."""
+"""Shards, quality scores, learned thresholds and mixing rates against versions that take one value at a time."""
 
 import math
 from bisect import bisect_left, bisect_right
@@ -9,6 +9,7 @@ import pytest
 
 from tallyline.llm import jobs
 from tallyline.llm.decision_lists import _best_condition
+from tallyline.llm.mixing import SLACK, TOLERANCE, plan_mix
 from tallyline.llm.ordinal_quality import FEATURE_BITS, STEM_BYTES, OrdinalModel, grade_documents
 from tallyline.llm.sharding import hilbert_index
 from tests.llm.corpus import documents, prose, words_of
@@ -77,3 +78,44 @@ def test_a_rule_grows_by_the_best_of_all_thresholds(seed):
 
     best = max(gain(name, comparison, cut + 0.5) for name in statistics for comparison in "<>" for cut in range(12))
     assert gain(*_best_condition(statistics, positive, covered)) == pytest.approx(best)
+
+
+def root_of(rising) -> float:
+    low, high = -1.0, 1.0
+    while not rising(low) < 0 < rising(high):
+        low, high = 2 * low, 2 * high
+    while high - low > 1e-10:
+        middle = (low + high) / 2
+        low, high = (middle, high) if rising(middle) < 0 else (low, middle)
+    return low
+
+
+def test_mixing_rates_are_those_that_nested_bisection_finds(spark):
+    sizes, weights = {"long": range(60, 400, 20), "mixed": range(5, 300, 30), "short": range(2, 90, 3)}, (1, 2, 4)
+    every = [size for own in sizes.values() for size in own]
+    words = sum(every)
+    centre = sum(size * math.log1p(size) for size in every) / words
+    spread = math.sqrt(sum(size * (math.log1p(size) - centre) ** 2 for size in every) / words)
+    length = {size: (math.log1p(size) - centre) / spread for size in every}
+
+    def rates_at(slope: float) -> list[float]:
+        def rate(tilt: float, size: int) -> float:
+            return 3 * math.exp(min(tilt + slope * length[size], 0))
+
+        rates = []
+        for own, weight in zip(sizes.values(), weights):
+            tilt = root_of(lambda tilt: sum(size * rate(tilt, size) for size in own) - words * weight / sum(weights))
+            rates += [rate(tilt, size) for size in own]
+        return rates
+
+    def drift(slope: float) -> float:
+        return sum(size * rate * length[size] for size, rate in zip(every, rates_at(slope))) + SLACK * words * slope
+
+    expected = rates_at(root_of(drift))
+    rows = [(source, "word " * size) for source, own in sizes.items() for size in own]
+    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, source string, text string")
+    plan = plan_mix(docs, spark.createDataFrame(list(zip(sizes, weights)), "source string, weight long"))
+    # The solver may leave its tolerated share of the words misplaced, and rounds rates to six places.
+    allowed = [pytest.approx(rate, abs=TOLERANCE * words / size + 1e-6) for rate, size in zip(expected, every)]
+    assert by_key(plan, "doc_id", "rate") == dict(enumerate(allowed))
+    assert 0 < expected.count(3) < len(sizes["short"])
