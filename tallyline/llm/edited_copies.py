@@ -6,6 +6,8 @@ pairs are always verified. In a corpus a pair is a candidate if it shares two ba
 edits so evenly spread that no walk survives; it never adds a copy.
 """
 
+import zlib
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -13,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.llm.band_forest import candidate_pairs, pairs_of_like_length
 from tallyline.llm.columns import batch_function, limit_batches, whole_text, with_fields
 from tallyline.llm.edit_bounds import is_within
 from tallyline.llm.edit_embedding import Walk, edit_distance, likeness
-from tallyline.llm.restarted_walks import BANDS, NO_BAND, RestartedWalks
+from tallyline.llm.restarted_walks import BANDS, RestartedWalks
 from tallyline.llm.words import list_array, struct_array
 from tallyline.operators.graphs import numbered_components
 from tallyline.operators.joins import lookup, stack
@@ -27,9 +30,6 @@ from tallyline.sources.scratch import materialize, materialize_measured
 ship_with_tasks(__name__)
 
 MAX_EDIT_SHARE = 0.1
-SHARED_BANDS = 2
-# A bucket with more texts is crowded, by a common passage or a large class, and is divided by a wider band.
-CROWD = 16
 
 
 def _edit_limit(first: str, second: str, max_edit_share: float) -> int:
@@ -89,40 +89,20 @@ def _sketches(rows: DataFrame, walks: RestartedWalks) -> DataFrame:
     return materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _pairs(members: DataFrame, pivots: DataFrame, max_edit_share: float, *more: str) -> DataFrame:
-    """Each member with the pivots of its bucket whose length allows a copy, as nodes ``a`` < ``b``."""
-    return (
-        lookup(members, pivots.selectExpr("bucket", "node AS pivot", "n AS pivot_n"), "bucket", "inner")
-        .where(f"node != pivot AND abs(n - pivot_n) <= {max_edit_share} * greatest(n, pivot_n)")
-        .selectExpr("least(pivot, node) AS a", "greatest(pivot, node) AS b", *more)
-    )
+def _packed_texts(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``text`` of each of some nodes, once. It is compressed, since it travels with every pair to verify."""
 
+    def pack(texts: pa.Array) -> pa.Array:
+        coded = texts.dictionary_encode()
+        packed = [zlib.compress(text.encode(), 1) for text in coded.dictionary.to_pylist()]
+        return pa.array(packed, pa.binary()).take(coded.indices)
 
-def _candidates(sketches: DataFrame, max_edit_share: float) -> tuple[DataFrame, DataFrame]:
-    """Pairs with how many bands they are known to have ``shared``, and the crowds that agree in all bands.
+    texts = lookup(rows, nodes, "digest", "inner").select("node", batch_function(pack, "binary")("text").alias("text"))
+    return materialize(texts.dropDuplicates(["node"]))
 
-    The bands form a forest (Bawa, Condie and Ganesan, 2005). The members of a crowded bucket meet its
-    first one, and move on to the bucket of that band and its neighbour together. So a passage that
-    thousands share proposes pairs only among those that share more.
-    """
-    due, found = sketches.selectExpr("node", "n", "posexplode(bands) AS (place, band)").where(f"band != {NO_BAND}"), []
-    for width in (2**level for level in range(BANDS.bit_length())):
-        members = due.selectExpr(f"xxhash64({width}, place, band) AS bucket", "node", "n", "place")
-        buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first"))
-        members, measured = materialize_measured(
-            lookup(members, buckets.where("size > 1"), "bucket", "inner"), crowded=f"count_if(size > {CROWD})"
-        )
-        # In a small bucket every member is a pivot, so a pair is met from both ends.
-        pivots, shared = members.where(f"size <= {CROWD} OR node = first"), f"{width} / IF(size > {CROWD}, 1, 2)"
-        found.append(_pairs(members, pivots, max_edit_share, f"{shared} AS shared"))
-        crowds = members.where(f"size > {CROWD}")
-        if not measured["crowded"]:
-            break
-        wider = sketches.join(crowds.groupBy("node").agg(F.expr("collect_set(int(place DIV 2)) AS places")), "node")
-        due = wider.withColumn("place", F.explode("places"))
-        due = due.withColumn("band", F.expr(f"slice(bands, place * {2 * width} + 1, {2 * width})"))
-    pairs = stack(found).groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(f"shared >= {SHARED_BANDS}")
-    return materialize(pairs), crowds.select("bucket", "node", "n")
+
+def _unpacked(texts: pa.Array) -> Iterator[str]:
+    return (zlib.decompress(packed).decode() for packed in texts.to_pylist())
 
 
 class _Classes:
@@ -142,13 +122,13 @@ class _Classes:
         share, apart = self._max_edit_share, self.of(self.of(pairs, "a"), "b").where("a_class != b_class")
 
         def is_copy(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-            both = zip(firsts.to_pylist(), seconds.to_pylist())
+            both = zip(_unpacked(firsts), _unpacked(seconds))
             return pa.array([is_within(*pair, _edit_limit(*pair, share)) for pair in both])
 
         pairs, measured = materialize_measured(apart.select("a", "b").distinct(), rows="count(*)")
         if measured["rows"]:
-            for end in "ab":
-                pairs = lookup(pairs, self._texts.toDF(end, f"text_{end}"), end, "inner")
+            firsts = self._texts.toDF("a", "text_a").join(pairs.select("a").distinct(), "a", "left_semi")
+            pairs = lookup(lookup(pairs, self._texts.toDF("b", "text_b"), "b", "inner"), firsts, "a", "inner")
             copies = pairs.where(batch_function(is_copy, "boolean")("text_a", "text_b")).select("a", "b")
             self._components = materialize(numbered_components(materialize(copies).union(self._components)))
 
@@ -167,10 +147,9 @@ def edited_copy_classes(docs: DataFrame, max_edit_share: float = MAX_EDIT_SHARE)
     limit_batches(docs.sparkSession)
     rows = docs.select("doc_id", F.unhex(F.sha2(whole_text(), 224)).alias("digest"), whole_text().alias("text"))
     sketches = _sketches(rows, RestartedWalks(max_edit_share))
-    pairs, crowds = _candidates(sketches, max_edit_share)
+    pairs, crowds = candidate_pairs(sketches, max_edit_share)
     nodes, needed = sketches.select("digest", "node"), stack([pairs.selectExpr("explode(array(a, b)) AS node"), crowds])
-    needed = materialize(nodes.join(needed.select("node").distinct(), "node"))
-    texts = materialize(lookup(rows, needed, "digest", "inner").select("node", "text").distinct())
+    texts = _packed_texts(rows, materialize(nodes.join(needed.select("node").distinct(), "node")))
 
     classes = _Classes(texts, max_edit_share)
     classes.join_copies(top_k(pairs, ["b"], [F.desc("shared"), "a"], 1, "place"))
@@ -183,7 +162,8 @@ def edited_copy_classes(docs: DataFrame, max_edit_share: float = MAX_EDIT_SHARE)
             break
         sized = lookup(members, members.groupBy("bucket", "node_class").count(), ["bucket", "node_class"], "inner")
         pivots = materialize(top_k(sized, ["bucket"], ["count", "node"], 4**pass_no, "place"))
-        classes.join_copies(_pairs(members, pivots, max_edit_share))
+        met = lookup(members, pivots.selectExpr("bucket", "struct(node, n) AS pivot"), "bucket", "inner")
+        classes.join_copies(pairs_of_like_length(met, max_edit_share))
         crowds = lookup(members, pivots, ["bucket", "node"], "left_anti").select(crowds.columns)
 
     rows = materialize(classes.of(lookup(rows.drop("text"), nodes, "digest", "inner")))
