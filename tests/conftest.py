@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.log.level": "ERROR",
+        # Every sort and aggregation of every task takes a page, which by default is far larger than a test's rows.
+        "spark.buffer.pageSize": "2m",
         # A zone with daylight saving, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "America/New_York",
     }
