@@ -11,8 +11,9 @@ from xxhash import xxh64_intdigest
 from tallyline.llm import pigeonhole
 from tallyline.llm.jobs import simhash_components
 from tallyline.llm.simhash import drop_near_duplicates, simhash_groups
+from tallyline.sources.scratch import materialize
 from tests.llm.corpus import documents, least_connected, odd_rows, prose, words_of
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, plan_of, read_rows
 
 
 def plain_simhash(text: str | None) -> int:
@@ -65,6 +66,13 @@ def test_the_join_loses_no_link_in_crowds_or_chains(spark, monkeypatch, partitio
     assert least_connected(codes, links.collect()) == near_groups(codes, max_distance)
 
 
+def test_neither_probes_nor_survivors_are_gathered_on_the_driver(spark):
+    codes = materialize(spark.range(200).toDF("code"))
+    docs = documents(spark, [(number, prose(number, 50)) for number in range(5)])
+    for result in (pigeonhole.hamming_links(codes, 3), drop_near_duplicates(docs)):
+        assert result.collect() and "Broadcast" not in plan_of(result)
+
+
 def test_thresholds_are_the_cheapest_that_stay_exact():
     costs = np.random.default_rng(0).random((3, 5, 50)).cumsum(axis=1)
     thresholds = pigeonhole.allocate_thresholds(costs)

@@ -31,6 +31,10 @@ def settings(spark, values: dict[str, str]):
             spark.conf.set(name, value)
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def read_rows(data_dir: str | Path, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
