@@ -73,6 +73,13 @@ def test_neither_probes_nor_survivors_are_gathered_on_the_driver(spark):
         assert result.collect() and "Broadcast" not in plan_of(result)
 
 
+def test_fingerprints_get_their_groups_without_being_gathered_on_the_driver(spark):
+    rows = [(number, prose(50, 2000) + f" ending{number}") for number in range(20)]
+    groups = simhash_groups(documents(spark, rows))
+    assert_same_rows(groups, expected_groups(rows))
+    assert "Broadcast" not in plan_of(groups)
+
+
 def test_thresholds_are_the_cheapest_that_stay_exact():
     costs = np.random.default_rng(0).random((3, 5, 50)).cumsum(axis=1)
     thresholds = pigeonhole.allocate_thresholds(costs)
