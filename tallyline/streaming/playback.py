@@ -1,103 +1,38 @@
 """Streams that follow viewings: playbacks and completions."""
 
-import json
-from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from tallyline.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch_micros, on_days
-from tallyline.operators.joins import lookup
+from tallyline.functions.times import on_days
+from tallyline.operators.joins import lookup, shuffled_lookup
 from tallyline.operators.viewing import playback
 from tallyline.operators.viewing.events import IS_FINISH, IS_START, distinct_days, without_copies
 from tallyline.operators.viewing.playback import VIEWING
-from tallyline.session import ship_with_tasks
 from tallyline.sources.event_table import with_event_date
-from tallyline.sources.scratch import materialize, output_folder
+from tallyline.sources.scratch import materialize, materialize_measured, output_folder
 from tallyline.sources.snapshots import Change, SnapshotStore, partitioned_by
 from tallyline.sources.tables import stream_table
 from tallyline.streaming.runner import CATCH_UP, Pace, commit_batches, first_occurrences
 
-ship_with_tasks(__name__)
+# The viewings of a batch with at most so many spans may be broadcast, so that the stored ones are not shuffled.
+_FEW_SPANS = 100_000
 
-_SPANS_AT_ONCE = 10_000
-_SPANS = (
-    "array<struct<started_at bigint, ended_at bigint, events bigint, pauses bigint, last_view bigint, "
-    "moment bigint, event_id string, device_type string, progress_seconds int>>"
-)
 
-
-class Span(NamedTuple):
-    """A span of ``playback.event_spans`` with its times in microseconds; the last four fields are its last event's."""
-
-    started_at: int
-    ended_at: int
-    events: int
-    pauses: int
-    last_view: int | None
-    moment: int
-    event_id: str
-    device_type: str
-    progress_seconds: int
-
-    def joined(self, later: "Span") -> "Span":
-        views = [span.last_view for span in (self, later) if span.last_view is not None]
-        return max(self, later, key=lambda span: (span.moment, span.event_id))._replace(
-            started_at=self.started_at,
-            ended_at=max(self.ended_at, later.ended_at),
-            events=self.events + later.events,
-            pauses=self.pauses + later.pauses,
-            last_view=max(views, default=None),
-        )
-
-
-class ViewingSpans(StatefulProcessor):
-    """Keeps the playbacks of one viewing, and gives all of them whenever it gets new spans.
-
-    They lie more than the gap apart, so the calendar bounds the state however many events stream through it.
-    """
-
-    def __init__(self, gap_seconds: int):
-        self._gap = gap_seconds * MICROS_PER_SECOND
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._state = handle.getValueState("playbacks", "spans string")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        (stored,) = self._state.get() or ("[]",)
-        spans = [Span(**span) for span in json.loads(stored)]
-        for some in batched(rows, _SPANS_AT_ONCE):
-            spans = self._merged([*spans, *(Span(*row[len(key) :]) for row in some)])
-        stored = json.dumps([span._asdict() for span in spans])
-        self._state.update((stored,))
-        yield Row(**dict(zip(VIEWING, key)), spans=stored)
-
-    def _merged(self, spans: Iterable[Span]) -> list[Span]:
-        merged = []
-        for span in sorted(spans, key=lambda span: span.started_at):
-            continues = merged and span.started_at - merged[-1].ended_at <= self._gap
-            merged.append(merged.pop().joined(span) if continues else span)
-        return merged
-
-
-def _changed_playbacks(events: DataFrame, gap_seconds: int) -> DataFrame:
-    """A stream of all playbacks of the viewings that have gained events."""
-    times = ("started_at", "ended_at")
-    spans = (
-        playback.event_spans(first_occurrences(events.where(playback.IS_PLAYBACK), "event_id"))
-        .withColumns({time: epoch_micros(time) for time in times})
-        .select("*", "last_event.*")
-        .select(*VIEWING, *Span._fields)
-    )
-    layout = ", ".join(f"{column} string" for column in (*VIEWING, "spans"))
-    viewings = spans.groupBy(*VIEWING).transformWithState(ViewingSpans(gap_seconds), layout, "Update", "None")
-    merged = viewings.select(*VIEWING, F.inline(F.from_json("spans", _SPANS)))
-    restored = {time: from_epoch_micros(time) for time in times} | {"last_event": F.struct(*Span._fields[-4:])}
-    return playback.describe_playbacks(merged.withColumns(restored))
+def _extend_playbacks(store: SnapshotStore, gap_seconds: int, new_events: DataFrame) -> Change:
+    """The spans of some events that were never seen before, and all playbacks of their viewings."""
+    merge = partial(playback.merge_spans, gap_seconds=gap_seconds, details=playback.SPAN_DETAILS)
+    new, measured = materialize_measured(merge(playback.event_spans(new_events)), spans="count(*)")
+    merged = new
+    if store.holds("playback_spans"):
+        # As one struct, a viewing also matches where a part of it is null.
+        viewing = F.struct(*VIEWING).alias("viewing")
+        among = lookup if measured["spans"] <= _FEW_SPANS else shuffled_lookup
+        earlier = among(store.read("playback_spans").select("*", viewing), new.select(viewing), "viewing", "left_semi")
+        merged = merge(new.unionByName(earlier.drop("viewing")))
+    playbacks = Change.upsert("playbacks", playback.describe_playbacks(merged), VIEWING)
+    return playbacks | Change(append={"playback_spans": new})
 
 
 def stream_playback_sessions(
@@ -110,12 +45,14 @@ def stream_playback_sessions(
 ) -> DataFrame:
     """Keep a table of playbacks current on the event stream and return it.
 
-    Spark's own session windows need a watermark, behind which events would be lost. Here each viewing's
-    playbacks stay in the state store, so an event however late can extend one at either end or join two.
+    On a stream, session windows need a watermark, behind which events would be lost. So each batch is
+    reduced to spans, which are kept in ``playback_spans`` and merged with the earlier ones of their
+    viewings. An event however late can extend a playback at either end or join two.
     """
     store = SnapshotStore(spark, output_folder(spark, output_dir, "playbacks"))
-    changed = _changed_playbacks(stream_table(spark, data_dir, "movie_events", pace.source_options), gap_seconds)
-    commit_batches(changed, store, "playbacks", partial(Change.upsert, "playbacks", key=VIEWING), pace, stateful=True)
+    events = stream_table(spark, data_dir, "movie_events", pace.source_options).where(playback.IS_PLAYBACK)
+    extend = partial(_extend_playbacks, store, gap_seconds)
+    commit_batches(first_occurrences(events, "event_id"), store, "playbacks", extend, pace, stateful=True)
     return store.read("playbacks")
 
 

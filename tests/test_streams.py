@@ -74,6 +74,20 @@ def test_a_late_event_joins_two_playbacks_at_exactly_the_gap(feed):
     assert by_key(result, "started_at", "events") == expected
 
 
+def test_playbacks_take_no_call_to_python_per_viewing(spark, tmp_path, monkeypatch):
+    progress, wait = [], StreamingQuery.awaitTermination
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", lambda q: wait(q) or progress.extend(q.recentProgress))
+    data_dir = make_data(tmp_path, movie_events=random_events(3))
+    assert_matches_statement(playback.stream_playback_sessions(spark, data_dir), data_dir, "stream_playback_sessions")
+    assert {state.operatorName for one in progress for state in one.stateOperators} == {"dedupe"}
+
+
+def test_a_playback_without_a_session_goes_on_across_batches(feed):
+    events = [event("u", "VIEW_PAUSED", f"2025-03-09 0{hour}:00:00") | {"session_id": None} for hour in range(3)]
+    result, _ = feed(playback.stream_playback_sessions, "movie_events", movie_events=events)
+    assert by_key(result, "started_at", "events") == {events[0]["event_time"]: 3}
+
+
 @pytest.mark.parametrize(
     "job", [windows.stream_trending_movies, seat_ledger.stream_seat_ledger, ingest.ingest_event_stream]
 )
