@@ -11,7 +11,7 @@ from tallyline.operators.shop.backlog import ShopTables
 from tallyline.plans.shop.orders import replay_shop_requests
 from tallyline.plans.steps import output_store
 from tallyline.session import run_together
-from tallyline.sources.scratch import materialize, output_folder, scratch_scope
+from tallyline.sources.scratch import materialize, materialize_together, output_folder, scratch_scope
 from tallyline.sources.snapshots import Change, SnapshotStore
 from tallyline.sources.tables import Location, empty_table, read_tables
 from tallyline.sources.transfer import copy_tables
@@ -27,6 +27,26 @@ def _findings(tables: ShopTables) -> Change:
     )
 
 
+def _audit_and_copy(store: SnapshotStore, target: Location) -> ShopTables:
+    """Store the findings on the shop's tables and copy the tables out; returns the verified copy."""
+
+    def send(tables: dict[str, DataFrame]) -> ShopTables:
+        copies = copy_tables(tables, target)
+        if differing := count_differences(tables, copies).collect():
+            raise RuntimeError(f"the copy differs from the written tables in so many rows: {dict(differing)}")
+        return ShopTables(**copies)
+
+    with scratch_scope(store.spark):
+        # Every read of a changed table joins it with its changes anew, and each is read many times here.
+        written = ShopTables(*materialize_together(*vars(ShopTables.read(store.read)).values()))
+        copies, _ = run_together(store.spark, [partial(send, vars(written)), partial(store.commit, _findings(written))])
+    return copies
+
+
+def _control_totals(stage: str, tables: ShopTables) -> DataFrame:
+    return materialize(reports.control_totals(tables).selectExpr(f"'{stage}' AS stage", "*"))
+
+
 def close_shop_books(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, target: Location | None = None
 ) -> DataFrame:
@@ -37,15 +57,10 @@ def close_shop_books(
     """
     root = output_folder(spark, output_dir, "shop")
     given = ShopTables.read(SnapshotStore(spark, data_dir).read)
-    replay_shop_requests(spark, data_dir, root)
-    store = SnapshotStore(spark, root)
-    written = ShopTables.read(store.read)
-    send = partial(copy_tables, vars(written), target or Location(f"{root}/copy"))
-    copies, _ = run_together(spark, [send, partial(store.commit, _findings(written))])
-    if differing := count_differences(vars(written), copies).collect():
-        raise RuntimeError(f"the copy differs from the written tables in so many rows: {dict(differing)}")
-    stages = {"BEFORE": given, "AFTER": ShopTables(**copies)}
-    return stack(reports.control_totals(stages[stage]).selectExpr(f"'{stage}' AS stage", "*") for stage in stages)
+    replay = partial(replay_shop_requests, spark, data_dir, root)
+    before, _ = run_together(spark, [partial(_control_totals, "BEFORE", given), replay])
+    copies = _audit_and_copy(SnapshotStore(spark, root), target or Location(f"{root}/copy"))
+    return stack([before, _control_totals("AFTER", copies)])
 
 
 def settle_sellers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from tests.support import (
     assert_same_rows,
     by_key,
     make_data,
+    plan_of,
     read_rows,
     rows_of,
     run_sql,
@@ -128,6 +129,20 @@ def test_close_shop_books(spark, sample_dir, tmp_path):
     assert_same_rows(audit_order_totals(spark, tmp_path / "out"), wrong)
 
 
+def test_closing_the_books_joins_each_table_with_its_changes_only_once(spark, tmp_path, monkeypatch):
+    plans, check = [], books.check_constraints
+
+    def watched(tables):
+        plans.extend(map(plan_of, tables.values()))
+        return check(tables)
+
+    monkeypatch.setattr(books, "check_constraints", watched)
+    requests = in_order({"operation": "CREATE_ORDER", "user_id": uid(1), "cart": cart((1, 3))})
+    totals = books.close_shop_books(spark, make_data(tmp_path, products=[product(1)], api_requests=requests))
+    assert by_key(totals, "stage", "order_count", "units") == {"AFTER": (1, 3)}
+    assert len(plans) == 5 and not any("Join" in plan for plan in plans)
+
+
 def test_a_copy_keeps_the_widened_amounts(spark, tmp_path):
     huge = in_order({"operation": "CREATE_ORDER", "user_id": uid(1), "cart": cart((1, 100))})
     data_dir = make_data(tmp_path / "data", products=[product(1, price="9999999999.99")], api_requests=huge)
