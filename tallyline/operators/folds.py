@@ -1,26 +1,57 @@
 """Streaming the rows of each key, in order, through Python."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, groupby
+from itertools import accumulate, batched, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyline.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 _ROWS_AT_ONCE = 10_000
 
 
+def python_values(column: pa.Array) -> list:
+    """What ``to_pylist`` gives, but faster: by whole columns, without an Arrow scalar for every value."""
+    kind = column.type
+    if column.null_count:
+        present = iter(python_values(column.drop_null()))
+        return [next(present) if is_valid else None for is_valid in python_values(column.is_valid())]
+    if pa.types.is_struct(kind) and kind.num_fields:
+        names = [field.name for field in kind]
+        return [dict(zip(names, values)) for values in zip(*map(python_values, column.flatten()))]
+    if pa.types.is_list(kind):
+        items, ends = python_values(column.flatten()), accumulate(python_values(column.value_lengths()), initial=0)
+        return [items[start:end] for start, end in pairwise(ends)]
+    if pa.types.is_integer(kind) or pa.types.is_boolean(kind) or pa.types.is_string(kind):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
 def map_groups(
-    rows: DataFrame, keys: list[str], order: list[str], convert: Callable[[Iterable[dict]], Iterable[dict]], ddl: str
+    rows: DataFrame,
+    keys: list[str],
+    order: list[str],
+    convert: Callable[[Iterable[dict]], Iterable[dict]],
+    ddl: str,
+    tasks: tuple[int, Column] | None = None,
 ) -> DataFrame:
-    """The rows, with the columns ``ddl``, that ``convert`` makes of each key's rows. No key is held whole."""
+    """The rows, with the columns ``ddl``, that ``convert`` makes of each key's rows. No key is held whole.
+
+    Keys go to tasks by their hash, unless ``tasks`` tells how many there are and which one a key belongs to.
+    """
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def convert_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*keys))
+        records = (row for batch in batches for row in python_values(batch.to_struct_array()))
+        groups = groupby(records, itemgetter(*keys))
         for some in batched((made for _, own in groups for made in convert(own)), _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(convert_partition, ddl)
+    dealt = rows.repartitionById(*tasks) if tasks else rows.repartition(*keys)
+    return dealt.sortWithinPartitions(*keys, *order).mapInArrow(convert_partition, ddl)

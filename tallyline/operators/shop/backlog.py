@@ -102,7 +102,8 @@ def _carts(lines: DataFrame, products: DataFrame, held: DataFrame, edits: DataFr
         timeline = stack([lines, edits.select("product_id", "seq", *edited).dropna(how="all", subset=edited)])
         lines = with_edited_values(timeline, edited).where("line_no IS NOT NULL").drop(*edited)
         as_edited = {name: F.coalesce(f"edited_{name}", name) for name in edited}
-    resolved = lookup(lookup(lines, products, "product_id"), held, ["order_id", "product_id"]).withColumns(as_edited)
+    lines = lookup(lines, products, "product_id")
+    resolved = lookup(lines, held, ["order_id", "product_id"], nulls_by="seq").withColumns(as_edited)
     line = "struct(line_no, product_id, quantity, earlier, total, price, stock, scarce, held)"
     return resolved.groupBy("seq").agg(
         F.expr(f"sort_array(collect_list({line})) AS lines"),
@@ -168,7 +169,7 @@ def _with_promo(requests: DataFrame, promo_codes: DataFrame) -> DataFrame:
         "* EXCEPT (promo_code)", "explode(array('code ' || promo_code, 'id ' || promo_id)) AS promo_key"
     )
     promo_key = F.expr("coalesce('code ' || promo_code, 'id ' || stored_amounts.promo_code_id)")
-    return lookup(requests.withColumn("promo_key", promo_key), promos, "promo_key")
+    return lookup(requests.withColumn("promo_key", promo_key), promos, "promo_key", nulls_by="seq")
 
 
 def _verdicts_so_far(joined: DataFrame, cooldown: timedelta) -> DataFrame:
@@ -200,6 +201,8 @@ def prepare_backlog(tables: ShopTables, requests: DataFrame, edits: DataFrame |
     changes = requests.where("order_id IS NOT NULL").where(any_order)
     orders = _orders(tables.shop_orders, changes)
     held = held_quantities(lookup(tables.order_items, changes.select("order_id").distinct(), "order_id", "left_semi"))
+    if counted["with_order"]:
+        held = materialize(held)
     lines = cart_lines(requests.where(any_cart), "order_id")
     if edits is None:
         restocks = tables.products.selectExpr("id AS product_id", "0L AS seq", "stock").where("false")
@@ -207,9 +210,11 @@ def prepare_backlog(tables: ShopTables, requests: DataFrame, edits: DataFrame |
         restocks = edits.select("product_id", "seq", "stock").dropna()
     products = materialize(_products_in_play(tables.products, lines, held, restocks))
 
-    joined = requests.drop("cart").join(_carts(lines, products, held, edits), "seq", "left")
-    joined = lookup(joined, _users(requests, orders, tables.user_operations).where(any_cart), ["user_id", "operation"])
-    joined = _with_promo(lookup(joined, orders.where(any_order), "order_id"), tables.promo_codes)
+    users = _users(requests, orders, tables.user_operations).where(any_cart)
+    joined = lookup(requests.drop("cart"), users, ["user_id", "operation"], nulls_by="seq")
+    joined = _with_promo(lookup(joined, orders.where(any_order), "order_id", nulls_by="seq"), tables.promo_codes)
+    # The carts are most of a row. Joined last, they are shuffled once, and the stored files come out even.
+    joined = joined.join(_carts(lines, products, held, edits), "seq", "left")
     prepared = materialize(_verdicts_so_far(joined, cooldown))
     stored_lines = lookup(held, products.select("product_id", "stock", "scarce"), "product_id", "inner")
     return Backlog(prepared, products, stored_lines, restocks)

@@ -43,7 +43,7 @@ def _request_steps(requests: DataFrame) -> DataFrame:
     )
     scarce_lines = "filter(coalesce(lines, array()), line -> passes_guards AND line.scarce AND line.earlier = 0)"
     return (
-        lookup(requests, scarce_promos, "promo_id")
+        lookup(requests, scarce_promos, "promo_id", nulls_by="seq")
         .withColumn("micros", epoch_micros("requested_at"))
         .selectExpr(
             "seq",
@@ -108,7 +108,7 @@ def _decide(request: dict, books: ledger.Books, cooldown_micros: int) -> dict:
     if books.take_all(needed):
         user.set(request["micros"])
         for product in last["holds"].keys() - wanted.keys():
-            books[product].give(last["holds"][product])
+            books.credit(product, last["holds"][product])
         drops_promo = not is_new and (found["promo_used_up"] or not request["may_keep_promo"])
         if drops_promo and has_promo and not found["lost_promo"]:
             promo.give(1, request["max_uses"])

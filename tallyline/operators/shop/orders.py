@@ -119,8 +119,9 @@ def _promo_uses(judged: DataFrame) -> DataFrame:
 
 def _with_final_amounts(judged: DataFrame, amendments: DataFrame) -> DataFrame:
     """Spread out the ``amounts``. A cancelled order keeps those of its last amendment, if it had one."""
+    amended = amendments.selectExpr("seq AS last_update_seq", "amounts AS amended")
     return (
-        lookup(judged, amendments.selectExpr("seq AS last_update_seq", "amounts AS amended"), "last_update_seq")
+        lookup(judged, amended, "last_update_seq", nulls_by="seq")
         .withColumn("amounts", F.expr("IF(operation = 'CANCEL_ORDER', coalesce(amended, amounts), amounts)"))
         .selectExpr("* EXCEPT (amounts, amended, counter, last_update_seq)", "amounts.*")
     )

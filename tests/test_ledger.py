@@ -3,8 +3,12 @@
 import random
 from collections import Counter
 
-from tallyline.operators import ledger
+import pyarrow as pa
+import pytest
+
+from tallyline.operators import graphs, ledger
 from tallyline.operators.flights.seats import TAKE, allocate_seats
+from tallyline.operators.folds import python_values
 from tests.support import by_key
 
 
@@ -51,3 +55,38 @@ def test_bookings_that_push_each_other_to_the_next_flight_take_few_passes(spark,
     )
     assert by_key(allocate_seats(commands), "seq", "granted") == {seq: seq % 2 == 0 for seq in range(len(tries))}
     assert len(ledger_passes()) <= 3
+
+
+def test_a_few_blocks_are_settled_without_looking_ahead(spark, many_blocks, monkeypatch):
+    monkeypatch.setattr(ledger, "foresee_closings", lambda *_: pytest.fail("looked ahead"))
+    carts = [{str(seq): 1, str(seq + 1): 1} for seq in range(79)]
+    assert_carts_are_settled_in_order(spark, [{"0": 1}, *carts], {str(number): 1 for number in range(80)})
+
+
+def test_a_credit_that_its_block_never_reads_costs_no_pass(spark, many_blocks, ledger_passes):
+    def rule(step, books):
+        books.credit("till", 2)
+        return {"seen": books["till"].value if len(step["accounts"]) > 1 else None}
+
+    steps = spark.createDataFrame(
+        [(seq, 0, [("shared", 0), *[("till", 5)] * (seq in (0, 59))]) for seq in range(60)],
+        "seq long, part int, accounts array<struct<name string, balance long>>",
+    )
+    assert by_key(ledger.settle(steps, rule, "seen long").dropna(), "seq", "seen") == {0: 7, 59: 125}
+    assert ledger_passes() == [60, 20]
+
+
+@pytest.mark.parametrize("edges_in_a_task", [0, 1000])
+def test_accounts_form_the_same_groups_in_one_task_or_in_passes(spark, many_blocks, monkeypatch, edges_in_a_task):
+    monkeypatch.setattr(graphs, "_EDGES_IN_A_TASK", edges_in_a_task)
+    links = spark.range(30).where("id % 10 != 9").selectExpr("id AS a", "id + 1 AS b")
+    found = by_key(graphs.numbered_components(links), "node", "component")
+    assert {node: component // 10 for node, component in found.items()} == {node: node // 10 for node in range(30)}
+
+
+def test_steps_reach_python_as_arrow_itself_would_give_them():
+    line = {"name": "é", "units": 2**62 + 1}
+    steps = [{"fits": True, "lines": [line, None, line | {"units": None}]}, None, {"lines": []}, {"fits": False}] * 2
+    column = pa.array(steps)
+    for start in range(len(steps) + 1):
+        assert repr(python_values(column[start:])) == repr(column[start:].to_pylist())

@@ -121,3 +121,11 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark):
     with settings(spark, at_scale):
         assert not is_split(rows.join(table, "key", "left"))
         assert is_split(lookup(rows, table, "key"))
+
+
+def test_lookup_spreads_the_rows_without_a_key(spark, many_blocks):
+    rows = spark.range(800).selectExpr("id", "IF(id % 10 = 0, id, NULL) AS key")
+    table = rows.selectExpr("key", "id AS found").hint("merge")
+    joined = lookup(rows, table, "key", nulls_by="id")
+    assert_same_rows(joined, rows.join(table, "key", "left"))
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 200
