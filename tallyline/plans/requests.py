@@ -31,6 +31,8 @@ OUTCOME_TABLES = {
     "seat_outcomes": SEAT_OPERATIONS,
 }
 WRITE_OPERATIONS = (*PRODUCT_OPERATIONS, *ORDER_OPERATIONS, *SEAT_OPERATIONS)
+# The keys that so many requests name are few enough to broadcast.
+FEW_REQUESTS = 50_000
 
 
 def outcome_tables(operations: Sequence[str]) -> list[str]:
@@ -53,7 +55,12 @@ def undecided(store: SnapshotStore, requests: DataFrame) -> DataFrame:
     if not decided:
         return requests
     first_seq = requests.agg(F.min("seq")).first()[0]
-    return requests.join(stack(decided).where(F.col("seq") >= first_seq), "seq", "left_anti")
+    return requests.join(stack(decided).where(F.col("seq") >= first_seq).hint("merge"), "seq", "left_anti")
+
+
+def _read_merged(store: SnapshotStore, name: str) -> DataFrame:
+    """A table that will be read several times. Joining it with its changes gathers their keys, so that is done once."""
+    return materialize(store.read(name)) if store.has_upserts(name) else store.read(name)
 
 
 def _for_shop(store: SnapshotStore, requests: DataFrame, logs: list[str], cooldown: timedelta, few: bool) -> Change:
@@ -62,9 +69,11 @@ def _for_shop(store: SnapshotStore, requests: DataFrame, logs: list[str], cooldo
         if few:
             products = materialize(products.join(requests.selectExpr("lower(target_id) AS id"), "id", "left_semi"))
         return catalog_change(products, requests)
-    tables, catalog, is_order = ShopTables.read(store.read), None, F.col("operation").isin(*ORDER_OPERATIONS)
+    catalog, is_order = None, F.col("operation").isin(*ORDER_OPERATIONS)
     if few:
-        tables = tables.met_by(requests, cooldown)
+        tables = ShopTables.read(store.read).met_by(requests, cooldown)
+    else:
+        tables = ShopTables.read(partial(_read_merged, store))
     if "catalog_outcomes" in logs:
         catalog = materialize(decide_catalog_requests(tables.products, requests.where(~is_order)))
     return shop_change(tables, decide_orders(tables, requests.where(is_order), catalog, cooldown=cooldown), catalog)
@@ -84,9 +93,7 @@ def _reservation_ids(store: SnapshotStore, requests: DataFrame) -> dict[str, int
 
 
 def _for_flights(store: SnapshotStore, requests: DataFrame, few: bool) -> Change:
-    tables = FlightTables.read(store.read)
-    if few:
-        tables = tables.met_by(requests)
+    tables = FlightTables.read(store.read).met_by(requests) if few else FlightTables.read(partial(_read_merged, store))
     deciding = [partial(decide_seat_requests, tables, requests), partial(_reservation_ids, store, requests)]
     outcomes, marks = run_together(store.spark, deciding)
     return flight_change(tables, outcomes, (store.marks | marks).get("reservation id offset", 0)) | Change(marks=marks)
@@ -101,10 +108,11 @@ def request_change(
 ) -> Change:
     """The outcomes of some undecided requests of these operations, and the rows that they add or change.
 
-    A stream's batch is small beside the tables, so they are first cut down to the rows that it can meet.
+    A stream's batch is mostly small beside the tables, so they are first cut down to the rows that it can meet.
+    Not so when a stream catches up: that would send the keys of a whole backlog through the driver.
     """
     logs, is_for_flights = outcome_tables(operations), F.col("operation").isin(*SEAT_OPERATIONS)
-    services, few = [], decided_by == STREAM
+    services, few = [], decided_by == STREAM and requests.count() <= FEW_REQUESTS
     if logs != ["seat_outcomes"]:
         services.append(partial(_for_shop, store, requests.where(~is_for_flights), logs, cooldown, few))
     if "seat_outcomes" in logs:

@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyline.operators.flights.bookings import SEAT_OPERATIONS
+from tallyline.operators.flights.bookings import SEAT_OPERATIONS, FlightTables
+from tallyline.operators.shop.backlog import ShopTables
 from tallyline.plans.database.maintenance import compact_tables
 from tallyline.plans.flights import bookings
 from tallyline.plans.shop import catalog, orders
@@ -51,6 +52,23 @@ def test_backfill_then_stream_equals_the_uninterrupted_replays(spark, tmp_path):
     assert_same_rows(read_table(spark, tmp_path / "b", "seat_reservations"), reservations)
 
 
+def test_a_stream_that_catches_up_does_not_gather_the_keys_of_its_requests(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyline.plans.requests.FEW_REQUESTS", 10)
+    for tables in (ShopTables, FlightTables):
+        monkeypatch.delattr(tables, "met_by")
+    shop_tables, flight_tables = crowded_shop(7, size=60), crowded_flights(7, size=60)
+    mixed = [one for pair in zip(shop_tables["api_requests"], flight_tables["api_requests"]) for one in pair]
+    requests = [request | {"seq": place} for place, request in enumerate(mixed)]
+    data_dir = make_data(tmp_path / "data", **shop_tables | flight_tables | {"api_requests": requests})
+    result = services.backfill_then_stream(spark, data_dir, tmp_path / "out").drop("decided_by")
+
+    shop, is_for_shop = Shop(data_dir), result.operation.isin(*ALL_OPERATIONS)
+    assert_same_rows(result.where(is_for_shop).drop("seats_left"), shop.apply(*ALL_OPERATIONS))
+    assert_same_state(SnapshotStore(spark, tmp_path / "out"), shop)
+    seats = result.where(~is_for_shop).drop("total_amount")
+    assert_result_is_serial(spark, seats, SEAT_OPERATIONS, data_dir, tmp_path / "out")
+
+
 def test_a_stream_takes_over_from_a_job_for_one_operation(spark, tmp_path):
     requests = in_order(
         {"operation": "CANCEL_ORDER", "user_id": uid(2), "target_id": uid(1)},
