@@ -142,7 +142,7 @@ def _commands(tables: FlightTables, requests: DataFrame) -> DataFrame:
         f"IF({takes}, asked_flight_id, stored.flight_id) AS id",
     )
     flights = tables.flights.selectExpr("id", "id AS flight_id", "total_seats", "available_seats", "price")
-    return lookup(joined, flights, "id").selectExpr(
+    return lookup(joined, flights, "id", nulls_by="seq").selectExpr(
         *checked.columns,
         "cancels",
         "stored.status AS stored_status",
